@@ -17,3 +17,16 @@ def stable_uuid(namespace: str, *identity: Column) -> Column:
         parts += [F.length(text), text]
     digest = F.md5(F.concat_ws(":", *parts))
     return F.regexp_replace(digest, "^(.{8})(.{4}).(.{3}).(.{3})", "$1-$2-3$3-8$4-")
+
+
+def numbered_uuid(base: Column | str, number: Column | str) -> Column:
+    """The UUID ``base`` with its last eight digits replaced by a non-negative integer.
+
+    UUIDs with one base sort as text in the order of their numbers.
+    """
+    return F.concat(F.substring(base, 1, 28), F.lpad(F.lower(F.hex(number)), 8, "0"))
+
+
+def number_in_uuid(uuid: Column | str) -> Column:
+    """The number that ``numbered_uuid`` put into a UUID."""
+    return F.conv(F.substring(uuid, 29, 8), 16, 10).cast("int")

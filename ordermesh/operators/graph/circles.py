@@ -18,7 +18,7 @@ from ordermesh.sources.scratch import Scratch
 
 def classmate_components(graph: Graph, scratch: Scratch) -> DataFrame:
     """Per student, the lowest id (``component``) and the ``size`` of their connected circle."""
-    attends = graph.hop("attends")
+    attends = scratch.keep(_attendance(graph))
     lowest = attends.groupBy("class_group_id").agg(F.min("student_id").alias("lowest"))
     links = join_aggregate(attends, lowest, "class_group_id").select("student_id", "lowest")
     members = scratch.keep(_with_loners(graph, connected_components(links, scratch)))
@@ -73,8 +73,9 @@ def classmate_distances(graph: Graph, sources: DataFrame, scratch: Scratch) -> D
     nobody new. Links are undirected, so a newcomer need only be told from the last two frontiers.
     Both values are null for a student who cannot be reached.
     """
-    attends = scratch.keep(graph.hop("attends"))
-    frontiers = [scratch.keep(sources.toDF("student_id").selectExpr("*", "student_id AS nearest"))]
+    attends = scratch.keep(_attendance(graph))
+    start = sources.toDF("student_id").distinct().selectExpr("*", "student_id AS nearest")
+    frontiers = [scratch.keep(start)]
     while not frontiers[-1].isEmpty():
         reached = _lowest_among_classmates(attends, frontiers[-1], "nearest")
         newcomers = reached.join(union_all(frontiers[-2:]), "student_id", "left_anti")
@@ -95,7 +96,7 @@ def classmate_communities(graph: Graph, scratch: Scratch, passes: int = 5) -> Da
     """
     if passes < 1:
         raise ValueError("label propagation needs at least one pass")
-    attends = scratch.keep(graph.hop("attends").distinct())
+    attends = scratch.keep(_attendance(graph))
     anchors, others = split_unions(attends, attends.select("class_group_id", "student_id"), scratch)
     circles = SplitUnions(anchors, scratch.keep(others))
 
@@ -110,6 +111,12 @@ def classmate_communities(graph: Graph, scratch: Scratch, passes: int = 5) -> Da
     return join_aggregate(members, sizes, "community").select("node_id", "community", "size")
 
 
+def _attendance(graph: Graph) -> DataFrame:
+    """The different ``student_id`` and ``class_group_id``; only a student can link two groups."""
+    students = graph.properties("student")
+    return graph.hop("attends").join(students, "student_id", "left_semi").distinct()
+
+
 def _majority_labels(attends: DataFrame, circles: SplitUnions, labels: DataFrame) -> DataFrame:
     """One pass of voting, in which a student's largest group votes through its tally.
 

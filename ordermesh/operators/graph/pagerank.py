@@ -1,12 +1,4 @@
-"""PageRank of books in the undirected network of books, readers, authors and courses.
-
-Every link has a book at exactly one end. A book's score therefore depends only on the other nodes'
-scores one pass earlier, and theirs only on the books', so each pass computes just the side that the
-next one needs. That halves the work of the textbook iteration and gives the same book scores.
-"""
-
-from dataclasses import dataclass
-from typing import Self
+"""PageRank of books in the undirected network of books, readers, authors and courses."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,43 +16,76 @@ _LINK_TYPES = ["borrowed", "wrote", "recommended_for"]
 _PASSES_PER_WRITE = 5
 
 
-@dataclass(frozen=True)
-class _Side:
-    """One side of the network, with each node's links packed into lists of bounded length.
+def book_pagerank(
+    graph: Graph, scratch: Scratch, passes: int = 20, links_per_shard: int = LINKS_PER_SHARD
+) -> DataFrame:
+    """Every book with its number of different ``links`` and its ``score`` after ``passes``."""
+    network = _Network(graph, scratch, links_per_shard)
+    scores = written = network.starting_scores(passes)
+    for done in range(1, passes + 1):
+        scores = network.spread(scores)
+        if done % _PASSES_PER_WRITE == 0:
+            scores = written = scratch.advance(written, scores)
+    return (
+        graph.properties("book", "title")
+        .join(scores.selectExpr("node AS book_id", "links", "score"), "book_id", "left")
+        .fillna({"links": 0, "score": BASE_SCORE})
+    )
+
+
+class _Network:
+    """The links, packed per node into lists of bounded length.
 
     A pass then joins one row per list rather than one per link. A hub has several lists, its
     *shards*, which are joined under different keys and so are handled by different tasks.
     """
 
-    degrees: DataFrame
-    lists: DataFrame
-    shards: str
-    has_hubs: bool
-
-    @classmethod
-    def of(cls, links: DataFrame, links_per_shard: int, scratch: Scratch) -> Self:
-        links = links.toDF("node", "neighbour")
-        degrees = scratch.keep(links.groupBy("node").agg(F.count("*").alias("links")))
-        hubs = degrees.where(F.col("links") > links_per_shard)
-        shards = f"ceil(links / {links_per_shard})"
-        lists = (
-            links.join(hubs, "node", "left")
-            .withColumn("shard", F.expr(f"coalesce(pmod(xxhash64(neighbour), {shards}), 0)"))
+    def __init__(self, graph: Graph, scratch: Scratch, links_per_shard: int) -> None:
+        from_book = "rel_type = 'recommended_for'"
+        both_ways = f"stack(2, src, dst, {from_book}, dst, src, NOT {from_book})"
+        sides = [F.max("book_end").alias("book_end"), F.max("other_end").alias("other_end")]
+        links = scratch.keep(
+            graph.all_edges.where(F.col("rel_type").isin(_LINK_TYPES))
+            .selectExpr(f"{both_ways} AS (node, neighbour, book_end)")
+            .withColumn("other_end", ~F.col("book_end"))
+            .groupBy("node", "neighbour")
+            .agg(*sides)
+        )
+        self._nodes = scratch.keep(links.groupBy("node").agg(F.count("*").alias("links"), *sides))
+        is_hub = F.col("links") > links_per_shard
+        self._has_hubs, self._sides_overlap = self._nodes.agg(
+            F.bool_or(is_hub), F.bool_or(F.col("book_end") & F.col("other_end"))
+        ).first()
+        self._shards = F.ceil(F.col("links") / links_per_shard)
+        self._lists = scratch.keep(
+            links.join(self._nodes.where(is_hub).select("node", "links"), "node", "left")
+            .withColumn("shard", F.coalesce(F.pmod(F.xxhash64("neighbour"), self._shards), F.lit(0)))
             .repartition("node", "shard")
             .groupBy("node", "shard")
             .agg(F.collect_list("neighbour").alias("neighbours"))
         )
-        return cls(degrees, scratch.keep(lists), shards, has_hubs=not hubs.isEmpty())
+
+    def starting_scores(self, passes: int) -> DataFrame:
+        """A score of 1 for the nodes that can influence a book in exactly ``passes`` passes.
+
+        If every link has a book at one end only, scores just swing between books and other nodes,
+        and following the one wave that ends at the books halves the work.
+        """
+        nodes = self._nodes
+        if not self._sides_overlap:
+            nodes = nodes.where("other_end" if passes % 2 else "book_end")
+        return nodes.withColumn("score", F.lit(1.0))
 
     def spread(self, scores: DataFrame) -> DataFrame:
-        """The other side's next ``score`` and its ``links``, given the same for this side."""
+        """One pass. A node gets one share per link, so counting them also gives its ``links``."""
         shares = scores.selectExpr("node", "links", "score / links AS share")
         keys = ["node"]
-        if self.has_hubs:
-            shares = shares.selectExpr("*", f"explode(sequence(0L, {self.shards} - 1)) AS shard")
+        if self._has_hubs:
+            every_shard = F.sequence(F.lit(0).cast("long"), self._shards - 1)
+            shares = shares.withColumn("shard", F.explode(every_shard))
             keys.append("shard")
         return (
-            self.lists.join(shares.hint("merge"), keys)
+            self._lists.join(shares.hint("merge"), keys)
             .selectExpr("explode(neighbours) AS node", "share")
             .groupBy("node")
             .agg(
@@ -68,32 +93,3 @@ class _Side:
                 (F.sum("share") * DAMPING + BASE_SCORE).alias("score"),
             )
         )
-
-
-def book_pagerank(
-    graph: Graph, scratch: Scratch, passes: int = 20, links_per_shard: int = LINKS_PER_SHARD
-) -> DataFrame:
-    """Every book with its number of different ``links`` and its ``score`` after ``passes``."""
-    from_book = "rel_type = 'recommended_for'"
-    links = scratch.keep(
-        graph.all_edges.where(F.col("rel_type").isin(_LINK_TYPES))
-        .selectExpr(f"if({from_book}, src, dst) AS book", f"if({from_book}, dst, src) AS other")
-        .distinct()
-    )
-    books = _Side.of(links, links_per_shard, scratch)
-    others = _Side.of(links.select("other", "book"), links_per_shard, scratch)
-
-    # The last pass must end at the books, so the number of passes decides which side begins.
-    sender, receiver = (others, books) if passes % 2 else (books, others)
-    scores = written = sender.degrees.withColumn("score", F.lit(1.0))
-    for done in range(1, passes + 1):
-        scores = sender.spread(scores)
-        sender, receiver = receiver, sender
-        if done % _PASSES_PER_WRITE == 0:
-            scores = written = scratch.advance(written, scores)
-
-    return (
-        graph.properties("book", "title")
-        .join(scores.withColumnRenamed("node", "book_id"), "book_id", "left")
-        .fillna({"links": 0, "score": BASE_SCORE})
-    )

@@ -4,12 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermesh.frames import constant_rows, union_all
-from ordermesh.functions.rules import translate
 from ordermesh.model.graph import EDGE_TYPES, LABELS, STORED_EDGE_TYPES, Graph
 
-# Per direction: the end of an edge at which a node stands, and the opposite end.
-_DIRECTIONS = {"out": ("src", "dst"), "in": ("dst", "src")}
-
 
 def census(graph: Graph) -> DataFrame:
     """``kind``, ``name`` and count ``n`` of every label and edge type, empty ones included."""
@@ -25,67 +21,50 @@ def census(graph: Graph) -> DataFrame:
 def neighbours(graph: Graph, label: str, **properties: object) -> DataFrame:
     """The neighbours, in both directions, of the nodes of a label that have the given properties.
 
-    ``edges`` counts the parallel edges. A neighbour's label follows from the edge type.
+    ``edges`` counts the parallel edges between the two.
     """
     selected = graph.find(label, **properties).select("node_id")
-
-    def incident(direction: str, own: str, other: str) -> DataFrame:
-        types = [name for name, ends in EDGE_TYPES.items() if getattr(ends, own) == label]
-        other_labels = {name: getattr(ends, other) for name, ends in EDGE_TYPES.items()}
-        return graph.all_edges.where(F.col("rel_type").isin(types)).select(
-            F.col(own).alias("node_id"),
-            F.lit(direction).alias("direction"),
-            "rel_type",
-            F.col(other).alias("neighbour_id"),
-            translate("rel_type", other_labels).alias("neighbour_label"),
-        )
-
-    edges = union_all(incident(direction, *ends) for direction, ends in _DIRECTIONS.items())
+    link = ["node_id", "direction", "rel_type", "neighbour_id"]
     return (
-        edges.join(selected, "node_id", "left_semi")
-        .groupBy(*edges.columns)
+        _from_both_ends(graph.all_edges)
+        .join(selected, "node_id", "left_semi")
+        .groupBy(*link)
         .agg(F.count("*").alias("edges"))
+        .join(graph.labels.toDF("neighbour_id", "neighbour_label"), "neighbour_id")
+        .select(*link, "neighbour_label", "edges")
     )
 
 
 def degree_profile(graph: Graph) -> DataFrame:
     """Per stored edge type, direction and degree: how many ``nodes`` have it, and their ``edges``.
 
-    A degree counts different neighbours. Unlinked nodes are found without a join: every node of a
-    label starts under degree 0, and each linked one is taken off there again.
+    A degree counts different neighbours, and is 0 for a node that could have such edges but has none.
     """
-    ends = "stack(2, 'out', src, 'in', dst) AS (direction, node_id)"
-    linked = (
-        graph.all_edges.where(F.col("rel_type").isin(list(STORED_EDGE_TYPES)))
-        .groupBy("rel_type", "src", "dst")
-        .agg(F.count("*").alias("edges"))
-        .selectExpr("rel_type", ends, "edges")
-        .groupBy("rel_type", "direction", "node_id")
-        .agg(F.count("*").alias("degree"), F.sum("edges").alias("edges"))
-        .selectExpr(
-            "rel_type",
-            "direction",
-            "stack(2, degree, 1L, edges, 0L, -1L, 0L) AS (degree, nodes, edges)",
-        )
-    )
     roles = constant_rows(
         graph.labels.sparkSession,
         [
-            (rel_type, direction, getattr(labels, own))
-            for rel_type, labels in STORED_EDGE_TYPES.items()
-            for direction, (own, _) in _DIRECTIONS.items()
+            (rel_type, direction, label)
+            for rel_type, ends in STORED_EDGE_TYPES.items()
+            for direction, label in (("out", ends.src), ("in", ends.dst))
         ],
         "rel_type string, direction string, label string",
     )
-    everyone = (
-        graph.labels.groupBy("label")
-        .agg(F.count("*").alias("nodes"))
-        .join(roles, "label")
-        .selectExpr("rel_type", "direction", "0L AS degree", "nodes", "0L AS edges")
+    role = ["rel_type", "direction"]
+    links = graph.all_edges.groupBy("rel_type", "src", "dst").agg(F.count("*").alias("edges"))
+    degrees = (
+        _from_both_ends(links)
+        .groupBy(*role, "node_id")
+        .agg(F.count("*").alias("degree"), F.sum("edges").alias("edges"))
     )
     return (
-        linked.unionByName(everyone)
-        .groupBy("rel_type", "direction", "degree")
-        .agg(F.sum("nodes").alias("nodes"), F.sum("edges").alias("edges"))
-        .where(F.col("nodes") > 0)
+        graph.labels.join(F.broadcast(roles), "label")
+        .join(degrees, [*role, "node_id"], "left")
+        .fillna({"degree": 0, "edges": 0})
+        .groupBy(*role, "degree")
+        .agg(F.count("*").alias("nodes"), F.sum("edges").alias("edges"))
     )
+
+
+def _from_both_ends(edges: DataFrame) -> DataFrame:
+    ends = "stack(2, 'out', src, dst, 'in', dst, src) AS (direction, node_id, neighbour_id)"
+    return edges.selectExpr("*", ends).drop("src", "dst")

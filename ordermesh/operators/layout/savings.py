@@ -36,16 +36,14 @@ def savings_report(warehouse: Warehouse, tables: Tables, month: Period) -> DataF
 
     overlaps_month = (F.min("order_date") < month.end) & (F.max("order_date") >= month.start)
     of_orders = _compare(
-        {
-            "plain": warehouse["plain/orders"],
-            "sorted": warehouse["sorted/orders"],
-            "partitioned": warehouse[LIVE_ORDERS],
-        },
-        overlaps_month,
+        warehouse,
+        {"plain": "plain/orders", "sorted": "sorted/orders", "partitioned": LIVE_ORDERS},
+        file_is_needed=overlaps_month,
     )
     of_lines = _compare(
-        {layout: warehouse[f"{layout}/lines"] for layout in ("plain", "narrow", "compressed")},
-        F.lit(True),
+        warehouse,
+        {"plain": "plain/lines", "narrow": "narrow/lines", "compressed": "compressed/lines"},
+        file_is_needed=F.lit(True),
     )
     return union_all(
         [
@@ -55,12 +53,15 @@ def savings_report(warehouse: Warehouse, tables: Tables, month: Period) -> DataF
     )
 
 
-def _compare(layouts: dict[str, DataFrame], file_is_needed: Column) -> DataFrame:
+def _compare(warehouse: Warehouse, layouts: dict[str, str], file_is_needed: Column) -> DataFrame:
+    """One row per layout, given the table that holds each and a test on the rows of one file."""
     per_file = union_all(
-        rows.groupBy("_metadata.file_path", "_metadata.file_size")
+        warehouse[table]
+        .groupBy("_metadata.file_path", "_metadata.file_size")
         .agg(F.count("*").alias("row_count"), file_is_needed.cast("int").alias("needed"))
         .withColumn("layout", F.lit(layout))
-        for layout, rows in layouts.items()
+        for layout, table in layouts.items()
+        if warehouse.batches_of(table)
     )
     sizes = {
         "files": F.lit(1),

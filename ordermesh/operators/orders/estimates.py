@@ -20,7 +20,8 @@ def distinct_buyers(tables: Tables) -> DataFrame:
     """Lines and estimated buyers per country and sub-category, with totals over either and both.
 
     One sketch is built per cell. Totals merge those sketches, so they count nobody twice and cost
-    no second pass over the lines. A null id stands for all countries or all sub-categories.
+    no second pass over the lines. A null id stands for all countries or all sub-categories;
+    a line whose country is unknown counts in the totals over all countries only.
     """
     cities = hierarchy(tables, "cities", up_to="states").select("city_id", "country_id")
     orders = (
@@ -42,6 +43,7 @@ def distinct_buyers(tables: Tables) -> DataFrame:
             F.sum("lines").alias("lines"),
             F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyers_estimate"),
         )
+        .where(F.isnotnull("country_id") | (F.grouping("country_id") == 1))
     )
 
 

@@ -3,15 +3,15 @@
 from collections import ChainMap
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermesh.errors import ConstraintError
 from ordermesh.functions.dates import utc_month
-from ordermesh.functions.keys import stable_uuid
+from ordermesh.functions.keys import number_in_uuid, numbered_uuid, stable_uuid
 from ordermesh.model.orders import TABLES, Tables
 from ordermesh.operators.orders import dimensions, serial, validation
-from ordermesh.operators.orders.hierarchies import lines_of, orders_of
+from ordermesh.operators.orders.hierarchies import orders_of
 from ordermesh.operators.orders.requests import flatten_items, item_count
 from ordermesh.sources.order_store import append_rows
 from ordermesh.sources.scratch import Scratch
@@ -90,10 +90,12 @@ def normalize(
 
     orders = names.attach_id(names.attach_id(accepted, dimensions.SHIP_MODES), cities)
     lines = names.attach_id(flatten_items(accepted), dimensions.PRODUCTS)
+    # An order's line ids sort by item position, so an export lists the items as they were sent.
+    line_id = numbered_uuid(stable_uuid("line_id", F.col("order_id")), "position")
     rows = {
         "customers": dimensions.new_customers(accepted, tables, names),
         "orders": orders.withColumnRenamed("order_id", "id"),
-        "order_products": lines.withColumn("id", _line_id()).fillna({"discount": 0.0}),
+        "order_products": lines.withColumn("id", line_id).fillna({"discount": 0.0}),
     }
     return names.new_rows() | {
         table: frame.select(*TABLES[table].columns) for table, frame in rows.items()
@@ -129,18 +131,13 @@ def loaded_by(store: Warehouse, batch_id: str | None) -> Tables:
     return ChainMap(facts, store)
 
 
-def loaded_lines(store: Warehouse, batch_id: str) -> DataFrame:
-    """The lines that a batch wrote, each with the ``seq`` and ``position`` of its item."""
-    positions = F.explode(F.sequence(F.lit(0), F.col("lines") - 1)).alias("position")
-    items = store.read(ACCEPTED, batch_id).select("seq", "order_id", positions)
-    origins = items.select("seq", "position", _line_id().alias("line_id"))
-    return lines_of(loaded_by(store, batch_id)).join(origins, "line_id")
-
-
 def loaded_orders(store: Warehouse, batch_id: str | None = None) -> DataFrame:
     """The orders that a batch wrote, each with the ``seq`` of its request."""
     return orders_of(loaded_by(store, batch_id))
 
 
-def _line_id() -> Column:
-    return stable_uuid("line_id", F.col("order_id"), F.col("position"))
+def loaded_lines(store: Warehouse, batch_id: str) -> DataFrame:
+    """The lines that a batch wrote, each with the ``seq`` and ``position`` of its item."""
+    lines = store.read("order_products", batch_id).withColumnRenamed("id", "line_id")
+    receipts = store.read(ACCEPTED, batch_id)
+    return lines.join(receipts, "order_id").withColumn("position", number_in_uuid("line_id"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermesh.functions.dates import Period
-from ordermesh.functions.names import is_named, name_key
+from ordermesh.functions.names import is_named
 from ordermesh.functions.numbers import cents
 from ordermesh.model.orders import Tables
 from ordermesh.operators.orders.hierarchies import entity, hierarchy, lines_of, orders_of
@@ -120,7 +120,7 @@ def _present_latest(lines: DataFrame, tables: Tables) -> DataFrame:
         lines.join(entity(tables, "customers"), "customer_id")
         .join(entity(tables, "products"), "product_id")
         .select("order_id", "order_date", "product_name", "sales", "customer_name")
-        .orderBy(name_key("customer_name"), *_newest_first())
+        .orderBy(F.lower("customer_name"), *_newest_first())
     )
 
 

@@ -87,11 +87,11 @@ GROUP BY ALL
 
 GRAPH_BOOK_ACTIVITY_UNION = f"""
 WITH {AUTHOR_LINKS}
-SELECT label AS kind, first_name || ' ' || last_name AS name, count(*) AS n
+SELECT kind, first_name || ' ' || last_name AS name, count(*) AS n
 FROM (
-    SELECT src FROM {edges("borrowed")}
-    UNION ALL SELECT a.src FROM author_links a JOIN {edges("wrote")} w ON w.src = a.dst
-) JOIN graph_nodes ON node_id = src GROUP BY 1, 2
+    SELECT 'student' AS kind, src FROM {edges("borrowed")}
+    UNION ALL SELECT 'lecturer', a.src FROM author_links a JOIN {edges("wrote")} w ON w.src = a.dst
+) JOIN graph_nodes ON node_id = src AND label = kind GROUP BY 1, 2
 """
 
 GRAPH_BOOK_DEMAND = f"""
@@ -161,7 +161,8 @@ CLASSMATE_COMMUNITIES = f"""
 WITH {CLASSMATES},
 labels_0 AS (SELECT node_id, node_id AS community FROM graph_nodes WHERE label = 'student'),
 voters AS MATERIALIZED (
-    FROM classmates UNION ALL SELECT dst, src FROM classmates UNION ALL FROM labels_0
+    FROM (FROM classmates UNION ALL SELECT dst, src FROM classmates UNION ALL FROM labels_0)
+    WHERE src IN (SELECT node_id FROM labels_0)
 ), {_VOTES}
 SELECT *, count(*) OVER (PARTITION BY community) AS size FROM labels_5
 """

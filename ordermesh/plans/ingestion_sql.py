@@ -68,7 +68,8 @@ SELECT seq, order_id, order_date, ship_date, sm.name AS ship_mode_name, c.name A
 FROM new_orders o JOIN ship_modes_after sm ON sm.id = o.ship_modes_id
 JOIN customers_after c ON c.id = o.customer_id JOIN segments_after se ON se.id = c.segment_id
 JOIN cities_after ci ON ci.id = o.cities_id JOIN states_after st ON st.id = ci.parent_id
-JOIN countries_after co ON co.id = st.parent_id JOIN markets_after ma ON ma.id = co.parent_id
+LEFT JOIN countries_after co ON co.id = st.parent_id
+LEFT JOIN markets_after ma ON ma.id = co.parent_id
 """
 
 INGEST_ORDER_LINES = f"""
@@ -78,11 +79,12 @@ new_lines AS (
     SELECT * REPLACE (coalesce(order_id, {new_id("order_id", "'requests'", "seq")}) AS order_id)
     FROM products_found
 )
-SELECT seq, position, {new_id("line_id", "order_id", "position")} AS line_id,
+SELECT seq, position, printf('%.28s%08x', {new_id("line_id", "order_id")}, position) AS line_id,
        p.name AS product_name, s.name AS sub_category_name, c.name AS category_name,
        quantity, coalesce(discount, 0) AS discount, sales, profit, shipping_cost
 FROM new_lines l JOIN products_after p ON p.id = l.products_id
-JOIN sub_categories_after s ON s.id = p.parent_id JOIN categories_after c ON c.id = s.parent_id
+JOIN sub_categories_after s ON s.id = p.parent_id
+LEFT JOIN categories_after c ON c.id = s.parent_id
 """
 
 LOAD_AND_REPORT = f"""

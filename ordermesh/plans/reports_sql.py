@@ -57,9 +57,9 @@ FROM order_headers JOIN buyers USING (customer_id) GROUP BY ALL
 
 SALES_BY_PRODUCT_HIERARCHY = f"""
 WITH {CATALOGUE}
-SELECT CASE WHEN product_id IS NOT NULL THEN 'product'
-            WHEN sub_category_id IS NOT NULL THEN 'sub_category'
-            WHEN category_id IS NOT NULL THEN 'category' ELSE 'total' END AS level,
+SELECT CASE WHEN grouping(product_id) = 0 THEN 'product'
+            WHEN grouping(sub_category_id) = 0 THEN 'sub_category'
+            WHEN grouping(category_id) = 0 THEN 'category' ELSE 'total' END AS level,
        coalesce(product_id, sub_category_id, category_id) AS id,
        coalesce(product_name, sub_category_name, category_name) AS name,
        count(*) AS lines, sum(quantity)::BIGINT AS quantity, round(sum(l.sales), 2) AS sales,
@@ -78,7 +78,7 @@ years AS (
            count(DISTINCT o.id) AS orders, count(DISTINCT customer_id) AS customers,
            coalesce(sum(sales), 0) AS sales, coalesce(sum(profit), 0) AS profit
     FROM order_headers o JOIN places USING (city_id) JOIN order_products l ON l.order_id = o.id
-    GROUP BY ALL
+    WHERE country_id IS NOT NULL GROUP BY ALL
 )
 SELECT y.* REPLACE (round(y.sales, 2) AS sales, round(y.profit, 2) AS profit),
        round(p.sales, 2) AS previous_sales,

@@ -40,8 +40,8 @@ places AS (
            co.id AS country_id, co.name AS country_name, ma.name AS market_name
     FROM cities ci
     JOIN order_lookups st ON st.table_name = 'states' AND st.id = ci.state_id
-    JOIN order_lookups co ON co.table_name = 'countries' AND co.id = st.parent_id
-    JOIN order_lookups ma ON ma.table_name = 'markets' AND ma.id = co.parent_id
+    LEFT JOIN order_lookups co ON co.table_name = 'countries' AND co.id = st.parent_id
+    LEFT JOIN order_lookups ma ON ma.table_name = 'markets' AND ma.id = co.parent_id
 )"""
 
 CATALOGUE = """
@@ -50,7 +50,7 @@ catalogue AS (
            s.name AS sub_category_name, c.id AS category_id, c.name AS category_name
     FROM products p
     JOIN order_lookups s ON s.table_name = 'sub_categories' AND s.id = p.sub_category_id
-    JOIN order_lookups c ON c.table_name = 'categories' AND c.id = s.parent_id
+    LEFT JOIN order_lookups c ON c.table_name = 'categories' AND c.id = s.parent_id
 )"""
 
 BUYERS = """

@@ -33,7 +33,7 @@ WITH {STORED_ROWS}, {ITEMS},
 
 _PLACES_WITH_PARENTS = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, t.name, t.id, p.name AS parent_name, t.postal_code, t.is_new"
-    f" FROM {table}_after t JOIN {parent}_after p ON p.id = t.parent_id"
+    f" FROM {table}_after t LEFT JOIN {parent}_after p ON p.id = t.parent_id"
     for table, parent in (("countries", "markets"), ("states", "countries"), ("cities", "states"))
 )
 
@@ -47,14 +47,15 @@ WITH {STORED_ROWS}, {upserted_geography("order_requests", scoped=True)}
 SELECT ma.name AS market_name, co.name AS country_name, st.name AS state_name, t.name AS city_name,
        t.postal_code, t.is_new, {_mentions("cities")} AS requests
 FROM cities_after t JOIN states_after st ON st.id = t.parent_id
-JOIN countries_after co ON co.id = st.parent_id JOIN markets_after ma ON ma.id = co.parent_id
+LEFT JOIN countries_after co ON co.id = st.parent_id
+LEFT JOIN markets_after ma ON ma.id = co.parent_id
 """
 
 SUBCATEGORY_GET_OR_CREATE = f"""
 WITH {STORED_ROWS}, {ITEMS},
 {upserted_catalogue(items("all_items", "category_name", "sub_category_name"))}
 SELECT c.name AS category_name, t.name, t.id, t.is_new, {_mentions("sub_categories")} AS mentions
-FROM sub_categories_after t JOIN categories_after c ON c.id = t.parent_id
+FROM sub_categories_after t LEFT JOIN categories_after c ON c.id = t.parent_id
 """
 
 PRODUCT_GET_OR_CREATE = f"""
@@ -62,7 +63,8 @@ WITH {STORED_ROWS}, {ITEMS},
 {upserted_catalogue(items("all_items", "category_name", "sub_category_name", "product_name"))}
 SELECT p.name, p.id, s.name AS sub_category_name, c.name AS category_name, p.is_new
 FROM products_after p
-JOIN sub_categories_after s ON s.id = p.parent_id JOIN categories_after c ON c.id = s.parent_id
+JOIN sub_categories_after s ON s.id = p.parent_id
+LEFT JOIN categories_after c ON c.id = s.parent_id
 """
 
 CUSTOMER_GET_OR_CREATE = f"""

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from ordermesh.frames import union_all
 from ordermesh.functions.numbers import rounded_mean
 from ordermesh.model.graph import STORED_EDGE_TYPES, Graph
+from ordermesh.operators.joins import join_aggregate
 from ordermesh.operators.pairs import pairs_sharing
+from ordermesh.sources.scratch import Scratch
 
 
 def grade_totals(earned: DataFrame, graph: Graph) -> DataFrame:
@@ -69,6 +71,44 @@ def classmates(graph: Graph) -> DataFrame:
     return as_edges(pairs.where(F.col("src") < F.col("dst")), "classmate").distinct()
 
 
+def new_classmates(joining: DataFrame, attended: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``classmate`` edges that new ``attends`` edges add to those implied by the earlier ones.
+
+    Only students who join a group are paired, and only with its members. A pair is then dropped if
+    the two already shared a group, which is looked up from the one who had fewer groups.
+
+    Args:
+        joining: the new edges, each once; read several times.
+        attended: the earlier edges.
+    """
+    newcomers, earlier = (
+        edges.selectExpr("src AS student", "dst AS group") for edges in (joining, attended)
+    )
+    touched = join_aggregate(earlier, newcomers.select("group").distinct(), "group", "left_semi")
+    members = scratch.keep(touched.distinct().unionByName(newcomers))
+    history = scratch.keep(earlier.join(members, "student", "left_semi").distinct())
+    loads = history.groupBy("student").count()
+
+    def with_load(students: DataFrame, name: str) -> DataFrame:
+        return join_aggregate(students, loads, "student", "left").selectExpr(
+            "group", f"struct(count, student) AS {name}"
+        )
+
+    pairs = (
+        pairs_sharing(with_load(newcomers, "a"), with_load(members, "b"), "group")
+        .where("a.student != b.student")
+        .selectExpr("least(a, b).student AS lighter", "greatest(a, b).student AS busier")
+        .distinct()
+    )
+    acquainted = pairs.join(history.withColumnRenamed("student", "lighter"), "lighter").join(
+        history.withColumnRenamed("student", "busier"), ["busier", "group"], "left_semi"
+    )
+    strangers = pairs.join(acquainted, ["lighter", "busier"], "left_anti").selectExpr(
+        "least(lighter, busier) AS src", "greatest(lighter, busier) AS dst"
+    )
+    return as_edges(strangers, "classmate")
+
+
 def enriched(graph: Graph) -> Graph:
     """The graph with ``avg_grade`` on its students and with the derived edges made anew."""
     stored_edges = graph.all_edges.where(F.col("rel_type").isin(list(STORED_EDGE_TYPES)))

@@ -33,4 +33,4 @@ def present_keys(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     An anti-join of the batch with the table would shuffle the whole table. With this result in
     its place, the table is only scanned for as long as the batch is small enough to broadcast.
     """
-    return stored.select(*keys).join(offered.select(*keys).distinct(), list(keys), "left_semi")
+    return stored.select(*keys).join(offered.select(*keys).distinct(), list(keys))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermesh.operators.joins import shuffle_partitions
+from ordermesh.session import run_together
 from ordermesh.sources.files import Folder
-from ordermesh.sources.warehouse import run_together
 
 # A parent with fewer children than this is never worth treating apart.
 MIN_HOT_CHILDREN = 250_000

@@ -1,6 +1,7 @@
 """Orders and their lines stored by date range, to be read, amended and retired range by range."""
 
 import datetime as dt
+from collections import ChainMap
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermesh.frames import constant_rows, union_all
 from ordermesh.functions.dates import YEARLY_RANGES, DateRanges, Period
 from ordermesh.functions.numbers import cents_or_zero
-from ordermesh.model.orders import TABLES
+from ordermesh.model.orders import TABLES, Tables
 from ordermesh.operators.joins import present_keys
 from ordermesh.operators.layout.clustering import clustered
 from ordermesh.sources.scratch import Scratch
@@ -20,7 +21,6 @@ LIVE_LINES = "live/order_products"
 ARCHIVE_OF = {LIVE_ORDERS: "archive/orders", LIVE_LINES: "archive/order_products"}
 
 _ORDER_SORT = ["range_id", "order_date", "id"]
-_LINE_SORT = ["range_id", "order_id", "id"]
 
 
 def range_occupancy(orders: DataFrame, ranges: DateRanges = YEARLY_RANGES) -> DataFrame:
@@ -53,13 +53,17 @@ class PartitionedOrders:
             batch.replace(LIVE_ORDERS, clustered(ranged, _ORDER_SORT), partition_by="range_id")
             if lines is not None:
                 placed = lines.join(ranged.selectExpr("id AS order_id", "range_id"), "order_id")
-                placed = placed.select(*lines.columns, "range_id")
-                batch.replace(LIVE_LINES, clustered(placed, _LINE_SORT), partition_by="range_id")
+                grouped = placed.select(*lines.columns, "range_id").hint("rebalance", "range_id")
+                batch.replace(LIVE_LINES, grouped, partition_by="range_id")
 
     def read_period(self, period: Period) -> DataFrame:
         """The live orders of a period, read from the ranges that it touches and no others."""
-        touched = F.col("range_id").isin(list(self.ranges.touched_by(period)))
-        return self.warehouse[LIVE_ORDERS].where(touched & period.contains("order_date"))
+        return self._touched(LIVE_ORDERS, period).where(period.contains("order_date"))
+
+    def tables_for(self, period: Period, dimensions: Tables) -> Tables:
+        """Model tables for a report on one period, which then reads no other range's lines either."""
+        facts = {"orders": self.read_period(period), "order_products": self._touched(LIVE_LINES, period)}
+        return ChainMap({name: rows.drop("range_id") for name, rows in facts.items()}, dimensions)
 
     def merge_late_orders(self, batch_id: str, offered: DataFrame) -> list[int]:
         """Add the offered orders that are new, rewriting only the ranges that gain one.
@@ -105,6 +109,9 @@ class PartitionedOrders:
             .withColumn("sales", cents_or_zero("sales"))
         )
 
+    def _touched(self, table: str, period: Period) -> DataFrame:
+        return self.warehouse[table].where(F.col("range_id").isin(*self.ranges.touched_by(period)))
+
     def _with_range(self, orders: DataFrame) -> DataFrame:
         return orders.withColumn("range_id", self.ranges.range_id("order_date"))
 

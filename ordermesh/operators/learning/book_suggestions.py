@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermesh.model.graph import Graph
+from ordermesh.operators.joins import shuffle_partitions
 from ordermesh.operators.numbering import number_rows
 from ordermesh.sources.scratch import Scratch
 
@@ -57,7 +58,7 @@ def related_books(loans: DataFrame, histories: DataFrame, books: DataFrame) -> D
     together = (
         loans.join(histories.where(F.col("borrowed") > SHELF_SIZE), "student_id", "left")
         .select(*_LOAN, shelf.alias("shelf"))
-        .repartition("student_id", "shelf")
+        .repartition(shuffle_partitions(loans.sparkSession), "student_id", "shelf")
         .groupBy("student_id", "shelf")
         .agg(F.collect_list("book_id").alias("books"))
         .select(F.explode("books").alias("read"), "books")

@@ -176,10 +176,11 @@ def new_customers(requests: DataFrame, tables: Tables, names: ResolvedNames) ->
     known = present_keys(requests, entity(tables, "customers"), ["customer_id"])
     firsts = (
         requests.groupBy("customer_id")
-        .agg(F.min("seq").alias("seq"))
+        .agg(F.min(F.struct("seq", "customer_name", "segment_name")).alias("first"))
         .join(known, "customer_id", "left_anti")
+        .select("customer_id", "first.*")
     )
-    return names.attach_id(requests.join(firsts, "seq", "left_semi"), SEGMENTS).selectExpr(
+    return names.attach_id(firsts, SEGMENTS).selectExpr(
         "customer_id AS id", "customer_name AS name", "segment_id", "seq AS first_seq"
     )
 

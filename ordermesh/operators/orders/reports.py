@@ -70,7 +70,7 @@ def orders_by_subcategory_country(tables: Tables, sub_category: str, country: st
         .select(
             "order_id", "order_date", "ship_date", "product_name", "sales", "quantity", "profit"
         )
-        .orderBy(F.desc("order_date"))
+        .orderBy(*_line_order())
     )
 
 
@@ -82,7 +82,7 @@ def month_orders(tables: Tables, as_of: dt.date | None = None) -> DataFrame:
         .join(orders_of(tables).where(month.contains("order_date")), "order_id")
         .join(entity(tables, "products"), "product_id")
         .select("order_id", "order_date", "product_name", "sales", "quantity")
-        .orderBy(*_newest_first())
+        .orderBy(*_line_order())
     )
 
 
@@ -120,9 +120,14 @@ def _present_latest(lines: DataFrame, tables: Tables) -> DataFrame:
         lines.join(entity(tables, "customers"), "customer_id")
         .join(entity(tables, "products"), "product_id")
         .select("order_id", "order_date", "product_name", "sales", "customer_name")
-        .orderBy(F.lower("customer_name"), *_newest_first())
+        .orderBy(F.lower("customer_name"), *_line_order())
     )
 
 
 def _newest_first() -> list[Column]:
     return [F.desc("order_date"), F.asc("order_id")]
+
+
+def _line_order() -> list[Column]:
+    """Newest first. The further keys let the sort split a busy day or a giant order over tasks."""
+    return [*_newest_first(), F.asc("product_name"), F.asc("sales")]

@@ -2,6 +2,7 @@
 
 The store is consulted once, for all tables together. What then remains open concerns staged rows
 only, and is settled parents first, so that a refusal passes down to the rows that depend on it.
+Findings are joined back by ``seq``, never by an id or a name that many rows may share.
 """
 
 from pyspark.sql import DataFrame
@@ -30,39 +31,23 @@ def append_staged(store: Warehouse, batch_id: str, staged: DataFrame) -> None:
     if batch_id in store.batches:
         return
     with Scratch(store.spark) as scratch:
-        outcomes = judge_staged(staged, store, scratch)
-        refusals = scratch.keep(outcomes.where(F.col("outcome") != APPENDED).drop("table_name"))
-        passing = staged.join(refusals, "seq", "left_anti")
-        rows = {name: table.rows_in(passing) for name, table in TABLES.items()}
-        records = {OUTCOMES: outcomes, REFUSED: staged.join(refusals, "seq")}
+        judged = scratch.keep(judge_staged(staged, store, scratch))
+        passes = F.col("outcome") == APPENDED
+        records = {
+            OUTCOMES: judged.select("seq", "table_name", "outcome"),
+            REFUSED: judged.where(~passes),
+        }
+        rows = {name: table.rows_in(judged.where(passes)) for name, table in TABLES.items()}
         append_rows(store, batch_id, rows | records)
 
 
 def judge_staged(staged: DataFrame, tables: Tables, scratch: Scratch) -> DataFrame:
-    """``seq``, ``table_name`` and ``outcome`` of every staged row.
+    """The staged rows, each with its ``outcome``.
 
-    The outcome is the first that applies of ``missing_value``, ``too_long``, ``bad_value``,
-    ``orphan``, ``duplicate_id`` and ``duplicate_name``, or else ``appended``. Among rows that
-    compete for an id or a product name, the lowest ``seq`` to have passed the earlier tests wins.
+    That is the first that applies of ``missing_value``, ``too_long``, ``bad_value``, ``orphan``,
+    ``duplicate_id`` and ``duplicate_name``, or else ``appended``. Among rows that compete for an id
+    or a product name, the lowest ``seq`` to have passed the earlier tests wins.
     """
-    rows = scratch.keep(_screen(staged, tables))
-    open_references = scratch.keep(
-        constraints.references_beyond_store(staged, tables).select("seq", "child_table", *ROW_KEY)
-    )
-    judged = empty_frame(scratch.spark, "seq long, table_name string, id string, outcome string")
-    for depth in sorted({table.depth for table in TABLES.values()}):
-        names = [name for name, table in TABLES.items() if table.depth == depth]
-        appended = judged.where(F.col("outcome") == APPENDED)
-        orphans = open_references.where(F.col("child_table").isin(names)).join(
-            appended, ROW_KEY, "left_anti"
-        )
-        level = _judge_level(rows.where(F.col("table_name").isin(names)), orphans, names)
-        judged = judged.unionByName(scratch.keep(level))
-    return judged.drop("id")
-
-
-def _screen(staged: DataFrame, tables: Tables) -> DataFrame:
-    """Each row's own ``fault``, and whether the store already has its id or its product name."""
     fault = first_that_applies(
         {
             "missing_value": any_of(constraints.null_rules().values()),
@@ -70,54 +55,66 @@ def _screen(staged: DataFrame, tables: Tables) -> DataFrame:
             "bad_value": any_of(constraints.range_rules().values()),
         }
     )
-    product_name = F.when(F.col("table_name") == "products", name_key("name"))
-    rows = staged.select("seq", *ROW_KEY, product_name.alias("product_name"), fault.alias("fault"))
-    stored_ids = present_keys(rows, constraints.stored_ids(tables), ROW_KEY)
-    stored_names = tables["products"].select(name_key("name").alias("product_name"))
-    with_stored_name = rows.join(stored_names, "product_name", "left_semi").select("seq")
-    return rows.join(stored_ids.withColumn("id_is_stored", F.lit(True)), ROW_KEY, "left").join(
-        with_stored_name.withColumn("name_is_stored", F.lit(True)), "seq", "left"
-    )
+    unknown_ids = scratch.keep(_ids_beyond_store(staged, staged.where(fault.isNull()), tables))
+    open_references = unknown_ids.where("is_reference")
+    new_ids = unknown_ids.where("NOT is_reference")
 
-
-def _judge_level(rows: DataFrame, orphans: DataFrame, tables: list[str]) -> DataFrame:
-    """The outcomes for tables whose parents are settled.
-
-    Each test marks rows by ``seq``, so no join is on an id or a name that many rows may share.
-    """
-    first_of_id = (
-        rows.where(F.isnull("fault") & F.isnull("id_is_stored"))
-        .join(orphans, "seq", "left_anti")
-        .groupBy(*ROW_KEY)
-        .agg(F.min("seq").alias("seq"))
-    )
-    marked = {"orphan": orphans, "first_of_id": first_of_id}
-    if "products" in tables:
-        marked["first_of_name"] = (
-            rows.where(F.col("product_name").isNotNull() & F.isnull("name_is_stored"))
-            .join(first_of_id, "seq", "left_semi")
-            .groupBy("product_name")
+    id_holders = appended = empty_frame(scratch.spark, "table_name string, id string, seq long")
+    for level in _tables_by_depth():
+        orphans = open_references.where(F.col("child_table").isin(level))
+        holders = scratch.keep(
+            new_ids.where(F.col("table_name").isin(level))
+            .join(orphans.join(appended, ROW_KEY, "left_anti"), "seq", "left_anti")
+            .groupBy(*ROW_KEY)
             .agg(F.min("seq").alias("seq"))
         )
-    marks = (
-        union_all(found.select("seq", F.lit(mark).alias("mark")) for mark, found in marked.items())
-        .groupBy("seq")
-        .agg(
-            *(
-                F.bool_or(F.col("mark") == mark).alias(mark)
-                for mark in ("orphan", "first_of_id", "first_of_name")
-            )
-        )
+        id_holders = id_holders.unionByName(holders)
+        if "products" in level:
+            holders = scratch.keep(_with_free_product_names(holders, staged, tables))
+        appended = appended.unionByName(holders)
+
+    # How far each row got; a faultless row that is in none of these has lost its id to another.
+    findings = {
+        APPENDED: appended,
+        "duplicate_name": id_holders.where(F.col("table_name") == "products"),
+        "orphan": open_references.join(appended, ROW_KEY, "left_anti"),
+    }
+    ranks = union_all(
+        rows.select("seq", F.lit(rank).alias("rank")) for rank, rows in enumerate(findings.values())
     )
-    refusal = first_that_applies(
-        {
-            "orphan": F.col("orphan"),
-            "duplicate_id": ~F.col("first_of_id"),
-            "duplicate_name": (F.col("table_name") == "products") & ~F.col("first_of_name"),
-        }
+    finding = F.get(F.lit(list(findings)), "rank")
+    return staged.join(ranks.groupBy("seq").agg(F.min("rank").alias("rank")), "seq", "left").select(
+        *staged.columns, F.coalesce(fault, finding, F.lit("duplicate_id")).alias("outcome")
     )
-    return (
-        rows.join(marks, "seq", "left")
-        .fillna(False)
-        .select("seq", *ROW_KEY, F.coalesce("fault", refusal, F.lit(APPENDED)).alias("outcome"))
+
+
+def _tables_by_depth() -> list[list[str]]:
+    """The model tables in groups, each of which refers only to earlier groups."""
+    depths = sorted({table.depth for table in TABLES.values()})
+    return [[name for name, table in TABLES.items() if table.depth == depth] for depth in depths]
+
+
+def _ids_beyond_store(staged: DataFrame, faultless: DataFrame, tables: Tables) -> DataFrame:
+    """The references of staged rows, and the own ids of faultless ones, that the store lacks."""
+    mentioned = union_all(
+        [
+            constraints.references(staged).withColumn("is_reference", F.lit(True)),
+            faultless.select("seq", *ROW_KEY, F.lit(False).alias("is_reference")),
+        ],
+        fill_missing=True,
+    ).select("seq", "child_table", *ROW_KEY, "is_reference")
+    return mentioned.join(constraints.stored_ids(tables), ROW_KEY, "left_anti")
+
+
+def _with_free_product_names(holders: DataFrame, staged: DataFrame, tables: Tables) -> DataFrame:
+    """``holders`` without the products whose name is stored or belongs to an earlier one."""
+    is_product = F.col("table_name") == "products"
+    named = staged.where(is_product).select("seq", name_key("name").alias("name"))
+    stored = present_keys(named, tables["products"].select(name_key("name").alias("name")), ["name"])
+    firsts = (
+        named.join(holders, "seq", "left_semi")
+        .groupBy("name")
+        .agg(F.min("seq").alias("seq"))
+        .join(stored, "name", "left_anti")
     )
+    return holders.where(~is_product).unionByName(holders.join(firsts, "seq", "left_semi"))

@@ -15,6 +15,9 @@ from ordermesh.operators.joins import join_aggregate, shuffle_partitions
 
 BLOCK_SIZE = 1_000
 
+_BLOCK_COUNTS = ["left_blocks", "right_blocks"]
+_TILE = ["left_block", "right_block"]
+
 
 def pairs_sharing(
     left: DataFrame, right: DataFrame, key: str, block_size: int = BLOCK_SIZE
@@ -33,24 +36,17 @@ def pairs_sharing(
             F.ceil(F.sum("left") / block_size).alias("left_blocks"),
             F.ceil(F.sum("right") / block_size).alias("right_blocks"),
         )
-        .where(F.col("left_blocks") * F.col("right_blocks") > 1)
+        .where(F.greatest(*_BLOCK_COUNTS) > 1)
     )
     if crowded.isEmpty():
         return _spread_join(left, right, [key])
 
-    left_blocks = F.coalesce("left_blocks", F.lit(1))
-    right_blocks = F.coalesce("right_blocks", F.lit(1))
-    left_tiles, right_tiles = _tiles(
-        join_aggregate(left, crowded, key, "left"),
-        join_aggregate(right, crowded, key, "left"),
-        left_blocks,
-        right_blocks,
-    )
-    return _spread_join(
-        left_tiles.drop("left_blocks", "right_blocks"),
-        right_tiles.drop("left_blocks", "right_blocks"),
-        [key, "left_block", "right_block"],
-    ).drop("left_block", "right_block")
+    def with_block_counts(rows: DataFrame) -> DataFrame:
+        counted = join_aggregate(rows, crowded, key, "left").fillna(1, _BLOCK_COUNTS)
+        return counted.where(F.least(*_BLOCK_COUNTS) > 0)
+
+    tiles = _tiles(with_block_counts(left), with_block_counts(right), *map(F.col, _BLOCK_COUNTS))
+    return _spread_join(*(side.drop(*_BLOCK_COUNTS) for side in tiles), [key, *_TILE]).drop(*_TILE)
 
 
 def pairs_where(
@@ -63,9 +59,8 @@ def pairs_where(
     left_blocks, right_blocks = (
         F.lit(max(1, math.ceil(side.count() / block_size))) for side in (left, right)
     )
-    tile = ["left_block", "right_block"]
-    joined = _spread_join(*_tiles(left, right, left_blocks, right_blocks), tile)
-    return joined.where(keep).drop(*tile)
+    joined = _spread_join(*_tiles(left, right, left_blocks, right_blocks), _TILE)
+    return joined.where(keep).drop(*_TILE)
 
 
 def _tiles(

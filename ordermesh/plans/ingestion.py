@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermesh.model.orders import NESTED_ORDER_SCHEMA, TABLES
+from ordermesh.model.orders import NESTED_ORDER_SCHEMA
 from ordermesh.operators.orders import daily_load, ingest, reports, serial
 from ordermesh.operators.orders.hierarchies import entity, hierarchy
 from ordermesh.operators.orders.requests import flatten_items, nest_orders, overridden_values
@@ -92,17 +92,16 @@ def ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
     The first run ends when the last month has reached only some tables. The second knows nothing
     but the store's address, goes through all months again, and is given the first once more.
     """
-    root = new_folder(spark, "store").root
     requests = read_dataset(spark, folder, "order_requests", verify=True)
     months = list(ingest.monthly_batches(requests).items())
 
-    store = order_store.fill_store(spark, folder, root)
+    store = order_store.extend_input(spark, folder)
     for month, rows in months[:-1]:
         ingest.ingest_requests(store, month, rows)
     for month, rows in months[-1:]:
         _stop_in_mid_batch(store, month, rows)
 
-    store = order_store.fill_store(spark, folder, root)
+    store = Warehouse(spark, store.root)
     for month, rows in months + months[:1]:
         ingest.ingest_requests(store, month, rows)
 
@@ -131,9 +130,7 @@ def export_order_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, folder: str) -> Warehouse:
-    """A new store with the requests loaded. Loading never reads old lines, so it has none."""
-    consulted = [table for table in TABLES if table != "order_products"]
-    store = order_store.fill_store(spark, folder, new_folder(spark, "store").root, consulted)
+    store = order_store.extend_input(spark, folder)
     requests = read_dataset(spark, folder, "order_requests", verify=True)
     ingest.ingest_requests(store, _BATCH, requests)
     return store

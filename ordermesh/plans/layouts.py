@@ -1,6 +1,7 @@
 """Writing tables in layouts that suit their readers, and reading them back."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from ordermesh.operators.layout.date_partitions import (
     PartitionedOrders,
     range_occupancy,
 )
+from ordermesh.session import run_together
 from ordermesh.sources.graph_store import node_table
 from ordermesh.sources.inputs import read_dataset, read_graph, read_order_tables
 from ordermesh.sources.scratch import new_folder
@@ -89,13 +91,12 @@ def layout_bucketed(spark: SparkSession, folder: str) -> DataFrame:
             )
         )
 
-    return union_all(
-        [
-            children_per_parent("order", "orders", "order_products", shown="order_date"),
-            children_per_parent("product", "products", "order_products", shown="name"),
-            children_per_parent("customer", "customers", "orders", shown="name"),
-        ]
-    )
+    pairs = [
+        partial(children_per_parent, "order", "orders", "order_products", shown="order_date"),
+        partial(children_per_parent, "product", "products", "order_products", shown="name"),
+        partial(children_per_parent, "customer", "customers", "orders", shown="name"),
+    ]
+    return union_all(run_together(spark, pairs))
 
 
 def range_partition_id(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,12 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermesh.operators.graph.edit import stored_edges
 from ordermesh.operators.orders import ingest
 from ordermesh.operators.orders.customer_counts import CUSTOMER_COUNTS
 from ordermesh.operators.orders.hierarchies import entity
 from ordermesh.sources.inputs import read_dataset, read_graph, read_order_tables
-from ordermesh.sources.order_store import INITIAL_LOAD, fill_store
-from ordermesh.sources.scratch import new_folder
+from ordermesh.sources.order_store import INITIAL_LOAD, extend_input
 from ordermesh.sources.warehouse import Warehouse
 from ordermesh.streaming import graph as graph_jobs
 from ordermesh.streaming import orders as order_jobs
@@ -22,7 +22,7 @@ from ordermesh.streaming.replay import in_order_of, replay
 
 def stream_ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Load the requests as a stream, exactly once, and give each request's outcome."""
-    store = fill_store(spark, folder, new_folder(spark, "store").root)
+    store = extend_input(spark, folder)
     known = {table: store.read(table, INITIAL_LOAD) for table in ("customers", "products")}
     job = partial(order_jobs.ingest_stream, store=store, options=ingest.IngestOptions(known=known))
     requests = read_dataset(spark, folder, "order_requests")
@@ -89,4 +89,4 @@ def stream_classmates(spark: SparkSession, folder: str) -> DataFrame:
     graph = read_graph(spark, folder)
     job = partial(graph_jobs.track_classmates, warehouse=warehouse, graph=graph)
     replay(read_dataset(spark, folder, "graph_edge_feed"), job)
-    return graph_jobs.read_new_classmates(warehouse)
+    return stored_edges(warehouse, ["classmate"]).select("src", "dst")

@@ -101,4 +101,4 @@ class _Upsert:
         rows = self._store[level.table].withColumn("table_name", F.lit(level.table))
         if level.parent is None:
             return rows
-        return rows.join(hierarchy(self._store, level.parent.table), level.parent.id_column)
+        return rows.join(hierarchy(self._store, level.parent.table), level.parent.id_column, "left")

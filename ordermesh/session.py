@@ -1,9 +1,16 @@
-"""Spark sessions with the settings that the jobs are tuned for."""
+"""Spark sessions with the settings that the jobs are tuned for, and ways to keep them busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+_CONCURRENT_ACTIONS = 16
+
 # Results never depend on these settings; speed and the handling of hot join keys do.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -12,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs more different stages than the default cache of compiled ones holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -31,3 +40,13 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(settings or {})})
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent Spark actions at once, so that small ones do not leave executors idle.
+
+    Returns their results in order, or raises the first failure once all have ended.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -74,13 +74,18 @@ OWN_DATASETS = {
 UNIT_LABELS = ("faculty", "programme", "library", "publisher")
 
 
+def dataset_path(folder: str, name: str) -> str:
+    """Where an input folder holds a dataset: in one Parquet file, or in a folder of them."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_dataset(spark: SparkSession, folder: str, name: str, verify: bool = False) -> DataFrame:
     """One dataset under its declared schema.
 
     Spark reads a column that the files lack as nulls. Jobs that store what they read therefore
     pass ``verify``, which raises ``SchemaMismatchError`` if the files differ from the declaration.
     """
-    path = f"{folder}/{name}.parquet"
+    path = dataset_path(folder, name)
     if verify:
         return conform(spark.read.parquet(path), DATASETS[name], name)
     return spark.read.schema(DATASETS[name]).parquet(path)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ordermesh.frames import constant_rows, union_all
 from ordermesh.model.orders import TABLES, Tables
-from ordermesh.sources.inputs import read_order_tables
+from ordermesh.sources.inputs import OWN_DATASETS, dataset_path, read_order_tables
+from ordermesh.sources.scratch import new_folder
 from ordermesh.sources.warehouse import Warehouse
 
 INITIAL_LOAD = "initial-load"
@@ -30,16 +31,40 @@ def append_rows(store: Warehouse, batch_id: str, rows: Tables) -> None:
 
 
 def fill_store(
-    spark: SparkSession, folder: str, root: str, tables: Iterable[str] = tuple(TABLES)
+    spark: SparkSession,
+    folder: str,
+    root: str,
+    tables: Iterable[str] = tuple(TABLES),
+    in_place: bool = False,
 ) -> Warehouse:
-    """Open the store at ``root``; the first time, load ``tables`` into it from an input folder."""
+    """Open the store at ``root``; the first time, load ``tables`` into it from an input folder.
+
+    Args:
+        in_place: link the large datasets instead of copying them. That takes no time whatever their
+            size, but they must then stay as they are.
+
+    Raises:
+        SchemaMismatchError: if a dataset's columns or types differ from the declared ones.
+    """
     store = create_store(spark, root)
-    if INITIAL_LOAD not in store.batches:
-        source = read_order_tables(spark, folder, verify=True)
-        append_rows(store, INITIAL_LOAD, {table: source[table] for table in tables})
+    if INITIAL_LOAD in store.batches:
+        return store
+    source = read_order_tables(spark, folder, verify=True)
+    with store.batch(INITIAL_LOAD) as batch:
+        for table in tables:
+            verified_rows = source[table]
+            if in_place and table in OWN_DATASETS:
+                batch.link(table, dataset_path(folder, OWN_DATASETS[table]))
+            else:
+                batch.append(table, verified_rows)
     return store
 
 
+def extend_input(spark: SparkSession, folder: str) -> Warehouse:
+    """A new store under ``spark.checkpoint.dir`` that adds to an input folder without changing it."""
+    return fill_store(spark, folder, new_folder(spark, "store").root, in_place=True)
+
+
 def column_profile(tables: Tables) -> DataFrame:
     """Per table and column of the model: its type, the table's rows and the column's nulls."""
 

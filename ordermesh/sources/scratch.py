@@ -1,6 +1,5 @@
 """Intermediate tables in the cluster's shared folder."""
 
-import re
 import tempfile
 import uuid
 from typing import Self
@@ -25,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermesh-"))
     return context.getCheckpointDir()

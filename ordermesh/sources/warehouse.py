@@ -8,45 +8,49 @@ of its own, and a batch is complete once a small manifest names those folders::
     _manifests/00000002.json     the completed batches, and each table's schema and folders
 
 Readers follow the newest manifest and so never see a half-written batch. Nothing is overwritten or
-deleted: a DataFrame stays valid while later batches complete, and ``unused_folders`` tells a
+deleted: a DataFrame stays valid when its table is replaced, and ``unused_folders`` tells a
 retention job what it may clear away. One job writes to a warehouse at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Self
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ordermesh.errors import ConcurrentWriteError
-from ordermesh.frames import conform, empty_frame
+from ordermesh.frames import conform, empty_frame, union_all
 from ordermesh.functions.rules import translate
+from ordermesh.session import run_together
 from ordermesh.sources.files import Folder
 from ordermesh.sources.scratch import new_folder
 
-_CONCURRENT_WRITES = 8
-
 
 @dataclass
 class _Table:
     schema: dict
     partition_by: str | None = None
     compression: str | None = None
-    # Each data folder, with the id of the batch that wrote it.
+    # Its data folders, and the outside datasets read in place, each with the batch that added it.
     folders: dict[str, str] = field(default_factory=dict)
+    links: dict[str, str] = field(default_factory=dict)
 
     @property
     def struct(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    def added_by(self, batch_id: str) -> Self:
+        def own(paths: dict[str, str]) -> dict[str, str]:
+            return {path: owner for path, owner in paths.items() if owner == batch_id}
+
+        return replace(self, folders=own(self.folders), links=own(self.links))
+
 
 @dataclass
 class _Manifest:
@@ -62,22 +66,6 @@ class _Manifest:
         return cls(fields["batches"], tables, fields["moves"])
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Submit independent Spark actions at once, so that small ones do not leave executors idle."""
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
-
-
-def _write_token(folder: str) -> str:
-    return folder.partition("/write=")[2].partition("/")[0]
-
-
-def _partition_value(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
 class Warehouse(Mapping[str, DataFrame]):
     """The tables under ``root`` by name, as of opening it or of its own latest batch."""
 
@@ -111,24 +99,20 @@ class Warehouse(Mapping[str, DataFrame]):
         """The ids of the completed batches, oldest first."""
         return tuple(self._manifest.batches)
 
+    def batches_of(self, table: str) -> list[str]:
+        """The batches whose rows make up a table, oldest first; none if it is absent."""
+        entry = self._manifest.tables.get(table)
+        owners = set((entry.folders | entry.links).values()) if entry else set()
+        return [batch_id for batch_id in self._manifest.batches if batch_id in owners]
+
     def read(self, table: str, batch_id: str | None = None) -> DataFrame:
-        """A table under its declared schema, or only the rows that one batch wrote to it."""
+        """A table under its declared schema, or only the rows that one batch added to it."""
         entry = self._manifest.tables[table]
-        folders = [folder for folder, writer in entry.folders.items() if batch_id in (None, writer)]
-        return self._scan(table, entry, folders).selectExpr(*entry.struct.names)
+        return self._scan(table, entry if batch_id is None else entry.added_by(batch_id))
 
     def read_with_batch_ids(self, table: str) -> DataFrame:
-        """A table with one more column, ``batch_id``: the batch that wrote the row."""
-        entry = self._manifest.tables[table]
-        writers = {_write_token(folder): writer for folder, writer in entry.folders.items()}
-        batch_id = translate("write", writers) if writers else F.lit(None).cast("string")
-        rows = self._scan(table, entry, entry.folders)
-        return rows.withColumn("batch_id", batch_id).drop("write")
-
-    def batches_of(self, table: str) -> list[str]:
-        """The batches whose writes make up a table, oldest first; none if it is absent."""
-        writers = set(self._manifest.tables[table].folders.values()) if table in self else set()
-        return [batch_id for batch_id in self._manifest.batches if batch_id in writers]
+        """A table with one more column, ``batch_id``: the batch that added the row."""
+        return self._scan(table, self._manifest.tables[table], with_batch_ids=True)
 
     def batch(self, batch_id: str) -> "Batch":
         """Begin a batch. Use it in a ``with`` block, which commits unless it raises."""
@@ -145,12 +129,22 @@ class Warehouse(Mapping[str, DataFrame]):
                 unused += [self._folder.url(part) for part in parts if part not in table.folders]
         return unused
 
-    def _scan(self, table: str, entry: _Table, folders: Collection[str]) -> DataFrame:
-        schema = entry.struct.add("write", StringType())
-        if not folders:
+    def _scan(self, table: str, entry: _Table, with_batch_ids: bool = False) -> DataFrame:
+        parts = []
+        for path, owner in entry.links.items():
+            linked = self.spark.read.schema(entry.struct).parquet(path)
+            parts.append(linked.withColumn("batch_id", F.lit(owner)) if with_batch_ids else linked)
+        if entry.folders:
+            reader = self.spark.read.schema(entry.struct).option("basePath", self._folder.url(table))
+            written = reader.parquet(*map(self._folder.url, entry.folders))
+            if with_batch_ids:
+                owners = {_value_of("write", path): owner for path, owner in entry.folders.items()}
+                written = written.withColumn("batch_id", translate("write", owners))
+            parts.append(written)
+        schema = entry.struct.add("batch_id", StringType()) if with_batch_ids else entry.struct
+        if not parts:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._folder.url(table))
-        return reader.parquet(*map(self._folder.url, folders))
+        return union_all(part.selectExpr(*schema.names) for part in parts)
 
     def _publish(self, manifest: _Manifest) -> None:
         path = f"_manifests/{len(manifest.batches):08d}.json"
@@ -197,6 +191,10 @@ class Batch:
         conforming = conform(rows, self._tables[table].struct, table)
         self._writes.append(partial(self._write, table, conforming))
 
+    def link(self, table: str, path: str) -> None:
+        """Count an outside Parquet dataset, which must never change, as part of a table."""
+        self._tables[table].links[Folder(self.warehouse.spark, path).root] = self.id
+
     def replace(
         self,
         table: str,
@@ -221,9 +219,9 @@ class Batch:
         """Hand partitions over to another table by renaming their folders; no row is read."""
         origin = self._tables[source]
         self.declare(target, origin.struct, origin.partition_by)
-        for folder, writer in self._detach(source, values).items():
+        for folder, owner in self._detach(source, values).items():
             moved = target + folder.removeprefix(source)
-            self._tables[target].folders[moved] = writer
+            self._tables[target].folders[moved] = owner
             self._manifest.moves[folder] = moved
 
     def flush(self) -> None:
@@ -234,8 +232,7 @@ class Batch:
     def preview(self, table: str) -> DataFrame:
         """Flush, and read a table as it will be after the commit, so as to check it first."""
         self.flush()
-        entry = self._tables[table]
-        return self.warehouse._scan(table, entry, entry.folders).drop("write")
+        return self.warehouse._scan(table, self._tables[table])
 
     def commit(self) -> None:
         """Run the remaining writes and make the whole batch visible."""
@@ -251,10 +248,10 @@ class Batch:
             self.commit()
 
     def _detach(self, table: str, values: Iterable[object]) -> dict[str, str]:
-        folders = self._tables[table].folders
+        entry = self._tables[table]
         wanted = {str(value) for value in values}
-        leaving = [folder for folder in folders if _partition_value(folder) in wanted]
-        return {folder: folders.pop(folder) for folder in leaving}
+        leaving = [path for path in entry.folders if _value_of(entry.partition_by, path) in wanted]
+        return {path: entry.folders.pop(path) for path in leaving}
 
     def _write(self, table: str, rows: DataFrame) -> None:
         entry = self._tables[table]
@@ -264,3 +261,8 @@ class Batch:
         )
         written = self._folder.glob(f"{folder}/*=*") if entry.partition_by else [folder]
         entry.folders.update(dict.fromkeys(written, self.id))
+
+
+def _value_of(column: str, path: str) -> str:
+    """The value in a path's ``/column=value`` step."""
+    return path.partition(f"/{column}=")[2].partition("/")[0]

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordermesh.model.graph import EDGE_SCHEMA, Graph
+from ordermesh.frames import union_all
+from ordermesh.model.graph import Graph
 from ordermesh.operators.graph import edit, enrich
-from ordermesh.operators.joins import join_aggregate
-from ordermesh.operators.pairs import pairs_sharing
 from ordermesh.operators.running_aggregate import RunningAggregate
 from ordermesh.sources.graph_store import EDGES, append_edges
 from ordermesh.sources.scratch import Scratch
@@ -29,7 +28,6 @@ GRADE_TOTALS = RunningAggregate(
 )
 
 _STORED_GRADES = "stored-grades"
-_STORED_CLASSMATES = "stored-classmates"
 
 
 def merge_edge_stream(feed: DataFrame, warehouse: Warehouse, graph: Graph) -> DataStreamWriter:
@@ -53,7 +51,6 @@ def track_student_averages(feed: DataFrame, warehouse: Warehouse, graph: Graph)
     with warehouse.batch(_STORED_GRADES) as batch:
         stored = enrich.grade_totals(graph.edges("earned"), graph)
         GRADE_TOTALS.add(batch, stored.withColumn("added", F.lit(0).cast("long")))
-        batch.declare(EDGES, EDGE_SCHEMA, partition_by="rel_type")
 
     def add_grades(rows: DataFrame, batch: Batch, scratch: Scratch) -> None:
         earned = scratch.keep(_unseen_edges(rows, "earned", warehouse, graph))
@@ -71,42 +68,19 @@ def read_student_averages(warehouse: Warehouse, graph: Graph) -> DataFrame:
 
 
 def track_classmates(feed: DataFrame, warehouse: Warehouse, graph: Graph) -> DataStreamWriter:
-    """Keep the warehouse's classmate edges current while ``attends`` edges arrive.
-
-    The first start stores the graph's own classmates. After that, only a student who joins a group
-    is paired, and only with the members of that group.
-    """
-    if _STORED_CLASSMATES not in warehouse.batches:
-        edit.merge_edges(warehouse, _STORED_CLASSMATES, "classmate", enrich.classmates(graph))
+    """Store new ``attends`` edges as they arrive, with the ``classmate`` edges that they add."""
 
     def add_pairs(rows: DataFrame, batch: Batch, scratch: Scratch) -> None:
         joining = scratch.keep(_unseen_edges(rows, "attends", warehouse, graph))
-        everyone = _known_edges("attends", warehouse, graph).unionByName(joining)
-        members = join_aggregate(everyone, joining.select("dst").distinct(), "dst", "left_semi")
-        pairs = (
-            pairs_sharing(
-                joining.selectExpr("dst", "src AS newcomer"),
-                members.selectExpr("dst", "src AS member").distinct(),
-                "dst",
-            )
-            .where("newcomer != member")
-            .selectExpr("least(newcomer, member) AS src", "greatest(newcomer, member) AS dst")
-        )
-        offered = scratch.keep(enrich.as_edges(pairs.distinct(), "classmate"))
-        new_pairs = edit.absent_edges(offered, edit.stored_edges(warehouse, ["classmate"]))
-        append_edges(batch, joining.unionByName(new_pairs))
+        pairs = enrich.new_classmates(joining, _known_edges("attends", warehouse, graph), scratch)
+        append_edges(batch, joining.unionByName(pairs))
 
     return write_batches(feed, warehouse, "classmates", add_pairs)
 
 
-def read_new_classmates(warehouse: Warehouse) -> DataFrame:
-    """``src`` and ``dst`` of the classmate edges that the stream has added."""
-    edges = warehouse.read_with_batch_ids(EDGES).where(F.col("rel_type") == "classmate")
-    return edges.where(F.col("batch_id").startswith("classmates:")).select("src", "dst")
-
-
 def _known_edges(rel_type: str, warehouse: Warehouse, graph: Graph) -> DataFrame:
-    return graph.all_edges.unionByName(warehouse[EDGES]).where(F.col("rel_type") == rel_type)
+    streamed = [warehouse[EDGES]] if EDGES in warehouse else []
+    return union_all([graph.all_edges, *streamed]).where(F.col("rel_type") == rel_type)
 
 
 def _unseen_edges(rows: DataFrame, rel_type: str, warehouse: Warehouse, graph: Graph) -> DataFrame:

@@ -15,6 +15,7 @@ from ordermesh.operators.layout.date_partitions import (
     LIVE_ORDERS,
     PartitionedOrders,
 )
+from ordermesh.operators.orders.reports import month_orders
 from ordermesh.plans import layouts
 from ordermesh.sources.files import Folder
 from ordermesh.sources.graph_store import node_table
@@ -100,12 +101,14 @@ def test_each_file_of_a_range_is_sorted(partitioned):
 
 def test_a_period_is_read_from_its_own_ranges_only(partitioned, tables):
     # The other ranges' files are spoiled on purpose: reading any of them would fail.
-    for file in files_of(partitioned.warehouse[LIVE_ORDERS]):
+    for file in files_under(partitioned.warehouse.root):
         if range_of(file) not in (5, 6):
             file.write_bytes(b"not Parquet")
     period = Period(dt.date(2023, 7, 1), dt.date(2025, 1, 1))
     expected = tables["orders"].where(period.contains("order_date"))
     assert rows_of(partitioned.read_period(period).drop("range_id")) == rows_of(expected)
+    pruned = partitioned.tables_for(period, tables)
+    assert rows_of(month_orders(pruned, period.start)) == rows_of(month_orders(tables, period.start))
 
 
 def test_archiving_moves_old_files_and_leaves_the_rest_alone(partitioned):

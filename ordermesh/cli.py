@@ -107,8 +107,7 @@ def _audit(arguments: argparse.Namespace) -> int:
 
 def _build_graph(arguments: argparse.Namespace) -> None:
     """Store an input folder's graph, enriched, in place of any earlier one."""
-    build_id = f"build-{uuid.uuid4()}"
-    graph = edit.build_graph(build_session(), arguments.folder, arguments.graph, build_id)
+    graph = edit.build_graph(build_session(), arguments.folder, arguments.graph)
     _show(structure.census(graph).orderBy("kind", "name"))
 
 

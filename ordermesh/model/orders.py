@@ -54,7 +54,7 @@ class Table:
 
     @property
     def parent_column(self) -> str | None:
-        """The reference of a table that has exactly one; shared tables call it ``parent_id``."""
+        """The foreign key of a table that has just one; shared tables call it ``parent_id``."""
         return next(iter(self.references)) if len(self.references) == 1 else None
 
     @property

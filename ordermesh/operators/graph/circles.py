@@ -17,11 +17,19 @@ from ordermesh.sources.scratch import Scratch
 
 
 def classmate_components(graph: Graph, scratch: Scratch) -> DataFrame:
-    """Per student, the lowest id (``component``) and the ``size`` of their connected circle."""
+    """Per student, the lowest id (``component``) and the ``size`` of their connected circle.
+
+    Everyone is first represented by their lowest classmate. That leaves few representatives, which
+    are linked where they meet in a group.
+    """
     attends = scratch.keep(_attendance(graph))
-    lowest = attends.groupBy("class_group_id").agg(F.min("student_id").alias("lowest"))
-    links = join_aggregate(attends, lowest, "class_group_id").select("student_id", "lowest")
-    members = scratch.keep(_with_loners(graph, connected_components(links, scratch)))
+    represented = scratch.keep(_lowest_classmates(attends))
+    met = attends.join(represented, "student_id").select("class_group_id", "label").distinct()
+    lowest = met.groupBy("class_group_id").agg(F.min("label").alias("lowest"))
+    links = join_aggregate(met, lowest, "class_group_id").where("label != lowest")
+    merged = connected_components(scratch.keep(links.select("label", "lowest").distinct()), scratch)
+
+    members = scratch.keep(_relabel(_with_loners(graph, represented), merged))
     circles = members.groupBy("label").agg(
         F.min("node_id").alias("component"), F.count("*").alias("size")
     )
@@ -60,24 +68,22 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = earlier.join(labels.toDF("label", "final"), "label", "left").select(
-            "node_id", F.coalesce("final", "label").alias("label")
-        )
+        labels = _relabel(earlier, labels)
     return labels
 
 
 def classmate_distances(graph: Graph, sources: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per student, the fewest classmate ``hops`` to a source and the lowest source that ``nearest``.
+    """Per student, the fewest classmate ``hops`` to a source, and the ``nearest`` source.
 
     A breadth-first search from all ``sources``, a single column of student ids, until it finds
     nobody new. Links are undirected, so a newcomer need only be told from the last two frontiers.
-    Both values are null for a student who cannot be reached.
+    The lowest id wins among equally near sources; both values are null if none can be reached.
     """
     attends = scratch.keep(_attendance(graph))
     start = sources.toDF("student_id").distinct().selectExpr("*", "student_id AS nearest")
     frontiers = [scratch.keep(start)]
     while not frontiers[-1].isEmpty():
-        reached = _lowest_among_classmates(attends, frontiers[-1], "nearest")
+        reached = _spread_lowest(attends.join(frontiers[-1], "student_id"), attends, "nearest")
         newcomers = reached.join(union_all(frontiers[-2:]), "student_id", "left_anti")
         frontiers.append(scratch.keep(newcomers))
 
@@ -101,8 +107,7 @@ def classmate_communities(graph: Graph, scratch: Scratch, passes: int = 5) -> Da
     circles = SplitUnions(anchors, scratch.keep(others))
 
     # While all labels differ every vote is a tie, so the first pass just takes the lowest.
-    own_ids = graph.nodes["student"].selectExpr("node_id AS student_id", "node_id AS label")
-    labels = scratch.keep(_lowest_among_classmates(attends, own_ids, "label"))
+    labels = scratch.keep(_lowest_classmates(attends))
     for _ in range(passes - 1):
         labels = scratch.advance(labels, _majority_labels(attends, circles, labels))
 
@@ -147,13 +152,25 @@ def _majority_labels(attends: DataFrame, circles: SplitUnions, labels: DataFrame
     )
 
 
-def _lowest_among_classmates(attends: DataFrame, students: DataFrame, value: str) -> DataFrame:
-    """Per student sharing a group with any of ``students``, the lowest ``value`` among those."""
+def _lowest_classmates(attends: DataFrame) -> DataFrame:
+    """Per attending student, as ``label``, the lowest id among them and their classmates."""
+    return _spread_lowest(attends.withColumnRenamed("student_id", "label"), attends, "label")
+
+
+def _spread_lowest(offers: DataFrame, attends: DataFrame, value: str) -> DataFrame:
+    """Per student, the lowest ``value`` that is offered to any of their groups."""
     lowest = F.min(value).alias(value)
-    per_group = attends.join(students, "student_id").groupBy("class_group_id").agg(lowest)
+    per_group = offers.groupBy("class_group_id").agg(lowest)
     return join_aggregate(attends, per_group, "class_group_id").groupBy("student_id").agg(lowest)
 
 
+def _relabel(labels: DataFrame, merged: DataFrame) -> DataFrame:
+    """Replace each ``label`` by the one that it was merged into, if any."""
+    return labels.join(merged.toDF("label", "final"), "label", "left").select(
+        "node_id", F.coalesce("final", "label").alias("label")
+    )
+
+
 def _with_loners(graph: Graph, labels: DataFrame) -> DataFrame:
     """``node_id`` and ``label`` of every student; one who has no label is labelled by their id."""
     return (

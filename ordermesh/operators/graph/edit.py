@@ -1,5 +1,6 @@
 """Changing a graph: building it anew, merging edges in and deleting nodes."""
 
+import uuid
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from ordermesh.frames import union_all
 from ordermesh.functions.rules import first_that_applies, translate
 from ordermesh.model.graph import EDGE_SCHEMA, STORED_EDGE_TYPES, Graph
 from ordermesh.operators.graph.enrich import enriched
-from ordermesh.operators.joins import present_keys
+from ordermesh.operators.joins import join_aggregate
 from ordermesh.sources.graph_store import EDGES, append_edges, load_graph, save_graph
 from ordermesh.sources.inputs import read_graph
 from ordermesh.sources.scratch import Scratch
@@ -19,14 +20,14 @@ from ordermesh.sources.warehouse import Warehouse
 REFUSED = "quarantine/edges"
 
 
-def build_graph(spark: SparkSession, folder: str, target: str, build_id: str) -> Graph:
+def build_graph(spark: SparkSession, folder: str, target: str) -> Graph:
     """Store an input folder's graph, enriched, in place of any graph at ``target``.
 
-    A build that stopped is redone by running it again; one whose id is complete is not repeated.
+    The earlier graph serves until the new one is complete, so after a stop just run this again.
     """
     warehouse = Warehouse(spark, target)
-    if build_id not in warehouse.batches:
-        save_graph(warehouse, build_id, enriched(read_graph(spark, folder, verify=True)))
+    graph = enriched(read_graph(spark, folder, verify=True))
+    save_graph(warehouse, f"build-{uuid.uuid4()}", graph)
     return load_graph(warehouse)
 
 
@@ -57,10 +58,13 @@ def valid_edges_of_type(offered: DataFrame, rel_type: str, graph: Graph) -> Data
 
 
 def absent_edges(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offered rows whose edge is not stored. ``offered`` is read twice."""
-    return offered.join(
-        present_keys(offered, stored, EDGE_SCHEMA.names).distinct(), EDGE_SCHEMA.names, "left_anti"
-    )
+    """Of rows that each offer a different edge, those whose edge is not stored.
+
+    The stored edges are first narrowed to the offered ones, so a small offer shuffles none of them.
+    """
+    edge = EDGE_SCHEMA.names
+    present = join_aggregate(stored, offered.select(*edge), edge, "left_semi").distinct()
+    return offered.join(present, edge, "left_anti")
 
 
 def stored_edges(warehouse: Warehouse, rel_types: Collection[str]) -> DataFrame:
@@ -88,11 +92,13 @@ def merge_feed(warehouse: Warehouse, batch_id: str, feed: DataFrame, graph: Grap
         batch.append(REFUSED, judged.where(F.isnotnull("reason")))
 
 
-def detach_delete(graph: Graph, conditions: Mapping[str, Column]) -> Graph:
+def detach_delete(graph: Graph, conditions: Mapping[str, Column] | None = None) -> Graph:
     """The graph without the nodes that meet their label's condition, and without their edges.
 
-    A condition that is null for a node does not delete it.
+    A condition that is null for a node does not delete it. Without conditions, all nodes go.
     """
+    if conditions is None:
+        conditions = dict.fromkeys(graph.nodes, F.lit(True))
     deleted = union_all(
         graph.nodes[label].where(condition).select("node_id")
         for label, condition in conditions.items()

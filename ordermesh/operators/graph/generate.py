@@ -19,9 +19,15 @@ Distribution = Callable[[Column], Column]
 # The values that random properties take unless the caller gives others.
 DISTRIBUTIONS: dict[str, dict[str, Distribution]] = {
     "student": {"study_year": partial(integer_between, low=1, high=3)},
+    "lecturer": {"title": partial(choice, values=("tutor", "reader", "chair"))},
+    "class_group": {
+        "group_kind": partial(choice, values=("plenary", "seminar", "studio")),
+        "semester": partial(choice, values=("autumn", "spring")),
+    },
     "course": {"ects": partial(integer_between, low=3, high=5)},
     "exam": {
-        "exam_date": partial(date_between, first=dt.date(2025, 6, 1), last=dt.date(2025, 6, 30))
+        "exam_date": partial(date_between, first=dt.date(2025, 6, 1), last=dt.date(2025, 6, 30)),
+        "room": partial(choice, values=[f"Room {number}" for number in range(10)]),
     },
     "grade": {"grade_value": partial(choice, values=GRADES)},
     "book": {
@@ -75,7 +81,7 @@ def nodes_from_list(
 
 
 def sample_edges(sources: DataFrame, targets: DataFrame, p: float | Column, seed: int) -> DataFrame:
-    """``src`` and ``dst`` of each pair of nodes that is kept, independently, with probability ``p``.
+    """Keep each pair of nodes, independently and with probability ``p``, as ``src`` and ``dst``.
 
     A pair's fate depends on the seed and its two ids alone. ``p`` may refer to ``src`` and ``dst``.
     """

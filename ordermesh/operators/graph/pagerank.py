@@ -57,9 +57,10 @@ class _Network:
             F.bool_or(is_hub), F.bool_or(F.col("book_end") & F.col("other_end"))
         ).first()
         self._shards = F.ceil(F.col("links") / links_per_shard)
+        shard = F.coalesce(F.pmod(F.xxhash64("neighbour"), self._shards), F.lit(0))
         self._lists = scratch.keep(
             links.join(self._nodes.where(is_hub).select("node", "links"), "node", "left")
-            .withColumn("shard", F.coalesce(F.pmod(F.xxhash64("neighbour"), self._shards), F.lit(0)))
+            .withColumn("shard", shard)
             .repartition("node", "shard")
             .groupBy("node", "shard")
             .agg(F.collect_list("neighbour").alias("neighbours"))

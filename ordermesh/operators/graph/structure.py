@@ -38,7 +38,7 @@ def neighbours(graph: Graph, label: str, **properties: object) -> DataFrame:
 def degree_profile(graph: Graph) -> DataFrame:
     """Per stored edge type, direction and degree: how many ``nodes`` have it, and their ``edges``.
 
-    A degree counts different neighbours, and is 0 for a node that could have such edges but has none.
+    A degree counts different neighbours, and is 0 for a node of the right label that has none.
     """
     roles = constant_rows(
         graph.labels.sparkSession,

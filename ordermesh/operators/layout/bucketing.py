@@ -20,8 +20,8 @@ class BucketedPair:
     """Catalog tables for parents and children, bucketed and sorted alike.
 
     The parents are arranged by their ``id``, and the children by their column ``key``.
-    One task reads a bucket, so a parent with more children than a bucket's share would hold up every
-    join. The children of those few ``hot_keys`` lie in the table ``overflow``, spread evenly.
+    One task reads a bucket, so a parent with more children than a bucket's share would hold up
+    every join. The children of those few ``hot_keys`` lie in the table ``overflow``, spread evenly.
     """
 
     key: str

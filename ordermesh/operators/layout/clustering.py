@@ -43,7 +43,7 @@ def store_extract(
     order: Sequence[str] = (),
     files: int | None = None,
 ) -> None:
-    """Store a copy of ``rows`` in place of any earlier one: filtered, narrowed and sorted at will."""
+    """Store ``rows``, filtered, narrowed and sorted as asked, in place of any earlier copy."""
     if where is not None:
         rows = rows.where(where)
     if columns:

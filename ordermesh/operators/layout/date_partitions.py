@@ -61,8 +61,11 @@ class PartitionedOrders:
         return self._touched(LIVE_ORDERS, period).where(period.contains("order_date"))
 
     def tables_for(self, period: Period, dimensions: Tables) -> Tables:
-        """Model tables for a report on one period, which then reads no other range's lines either."""
-        facts = {"orders": self.read_period(period), "order_products": self._touched(LIVE_LINES, period)}
+        """Model tables for a report on one period, which skips other ranges' lines as well."""
+        facts = {
+            "orders": self.read_period(period),
+            "order_products": self._touched(LIVE_LINES, period),
+        }
         return ChainMap({name: rows.drop("range_id") for name, rows in facts.items()}, dimensions)
 
     def merge_late_orders(self, batch_id: str, offered: DataFrame) -> list[int]:
@@ -100,11 +103,16 @@ class PartitionedOrders:
     def inventory(self) -> DataFrame:
         """Per range and ``location``, live or archive: its ``orders``, ``lines`` and ``sales``."""
         place = ["range_id", "location"]
-        orders = self._live_and_archived(LIVE_ORDERS).groupBy(*place)
-        lines = self._live_and_archived(LIVE_LINES).groupBy(*place)
+        lines = (
+            self._live_and_archived(LIVE_LINES)
+            .groupBy(*place)
+            .agg(F.count("*").alias("lines"), F.sum("sales").alias("sales"))
+        )
         return (
-            orders.agg(F.count("*").alias("orders"))
-            .join(lines.agg(F.count("*").alias("lines"), F.sum("sales").alias("sales")), place, "left")
+            self._live_and_archived(LIVE_ORDERS)
+            .groupBy(*place)
+            .agg(F.count("*").alias("orders"))
+            .join(lines, place, "left")
             .fillna({"lines": 0})
             .withColumn("sales", cents_or_zero("sales"))
         )

@@ -15,7 +15,7 @@ from ordermesh.sources.scratch import Scratch
 # The model's size: how many related books it remembers per book.
 RELATED_BOOKS = 30
 
-# A book's co-borrowing rates are taken as if it had this many more readers who borrowed nothing else.
+# A book's co-borrowing rates are damped as if this many more readers had borrowed it alone.
 PRIOR_READERS = 20
 
 # A longer reading history is dealt into shelves of about this size, and books are related within a

@@ -23,7 +23,7 @@ PRIOR_LINES = 5
 
 @dataclass(frozen=True)
 class ProfitModel:
-    """``cost_shares`` holds ``product_id`` and ``cost_share``; other products get the overall one."""
+    """A ``cost_share`` per ``product_id``, and the overall share for any other product."""
 
     cost_shares: DataFrame
     overall_share: float

@@ -54,7 +54,7 @@ def _segment_overview(store: Warehouse, report_date: dt.date) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.sum("sales").alias("sales"))
     )
     return (
-        customer_counts.CUSTOMER_COUNTS.read(store)
+        store[customer_counts.CUSTOMER_COUNTS.table]
         .join(this_month, "customer_id", "left")
         .groupBy("segment")
         .agg(

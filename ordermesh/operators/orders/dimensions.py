@@ -223,7 +223,7 @@ def _mentions(requests: DataFrame, dimension: Dimension) -> DataFrame:
         )
         for level in dimension.levels
     ]
-    return spellings.select(F.inline(F.array(*levels)), "postal_code", "seq", "position", "mentions")
+    return spellings.select(F.inline(F.array(*levels)), "*").drop(*columns)
 
 
 def _stored_keys(tables: Tables, dimension: Dimension) -> DataFrame:

@@ -14,8 +14,8 @@ def entity(tables: Tables, table: str) -> DataFrame:
 def hierarchy(tables: Tables, table: str, up_to: str | None = None) -> DataFrame:
     """A named table joined with its ancestors, all of them or as far as the table ``up_to``.
 
-    Flattening the dimension first lets a fact table be joined once rather than once per level. A row
-    whose parent is missing stays, with nulls above it, so that no fact is lost on that account.
+    Flattening the dimension first lets a fact table be joined once rather than once per level.
+    A row whose parent is missing stays, with nulls above it, so that no fact is lost over it.
     """
     rows = entity(tables, table)
     reference = TABLES[table].parent_column

@@ -52,7 +52,8 @@ def _entangled_steps(
             "seq", F.lit(action).alias("action"), F.lit(table).alias("table_name"), key.alias("key")
         )
 
-    viable = validation.without_stored_orders(profile.where(F.col("fault").isNull()), tables)
+    taken = validation.taken_order_ids(profile, tables)
+    viable = join_aggregate(profile.where(F.isnull("fault")), taken, "order_id", "left_anti")
     offers = step(profile, _GIVES, "customers", F.col("customer_id")).unionByName(
         step(flatten_items(requests), _GIVES, "products", name_key("product_name"))
     )

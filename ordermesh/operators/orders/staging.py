@@ -110,11 +110,11 @@ def _with_free_product_names(holders: DataFrame, staged: DataFrame, tables: Tabl
     """``holders`` without the products whose name is stored or belongs to an earlier one."""
     is_product = F.col("table_name") == "products"
     named = staged.where(is_product).select("seq", name_key("name").alias("name"))
-    stored = present_keys(named, tables["products"].select(name_key("name").alias("name")), ["name"])
+    stored = tables["products"].select(name_key("name").alias("name"))
     firsts = (
         named.join(holders, "seq", "left_semi")
         .groupBy("name")
         .agg(F.min("seq").alias("seq"))
-        .join(stored, "name", "left_anti")
+        .join(present_keys(named, stored, ["name"]), "name", "left_anti")
     )
     return holders.where(~is_product).unionByName(holders.join(firsts, "seq", "left_semi"))

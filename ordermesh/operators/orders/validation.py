@@ -18,7 +18,7 @@ from ordermesh.model.orders import (
     TEXT_WIDTH,
     Tables,
 )
-from ordermesh.operators.joins import present_keys
+from ordermesh.operators.joins import join_aggregate, present_keys
 from ordermesh.operators.orders.hierarchies import orders_of
 from ordermesh.operators.orders.requests import item_count
 from ordermesh.sources.scratch import Scratch
@@ -113,7 +113,8 @@ def unmet_needs(profile: DataFrame, tables: Tables) -> DataFrame:
 
     def absent(table: str, needs: DataFrame, stored_key: Column) -> DataFrame:
         known = present_keys(needs, tables[table].select(stored_key.alias("key")), ["key"])
-        return needs.join(known, "key", "left_anti").withColumn("table_name", F.lit(table))
+        unmet = join_aggregate(needs, known, "key", "left_anti")
+        return unmet.withColumn("table_name", F.lit(table))
 
     customers = profile.where(F.col("new_customer_fault").isNotNull()).select(
         "seq", F.col("customer_id").alias("key"), F.col("new_customer_fault").alias("reason")
@@ -133,10 +134,10 @@ def decide(profile: DataFrame, unmet: DataFrame, tables: Tables) -> DataFrame:
     faults = profile.select("seq", F.col("fault").alias("reason")).dropna()
     identified = profile.where(F.col("order_id").isNotNull() & F.col("fault").isNull())
     firsts = (
-        without_stored_orders(identified, tables)
-        .join(unmet, "seq", "left_anti")
+        identified.join(unmet, "seq", "left_anti")
         .groupBy("order_id")
         .agg(F.min("seq").alias("seq"))
+        .join(taken_order_ids(profile, tables), "order_id", "left_anti")
     )
     repeats = identified.join(firsts, "seq", "left_anti").select(
         "seq", F.lit("duplicate_order").alias("reason")
@@ -150,10 +151,9 @@ def decide(profile: DataFrame, unmet: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def without_stored_orders(profile: DataFrame, tables: Tables) -> DataFrame:
-    """The requests whose ``order_id`` is null or not yet stored."""
-    taken = present_keys(profile, orders_of(tables), ["order_id"])
-    return profile.join(taken, "order_id", "left_anti")
+def taken_order_ids(profile: DataFrame, tables: Tables) -> DataFrame:
+    """Each ``order_id`` that is both requested and stored."""
+    return present_keys(profile, orders_of(tables), ["order_id"])
 
 
 def _listings() -> Column:

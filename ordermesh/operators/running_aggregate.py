@@ -42,8 +42,7 @@ class RunningAggregate:
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The current value: one row per key."""
-        stored = warehouse[self.table]
-        return self._merge(stored) if len(warehouse.batches_of(self.table)) > 1 else stored
+        return self._merge(warehouse[self.table])
 
     def _merge(self, parts: DataFrame) -> DataFrame:
         measures = [merge(column).alias(column) for column, merge in self.merges.items()]

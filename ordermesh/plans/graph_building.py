@@ -17,7 +17,7 @@ SEED = 42
 
 def graph_build(spark: SparkSession, folder: str) -> DataFrame:
     """Store the graph with averages, author links and classmates, and count what was written."""
-    graph = edit.build_graph(spark, folder, new_folder(spark, "graph").root, "build")
+    graph = edit.build_graph(spark, folder, new_folder(spark, "graph").root)
     averages = graph.nodes["student"].selectExpr(
         "'property' AS kind", "'avg_grade' AS name", "count(avg_grade) AS n"
     )
@@ -77,16 +77,16 @@ def graph_detach_delete(
 
 
 def graph_nodes_from_range(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
-    """As many numbered students, exams, grades and books as the graph has, with random properties."""
+    """As many numbered students, exams, grades and books as there are, with random properties."""
     labels = ["student", "exam", "grade", "book"]
     nodes = read_dataset(spark, folder, "graph_nodes")
     sizes = nodes.agg(*(F.count_if(F.col("label") == label) for label in labels)).first()
-    return union_all(
-        (
-            generate.nodes_from_range(spark, label, n, seed)
-            for label, n in zip(labels, sizes, strict=True)
-        ),
-        fill_missing=True,
+    generated = [
+        generate.nodes_from_range(spark, label, n, seed)
+        for label, n in zip(labels, sizes, strict=True)
+    ]
+    return union_all(generated, fill_missing=True).select(
+        "label", "id", "name", "study_year", "exam_date", "grade_value", "pub_year", "copies"
     )
 
 

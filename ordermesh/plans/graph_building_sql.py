@@ -1,4 +1,4 @@
-"""What the plans in ``graph_building`` return, in DuckDB's SQL; the random ones have no statement."""
+"""What the plans in ``graph_building`` return, in DuckDB's SQL, unless they are random."""
 
 from ordermesh.plans.shared_sql import (
     ALL_NODES,

@@ -108,7 +108,7 @@ def ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
     return (
         order_store.batch_history(store)
         .where(F.col("batch_id").isin([month for month, _ in months]))
-        .select(F.to_date("batch_id").alias("batch_month"), "table_name", "rows_added", "rows_after")
+        .selectExpr("date(batch_id) AS batch_month", "table_name", "rows_added", "rows_after")
     )
 
 

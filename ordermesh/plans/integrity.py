@@ -7,8 +7,7 @@ from ordermesh.frames import constant_rows
 from ordermesh.model.orders import TABLES
 from ordermesh.operators.orders import constraints, staging
 from ordermesh.sources.inputs import read_dataset, read_order_tables
-from ordermesh.sources.order_store import fill_store
-from ordermesh.sources.scratch import new_folder
+from ordermesh.sources.order_store import extend_input
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +67,7 @@ def audit_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Append the staged rows with every constraint enforced, and give each row's outcome."""
-    store = fill_store(spark, folder, new_folder(spark, "store").root)
+    store = extend_input(spark, folder)
     staging.append_staged(store, "staged", read_dataset(spark, folder, "staged_rows", verify=True))
     return store[staging.OUTCOMES]
 

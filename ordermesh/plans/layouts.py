@@ -73,7 +73,7 @@ def layout_recompress(spark: SparkSession, folder: str, codec: str = "zstd") ->
 
 
 def layout_bucketed(spark: SparkSession, folder: str) -> DataFrame:
-    """Bucket three parent and child pairs on their join keys, and count children without a shuffle."""
+    """Bucket three pairs of tables on their join keys, and count children without a shuffle."""
     tables = read_order_tables(spark, folder)
     root = new_folder(spark, "bucketed").root
 

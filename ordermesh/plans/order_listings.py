@@ -192,8 +192,9 @@ def best_selling_products(spark: SparkSession, folder: str, k: int = 10) -> Data
 
 def assigned_ids(spark: SparkSession, folder: str, batch_id: str = "requests") -> DataFrame:
     """The order and customer id that each request would have if loaded in the given batch."""
-    requests = dimensions.with_generated_ids(read_dataset(spark, folder, "order_requests"), batch_id)
-    return requests.select("seq", "order_id", "customer_id")
+    requests = read_dataset(spark, folder, "order_requests")
+    identified = dimensions.with_generated_ids(requests, batch_id)
+    return identified.select("seq", "order_id", "customer_id")
 
 
 def effective_discounts(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,7 +51,7 @@ def customers_with_orders(spark: SparkSession, folder: str) -> DataFrame:
     tables = read_order_tables(spark, folder)
     warehouse = Warehouse.in_shared_folder(spark, "customer-counts")
     customer_counts.rebuild(warehouse, "all-orders", tables["orders"], tables)
-    return CUSTOMER_COUNTS.read(warehouse).drop("last_order_date")
+    return warehouse[CUSTOMER_COUNTS.table].drop("last_order_date")
 
 
 def customers_with_orders_refresh(
@@ -62,14 +62,14 @@ def customers_with_orders_refresh(
     is_new = F.col("order_date") >= new_from
     warehouse = Warehouse.in_shared_folder(spark, "customer-counts")
     customer_counts.rebuild(warehouse, "old-orders", tables["orders"].where(~is_new), tables)
-    before = CUSTOMER_COUNTS.read(warehouse)
+    before = warehouse[CUSTOMER_COUNTS.table]
 
     # A batch that is delivered twice is counted once.
     for _delivery in range(2):
         customer_counts.refresh(warehouse, "new-orders", tables["orders"].where(is_new), tables)
 
     return (
-        CUSTOMER_COUNTS.read(warehouse)
+        warehouse[CUSTOMER_COUNTS.table]
         .join(before.selectExpr("customer_id", "orders_count AS previous"), "customer_id", "left")
         .selectExpr(
             *CUSTOMER_COUNTS.keys, "coalesce(previous, 0) AS previous_count", "orders_count"

@@ -132,7 +132,8 @@ def upserted(
     path = f"({path}{key(name)})"
     return f"""
 {table}_after AS (
-    SELECT id, name, parent_id, postal_code, false AS is_new FROM stored WHERE table_name = '{table}'
+    SELECT id, name, parent_id, postal_code, false AS is_new
+    FROM stored WHERE table_name = '{table}'
     UNION ALL
     SELECT {new_id("dimension", repr(table), path)}, {name}, {parent_id},
            if('{table}' = 'cities', postal_code, NULL), true

@@ -12,6 +12,7 @@ from ordermesh.operators.graph.edit import stored_edges
 from ordermesh.operators.orders import ingest
 from ordermesh.operators.orders.customer_counts import CUSTOMER_COUNTS
 from ordermesh.operators.orders.hierarchies import entity
+from ordermesh.sources.graph_store import EDGES
 from ordermesh.sources.inputs import read_dataset, read_graph, read_order_tables
 from ordermesh.sources.order_store import INITIAL_LOAD, extend_input
 from ordermesh.sources.warehouse import Warehouse
@@ -70,7 +71,8 @@ def stream_merge_edges(spark: SparkSession, folder: str) -> DataFrame:
     graph = read_graph(spark, folder)
     job = partial(graph_jobs.merge_edge_stream, warehouse=warehouse, graph=graph)
     replay(read_dataset(spark, folder, "graph_edge_feed"), job)
-    return graph_jobs.NEW_EDGES.read(warehouse)
+    offers = graph_jobs.EDGE_OFFERS
+    return warehouse[EDGES].join(offers.read(warehouse), list(offers.keys))
 
 
 def stream_student_average(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,7 +61,7 @@ def fill_store(
 
 
 def extend_input(spark: SparkSession, folder: str) -> Warehouse:
-    """A new store under ``spark.checkpoint.dir`` that adds to an input folder without changing it."""
+    """A new store in the shared folder that builds on an input folder without changing it."""
     return fill_store(spark, folder, new_folder(spark, "store").root, in_place=True)
 
 

@@ -123,11 +123,12 @@ class Warehouse(Mapping[str, DataFrame]):
         """Data folders that were superseded, abandoned, or are being written right now."""
         unused = []
         for name, table in self._manifest.tables.items():
+            used = table.folders.keys() | self._manifest.moves.keys()
             for write in self._folder.glob(f"{name}/write=*"):
-                partly_used = any(folder.startswith(f"{write}/") for folder in table.folders)
+                partly_used = any(folder.startswith(f"{write}/") for folder in used)
                 parts = self._folder.glob(f"{write}/*=*") if partly_used else [write]
-                unused += [self._folder.url(part) for part in parts if part not in table.folders]
-        return unused
+                unused += [part for part in parts if part not in used]
+        return [self._folder.url(folder) for folder in unused]
 
     def _scan(self, table: str, entry: _Table, with_batch_ids: bool = False) -> DataFrame:
         parts = []
@@ -135,8 +136,8 @@ class Warehouse(Mapping[str, DataFrame]):
             linked = self.spark.read.schema(entry.struct).parquet(path)
             parts.append(linked.withColumn("batch_id", F.lit(owner)) if with_batch_ids else linked)
         if entry.folders:
-            reader = self.spark.read.schema(entry.struct).option("basePath", self._folder.url(table))
-            written = reader.parquet(*map(self._folder.url, entry.folders))
+            reader = self.spark.read.option("basePath", self._folder.url(table))
+            written = reader.schema(entry.struct).parquet(*map(self._folder.url, entry.folders))
             if with_batch_ids:
                 owners = {_value_of("write", path): owner for path, owner in entry.folders.items()}
                 written = written.withColumn("batch_id", translate("write", owners))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordermesh.frames import union_all
-from ordermesh.model.graph import Graph
+from ordermesh.frames import empty_frame
+from ordermesh.model.graph import EDGE_SCHEMA, Graph
 from ordermesh.operators.graph import edit, enrich
 from ordermesh.operators.running_aggregate import RunningAggregate
 from ordermesh.sources.graph_store import EDGES, append_edges
@@ -17,37 +17,46 @@ from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Batch, Warehouse
 from ordermesh.streaming.sink import write_batches
 
-# The valid edges that the graph lacked, each once.
-NEW_EDGES = RunningAggregate(
-    "new_edges", keys=("rel_type", "src", "dst"), merges={"first_seen": F.min, "offers": F.sum}
+# Per edge that the stream has added: when it was first offered, and how often.
+EDGE_OFFERS = RunningAggregate(
+    "edge_offers", keys=("rel_type", "src", "dst"), merges={"first_seen": F.min, "offers": F.sum}
 )
 
 # Per student: the edges that the stream has added, and the count and sum of all their grades.
 GRADE_TOTALS = RunningAggregate(
-    "grade_totals", keys=("node_id",), merges={"added": F.sum, "grades": F.sum, "grade_total": F.sum}
+    "grade_totals",
+    keys=("node_id",),
+    merges={"added": F.sum, "grades": F.sum, "grade_total": F.sum},
 )
 
 _STORED_GRADES = "stored-grades"
 
 
 def merge_edge_stream(feed: DataFrame, warehouse: Warehouse, graph: Graph) -> DataStreamWriter:
-    """Keep ``NEW_EDGES`` current, and quarantine the rows of the feed that are not valid."""
+    """Store each valid, absent edge once, keep ``EDGE_OFFERS`` current, and quarantine the rest."""
 
     def merge(rows: DataFrame, batch: Batch, scratch: Scratch) -> None:
         judged = scratch.keep(edit.judge_edges(rows, graph))
         offers = (
             judged.where(F.isnull("reason"))
-            .groupBy(*NEW_EDGES.keys)
+            .groupBy(*EDGE_OFFERS.keys)
             .agg(F.min("seen_at").alias("first_seen"), F.count("*").alias("offers"))
         )
-        NEW_EDGES.add(batch, edit.absent_edges(offers, graph.all_edges))
+        lacking = scratch.keep(edit.absent_edges(offers, graph.all_edges))
+        edges = lacking.select(*EDGE_SCHEMA.names)
+        append_edges(batch, edit.absent_edges(edges, _streamed_edges(warehouse)))
+        EDGE_OFFERS.add(batch, lacking)
         batch.append(edit.REFUSED, judged.where(F.isnotnull("reason")))
 
     return write_batches(feed, warehouse, "merge-edges", merge)
 
 
 def track_student_averages(feed: DataFrame, warehouse: Warehouse, graph: Graph) -> DataStreamWriter:
-    """Keep ``GRADE_TOTALS`` current while ``earned`` edges arrive, starting from the stored ones."""
+    """Keep the students' stored averages current while ``earned`` edges arrive.
+
+    An average is stored in ``GRADE_TOTALS`` as a sum and a count, to which each micro-batch adds
+    without reading the earlier grades. The first start stores those of the graph's own edges.
+    """
     with warehouse.batch(_STORED_GRADES) as batch:
         stored = enrich.grade_totals(graph.edges("earned"), graph)
         GRADE_TOTALS.add(batch, stored.withColumn("added", F.lit(0).cast("long")))
@@ -78,9 +87,13 @@ def track_classmates(feed: DataFrame, warehouse: Warehouse, graph: Graph) -> Dat
     return write_batches(feed, warehouse, "classmates", add_pairs)
 
 
+def _streamed_edges(warehouse: Warehouse) -> DataFrame:
+    return warehouse[EDGES] if EDGES in warehouse else empty_frame(warehouse.spark, EDGE_SCHEMA)
+
+
 def _known_edges(rel_type: str, warehouse: Warehouse, graph: Graph) -> DataFrame:
-    streamed = [warehouse[EDGES]] if EDGES in warehouse else []
-    return union_all([graph.all_edges, *streamed]).where(F.col("rel_type") == rel_type)
+    known = graph.all_edges.unionByName(_streamed_edges(warehouse))
+    return known.where(F.col("rel_type") == rel_type)
 
 
 def _unseen_edges(rows: DataFrame, rel_type: str, warehouse: Warehouse, graph: Graph) -> DataFrame:

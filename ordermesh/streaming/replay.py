@@ -13,7 +13,7 @@ DELIVERIES = 3
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``inbox``, as a stream with a declared schema."""
+    """The Parquet files that arrive under ``inbox``, as a stream with a declared schema."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Batch, Warehouse
 
-# Notes on the batch what a micro-batch's rows change. The scratch lasts until the batch is complete.
+# Notes on the batch what a micro-batch's rows change. The scratch lasts until the commit.
 MicroBatchHandler = Callable[[DataFrame, Batch, Scratch], None]
 
 

@@ -15,6 +15,9 @@ from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Warehouse
 from tests.support import made_up, messy
 
+# Tests run thousands of tiny jobs, for which optimizing compilation never pays.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -25,8 +28,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.log.level": "FATAL",
             # No result may depend on the time zone, so use one that is not even a whole hour off.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
-            # Tests run thousands of tiny jobs, for which optimizing compilation never pays.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
         }
     )
     yield session

@@ -27,7 +27,7 @@ def files_under(url: str) -> set[Path]:
 
 
 def rows_per_file(frame: DataFrame, *columns: str) -> list[list[tuple]]:
-    """The given columns of each file that the frame reads, in the order in which they are stored."""
+    """The given columns of each file that the frame reads, in their stored order."""
     tables = (pq.ParquetFile(path).read(columns) for path in files_of(frame))
     return [[tuple(row.values()) for row in table.to_pylist()] for table in tables]
 

@@ -48,7 +48,8 @@ class _Dice(random.Random):
 def datasets(seed: int) -> dict[str, list[dict]]:
     dice = _Dice(seed)
     store = _store(dice)
-    return store | _graph(dice) | {"order_requests": _requests(dice), "staged_rows": _staged(dice, store)}
+    graph = _graph(dice)
+    return store | graph | {"order_requests": _requests(dice), "staged_rows": _staged(dice, store)}
 
 
 def _store(dice: _Dice) -> dict[str, list[dict]]:
@@ -171,7 +172,8 @@ def _staged(dice: _Dice, store: dict[str, list[dict]]) -> list[dict]:
 
 def _graph(dice: _Dice) -> dict[str, list[dict]]:
     sizes = dict.fromkeys(LABELS, 6) | {"student": 60, "class_group": 30, "grade": 80, "book": 25}
-    numbers = iter(dice.sample([*range(-150, 150), *range(2**62, 2**62 + 150)], sum(sizes.values())))
+    small_and_huge = [*range(-150, 150), *range(2**62, 2**62 + 150)]
+    numbers = iter(dice.sample(small_and_huge, sum(sizes.values())))
     ids = {label: [next(numbers) for _ in range(size)] for label, size in sizes.items()}
 
     def node(label: str, node_id: int) -> dict:
@@ -211,12 +213,11 @@ def _graph(dice: _Dice) -> dict[str, list[dict]]:
         for _ in range(sizes[ends.src] + sizes[ends.dst])
     ]
     offers = [offer() for _ in range(150)]
+    offers += dice.choices(offers, k=150)
     every_node = [node(label, node_id) for label in LABELS for node_id in ids[label]]
     return {
         "graph_nodes": [row for row in every_node if row["label"] not in UNIT_LABELS],
         "graph_units": [row for row in every_node if row["label"] in UNIT_LABELS],
         "graph_edges": stored + dice.sample(stored, 80),
-        "graph_edge_feed": [
-            row | {"seen_at": dice.choice(_INSTANTS)} for row in offers + dice.choices(offers, k=150)
-        ],
+        "graph_edge_feed": [row | {"seen_at": dice.choice(_INSTANTS)} for row in offers],
     }

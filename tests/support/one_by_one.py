@@ -13,6 +13,7 @@ _HEADER_NAMES = {
     "ship_modes": "ship_mode_name",
 }
 _ITEM_NAMES = ("category_name", "sub_category_name", "product_name")
+_ITEM_NUMBERS = ("quantity", "sales", "shipping_cost")
 
 
 def _key(name: str) -> str:
@@ -58,7 +59,7 @@ class PlainStore:
         names += [item[column] for item in items for column in _ITEM_NAMES]
         if request["customer_id"] not in known["customers"]:
             names.append(request["customer_name"])
-        numbers = [item[column] for item in items for column in ("quantity", "sales", "shipping_cost")]
+        numbers = [item[column] for item in items for column in _ITEM_NUMBERS]
         if None in [request["order_date"], *names, *numbers]:
             return "missing_value"
         widths = [(name, 100) for name in names]

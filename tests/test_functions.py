@@ -45,7 +45,8 @@ def test_stable_uuids_are_valid_repeatable_and_unambiguous(spark):
 
 
 def test_rounded_mean_rounds_every_possible_mean_half_up(spark):
-    means = spark.range(1, 241).selectExpr("id AS n", "explode(sequence(4 * id, 10 * id)) AS halves")
+    counts = spark.range(1, 241).toDF("n")
+    means = counts.selectExpr("n", "explode(sequence(4 * n, 10 * n)) AS halves")
     exact = F.expr("(100 * halves + n) div (2 * n) / 100")
     assert means.where(rounded_mean(F.col("halves") / 2, "n") != exact).isEmpty()
 

@@ -14,7 +14,8 @@ from tests.support.made_up import edges, frame, nodes
 def test_an_average_rounds_half_up_and_falls_back_on_the_carried_one(graph_of):
     graph = graph_of(
         nodes("student", 1, 2, carried_avg=3.333) + nodes("student", 3),
-        nodes("grade", 10, grade_value=5.0) + nodes("grade", 11, grade_value=4.5) + nodes("grade", 12),
+        nodes("grade", 10, grade_value=5.0) + nodes("grade", 11, grade_value=4.5),
+        nodes("grade", 12),
         edges("earned", *[(1, 10)] * 19, (1, 11), (1, 12), (2, 12)),
     )
     averages = rows_of(enrich.student_averages(graph), "node_id", "grades", "avg_grade")
@@ -43,7 +44,8 @@ def test_a_student_in_two_programmes_counts_twice_for_their_faculty(graph_of):
 
 def test_a_book_for_someone_elses_course_is_authored_but_not_own(graph_of):
     graph = graph_of(
-        nodes("lecturer", 1, first_name="Ada", last_name="Oak") + nodes("author", 3, last_name="Oak"),
+        nodes("lecturer", 1, first_name="Ada", last_name="Oak"),
+        nodes("author", 3, last_name="Oak"),
         nodes("lecturer", 2, first_name="Bo", last_name="oak"),
         nodes("book", 10, title="Trees") + nodes("course", 20),
         edges("wrote", (3, 10)) + edges("recommended_for", (10, 20)) + edges("teaches", (2, 20)),
@@ -59,9 +61,9 @@ def test_two_shared_groups_give_one_classmate_edge_however_often_merged(graph_of
     assert rows_of(warehouse[EDGES]) == [(1, 2, "classmate")]
 
 
-def test_a_build_replaces_the_earlier_graph_with_typed_tables(spark, sample, messy_folder, warehouse):
-    edit.build_graph(spark, sample, warehouse.root, "earlier")
-    built = edit.build_graph(spark, messy_folder, warehouse.root, "later")
+def test_a_build_replaces_the_earlier_graph(spark, sample, messy_folder, warehouse):
+    edit.build_graph(spark, sample, warehouse.root)
+    built = edit.build_graph(spark, messy_folder, warehouse.root)
     source = read_graph(spark, messy_folder)
 
     assert rows_of(census(built)) == rows_of(census(enrich.enriched(source)))
@@ -113,6 +115,7 @@ def test_deleting_nodes_leaves_no_loose_edge_and_spares_null_properties(graph_of
     assert rows_of(rest.labels) == [(2, "student"), (11, "book")]
     assert rows_of(rest.nodes["student"], "node_id") == [(2,)]
     assert rows_of(rest.all_edges) == [(2, 11, "borrowed")] * 2
+    assert census(edit.detach_delete(graph)).where("n > 0").isEmpty()
 
 
 def test_a_misspelt_edge_type_is_an_error_rather_than_no_rows(graph_of):

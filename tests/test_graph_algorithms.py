@@ -23,7 +23,8 @@ def circles_of(datasets: dict) -> dict[int, set[int]]:
     groups = defaultdict(set)
     for student, group in pairs(datasets, "attends"):
         groups[group].add(student)
-    found = {n["node_id"]: {n["node_id"]} for n in datasets["graph_nodes"] if n["label"] == "student"}
+    students = [node["node_id"] for node in datasets["graph_nodes"] if node["label"] == "student"]
+    found = {student: {student} for student in students}
     for members in groups.values():
         for student in members:
             found[student] |= members
@@ -99,7 +100,7 @@ def test_communities_equal_plain_voting(spark, sparse_folder, scratch, passes):
     neighbours = circles_of(read_folder(sparse_folder))
     labels = {student: student for student in neighbours}
     for _ in range(passes):
-        votes = {student: Counter(map(labels.get, circle)) for student, circle in neighbours.items()}
+        votes = {student: Counter(map(labels.get, neighbours[student])) for student in labels}
         labels = {student: max(sorted(tally), key=tally.get) for student, tally in votes.items()}
     found = circles.classmate_communities(read_graph(spark, sparse_folder), scratch, passes)
     assert_same_rows(found, with_sizes(labels))

@@ -44,7 +44,8 @@ def test_a_first_order_fills_an_empty_store_and_shows_in_the_reports(spark, ware
 
     doubled = {"categories", "sub_categories", "products", "order_products"}
     assert sizes(store) == {table: 2 if table in doubled else 1 for table in TABLES}
-    assert rows_of(reports.order_summary(store).drop("order_id")) == [(DAY, "Ada", "Brook", 22.5, 4.0)]
+    summary = reports.order_summary(store).drop("order_id")
+    assert rows_of(summary) == [(DAY, "Ada", "Brook", 22.5, 4.0)]
     lights = reports.orders_by_subcategory_country(store, "LIGHTS ", "velmoria")
     assert rows_of(lights, "product_name") == [("Lamp",)]
     assert reports.latest_lines_per_customer(store, "Consumer").isEmpty()
@@ -90,7 +91,10 @@ def test_a_serial_load_takes_a_customer_from_their_first_request(store):
 
 @pytest.mark.parametrize(
     ("scoped", "added"),
-    [(False, [("Ford ", "Lowland", None)]), (True, [("FORD", "Upland", "2"), ("Ford ", "Lowland", None)])],
+    [
+        (False, [("Ford ", "Lowland", None)]),
+        (True, [("FORD", "Upland", "2"), ("Ford ", "Lowland", None)]),
+    ],
 )
 def test_namesake_cities_collapse_unless_scoped(store, scoped, added):
     load(

@@ -15,6 +15,7 @@ from ordermesh.operators.layout.date_partitions import (
     LIVE_ORDERS,
     PartitionedOrders,
 )
+from ordermesh.operators.orders.hierarchies import entity
 from ordermesh.operators.orders.reports import month_orders
 from ordermesh.plans import layouts
 from ordermesh.sources.files import Folder
@@ -48,7 +49,9 @@ def test_sorted_files_follow_one_another_even_if_one_day_dominates(tables, wareh
     hot_day = F.when(F.hash("id") % 3 == 0, dt.date(2024, 12, 2)).otherwise(F.col("order_date"))
     orders = tables["orders"].withColumn("order_date", hot_day)
     for _run in range(2):
-        clustering.store_extract(warehouse, "x", "orders", orders, order=["order_date", "id"], files=12)
+        clustering.store_extract(
+            warehouse, "sort", "orders", orders, order=["order_date", "id"], files=12
+        )
 
     files = sorted(rows_per_file(warehouse["orders"], "order_date", "id"))
     assert list(chain(*files)) == rows_of(orders, "order_date", "id")
@@ -89,7 +92,7 @@ def test_a_best_seller_is_kept_out_of_the_buckets_but_not_out_of_the_join(spark,
     assert spark.table(pair.children).where(F.col("product_id").isin(*pair.hot_keys)).isEmpty()
 
     joined = pair.joined(spark).select("child.id", "parent.name")
-    expected = lines.join(products, lines["product_id"] == products["id"]).select(lines["id"], "name")
+    expected = lines.join(entity(tables, "products"), "product_id").select("id", "product_name")
     assert rows_of(joined) == rows_of(expected)
     assert "Exchange hashpartitioning" not in executed_plan(joined)
 
@@ -107,8 +110,8 @@ def test_a_period_is_read_from_its_own_ranges_only(partitioned, tables):
     period = Period(dt.date(2023, 7, 1), dt.date(2025, 1, 1))
     expected = tables["orders"].where(period.contains("order_date"))
     assert rows_of(partitioned.read_period(period).drop("range_id")) == rows_of(expected)
-    pruned = partitioned.tables_for(period, tables)
-    assert rows_of(month_orders(pruned, period.start)) == rows_of(month_orders(tables, period.start))
+    pruned = month_orders(partitioned.tables_for(period, tables), period.start)
+    assert rows_of(pruned) == rows_of(month_orders(tables, period.start))
 
 
 def test_archiving_moves_old_files_and_leaves_the_rest_alone(partitioned):
@@ -141,6 +144,7 @@ def test_a_stop_in_mid_move_loses_and_doubles_nothing(
 
     restarted = Warehouse(spark, partitioned.warehouse.root)
     assert restarted[LIVE_ORDERS].count() > 0
+    assert restarted.unused_folders() == []
     PartitionedOrders(restarted).archive("archive", CUTOFF)
     for live, source in ((LIVE_ORDERS, "orders"), (LIVE_LINES, "order_products")):
         everywhere = restarted[live].union(restarted[ARCHIVE_OF[live]]).drop("range_id")

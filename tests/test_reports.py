@@ -67,7 +67,8 @@ def test_latest_lines_may_all_be_of_one_order_and_empty_orders_take_no_place(tab
 
 
 def test_a_customers_orders_are_cut_before_they_are_shuffled(spark, sample):
-    assert "row_number(), 2, Partial" in executed_plan(PLANS["latest_lines_per_customer"](spark, sample))
+    plan = executed_plan(PLANS["latest_lines_per_customer"](spark, sample))
+    assert "row_number(), 2, Partial" in plan
 
 
 def test_the_month_filter_reaches_the_scan(spark, sample, configure):
@@ -94,8 +95,8 @@ def test_previous_sales_do_not_reach_over_a_year_without_orders(tables_with):
     tables = tables_with(
         [order(year, dt.date(year, 6, 1)) for year in years], [line(year, year) for year in years]
     )
-    report = sales.sales_by_geography_year(tables)
-    assert rows_of(report, "order_year", "previous_sales") == [(2020, None), (2021, 10.0), (2023, None)]
+    report = sales.sales_by_geography_year(tables).select("order_year", "previous_sales")
+    assert rows_of(report) == [(2020, None), (2021, 10.0), (2023, None)]
 
 
 def test_a_refresh_needs_no_old_orders_and_a_failed_one_changes_nothing(tables_with, warehouse):
@@ -114,7 +115,7 @@ def test_product_pairs_are_exact_for_any_support(spark, scratch, min_orders):
     dice = random.Random(min_orders)
     orders = [dice.choices("abcdefghijklmnop", k=dice.choice([1, 3, 3, 20])) for _ in range(25)]
     counts = Counter(pair for products in orders for pair in combinations(sorted(set(products)), 2))
-    lines = [(str(number), product) for number, products in enumerate(orders) for product in products]
+    lines = [(str(n), product) for n, products in enumerate(orders) for product in products]
     rules = baskets.product_pair_rules(
         constant_rows(spark, lines, "order_id string, product_id string"), scratch, min_orders
     )

@@ -29,7 +29,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
         }
     )
-    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS v")
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id % 999) AS key", "xxhash64(id) AS v")
     joined = join_aggregate(rows, rows.groupBy("key").count(), "key")
     assert "skew=true" in executed_plan(joined.agg(F.max(F.col("v") % F.col("count"))))
 
@@ -47,8 +47,8 @@ def test_tiled_pairs_equal_a_plain_join(spark, block_size):
         "key",
         block_size,
     )
-    expected = [(key, a, b) for key, a in left for same, b in right if key is not None and key == same]
-    assert_same_rows(paired, expected)
+    equal = [(key, a, b) for key, a in left for other, b in right if key == other]
+    assert_same_rows(paired, [row for row in equal if row[0] is not None])
 
 
 def test_the_pairs_of_one_crowded_key_spread_over_tasks(spark):

@@ -64,8 +64,11 @@ def test_stops_neither_lose_nor_double_rows(spark, messy_folder, attempts, name)
 def test_a_replay_delivers_every_row_once_and_in_order(spark, warehouse):
     rows = spark.range(120).repartition(5)
 
+    def copy(delivered, batch, _scratch):
+        batch.append("t", delivered)
+
     def job(stream):
-        return write_batches(stream, warehouse, "copy", lambda new, batch, _: batch.append("t", new))
+        return write_batches(stream, warehouse, "copy", copy)
 
     replay(rows, job, in_order_of(rows, "id", deliveries=4))
     delivered = warehouse.read_with_batch_ids("t")

@@ -29,11 +29,11 @@ CASES = {
     "nameless new customer": ({"customer_name": None, "customer_id": None}, "missing_value"),
     "long name of a known customer": ({"customer_name": "x" * 200}, None),
     "longer name of a known customer": ({"customer_name": "x" * 201}, "too_long"),
-    "long name of a new customer": ({"customer_name": "x" * 101, "customer_id": uid(1)}, "too_long"),
+    "long name of a new customer": ({"customer_name": "x" * 101, "customer_id": None}, "too_long"),
     "padding counts": ({"items": [item(product_name="Rake".ljust(101))]}, "too_long"),
     "width counts code points": ({"city_name": "\U0001f3e0" * 100}, None),
     "long postal code": ({"postal_code": "1" * 21}, "too_long"),
-    "quantity outranks discount": ({"items": [item(discount=91.0), item(quantity=-1)]}, "bad_quantity"),
+    "quantity outranks discount": ({"items": [item(discount=91.0, quantity=-1)]}, "bad_quantity"),
     "discount just over": ({"items": [item(discount=None), item(discount=90.01)]}, "bad_discount"),
     "limits": ({"items": [item(quantity=0, discount=90.0), item(discount=-5.0)]}, None),
     "new product on two shelves": ({"items": on_two_shelves("Hoe")}, "product_conflict"),
@@ -65,13 +65,16 @@ def test_reason_for_refusal(reasons, case):
 
 
 @pytest.mark.parametrize("steps_per_block", [100, 100_000])
-def test_serial_verdicts_equal_a_plain_loop(spark, scratch, messy_rows, messy_folder, steps_per_block):
+def test_serial_verdicts_equal_a_plain_loop(
+    spark, scratch, messy_rows, messy_folder, steps_per_block
+):
     expected = PlainStore(messy_rows).load(messy_rows["order_requests"], serial=True)
     assert set(expected.values()) == {"accepted", *REASONS}
     assert expected != PlainStore(messy_rows).load(messy_rows["order_requests"])
 
     requests = read_dataset(spark, messy_folder, "order_requests")
-    found = serial_refusals(requests, read_order_tables(spark, messy_folder), scratch, steps_per_block)
+    stored = read_order_tables(spark, messy_folder)
+    found = serial_refusals(requests, stored, scratch, steps_per_block)
     assert dict.fromkeys(expected, "accepted") | dict(rows_of(found)) == expected
 
 

@@ -26,7 +26,8 @@ def test_batches_accumulate_and_stay_apart(spark, warehouse):
     later = reopened(warehouse)
     assert later.batches == ("first", "second")
     assert rows_of(later.read("numbers", "second")) == [(2,)]
-    assert rows_of(later.read_with_batch_ids("numbers")) == [(0, "first"), (1, "first"), (2, "second")]
+    traced = later.read_with_batch_ids("numbers")
+    assert rows_of(traced) == [(0, "first"), (1, "first"), (2, "second")]
 
 
 def test_a_completed_batch_given_again_writes_nothing(spark, warehouse):
@@ -90,6 +91,11 @@ def test_a_running_aggregate_merges_its_parts_when_they_pile_up(spark, warehouse
         assert len(warehouse.batches_of("totals")) <= 2
         assert rows_of(totals.read(warehouse)) == [(key, size - key, size) for key in range(size)]
 
+    before = rows_of(totals.read(warehouse))
+    with warehouse.batch("compact") as batch:
+        batch.rewrite("totals", "zstd")
+    assert rows_of(totals.read(warehouse)) == before
+
 
 def test_scratch_lives_in_the_shared_folder_and_removes_only_its_own_tables(spark, scratch):
     neighbour = scratch.keep(spark.range(3))

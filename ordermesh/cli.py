@@ -101,7 +101,7 @@ def _audit(arguments: argparse.Namespace) -> int:
     violations = constraints.audit(_existing(arguments.store))
     counts = violations.groupBy("table_name", "rule").count().collect()
     for table, rule, count in sorted(counts):
-        print(f"{table}: {count} violations of {rule}")
+        print(f"{table}: {rule} ({count})")
     return 1 if counts else 0
 
 

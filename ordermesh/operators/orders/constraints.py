@@ -54,6 +54,15 @@ def range_rules() -> dict[str, Column]:
     }
 
 
+def row_faults() -> dict[str, Column]:
+    """The faults that show in a row on its own, gravest first."""
+    return {
+        "missing_value": any_of(null_rules().values()),
+        "too_long": any_of(length_rules().values()),
+        "bad_value": any_of(range_rules().values()),
+    }
+
+
 def missing_values(staged: DataFrame) -> DataFrame:
     """The staged rows once per required column that is null, which ``column_name`` names."""
     return _per_broken_rule(staged, null_rules(), "column_name")
@@ -170,21 +179,16 @@ def audit(tables: Tables) -> DataFrame:
     A sound store gives no row. A repeated id or product name is reported once.
     """
     rows = _as_staged(tables)
-    nothing = rows.limit(0)
     repeated_ids = rows.groupBy(*ROW_KEY).count().where(F.col("count") > 1)
-    repeated_names = repeated_product_names(nothing, tables)
-    findings = {
-        "not_null": missing_values(rows).select(*ROW_KEY),
-        "length": overlong_values(rows).select(*ROW_KEY),
-        "range": out_of_range_values(rows).select(*ROW_KEY),
-        "primary_key": repeated_ids.select(*ROW_KEY),
-        "unique_name": repeated_names.select(F.lit("products"), "stored_id"),
-        "foreign_key": references_beyond_store(rows, tables).select("child_table", "child_id"),
-    }
-    return union_all(
-        found.toDF(*ROW_KEY).select("table_name", F.lit(rule).alias("rule"), "id")
-        for rule, found in findings.items()
-    )
+    repeated_names = repeated_product_names(rows.limit(0), tables)
+    orphans = references_beyond_store(rows, tables)
+    findings = [
+        _per_broken_rule(rows, row_faults(), "rule").select("table_name", "rule", "id"),
+        orphans.selectExpr("child_table", "'orphan'", "child_id"),
+        repeated_ids.selectExpr("table_name", "'duplicate_id'", "id"),
+        repeated_names.selectExpr("'products'", "'duplicate_name'", "stored_id"),
+    ]
+    return union_all(found.toDF("table_name", "rule", "id") for found in findings)
 
 
 def stored_ids(tables: Tables, names: Iterable[str] = tuple(TABLES)) -> DataFrame:

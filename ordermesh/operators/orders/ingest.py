@@ -2,6 +2,7 @@
 
 from collections import ChainMap
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from ordermesh.functions.dates import utc_month
 from ordermesh.functions.keys import number_in_uuid, numbered_uuid, stable_uuid
 from ordermesh.model.orders import TABLES, Tables
 from ordermesh.operators.orders import dimensions, serial, validation
+from ordermesh.operators.orders.dimensions import PRODUCTS, SEGMENTS, SHIP_MODES
 from ordermesh.operators.orders.hierarchies import orders_of
 from ordermesh.operators.orders.requests import flatten_items, item_count
+from ordermesh.session import run_together
 from ordermesh.sources.order_store import append_rows
 from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Warehouse
@@ -83,23 +86,40 @@ def prepare_batch(
 def normalize(
     accepted: DataFrame, tables: Tables, scratch: Scratch, scope_geography: bool = False
 ) -> dict[str, DataFrame]:
-    """Split valid requests that all have ids into the new rows of each model table."""
+    """Split valid requests that all have ids into the new rows of each model table.
+
+    Headers and items share no table, so their names are resolved side by side.
+    """
+    of_headers, of_items = run_together(
+        scratch.spark,
+        [
+            partial(_normalize_headers, accepted, tables, scratch, scope_geography),
+            partial(_normalize_items, accepted, tables, scratch),
+        ],
+    )
+    return of_headers | of_items
+
+
+def _normalize_headers(
+    accepted: DataFrame, tables: Tables, scratch: Scratch, scope_geography: bool
+) -> dict[str, DataFrame]:
     cities = dimensions.geography(scope_geography)
-    named = [cities, dimensions.SEGMENTS, dimensions.SHIP_MODES, dimensions.PRODUCTS]
-    names = dimensions.resolve_names(accepted, tables, named, scratch)
+    names = dimensions.resolve_names(accepted, tables, [cities, SEGMENTS, SHIP_MODES], scratch)
+    orders = names.attach_id(names.attach_id(accepted, SHIP_MODES), cities)
+    return names.new_rows() | {
+        "customers": dimensions.new_customers(accepted, tables, names).drop("first_seq"),
+        "orders": orders.withColumnRenamed("order_id", "id").select(*TABLES["orders"].columns),
+    }
 
-    orders = names.attach_id(names.attach_id(accepted, dimensions.SHIP_MODES), cities)
-    lines = names.attach_id(flatten_items(accepted), dimensions.PRODUCTS)
+
+def _normalize_items(accepted: DataFrame, tables: Tables, scratch: Scratch) -> dict[str, DataFrame]:
+    names = dimensions.resolve_names(accepted, tables, [PRODUCTS], scratch)
     # An order's line ids sort by item position, so an export lists the items as they were sent.
     line_id = numbered_uuid(stable_uuid("line_id", F.col("order_id")), "position")
-    rows = {
-        "customers": dimensions.new_customers(accepted, tables, names),
-        "orders": orders.withColumnRenamed("order_id", "id"),
-        "order_products": lines.withColumn("id", line_id).fillna({"discount": 0.0}),
-    }
-    return names.new_rows() | {
-        table: frame.select(*TABLES[table].columns) for table, frame in rows.items()
-    }
+    lines = names.attach_id(flatten_items(accepted), PRODUCTS).withColumns(
+        {"id": line_id, "discount": F.coalesce("discount", F.lit(0.0))}
+    )
+    return names.new_rows() | {"order_products": lines.select(*TABLES["order_products"].columns)}
 
 
 def quarantine_requests(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermesh.frames import empty_frame, union_all
 from ordermesh.functions.names import name_key
-from ordermesh.functions.rules import any_of, first_that_applies
+from ordermesh.functions.rules import first_that_applies
 from ordermesh.model.orders import TABLES, Tables
 from ordermesh.operators.joins import present_keys
 from ordermesh.operators.orders import constraints
@@ -48,13 +48,7 @@ def judge_staged(staged: DataFrame, tables: Tables, scratch: Scratch) -> DataFra
     ``duplicate_id`` and ``duplicate_name``, or else ``appended``. Among rows that compete for an id
     or a product name, the lowest ``seq`` to have passed the earlier tests wins.
     """
-    fault = first_that_applies(
-        {
-            "missing_value": any_of(constraints.null_rules().values()),
-            "too_long": any_of(constraints.length_rules().values()),
-            "bad_value": any_of(constraints.range_rules().values()),
-        }
-    )
+    fault = first_that_applies(constraints.row_faults())
     unknown_ids = scratch.keep(_ids_beyond_store(staged, staged.where(fault.isNull()), tables))
     open_references = unknown_ids.where("is_reference")
     new_ids = unknown_ids.where("NOT is_reference")

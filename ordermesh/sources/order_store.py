@@ -1,12 +1,15 @@
 """The order store: a warehouse that holds the twelve model tables."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from functools import partial
+from operator import getitem
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermesh.frames import constant_rows, union_all
 from ordermesh.model.orders import TABLES, Tables
+from ordermesh.session import run_together
 from ordermesh.sources.inputs import OWN_DATASETS, dataset_path, read_order_tables
 from ordermesh.sources.scratch import new_folder
 from ordermesh.sources.warehouse import Warehouse
@@ -34,7 +37,7 @@ def fill_store(
     spark: SparkSession,
     folder: str,
     root: str,
-    tables: Iterable[str] = tuple(TABLES),
+    tables: Sequence[str] = tuple(TABLES),
     in_place: bool = False,
 ) -> Warehouse:
     """Open the store at ``root``; the first time, load ``tables`` into it from an input folder.
@@ -50,13 +53,13 @@ def fill_store(
     if INITIAL_LOAD in store.batches:
         return store
     source = read_order_tables(spark, folder, verify=True)
+    verified = run_together(spark, [partial(getitem, source, table) for table in tables])
     with store.batch(INITIAL_LOAD) as batch:
-        for table in tables:
-            verified_rows = source[table]
+        for table, rows in zip(tables, verified, strict=True):
             if in_place and table in OWN_DATASETS:
                 batch.link(table, dataset_path(folder, OWN_DATASETS[table]))
             else:
-                batch.append(table, verified_rows)
+                batch.append(table, rows)
     return store
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from ordermesh import cli
 from ordermesh.plans.catalog import PLANS
+from ordermesh.sources.order_store import fill_store
 from ordermesh.sources.warehouse import Warehouse
 from tests.support.compare import rows_of
 from tests.support.made_up import NOON, edges, line, lookup, nodes, request, tiny_store
@@ -58,10 +59,10 @@ def test_a_store_is_loaded_appended_to_compacted_and_audited(run, spark, folder_
     assert rows_of(Warehouse(spark, str(store))["markets"], "name") == [("North",), ("South",)]
 
 
-def test_the_audit_fails_on_a_broken_store(run, folder_of, tmp_path):
+def test_the_audit_fails_on_a_broken_store(run, spark, folder_of, tmp_path):
     folder = folder_of(**tiny_store() | {"order_products": [line("stray", "no such order")]})
-    run("append", folder, tmp_path, "nothing")
-    assert "order_products: 1 violations of foreign_key" in run("audit", tmp_path, status=1)
+    fill_store(spark, folder, str(tmp_path))
+    assert run("audit", tmp_path, status=1) == "order_products: orphan (1)\n"
 
 
 def test_each_inbox_file_is_loaded_once(run, spark, folder_of, tmp_path):

@@ -27,12 +27,12 @@ def test_the_audit_finds_each_planted_fault(spark, folder_of):
     assert_same_rows(
         audit(read_order_tables(spark, folder_of(**datasets))),
         [
-            ("states", "not_null", uid("Adrift")),
-            ("states", "foreign_key", uid("Under a market")),
-            ("markets", "length", uid("wide")),
-            ("products", "unique_name", min(uid("Rake"), uid("twin"))),
-            ("orders", "primary_key", uid("stored order")),
-            ("order_products", "range", uid("negative")),
+            ("states", "missing_value", uid("Adrift")),
+            ("states", "orphan", uid("Under a market")),
+            ("markets", "too_long", uid("wide")),
+            ("products", "duplicate_name", min(uid("Rake"), uid("twin"))),
+            ("orders", "duplicate_id", uid("stored order")),
+            ("order_products", "bad_value", uid("negative")),
         ],
     )
 

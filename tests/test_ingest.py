@@ -1,5 +1,7 @@
 import datetime as dt
+import shutil
 from itertools import groupby
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +16,7 @@ from ordermesh.operators.orders.hierarchies import hierarchy
 from ordermesh.operators.orders.requests import nest_orders
 from ordermesh.plans.ingestion import ingest_resume
 from ordermesh.sources.inputs import read_dataset, read_order_tables
-from ordermesh.sources.order_store import create_store, fill_store
+from ordermesh.sources.order_store import INITIAL_LOAD, create_store, extend_input, fill_store
 from ordermesh.sources.warehouse import Batch, Warehouse
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.inspection import files_under
@@ -22,9 +24,17 @@ from tests.support.made_up import DAY, frame, item, lookup, request, tiny_store,
 from tests.support.one_by_one import PlainStore
 
 
+@pytest.fixture(scope="module")
+def template(spark, folder_of, tmp_path_factory) -> Path:
+    root = tmp_path_factory.mktemp("store")
+    fill_store(spark, folder_of(**tiny_store()), str(root))
+    return root
+
+
 @pytest.fixture
-def store(spark, folder_of, warehouse) -> Warehouse:
-    return fill_store(spark, folder_of(**tiny_store()), warehouse.root)
+def store(spark, template, tmp_path) -> Warehouse:
+    """A store with one row in each table."""
+    return Warehouse(spark, str(shutil.copytree(template, tmp_path / "store")))
 
 
 def load(store: Warehouse, *requests: dict, batch_id: str = "batch", **options) -> None:
@@ -59,6 +69,18 @@ def test_creating_and_filling_again_changes_nothing(spark, store, messy_folder):
     assert files_under(store.root) == files and again["orders"].count() == 1
 
 
+def test_a_store_in_place_reads_its_input_without_copying_or_changing_it(spark, folder_of):
+    folder = folder_of(**tiny_store())
+    inputs = {file: file.read_bytes() for file in files_under(folder)}
+    store = extend_input(spark, folder)
+    assert not files_under(f"{store.root}/orders")
+
+    load(store, request(1))
+    traced = store.read_with_batch_ids("orders")
+    assert rows_of(traced, "batch_id") == [("batch",), (INITIAL_LOAD,)]
+    assert {file: file.read_bytes() for file in files_under(folder)} == inputs
+
+
 def test_input_with_a_missing_column_is_refused(spark, folder_of, warehouse):
     folder = folder_of(**tiny_store())
     path = f"{folder}/cities.parquet"

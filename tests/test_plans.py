@@ -47,7 +47,7 @@ def checks(spark, request):
         for test in request.session.items
         if test.module is request.module
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     yield {
         (name, data): pool.submit(check, spark, name, request.getfixturevalue(data))
         for name, data in cases

@@ -1,10 +1,10 @@
 """A folder of Parquet tables that jobs change in named, all-or-nothing batches.
 
-Spark commits one write at a time, but a load spans twelve tables. So each write goes to a folder
-of its own, and a batch is complete once a small manifest names those folders::
+Spark commits one write at a time, but a load spans twelve tables. So each write goes to a new
+folder, named after its batch's number, and the batch is complete once a manifest lists them all::
 
-    orders/write=3f9c.../part-*.parquet
-    edges/write=77ab.../rel_type=attends/part-*.parquet
+    orders/write=1-3f9c.../part-*.parquet
+    edges/write=2-77ab.../rel_type=attends/part-*.parquet
     _manifests/00000002.json     the completed batches, and each table's schema and folders
 
 Readers follow the newest manifest and so never see a half-written batch. Nothing is overwritten or
@@ -26,7 +26,6 @@ from pyspark.sql.types import StringType, StructType
 
 from ordermesh.errors import ConcurrentWriteError
 from ordermesh.frames import conform, empty_frame, union_all
-from ordermesh.functions.rules import translate
 from ordermesh.session import run_together
 from ordermesh.sources.files import Folder
 from ordermesh.sources.scratch import new_folder
@@ -139,8 +138,9 @@ class Warehouse(Mapping[str, DataFrame]):
             reader = self.spark.read.option("basePath", self._folder.url(table))
             written = reader.schema(entry.struct).parquet(*map(self._folder.url, entry.folders))
             if with_batch_ids:
-                owners = {_value_of("write", path): owner for path, owner in entry.folders.items()}
-                written = written.withColumn("batch_id", translate("write", owners))
+                number = F.substring_index("write", "-", 1).cast("int")
+                batch_id = F.element_at(F.lit(self._manifest.batches), number)
+                written = written.withColumn("batch_id", batch_id)
             parts.append(written)
         schema = entry.struct.add("batch_id", StringType()) if with_batch_ids else entry.struct
         if not parts:
@@ -250,20 +250,15 @@ class Batch:
 
     def _detach(self, table: str, values: Iterable[object]) -> dict[str, str]:
         entry = self._tables[table]
-        wanted = {str(value) for value in values}
-        leaving = [path for path in entry.folders if _value_of(entry.partition_by, path) in wanted]
+        endings = tuple(f"/{entry.partition_by}={value}" for value in values)
+        leaving = [path for path in entry.folders if path.endswith(endings)]
         return {path: entry.folders.pop(path) for path in leaving}
 
     def _write(self, table: str, rows: DataFrame) -> None:
         entry = self._tables[table]
-        folder = f"{table}/write={uuid.uuid4()}"
+        folder = f"{table}/write={len(self._manifest.batches)}-{uuid.uuid4().hex}"
         rows.write.parquet(
             self._folder.url(folder), partitionBy=entry.partition_by, compression=entry.compression
         )
         written = self._folder.glob(f"{folder}/*=*") if entry.partition_by else [folder]
         entry.folders.update(dict.fromkeys(written, self.id))
-
-
-def _value_of(column: str, path: str) -> str:
-    """The value in a path's ``/column=value`` step."""
-    return path.partition(f"/{column}=")[2].partition("/")[0]

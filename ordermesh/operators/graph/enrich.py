@@ -10,7 +10,7 @@ from ordermesh.frames import union_all
 from ordermesh.functions.numbers import rounded_mean
 from ordermesh.model.graph import STORED_EDGE_TYPES, Graph
 from ordermesh.operators.joins import join_aggregate
-from ordermesh.operators.pairs import pairs_sharing
+from ordermesh.operators.pairs import pairs_sharing, shared_group_counts
 from ordermesh.sources.scratch import Scratch
 
 
@@ -66,9 +66,8 @@ def author_links(graph: Graph) -> DataFrame:
 
 def classmates(graph: Graph) -> DataFrame:
     """One ``classmate`` edge, from the lower id to the higher, per two students sharing a group."""
-    attends = graph.edges("attends").distinct()
-    pairs = pairs_sharing(attends.toDF("src", "group"), attends.toDF("dst", "group"), "group")
-    return as_edges(pairs.where(F.col("src") < F.col("dst")), "classmate").distinct()
+    pairs = shared_group_counts(graph.edges("attends", reverse=True))
+    return as_edges(pairs.selectExpr("a AS src", "b AS dst"), "classmate")
 
 
 def new_classmates(joining: DataFrame, attended: DataFrame, scratch: Scratch) -> DataFrame:

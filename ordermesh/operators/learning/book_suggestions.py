@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermesh.model.graph import Graph
-from ordermesh.operators.joins import shuffle_partitions
 from ordermesh.operators.numbering import number_rows
+from ordermesh.operators.pairs import shared_group_counts
 from ordermesh.sources.scratch import Scratch
 
 # The model's size: how many related books it remembers per book.
@@ -55,19 +55,14 @@ def suggest_books(graph: Graph, scratch: Scratch, k: int = 10) -> DataFrame:
 def related_books(loans: DataFrame, histories: DataFrame, books: DataFrame) -> DataFrame:
     """Per book ``read``, the books most often borrowed with it, with their ``affinity``."""
     shelf = F.pmod(F.xxhash64(*_LOAN), F.ceil(F.col("borrowed") / SHELF_SIZE))
-    together = (
-        loans.join(histories.where(F.col("borrowed") > SHELF_SIZE), "student_id", "left")
-        .select(*_LOAN, shelf.alias("shelf"))
-        .repartition(shuffle_partitions(loans.sparkSession), "student_id", "shelf")
-        .groupBy("student_id", "shelf")
-        .agg(F.collect_list("book_id").alias("books"))
-        .select(F.explode("books").alias("read"), "books")
-        .select("read", F.explode("books").alias("book_id"))
-        .where(F.col("read") != F.col("book_id"))
-        .groupBy("read", "book_id")
-        .count()
+    long_histories = histories.where(F.col("borrowed") > SHELF_SIZE)
+    shelved = loans.join(long_histories, "student_id", "left").select(
+        F.struct("student_id", shelf), "book_id"
     )
-    affinity = F.col("count") / (F.col("readers") + PRIOR_READERS)
+    together = shared_group_counts(shelved).selectExpr(
+        "stack(2, a, b, b, a) AS (read, book_id)", "groups"
+    )
+    affinity = F.col("groups") / (F.col("readers") + PRIOR_READERS)
     weighed = (
         together.join(books.select("book_id", "rank"), "book_id")
         .join(books.selectExpr("book_id AS read", "readers"), "read")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermesh.operators.pairs import pairs_sharing
+from ordermesh.operators.pairs import shared_group_counts
 from ordermesh.sources.scratch import Scratch
 
-# One bit of a long per order that is set aside.
-_MAX_SET_ASIDE = 63
+# Products are paired under numeric codes, whose lowest bits stand for the orders set aside.
+_MAX_SET_ASIDE = 8
 
 
 def product_pair_rules(lines: DataFrame, scratch: Scratch, min_orders: int = 3) -> DataFrame:
@@ -16,7 +16,7 @@ def product_pair_rules(lines: DataFrame, scratch: Scratch, min_orders: int = 3)
     The result is exact, yet much of the pairing is never done. A product in too few orders is left
     out beforehand. And a pair that qualifies must occur outside any ``min_orders - 1`` orders, so
     that many of the largest are set aside: each product carries one bit per such order, and the
-    bits two products share are added to their count. The remaining orders are paired in tiles.
+    bits two products share are added to their count.
     """
     contents = scratch.keep(lines.select("order_id", "product_id").distinct())
     sizes = scratch.keep(contents.groupBy("order_id").count())
@@ -24,29 +24,22 @@ def product_pair_rules(lines: DataFrame, scratch: Scratch, min_orders: int = 3)
     set_aside = F.lit([order.order_id for order in largest]).cast("array<string>")
     slot = F.array_position(set_aside, F.col("order_id")).cast("int")
 
+    code = F.shiftleft(F.monotonically_increasing_id(), _MAX_SET_ASIDE) + F.col("bits")
     products = scratch.keep(
         contents.withColumn("slot", slot)
         .groupBy("product_id")
         .agg(
             F.count("*").alias("orders"),
-            F.bit_or(F.expr("if(slot > 0, shiftleft(1L, slot - 1), 0L)")).alias("bits"),
+            F.bit_or(F.expr("if(slot > 0, shiftleft(1, slot - 1), 0)")).alias("bits"),
         )
         .where(F.col("orders") >= min_orders)
-        .withColumn("code", F.monotonically_increasing_id())
+        .withColumn("code", code)
     )
-    paired = scratch.keep(
-        contents.where(slot == 0).join(products, "product_id").select("order_id", "code", "bits")
-    )
-    shared_bits = F.bit_count(F.col("bits_x").bitwiseAND(F.col("bits_y")))
+    paired = contents.where(slot == 0).join(products, "product_id").select("order_id", "code")
+    shared_bits = f"bit_count(a & b & {2**_MAX_SET_ASIDE - 1})"
     frequent = (
-        pairs_sharing(
-            paired.toDF("order_id", "x", "bits_x"),
-            paired.toDF("order_id", "y", "bits_y"),
-            "order_id",
-        )
-        .where(F.col("x") < F.col("y"))
-        .groupBy("x", "y")
-        .agg((F.count("*") + F.max(shared_bits)).alias("orders_both"))
+        shared_group_counts(scratch.keep(paired))
+        .selectExpr("a AS x", "b AS y", f"groups + {shared_bits} AS orders_both")
         .where(F.col("orders_both") >= min_orders)
     )
     return _with_measures(frequent, products, all_orders=sizes.count())

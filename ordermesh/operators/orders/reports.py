@@ -88,25 +88,22 @@ def month_orders(tables: Tables, as_of: dt.date | None = None) -> DataFrame:
 
 def latest_orders_per_customer(tables: Tables, segment: str = "Consumer", n: int = 2) -> DataFrame:
     """Every line of the ``n`` newest orders with lines of each customer in a segment."""
-    return _present_latest(_lines_of_latest_orders(tables, segment, n), tables)
+    lines = lines_of(tables)
+    with_lines = lines.select("order_id").distinct()
+    orders = _orders_of_segment(tables, segment).join(with_lines, "order_id", "left_semi")
+    return _present_latest(lines.join(_first_per_customer(orders, n), "order_id"), tables)
 
 
 def latest_lines_per_customer(tables: Tables, segment: str = "Consumer", n: int = 2) -> DataFrame:
     """The ``n`` newest lines of each customer in a segment; they may all be of one order."""
-    candidates = _lines_of_latest_orders(tables, segment, n)
-    return _present_latest(_first_per_customer(candidates, n, F.asc("line_id")), tables)
+    lines = lines_of(tables).join(_orders_of_segment(tables, segment), "order_id")
+    return _present_latest(_first_per_customer(lines, n, F.asc("line_id")), tables)
 
 
-def _lines_of_latest_orders(tables: Tables, segment: str, n: int) -> DataFrame:
+def _orders_of_segment(tables: Tables, segment: str) -> DataFrame:
     segments = entity(tables, "segments").where(is_named("segment_name", segment))
     customers = entity(tables, "customers").join(segments, "segment_id", "left_semi")
-    lines = lines_of(tables)
-    orders = (
-        orders_of(tables)
-        .join(customers, "customer_id", "left_semi")
-        .join(lines.select("order_id").distinct(), "order_id", "left_semi")
-    )
-    return lines.join(_first_per_customer(orders, n), "order_id")
+    return orders_of(tables).join(customers, "customer_id", "left_semi")
 
 
 def _first_per_customer(rows: DataFrame, n: int, *tie_breakers: Column) -> DataFrame:

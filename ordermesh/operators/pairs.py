@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermesh.operators.joins import join_aggregate, shuffle_partitions
+from ordermesh.session import run_together
 
 BLOCK_SIZE = 1_000
 
@@ -19,6 +20,16 @@ _BLOCK_COUNTS = ["left_blocks", "right_blocks"]
 _TILE = ["left_block", "right_block"]
 
 
+def side_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Per non-null ``key``, how many rows it has on the ``left`` and on the ``right``."""
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    return (
+        sides.where(F.isnotnull(key))
+        .groupBy(key)
+        .agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
+    )
+
+
 def pairs_sharing(
     left: DataFrame, right: DataFrame, key: str, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
@@ -26,15 +37,12 @@ def pairs_sharing(
 
     Both frames are read once to find the crowded keys, and again for the join.
     """
-    sides = left.select(key, F.lit(1).alias("left"), F.lit(0).alias("right")).unionByName(
-        right.select(key, F.lit(0).alias("left"), F.lit(1).alias("right"))
-    )
     crowded = (
-        sides.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(
-            F.ceil(F.sum("left") / block_size).alias("left_blocks"),
-            F.ceil(F.sum("right") / block_size).alias("right_blocks"),
+        side_counts(left, right, key)
+        .select(
+            key,
+            F.ceil(F.col("left") / block_size).alias("left_blocks"),
+            F.ceil(F.col("right") / block_size).alias("right_blocks"),
         )
         .where(F.greatest(*_BLOCK_COUNTS) > 1)
     )
@@ -49,6 +57,49 @@ def pairs_sharing(
     return _spread_join(*(side.drop(*_BLOCK_COUNTS) for side in tiles), [key, *_TILE]).drop(*_TILE)
 
 
+def shared_group_counts(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Every two members ``a`` < ``b`` that have a group in common, with how many ``groups``.
+
+    Each member's partners travel as short lists, rather than as pairs, to one task that unpacks and
+    counts them. There are two exceptions. A group too large for a list is paired in tiles. And the
+    few members with the most groups would overload their task, so their pairs are counted where
+    they arise and merged afterwards.
+
+    Args:
+        memberships: two columns, a group and a member. Repeats count once. Read several times.
+    """
+    spark = memberships.sparkSession
+    tasks = shuffle_partitions(spark)
+    rows = memberships.toDF("group", "a")
+    crowded, busy = (
+        rows.groupBy(column).count().where(F.col("count") > block_size) for column in rows.columns
+    )
+    none_crowded, busiest = run_together(
+        spark, [crowded.isEmpty, busy.orderBy(F.desc("count")).limit(tasks).collect]
+    )
+
+    small = rows if none_crowded else join_aggregate(rows, crowded, "group", "left_anti")
+    lists = (
+        small.repartition(tasks, "group")
+        .groupBy("group")
+        .agg(F.sort_array(F.collect_set("a")).alias("members"))
+        .selectExpr("posexplode(slice(members, 1, size(members) - 1)) AS (place, a)", "members")
+        .selectExpr("a", "slice(members, place + 2, size(members)) AS partners")
+    )
+    if not none_crowded:
+        large = join_aggregate(rows.distinct(), crowded, "group", "left_semi")
+        tiled = pairs_sharing(large, large.toDF("group", "b"), "group", block_size)
+        lists = lists.unionByName(tiled.where("a < b").selectExpr("a", "array(b) AS partners"))
+
+    def counted(partner_lists: DataFrame) -> DataFrame:
+        pairs = partner_lists.select("a", F.explode("partners").alias("b"))
+        return pairs.groupBy("a", "b").agg(F.count("*").alias("groups"))
+
+    is_busy = F.col("a").isin([member.a for member in busiest])
+    of_most = counted(lists.where(~is_busy).repartition(tasks, "a"))
+    return of_most.unionByName(counted(lists.where(is_busy))) if busiest else of_most
+
+
 def pairs_where(
     left: DataFrame, right: DataFrame, keep: Column, block_size: int = BLOCK_SIZE
 ) -> DataFrame:

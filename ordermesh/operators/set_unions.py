@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermesh.operators.joins import join_aggregate
-from ordermesh.operators.pairs import pairs_sharing
+from ordermesh.operators.pairs import BLOCK_SIZE, pairs_sharing, side_counts
 from ordermesh.sources.scratch import Scratch
 
 
@@ -53,8 +53,21 @@ def split_unions(owned: DataFrame, members: DataFrame, scratch: Scratch) -> Spli
     return SplitUnions(anchors, others)
 
 
-def union_sizes(owned: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per ``owner`` with any member, the exact ``size`` of its union. See ``split_unions``."""
+def union_sizes(
+    owned: DataFrame, members: DataFrame, scratch: Scratch, max_listed: int = BLOCK_SIZE**2
+) -> DataFrame:
+    """Per ``owner`` with any member, the exact ``size`` of its union. See ``split_unions``.
+
+    Anchors are not worth their extra steps if no set, listed for all its owners, would give more
+    than ``max_listed`` rows.
+    """
+    owned = owned.toDF("owner", "set_id")
+    members = members.toDF("set_id", "member")
+    listed = F.col("left").cast("double") * F.col("right")
+    if side_counts(owned, members, "set_id").where(listed > max_listed).isEmpty():
+        reached = owned.join(members, "set_id")
+        return reached.groupBy("owner").agg(F.count_distinct("member").alias("size"))
+
     anchors, others = split_unions(owned, members, scratch)
     parts = anchors.select("owner", F.col("anchor_size").alias("size")).unionByName(
         others.select("owner", F.lit(1).alias("size"))

@@ -54,6 +54,22 @@ def test_a_book_for_someone_elses_course_is_authored_but_not_own(graph_of):
     assert rows_of(library.book_activity(graph)) == [("lecturer", "Ada Oak", 1)]
 
 
+def test_a_course_that_everyone_takes_is_counted_exactly_without_being_listed(graph_of, scratch):
+    students, books, lecturers = range(30_000), range(40_000, 70_000), range(80_000, 80_100)
+    graph = graph_of(
+        nodes("book", *books) + nodes("lecturer", *lecturers[1:]),
+        nodes("lecturer", lecturers[0], last_name="Oak"),
+        edges("attends", *((student, -1) for student in students), (0, -2), (30_000, -2)),
+        edges("group_of", (-1, -11), (-2, -12)),
+        edges("recommended_for", *((book, -11) for book in books), (books[0], -12)),
+        edges("teaches", *((lecturer, -11) for lecturer in lecturers), (lecturers[1], -12)),
+    )
+    demand = library.book_demand(graph, scratch).groupBy("assigned_students").count()
+    assert rows_of(demand) == [(30_000, 29_999), (30_001, 1)]
+    reach = university.lecturer_reach(graph, scratch)
+    assert rows_of(reach) == [(1, None, None, 30_001), (2, None, "Oak", 30_000)]
+
+
 def test_two_shared_groups_give_one_classmate_edge_however_often_merged(graph_of, warehouse):
     graph = graph_of(edges("attends", (2, 10), (1, 10), (1, 10), (1, 11), (2, 11), (3, 12)))
     for batch_id in ("first", "second"):

@@ -1,7 +1,8 @@
 """The general operators give exact results, and spread a hot key over many tasks."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermesh.frames import constant_rows
 from ordermesh.operators.joins import join_aggregate
 from ordermesh.operators.numbering import number_rows, top_k
-from ordermesh.operators.pairs import pairs_sharing, pairs_where
+from ordermesh.operators.pairs import pairs_sharing, pairs_where, shared_group_counts
 from ordermesh.operators.set_unions import split_unions, union_sizes
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.inspection import executed_plan
@@ -58,6 +59,19 @@ def test_the_pairs_of_one_crowded_key_spread_over_tasks(spark):
     assert largest_task_share(paired) < 0.25
 
 
+@pytest.mark.parametrize("block_size", [5, 1000])
+def test_shared_groups_are_exact_with_a_crowded_group_and_a_busy_member(spark, block_size):
+    dice = random.Random(3)
+    memberships = [(dice.randrange(40), dice.randrange(30)) for _ in range(130)]
+    memberships += [(0, member) for member in range(25)] + [(group, 7) for group in range(35)] * 2
+    groups = defaultdict(set)
+    for group, member in memberships:
+        groups[group].add(member)
+    expected = Counter(pair for each in groups.values() for pair in combinations(sorted(each), 2))
+    found = shared_group_counts(constant_rows(spark, memberships, "g int, m int"), block_size)
+    assert_same_rows(found, [(*pair, shared) for pair, shared in expected.items()])
+
+
 def test_filtered_pairs_need_no_nested_loop_and_no_broadcast(spark):
     keep = (F.col("a") + F.col("b")) % 7 == 0
     paired = pairs_where(spark.range(40).toDF("a"), spark.range(25).toDF("b"), keep, block_size=10)
@@ -66,7 +80,8 @@ def test_filtered_pairs_need_no_nested_loop_and_no_broadcast(spark):
     assert "Cartesian" not in plan and "Broadcast" not in plan
 
 
-def test_union_sizes_are_exact(spark, scratch):
+@pytest.mark.parametrize("max_listed", [0, 1000])
+def test_union_sizes_are_exact(spark, scratch, max_listed):
     dice = random.Random(2)
     members = {(dice.randrange(12), dice.randrange(40)) for _ in range(120)}
     owned = [(dice.randrange(25), dice.randrange(14)) for _ in range(70)]
@@ -77,6 +92,7 @@ def test_union_sizes_are_exact(spark, scratch):
         constant_rows(spark, owned, "a int, b int"),
         constant_rows(spark, members, "b int, c int"),
         scratch,
+        max_listed,
     )
     assert_same_rows(sizes, [(owner, len(union)) for owner, union in unions.items() if union])
 

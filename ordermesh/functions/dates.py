@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = dt.date(1970, 1, 1)
 _SECONDS_PER_DAY = 86_400
 
 
@@ -28,6 +29,14 @@ class Period:
         """Two comparisons on the bare column, which Spark can push into a Parquet scan."""
         return (F.col(column) >= self.start) & (F.col(column) < self.end)
 
+    def contains_instant(self, column: str) -> Column:
+        """Like ``contains``, for a timestamp column and days that begin at midnight UTC."""
+        start, end = (
+            F.timestamp_seconds(F.lit((day - _EPOCH).days * _SECONDS_PER_DAY))
+            for day in (self.start, self.end)
+        )
+        return (F.col(column) >= start) & (F.col(column) < end)
+
 
 def utc_month(timestamp: Column | str) -> Column:
     """The first day of the UTC calendar month of an instant."""

@@ -128,6 +128,7 @@ def _majority_labels(attends: DataFrame, circles: SplitUnions, labels: DataFrame
     A label that no classmate outside that group holds can win only if it leads within the group.
     So the candidates are the group's leader and the labels held outside it.
     """
+    # Inverting its bits makes the lowest label the greatest, and unlike negating cannot overflow.
     strongest = F.expr("max(struct(votes, ~label AS inverted_label))")
     tallies = (
         attends.join(labels, "student_id")

@@ -65,6 +65,30 @@ def degree_profile(graph: Graph) -> DataFrame:
     )
 
 
+def edge_density(graph: Graph) -> DataFrame:
+    """Per stored edge type, which share of all pairs of its two labels is linked.
+
+    The possible pairs are counted from the labels' sizes, never listed. The ``density`` is the
+    probability with which ``generate.sample_edges`` would draw as many edges.
+    """
+    types = constant_rows(
+        graph.labels.sparkSession,
+        [(rel_type, *ends) for rel_type, ends in STORED_EDGE_TYPES.items()],
+        "rel_type string, src_label string, dst_label string",
+    )
+    sizes = graph.labels.groupBy("label").count()
+    linked = graph.all_edges.distinct().groupBy("rel_type").agg(F.count("*").alias("linked_pairs"))
+    possible_pairs = F.col("sources").cast("double") * F.col("targets")
+    return (
+        types.join(sizes.toDF("src_label", "sources"), "src_label", "left")
+        .join(sizes.toDF("dst_label", "targets"), "dst_label", "left")
+        .join(linked, "rel_type", "left")
+        .fillna(0)
+        .select("rel_type", "sources", "targets", "linked_pairs")
+        .withColumn("density", F.try_divide("linked_pairs", possible_pairs))
+    )
+
+
 def _from_both_ends(edges: DataFrame) -> DataFrame:
     ends = "stack(2, 'out', src, dst, 'in', dst, src) AS (direction, node_id, neighbour_id)"
     return edges.selectExpr("*", ends).drop("src", "dst")

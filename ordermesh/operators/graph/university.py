@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermesh.frames import union_all
 from ordermesh.functions.numbers import rounded_mean
+from ordermesh.functions.sketches import distinct_sketch, merged_estimate
 from ordermesh.model.graph import Graph
 from ordermesh.operators.graph.enrich import graded_students
 from ordermesh.operators.joins import join_aggregate
@@ -17,9 +18,6 @@ from ordermesh.operators.numbering import top_k
 from ordermesh.operators.set_unions import union_sizes
 from ordermesh.sources.scratch import Scratch
 
-# A HyperLogLog sketch with 2^13 registers has a standard error of about 1.1%.
-SKETCH_PRECISION = 13
-
 
 def course_students(graph: Graph) -> DataFrame:
     """The different ``course_id`` and ``student_id`` such that the student attends the course."""
@@ -116,14 +114,14 @@ def estimated_lecturer_reach(graph: Graph) -> DataFrame:
         graph.hop("attends")
         .join(graph.hop("group_of").distinct(), "class_group_id")
         .groupBy("course_id")
-        .agg(F.hll_sketch_agg("student_id", SKETCH_PRECISION).alias("students"))
+        .agg(distinct_sketch("student_id").alias("students"))
     )
     return (
         join_aggregate(graph.hop("teaches").distinct(), per_course, "course_id", "left")
         .groupBy("lecturer_id")
         .agg(
             F.count("*").alias("courses"),
-            F.hll_sketch_estimate(F.hll_union_agg("students")).alias("students_estimate"),
+            merged_estimate("students").alias("students_estimate"),
         )
         .where(F.col("students_estimate") > 0)
     )

@@ -7,13 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermesh.operators.joins import shuffle_partitions
+from ordermesh.operators.layout.clustering import files_for
 from ordermesh.session import run_together
 from ordermesh.sources.files import Folder
 
 # A parent with fewer children than this is never worth treating apart.
 MIN_HOT_CHILDREN = 250_000
 
+# The most that Spark allows by default.
+_MAX_BUCKETS = 100_000
+
 
 @dataclass(frozen=True)
 class BucketedPair:
@@ -52,12 +55,15 @@ def store_bucketed(
     """Write both tables under ``root``, rows unchanged, and register them in the catalog.
 
     Bucketing is recorded in the catalog, not in the files. Every call makes tables with new names.
+    Without ``buckets``, their number follows from that of the children.
     """
     spark = parents.sparkSession
-    buckets = buckets or shuffle_partitions(spark)
+    total = children.count()
+    buckets = buckets or min(files_for(total), _MAX_BUCKETS)
+    hot_above = max(min_hot_children, total // buckets)
     folder = Folder(spark, root)
     prefix = f"by_{key}_{uuid.uuid4().hex}"
-    hot_keys = _hot_keys(children, key, buckets, min_hot_children)
+    hot_keys = _hot_keys(children, key, hot_above) if total > hot_above else ()
     pair = BucketedPair(
         key, f"{prefix}_parents", f"{prefix}_children", f"{prefix}_overflow", hot_keys
     )
@@ -78,10 +84,7 @@ def store_bucketed(
     return pair
 
 
-def _hot_keys(children: DataFrame, key: str, buckets: int, at_least: int) -> tuple[str, ...]:
-    """The keys with more than a bucket's share of the rows; there are fewer than ``buckets``."""
-    total = children.count()
-    if total <= at_least:
-        return ()
-    hot = children.groupBy(key).count().where(F.col("count") > max(at_least, total / buckets))
+def _hot_keys(children: DataFrame, key: str, above: int) -> tuple[str, ...]:
+    """The keys with over ``above`` rows, at least a bucket's share: fewer keys than buckets."""
+    hot = children.groupBy(key).count().where(F.col("count") > above)
     return tuple(sorted(row[key] for row in hot.dropna().collect()))

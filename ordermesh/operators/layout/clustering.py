@@ -4,6 +4,7 @@ Parquet records the least and greatest value of each column per row group. Once
 a column, a filter on it skips all row groups but the few that can match.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,14 @@ LOOKUP_PROPERTIES = {
     "faculty": "name",
 }
 
+_ROWS_PER_FILE = 4_000_000
+_MIN_FILES = 8
+
+
+def files_for(row_count: int) -> int:
+    """Into how many files to cut a table, so that each is a fair piece of work for one task."""
+    return max(_MIN_FILES, math.ceil(row_count / _ROWS_PER_FILE))
+
 
 def clustered(rows: DataFrame, order: Sequence[str], files: int | None = None) -> DataFrame:
     """``rows`` cut into consecutive, sorted ranges of ``order``, each of which becomes a file.

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from ordermesh.frames import union_all
 from ordermesh.functions.dates import Period
 from ordermesh.model.orders import Tables
-from ordermesh.operators.joins import shuffle_partitions
-from ordermesh.operators.layout.clustering import clustered
+from ordermesh.operators.layout.clustering import clustered, files_for
 from ordermesh.operators.layout.date_partitions import LIVE_ORDERS, PartitionedOrders
 from ordermesh.sources.warehouse import Warehouse
 
@@ -25,7 +24,7 @@ def savings_report(warehouse: Warehouse, tables: Tables, month: Period) -> DataF
     ``*_saved`` columns are the differences from the ``plain`` layout, negative if it is worse.
     """
     orders, lines = tables["orders"], tables["order_products"]
-    files = shuffle_partitions(warehouse.spark)
+    files = files_for(orders.count())
     PartitionedOrders(warehouse).store("partitioned-copy", orders)
     with warehouse.batch("other-copies") as batch:
         batch.replace("plain/orders", orders.repartition(files, "id"), compression="uncompressed")

@@ -38,11 +38,13 @@ def suggest_books(graph: Graph, scratch: Scratch, k: int = 10) -> DataFrame:
     histories = scratch.keep(loans.groupBy("student_id").agg(F.count("*").alias("borrowed")))
 
     related = scratch.keep(related_books(loans, histories, books))
+    # Rounded, so that the order of addition cannot decide between two equally good books.
+    score = F.rint(F.sum("affinity") * 1e9) / 1e9
     scored = (
         loans.withColumnRenamed("book_id", "read")
         .join(related, "read")
         .groupBy(*_LOAN)
-        .agg(F.sum("affinity").alias("score"), F.min("rank").alias("rank"))
+        .agg(score.alias("score"), F.min("rank").alias("rank"))
         .join(loans, _LOAN, "left_anti")
     )
     personal = scratch.keep(_first(scored, "student_id", F.desc("score"), k).drop("position"))

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermesh.functions.numbers import cents
+from ordermesh.functions.sketches import distinct_sketch, merged_estimate
 from ordermesh.model.orders import Tables
 from ordermesh.operators.joins import join_aggregate
 from ordermesh.operators.orders.hierarchies import entity, hierarchy, lines_of, orders_of
 from ordermesh.operators.orders.reports import order_totals
 
-# A HyperLogLog sketch with 2^13 registers has a standard error of about 1.1%.
-SKETCH_PRECISION = 13
-
 # An estimated quantile is off by at most one place in this many.
 QUANTILE_ACCURACY = 10_000
 
@@ -36,12 +34,12 @@ def distinct_buyers(tables: Tables) -> DataFrame:
         .groupBy("country_id", "sub_category_id")
         .agg(
             F.count("*").alias("lines"),
-            F.hll_sketch_agg("buyer", SKETCH_PRECISION).alias("buyers"),
+            distinct_sketch("buyer").alias("buyers"),
         )
         .cube("country_id", "sub_category_id")
         .agg(
             F.sum("lines").alias("lines"),
-            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyers_estimate"),
+            merged_estimate("buyers").alias("buyers_estimate"),
         )
         .where(F.isnotnull("country_id") | (F.grouping("country_id") == 1))
     )

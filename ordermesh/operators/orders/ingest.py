@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermesh.errors import ConstraintError
-from ordermesh.functions.dates import utc_month
+from ordermesh.functions.dates import Period, utc_month
 from ordermesh.functions.keys import number_in_uuid, numbered_uuid, stable_uuid
 from ordermesh.model.orders import TABLES, Tables
 from ordermesh.operators.orders import dimensions, serial, validation
@@ -133,9 +133,11 @@ def quarantine_requests(
 
 def monthly_batches(requests: DataFrame) -> dict[str, DataFrame]:
     """Requests by the UTC month of ``received_at``, oldest first, keyed by its first day."""
-    month = utc_month("received_at")
-    months = sorted(row[0] for row in requests.select(month).distinct().collect())
-    return {first_day.isoformat(): requests.where(month == first_day) for first_day in months}
+    months = requests.select(utc_month("received_at")).distinct().collect()
+    return {
+        day.isoformat(): requests.where(Period.month_of(day).contains_instant("received_at"))
+        for (day,) in sorted(months)
+    }
 
 
 def loaded_by(store: Warehouse, batch_id: str | None) -> Tables:

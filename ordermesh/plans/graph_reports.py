@@ -71,6 +71,11 @@ def graph_degree_profile(spark: SparkSession, folder: str) -> DataFrame:
     return structure.degree_profile(read_graph(spark, folder))
 
 
+def graph_edge_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Which share of all possible node pairs each edge type links."""
+    return structure.edge_density(read_graph(spark, folder))
+
+
 def classmate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The circles of students connected by chains of shared class groups."""
     return circles.classmate_components(read_graph(spark, folder), Scratch(spark))

@@ -147,6 +147,18 @@ SELECT rel_type, direction, degree, count(*) AS nodes, sum(edges)::BIGINT AS edg
 FROM degrees GROUP BY ALL
 """
 
+GRAPH_EDGE_DENSITY = f"""
+WITH {ALL_NODES}, {EDGE_TYPES}
+SELECT *, linked_pairs / nullif(sources * targets, 0) AS density FROM (
+    SELECT rel_type,
+           (SELECT count(*) FROM all_nodes WHERE label = src_label) AS sources,
+           (SELECT count(*) FROM all_nodes WHERE label = dst_label) AS targets,
+           (SELECT count(DISTINCT (src, dst)) FROM graph_edges e WHERE e.rel_type = t.rel_type)
+               AS linked_pairs
+    FROM edge_types t
+)
+"""
+
 _VOTES = ",".join(
     f"""
 labels_{done + 1} AS MATERIALIZED (

@@ -23,6 +23,11 @@ def create_order_store(spark: SparkSession, folder: str) -> DataFrame:
     return order_store.column_profile(store)
 
 
+def store_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the twelve tables empty, take in the stored rows, and size them after each step."""
+    return order_store.batch_history(order_store.extend_input(spark, folder))
+
+
 def scan_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """One row per item of every request, valid or not."""
     return flatten_items(read_dataset(spark, folder, "order_requests"))

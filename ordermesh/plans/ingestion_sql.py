@@ -27,6 +27,13 @@ CREATE_ORDER_STORE = " UNION ALL ".join(
     _column_profile(table.name, column) for table in TABLES.values() for column in table.columns
 )
 
+STORE_HISTORY = f"""
+WITH {shared.STORED_ROWS}, model AS (SELECT unnest({list(TABLES)}) AS table_name)
+SELECT 'initial-load' AS batch_id, table_name, count(id) AS rows_added, count(id) AS rows_after
+FROM model LEFT JOIN stored USING (table_name) GROUP BY ALL
+UNION ALL SELECT 'create-tables', table_name, 0, 0 FROM model
+"""
+
 SCAN_ORDER_ITEMS = f"WITH {ITEMS} SELECT * FROM all_items"
 
 INGEST_REJECTS = f"""

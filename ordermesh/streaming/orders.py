@@ -86,7 +86,8 @@ def read_month_sales(warehouse: Warehouse, tables: Tables) -> DataFrame:
 def monitor_intake(requests: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``HOURLY_INTAKE`` current: requests, empty ones, items and bad items per UTC hour.
 
-    The state is one row per hour, so it needs no watermark, which would drop late requests.
+    The state is one row per hour, so it needs no watermark, which would drop late requests. Spark
+    opens a state store per shuffle partition, so give this job only a few of those.
     """
     bad_items = F.filter(
         "items", lambda item: (item["quantity"] < MIN_QUANTITY) | (item["discount"] > MAX_DISCOUNT)

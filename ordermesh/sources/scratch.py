@@ -35,12 +35,23 @@ def new_folder(spark: SparkSession, purpose: str) -> PrivateFolder:
     return PrivateFolder(spark, shared_folder(spark), purpose)
 
 
+def save_result(rows: DataFrame) -> DataFrame:
+    """Write a job's result to a table of its own, so that the job's scratch can be closed."""
+    return _written(rows, new_folder(rows.sparkSession, "result").root)
+
+
+def _written(rows: DataFrame, url: str) -> DataFrame:
+    rows.write.parquet(url)
+    return rows.sparkSession.read.schema(rows.schema).parquet(url)
+
+
 class Scratch:
     """Holds a job's intermediate results as Parquet tables in the shared folder.
 
     A written table cuts the lineage, survives the loss of executors, and gives Spark a true size
     on which to decide whether to broadcast it. Operators that take a ``Scratch`` return frames
-    that read from it, so consume them before leaving the ``with`` block, which removes the tables.
+    that read from it, so consume them, or pass them to ``save_result``, before leaving the ``with``
+    block, which removes the tables.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -51,8 +62,7 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return a frame that reads the result."""
         name = uuid.uuid4().hex
-        rows.write.parquet(self._folder.url(name))
-        kept = self.spark.read.schema(rows.schema).parquet(self._folder.url(name))
+        kept = _written(rows, self._folder.url(name))
         self._tables[kept] = name
         return kept
 
@@ -63,6 +73,10 @@ class Scratch:
             self._folder.remove(self._tables.pop(previous))
         return kept
 
+    def new_url(self) -> str:
+        """An unused address for files that are to go when the scratch does."""
+        return self._folder.url(uuid.uuid4().hex)
+
     def __enter__(self) -> Self:
         return self
 

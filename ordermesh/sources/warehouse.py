@@ -150,7 +150,7 @@ class Warehouse(Mapping[str, DataFrame]):
     def _publish(self, manifest: _Manifest) -> None:
         path = f"_manifests/{len(manifest.batches):08d}.json"
         try:
-            self._folder.publish_text(path, json.dumps(asdict(manifest)))
+            self._folder.publish(path, json.dumps(asdict(manifest)).encode())
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.root} has changed; open it again") from taken
         self._manifest = manifest

@@ -1,26 +1,30 @@
 """Suggesting unread books: readers who borrowed these also borrowed those.
 
-The model is a short list of related books per book, so training and scoring both grow in step with
-the loans. A factor model would instead have to score every reader against every book.
+A book's score for a student is the sum of its affinities to all the books that they borrowed. The
+best books are found by the threshold algorithm (Fagin, Lotem and Naor, "Optimal aggregation
+algorithms for middleware", 2003), so the long list of a popular book is read no further than it can
+matter, and the result is exactly that of reading every list to its end.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermesh.frames import union_all
 from ordermesh.model.graph import Graph
+from ordermesh.operators.joins import join_aggregate
 from ordermesh.operators.numbering import number_rows
-from ordermesh.operators.pairs import shared_group_counts
+from ordermesh.operators.pairs import pairs_sharing, shared_group_counts
 from ordermesh.sources.scratch import Scratch
 
-# The model's size: how many related books it remembers per book.
-RELATED_BOOKS = 30
-
 # A book's co-borrowing rates are damped as if this many more readers had borrowed it alone.
 PRIOR_READERS = 20
 
-# A longer reading history is dealt into shelves of about this size, and books are related within a
-# shelf. Every loan is used, but a voracious reader weighs by their loans rather than by the square.
-SHELF_SIZE = 50
+# Affinities are whole multiples of one over this, so the order of addition cannot break a tie.
+SCORE_UNITS = 10**12
+
+# How far the lists are read at first, and how much further in each later pass.
+_FIRST_DEPTH = 32
+_DEPTH_GROWTH = 8
 
 _LOAN = ["student_id", "book_id"]
 
@@ -37,40 +41,70 @@ def suggest_books(graph: Graph, scratch: Scratch, k: int = 10) -> DataFrame:
     books = number_rows(readership, [F.desc("readers"), "book_id"], "rank", scratch)
     histories = scratch.keep(loans.groupBy("student_id").agg(F.count("*").alias("borrowed")))
 
-    related = scratch.keep(related_books(loans, histories, books))
-    # Rounded, so that the order of addition cannot decide between two equally good books.
-    score = F.rint(F.sum("affinity") * 1e9) / 1e9
-    scored = (
-        loans.withColumnRenamed("book_id", "read")
-        .join(related, "read")
-        .groupBy(*_LOAN)
-        .agg(score.alias("score"), F.min("rank").alias("rank"))
-        .join(loans, _LOAN, "left_anti")
-    )
-    personal = scratch.keep(_first(scored, "student_id", F.desc("score"), k).drop("position"))
+    personal = _best_related(loans, related_books(loans, books, scratch), scratch, k)
     candidates = personal.unionByName(_popular_fill(personal, loans, histories, books, k))
-    return _first(candidates, "student_id", F.desc("score"), k).select(
-        "student_id", "position", "book_id", "score"
+    return _first(candidates, k).select(
+        "student_id", "position", "book_id", (F.col("score") / SCORE_UNITS).alias("score")
     )
 
 
-def related_books(loans: DataFrame, histories: DataFrame, books: DataFrame) -> DataFrame:
-    """Per book ``read``, the books most often borrowed with it, with their ``affinity``."""
-    shelf = F.pmod(F.xxhash64(*_LOAN), F.ceil(F.col("borrowed") / SHELF_SIZE))
-    long_histories = histories.where(F.col("borrowed") > SHELF_SIZE)
-    shelved = loans.join(long_histories, "student_id", "left").select(
-        F.struct("student_id", shelf), "book_id"
-    )
-    together = shared_group_counts(shelved).selectExpr(
+def related_books(loans: DataFrame, books: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per book ``read``, all books borrowed with it, at their ``place`` from 0 by ``affinity``.
+
+    The lists are sorted by ranges rather than one by one, so a long one spans many tasks.
+    """
+    together = shared_group_counts(loans.select(*_LOAN)).selectExpr(
         "stack(2, a, b, b, a) AS (read, book_id)", "groups"
     )
-    affinity = F.col("groups") / (F.col("readers") + PRIOR_READERS)
+    affinity = F.floor(F.col("groups") / (F.col("readers") + PRIOR_READERS) * SCORE_UNITS)
     weighed = (
         together.join(books.select("book_id", "rank"), "book_id")
         .join(books.selectExpr("book_id AS read", "readers"), "read")
         .select("read", "book_id", "rank", affinity.alias("affinity"))
     )
-    return _first(weighed, "read", F.desc("affinity"), RELATED_BOOKS).drop("position")
+    numbered = number_rows(weighed, ["read", F.desc("affinity"), "rank"], "number", scratch)
+    starts = numbered.groupBy("read").agg(F.min("number").alias("start"))
+    placed = join_aggregate(numbered, starts, "read")
+    return scratch.advance(numbered, placed.selectExpr(*weighed.columns, "number - start AS place"))
+
+
+def _best_related(loans: DataFrame, related: DataFrame, scratch: Scratch, k: int) -> DataFrame:
+    """Each student's ``k`` best related books, with their ``score`` and popularity ``rank``.
+
+    A book not met so far scores at most the sum of the next entries of the student's lists, and if
+    that much, it ranks after each of them. A student is done once ``k`` books beat that.
+    """
+    settled, depth = [], _FIRST_DEPTH
+    while True:
+        reads = loans.withColumnRenamed("book_id", "read")
+        upcoming = scratch.keep(reads.join(related.where(F.col("place") == depth), "read"))
+        met = scratch.keep(
+            _scores(reads.join(related.where(F.col("place") < depth), "read"))
+            .withColumnRenamed("score", "affinity")
+            .join(loans, _LOAN, "left_anti")
+        )
+        lookups = pairs_sharing(met.select(*_LOAN), upcoming.select(*reads.columns), "student_id")
+        deeper = lookups.join(related.where(F.col("place") >= depth), ["read", "book_id"])
+        exact = _scores(met.unionByName(deeper.select(*met.columns)))
+        best = scratch.advance(met, _first(exact, k).drop("position"))
+
+        limits = upcoming.groupBy("student_id").agg(
+            F.sum("affinity").alias("unmet_score"), F.max("rank").alias("unmet_rank")
+        )
+        safe = best.join(limits, "student_id").where(
+            "score > unmet_score OR score = unmet_score AND rank <= unmet_rank"
+        )
+        done = safe.groupBy("student_id").count().where(F.col("count") == k)
+        undecided = limits.join(done, "student_id", "left_anti")
+        loans = scratch.keep(loans.join(undecided, "student_id", "left_semi"))
+        settled.append(best.join(loans, "student_id", "left_anti"))
+        if loans.isEmpty():
+            return union_all(settled)
+        depth *= _DEPTH_GROWTH
+
+
+def _scores(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_LOAN, "rank").agg(F.sum("affinity").alias("score"))
 
 
 def _popular_fill(
@@ -88,11 +122,11 @@ def _popular_fill(
     return (
         wanted.join(books, "rank")
         .join(loans.unionByName(personal.select(*_LOAN)), _LOAN, "left_anti")
-        .select(*_LOAN, F.lit(0.0).alias("score"), "rank")
+        .select(*_LOAN, F.lit(0).alias("score"), "rank")
     )
 
 
-def _first(rows: DataFrame, per: str, best: Column, k: int) -> DataFrame:
-    """The ``k`` best rows per key with their ``position``; the more popular book wins a tie."""
-    position = F.row_number().over(Window.partitionBy(per).orderBy(best, "rank"))
+def _first(rows: DataFrame, k: int) -> DataFrame:
+    """Each student's ``k`` best rows with their ``position``; the more popular book wins a tie."""
+    position = F.row_number().over(Window.partitionBy("student_id").orderBy(F.desc("score"), "rank"))
     return rows.withColumn("position", position).where(F.col("position") <= k)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 
@@ -210,3 +211,23 @@ def test_lone_and_voracious_readers_get_all_that_can_be_suggested(graph_of, scra
     strangers = {(student, 100 + student) for student in range(15)}
     suggestions = book_suggestions.suggest_books(graph_of(edges("borrowed", *strangers)), scratch)
     assert_full_lists_of_unread_books(rows_of(suggestions), strangers)
+
+
+def test_suggestions_equal_those_from_all_pairs_of_whole_histories(graph_of, scratch):
+    dice = random.Random(3)
+    sizes = [50, 51, 200, 300, *(dice.randint(0, 6) for _ in range(80))]
+    histories = [{0, *dice.sample(range(400), size)} for size in sizes]
+    readers = Counter(book for history in histories for book in history)
+    together = Counter((a, b) for history in histories for a in history for b in history)
+
+    def score(history: set[int], book: int) -> float:
+        units, prior = book_suggestions.SCORE_UNITS, book_suggestions.PRIOR_READERS
+        return sum(int(together[a, book] / (readers[a] + prior) * units) for a in history) / units
+
+    expected = []
+    for student, history in enumerate(histories):
+        ranked = sorted((-score(history, b), -readers[b], b) for b in readers.keys() - history)
+        expected += [(student, n, b, -best) for n, (best, _, b) in enumerate(ranked[:10], 1)]
+    loans = [(student, book) for student, history in enumerate(histories) for book in history]
+    suggestions = book_suggestions.suggest_books(graph_of(edges("borrowed", *loans)), scratch)
+    assert rows_of(suggestions) == expected

@@ -4,7 +4,7 @@ import datetime as dt
 from collections import ChainMap
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermesh.frames import constant_rows, union_all
@@ -14,7 +14,7 @@ from ordermesh.model.orders import TABLES, Tables
 from ordermesh.operators.joins import present_keys
 from ordermesh.operators.layout.clustering import clustered
 from ordermesh.sources.scratch import Scratch
-from ordermesh.sources.warehouse import Warehouse
+from ordermesh.sources.warehouse import Batch, Warehouse
 
 LIVE_ORDERS = "live/orders"
 LIVE_LINES = "live/order_products"
@@ -47,17 +47,38 @@ class PartitionedOrders:
         """Make ``orders`` the live ones, and put any ``lines`` in the ranges of their orders.
 
         A range takes as many sorted files as its size calls for, so a full year is no single task.
+        Rows of archived ranges go to the archive, unless it has them already.
         """
         ranged = self._with_range(orders)
+        tables = {LIVE_ORDERS: ranged} | ({LIVE_LINES: _placed(lines, ranged)} if lines else {})
         with self.warehouse.batch(batch_id) as batch:
-            batch.replace(LIVE_ORDERS, clustered(ranged, _ORDER_SORT), partition_by="range_id")
-            if lines is not None:
-                placed = lines.join(ranged.selectExpr("id AS order_id", "range_id"), "order_id")
-                grouped = placed.select(*lines.columns, "range_id").hint("rebalance", "range_id")
-                batch.replace(LIVE_LINES, grouped, partition_by="range_id")
+            for live, rows in tables.items():
+                current = _arranged(live, rows.where(~self._is_archived()))
+                batch.replace(live, current, partition_by="range_id")
+                if self._archived():
+                    self._add_absent(batch, ARCHIVE_OF[live], rows.where(self._is_archived()))
+
+    def catch_up(self) -> None:
+        """In an order store, copy the orders and lines of all batches not yet copied."""
+        store = self.warehouse
+        for loaded in self._uncopied():
+            lines = store.read("order_products", loaded)
+            tables = {
+                LIVE_ORDERS: self._with_range(store.read("orders", loaded)),
+                LIVE_LINES: _placed(lines, self._with_range(store["orders"])),
+            }
+            with store.batch(f"by-date:{loaded}") as batch:
+                for live, rows in tables.items():
+                    batch.declare(live, rows.schema, partition_by="range_id")
+                    self._add_absent(batch, live, rows.where(~self._is_archived()))
+                    self._add_absent(batch, ARCHIVE_OF[live], rows.where(self._is_archived()))
+
+    def is_current(self) -> bool:
+        """Whether these ranges hold all the orders and lines of their order store."""
+        return LIVE_LINES in self.warehouse and not self._uncopied()
 
     def read_period(self, period: Period) -> DataFrame:
-        """The live orders of a period, read from the ranges that it touches and no others."""
+        """The orders of a period, read from the ranges that it touches and no others."""
         return self._touched(LIVE_ORDERS, period).where(period.contains("order_date"))
 
     def tables_for(self, period: Period, dimensions: Tables) -> Tables:
@@ -72,7 +93,8 @@ class PartitionedOrders:
         """Add the offered orders that are new, rewriting only the ranges that gain one.
 
         An order needs an ``id`` that is neither live nor archived, and an ``order_date``. Of those
-        with one id, the lowest ``seq`` wins. Returns the ids of the rewritten ranges.
+        with one id, the lowest ``seq`` wins. An archived range is rewritten in the archive. Returns
+        the ids of the rewritten ranges.
         """
         if batch_id in self.warehouse.batches:
             return []
@@ -83,17 +105,19 @@ class PartitionedOrders:
         with Scratch(self.warehouse.spark) as scratch, self.warehouse.batch(batch_id) as batch:
             late = scratch.keep(self._with_range(winners))
             gaining = sorted(row.range_id for row in late.select("range_id").distinct().collect())
-            earlier = self.warehouse[LIVE_ORDERS].where(F.col("range_id").isin(gaining))
-            rebuilt = clustered(earlier.unionByName(late), _ORDER_SORT)
-            if gaining:
-                batch.replace_partitions(LIVE_ORDERS, rebuilt, gaining)
+            old = set(gaining).intersection(self._archived())
+            for table, ranges in [(LIVE_ORDERS, set(gaining) - old), (ARCHIVE_OF[LIVE_ORDERS], old)]:
+                if ranges:
+                    rows = self.warehouse[table].unionByName(late)
+                    rebuilt = _arranged(table, rows.where(F.col("range_id").isin(ranges)))
+                    batch.replace_partitions(table, rebuilt, ranges)
         return gaining
 
     def archive(self, batch_id: str, cutoff: dt.date) -> None:
         """Move the ranges that end by ``cutoff``, orders and lines together, to the archive.
 
         Folders are renamed, so the cost does not depend on the rows. The move is recorded before it
-        is carried out: after a stop, running this again completes it.
+        is carried out: after a stop, readers still find every row, and the next batch completes it.
         """
         with self.warehouse.batch(batch_id) as batch:
             for live, archive in ARCHIVE_OF.items():
@@ -117,8 +141,28 @@ class PartitionedOrders:
             .withColumn("sales", cents_or_zero("sales"))
         )
 
-    def _touched(self, table: str, period: Period) -> DataFrame:
-        return self.warehouse[table].where(F.col("range_id").isin(*self.ranges.touched_by(period)))
+    def _touched(self, live: str, period: Period) -> DataFrame:
+        rows = self._live_and_archived(live).drop("location")
+        return rows.where(F.col("range_id").isin(*self.ranges.touched_by(period)))
+
+    def _archived(self) -> list[int]:
+        return self.warehouse.partitions_moved_to(ARCHIVE_OF[LIVE_ORDERS])
+
+    def _is_archived(self) -> Column:
+        return F.col("range_id").isin(self._archived()).eqNullSafe(True)
+
+    def _uncopied(self) -> list[str]:
+        store = self.warehouse
+        loaded = dict.fromkeys(store.batches_of("orders") + store.batches_of("order_products"))
+        return [batch_id for batch_id in loaded if f"by-date:{batch_id}" not in store.batches]
+
+    def _add_absent(self, batch: Batch, table: str, rows: DataFrame) -> None:
+        if table in self.warehouse:
+            known = present_keys(rows, self.warehouse[table], ["id"])
+            rows = rows.join(known, "id", "left_anti")
+        if not rows.isEmpty():
+            batch.declare(table, rows.schema, partition_by="range_id")
+            batch.append(table, _arranged(table, rows))
 
     def _with_range(self, orders: DataFrame) -> DataFrame:
         return orders.withColumn("range_id", self.ranges.range_id("order_date"))
@@ -129,3 +173,15 @@ class PartitionedOrders:
             for location, table in (("live", live), ("archive", ARCHIVE_OF[live]))
             if table in self.warehouse
         )
+
+
+def _placed(lines: DataFrame, ranged_orders: DataFrame) -> DataFrame:
+    ranges = ranged_orders.selectExpr("id AS order_id", "range_id")
+    return lines.join(ranges, "order_id").select(*lines.columns, "range_id")
+
+
+def _arranged(table: str, rows: DataFrame) -> DataFrame:
+    """Orders sorted by date, or lines merely gathered by range."""
+    if table in (LIVE_ORDERS, ARCHIVE_OF[LIVE_ORDERS]):
+        return clustered(rows, _ORDER_SORT)
+    return rows.hint("rebalance", "range_id")

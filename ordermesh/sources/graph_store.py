@@ -18,9 +18,11 @@ def node_table(label: str) -> str:
 def save_graph(warehouse: Warehouse, batch_id: str, graph: Graph) -> None:
     """Store ``graph`` in place of any earlier one, which stays readable until this is complete.
 
-    All edge types share a schema, so one pass over the edges writes the folders of them all.
+    The earlier graph's quarantine, batch ids and stream progress go with it, so any feed can be
+    merged again. All edge types share a schema, so one pass writes the folders of them all.
     """
     with warehouse.batch(batch_id) as batch:
+        batch.clear()
         batch.replace(EDGES, graph.all_edges, partition_by="rel_type")
         for label in LABELS:
             batch.replace(node_table(label), graph.nodes[label])

@@ -14,7 +14,8 @@ retention job what it may clear away. One job writes to a warehouse at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -39,6 +40,8 @@ class _Table:
     # Its data folders, and the outside datasets read in place, each with the batch that added it.
     folders: dict[str, str] = field(default_factory=dict)
     links: dict[str, str] = field(default_factory=dict)
+    # The partition values that another table has handed over to it, with or without rows.
+    received: list = field(default_factory=list)
 
     @property
     def struct(self) -> StructType:
@@ -57,12 +60,15 @@ class _Manifest:
     tables: dict[str, _Table] = field(default_factory=dict)
     # The folders that the newest batch moves: from old path to new path.
     moves: dict[str, str] = field(default_factory=dict)
+    # How many batches came before the warehouse was last cleared, and the tables dropped so far.
+    forgotten: int = 0
+    dropped: list[str] = field(default_factory=list)
 
     @classmethod
     def parse(cls, text: str) -> Self:
         fields = json.loads(text)
         tables = {name: _Table(**table) for name, table in fields["tables"].items()}
-        return cls(fields["batches"], tables, fields["moves"])
+        return cls(**fields | {"tables": tables})
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -95,23 +101,32 @@ class Warehouse(Mapping[str, DataFrame]):
 
     @property
     def batches(self) -> tuple[str, ...]:
-        """The ids of the completed batches, oldest first."""
-        return tuple(self._manifest.batches)
+        """The ids of the batches completed since the warehouse was last cleared, oldest first."""
+        return tuple(self._manifest.batches[self._manifest.forgotten :])
+
+    def stream_folder(self, name: str) -> str:
+        """Where a stream keeps its progress. A cleared warehouse gives it a new place."""
+        generation = f"-{self._manifest.forgotten}" if self._manifest.forgotten else ""
+        return self._folder.url(f"_streams{generation}/{name}")
+
+    def partitions_moved_to(self, table: str) -> list:
+        """The partition values that ``Batch.move_partitions`` has handed to a table."""
+        return list(self._manifest.tables[table].received) if table in self else []
 
     def batches_of(self, table: str) -> list[str]:
         """The batches whose rows make up a table, oldest first; none if it is absent."""
         entry = self._manifest.tables.get(table)
         owners = set((entry.folders | entry.links).values()) if entry else set()
-        return [batch_id for batch_id in self._manifest.batches if batch_id in owners]
+        return [batch_id for batch_id in self.batches if batch_id in owners]
 
     def read(self, table: str, batch_id: str | None = None) -> DataFrame:
         """A table under its declared schema, or only the rows that one batch added to it."""
         entry = self._manifest.tables[table]
-        return self._scan(table, entry if batch_id is None else entry.added_by(batch_id))
+        return self._scan(entry if batch_id is None else entry.added_by(batch_id))
 
     def read_with_batch_ids(self, table: str) -> DataFrame:
         """A table with one more column, ``batch_id``: the batch that added the row."""
-        return self._scan(table, self._manifest.tables[table], with_batch_ids=True)
+        return self._scan(self._manifest.tables[table], with_batch_ids=True)
 
     def batch(self, batch_id: str) -> "Batch":
         """Begin a batch. Use it in a ``with`` block, which commits unless it raises."""
@@ -121,22 +136,23 @@ class Warehouse(Mapping[str, DataFrame]):
     def unused_folders(self) -> list[str]:
         """Data folders that were superseded, abandoned, or are being written right now."""
         unused = []
-        for name, table in self._manifest.tables.items():
-            used = table.folders.keys() | self._manifest.moves.keys()
+        tables = self._manifest.tables
+        for name in dict.fromkeys([*tables, *self._manifest.dropped]):
+            used = self._manifest.moves.keys() | (tables[name].folders if name in tables else ())
             for write in self._folder.glob(f"{name}/write=*"):
                 partly_used = any(folder.startswith(f"{write}/") for folder in used)
                 parts = self._folder.glob(f"{write}/*=*") if partly_used else [write]
                 unused += [part for part in parts if part not in used]
         return [self._folder.url(folder) for folder in unused]
 
-    def _scan(self, table: str, entry: _Table, with_batch_ids: bool = False) -> DataFrame:
+    def _scan(self, entry: _Table, with_batch_ids: bool = False) -> DataFrame:
         parts = []
         for path, owner in entry.links.items():
             linked = self.spark.read.schema(entry.struct).parquet(path)
             parts.append(linked.withColumn("batch_id", F.lit(owner)) if with_batch_ids else linked)
-        if entry.folders:
-            reader = self.spark.read.option("basePath", self._folder.url(table))
-            written = reader.schema(entry.struct).parquet(*map(self._folder.url, entry.folders))
+        for base, folders in self._located(entry).items():
+            reader = self.spark.read.option("basePath", self._folder.url(base))
+            written = reader.schema(entry.struct).parquet(*map(self._folder.url, folders))
             if with_batch_ids:
                 number = F.substring_index("write", "-", 1).cast("int")
                 batch_id = F.element_at(F.lit(self._manifest.batches), number)
@@ -147,6 +163,16 @@ class Warehouse(Mapping[str, DataFrame]):
             return empty_frame(self.spark, schema)
         return union_all(part.selectExpr(*schema.names) for part in parts)
 
+    def _located(self, entry: _Table) -> dict[str, list[str]]:
+        """A table's folders by the table under which they lie: the old one, if a move was stopped."""
+        sources = {target: source for source, target in self._manifest.moves.items()}
+        located = defaultdict(list)
+        for folder in entry.folders:
+            if folder in sources and self._folder.exists(sources[folder]):
+                folder = sources[folder]
+            located[folder.partition("/write=")[0]].append(folder)
+        return located
+
     def _publish(self, manifest: _Manifest) -> None:
         path = f"_manifests/{len(manifest.batches):08d}.json"
         try:
@@ -174,10 +200,17 @@ class Batch:
         self.warehouse = warehouse
         self.id = batch_id
         self._folder = warehouse._folder
-        self._tables = deepcopy(warehouse._manifest.tables)
-        self._manifest = _Manifest([*warehouse.batches, batch_id], self._tables)
+        self._manifest = replace(deepcopy(warehouse._manifest), moves={})
+        self._manifest.batches.append(batch_id)
+        self._tables = self._manifest.tables
         self._writes: list[Callable[[], None]] = []
 
+    def clear(self) -> None:
+        """Start afresh: drop all tables, and forget all earlier batch ids and stream progress."""
+        self._manifest.forgotten = len(self._manifest.batches) - 1
+        self._manifest.dropped = sorted({*self._manifest.dropped, *self._tables})
+        self._tables.clear()
+
     def declare(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create an empty typed table, leaving an existing one as it is."""
         self._tables.setdefault(table, _Table(schema.jsonValue(), partition_by))
@@ -216,10 +249,11 @@ class Batch:
         self._detach(table, values)
         self.append(table, rows)
 
-    def move_partitions(self, source: str, target: str, values: Iterable[object]) -> None:
+    def move_partitions(self, source: str, target: str, values: Collection[object]) -> None:
         """Hand partitions over to another table by renaming their folders; no row is read."""
         origin = self._tables[source]
         self.declare(target, origin.struct, origin.partition_by)
+        self._tables[target].received = sorted({*self._tables[target].received, *values})
         for folder, owner in self._detach(source, values).items():
             moved = target + folder.removeprefix(source)
             self._tables[target].folders[moved] = owner
@@ -233,7 +267,7 @@ class Batch:
     def preview(self, table: str) -> DataFrame:
         """Flush, and read a table as it will be after the commit, so as to check it first."""
         self.flush()
-        return self.warehouse._scan(table, self._tables[table])
+        return self.warehouse._scan(self._tables[table])
 
     def commit(self) -> None:
         """Run the remaining writes and make the whole batch visible."""

@@ -31,5 +31,5 @@ def write_batches(
         with Scratch(warehouse.spark) as scratch, warehouse.batch(batch_id) as batch:
             handle(rows, batch, scratch)
 
-    progress = f"{warehouse.root}/_streams/{name}"
+    progress = warehouse.stream_folder(name)
     return stream.writeStream.foreachBatch(commit).option("checkpointLocation", progress)

@@ -1,90 +1,108 @@
 """Storing a parent table and its children so that joining them needs no shuffle."""
 
+import json
 import uuid
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ordermesh.operators.layout.clustering import files_for
 from ordermesh.session import run_together
 from ordermesh.sources.files import Folder
 
-# A parent with fewer children than this is never worth treating apart.
-MIN_HOT_CHILDREN = 250_000
-
 # The most that Spark allows by default.
 _MAX_BUCKETS = 100_000
 
 
 @dataclass(frozen=True)
 class BucketedPair:
-    """Catalog tables for parents and children, bucketed and sorted alike.
+    """Four catalog tables, at every size, that hold parents and their children.
 
-    The parents are arranged by their ``id``, and the children by their column ``key``.
+    ``<name>_parents`` is bucketed and sorted by ``id``, and ``<name>_children`` alike by ``key``.
     One task reads a bucket, so a parent with more children than a bucket's share would hold up
-    every join. The children of those few ``hot_keys`` lie in the table ``overflow``, spread evenly.
+    every join. Those few parents lie in ``<name>_hot_parents``, and their children, spread evenly,
+    in ``<name>_hot_children``.
     """
 
+    name: str
     key: str
-    parents: str
-    children: str
-    overflow: str
-    hot_keys: tuple[str, ...]
-
-    def joined(self, spark: SparkSession) -> DataFrame:
-        """Every child with its parent, under the aliases ``child`` and ``parent``, unshuffled."""
-        parents = spark.table(self.parents).alias("parent")
+
+    def joins(self, spark: SparkSession) -> list[DataFrame]:
+        """Every ``child`` with its ``parent``, unshuffled: the bucketed ones, and the hot ones.
+
+        No parent is in both. Aggregate each before taking their union, which has no bucketing.
+        """
+
+        def table(part: str, alias: str) -> DataFrame:
+            return spark.table(f"{self.name}_{part}").alias(alias)
+
         belongs = F.col(f"child.{self.key}") == F.col("parent.id")
-        pairs = spark.table(self.children).alias("child").join(parents.hint("merge"), belongs)
-        if not self.hot_keys:
-            return pairs
-        hot_parents = F.broadcast(parents.where(F.col("id").isin(*self.hot_keys)))
-        return pairs.union(spark.table(self.overflow).alias("child").join(hot_parents, belongs))
+        return [
+            table("children", "child").join(table("parents", "parent").hint("merge"), belongs),
+            table("hot_children", "child").join(F.broadcast(table("hot_parents", "parent")), belongs),
+        ]
 
 
 def store_bucketed(
-    parents: DataFrame,
-    children: DataFrame,
-    key: str,
-    root: str,
-    buckets: int | None = None,
-    min_hot_children: int = MIN_HOT_CHILDREN,
-) -> BucketedPair:
-    """Write both tables under ``root``, rows unchanged, and register them in the catalog.
-
-    Bucketing is recorded in the catalog, not in the files. Every call makes tables with new names.
-    Without ``buckets``, their number follows from that of the children.
+    parents: DataFrame, children: DataFrame, pair: BucketedPair, root: str, buckets: int = 0
+) -> None:
+    """Write the pair's tables to new folders under ``root``, rows unchanged, and register them.
+
+    They take the place of any catalog tables of the same names, whose files stay. Without a number
+    of ``buckets``, it follows from that of the children.
     """
     spark = parents.sparkSession
     total = children.count()
-    buckets = buckets or min(files_for(total), _MAX_BUCKETS)
-    hot_above = max(min_hot_children, total // buckets)
-    folder = Folder(spark, root)
-    prefix = f"by_{key}_{uuid.uuid4().hex}"
-    hot_keys = _hot_keys(children, key, hot_above) if total > hot_above else ()
-    pair = BucketedPair(
-        key, f"{prefix}_parents", f"{prefix}_children", f"{prefix}_overflow", hot_keys
-    )
-
-    def save_bucketed(rows: DataFrame, column: str, table: str) -> None:
-        writer = rows.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
-        writer.saveAsTable(table, format="parquet", path=folder.url(table))
-
-    def save_spread(rows: DataFrame, table: str) -> None:
-        rows.hint("rebalance").write.saveAsTable(table, format="parquet", path=folder.url(table))
-
-    writes = [partial(save_bucketed, parents, "id", pair.parents)]
-    if hot_keys:
+    buckets = buckets or _buckets_for(total)
+    hot_keys = _hot_keys(children, pair.key, total // buckets)
+    folder = Folder(spark, f"{root}/{pair.name}-{uuid.uuid4().hex}")
+
+    def save(part: str, writer: DataFrameWriter) -> None:
+        writer.saveAsTable(f"{pair.name}_{part}", "parquet", "overwrite", path=folder.url(part))
+
+    writes = []
+    for part, rows, key in [("parents", parents, "id"), ("children", children, pair.key)]:
         is_hot = F.col(key).isin(*hot_keys).eqNullSafe(True)
-        writes.append(partial(save_spread, children.where(is_hot), pair.overflow))
-        children = children.where(~is_hot)
-    run_together(spark, [*writes, partial(save_bucketed, children, key, pair.children)])
-    return pair
+        writes.append(partial(save, part, _in_buckets(rows.where(~is_hot), key, buckets)))
+        writes.append(partial(save, f"hot_{part}", rows.where(is_hot).hint("rebalance").write))
+    run_together(spark, writes)
+
+
+def bucketed_copy(rows: DataFrame, key: str, root: str) -> DataFrame:
+    """A copy under ``root`` that joins on its unique ``key`` without being shuffled.
+
+    It is written on the first call only. Spark learns of bucketing through the catalog, so the copy
+    is listed there just long enough to be opened.
+    """
+    spark = rows.sparkSession
+    folder, name = Folder(spark, root), f"by_{key}_{uuid.uuid4().hex}"
+    if folder.exists("copy.json"):
+        path, buckets = json.loads(folder.read_text("copy.json"))
+        location = folder.url(path).replace("'", r"\'")
+        spark.sql(
+            f"CREATE TABLE {name} ({rows.schema.toNullable().toDDL()}) USING parquet "
+            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+    else:
+        buckets = _buckets_for(rows.count())
+        _in_buckets(rows, key, buckets).saveAsTable(name, "parquet", path=folder.url(name))
+        folder.publish("copy.json", json.dumps([name, buckets]).encode())
+    copy = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return copy
+
+
+def _buckets_for(row_count: int) -> int:
+    return min(files_for(row_count), _MAX_BUCKETS)
+
+
+def _in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrameWriter:
+    return rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
 
 
 def _hot_keys(children: DataFrame, key: str, above: int) -> tuple[str, ...]:
-    """The keys with over ``above`` rows, at least a bucket's share: fewer keys than buckets."""
+    """The keys with over ``above`` rows, a bucket's share: there are fewer of them than buckets."""
     hot = children.groupBy(key).count().where(F.col("count") > above)
     return tuple(sorted(row[key] for row in hot.dropna().collect()))

@@ -1,6 +1,7 @@
 """Writing tables in layouts that suit their readers, and reading them back."""
 
 import datetime as dt
+import zlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermesh.frames import union_all
 from ordermesh.functions.dates import Period
 from ordermesh.operators.layout import clustering, savings
-from ordermesh.operators.layout.bucketing import store_bucketed
+from ordermesh.operators.layout.bucketing import BucketedPair, store_bucketed
 from ordermesh.operators.layout.date_partitions import (
     LIVE_ORDERS,
     PartitionedOrders,
@@ -72,23 +73,23 @@ def layout_recompress(spark: SparkSession, folder: str, codec: str = "zstd") ->
     return warehouse["order_products"]
 
 
-def layout_bucketed(spark: SparkSession, folder: str) -> DataFrame:
-    """Bucket three pairs of tables on their join keys, and count children without a shuffle."""
+def layout_bucketed(spark: SparkSession, folder: str, buckets: int = 0) -> DataFrame:
+    """Bucket three pairs of tables on their join keys, and count children without a shuffle.
+
+    The catalog names follow from the input folder, so a rerun replaces them.
+    """
     tables = read_order_tables(spark, folder)
     root = new_folder(spark, "bucketed").root
 
     def children_per_parent(name: str, parents: str, children: str, shown: str) -> DataFrame:
-        pair = store_bucketed(tables[parents], tables[children], f"{name}_id", root)
-        return (
-            pair.joined(spark)
-            .groupBy("parent.id", f"parent.{shown}")
-            .agg(F.count("*").alias("children"))
-            .select(
-                F.lit(name).alias("join_key"),
-                F.col("id").alias("parent_id"),
-                F.col(shown).cast("string").alias("parent_value"),
-                "children",
-            )
+        pair = BucketedPair(f"by_{name}_{zlib.crc32(folder.encode()):08x}", f"{name}_id")
+        store_bucketed(tables[parents], tables[children], pair, root, buckets)
+        counts = (join.groupBy("parent.id", f"parent.{shown}").count() for join in pair.joins(spark))
+        return union_all(counts).select(
+            F.lit(name).alias("join_key"),
+            F.col("id").alias("parent_id"),
+            F.col(shown).cast("string").alias("parent_value"),
+            F.col("count").alias("children"),
         )
 
     pairs = [

@@ -1,4 +1,5 @@
 import datetime as dt
+import zlib
 from itertools import chain
 
 import pyarrow.parquet as pq
@@ -8,21 +9,19 @@ from pyspark.sql import functions as F
 from ordermesh.functions.dates import Period
 from ordermesh.model.orders import STAGED_SCHEMA
 from ordermesh.operators.layout import clustering
-from ordermesh.operators.layout.bucketing import store_bucketed
 from ordermesh.operators.layout.date_partitions import (
     ARCHIVE_OF,
     LIVE_LINES,
     LIVE_ORDERS,
     PartitionedOrders,
 )
-from ordermesh.operators.orders.hierarchies import entity
 from ordermesh.operators.orders.reports import month_orders
-from ordermesh.plans import layouts
+from ordermesh.plans import layouts, layouts_sql
 from ordermesh.sources.files import Folder
 from ordermesh.sources.graph_store import node_table
 from ordermesh.sources.inputs import read_graph, read_order_tables
 from ordermesh.sources.warehouse import Warehouse
-from tests.support.compare import rows_of
+from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.inspection import executed_plan, failing, files_of, files_under, rows_per_file
 from tests.support.made_up import frame, order
 
@@ -80,21 +79,18 @@ def test_recompressing_shrinks_a_table_and_keeps_its_rows(tables, warehouse):
     assert rows_of(warehouse["lines"]) == rows_of(tables["order_products"])
 
 
-def test_bucketed_pairs_are_joined_and_counted_without_an_exchange(spark, sample):
-    plan = executed_plan(layouts.layout_bucketed(spark, sample))
-    assert plan.count("SortMergeJoin") == 3 and "Exchange" not in plan
+def test_bucketed_pairs_are_counted_without_an_exchange_beside_a_best_seller(spark, sample, tables):
+    layouts.layout_bucketed(spark, sample, buckets=2)
+    names = {table.name for table in spark.catalog.listTables()}
+    result = layouts.layout_bucketed(spark, sample, buckets=16)
+    assert {table.name for table in spark.catalog.listTables()} == names
 
-
-def test_a_best_seller_is_kept_out_of_the_buckets_but_not_out_of_the_join(spark, tables, tmp_path):
-    products, lines = tables["products"], tables["order_products"]
-    pair = store_bucketed(products, lines, "product_id", str(tmp_path), 16, min_hot_children=100)
-    assert pair.hot_keys == (lines.agg(F.mode("product_id")).first()[0],)
-    assert spark.table(pair.children).where(F.col("product_id").isin(*pair.hot_keys)).isEmpty()
-
-    joined = pair.joined(spark).select("child.id", "parent.name")
-    expected = lines.join(entity(tables, "products"), "product_id").select("id", "product_name")
-    assert rows_of(joined) == rows_of(expected)
-    assert "Exchange hashpartitioning" not in executed_plan(joined)
+    hot_products = spark.table(f"by_product_{zlib.crc32(sample.encode()):08x}_hot_parents")
+    assert rows_of(hot_products, "id") == rows_of(tables["order_products"].agg(F.mode("product_id")))
+    assert_matches_sql(result, sample, layouts_sql.LAYOUT_BUCKETED)
+    branches = executed_plan(result).split("functions=[count(1)]")
+    bucketed = [branch for branch in branches if "SortMergeJoin" in branch]
+    assert len(bucketed) == 3 and not any("Exchange" in branch for branch in bucketed)
 
 
 def test_each_file_of_a_range_is_sorted(partitioned):
@@ -132,6 +128,7 @@ def test_a_stop_in_mid_move_loses_and_doubles_nothing(
     spark, partitioned, tables, monkeypatch, renames_before_stop
 ):
     move, done = Folder.move, []
+    before = rows_of(partitioned.inventory().drop("location"))
 
     def move_until_stop(folder: Folder, source: str, target: str) -> None:
         if len(done) == renames_before_stop:
@@ -143,7 +140,7 @@ def test_a_stop_in_mid_move_loses_and_doubles_nothing(
         partitioned.archive("archive", CUTOFF)
 
     restarted = Warehouse(spark, partitioned.warehouse.root)
-    assert restarted[LIVE_ORDERS].count() > 0
+    assert rows_of(PartitionedOrders(restarted).inventory().drop("location")) == before
     assert restarted.unused_folders() == []
     PartitionedOrders(restarted).archive("archive", CUTOFF)
     for live, source in ((LIVE_ORDERS, "orders"), (LIVE_LINES, "order_products")):
@@ -151,6 +148,19 @@ def test_a_stop_in_mid_move_loses_and_doubles_nothing(
         assert rows_of(everywhere) == rows_of(tables[source])
 
 
+def test_an_archived_range_stays_in_the_archive_alone(spark, partitioned, tables):
+    partitioned.archive("first", CUTOFF)
+    before = rows_of(partitioned.inventory())
+    partitioned.store("store again", tables["orders"], tables["order_products"])
+    assert rows_of(partitioned.inventory()) == before
+    partitioned.archive("second", CUTOFF)
+
+    late = frame(spark, [order("late", dt.date(2021, 5, 5), seq=1)], STAGED_SCHEMA)
+    assert partitioned.merge_late_orders("late", late) == [3]
+    after = [(n, place, orders + (n == 3), *rest) for n, place, orders, *rest in before]
+    assert rows_of(partitioned.inventory()) == after
+
+
 def test_late_orders_rebuild_only_their_own_ranges(spark, partitioned, tables):
     stored_id = tables["orders"].first().id
     late = [

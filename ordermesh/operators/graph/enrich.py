@@ -3,7 +3,7 @@
 from collections import ChainMap
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermesh.frames import union_all
@@ -31,24 +31,20 @@ def grade_totals(earned: DataFrame, graph: Graph) -> DataFrame:
     )
 
 
-def with_averages(students: DataFrame, totals: DataFrame) -> DataFrame:
-    """The students with their ``grades`` and ``avg_grade``, and any other column of ``totals``.
-
-    A student without a grade keeps the average carried over from an earlier period, if any.
-    """
-    average = F.coalesce(rounded_mean("grade_total", "grades"), "carried_avg")
-    return (
-        students.join(totals, "node_id", "left")
-        .withColumn("avg_grade", average)
-        .fillna({"grades": 0})
-        .drop("grade_total")
-    )
+def average_grade() -> Column:
+    """The mean from ``grade_totals``, or without a grade the average carried over, if any."""
+    return F.coalesce(rounded_mean("grade_total", "grades"), "carried_avg")
 
 
 def student_averages(graph: Graph) -> DataFrame:
     """Every student with their number of ``grades`` and their ``avg_grade``."""
-    totals = grade_totals(graph.edges("earned"), graph).drop("edges")
-    return with_averages(graph.nodes["student"], totals)
+    return (
+        graph.nodes["student"]
+        .join(grade_totals(graph.edges("earned"), graph), "node_id", "left")
+        .withColumn("avg_grade", average_grade())
+        .fillna({"grades": 0})
+        .drop("edges", "grade_total")
+    )
 
 
 def graded_students(graph: Graph) -> DataFrame:

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from ordermesh.errors import ConstraintError
 from ordermesh.model.orders import Tables
 from ordermesh.operators.orders.hierarchies import hierarchy
-from ordermesh.operators.running_aggregate import RunningAggregate
+from ordermesh.operators.running_aggregate import RunningAggregate, hash_of
+from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Warehouse
 
 CUSTOMER_COUNTS = RunningAggregate(
     "customers_with_orders",
     keys=("customer_id", "customer_name", "segment"),
     merges={"orders_count": F.sum, "last_order_date": F.max},
+    partition=hash_of("customer_id"),
 )
 
 
@@ -41,7 +43,7 @@ def rebuild(warehouse: Warehouse, batch_id: str, orders: DataFrame, tables: Tabl
     if batch_id in warehouse.batches:
         return
     with warehouse.batch(batch_id) as batch:
-        batch.replace(CUSTOMER_COUNTS.table, count_orders(orders, tables))
+        CUSTOMER_COUNTS.start(batch, count_orders(orders, tables))
         occurrences = batch.preview(CUSTOMER_COUNTS.table).groupBy("customer_id").count()
         if repeated := occurrences.where(F.col("count") > 1).first():
             raise ConstraintError(f"customer {repeated.customer_id} is counted more than once")
@@ -49,8 +51,10 @@ def rebuild(warehouse: Warehouse, batch_id: str, orders: DataFrame, tables: Tabl
 
 def refresh(warehouse: Warehouse, batch_id: str, new_orders: DataFrame, tables: Tables) -> None:
     """Fold a batch of new orders into the aggregate, once, without reading the old orders."""
-    with warehouse.batch(batch_id) as batch:
-        CUSTOMER_COUNTS.fold(batch, count_orders(new_orders, tables))
+    if batch_id in warehouse.batches:
+        return
+    with Scratch(warehouse.spark) as scratch, warehouse.batch(batch_id) as batch:
+        CUSTOMER_COUNTS.fold(batch, count_orders(new_orders, tables), scratch)
 
 
 def catch_up(store: Warehouse) -> None:

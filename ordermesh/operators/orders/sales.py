@@ -107,11 +107,15 @@ def shipping_delay_by_mode(tables: Tables) -> DataFrame:
     return modes.join(per_month, "ship_mode_id").drop("ship_mode_id")
 
 
-def monthly_product_sales(lines: DataFrame, tables: Tables) -> DataFrame:
-    """Lines, quantity and unrounded sales of the given lines per order month and product."""
-    months = tables["orders"].select(
+def order_months(tables: Tables) -> DataFrame:
+    """Every ``order_id`` with its ``order_month``."""
+    return tables["orders"].select(
         F.col("id").alias("order_id"), F.trunc("order_date", "month").alias("order_month")
     )
+
+
+def monthly_product_sales(lines: DataFrame, months: DataFrame) -> DataFrame:
+    """Lines, quantity and unrounded sales of some lines per product and ``order_months``."""
     return (
         lines.join(months, "order_id")
         .groupBy("order_month", "product_id")

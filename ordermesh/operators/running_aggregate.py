@@ -1,49 +1,68 @@
 """A stored aggregate that takes in new rows without reading the old ones again."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Batch, Warehouse
 
+# The column by which a stored aggregate is partitioned.
+PART = "part"
+
+
+def hash_of(*keys: str, parts: int = 16) -> Callable[[], Column]:
+    """Partition by a hash of some keys. More parts spare a small update more of the table."""
+    return lambda: F.pmod(F.xxhash64(*keys), F.lit(parts))
+
 
 @dataclass(frozen=True)
 class RunningAggregate:
-    """Measures per key that can be merged in any order, such as sums, minima and maxima.
+    """A table with one current row per key, whose measures can be merged in any order.
 
-    It is fed *partial results*: frames with the keys and measures, and one row per key.
+    It is fed *partial results*: frames with the keys and some of the measures.
 
     Attributes:
         table: where the aggregate is stored.
         keys: its grouping columns.
         merges: per measure, the function that combines its partial values.
-        max_parts: how many partial results may pile up before ``add`` merges them.
+        partition: an integer expression of the keys, which decides a row's folder.
+        derived: further stored columns, as expressions of the merged measures.
     """
 
     table: str
     keys: tuple[str, ...]
     merges: Mapping[str, Callable[[str], Column]]
-    max_parts: int = 16
-
-    def add(self, batch: Batch, partial: DataFrame) -> None:
-        """Store a partial result beside the earlier ones, at a cost that follows its own size."""
-        if len(batch.warehouse.batches_of(self.table)) < self.max_parts:
-            batch.append(self.table, partial.select(*self.keys, *self.merges))
-        else:
-            self.fold(batch, partial)
-
-    def fold(self, batch: Batch, partial: DataFrame) -> None:
-        """Merge a partial result with all that is stored, leaving one row per key."""
-        merged = partial.select(*self.keys, *self.merges)
+    partition: Callable[[], Column]
+    derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+
+    def start(self, batch: Batch, totals: DataFrame) -> None:
+        """Store ``totals``, one row per key with all measures, in place of any earlier rows."""
+        batch.replace(self.table, self._for_storing(totals), partition_by=PART)
+
+    def fold(self, batch: Batch, partial: DataFrame, scratch: Scratch) -> None:
+        """Merge a partial result in. Only the partitions that it touches are read and written."""
+        changes = scratch.keep(partial)
+        touched = [part for (part,) in changes.select(self._part()).distinct().collect()]
         if self.table in batch.warehouse:
-            merged = self._merge(batch.warehouse[self.table].unionByName(merged))
-        batch.replace(self.table, merged)
+            stored = batch.warehouse[self.table].where(F.col(PART).isin(touched))
+            changes = stored.unionByName(changes, allowMissingColumns=True)
+        measures = [merge(column).alias(column) for column, merge in self.merges.items()]
+        merged = self._for_storing(changes.groupBy(*self.keys).agg(*measures))
+        batch.declare(self.table, merged.schema, partition_by=PART)
+        if touched:
+            batch.replace_partitions(self.table, merged, touched)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        """The current value: one row per key."""
-        return self._merge(warehouse[self.table])
+        """The stored rows without their partition number."""
+        return warehouse[self.table].drop(PART)
 
-    def _merge(self, parts: DataFrame) -> DataFrame:
-        measures = [merge(column).alias(column) for column, merge in self.merges.items()]
-        return parts.groupBy(*self.keys).agg(*measures)
+    def _part(self) -> Column:
+        return F.coalesce(self.partition().cast("int"), F.lit(0)).alias(PART)
+
+    def _for_storing(self, totals: DataFrame) -> DataFrame:
+        derived = [expression().alias(name) for name, expression in self.derived.items()]
+        rows = totals.select(*self.keys, *self.merges, *derived, self._part())
+        return rows.hint("rebalance", PART)

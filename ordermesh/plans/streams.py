@@ -81,7 +81,7 @@ def stream_student_average(spark: SparkSession, folder: str) -> DataFrame:
     graph = read_graph(spark, folder)
     job = partial(graph_jobs.track_student_averages, warehouse=warehouse, graph=graph)
     replay(read_dataset(spark, folder, "graph_edge_feed"), job)
-    students = graph_jobs.read_student_averages(warehouse, graph)
+    students = graph_jobs.STUDENT_AVERAGES.read(warehouse)
     return students.select("node_id", "added", "grades", "avg_grade")
 
 

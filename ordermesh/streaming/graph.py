@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ordermesh.frames import empty_frame
 from ordermesh.model.graph import EDGE_SCHEMA, Graph
 from ordermesh.operators.graph import edit, enrich
-from ordermesh.operators.running_aggregate import RunningAggregate
+from ordermesh.operators.running_aggregate import RunningAggregate, hash_of
 from ordermesh.sources.graph_store import EDGES, append_edges
 from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Batch, Warehouse
@@ -19,14 +19,19 @@ from ordermesh.streaming.sink import write_batches
 
 # Per edge that the stream has added: when it was first offered, and how often.
 EDGE_OFFERS = RunningAggregate(
-    "edge_offers", keys=("rel_type", "src", "dst"), merges={"first_seen": F.min, "offers": F.sum}
+    "edge_offers",
+    keys=("rel_type", "src", "dst"),
+    merges={"first_seen": F.min, "offers": F.sum},
+    partition=hash_of("src", "dst"),
 )
 
-# Per student: the edges that the stream has added, and the count and sum of all their grades.
-GRADE_TOTALS = RunningAggregate(
-    "grade_totals",
+# Per student: the edges that the stream has added, their average, and what it is made from.
+STUDENT_AVERAGES = RunningAggregate(
+    "student_averages",
     keys=("node_id",),
-    merges={"added": F.sum, "grades": F.sum, "grade_total": F.sum},
+    merges={"added": F.sum, "grades": F.sum, "grade_total": F.sum, "carried_avg": F.max},
+    partition=hash_of("node_id"),
+    derived={"avg_grade": enrich.average_grade},
 )
 
 _STORED_GRADES = "stored-grades"
@@ -45,37 +50,32 @@ def merge_edge_stream(feed: DataFrame, warehouse: Warehouse, graph: Graph) -> Da
         lacking = scratch.keep(edit.absent_edges(offers, graph.all_edges))
         edges = lacking.select(*EDGE_SCHEMA.names)
         append_edges(batch, edit.absent_edges(edges, _streamed_edges(warehouse)))
-        EDGE_OFFERS.add(batch, lacking)
+        EDGE_OFFERS.fold(batch, lacking, scratch)
         batch.append(edit.REFUSED, judged.where(F.isnotnull("reason")))
 
     return write_batches(feed, warehouse, "merge-edges", merge)
 
 
 def track_student_averages(feed: DataFrame, warehouse: Warehouse, graph: Graph) -> DataStreamWriter:
-    """Keep the students' stored averages current while ``earned`` edges arrive.
+    """Keep ``STUDENT_AVERAGES`` current while ``earned`` edges arrive.
 
-    An average is stored in ``GRADE_TOTALS`` as a sum and a count, to which each micro-batch adds
-    without reading the earlier grades. The first start stores those of the graph's own edges.
+    The first start stores every student's average from the graph's own edges. Its sum and count are
+    stored beside it, so a micro-batch updates it without reading the earlier grades.
     """
     with warehouse.batch(_STORED_GRADES) as batch:
-        stored = enrich.grade_totals(graph.edges("earned"), graph)
-        GRADE_TOTALS.add(batch, stored.withColumn("added", F.lit(0).cast("long")))
+        totals = enrich.grade_totals(graph.edges("earned"), graph)
+        students = graph.nodes["student"].join(totals, "node_id", "left").fillna({"grades": 0})
+        STUDENT_AVERAGES.start(batch, students.withColumn("added", F.lit(0).cast("long")))
 
     def add_grades(rows: DataFrame, batch: Batch, scratch: Scratch) -> None:
         earned = scratch.keep(_unseen_edges(rows, "earned", warehouse, graph))
         append_edges(batch, earned)
         totals = enrich.grade_totals(earned, graph)
-        GRADE_TOTALS.add(batch, totals.withColumnRenamed("edges", "added"))
+        STUDENT_AVERAGES.fold(batch, totals.withColumnRenamed("edges", "added"), scratch)
 
     return write_batches(feed, warehouse, "student-averages", add_grades)
 
 
-def read_student_averages(warehouse: Warehouse, graph: Graph) -> DataFrame:
-    """Every student with the edges ``added`` for them, their ``grades`` and their ``avg_grade``."""
-    students = enrich.with_averages(graph.nodes["student"], GRADE_TOTALS.read(warehouse))
-    return students.fillna({"added": 0})
-
-
 def track_classmates(feed: DataFrame, warehouse: Warehouse, graph: Graph) -> DataStreamWriter:
     """Store new ``attends`` edges as they arrive, with the ``classmate`` edges that they add."""
 

@@ -10,20 +10,24 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ordermesh.functions.numbers import cents
 from ordermesh.model.orders import MAX_DISCOUNT, MIN_QUANTITY, Tables
+from ordermesh.operators.layout.bucketing import bucketed_copy
 from ordermesh.operators.orders import ingest
 from ordermesh.operators.orders.customer_counts import CUSTOMER_COUNTS, count_orders
 from ordermesh.operators.orders.hierarchies import entity
 from ordermesh.operators.orders.requests import item_count
-from ordermesh.operators.orders.sales import monthly_product_sales
+from ordermesh.operators.orders.sales import monthly_product_sales, order_months
 from ordermesh.operators.running_aggregate import RunningAggregate
 from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Batch, Warehouse
 from ordermesh.streaming.sink import write_batches
 
+_SECONDS_PER_WEEK = 7 * 24 * 3600
+
 MONTH_SALES = RunningAggregate(
     "month_sales",
     keys=("order_month", "product_id"),
     merges={"lines": F.sum, "quantity": F.sum, "sales": F.sum},
+    partition=lambda: F.date_format("order_month", "yyyyMM"),
 )
 
 # The stream reports running totals, which only grow, so the greatest is the newest.
@@ -31,6 +35,7 @@ HOURLY_INTAKE = RunningAggregate(
     "hourly_intake",
     keys=("hour_start",),
     merges=dict.fromkeys(("requests", "empty_requests", "item_count", "bad_items"), F.max),
+    partition=lambda: F.unix_seconds("hour_start") / _SECONDS_PER_WEEK,
 )
 
 
@@ -57,17 +62,21 @@ def count_customer_orders(
 ) -> DataStreamWriter:
     """Keep ``CUSTOMER_COUNTS`` current while orders arrive."""
 
-    def count(rows: DataFrame, batch: Batch, _scratch: Scratch) -> None:
-        CUSTOMER_COUNTS.add(batch, count_orders(rows, tables))
+    def count(rows: DataFrame, batch: Batch, scratch: Scratch) -> None:
+        CUSTOMER_COUNTS.fold(batch, count_orders(rows, tables), scratch)
 
     return write_batches(orders, warehouse, "customer-counts", count)
 
 
 def sum_month_sales(lines: DataFrame, warehouse: Warehouse, tables: Tables) -> DataStreamWriter:
-    """Keep ``MONTH_SALES`` current while lines of stored orders arrive."""
+    """Keep ``MONTH_SALES`` current while lines of stored orders arrive.
+
+    The first start notes each order's month in a bucketed table, so only micro-batches are shuffled.
+    """
+    months = bucketed_copy(order_months(tables), "order_id", warehouse.stream_folder("order-months"))
 
-    def add(rows: DataFrame, batch: Batch, _scratch: Scratch) -> None:
-        MONTH_SALES.add(batch, monthly_product_sales(rows, tables))
+    def add(rows: DataFrame, batch: Batch, scratch: Scratch) -> None:
+        MONTH_SALES.fold(batch, monthly_product_sales(rows, months), scratch)
 
     return write_batches(lines, warehouse, "month-sales", add)
 
@@ -103,7 +112,7 @@ def monitor_intake(requests: DataFrame, warehouse: Warehouse) -> DataStreamWrite
         .select(F.col("window.start").alias("hour_start"), *HOURLY_INTAKE.merges)
     )
 
-    def store(changed_hours: DataFrame, batch: Batch, _scratch: Scratch) -> None:
-        HOURLY_INTAKE.add(batch, changed_hours)
+    def store(changed_hours: DataFrame, batch: Batch, scratch: Scratch) -> None:
+        HOURLY_INTAKE.fold(batch, changed_hours, scratch)
 
     return write_batches(hours, warehouse, "hourly-intake", store).outputMode("update")

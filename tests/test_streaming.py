@@ -18,6 +18,7 @@ from ordermesh.streaming import orders as order_jobs
 from ordermesh.streaming.replay import in_order_of, replay
 from ordermesh.streaming.sink import write_batches
 from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.made_up import DAY, NOON, edges, line, nodes, order, request, tiny_store
 from tests.support.one_by_one import PlainStore
 
 
@@ -95,3 +96,55 @@ def test_invalid_edges_of_a_stream_are_quarantined(spark, messy_folder, warehous
     replay(feed, lambda stream: graph_jobs.merge_edge_stream(stream, warehouse, graph))
     invalid = edit.judge_edges(feed, graph).where(F.isnotnull("reason"))
     assert rows_of(warehouse[edit.REFUSED]) == rows_of(invalid) != []
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "columns", "states"),
+    [
+        (
+            "stream_customers_with_orders",
+            "customers_with_orders",
+            ["customer_name", "orders_count"],
+            [[("Ada", 1)], [("Ada", 2)]],
+        ),
+        (
+            "stream_month_sales",
+            "month_sales",
+            ["order_month", "lines", "sales"],
+            [[(DAY.replace(day=1), 1, 10.0)], [(DAY.replace(day=1), 2, 20.0)]],
+        ),
+        ("stream_intake_hourly", "hourly_intake", ["requests"], [[(1,)], [(2,)]]),
+        (
+            "stream_student_average",
+            "student_averages",
+            ["node_id", "added", "avg_grade"],
+            [[(1, added, mean), (2, 0, 4.25)] for added, mean in enumerate([4.25, 2.0, 3.5])],
+        ),
+    ],
+)
+def test_the_stored_table_is_current_after_every_micro_batch(
+    spark, folder_of, monkeypatch, name, table, columns, states
+):
+    commit, seen = Batch.commit, []
+
+    def commit_and_look(batch: Batch) -> None:
+        is_new = batch.id not in batch.warehouse.batches
+        commit(batch)
+        if is_new:
+            seen.append(rows_of(batch.warehouse[table], *columns))
+
+    def row_by_row(rows, job) -> None:
+        replay(rows, job, F.monotonically_increasing_id())
+
+    monkeypatch.setattr(Batch, "commit", commit_and_look)
+    monkeypatch.setattr(streams, "replay", row_by_row)
+    grades = nodes("grade", 10, grade_value=2.0) + nodes("grade", 11, grade_value=5.0)
+    datasets = tiny_store() | {
+        "order_headers": [order(1), order(2)],
+        "order_products": [line("a", 1), line("b", 2)],
+        "order_requests": [request(1), request(2)],
+        "graph_nodes": nodes("student", 1, 2, carried_avg=4.25) + grades,
+        "graph_edge_feed": edges("earned", (1, 10), (1, 11), seen_at=NOON),
+    }
+    getattr(streams, name)(spark, folder_of(**datasets))
+    assert seen == states

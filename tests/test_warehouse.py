@@ -83,13 +83,17 @@ def test_the_root_may_hold_spaces_and_equals_signs(spark, tmp_path):
     assert warehouse.unused_folders() == []
 
 
-def test_a_running_aggregate_merges_its_parts_when_they_pile_up(spark, warehouse):
-    totals = RunningAggregate("totals", ("id",), {"n": F.sum, "last": F.max}, max_parts=2)
-    for size in range(1, 5):
-        with warehouse.batch(str(size)) as batch:
-            totals.add(batch, spark.range(size).selectExpr("id", "1L AS n", f"{size} AS last"))
-        assert len(warehouse.batches_of("totals")) <= 2
-        assert rows_of(totals.read(warehouse)) == [(key, size - key, size) for key in range(size)]
+def test_a_running_aggregate_rewrites_only_the_partitions_that_change(spark, warehouse, scratch):
+    totals = RunningAggregate("totals", ("id",), {"n": F.sum, "last": F.max}, lambda: F.col("id"))
+    files = []
+    for number, keys in enumerate([3, 1, 0]):
+        with warehouse.batch(str(number)) as batch:
+            partial = spark.range(keys).selectExpr("id", "1L AS n", f"{number} AS last")
+            totals.fold(batch, partial, scratch)
+        files.append(files_of(warehouse["totals"]))
+    assert rows_of(warehouse["totals"], "id", "n", "last") == [(0, 2, 1), (1, 1, 0), (2, 1, 0)]
+    assert {file.parent.name for file in files[0] ^ files[1]} == {"part=0"}
+    assert files[1] == files[2]
 
     before = rows_of(totals.read(warehouse))
     with warehouse.batch("compact") as batch:

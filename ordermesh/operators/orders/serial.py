@@ -1,10 +1,10 @@
 """Judging requests exactly as loading them one at a time would.
 
 An accepted request makes its customer and products known, which can rescue a later request, which
-can in turn take an order id from a still later one. Few requests take part in such chains. Those
-that do are cut by ``seq`` into blocks of bounded size, and all blocks are walked in parallel, each
-trusting what the previous pass found for earlier blocks. Every pass settles at least one more
-block, and a chain within a block costs no extra pass however long it is.
+can in turn take an order id from a still later one. Passes of joins settle every request whose fate
+hangs on no undecided one. Only long chains outlast them. Those are cut by ``seq`` into blocks of
+bounded size and walked in parallel, where a chain within a block costs no extra pass however long
+it is. Each pass hands on just the steps of the requests that are still undecided.
 """
 
 import math
@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermesh.frames import empty_frame, union_all
+from ordermesh.frames import union_all
 from ordermesh.functions.names import name_key
 from ordermesh.model.orders import Tables
 from ordermesh.operators.joins import join_aggregate
@@ -28,7 +28,12 @@ STEPS_PER_BLOCK = 200_000
 # to be known, claims an order id that must not be, and then makes its customer and products known.
 _NEEDS, _CLAIMS, _GIVES = 0, 1, 2
 _ROW = ["table_name", "key"]
-_STEP_SCHEMA = "seq long, action int, table_name string, key string"
+
+# What a pass finds for a step. A request has the highest verdict of its steps.
+_PASSES, _WAITS, _FAILS = 0, 1, 2
+
+# Once a pass of joins leaves more than this share of its steps undecided, they are walked.
+_CHAINED_SHARE = 0.75
 
 
 def serial_refusals(
@@ -38,7 +43,7 @@ def serial_refusals(
     profile = scratch.keep(validation.profile_requests(requests))
     needs = scratch.keep(validation.unmet_needs(profile, tables))
     steps = scratch.keep(_entangled_steps(requests, profile, needs, tables))
-    unmet = _settle(steps, scratch, steps_per_block).where(F.col("action") == _NEEDS)
+    unmet = _unmet_needs(steps, scratch, steps_per_block)
     return validation.decide(profile, needs.join(unmet, ["seq", "table_name"], "left_semi"), tables)
 
 
@@ -70,49 +75,85 @@ def _entangled_steps(
     )
 
 
-def _settle(steps: DataFrame, scratch: Scratch, steps_per_block: int) -> DataFrame:
-    """The steps that meet a row not yet known: unmet needs, and the steps that introduce a row."""
-    blocks = max(1, math.ceil(steps.count() / steps_per_block))
-    introduced = empty_frame(scratch.spark, "table_name string, key string, since long")
-    while True:
-        findings = scratch.keep(
-            steps.join(introduced, _ROW, "left")
-            .select("seq", "action", *_ROW, F.coalesce("since", "seq").alias("since"))
-            .repartitionByRange(blocks, "seq")
-            .sortWithinPartitions("seq", "action")
-            .mapInPandas(_block_walker(), _STEP_SCHEMA)
-        )
-        if blocks == 1:
-            return findings
-        assumed = introduced
-        introductions = findings.where(F.col("action") != _NEEDS)
-        introduced = scratch.keep(introductions.groupBy(*_ROW).agg(F.min("seq").alias("since")))
-        if introduced.subtract(assumed).union(assumed.subtract(introduced)).isEmpty():
-            return findings
+def _unmet_needs(steps: DataFrame, scratch: Scratch, steps_per_block: int) -> DataFrame:
+    """The needs for a row that no earlier accepted request gives.
+
+    An undecided step carries ``since``: the first request known to be accepted that gives its row.
+    """
+    undecided = steps.withColumn("since", F.lit(None).cast("long"))
+    size, chained, introductions = steps.count(), False, []
+    while size or not introductions:
+        blocks = math.ceil(size / steps_per_block)
+        verdicts = _walked_verdicts(undecided, blocks) if chained else _joined_verdicts(undecided)
+        judged = scratch.keep(undecided.join(verdicts, "seq"))
+        gives = (F.col("verdict") == _PASSES) & (F.col("action") != _NEEDS)
+        introductions.append(judged.where(gives))
+
+        waiting = judged.where(F.col("verdict") == _WAITS)
+        updated = join_aggregate(waiting, _first_givers(introductions[-1]), _ROW, "left")
+        undecided = updated.select(*steps.columns, F.least("since", "first").alias("since"))
+        before, size = size, waiting.count()
+        chained = chained or size > _CHAINED_SHARE * before
+
+    needs = steps.where(F.col("action") == _NEEDS)
+    given = join_aggregate(needs, _first_givers(union_all(introductions)), _ROW, "left")
+    return given.where("first IS NULL OR first >= seq")
+
+
+def _first_givers(steps: DataFrame) -> DataFrame:
+    """Per row, the ``first`` request among the steps that claims or gives it."""
+    return steps.where(F.col("action") != _NEEDS).groupBy(*_ROW).agg(F.min("seq").alias("first"))
+
+
+def _joined_verdicts(undecided: DataFrame) -> DataFrame:
+    """Each request's ``verdict``; it waits if an earlier undecided one might give one of its rows."""
+    needs = F.col("action") == _NEEDS
+    verdict = (
+        F.when(F.col("action") == _GIVES, _PASSES)
+        .when(F.expr("since < seq"), F.when(needs, _PASSES).otherwise(_FAILS))
+        .when(F.expr("first < seq"), _WAITS)
+        .otherwise(F.when(needs, _FAILS).otherwise(_PASSES))
+    )
+    steps = join_aggregate(undecided, _first_givers(undecided), _ROW, "left")
+    return steps.groupBy("seq").agg(F.max(verdict).alias("verdict"))
+
+
+def _walked_verdicts(undecided: DataFrame, blocks: int) -> DataFrame:
+    """Like ``_joined_verdicts``, but a request waits only for those of earlier blocks."""
+    return (
+        join_aggregate(undecided, _first_givers(undecided), _ROW, "left")
+        .withColumns({"known": F.expr("(since < seq) IS TRUE"), "first": F.coalesce("first", "seq")})
+        .select("seq", "action", *_ROW, "known", "first")
+        .repartitionByRange(blocks, "seq")
+        .sortWithinPartitions("seq", "action")
+        .mapInPandas(_block_walker(), "seq long, verdict int")
+        .groupBy("seq")
+        .agg(F.max("verdict").alias("verdict"))
+    )
 
 
 def _block_walker() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """The walk over one block. As a closure it reaches executors without this package."""
 
     def walk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        introduced_here = set()
-        block_start = refused = None
+        given = {_PASSES: set(), _WAITS: set()}
+        block_start = current = verdict = None
         for chunk in chunks:
-            noted = []
+            verdicts = []
             for step in chunk.itertuples():
-                if block_start is None:
-                    block_start = step.seq
+                block_start = step.seq if block_start is None else block_start
+                if step.seq != current:
+                    current, verdict = step.seq, _PASSES
                 row = (step.table_name, step.key)
-                known = step.since < block_start or row in introduced_here
-                if known:
-                    if step.action == _CLAIMS:
-                        refused = step.seq
-                elif step.action == _NEEDS:
-                    refused = step.seq
-                    noted.append(step.Index)
-                elif refused != step.seq:
-                    introduced_here.add(row)
-                    noted.append(step.Index)
-            yield chunk.loc[noted].drop(columns="since")
+                if step.action != _GIVES:
+                    known = step.known or row in given[_PASSES]
+                    if not known and (step.first < block_start or row in given[_WAITS]):
+                        verdict = max(verdict, _WAITS)
+                    elif known != (step.action == _NEEDS):
+                        verdict = _FAILS
+                if step.action != _NEEDS and verdict != _FAILS:
+                    given[verdict].add(row)
+                verdicts.append(verdict)
+            yield chunk[["seq"]].assign(verdict=verdicts)
 
     return walk

@@ -1,6 +1,7 @@
 import pytest
 
 from ordermesh.model.orders import REQUEST_SCHEMA
+from ordermesh.operators.orders import serial
 from ordermesh.operators.orders.serial import serial_refusals
 from ordermesh.operators.orders.validation import REASONS, refusals
 from ordermesh.plans.ingestion import ingest_serial_verdicts
@@ -78,14 +79,28 @@ def test_serial_verdicts_equal_a_plain_loop(
     assert dict.fromkeys(expected, "accepted") | dict(rows_of(found)) == expected
 
 
-def test_serial_verdicts_on_the_sample(spark, large_sample):
+@pytest.fixture
+def walked(monkeypatch) -> list[int]:
+    """How many steps each pass walks in Python."""
+    walk, sizes = serial._walked_verdicts, []
+
+    def counting(undecided, blocks):
+        sizes.append(undecided.count())
+        return walk(undecided, blocks)
+
+    monkeypatch.setattr(serial, "_walked_verdicts", counting)
+    return sizes
+
+
+def test_serial_verdicts_on_the_sample(spark, large_sample, walked):
     rows = read_folder(large_sample)
     expected = PlainStore(rows).load(rows["order_requests"], serial=True)
     assert dict(rows_of(ingest_serial_verdicts(spark, large_sample))) == expected
+    assert walked == []
 
 
 @pytest.mark.parametrize("steps_per_block", [500, 100_000])
-def test_a_long_chain_holds_up_to_its_broken_link(spark, scratch, tables, steps_per_block):
+def test_a_long_chain_holds_up_to_its_broken_link(spark, scratch, tables, walked, steps_per_block):
     def link(seq: int) -> dict:
         needed = on_two_shelves(f"Part {seq - 1}") if seq else []
         return request(seq, items=[*needed, item(product_name=f"Part {seq}")], order_id=uid(seq))
@@ -95,3 +110,4 @@ def test_a_long_chain_holds_up_to_its_broken_link(spark, scratch, tables, steps_
     found = serial_refusals(frame(spark, chain, REQUEST_SCHEMA), tables, scratch, steps_per_block)
     conflicts = [(seq, "product_conflict") for seq in range(551, 600)]
     assert rows_of(found) == [(550, "duplicate_order"), *conflicts]
+    assert walked and walked == sorted(set(walked), reverse=True)

@@ -1,6 +1,7 @@
 """Creating nodes and edges in bulk. Every random value follows from a seed and the row's ids."""
 
 import datetime as dt
+import json
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from ordermesh.functions.draws import choice, date_between, integer_between, uniform
 from ordermesh.model.graph import GRADES
 from ordermesh.operators.numbering import number_rows
-from ordermesh.operators.pairs import pairs_where
 from ordermesh.sources.scratch import Scratch
 
+# Edges are sampled between any number of nodes and at most so many others.
+MAX_SMALL_SIDE = 100_000
+
 # Turns a uniform draw from [0, 1) into a property value.
 Distribution = Callable[[Column], Column]
 
@@ -84,12 +87,19 @@ def sample_edges(sources: DataFrame, targets: DataFrame, p: float | Column, seed
     """Keep each pair of nodes, independently and with probability ``p``, as ``src`` and ``dst``.
 
     A pair's fate depends on the seed and its two ids alone. ``p`` may refer to ``src`` and ``dst``.
+    The ids of the small side go to every task, and the other side is read once and never shuffled.
+
+    Raises:
+        ValueError: if both sides have more than ``MAX_SMALL_SIDE`` nodes.
     """
-    return pairs_where(
-        sources.selectExpr("node_id AS src"),
-        targets.selectExpr("node_id AS dst"),
-        uniform(seed, "keep", "src", "dst") < p,
-    )
+    src, dst = sources.selectExpr("node_id AS src"), targets.selectExpr("node_id AS dst")
+    for large, small in [(src, dst), (dst, src)]:
+        ids = [node_id for (node_id,) in small.take(MAX_SMALL_SIDE + 1)]
+        if len(ids) <= MAX_SMALL_SIDE:
+            partners = F.explode(F.from_json(F.lit(json.dumps(ids)), "array<long>"))
+            pairs = large.select("*", partners.alias(*small.columns)).select("src", "dst")
+            return pairs.where(uniform(seed, "keep", "src", "dst") < p)
+    raise ValueError(f"one side of a sample of all pairs must have at most {MAX_SMALL_SIDE} nodes")
 
 
 def sample_edges_jittered(

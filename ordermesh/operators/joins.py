@@ -34,3 +34,8 @@ def present_keys(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     its place, the table is only scanned for as long as the batch is small enough to broadcast.
     """
     return stored.select(*keys).join(offered.select(*keys).distinct(), list(keys))
+
+
+def absent_rows(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose keys a large stored table lacks, by way of ``present_keys``."""
+    return join_aggregate(offered, present_keys(offered, stored, keys), keys, "left_anti")

@@ -20,7 +20,7 @@ from ordermesh.model.orders import (
     TEXT_WIDTH,
     Tables,
 )
-from ordermesh.operators.joins import join_aggregate, present_keys
+from ordermesh.operators.joins import absent_rows, join_aggregate, present_keys
 from ordermesh.operators.orders.hierarchies import orders_of
 from ordermesh.operators.orders.requests import item_count
 
@@ -150,7 +150,7 @@ def references(staged: DataFrame) -> DataFrame:
 def references_beyond_store(staged: DataFrame, tables: Tables) -> DataFrame:
     """Those ``references`` that no stored row satisfies."""
     parents = {parent for table in TABLES.values() for parent in table.references.values()}
-    return references(staged).join(stored_ids(tables, sorted(parents)), ROW_KEY, "left_anti")
+    return absent_rows(references(staged), stored_ids(tables, sorted(parents)), ROW_KEY)
 
 
 def dangling_references(staged: DataFrame, tables: Tables) -> DataFrame:

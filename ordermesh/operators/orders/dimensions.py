@@ -122,7 +122,7 @@ def resolve_names(
     """
     levels = {level.table: level for dimension in dimensions for level in dimension.levels}
     spelling = F.struct("name", "parent_key", "postal_code")
-    mentioned = (
+    mentioned = scratch.keep(
         union_all(_mentions(requests, dimension) for dimension in dimensions)
         .groupBy("table_name", "key")
         .agg(
@@ -131,6 +131,8 @@ def resolve_names(
         )
     )
     stored = union_all(_stored_keys(tables, level) for level in levels.values())
+    # An inner join can broadcast a small batch, so the stored names are only scanned.
+    stored = stored.join(mentioned.select("table_name", "key"), ["table_name", "key"])
     new_id = stable_uuid("dimension", F.col("table_name"), F.col("key"))
     rows = scratch.keep(
         mentioned.join(stored, ["table_name", "key"], "left").select(

@@ -72,14 +72,13 @@ def prepare_batch(
     judge = serial.serial_refusals if options.serial else validation.refusals
     known = tables if options.known is None else options.known
     judged_by = ChainMap({"orders": tables["orders"]}, known)
-    judged = scratch.keep(requests.join(judge(requests, judged_by, scratch), "seq", "left"))
-    refused = judged.where(F.isnotnull("reason"))
-    if options.strict and (first := refused.select("seq", "reason").orderBy("seq").first()):
+    refusals = scratch.keep(judge(requests, judged_by, scratch))
+    if options.strict and (first := refusals.orderBy("seq").first()):
         raise ConstraintError(f"request {first.seq} is refused: {first.reason}")
 
-    accepted = dimensions.with_generated_ids(judged.where(F.isnull("reason")), batch_id)
+    accepted = dimensions.with_generated_ids(requests.join(refusals, "seq", "left_anti"), batch_id)
     receipts = accepted.select("seq", "order_id", item_count().alias("lines"))
-    records = {ACCEPTED: receipts, REFUSED: refused}
+    records = {ACCEPTED: receipts, REFUSED: requests.join(refusals, "seq")}
     return normalize(accepted, tables, scratch, options.scope_geography) | records
 
 

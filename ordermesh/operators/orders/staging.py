@@ -12,7 +12,7 @@ from ordermesh.frames import empty_frame, union_all
 from ordermesh.functions.names import name_key
 from ordermesh.functions.rules import first_that_applies
 from ordermesh.model.orders import TABLES, Tables
-from ordermesh.operators.joins import present_keys
+from ordermesh.operators.joins import absent_rows, present_keys
 from ordermesh.operators.orders import constraints
 from ordermesh.operators.orders.constraints import ROW_KEY
 from ordermesh.sources.order_store import append_rows
@@ -97,7 +97,7 @@ def _ids_beyond_store(staged: DataFrame, faultless: DataFrame, tables: Tables) -
         ],
         fill_missing=True,
     ).select("seq", "child_table", *ROW_KEY, "is_reference")
-    return mentioned.join(constraints.stored_ids(tables), ROW_KEY, "left_anti")
+    return absent_rows(mentioned, constraints.stored_ids(tables), ROW_KEY)
 
 
 def _with_free_product_names(holders: DataFrame, staged: DataFrame, tables: Tables) -> DataFrame:

@@ -18,7 +18,7 @@ from ordermesh.model.orders import (
     TEXT_WIDTH,
     Tables,
 )
-from ordermesh.operators.joins import join_aggregate, present_keys
+from ordermesh.operators.joins import absent_rows, present_keys
 from ordermesh.operators.orders.hierarchies import orders_of
 from ordermesh.operators.orders.requests import item_count
 from ordermesh.sources.scratch import Scratch
@@ -112,8 +112,7 @@ def unmet_needs(profile: DataFrame, tables: Tables) -> DataFrame:
     """
 
     def absent(table: str, needs: DataFrame, stored_key: Column) -> DataFrame:
-        known = present_keys(needs, tables[table].select(stored_key.alias("key")), ["key"])
-        unmet = join_aggregate(needs, known, "key", "left_anti")
+        unmet = absent_rows(needs, tables[table].select(stored_key.alias("key")), ["key"])
         return unmet.withColumn("table_name", F.lit(table))
 
     customers = profile.where(F.col("new_customer_fault").isNotNull()).select(

@@ -6,8 +6,6 @@ cut into blocks, and every two blocks meet in a tile of their own. A tile is an
 tiles spread over the cluster, each yields about ``block_size`` squared rows, and no pair is lost.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,20 +98,6 @@ def shared_group_counts(memberships: DataFrame, block_size: int = BLOCK_SIZE) ->
     return of_most.unionByName(counted(lists.where(is_busy))) if busiest else of_most
 
 
-def pairs_where(
-    left: DataFrame, right: DataFrame, keep: Column, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """The pairs of a left and a right row for which ``keep`` holds, decided tile by tile.
-
-    Neither side is broadcast, and a pair that is not kept never leaves its task.
-    """
-    left_blocks, right_blocks = (
-        F.lit(max(1, math.ceil(side.count() / block_size))) for side in (left, right)
-    )
-    joined = _spread_join(*_tiles(left, right, left_blocks, right_blocks), _TILE)
-    return joined.where(keep).drop(*_TILE)
-
-
 def _tiles(
     left: DataFrame, right: DataFrame, left_blocks: Column, right_blocks: Column
 ) -> tuple[DataFrame, DataFrame]:

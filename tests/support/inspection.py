@@ -14,6 +14,21 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_scans(frame: DataFrame) -> list[str]:
+    """Run the frame, and return the paths of the scans that are exchanged before any join."""
+    exchanged, above = [], []
+    for row in executed_plan(frame).splitlines():
+        node = row.lstrip(" :+-")
+        depth = len(row) - len(node)
+        above = [(level, name) for level, name in above if level < depth]
+        if "FileScan" in node:
+            if above and "Exchange" in above[-1][1]:
+                exchanged.append(node.partition("Location:")[2].partition("]")[0])
+        elif "Join" in node or "Exchange" in node:
+            above.append((depth, node))
+    return exchanged
+
+
 def local_path(url: str) -> Path:
     return Path(unquote(urlparse(url).path))
 

@@ -13,6 +13,7 @@ from ordermesh.errors import OrderMeshError
 from ordermesh.model.orders import REQUEST_SCHEMA
 from ordermesh.operators.graph import edit, structure
 from ordermesh.operators.layout import clustering
+from ordermesh.operators.layout.date_partitions import PartitionedOrders
 from ordermesh.operators.orders import constraints, daily_load, staging
 from ordermesh.operators.orders.ingest import IngestOptions
 from ordermesh.plans.catalog import PLANS
@@ -53,11 +54,13 @@ def _list(_arguments: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    """Run a plan on an input folder, and show or write its result."""
+    """Run a plan on an input folder, a store or a graph, and show or write its result."""
     if arguments.plan not in PLANS:
         raise OrderMeshError(f"there is no plan {arguments.plan!r}; see the command 'list'")
     plan = PLANS[arguments.plan]
     parameters = dict(_parameter(plan, setting) for setting in arguments.set)
+    if "as_of" in inspect.signature(plan).parameters:
+        parameters.setdefault("as_of", dt.date.today())
     result = plan(build_session(), arguments.folder, **parameters)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -75,6 +78,7 @@ def _load(arguments: argparse.Namespace) -> None:
         arguments.report_date,
         IngestOptions(arguments.scope_geography, arguments.serial, arguments.strict),
     )
+    PartitionedOrders(_existing(arguments.store)).catch_up()
     _show(overview)
 
 
@@ -83,8 +87,9 @@ def _load_inbox(arguments: argparse.Namespace) -> None:
     spark = build_session()
     requests = read_inbox(spark, arguments.inbox, REQUEST_SCHEMA)
     options = IngestOptions(arguments.scope_geography, arguments.serial, arguments.strict)
-    writer = ingest_stream(requests, create_store(spark, arguments.store), options)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    store = create_store(spark, arguments.store)
+    ingest_stream(requests, store, options).trigger(availableNow=True).start().awaitTermination()
+    PartitionedOrders(store).catch_up()
 
 
 def _append(arguments: argparse.Namespace) -> None:
@@ -93,6 +98,7 @@ def _append(arguments: argparse.Namespace) -> None:
     store = fill_store(spark, arguments.folder, arguments.store)
     staged = read_dataset(spark, arguments.folder, "staged_rows", verify=True)
     staging.append_staged(store, arguments.batch_id, staged)
+    PartitionedOrders(store).catch_up()
     _show(store.read(staging.OUTCOMES, arguments.batch_id).groupBy("outcome").count())
 
 

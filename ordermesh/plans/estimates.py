@@ -8,7 +8,7 @@ from ordermesh.operators.graph import university
 from ordermesh.operators.learning import book_suggestions, customer_groups, exam_risk, profit
 from ordermesh.operators.orders import estimates
 from ordermesh.sources.inputs import read_graph, read_order_tables
-from ordermesh.sources.scratch import Scratch
+from ordermesh.sources.scratch import Scratch, save_result
 
 
 def approx_lecturer_reach(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +37,10 @@ def learn_missing_profit(
     spark: SparkSession, folder: str, train_before: dt.date = dt.date(2025, 1, 1)
 ) -> DataFrame:
     """Learn line profit from past orders; predict it for recent lines and where it is missing."""
-    return profit.estimate_profits(read_order_tables(spark, folder), train_before, Scratch(spark))
+    with Scratch(spark) as scratch:
+        return save_result(
+            profit.estimate_profits(read_order_tables(spark, folder), train_before, scratch)
+        )
 
 
 def learn_customer_clusters(
@@ -45,16 +48,21 @@ def learn_customer_clusters(
 ) -> DataFrame:
     """Group customers by recency, frequency and spending."""
     tables = read_order_tables(spark, folder)
-    return customer_groups.customer_clusters(tables, as_of, Scratch(spark), clusters)
+    with Scratch(spark) as scratch:
+        return save_result(customer_groups.customer_clusters(tables, as_of, scratch, clusters))
 
 
 def learn_failing_grades(
     spark: SparkSession, folder: str, train_before: dt.date = dt.date(2025, 6, 24)
 ) -> DataFrame:
     """Learn from earlier exams how likely each later result is to be a fail."""
-    return exam_risk.fail_probabilities(read_graph(spark, folder), train_before, Scratch(spark))
+    with Scratch(spark) as scratch:
+        return save_result(
+            exam_risk.fail_probabilities(read_graph(spark, folder), train_before, scratch)
+        )
 
 
 def learn_book_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Learn from past loans which unread books to suggest to each reader."""
-    return book_suggestions.suggest_books(read_graph(spark, folder), Scratch(spark), k)
+    with Scratch(spark) as scratch:
+        return save_result(book_suggestions.suggest_books(read_graph(spark, folder), scratch, k))

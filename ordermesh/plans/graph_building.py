@@ -9,7 +9,7 @@ from ordermesh.operators.graph import edit, enrich, generate
 from ordermesh.operators.graph.structure import census
 from ordermesh.sources.graph_store import EDGES, append_edges, load_graph, node_table, save_graph
 from ordermesh.sources.inputs import read_dataset, read_graph
-from ordermesh.sources.scratch import Scratch, new_folder
+from ordermesh.sources.scratch import Scratch, new_folder, save_result
 from ordermesh.sources.warehouse import Warehouse
 
 SEED = 42
@@ -98,7 +98,10 @@ def graph_nodes_from_list(spark: SparkSession, folder: str) -> DataFrame:
         return {"name": item["product_name"], "category_path": path}
 
     requests = read_dataset(spark, folder, "order_requests")
-    return generate.nodes_from_list(requests, "items", ["seq"], properties, Scratch(spark))
+    with Scratch(spark) as scratch:
+        return save_result(
+            generate.nodes_from_list(requests, "items", ["seq"], properties, scratch)
+        )
 
 
 def graph_sample_edges(

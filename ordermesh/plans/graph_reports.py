@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermesh.operators.graph import circles, library, pagerank, structure, university
 from ordermesh.sources.inputs import read_graph
-from ordermesh.sources.scratch import Scratch
+from ordermesh.sources.scratch import Scratch, save_result
 
 PROGRAMME = "Informatics"
 
@@ -21,12 +21,14 @@ def graph_top_students(spark: SparkSession, folder: str, k: int = 10) -> DataFra
 
 def graph_programme_ranking(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
     """The best students of every programme and year of study."""
-    return university.programme_ranking(read_graph(spark, folder), Scratch(spark), places)
+    with Scratch(spark) as scratch:
+        return save_result(university.programme_ranking(read_graph(spark, folder), scratch, places))
 
 
 def graph_lecturer_reach(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The lecturers who teach the most different students."""
-    return university.lecturer_reach(read_graph(spark, folder), Scratch(spark), k)
+    with Scratch(spark) as scratch:
+        return save_result(university.lecturer_reach(read_graph(spark, folder), scratch, k))
 
 
 def graph_enrolment_union(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +55,8 @@ def graph_book_activity_union(spark: SparkSession, folder: str) -> DataFrame:
 
 def graph_book_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Each book's stock beside its loans and the students whose courses recommend it."""
-    return library.book_demand(read_graph(spark, folder), Scratch(spark))
+    with Scratch(spark) as scratch:
+        return save_result(library.book_demand(read_graph(spark, folder), scratch))
 
 
 def graph_reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,21 +81,27 @@ def graph_edge_density(spark: SparkSession, folder: str) -> DataFrame:
 
 def classmate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The circles of students connected by chains of shared class groups."""
-    return circles.classmate_components(read_graph(spark, folder), Scratch(spark))
+    with Scratch(spark) as scratch:
+        return save_result(circles.classmate_components(read_graph(spark, folder), scratch))
 
 
 def classmate_distance(spark: SparkSession, folder: str, programme: str = PROGRAMME) -> DataFrame:
     """How many classmate links separate each student from the students of one programme."""
     graph = read_graph(spark, folder)
     sources = library.programme_students(graph, programme)
-    return circles.classmate_distances(graph, sources, Scratch(spark))
+    with Scratch(spark) as scratch:
+        return save_result(circles.classmate_distances(graph, sources, scratch))
 
 
 def classmate_communities(spark: SparkSession, folder: str, passes: int = 5) -> DataFrame:
     """Study communities among classmates, found by label propagation."""
-    return circles.classmate_communities(read_graph(spark, folder), Scratch(spark), passes)
+    with Scratch(spark) as scratch:
+        return save_result(
+            circles.classmate_communities(read_graph(spark, folder), scratch, passes)
+        )
 
 
 def book_pagerank(spark: SparkSession, folder: str, passes: int = 20) -> DataFrame:
     """Each book's influence in the network of readers, authors and courses."""
-    return pagerank.book_pagerank(read_graph(spark, folder), Scratch(spark), passes)
+    with Scratch(spark) as scratch:
+        return save_result(pagerank.book_pagerank(read_graph(spark, folder), scratch, passes))

@@ -11,7 +11,7 @@ from ordermesh.operators.orders.hierarchies import entity, hierarchy
 from ordermesh.operators.orders.requests import flatten_items, nest_orders, overridden_values
 from ordermesh.sources import order_store
 from ordermesh.sources.inputs import read_dataset, read_order_tables
-from ordermesh.sources.scratch import Scratch, new_folder
+from ordermesh.sources.scratch import Scratch, new_folder, save_result
 from ordermesh.sources.warehouse import Warehouse
 
 _BATCH = "requests"
@@ -79,7 +79,9 @@ def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_serial_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of every request if they were loaded one at a time."""
     requests = read_dataset(spark, folder, "order_requests")
-    refusals = serial.serial_refusals(requests, read_order_tables(spark, folder), Scratch(spark))
+    tables = read_order_tables(spark, folder)
+    with Scratch(spark) as scratch:
+        refusals = save_result(serial.serial_refusals(requests, tables, scratch))
     return requests.join(refusals, "seq", "left").select(
         "seq", F.coalesce("reason", F.lit("accepted")).alias("outcome")
     )

@@ -16,7 +16,7 @@ from ordermesh.operators.orders.hierarchies import entity, hierarchy, lines_of,
 from ordermesh.operators.orders.requests import flatten_items
 from ordermesh.sources.inputs import read_dataset, read_order_tables
 from ordermesh.sources.order_store import append_rows, create_store
-from ordermesh.sources.scratch import Scratch, new_folder
+from ordermesh.sources.scratch import Scratch, new_folder, save_result
 
 
 def stored_table(spark: SparkSession, folder: str, table: str = "orders") -> DataFrame:
@@ -118,8 +118,9 @@ def requested_ship_modes(spark: SparkSession, folder: str) -> DataFrame:
     """Each request's stored ship mode id: null if the name is unknown, an error if ambiguous."""
     requests = read_dataset(spark, folder, "order_requests")
     tables = read_order_tables(spark, folder)
-    names = dimensions.resolve_names(requests, tables, [dimensions.SHIP_MODES], Scratch(spark))
-    stored = names.rows.where("NOT is_new").selectExpr("key", "id AS ship_mode_id")
+    with Scratch(spark) as scratch:
+        names = dimensions.resolve_names(requests, tables, [dimensions.SHIP_MODES], scratch)
+        stored = save_result(names.rows.where("NOT is_new").selectExpr("key", "id AS ship_mode_id"))
     return (
         requests.withColumn("key", dimensions.SHIP_MODES.key())
         .join(stored, "key", "left")

@@ -5,10 +5,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermesh.functions.dates import Period
+from ordermesh.operators.layout.date_partitions import PartitionedOrders
 from ordermesh.operators.orders import baskets, customer_counts, reports, sales
 from ordermesh.operators.orders.customer_counts import CUSTOMER_COUNTS
 from ordermesh.sources.inputs import read_dataset, read_order_tables
-from ordermesh.sources.scratch import Scratch
+from ordermesh.sources.scratch import Scratch, save_result
 from ordermesh.sources.warehouse import Warehouse
 
 
@@ -42,8 +44,14 @@ def latest_orders_per_customer(
 def month_orders(
     spark: SparkSession, folder: str, as_of: dt.date = dt.date(2024, 12, 15)
 ) -> DataFrame:
-    """The order lines of the calendar month that contains a given day."""
-    return reports.month_orders(read_order_tables(spark, folder), as_of)
+    """The order lines of the calendar month that contains a given day.
+
+    Of a store that keeps its orders by date range, only that month's range is read.
+    """
+    tables, by_date = read_order_tables(spark, folder), PartitionedOrders(Warehouse(spark, folder))
+    if by_date.is_current():
+        tables = by_date.tables_for(Period.month_of(as_of), tables)
+    return reports.month_orders(tables, as_of)
 
 
 def customers_with_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +59,7 @@ def customers_with_orders(spark: SparkSession, folder: str) -> DataFrame:
     tables = read_order_tables(spark, folder)
     warehouse = Warehouse.in_shared_folder(spark, "customer-counts")
     customer_counts.rebuild(warehouse, "all-orders", tables["orders"], tables)
-    return warehouse[CUSTOMER_COUNTS.table].drop("last_order_date")
+    return CUSTOMER_COUNTS.read(warehouse).drop("last_order_date")
 
 
 def customers_with_orders_refresh(
@@ -95,4 +103,5 @@ def shipping_delay_by_mode(spark: SparkSession, folder: str) -> DataFrame:
 def product_pair_rules(spark: SparkSession, folder: str, min_orders: int = 3) -> DataFrame:
     """Products that are bought together, with confidence and lift."""
     lines = read_dataset(spark, folder, "order_products")
-    return baskets.product_pair_rules(lines, Scratch(spark), min_orders)
+    with Scratch(spark) as scratch:
+        return save_result(baskets.product_pair_rules(lines, scratch, min_orders))

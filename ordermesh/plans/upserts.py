@@ -11,7 +11,7 @@ from ordermesh.operators.orders.dimensions import Dimension
 from ordermesh.operators.orders.hierarchies import entity, hierarchy
 from ordermesh.sources.inputs import read_dataset
 from ordermesh.sources.order_store import fill_store
-from ordermesh.sources.scratch import Scratch, new_folder
+from ordermesh.sources.scratch import Scratch, new_folder, save_result
 
 _BATCH = "requests"
 
@@ -64,7 +64,8 @@ def customer_get_or_create(spark: SparkSession, folder: str) -> DataFrame:
     """Add the customers that requests introduce, and tell which request created each."""
     store = fill_store(spark, folder, new_folder(spark, "store").root, ["segments", "customers"])
     requests = read_dataset(spark, folder, "order_requests", verify=True)
-    added = dimensions.upsert_customers(store, _BATCH, requests, Scratch(spark))
+    with Scratch(spark) as scratch:
+        added = save_result(dimensions.upsert_customers(store, _BATCH, requests, scratch))
     origins = added.select("id", "first_seq").join(
         requests.selectExpr("seq AS first_seq", "customer_id AS supplied_id"), "first_seq"
     )
@@ -84,16 +85,15 @@ class _Upsert:
         tables = [level.table for dimension in offered for level in dimension.levels]
         requests = read_dataset(spark, folder, "order_requests", verify=True)
         self._store = fill_store(spark, folder, new_folder(spark, "store").root, tables)
-        self._names = dimensions.upsert_dimensions(
-            self._store, _BATCH, requests, offered, Scratch(spark)
-        )
+        with Scratch(spark) as scratch:
+            names = dimensions.upsert_dimensions(self._store, _BATCH, requests, offered, scratch)
+            self._usage = save_result(names.rows.select("table_name", "id", "is_new", "mentions"))
 
     def rows(self, *levels: Dimension) -> DataFrame:
         """The written rows, with their ancestors' names, ``is_new`` and their ``mentions``."""
-        usage = self._names.rows.select("table_name", "id", "is_new", "mentions")
         return (
             union_all(map(self._with_ancestors, levels), fill_missing=True)
-            .join(usage, ["table_name", "id"], "left")
+            .join(self._usage, ["table_name", "id"], "left")
             .fillna({"is_new": False, "mentions": 0})
         )
 

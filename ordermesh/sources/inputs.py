@@ -1,4 +1,7 @@
-"""Readers for an input folder, which holds each dataset as ``<name>.parquet``."""
+"""Readers for an input folder, which holds each dataset as ``<name>.parquet``.
+
+The root of a loaded order store or of a built graph serves as an input folder for what it holds.
+"""
 
 from functools import partial
 
@@ -9,6 +12,8 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from ordermesh.frames import LazyFrames, conform
 from ordermesh.model.graph import EDGE_FEED_SCHEMA, EDGE_SCHEMA, LABELS, PROPERTIES, Graph
 from ordermesh.model.orders import REQUEST_SCHEMA, STAGED_SCHEMA, TABLES, Tables
+from ordermesh.sources.graph_store import EDGES, load_graph
+from ordermesh.sources.warehouse import Warehouse
 
 _LOOKUP_SCHEMA = (
     StructType()
@@ -85,6 +90,13 @@ def read_dataset(spark: SparkSession, folder: str, name: str, verify: bool = Fal
     Spark reads a column that the files lack as nulls. Jobs that store what they read therefore
     pass ``verify``, which raises ``SchemaMismatchError`` if the files differ from the declaration.
     """
+    for table, dataset in OWN_DATASETS.items():
+        if dataset == name and table in (store := Warehouse(spark, folder)):
+            return store[table]
+    return _read_files(spark, folder, name, verify)
+
+
+def _read_files(spark: SparkSession, folder: str, name: str, verify: bool) -> DataFrame:
     path = dataset_path(folder, name)
     if verify:
         return conform(spark.read.parquet(path), DATASETS[name], name)
@@ -93,7 +105,9 @@ def read_dataset(spark: SparkSession, folder: str, name: str, verify: bool = Fal
 
 def read_order_tables(spark: SparkSession, folder: str, verify: bool = False) -> Tables:
     """The twelve model tables out of the six datasets that hold them."""
-    datasets = LazyFrames(DATASETS, partial(read_dataset, spark, folder, verify=verify))
+    if "orders" in (store := Warehouse(spark, folder)):
+        return LazyFrames(TABLES, store.read)
+    datasets = LazyFrames(DATASETS, partial(_read_files, spark, folder, verify=verify))
 
     def model_table(name: str) -> DataFrame:
         if name in OWN_DATASETS:
@@ -105,6 +119,8 @@ def read_order_tables(spark: SparkSession, folder: str, verify: bool = False) ->
 
 def read_graph(spark: SparkSession, folder: str, verify: bool = False) -> Graph:
     """The graph out of its raw nodes, units and edges. Each label keeps only its own properties."""
+    if EDGES in (built := Warehouse(spark, folder)):
+        return load_graph(built)
     nodes, units, edges = (
         read_dataset(spark, folder, name, verify)
         for name in ("graph_nodes", "graph_units", "graph_edges")

@@ -1,3 +1,4 @@
+import datetime as dt
 import shutil
 
 import pytest
@@ -7,7 +8,7 @@ from ordermesh.plans.catalog import PLANS
 from ordermesh.sources.order_store import fill_store
 from ordermesh.sources.warehouse import Warehouse
 from tests.support.compare import rows_of
-from tests.support.made_up import NOON, edges, line, lookup, nodes, request, tiny_store
+from tests.support.made_up import NOON, edges, line, lookup, nodes, order, request, tiny_store, uid
 
 
 @pytest.fixture
@@ -59,6 +60,19 @@ def test_a_store_is_loaded_appended_to_compacted_and_audited(run, spark, folder_
     assert rows_of(Warehouse(spark, str(store))["markets"], "name") == [("North",), ("South",)]
 
 
+def test_this_months_report_finds_a_loaded_order_in_its_range(run, spark, folder_of, tmp_path):
+    old = {"order_headers": [order("stored order", dt.date(2019, 5, 5))]}
+    today = request(1, order_date=dt.date.today(), order_id=uid("today"))
+    store, output = tmp_path / "store", tmp_path / "result"
+    run("load", folder_of(**tiny_store() | old, order_requests=[today]), store, "monday")
+
+    # The other orders and lines are spoiled on purpose: reading any of them would fail.
+    for pattern in ("order*/*/*.parquet", "live/*/*/range_id=1/*.parquet"):
+        assert [file.write_bytes(b"not Parquet") for file in store.glob(pattern)]
+    run("run", "month_orders", store, "--output", output)
+    assert rows_of(spark.read.parquet(str(output)), "order_id") == [(uid("today"),)]
+
+
 def test_the_audit_fails_on_a_broken_store(run, spark, folder_of, tmp_path):
     folder = folder_of(**tiny_store() | {"order_products": [line("stray", "no such order")]})
     fill_store(spark, folder, str(tmp_path))
@@ -74,11 +88,17 @@ def test_each_inbox_file_is_loaded_once(run, spark, folder_of, tmp_path):
     assert Warehouse(spark, str(store))["orders"].count() == 1
 
 
-def test_a_graph_is_built_and_fed(run, spark, folder_of, tmp_path):
+def test_a_rebuilt_graph_takes_the_same_feed_again(run, spark, folder_of, tmp_path):
     folder = folder_of(
         graph_nodes=nodes("student", 1) + nodes("book", 2),
         graph_edge_feed=edges("borrowed", (1, 2), (2, 1), seen_at=NOON),
     )
-    run("build-graph", folder, tmp_path)
-    run("merge-edges", folder, tmp_path, "feed")
-    assert rows_of(Warehouse(spark, str(tmp_path))["edges"]) == [(1, 2, "borrowed")]
+    for _generation in range(2):
+        run("build-graph", folder, tmp_path)
+        assert "quarantine/edges" not in Warehouse(spark, str(tmp_path))
+        run("merge-edges", folder, tmp_path, "feed")
+        graph = Warehouse(spark, str(tmp_path))
+        assert rows_of(graph["edges"]) == [(1, 2, "borrowed")]
+        assert rows_of(graph["quarantine/edges"], "src", "dst") == [(2, 1)]
+    assert "quarantine/edges" in run("unused", tmp_path)
+    assert rows_of(PLANS["loans_by_book"](spark, str(tmp_path))) == [(2, 1)]

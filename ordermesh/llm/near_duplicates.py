@@ -12,7 +12,6 @@ and all of those are examined, so no link between groups is lost.
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import pairwise
 from operator import and_
 
 import numpy as np
@@ -93,13 +92,8 @@ def _labelled_members(
     members, shared = shingle_sets(docs, width, scratch)
     sets = scratch.keep(
         shared.join(members.groupBy("set_id").agg(F.max("size").alias("size")), "set_id")
-        .select(
-            "set_id",
-            "size",
-            F.flatten("parts.shingles").alias("shingles"),
-            F.flatten("parts.frequencies").alias("frequencies"),
-        )
-        .where(F.size("shingles").cast("long") * 100 >= percent * F.col("size"))
+        .where(F.size("shared").cast("long") * 100 >= percent * F.col("size"))
+        .select("set_id", "size", "shared.shingle", "shared.frequency")
         .mapInArrow(partial(_with_prefixes, percent, orders), from_arrow_schema(_SET_SCHEMA))
     )
     postings = sets.selectExpr(
@@ -129,15 +123,12 @@ def _with_prefixes(
     within a class by a hash of their own.
     """
     for batch in batches:
-        all_shingles = batch["shingles"].values.to_numpy()
-        all_frequencies = batch["frequencies"].values.to_numpy()
-        bounds = pairwise(batch["shingles"].offsets.to_pylist())
         rows = batch.select(["set_id", "size"]).to_pylist()
-        for row, (start, stop) in zip(rows, bounds):
-            shared, firsts = np.unique(all_shingles[start:stop], return_index=True)
-            commonness = np.log2(all_frequencies[start:stop][firsts])
+        for row, shingles, frequencies in zip(rows, batch["shingle"], batch["frequency"]):
+            shared, places = np.unique(shingles.values.to_numpy(), return_index=True)
+            commonness = np.log2(frequencies.values.to_numpy()[places])
             least_overlap = -(-percent * row["size"] // 100)
-            length = max(0, len(shared) - least_overlap + 1)
+            length = len(shared) - least_overlap + 1
             rankings = [(shared, commonness)] + [
                 (arrays.mix(shared.view(np.uint64) + order), commonness // 4**order)
                 for order in range(1, orders)
@@ -193,11 +184,11 @@ def _other_candidates(postings: DataFrame, percent: int, scratch: Scratch) -> Da
     smaller = (
         rivals.withColumn("y", F.col("x"))
         .where(_within_reach(percent))
-        .selectExpr("struct(shingle, in_largest AS side) AS meeting", "x")
+        .selectExpr("xxhash64(shingle, in_largest) AS meeting", "x")
     )
     larger = rivals.selectExpr(
         "*", "explode(if(in_largest, array(false), array(false, true))) AS side"
-    ).selectExpr("struct(shingle, side) AS meeting", "x AS y")
+    ).selectExpr("xxhash64(shingle, side) AS meeting", "x AS y")
     return (
         pairs_sharing(smaller, larger, "meeting")
         .where(F.expr("x < y AND x.hub != y.hub") & _within_reach(percent))
@@ -208,15 +199,12 @@ def _other_candidates(postings: DataFrame, percent: int, scratch: Scratch) -> Da
 
 def _verified(candidates: DataFrame, sets: DataFrame, percent: int, orders: int) -> DataFrame:
     """The candidates whose prefixes meet under all orders and whose overlap then proves enough."""
-
-    def with_sets(pairs: DataFrame, *columns: Column | str) -> DataFrame:
-        details = sets.select("set_id", F.struct(*columns))
-        return pairs.join(details.toDF("a", "x"), "a").join(details.toDF("b", "y"), "b")
-
+    details = sets.select("set_id", F.struct("size", "prefixes", "shared"))
+    pairs = candidates.join(details.toDF("a", "x"), "a").join(details.toDF("b", "y"), "b")
     meetings = [
         F.size(F.array_intersect(F.col("x.prefixes")[order], F.col("y.prefixes")[order])) > 0
         for order in range(1, orders)
     ]
     overlap = F.size(F.array_intersect("x.shared", "y.shared"))
     links = F.when(reduce(and_, meetings, F.lit(True)), _is_similar(overlap, percent))
-    return with_sets(candidates, "size", "prefixes", "shared").where(links).drop("x", "y")
+    return pairs.where(links).drop("x", "y")

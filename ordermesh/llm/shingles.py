@@ -39,8 +39,8 @@ def shingle_sets(docs: DataFrame, width: int, scratch: Scratch) -> tuple[DataFra
 
     Returns:
         Per document: ``doc_id``, a hash of its text as ``content``, ``set_id`` and ``size``.
-        Per set with shingles that other sets may have too: ``set_id`` and, in ``parts``, lists of
-        those ``shingles`` with their ``frequencies``. A shingle has the same frequency in all sets.
+        Per set with shingles that other sets may have too: ``set_id`` and, listed as ``shared``,
+        each such ``shingle`` with its ``frequency``, which is the same in all sets.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text")
@@ -66,11 +66,9 @@ def shingle_sets(docs: DataFrame, width: int, scratch: Scratch) -> tuple[DataFra
             "task int, set_ids array<long>, lengths array<int>, shingles array<long>",
         )
         .repartitionById(tasks, "task")
-        .mapInArrow(
-            partial(_count, hot), "set_id long, shingles array<long>, frequencies array<long>"
-        )
+        .mapInArrow(partial(_count, hot), "set_id long, shingle long, frequency long")
         .groupBy("set_id")
-        .agg(F.collect_set(F.struct("shingles", "frequencies")).alias("parts"))
+        .agg(F.collect_set(F.struct("shingle", "frequency")).alias("shared"))
     )
     return members, shared
 
@@ -139,7 +137,7 @@ def _deal(
 
 
 def _count(hot: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the sets of each shingle, and list per set the shingles that are not its own alone."""
+    """Count the sets of each shingle, and pass on only the shingles that several sets have."""
     received = [[column.flatten().to_numpy() for column in batch.columns[1:]] for batch in batches]
     if not received:
         return
@@ -149,14 +147,4 @@ def _count(hot: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     postings = postings[postings.duplicated("shingle", keep=False) | is_hot].drop_duplicates()
     counted = postings.groupby("shingle", sort=False)["set_id"].transform("size")
     postings["frequency"] = postings["shingle"].map(hot.value).fillna(counted).astype(np.int64)
-
-    postings = postings[postings["frequency"] > 1].sort_values(["set_id", "shingle"])
-    set_ids, shingles, frequencies = (column.to_numpy() for _, column in postings.items())
-    bounds = arrays.run_bounds(set_ids)
-    yield pa.record_batch(
-        {
-            "set_id": set_ids[bounds[:-1]],
-            "shingles": arrays.list_array(shingles, bounds),
-            "frequencies": arrays.list_array(frequencies, bounds),
-        }
-    )
+    yield pa.RecordBatch.from_pandas(postings[postings["frequency"] > 1], preserve_index=False)

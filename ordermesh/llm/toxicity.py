@@ -69,7 +69,11 @@ class _Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds are ``bias`` plus the weights of the features that occur in it."""
+    """A sentence's log-odds are ``bias`` plus the weights of the features that occur in it.
+
+    In training, the bias accounts for toxic labels that no feature explains. Scores leave that base
+    rate out, so that a harmless text does not turn toxic by being long.
+    """
 
     features: pd.Index
     weights: np.ndarray
@@ -79,7 +83,7 @@ class ToxicityModel:
         sentences = _Sentences(texts)
         sentence, feature = sentences.occurrences(self.features)
         log_odds = self.bias + np.bincount(sentence, self.weights[feature], len(sentences.starts))
-        hazards = np.logaddexp(0, log_odds)
+        hazards = np.logaddexp(0, log_odds) - np.logaddexp(0, self.bias)
         scores = -np.expm1(-hazards)
 
         offending = np.flatnonzero(scores >= sentence_threshold)
@@ -193,7 +197,8 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         distinct = [pd.unique(features.ravel()) for features in of_texts]
         is_toxic = np.repeat(toxic.to_pylist(), [len(features) for features in distinct])
         codes, features = pd.factorize(np.concatenate(distinct))
-        counts = [np.bincount(codes[side], minlength=len(features)) for side in (is_toxic, ~is_toxic)]
+        sides = codes[is_toxic], codes[~is_toxic]
+        counts = [np.bincount(side, minlength=len(features)) for side in sides]
         yield pa.record_batch([features, *counts], ["feature", "toxic", "harmless"])
 
 

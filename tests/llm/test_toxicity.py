@@ -25,7 +25,9 @@ def model(train):
         for n in range(200)
     ]
     labels = [(n, int(n % 5 == 0)) for n in range(200)]
-    return train(rows + odd_rows(), labels + [(9001, 1), (9002, 1), (9004, None), (None, 1), (0, 0)])
+    return train(
+        rows + odd_rows(), labels + [(9001, 1), (9002, 1), (9004, None), (None, 1), (0, 0)]
+    )
 
 
 def test_document_labels_suffice_to_locate_sentences(docs_of, model):
@@ -56,7 +58,7 @@ def test_odd_rows_are_harmless(docs_of, model):
 def test_one_sided_labels_give_a_model_without_features(docs_of, train, labels):
     model = train([(1, "ba ko.")], labels)
     assert len(model.features) == 0
-    assert 0 < toxicity.score(docs_of([(2, "mi")]), model).first().score <= 1
+    assert toxicity.score(docs_of([(2, "mi")]), model).first().score == 0
 
 
 def test_the_sample_is_bounded(spark, docs_of):

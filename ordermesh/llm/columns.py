@@ -1,4 +1,4 @@
-"""Column expressions that keep costly work from being repeated."""
+"""Column expressions that the corpus operators share."""
 
 import json
 from collections.abc import Callable, Sequence
@@ -23,6 +23,17 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.select(*kept, fields)
 
 
+def unpacked(rows: DataFrame, **fields: Column) -> DataFrame:
+    """The columns that were packed into the struct ``row``, with some replaced or added.
+
+    The fields are set before unpacking, or their expressions could pick up the unpacked names.
+    """
+    row = F.col("row")
+    for name, value in fields.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def constant_array(values: Sequence[object], element_type: str) -> Column:
     """A long array that enters the plan as one constant rather than one per element."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
@@ -30,3 +41,8 @@ def constant_array(values: Sequence[object], element_type: str) -> Column:
 
 def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
+
+
+def text_identity() -> list[Column]:
+    """``doc_id`` and a hash of the text as ``content``, which tell apart rows that share an id."""
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("content")]

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from ordermesh.llm import arrays
 from ordermesh.llm.automaton import Item, SuffixAutomaton
-from ordermesh.llm.columns import with_fields
+from ordermesh.llm.columns import unpacked, with_fields
 from ordermesh.llm.words import ALPHANUMERIC, Words
 from ordermesh.sources.scratch import Scratch
 
@@ -62,10 +62,10 @@ def find_contamination(
     if window < 1 or not 0 < item_percent <= 100:
         raise ValueError("window must be positive, and item_percent from 1 to 100")
     findings_type = from_arrow_type(_FINDINGS)
-    earlier = F.lit(None).cast(findings_type)
+    earlier, stored = F.lit(None).cast(findings_type), None
     for number, items in enumerate(_blocks(benchmark, window, item_percent, block_words, scratch)):
         if number:
-            docs = stored = scratch.keep(docs) if number == 1 else scratch.advance(stored, docs)
+            docs = stored = scratch.advance(stored, docs) if stored else scratch.keep(docs)
             earlier = F.struct(*findings_type.names)
         docs = with_fields(docs, _findings(docs, _Matcher(items), earlier))
 
@@ -88,8 +88,7 @@ def decontaminate(
     """
     rows = docs.select("text", F.struct("*").alias("row"))
     kept = find_contamination(rows, benchmark, scratch, **limits).where("NOT contaminated")
-    cleaned = F.col("row").withField("text", F.col("clean_text"))
-    return kept.select(cleaned.alias("row")).select("row.*")
+    return unpacked(kept, text=F.col("clean_text"))
 
 
 def _blocks(
@@ -145,7 +144,8 @@ class _Matcher:
             row["spans"] = [{"start": start, "end": end} for start, end in spans]
             row["n_hit"] = sum(end - start for start, end in spans)
             row["longest_match"] = max(row["longest_match"], *lengths)
-            row["item_ids"] = sorted(self._automaton.items_with(set(windows)).union(row["item_ids"]))
+            items = self._automaton.items_with(set(windows))
+            row["item_ids"] = sorted(items.union(row["item_ids"]))
             row["clean_text"] = _without(texts[text].as_py(), words, text, spans)
         return pa.array(rows, _FINDINGS)
 

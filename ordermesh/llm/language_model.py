@@ -56,7 +56,7 @@ class Lexicon:
     shape_words: np.ndarray
 
     def look_up(self, tokens: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per token: its rank in ``counts`` or -1, whether it has its own symbol, and its symbol."""
+        """Per token: its rank in ``counts`` or -1, if it has its own symbol, and its symbol."""
         ranks = self.counts.index.get_indexer(tokens)
         has_own = (ranks >= 0) & (ranks < SYMBOLS - _SHAPES)
         return ranks, has_own, self.symbols[np.where(has_own, _SHAPES + ranks, shapes)]
@@ -149,6 +149,7 @@ def score(docs: DataFrame, model: LanguageModel, scratch: Scratch) -> DataFrame:
         )
     )
     log_total = float(np.log10(lexicon.tokens + lexicon.distinct + 1))
+    base_score = F.expr("log_counts + rare_log_counts") - F.col("n_tokens") * log_total
     return (
         scored.join(rare, "row", "left")
         .fillna(0, ["unknown", "rare_log_counts", "rare_score"])
@@ -156,7 +157,7 @@ def score(docs: DataFrame, model: LanguageModel, scratch: Scratch) -> DataFrame:
             "doc_id",
             "n_tokens",
             F.expr("n_tokens - unknown AS n_known"),
-            (F.expr("log_counts + rare_log_counts") - scored.n_tokens * log_total).alias("base_score"),
+            base_score.alias("base_score"),
             F.expr("score + rare_score AS score"),
         )
     )
@@ -173,8 +174,8 @@ def _lexicon(counts: DataFrame, max_shared_counts: int) -> tuple[Lexicon, np.nda
         ],
     )
     by_count.sort(reverse=True)
-    words_so_far = accumulate(words for _, words in by_count)
-    too_rare = [count for (count, _), words in zip(by_count, words_so_far) if words > max_shared_counts]
+    down_to = zip(by_count, accumulate(words for _, words in by_count))
+    too_rare = [count for (count, _), words in down_to if words > max_shared_counts]
     frequent = counts.where(F.col("count") > max(too_rare, default=0)).toArrow().to_pandas()
     frequent = frequent.sort_values(["count", "token"], ascending=False).set_index("token")
 
@@ -213,7 +214,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             codes, distinct = pd.factorize(tokens)
             shape_of = np.empty_like(distinct)
             shape_of[codes] = shapes
-            yield pa.record_batch({"token": distinct, "shape": shape_of, "count": np.bincount(codes)})
+            counts = np.bincount(codes)
+            yield pa.record_batch({"token": distinct, "shape": shape_of, "count": counts})
 
 
 def _train(
@@ -254,7 +256,7 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             report = tokens, tokens * changes, float(tokens) * np.frombuffer(evidence, np.int64)
             sums[block] = [old + new for old, new in zip(sums.get(block, (0, 0, 0)), report)]
     for block, (tokens, *totals) in sums.items():
-        changes, evidence = ((total * _UNIT / tokens).astype(np.float32).tobytes() for total in totals)
+        changes, evidence = (np.float32(total * _UNIT / tokens).tobytes() for total in totals)
         yield pa.record_batch(
             {
                 "block": pa.array([block], pa.int32()),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermesh.llm import arrays
+from ordermesh.llm.columns import text_identity
 from ordermesh.llm.shingles import shingle_sets
 from ordermesh.operators.graph.circles import connected_components
 from ordermesh.operators.joins import join_aggregate
@@ -76,7 +77,7 @@ def drop_near_duplicates(
     keepers = members.where("size > 0").groupBy("label").agg(first).select("key")
     keepers = keepers.union(members.where("size = 0").select("key"))
 
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("content"))
+    key = F.struct(*text_identity())
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
     once = rows.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")

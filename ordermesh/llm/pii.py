@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermesh.frames import union_all
 from ordermesh.llm import pii_patterns as patterns
-from ordermesh.llm.columns import text_or_empty
+from ordermesh.llm.columns import text_or_empty, unpacked
 from ordermesh.llm.surrogates import characters, propose
 from ordermesh.sources.scratch import Scratch
 
@@ -52,7 +52,8 @@ def pseudonymize(
         .distinct()
     )
     mentions = scratch.advance(affected, _mentions(affected))
-    entities = mentions.where("personal").groupBy(*_ENTITY).agg(F.mode("style", True).alias("style"))
+    usual_style = F.mode("style", deterministic=True).alias("style")
+    entities = mentions.where("personal").groupBy(*_ENTITY).agg(usual_style)
     surrogates = assign_surrogates(entities, key, scratch)
 
     replacement = F.when(F.col("personal"), _spelled_alike()).otherwise(F.col("mention"))
@@ -67,11 +68,11 @@ def pseudonymize(
 
     original = F.col("row.text")
     rewritten = _interleaved(F.split(original, patterns.POSSIBLE_MENTION), F.col("replacements"))
-    row = F.col("row").withField("text", F.when(F.col("replaced") > 0, rewritten).otherwise(original))
+    fields = {"text": F.when(F.col("replaced") > 0, rewritten).otherwise(original)}
     if count_as:
-        row = row.withField(count_as, F.coalesce("replaced", F.lit(0)))
+        fields[count_as] = F.coalesce("replaced", F.lit(0))
     rows = docs.select(digest, F.struct("*").alias("row")).join(replacements, "digest", "left")
-    return rows.select(row.alias("row")).select("row.*")
+    return unpacked(rows, **fields)
 
 
 def assign_surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:
@@ -135,11 +136,12 @@ def _names(affected: DataFrame) -> DataFrame:
         (F.size(parts) > 1) | F.isnull(F.coalesce(*by_given_name))
     )
     role = F.when(is_family, "family").otherwise("given")
+    gender = F.coalesce(*by_title, *by_given_name, by_ending)
     return (
         affected.select("digest", F.explode(F.array_distinct("people")).alias("person"))
         .withColumn("parts", F.split(F.regexp_replace(person, f"^{patterns.TITLE}", ""), " "))
         .select("*", F.posexplode(parts).alias("place", "mention"))
-        .withColumn("style", F.concat_ws(" ", role, F.coalesce(*by_title, *by_given_name, by_ending)))
+        .withColumn("style", F.concat_ws(" ", role, gender))
         .groupBy("digest", mention)
         .agg(F.min("style").alias("style"))
     )
@@ -148,6 +150,7 @@ def _names(affected: DataFrame) -> DataFrame:
 def _spelled_alike() -> Column:
     """The entity's surrogate with this mention's prefix, punctuation and case."""
     kind, body, surrogate = F.col("kind"), F.col("body"), F.col("surrogate")
+    grouped = _interleaved(F.split(body, r"\p{Alnum}"), characters(surrogate))
     cased = F.zip_with(
         characters(body),
         characters(surrogate),
@@ -155,7 +158,7 @@ def _spelled_alike() -> Column:
     )
     return F.concat(
         F.regexp_extract("mention", patterns.PUBLIC_PREFIX, 0),
-        F.when(kind.isin(*_GROUPED), _interleaved(F.split(body, r"\p{Alnum}"), characters(surrogate)))
+        F.when(kind.isin(*_GROUPED), grouped)
         .when(kind.isin(*_CASELESS), F.array_join(cased, ""))
         .otherwise(surrogate),
     )

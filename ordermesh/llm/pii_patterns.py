@@ -78,7 +78,7 @@ TITLES = {
 }
 
 GIVEN_NAMES = {
-    gender: [name for script in SCRIPTS.values() for name in script.names[f"given {gender}"].split()]
+    gender: " ".join(script.names[f"given {gender}"] for script in SCRIPTS.values()).split()
     for gender in ("female", "male")
 }
 
@@ -94,7 +94,8 @@ SHAPES = {
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "national_id": r"\d{3}-\d{2}-\d{4}",
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
-    "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|\p{{XDigit}}{{4}}:(?:{_HEXTET}:){{0,5}}(?::{_HEXTET}){{1,6}}",
+    "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}"
+    rf"|\p{{XDigit}}{{4}}:(?:{_HEXTET}:){{0,5}}(?::{_HEXTET}){{1,6}}",
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ -]?\d){6,11}",
 }

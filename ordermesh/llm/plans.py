@@ -57,7 +57,7 @@ def shuffled_shards(spark: SparkSession, folder: str, shards: int = 40, seed: in
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all pages to a WARC archive, read it back, and describe what each record resolves to."""
+    """Write all pages to a WARC archive, read it back, and describe each record's payload."""
     with corpus_session(spark), Scratch(spark) as scratch:
         root = scratch.new_url()
         warc.write_archive(read_table(spark, folder, "pages"), root, scratch)
@@ -73,9 +73,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         responses = records.where("record_type = 'response'").selectExpr(
             "response_id", "page_id AS response_page", "payload_bytes", "payload_digest"
         )
-        resolved = records.drop("payload_bytes", "payload_digest").join(responses, "response_id", "left")
+        pages = records.drop("payload_bytes", "payload_digest")
         return save_result(
-            resolved.selectExpr(
+            pages.join(responses, "response_id", "left").selectExpr(
                 "page_id",
                 "payload_bytes",
                 "payload_digest",
@@ -200,7 +200,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _is_held_out(folds: int) -> Column:
-    """Whether a row is in the one fold of so many that is not learned from; never if it has no id."""
+    """Whether a row is in the one fold that is not learned from; never if it has no id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
 
 

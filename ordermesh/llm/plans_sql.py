@@ -45,7 +45,8 @@ SELECT doc_id, n_shingles, min(other) AS component_id
 FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL
 """
 
-_BENCHMARK_WORDS = rf"coalesce(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'), [])"
+_ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
+_BENCHMARK_WORDS = f"coalesce(regexp_extract_all({_LOWERED}, '{_ALPHANUMERIC}+'), [])"
 
 BENCHMARK_OVERLAP = f"""
 WITH texts AS (

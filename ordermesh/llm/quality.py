@@ -64,7 +64,7 @@ def assess(docs: DataFrame, log_ratios: Sequence[float], threshold: float = THRE
         The added columns ``n_words``; ``word_chars``; ``n_symbols``; ``n_dup_lines``, the lines
         with a word that equal an earlier line; ``n_repeat_words``, the words in 8-word windows that
         the text has twice or more; ``log_ratio``, the mean over its n-grams; ``base_failed``, if it
-        is too short or too repetitive; and ``kept``, if not, and ``log_ratio`` reaches ``threshold``.
+        is too short or too repetitive; and ``kept``, if not and the ratio reaches ``threshold``.
     """
     text = text_or_empty()
     measures = let(

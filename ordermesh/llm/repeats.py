@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ordermesh.frames import union_all
 from ordermesh.llm import arrays
-from ordermesh.llm.columns import let, text_or_empty
+from ordermesh.llm.columns import let, text_identity, text_or_empty, unpacked
 from ordermesh.llm.suffix_arrays import SPAN, SuffixArrays, distinct, merge_streams
 from ordermesh.llm.task_files import Draft, open_input
 from ordermesh.operators.joins import join_aggregate, shuffle_partitions
@@ -86,7 +86,7 @@ class SuffixIndex:
         step = _Step(self._arrays, self._shards, searched, absorbed, target)
         return (
             batch.where("doc_id IS NOT NULL")
-            .select(*_text_identity(), "text")
+            .select(*text_identity(), "text")
             .mapInArrow(step.deal, "shard int, records binary, spans binary")
             .repartitionById(self._shards, "shard")
             .mapInArrow(step.match, "doc_id long, content long, start int, end int")
@@ -152,16 +152,9 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         return F.array_join(gaps, "").cast("binary")
 
     kept = let(text_or_empty("row.text").cast("binary"), between_runs)
-    return (
-        docs.drop("removed", "kept")
-        .select(*_text_identity(), F.struct("*").alias("row"))
-        .transform(join_aggregate, runs, ["doc_id", "content"], "left")
-        .select("row.*", removed.alias("removed"), kept.alias("kept"))
-    )
-
-
-def _text_identity() -> list[Column]:
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("content")]
+    rows = docs.select(*text_identity(), F.struct("*").alias("row"))
+    rows = join_aggregate(rows, runs, ["doc_id", "content"], "left")
+    return unpacked(rows, removed=removed, kept=kept)
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermesh.llm.arrays import mix
+from ordermesh.llm.columns import unpacked
 from ordermesh.operators.numbering import number_rows
 from ordermesh.sources.scratch import Scratch
 
@@ -97,8 +98,10 @@ def assign_shards(
     def position(numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.positions(numbers.to_numpy()))
 
-    return numbered.withColumn("position", position(F.col("number") - 1)).selectExpr(
-        "row.*", f"int(position % {shards}) AS shard", f"position DIV {shards} AS slot"
+    return unpacked(
+        numbered.withColumn("position", position(F.col("number") - 1)),
+        shard=F.expr(f"int(position % {shards})"),
+        slot=F.expr(f"position DIV {shards}"),
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermesh.llm import arrays
+from ordermesh.llm.columns import text_identity
 from ordermesh.llm.words import NON_SPACE, Words
 from ordermesh.operators.joins import shuffle_partitions
 from ordermesh.sources.scratch import Scratch
@@ -43,7 +44,7 @@ def shingle_sets(docs: DataFrame, width: int, scratch: Scratch) -> tuple[DataFra
         each such ``shingle`` with its ``frequency``, which is the same in all sets.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text")
+    texts = docs.select(*text_identity(), "text")
     census = scratch.keep(texts.mapInArrow(partial(_census, width), from_arrow_schema(_CENSUS)))
     members = census.where("size IS NOT NULL").drop("shingle", "seen")
     hottest = (

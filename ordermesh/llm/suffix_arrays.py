@@ -124,7 +124,7 @@ class SuffixArrays:
         anchors = records["entry"].astype(f"S{ANCHOR_BYTES}")
         for entries in level:
             old = entries.astype(anchors.dtype)
-            start, stop = np.searchsorted(anchors, old[0]), np.searchsorted(anchors, old[-1], "right")
+            start, stop = anchors.searchsorted(old[0]), anchors.searchsorted(old[-1], "right")
             both = np.concatenate([old, anchors[start:stop]])
             order = np.argsort(both, kind="stable")
             runs = arrays.run_bounds(*self._anchor_words(both[order]))
@@ -198,7 +198,8 @@ def merge_streams(left: Iterator[np.ndarray], right: Iterator[np.ndarray]) -> It
             left, right, ours, theirs = right, left, theirs, ours
         ready = np.searchsorted(theirs, ours[-1], "right")
         yield distinct(np.sort(np.concatenate([ours, theirs[:ready]]), kind="stable"))
-        ours, theirs = next(left, None), theirs[ready:] if ready < len(theirs) else next(right, None)
+        ours = next(left, None)
+        theirs = theirs[ready:] if ready < len(theirs) else next(right, None)
     for chunk, rest in [(ours, left), (theirs, right)]:
         if chunk is not None:
             yield chunk

@@ -53,7 +53,8 @@ def hmac(key: bytes, message: Column) -> Column:
     """HMAC-SHA-256 as in RFC 2104, in hexadecimal."""
     block = (key if len(key) <= 64 else hashlib.sha256(key).digest()).ljust(64, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
+    inner_hash = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
+    return F.sha2(F.concat(outer, inner_hash), 256)
 
 
 def characters(text: Column) -> Column:

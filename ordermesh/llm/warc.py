@@ -128,9 +128,8 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
 def _records(pages: DataFrame) -> DataFrame:
     """The pages with a text ``key`` that sorts like their id and is shared only by repeats."""
     page_id, payload = F.col("page_id").cast("long"), text_or_empty("html").cast("binary")
-    records = pages.select(
-        page_id.alias("page_id"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest")
-    )
+    records = pages.select(page_id.alias("page_id"), "url", payload.alias("payload"))
+    records = records.withColumn("digest", F.sha2("payload", 256))
     unsigned_id = F.lpad(F.hex(page_id.bitwiseXOR(-(2**63))), 16, "0")
     content = F.md5(F.concat("digest", text_or_empty("url")))
     return records.withColumn("key", F.concat(F.coalesce(unsigned_id, F.lit("none")), content))
@@ -186,7 +185,8 @@ def _members(rows: Iterator[dict], date: str) -> Iterator[bytes]:
                 continue
             name = f"{key}/{next(repeats)}"
             page = row["page_id"], row["url"], row["payload"]
-            yield warc_records.page_record(name, date, *page, None if original == name else original)
+            revisited = None if original == name else original
+            yield warc_records.page_record(name, date, *page, revisited)
 
 
 def _roll_files(

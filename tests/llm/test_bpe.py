@@ -11,8 +11,9 @@ from tests.llm.texts import CLASHING, assert_extras_kept, assert_rows, odd_rows
 from tests.support.inspection import executed_plan
 
 FRAGMENTS = [
-    *"a Z é 7 ² Ⅷ . ' 's 'S 'll 't < | > 😀 漢 ́ \x00 ﻿ ​ the <|endoftext|> <|endof".split(),
-    *"  \n\t\r\x0b\x1c\x85\xa0᠎ 　",
+    *"a Z é 7 ² Ⅷ . ' 's 'S 'll 't < | > 😀 漢 \u0301 \x00 \ufeff \u200b".split(),
+    *"the <|endoftext|> <|endof".split(),
+    *"  \n\t\r\x0b\x1c\x85\xa0\u180e\u2028\u3000",
 ]
 
 
@@ -27,7 +28,8 @@ def library():
 
 
 def encoded_by(library, rows):
-    return [(n, library.encode(text or "", add_special_tokens=False).ids, text or "") for n, text in rows]
+    for doc_id, text in rows:
+        yield doc_id, library.encode(text or "", add_special_tokens=False).ids, text or ""
 
 
 def tricky_rows(count):

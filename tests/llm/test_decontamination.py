@@ -45,7 +45,9 @@ def test_the_automaton_finds_every_window_and_the_longest_match():
         found = set()
         for end, window, longest in automaton.matches(stream.encode()):
             found |= {(end, name) for name in automaton.items_with([window])}
-            assert longest == max(n for n in range(end + 1) if stream[end - n : end] in " ".join(texts))
+            assert longest == max(
+                n for n in range(end + 1) if stream[end - n : end] in " ".join(texts)
+            )
         assert found == {
             (end, item.name)
             for item, text in zip(items, texts)
@@ -55,7 +57,9 @@ def test_the_automaton_finds_every_window_and_the_longest_match():
 
 
 @pytest.mark.parametrize(("window", "block_words"), [(13, 100_000), (6, 1_200)])
-def test_findings_equal_a_lookup_of_every_window(docs_of, benchmark_of, scratch, window, block_words):
+def test_findings_equal_a_lookup_of_every_window(
+    docs_of, benchmark_of, scratch, window, block_words
+):
     draw = random.Random(2)
 
     def babble(words):
@@ -63,7 +67,9 @@ def test_findings_equal_a_lookup_of_every_window(docs_of, benchmark_of, scratch,
 
     long_item = prose(5, 2_500)
     items = [(n, babble(draw.randint(4, 30))) for n in range(25)]
-    items += [(30, long_item), (30, "one"), (31, None), (32, "?!"), (None, prose(9010, 30)), items[0]]
+    items += [
+        (30, long_item), (30, "one"), (31, None), (32, "?!"), (None, prose(9010, 30)), items[0]
+    ]
     rows = [(n, babble(draw.randint(1, 300))) for n in range(60)] + odd_rows() + [(70, long_item)]
     docs = docs_of(rows, [*CLASHING, "spans"])
     found = find_contamination(docs, benchmark_of(items), scratch, window, block_words=block_words)
@@ -76,7 +82,12 @@ def test_findings_equal_a_lookup_of_every_window(docs_of, benchmark_of, scratch,
 
 def test_contaminated_documents_go_and_others_lose_their_spans(docs_of, benchmark_of, scratch):
     filler = " ".join(["Über"] * 57)
-    rows = [(1, f"{filler} (What, is LOVE)"), (2, f"{filler} (What, is LOVE) x"), (3, "what is"), (4, None)]
+    rows = [
+        (1, f"{filler} (What, is LOVE)"),
+        (2, f"{filler} (What, is LOVE) x"),
+        (3, "what is"),
+        (4, None),
+    ]
     kept = decontaminate(docs_of(rows, CLASHING), benchmark_of([(1, "What is love?")]), scratch)
     assert_rows(kept.select("doc_id", "text"), [(2, f"{filler} () x"), *rows[2:]])
     assert_extras_kept(kept)

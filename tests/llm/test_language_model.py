@@ -28,7 +28,9 @@ def test_neighbours_and_skipped_words_are_learned(docs_of, scratch):
         brackets = draw.choices(range(6), k=60)
         return " ".join(f"open{n} w{draw.randrange(50)} close{closing(n)}" for n in brackets)
 
-    model = language_model.fit(docs_of((n, text(int)) for n in range(900)), scratch, feature_bits=14)
+    model = language_model.fit(
+        docs_of((n, text(int)) for n in range(900)), scratch, feature_bits=14
+    )
     docs = docs_of([(1, text(int)), (2, text(lambda n: (n + 1) % 6))])
     matched, mismatched = language_model.score(docs, model, scratch).orderBy("doc_id").collect()
     assert matched.score > matched.base_score + 60

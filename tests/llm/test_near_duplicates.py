@@ -53,7 +53,12 @@ def test_spreading_hot_shingles_changes_nothing(docs_of, scratch, monkeypatch):
 
 
 def test_exactly_the_threshold_links(docs_of, scratch):
-    rows = [(1, "a b c d e f g h"), (2, "a b c d e f g h i"), (3, "k l m n o p q"), (4, "k l m n o p q r")]
+    rows = [
+        (1, "a b c d e f g h"),
+        (2, "a b c d e f g h i"),
+        (3, "k l m n o p q"),
+        (4, "k l m n o p q r"),
+    ]
     expected = [(1, 4, 1), (2, 5, 1), (3, 3, 3), (4, 4, 4)]
     assert_rows(near_duplicate_groups(docs_of(rows), scratch), expected)
 

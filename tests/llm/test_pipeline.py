@@ -13,7 +13,9 @@ QUESTION = prose(500, 14)
 
 
 def write_folder(folder, rows):
-    ids, texts = (pa.array([row[i] for row in rows], kind) for i, kind in enumerate(["int64", "string"]))
+    ids, texts = (
+        pa.array([row[i] for row in rows], kind) for i, kind in enumerate(["int64", "string"])
+    )
     lengths = pa.array([text and len(text) or 0 for _, text in rows], pa.int64())
     tables = {
         "documents": {"doc_id": ids, "text": texts, "n_chars": lengths},

@@ -18,7 +18,8 @@ def measures_by_loop(doc_id, text):
     repeated = len({i + j for i, w in enumerate(windows) if counts[w] > 1 for j in range(8)})
     symbols, duplicates = len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
-    return doc_id, len(words), len("".join(words)), symbols, duplicates, repeated, failed, not failed
+    measures = len(words), len("".join(words)), symbols, duplicates, repeated
+    return doc_id, *measures, failed, not failed
 
 
 def test_measures_equal_a_plain_loop(docs_of):
@@ -53,10 +54,11 @@ def test_the_log_ratio_is_the_mean_over_unigrams_and_bigrams(docs_of):
     # Among the trusted 3 n-grams each of a, b and "a b" is seen once and expected half a time.
     raw = docs_of([(1, "a b"), (2, "c d")])
     log_ratios = quality.fit_log_ratios(raw.where("doc_id = 1"), raw, prior=0.5)
-    scores = quality.assess(docs_of([(1, "a b"), (2, "a d")]), log_ratios).orderBy("doc_id").collect()
+    scores = sorted(quality.assess(docs_of([(1, "a b"), (2, "a d")]), log_ratios).collect())
     assert [row.log_ratio for row in scores] == pytest.approx([0.4055, (0.4055 - 0.6931) / 3])
 
 
 def test_empty_tables(docs_of):
     assert set(quality.fit_log_ratios(docs_of([]), docs_of([(1, "a b")]), buckets=8)) == {0}
-    assert quality.drop_junk(docs_of([]), quality.fit_log_ratios(docs_of([]), docs_of([]))).isEmpty()
+    nothing = docs_of([])
+    assert quality.drop_junk(nothing, quality.fit_log_ratios(nothing, nothing)).isEmpty()

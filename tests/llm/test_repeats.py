@@ -42,7 +42,9 @@ def patchwork(count):
 @pytest.mark.parametrize(("window", "batches"), [(50, 4), (50, 1), (20, 6)])
 def test_removal_equals_a_lookup_of_every_window(docs_of, scratch, window, batches):
     rows = patchwork(400) + odd_rows() + [(9500, "y" + prose(9011, 60_000)), (8000, "x" * 50)]
-    cut = remove_repeats(docs_of(rows, [*CLASHING, "kept", "data", "runs"]), scratch, window, batches)
+    cut = remove_repeats(
+        docs_of(rows, [*CLASHING, "kept", "data", "runs"]), scratch, window, batches
+    )
     assert_rows(cut.select("doc_id", "removed", "kept"), repeats_by_lookup(rows, window))
     assert_extras_kept(cut)
 
@@ -59,7 +61,9 @@ def test_levels_merge_like_a_binary_counter_across_runs(spark, docs_of, scratch,
     assert_rows(cut.select("doc_id", "removed", "kept"), repeats_by_lookup(rows))
 
 
-def test_a_failed_batch_changes_nothing_and_merged_levels_are_freed(spark, docs_of, scratch, tmp_path):
+def test_a_failed_batch_changes_nothing_and_merged_levels_are_freed(
+    spark, docs_of, scratch, tmp_path
+):
     index = SuffixIndex(spark, str(tmp_path), shards=2)
     index.add(docs_of([(1, prose(1, 30))]), scratch)
     with pytest.raises(Exception, match="made up"):

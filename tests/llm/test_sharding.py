@@ -29,7 +29,9 @@ def test_positions_are_unrelated_to_numbers_and_to_other_seeds():
 
 
 def test_shard_and_slot_follow_from_the_rank_of_the_id(docs_of, scratch):
-    placed = assign_shards(docs_of((3 * n, "same") for n in reversed(range(100))), 7, scratch, seed=5)
+    placed = assign_shards(
+        docs_of((3 * n, "same") for n in reversed(range(100))), 7, scratch, seed=5
+    )
     positions = FeistelPermutation(100, 5).positions(np.arange(100)).tolist()
     expected = [(3 * n, position % 7, position // 7) for n, position in enumerate(positions)]
     assert rows_of(placed, "doc_id", "shard", "slot") == expected
@@ -52,4 +54,5 @@ def test_no_rows_give_no_rows(docs_of, scratch):
 def test_written_shards_are_in_slot_order(docs_of, scratch, tmp_path):
     write_shards(assign_shards(docs_of((n, "t") for n in range(90)), 3, scratch), f"{tmp_path}/out")
     files = sorted(tmp_path.glob("out/shard=1/*.parquet"))
-    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [*range(30)]
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert slots == [*range(30)]

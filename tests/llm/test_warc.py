@@ -85,7 +85,9 @@ def test_a_changed_payload_is_noticed(spark, pages_of, scratch, tmp_path):
     write_archive(pages_of([(1, "intact")]), str(tmp_path), scratch)
     [(name, data)] = contents(tmp_path).items()
     # The damage is made up for the test.
-    (tmp_path / name).write_bytes(gzip.compress(gzip.decompress(data).replace(b"intact", b"broken")))
+    (tmp_path / name).write_bytes(
+        gzip.compress(gzip.decompress(data).replace(b"intact", b"broken"))
+    )
     with pytest.raises(Exception, match="is damaged"):
         read_archive(spark, str(tmp_path)).collect()
 

@@ -13,7 +13,7 @@ _SYLLABLES = "ba ko mi tu re sa lo ni pé üb da fe gi hu".split()
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Names that the operators use internally, and one that needs quoting.
-CLASHING = ("row", "key", "content", "count", "size", "word", "digest", "label", "part", "a.b")
+CLASHING = ("row", "key", "content", "count", "size", "word", "digest", "label", "position", "a.b")
 
 
 def prose(seed: int, words: int) -> str:
@@ -33,7 +33,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (9003, " \t\r\n\x0b\x0c"),
         (9004, "One"),
         (9005, "ONE"),
-        (9006, "É é x y \x00 😀 漢字 é\x1c\x85z"),
+        (9006, "É é\u00a0x\u2028y \x00 😀 漢字 e\u0301\x1c\x85z"),
         (9007, prose(9007, 40)),
         (9007, prose(9007, 40)),
         (9007, prose(9008, 40)),
@@ -52,14 +52,18 @@ def words_of(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]
 
 
 def table_rows(folder: str, name: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values())
+    )
 
 
 def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     """The same rows equally often, with a message that stays short even if the rows are long."""
     found = Counter(repr(tuple(row.values())) for row in frame.toArrow().to_pylist())
     wanted = Counter(map(repr, expected))
-    surplus, missing = ([row[:300] for row in rows][:3] for rows in (found - wanted, wanted - found))
+    surplus, missing = (
+        [row[:300] for row in rows][:3] for rows in (found - wanted, wanted - found)
+    )
     assert not surplus and not missing, f"surplus {surplus}, missing {missing}"
 
 

@@ -43,7 +43,8 @@ def decontaminate(
     """Drop contaminated documents, and cut benchmark passages from the others. Null texts stay."""
     with corpus_session(spark):
         benchmark = read_table(spark, sf_dir, "benchmark")
-        return _remeasured(decontamination.decontaminate(docs, benchmark, scratch or Scratch(spark)))
+        kept = decontamination.decontaminate(docs, benchmark, scratch or Scratch(spark))
+        return _remeasured(kept)
 
 
 def pseudonymize(

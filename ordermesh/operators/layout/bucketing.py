@@ -39,9 +39,10 @@ class BucketedPair:
             return spark.table(f"{self.name}_{part}").alias(alias)
 
         belongs = F.col(f"child.{self.key}") == F.col("parent.id")
+        hot_parents = F.broadcast(table("hot_parents", "parent"))
         return [
             table("children", "child").join(table("parents", "parent").hint("merge"), belongs),
-            table("hot_children", "child").join(F.broadcast(table("hot_parents", "parent")), belongs),
+            table("hot_children", "child").join(hot_parents, belongs),
         ]
 
 

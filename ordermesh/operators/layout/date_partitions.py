@@ -106,7 +106,8 @@ class PartitionedOrders:
             late = scratch.keep(self._with_range(winners))
             gaining = sorted(row.range_id for row in late.select("range_id").distinct().collect())
             old = set(gaining).intersection(self._archived())
-            for table, ranges in [(LIVE_ORDERS, set(gaining) - old), (ARCHIVE_OF[LIVE_ORDERS], old)]:
+            by_table = {LIVE_ORDERS: set(gaining) - old, ARCHIVE_OF[LIVE_ORDERS]: old}
+            for table, ranges in by_table.items():
                 if ranges:
                     rows = self.warehouse[table].unionByName(late)
                     rebuilt = _arranged(table, rows.where(F.col("range_id").isin(ranges)))

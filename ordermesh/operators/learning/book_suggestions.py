@@ -128,5 +128,6 @@ def _popular_fill(
 
 def _first(rows: DataFrame, k: int) -> DataFrame:
     """Each student's ``k`` best rows with their ``position``; the more popular book wins a tie."""
-    position = F.row_number().over(Window.partitionBy("student_id").orderBy(F.desc("score"), "rank"))
+    best_first = Window.partitionBy("student_id").orderBy(F.desc("score"), "rank")
+    position = F.row_number().over(best_first)
     return rows.withColumn("position", position).where(F.col("position") <= k)

@@ -106,7 +106,7 @@ def _first_givers(steps: DataFrame) -> DataFrame:
 
 
 def _joined_verdicts(undecided: DataFrame) -> DataFrame:
-    """Each request's ``verdict``; it waits if an earlier undecided one might give one of its rows."""
+    """Each request's ``verdict``; it waits if an earlier undecided one might give a row of it."""
     needs = F.col("action") == _NEEDS
     verdict = (
         F.when(F.col("action") == _GIVES, _PASSES)
@@ -122,7 +122,8 @@ def _walked_verdicts(undecided: DataFrame, blocks: int) -> DataFrame:
     """Like ``_joined_verdicts``, but a request waits only for those of earlier blocks."""
     return (
         join_aggregate(undecided, _first_givers(undecided), _ROW, "left")
-        .withColumns({"known": F.expr("(since < seq) IS TRUE"), "first": F.coalesce("first", "seq")})
+        .withColumn("known", F.expr("(since < seq) IS TRUE"))
+        .withColumn("first", F.coalesce("first", "seq"))
         .select("seq", "action", *_ROW, "known", "first")
         .repartitionByRange(blocks, "seq")
         .sortWithinPartitions("seq", "action")

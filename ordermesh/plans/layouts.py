@@ -84,7 +84,8 @@ def layout_bucketed(spark: SparkSession, folder: str, buckets: int = 0) -> DataF
     def children_per_parent(name: str, parents: str, children: str, shown: str) -> DataFrame:
         pair = BucketedPair(f"by_{name}_{zlib.crc32(folder.encode()):08x}", f"{name}_id")
         store_bucketed(tables[parents], tables[children], pair, root, buckets)
-        counts = (join.groupBy("parent.id", f"parent.{shown}").count() for join in pair.joins(spark))
+        parent = ["parent.id", f"parent.{shown}"]
+        counts = (join.groupBy(parent).count() for join in pair.joins(spark))
         return union_all(counts).select(
             F.lit(name).alias("join_key"),
             F.col("id").alias("parent_id"),

@@ -164,7 +164,7 @@ class Warehouse(Mapping[str, DataFrame]):
         return union_all(part.selectExpr(*schema.names) for part in parts)
 
     def _located(self, entry: _Table) -> dict[str, list[str]]:
-        """A table's folders by the table under which they lie: the old one, if a move was stopped."""
+        """A table's folders by the table that they lie under: the old one, if a move stopped."""
         sources = {target: source for source, target in self._manifest.moves.items()}
         located = defaultdict(list)
         for folder in entry.folders:

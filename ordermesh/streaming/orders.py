@@ -71,9 +71,10 @@ def count_customer_orders(
 def sum_month_sales(lines: DataFrame, warehouse: Warehouse, tables: Tables) -> DataStreamWriter:
     """Keep ``MONTH_SALES`` current while lines of stored orders arrive.
 
-    The first start notes each order's month in a bucketed table, so only micro-batches are shuffled.
+    The first start notes each order's month in a bucketed table, so only micro-batches move.
     """
-    months = bucketed_copy(order_months(tables), "order_id", warehouse.stream_folder("order-months"))
+    root = warehouse.stream_folder("order-months")
+    months = bucketed_copy(order_months(tables), "order_id", root)
 
     def add(rows: DataFrame, batch: Batch, scratch: Scratch) -> None:
         MONTH_SALES.fold(batch, monthly_product_sales(rows, months), scratch)

@@ -86,7 +86,9 @@ def test_bucketed_pairs_are_counted_without_an_exchange_beside_a_best_seller(spa
     assert {table.name for table in spark.catalog.listTables()} == names
 
     hot_products = spark.table(f"by_product_{zlib.crc32(sample.encode()):08x}_hot_parents")
-    assert rows_of(hot_products, "id") == rows_of(tables["order_products"].agg(F.mode("product_id")))
+    assert rows_of(hot_products, "id") == rows_of(
+        tables["order_products"].agg(F.mode("product_id"))
+    )
     assert_matches_sql(result, sample, layouts_sql.LAYOUT_BUCKETED)
     branches = executed_plan(result).split("functions=[count(1)]")
     bucketed = [branch for branch in branches if "SortMergeJoin" in branch]

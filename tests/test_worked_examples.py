@@ -7,7 +7,18 @@ from pyspark.sql.types import StructType
 
 from ordermesh.plans.catalog import PLANS
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.made_up import DAY, edges, item, line, lookup, nodes, order, request, tiny_store, uid
+from tests.support.made_up import (
+    DAY,
+    edges,
+    item,
+    line,
+    lookup,
+    nodes,
+    order,
+    request,
+    tiny_store,
+    uid,
+)
 
 STAGED = [
     lookup("markets", ""),

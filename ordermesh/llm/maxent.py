@@ -69,6 +69,8 @@ class MaxEnt:
         a single one, drawn by that probability, is right on average and touches two weights a row.
         """
         features = _hashed_features(symbols, bounds)
+        # ``np.add.at`` is many times slower on arrays whose type object came out of a pickle.
+        weights, evidence = self.weights.ravel().view(np.float32), self.evidence.view(np.float32)
         chance = np.random.default_rng(len(symbols))
         steps = -(-len(symbols) // _MINIBATCH)
         for step in range(steps):
@@ -85,9 +87,9 @@ class MaxEnt:
             gradient = (np.diff(runs) - 2 * lowered).astype(np.float32)
             touched = (votes[runs[:-1]] >> 1).astype(np.int64)
 
-            np.add.at(self.evidence, touched // CLASSES, gradient**2)
-            gradient *= _LEARNING_RATE / np.sqrt(_DAMPING + self.evidence[touched // CLASSES])
-            np.add.at(self.weights.ravel(), touched, gradient)
+            np.add.at(evidence, touched // CLASSES, gradient**2)
+            gradient *= _LEARNING_RATE / np.sqrt(_DAMPING + evidence[touched // CLASSES])
+            np.add.at(weights, touched, gradient)
 
     def _predict(self, features: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
         """Both steps for some symbols, first all the classes and then all the members.

@@ -7,7 +7,7 @@ divided by the text's length and compared with a fixed threshold, so nothing is
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +19,13 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 THRESHOLD = -0.25
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Java this is any run without ASCII white space.
+_WORD = r"\S++"
 _SYMBOLS = r"[#*$%&|<>]+"
-# For the n-grams, a run of ASCII punctuation is a token of its own.
-_TOKEN = r"[^\x00-/:-@\[-`{-\x7F]++|\p{Punct}++"
+# For the n-grams, a run of ASCII punctuation is a token of its own. Java looks characters that are
+# listed one by one up in a table, whereas it tests ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_TOKEN = rf"[^{_SEPARATORS}]++|\p{{Punct}}++"
 _REPEAT_WINDOW = 8
 
 
@@ -43,7 +46,8 @@ def fit_log_ratios(
     """
 
     def counts(docs: DataFrame) -> DataFrame:
-        return docs.select(F.explode(_buckets(text_or_empty(), buckets))).groupBy("col").count()
+        hashes = docs.select(F.explode(_ngram_hashes(text_or_empty())).alias("hash"))
+        return hashes.groupBy(F.pmod("hash", F.lit(buckets))).count()
 
     in_trusted, in_raw = map(
         dict, run_together(raw.sparkSession, [counts(trusted).collect, counts(raw).collect])
@@ -93,32 +97,34 @@ def drop_junk(
     return assess(rows, log_ratios, threshold).where("kept").select("row.*")
 
 
-def _with_following(values: Column, distance: int) -> Column:
+def _with_following(values: Column, distance: int, hashed: Callable = F.xxhash64) -> Column:
     """A hash of each value and the one ``distance`` places on, wherever there is one."""
     pairs = F.greatest(F.size(values) - distance, F.lit(0))
     return F.zip_with(
         F.slice(values, 1, pairs),
         F.slice(values, distance + 1, pairs),
-        lambda first, second: F.xxhash64(first, second),
+        lambda first, second: hashed(first, second),
     )
 
 
-def _buckets(text: Column, buckets: int) -> Column:
-    """The bucket of every unigram and bigram."""
-    hashes = let(
-        F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.xxhash64(token)),
-        lambda unigrams: F.concat(unigrams, _with_following(unigrams, 1)),
+def _ngram_hashes(text: Column) -> Column:
+    """A 32-bit hash of every unigram and bigram."""
+    return let(
+        F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.hash(token)),
+        lambda unigrams: F.concat(unigrams, _with_following(unigrams, 1, F.hash)),
     )
-    return F.transform(hashes, lambda value: F.pmod(value, F.lit(buckets)).cast("int"))
 
 
 def _mean_log_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
-    table = constant_array(log_ratios, "double")
-    return let(
-        _buckets(text, len(log_ratios)),
-        lambda found: F.aggregate(found, F.lit(0.0), lambda total, b: total + F.get(table, b))
-        / F.greatest(F.size(found), F.lit(1)),
-    )
+    table, buckets = constant_array(log_ratios, "double"), F.lit(len(log_ratios))
+
+    def mean(hashes: Column) -> Column:
+        total = F.aggregate(
+            hashes, F.lit(0.0), lambda so_far, value: so_far + F.get(table, F.pmod(value, buckets))
+        )
+        return total / F.greatest(F.size(hashes), F.lit(1))
+
+    return let(_ngram_hashes(text), mean)
 
 
 def _symbols(text: Column) -> Column:

@@ -15,11 +15,13 @@ from ordermesh.operators.graph import edit, structure
 from ordermesh.operators.layout import clustering
 from ordermesh.operators.layout.date_partitions import PartitionedOrders
 from ordermesh.operators.orders import constraints, daily_load, staging
+from ordermesh.operators.orders.dated_store import DatedStore
 from ordermesh.operators.orders.ingest import IngestOptions
+from ordermesh.operators.report_tables import report_table, write_reports
 from ordermesh.plans.catalog import PLANS
 from ordermesh.session import build_session
 from ordermesh.sources.graph_store import load_graph
-from ordermesh.sources.inputs import read_dataset
+from ordermesh.sources.inputs import read_dataset, store_tables
 from ordermesh.sources.order_store import create_store, fill_store
 from ordermesh.sources.warehouse import Warehouse
 from ordermesh.streaming.orders import ingest_stream
@@ -33,6 +35,7 @@ _ARGUMENT_HELP = {
     "batch_id": "a name for this change; one that is complete is not applied again",
     "inbox": "the folder in which Parquet files of requests arrive",
     "table": "the name of the table",
+    "cutoff": "a date; the ranges that lie wholly before it are archived",
     "plan": "the name of a plan; see the command 'list'",
 }
 
@@ -55,12 +58,7 @@ def _list(_arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run a plan on an input folder, a store or a graph, and show or write its result."""
-    if arguments.plan not in PLANS:
-        raise OrderMeshError(f"there is no plan {arguments.plan!r}; see the command 'list'")
-    plan = PLANS[arguments.plan]
-    parameters = dict(_parameter(plan, setting) for setting in arguments.set)
-    if "as_of" in inspect.signature(plan).parameters:
-        parameters.setdefault("as_of", dt.date.today())
+    plan, parameters = _chosen_plan(arguments)
     result = plan(build_session(), arguments.folder, **parameters)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -68,6 +66,13 @@ def _run(arguments: argparse.Namespace) -> None:
         _show(result)
 
 
+def _report(arguments: argparse.Namespace) -> None:
+    """Run a report on a store or a graph, and write it there as a table."""
+    plan, parameters = _chosen_plan(arguments)
+    write_reports(_existing(arguments.warehouse), {plan: parameters})
+    print(report_table(plan, parameters))
+
+
 def _load(arguments: argparse.Namespace) -> None:
     """Load order requests into a store, refresh its order counts and write the month's report."""
     overview = daily_load.load_and_report(
@@ -102,9 +107,33 @@ def _append(arguments: argparse.Namespace) -> None:
     _show(store.read(staging.OUTCOMES, arguments.batch_id).groupBy("outcome").count())
 
 
+def _load_by_date(arguments: argparse.Namespace) -> None:
+    """Load order requests into a store that holds its orders and lines in date ranges alone."""
+    spark = build_session()
+    store = DatedStore.fill(spark, arguments.folder, arguments.store)
+    requests = read_dataset(spark, arguments.folder, "order_requests", verify=True)
+    options = IngestOptions(arguments.scope_geography, arguments.serial, arguments.strict)
+    store.load_requests(arguments.batch_id, requests, options)
+    _show(store.ranges.additions(arguments.batch_id).orderBy("range_id"))
+
+
+def _append_by_date(arguments: argparse.Namespace) -> None:
+    """Append staged rows to a store kept by date range, checked against its archive as well."""
+    spark = build_session()
+    store = DatedStore.fill(spark, arguments.folder, arguments.store)
+    staged = read_dataset(spark, arguments.folder, "staged_rows", verify=True)
+    store.append_staged(arguments.batch_id, staged)
+    _show(store.ranges.additions(arguments.batch_id).orderBy("range_id"))
+
+
+def _archive(arguments: argparse.Namespace) -> None:
+    """Move the old ranges of a store kept by date range to its archive."""
+    DatedStore(_existing(arguments.store)).archive(arguments.cutoff)
+
+
 def _audit(arguments: argparse.Namespace) -> int:
     """Check a store against every constraint; the exit status is 1 if any is broken."""
-    violations = constraints.audit(_existing(arguments.store))
+    violations = constraints.audit(store_tables(_existing(arguments.store)))
     counts = violations.groupBy("table_name", "rule").count().collect()
     for table, rule, count in sorted(counts):
         print(f"{table}: {rule} ({count})")
@@ -118,7 +147,7 @@ def _build_graph(arguments: argparse.Namespace) -> None:
 
 
 def _merge_edges(arguments: argparse.Namespace) -> None:
-    """Merge an input folder's edge feed into a stored graph."""
+    """Merge an input folder's edge feed into a stored graph, updating averages and classmates."""
     warehouse = _existing(arguments.graph)
     feed = read_dataset(warehouse.spark, arguments.folder, "graph_edge_feed", verify=True)
     edit.merge_feed(warehouse, arguments.batch_id, feed, load_graph(warehouse))
@@ -152,11 +181,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list)
     run = command("run", _run, "plan", "folder")
-    run.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
+    for runner in (run, command("report", _report, "plan", "warehouse")):
+        runner.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     run.add_argument("--output", help="a new folder to write the result to, as Parquet")
     load = command("load", _load, "folder", "store", "batch_id")
     load.add_argument("--report-date", type=dt.date.fromisoformat, default=dt.date.today())
-    for loader in (load, command("load-inbox", _load_inbox, "inbox", "store")):
+    by_date = command("load-by-date", _load_by_date, "folder", "store", "batch_id")
+    for loader in (load, by_date, command("load-inbox", _load_inbox, "inbox", "store")):
         for flag, effect in (
             ("--scope-geography", "keep namesake places under different parents apart"),
             ("--serial", "judge requests as if they were loaded one by one"),
@@ -164,6 +195,9 @@ def _parser() -> argparse.ArgumentParser:
         ):
             loader.add_argument(flag, action="store_true", help=effect)
     command("append", _append, "folder", "store", "batch_id")
+    command("append-by-date", _append_by_date, "folder", "store", "batch_id")
+    archive = command("archive", _archive, "store")
+    archive.add_argument("cutoff", type=dt.date.fromisoformat, help=_ARGUMENT_HELP["cutoff"])
     command("audit", _audit, "store")
     command("build-graph", _build_graph, "folder", "graph")
     command("merge-edges", _merge_edges, "folder", "graph", "batch_id")
@@ -172,6 +206,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _chosen_plan(arguments: argparse.Namespace) -> tuple[Callable, dict[str, object]]:
+    if arguments.plan not in PLANS:
+        raise OrderMeshError(f"there is no plan {arguments.plan!r}; see the command 'list'")
+    plan = PLANS[arguments.plan]
+    parameters = dict(_parameter(plan, setting) for setting in arguments.set)
+    if "as_of" in inspect.signature(plan).parameters:
+        parameters.setdefault("as_of", dt.date.today())
+    return plan, parameters
+
+
 def _parameter(plan: Callable, setting: str) -> tuple[str, object]:
     """Read ``name=value`` as a value of the same type as that parameter's default."""
     name, _, text = setting.partition("=")

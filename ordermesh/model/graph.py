@@ -80,6 +80,11 @@ class Graph:
     labels: DataFrame
     all_edges: DataFrame
 
+    @property
+    def is_enriched(self) -> bool:
+        """Whether the graph holds its derived data: ``avg_grade``, author links and classmates."""
+        return "avg_grade" in self.nodes["student"].columns
+
     def find(self, label: str, **properties: object) -> DataFrame:
         """The nodes of a label whose properties equal the given values; a null never matches."""
         found = self.nodes[label]

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from ordermesh.frames import union_all
 from ordermesh.functions.rules import first_that_applies, translate
 from ordermesh.model.graph import EDGE_SCHEMA, STORED_EDGE_TYPES, Graph
-from ordermesh.operators.graph.enrich import enriched
+from ordermesh.operators.graph.enrich import enriched, new_classmates, regraded_students
 from ordermesh.operators.joins import join_aggregate
-from ordermesh.sources.graph_store import EDGES, append_edges, load_graph, save_graph
+from ordermesh.sources.graph_store import EDGES, append_edges, load_graph, node_table, save_graph
 from ordermesh.sources.inputs import read_graph
 from ordermesh.sources.scratch import Scratch
-from ordermesh.sources.warehouse import Warehouse
+from ordermesh.sources.warehouse import Batch, Warehouse
 
 # Offered edges that are not valid, unchanged and with their ``reason``.
 REFUSED = "quarantine/edges"
@@ -80,16 +80,32 @@ def merge_edges(warehouse: Warehouse, batch_id: str, rel_type: str, edges: DataF
 
 
 def merge_feed(warehouse: Warehouse, batch_id: str, feed: DataFrame, graph: Graph) -> None:
-    """Add each valid edge of an unchecked feed once, if absent, and quarantine the invalid rows."""
+    """Add each valid edge of an unchecked feed once, if absent, and quarantine the invalid rows.
+
+    An enriched graph gets its averages and classmates updated in the same batch, so no reader sees
+    them stale. Author links depend on nodes alone and stay as they are.
+    """
     if batch_id in warehouse.batches:
         return
     with Scratch(warehouse.spark) as scratch, warehouse.batch(batch_id) as batch:
         judged = scratch.keep(judge_edges(feed, graph))
         valid = judged.where(F.isnull("reason")).select(*EDGE_SCHEMA.names).distinct()
-        append_edges(batch, absent_edges(valid, stored_edges(warehouse, STORED_EDGE_TYPES)))
+        added = absent_edges(valid, stored_edges(warehouse, STORED_EDGE_TYPES))
+        if graph.is_enriched:
+            added = scratch.keep(added)
+            _update_derived(batch, added, graph, scratch)
+        append_edges(batch, added)
         batch.append(REFUSED, judged.where(F.isnotnull("reason")))
 
 
+def _update_derived(batch: Batch, added: DataFrame, graph: Graph, scratch: Scratch) -> None:
+    earning, joining = (added.where(F.col("rel_type") == name) for name in ("earned", "attends"))
+    if not earning.isEmpty():
+        batch.replace(node_table("student"), regraded_students(graph, earning))
+    if not joining.isEmpty():
+        append_edges(batch, new_classmates(joining, graph.edges("attends"), scratch))
+
+
 def detach_delete(graph: Graph, conditions: Mapping[str, Column] | None = None) -> Graph:
     """The graph without the nodes that meet their label's condition, and without their edges.
 

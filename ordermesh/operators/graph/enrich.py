@@ -49,8 +49,17 @@ def student_averages(graph: Graph) -> DataFrame:
 
 def graded_students(graph: Graph) -> DataFrame:
     """The students with ``avg_grade``: as stored in an enriched graph, or else computed."""
+    return graph.nodes["student"] if graph.is_enriched else student_averages(graph)
+
+
+def regraded_students(graph: Graph, earning: DataFrame) -> DataFrame:
+    """An enriched graph's students after new ``earned`` edges, whose owners are averaged anew."""
+    earlier = graph.edges("earned").join(earning.select("src"), "src", "left_semi")
+    totals = grade_totals(earlier.unionByName(earning.select("src", "dst")), graph)
     students = graph.nodes["student"]
-    return students if "avg_grade" in students.columns else student_averages(graph)
+    average = F.when(F.isnull("edges"), F.col("avg_grade")).otherwise(average_grade())
+    regraded = students.join(totals, "node_id", "left").withColumn("avg_grade", average)
+    return regraded.select(*students.columns)
 
 
 def author_links(graph: Graph) -> DataFrame:

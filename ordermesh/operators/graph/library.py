@@ -33,17 +33,17 @@ def programme_books(graph: Graph, programme: str) -> DataFrame:
 
 def own_books(graph: Graph) -> DataFrame:
     """Per lecturer name, the ``titles`` they wrote that are recommended for a course they teach."""
+    lecturers, books = _authorship(graph)
     teaching = (
         graph.hop("teaches")
-        .join(graph.properties("lecturer", "first_name", "last_name"), "lecturer_id")
-        .select("first_name", "last_name", "course_id")
+        .join(lecturers, "lecturer_id")
+        .select("first_name", "last_name", "writer", "course_id")
         .distinct()
     )
     return (
-        _books_by_surname(graph)
-        .distinct()
+        books.distinct()
         .join(graph.hop("recommended_for").distinct(), "book_id")
-        .join(teaching, ["last_name", "course_id"])
+        .join(teaching, ["writer", "course_id"])
         .join(graph.properties("book", "title"), "book_id")
         .groupBy("first_name", "last_name")
         .agg(F.sort_array(F.collect_set("title")).alias("titles"))
@@ -53,15 +53,13 @@ def own_books(graph: Graph) -> DataFrame:
 def book_activity(graph: Graph) -> DataFrame:
     """Loans per student name and authored books per lecturer name, the largest count first."""
     full_name = F.concat("first_name", F.lit(" "), "last_name")
-
-    def people(label: str) -> DataFrame:
-        return graph.properties(label, "first_name", "last_name").withColumn("name", full_name)
-
+    students = graph.properties("student", "first_name", "last_name")
+    lecturers, books = _authorship(graph)
     loans = graph.hop("borrowed").groupBy("student_id").agg(F.count("*").alias("n"))
-    written = _books_by_surname(graph).groupBy("last_name").agg(F.count("*").alias("n"))
+    written = books.groupBy("writer").agg(F.count("*").alias("n"))
     return tally_by_kind(
-        student=people("student").join(loans, "student_id"),
-        lecturer=join_aggregate(people("lecturer"), written, "last_name"),
+        student=students.withColumn("name", full_name).join(loans, "student_id"),
+        lecturer=join_aggregate(lecturers.withColumn("name", full_name), written, "writer"),
     )
 
 
@@ -111,7 +109,17 @@ def reading_gaps(graph: Graph) -> DataFrame:
     )
 
 
-def _books_by_surname(graph: Graph) -> DataFrame:
-    """``last_name`` of the author and ``book_id``, once per ``wrote`` edge."""
-    authors = graph.properties("author", "last_name")
-    return graph.hop("wrote").join(authors, "author_id").select("last_name", "book_id")
+def _authorship(graph: Graph) -> tuple[DataFrame, DataFrame]:
+    """The named lecturers, and a ``book_id`` per ``wrote`` edge, to be joined on ``writer``.
+
+    In an enriched graph that is the author at the end of a stored link. In a raw one it is the
+    surname, which spares listing the links.
+    """
+    lecturers, wrote = graph.properties("lecturer", "first_name", "last_name"), graph.hop("wrote")
+    if graph.is_enriched:
+        lecturers, writer = lecturers.join(graph.hop("is_author"), "lecturer_id"), "author_id"
+    else:
+        wrote = wrote.join(graph.properties("author", "last_name"), "author_id")
+        writer = "last_name"
+    books = wrote.select(F.col(writer).alias("writer"), "book_id")
+    return lecturers.withColumn("writer", F.col(writer)), books

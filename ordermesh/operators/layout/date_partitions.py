@@ -49,6 +49,8 @@ class PartitionedOrders:
         A range takes as many sorted files as its size calls for, so a full year is no single task.
         Rows of archived ranges go to the archive, unless it has them already.
         """
+        if batch_id in self.warehouse.batches:
+            return
         ranged = self._with_range(orders)
         tables = {LIVE_ORDERS: ranged} | ({LIVE_LINES: _placed(lines, ranged)} if lines else {})
         with self.warehouse.batch(batch_id) as batch:
@@ -58,6 +60,19 @@ class PartitionedOrders:
                 if self._archived():
                     self._add_absent(batch, ARCHIVE_OF[live], rows.where(self._is_archived()))
 
+    def add(self, batch: Batch, orders: DataFrame, lines: DataFrame, scratch: Scratch) -> None:
+        """Have a batch add new orders and lines where their ranges lie, live or in the archive.
+
+        A line joins its order, be that new or stored. No existing file is touched.
+        """
+        ranged = scratch.keep(self._with_range(orders))
+        stored = self._live_and_archived(LIVE_ORDERS).drop("location")
+        placed = scratch.keep(_placed(lines, ranged.unionByName(stored)))
+        for live, rows in ((LIVE_ORDERS, ranged), (LIVE_LINES, placed)):
+            batch.append(live, _arranged(live, rows.where(~self._is_archived())))
+            if self._archived():
+                batch.append(ARCHIVE_OF[live], _arranged(live, rows.where(self._is_archived())))
+
     def catch_up(self) -> None:
         """In an order store, copy the orders and lines of all batches not yet copied."""
         store = self.warehouse
@@ -125,6 +140,17 @@ class PartitionedOrders:
                 if live in self.warehouse:
                     batch.move_partitions(live, archive, self.ranges.ending_by(cutoff))
 
+    def additions(self, batch_id: str) -> DataFrame:
+        """Per range that gained rows from a batch: its ``orders_added`` and ``lines_added``."""
+        added = union_all(
+            self._live_and_archived(live, batch_id).select("range_id", F.lit(live).alias("table"))
+            for live in ARCHIVE_OF
+        )
+        return added.groupBy("range_id").agg(
+            F.count_if(F.col("table") == LIVE_ORDERS).alias("orders_added"),
+            F.count_if(F.col("table") == LIVE_LINES).alias("lines_added"),
+        )
+
     def inventory(self) -> DataFrame:
         """Per range and ``location``, live or archive: its ``orders``, ``lines`` and ``sales``."""
         place = ["range_id", "location"]
@@ -168,9 +194,9 @@ class PartitionedOrders:
     def _with_range(self, orders: DataFrame) -> DataFrame:
         return orders.withColumn("range_id", self.ranges.range_id("order_date"))
 
-    def _live_and_archived(self, live: str) -> DataFrame:
+    def _live_and_archived(self, live: str, batch_id: str | None = None) -> DataFrame:
         return union_all(
-            self.warehouse[table].withColumn("location", F.lit(location))
+            self.warehouse.read(table, batch_id).withColumn("location", F.lit(location))
             for location, table in (("live", live), ("archive", ARCHIVE_OF[live]))
             if table in self.warehouse
         )

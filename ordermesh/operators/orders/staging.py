@@ -31,14 +31,18 @@ def append_staged(store: Warehouse, batch_id: str, staged: DataFrame) -> None:
     if batch_id in store.batches:
         return
     with Scratch(store.spark) as scratch:
-        judged = scratch.keep(judge_staged(staged, store, scratch))
-        passes = F.col("outcome") == APPENDED
-        records = {
-            OUTCOMES: judged.select("seq", "table_name", "outcome"),
-            REFUSED: judged.where(~passes),
-        }
-        rows = {name: table.rows_in(judged.where(passes)) for name, table in TABLES.items()}
-        append_rows(store, batch_id, rows | records)
+        append_rows(store, batch_id, prepare_staged(store, staged, scratch))
+
+
+def prepare_staged(tables: Tables, staged: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
+    """The rows that a delivery adds to each table, without writing them to the store."""
+    judged = scratch.keep(judge_staged(staged, tables, scratch))
+    passes = F.col("outcome") == APPENDED
+    records = {
+        OUTCOMES: judged.select("seq", "table_name", "outcome"),
+        REFUSED: judged.where(~passes),
+    }
+    return {name: table.rows_in(judged.where(passes)) for name, table in TABLES.items()} | records
 
 
 def judge_staged(staged: DataFrame, tables: Tables, scratch: Scratch) -> DataFrame:

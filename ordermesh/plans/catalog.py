@@ -17,6 +17,7 @@ from ordermesh.plans import (
     reports,
     streams,
     upserts,
+    workflows,
 )
 
 _MODULES = (
@@ -27,6 +28,7 @@ _MODULES = (
     layouts,
     graph_building,
     graph_reports,
+    workflows,
     streams,
     estimates,
     order_listings,

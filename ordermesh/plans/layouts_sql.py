@@ -1,6 +1,6 @@
 """What the plans in ``layouts`` return, in DuckDB's SQL."""
 
-_RANGE_ID = "least(13, greatest(1, year(order_date) - 2018))::INTEGER"
+from ordermesh.plans.shared_sql import RANGE_ID
 
 LAYOUT_SORTED = """
 SELECT * FROM order_headers WHERE order_date BETWEEN DATE '2024-12-01' AND DATE '2024-12-31'
@@ -29,17 +29,17 @@ SELECT range_id::INTEGER AS range_id,
        if(range_id > 1, make_date(2018 + range_id, 1, 1), NULL) AS lower_bound,
        if(range_id < 13, make_date(2019 + range_id, 1, 1), NULL) AS upper_bound,
        count(id) AS orders, min(order_date) AS first_date, max(order_date) AS last_date
-FROM range(1, 14) ranges (range_id) LEFT JOIN order_headers ON range_id = {_RANGE_ID}
+FROM range(1, 14) ranges (range_id) LEFT JOIN order_headers ON range_id = {RANGE_ID}
 GROUP BY ranges.range_id
 """
 
 LAYOUT_PARTITIONED = f"""
-SELECT *, {_RANGE_ID} AS range_id FROM order_headers
+SELECT *, {RANGE_ID} AS range_id FROM order_headers
 WHERE order_date BETWEEN DATE '2023-07-01' AND DATE '2024-12-31'
 """
 
 PARTITION_ARCHIVE = f"""
-SELECT {_RANGE_ID} AS range_id, if(year(order_date) < 2022, 'archive', 'live') AS location,
+SELECT {RANGE_ID} AS range_id, if(year(order_date) < 2022, 'archive', 'live') AS location,
        count(DISTINCT o.id) AS orders, count(l.id) AS lines,
        round(coalesce(sum(sales), 0), 2) AS sales
 FROM order_headers o LEFT JOIN order_products l ON l.order_id = o.id GROUP BY ALL
@@ -54,7 +54,7 @@ WITH merged AS (
       AND id NOT IN (SELECT id FROM order_headers)
     GROUP BY id
 )
-SELECT {_RANGE_ID} AS range_id, count(*) FILTER (NOT late) AS orders_before,
+SELECT {RANGE_ID} AS range_id, count(*) FILTER (NOT late) AS orders_before,
        count(*) AS orders_after, max(order_date) AS last_date, bool_or(late) AS rebuilt
 FROM merged GROUP BY ALL
 """

@@ -36,12 +36,18 @@ LATEST_ORDERS_PER_CUSTOMER = f"""{_CONSUMER_LINES}
 QUALIFY dense_rank() OVER (PARTITION BY customer_id ORDER BY order_date DESC, o.id) <= 2
 """
 
-MONTH_ORDERS = """
+
+def lines_of_month(year: int, month: int) -> str:
+    """The order lines of one calendar month."""
+    return f"""
 SELECT order_id, order_date, p.name AS product_name, sales, quantity
 FROM order_products l JOIN order_headers o ON o.id = l.order_id JOIN products p ON p.id = product_id
-WHERE year(order_date) = 2024 AND month(order_date) = 12
+WHERE year(order_date) = {year} AND month(order_date) = {month}
 """
 
+
+MONTH_ORDERS = lines_of_month(2024, 12)
+
 CUSTOMERS_WITH_ORDERS = f"""
 WITH {BUYERS}
 SELECT customer_id, customer_name, segment, count(*) AS orders_count

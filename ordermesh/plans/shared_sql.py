@@ -23,6 +23,9 @@ def rounded_mean(grade: str) -> str:
     return f"((100 * {doubled_total} + {count}) // (2 * {count}))::DOUBLE / 100"
 
 
+# The yearly date range of an order.
+RANGE_ID = "least(13, greatest(1, year(order_date) - 2018))::INTEGER"
+
 # Every stored row of the twelve model tables.
 STORED_ROWS = """
 stored AS (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
 
-from ordermesh.frames import LazyFrames, conform
+from ordermesh.frames import LazyFrames, conform, union_all
 from ordermesh.model.graph import EDGE_FEED_SCHEMA, EDGE_SCHEMA, LABELS, PROPERTIES, Graph
 from ordermesh.model.orders import REQUEST_SCHEMA, STAGED_SCHEMA, TABLES, Tables
 from ordermesh.sources.graph_store import EDGES, load_graph
@@ -91,8 +91,8 @@ def read_dataset(spark: SparkSession, folder: str, name: str, verify: bool = Fal
     pass ``verify``, which raises ``SchemaMismatchError`` if the files differ from the declaration.
     """
     for table, dataset in OWN_DATASETS.items():
-        if dataset == name and table in (store := Warehouse(spark, folder)):
-            return store[table]
+        if dataset == name and _is_order_store(store := Warehouse(spark, folder)):
+            return store_tables(store)[table]
     return _read_files(spark, folder, name, verify)
 
 
@@ -103,10 +103,31 @@ def _read_files(spark: SparkSession, folder: str, name: str, verify: bool) -> Da
     return spark.read.schema(DATASETS[name]).parquet(path)
 
 
+def is_kept_by_date(store: Warehouse) -> bool:
+    """Whether a store's orders and lines exist only in live and archived date ranges."""
+    return "live/orders" in store and "orders" not in store
+
+
+def _is_order_store(store: Warehouse) -> bool:
+    return "orders" in store or is_kept_by_date(store)
+
+
+def store_tables(store: Warehouse) -> Tables:
+    """The twelve model tables of a store. Archived rows count like live ones."""
+
+    def model_table(name: str) -> DataFrame:
+        if name in store:
+            return store[name]
+        places = (f"live/{name}", f"archive/{name}")
+        return union_all(store[place] for place in places if place in store).drop("range_id")
+
+    return LazyFrames(TABLES, model_table)
+
+
 def read_order_tables(spark: SparkSession, folder: str, verify: bool = False) -> Tables:
     """The twelve model tables out of the six datasets that hold them."""
-    if "orders" in (store := Warehouse(spark, folder)):
-        return LazyFrames(TABLES, store.read)
+    if _is_order_store(store := Warehouse(spark, folder)):
+        return store_tables(store)
     datasets = LazyFrames(DATASETS, partial(_read_files, spark, folder, verify=verify))
 
     def model_table(name: str) -> DataFrame:

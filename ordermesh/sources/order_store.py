@@ -7,10 +7,11 @@ from operator import getitem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermesh.errors import ConfigurationError
 from ordermesh.frames import constant_rows, union_all
 from ordermesh.model.orders import TABLES, Tables
 from ordermesh.session import run_together
-from ordermesh.sources.inputs import OWN_DATASETS, dataset_path, read_order_tables
+from ordermesh.sources.inputs import OWN_DATASETS, dataset_path, is_kept_by_date, read_order_tables
 from ordermesh.sources.scratch import new_folder
 from ordermesh.sources.warehouse import Warehouse
 
@@ -18,8 +19,14 @@ INITIAL_LOAD = "initial-load"
 
 
 def create_store(spark: SparkSession, root: str) -> Warehouse:
-    """Open the store at ``root``, creating the twelve tables empty where they are absent."""
+    """Open the store at ``root``, creating the twelve tables empty where they are absent.
+
+    Raises:
+        ConfigurationError: if the store is kept by date range, as empty tables would hide its rows.
+    """
     store = Warehouse(spark, root)
+    if is_kept_by_date(store):
+        raise ConfigurationError(f"{root} is kept by date range; this job needs a plain store")
     with store.batch("create-tables") as batch:
         for table in TABLES.values():
             batch.declare(table.name, table.schema)

@@ -102,3 +102,16 @@ def test_a_rebuilt_graph_takes_the_same_feed_again(run, spark, folder_of, tmp_pa
         assert rows_of(graph["quarantine/edges"], "src", "dst") == [(2, 1)]
     assert "quarantine/edges" in run("unused", tmp_path)
     assert rows_of(PLANS["loans_by_book"](spark, str(tmp_path))) == [(2, 1)]
+
+
+def test_a_store_kept_by_date_is_loaded_archived_and_reported_on(run, spark, folder_of, tmp_path):
+    late = [line("late line", "stored order", seq=1, table_name="order_products")]
+    folder = folder_of(**tiny_store(), order_requests=[request(1)], staged_rows=late)
+    run("load-by-date", folder, tmp_path, "monday")
+    run("archive", tmp_path, "2026-01-01")
+    run("append-by-date", folder, tmp_path, "tuesday")
+    assert run("audit", tmp_path) == ""
+
+    table = run("report", "month_orders", tmp_path, "--set", "as_of=2025-10-31").strip()
+    store = Warehouse(spark, str(tmp_path))
+    assert store[table].count() == store["archive/order_products"].count() == 3

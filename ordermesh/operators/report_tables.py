@@ -24,7 +24,7 @@ def report_table(report: Report, parameters: Mapping[str, object]) -> str:
 def write_reports(
     warehouse: Warehouse, wanted: Mapping[Report, Mapping[str, object]]
 ) -> dict[str, DataFrame]:
-    """Run each report with its parameters on a store or graph, and return the tables by report name.
+    """Run each report with its parameters on a store or graph, and return the tables by name.
 
     They are written side by side and appear together, each with its own columns, and with its rows
     in order over its numbered files. The same call writes nothing again until the data has changed.

@@ -88,7 +88,7 @@ def archive_late_delivery(
     cutoff: dt.date = dt.date(2024, 1, 1),
     next_cutoff: dt.date = dt.date(2025, 1, 1),
 ) -> DataFrame:
-    """Append the staged rows to a partly archived store; count its ranges at two cutoffs in turn."""
+    """Append the staged rows to a partly archived store, and count its ranges at two cutoffs."""
     store = DatedStore.fill(spark, folder, new_folder(spark, "store").root)
     store.archive(cutoff)
     store.append_staged("delivery", read_dataset(spark, folder, "staged_rows", verify=True))

@@ -131,7 +131,8 @@ def test_a_merge_updates_stored_averages_and_classmates(spark, folder_of, tmp_pa
         + edges("earned", (1, 21), (2, 20), seen_at=NOON),
     )
     edit.build_graph(spark, folder, str(tmp_path))
-    warehouse, feed = Warehouse(spark, str(tmp_path)), read_dataset(spark, folder, "graph_edge_feed")
+    warehouse = Warehouse(spark, str(tmp_path))
+    feed = read_dataset(spark, folder, "graph_edge_feed")
     for batch_id in ("feed", "sent again"):
         edit.merge_feed(warehouse, batch_id, feed, load_graph(warehouse))
         graph = load_graph(warehouse)

@@ -22,7 +22,7 @@ from pyarrow.fs import FileSelector
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from ordermesh.llm import arrays
 from ordermesh.llm.columns import constant_array, text_or_empty, with_fields
@@ -64,7 +64,11 @@ class Vocabulary:
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8"))
 
     def words(self, text: Column) -> Column:
-        """The stretches of a text that merges never cross. Together they are the whole text."""
+        """The stretches of a text that merges never cross. Together they are the whole text.
+
+        A character that is newer than the JVM's Unicode tables may be a letter, a digit or neither.
+        Its stretch runs on to the next white space, and the tokenizer itself splits it further.
+        """
         space = r"\p{IsWhite_Space}"
         contents = sorted(self._added.values(), key=len, reverse=True)
         special = "|".join(rf"\Q{content}\E" for content in contents) or "(?!)"
@@ -74,12 +78,14 @@ class Vocabulary:
 
         # Checking every letter is slow, and needless unless a special token starts with one.
         letters = run(r"\p{L}") if any(c[0].isalpha() for c in contents) else r"\p{L}++"
+        digits, signs = run(r"\p{N}"), run(rf"[^{space}\p{{L}}\p{{N}}\p{{Cn}}]")
+        unknown = r"(?=\p{Cn})" + run(f"[^{space}]")
         alternatives = [
             special,
-            " ?" + letters,
+            f" ?{letters}(?:{unknown})?",
             "'(?:s|t|re|ve|m|ll|d)",
-            " ?" + run(r"\p{N}"),
-            " ?" + run(rf"[^{space}\p{{L}}\p{{N}}]"),
+            f" ?(?:{digits}|{signs})(?:{unknown})?",
+            f" ?{unknown}",
             rf"{space}+(?={space}|{special}|\z)",
             space,
         ]
@@ -110,7 +116,6 @@ class Vocabulary:
     @cached_property
     def _merger(self) -> Tokenizer:
         merger = Tokenizer.from_str(self._definition)
-        merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         merger.no_truncation()
         merger.no_padding()
         return merger

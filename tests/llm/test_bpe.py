@@ -46,6 +46,16 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(docs_of, scratch, vocabul
     assert "hashpartitioning" not in executed_plan(decoded.select(F.size("ids")))
 
 
+def test_characters_newer_than_the_jvm_are_split_alike(docs_of, scratch, vocabulary, library):
+    # Letters, digits and an emoji from Unicode 14 and 15, and a code point that is unassigned.
+    newer = "\u0870\u9ffd\U00031350\U00016ac0\U00011f50\U0001fae0\u0378"
+    draw = random.Random(6)
+    parts = [*newer * 2, *FRAGMENTS]
+    rows = [(n, "".join(draw.choices(parts, k=12))) for n in range(2_000)]
+    decoded = bpe.decode(bpe.encode(docs_of(rows), vocabulary, scratch), vocabulary)
+    assert_rows(decoded.select("doc_id", "ids", "decoded"), encoded_by(library, rows))
+
+
 def test_each_partition_finds_just_its_own_words(spark, scratch, vocabulary, monkeypatch):
     table_url = scratch.new_url()
     monkeypatch.setattr(scratch, "new_url", lambda: table_url)

@@ -156,7 +156,7 @@ def _key_ranges(index: DataFrame, shard_bytes: int, min_shards: int) -> tuple[in
     shards = max(min_shards, math.ceil(total / shard_bytes))
     spacing = math.ceil(total / (shards * _SAMPLES_PER_SHARD))
     sampled = index.where(F.pmod(F.xxhash64("key"), F.lit(spacing)) < weight).select("key")
-    keys = sorted(row.key for row in sampled.collect())
+    keys = sorted(row.key for row in sampled.distinct().collect())
     limits = np.unique([keys[len(keys) * cut // shards] for cut in range(1, shards) if keys])
 
     @F.arrow_udf("int")

@@ -168,6 +168,12 @@ def _unused(arguments: argparse.Namespace) -> None:
         print(folder)
 
 
+def _old_manifests(arguments: argparse.Namespace) -> None:
+    """List the manifests that a newer one has superseded, oldest first; nothing is removed."""
+    for manifest in _existing(arguments.warehouse).old_manifests():
+        print(manifest)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermesh")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -203,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     command("merge-edges", _merge_edges, "folder", "graph", "batch_id")
     command("compact", _compact, "warehouse", "table")
     command("unused", _unused, "warehouse")
+    command("old-manifests", _old_manifests, "warehouse")
     return parser
 
 

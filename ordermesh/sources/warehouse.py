@@ -8,8 +8,8 @@ folder, named after its batch's number, and the batch is complete once a manifes
     _manifests/00000002.json     the completed batches, and each table's schema and folders
 
 Readers follow the newest manifest and so never see a half-written batch. Nothing is overwritten or
-deleted: a DataFrame stays valid when its table is replaced, and ``unused_folders`` tells a
-retention job what it may clear away. One job writes to a warehouse at a time.
+deleted: a DataFrame stays valid when its table is replaced. ``unused_folders`` and
+``old_manifests`` tell a retention job what it may clear away. One job writes at a time.
 """
 
 import json
@@ -31,6 +31,9 @@ from ordermesh.session import run_together
 from ordermesh.sources.files import Folder
 from ordermesh.sources.scratch import new_folder
 
+_MANIFEST = "_manifests/{:08d}.json"
+_ALL_MANIFESTS = "_manifests/*.json"
+
 
 @dataclass
 class _Table:
@@ -79,7 +82,7 @@ class Warehouse(Mapping[str, DataFrame]):
         self._folder = Folder(spark, root)
         self.root = self._folder.root
         self._manifest = _Manifest()
-        if manifests := self._folder.glob("_manifests/*.json"):
+        if manifests := self._folder.glob(_ALL_MANIFESTS):
             self._manifest = _Manifest.parse(self._folder.read_text(manifests[-1]))
 
     @classmethod
@@ -145,6 +148,10 @@ class Warehouse(Mapping[str, DataFrame]):
                 unused += [part for part in parts if part not in used]
         return [self._folder.url(folder) for folder in unused]
 
+    def old_manifests(self) -> list[str]:
+        """All manifests but the newest, which repeats what they say. Clear them in this order."""
+        return [self._folder.url(path) for path in self._folder.glob(_ALL_MANIFESTS)[:-1]]
+
     def _scan(self, entry: _Table, with_batch_ids: bool = False) -> DataFrame:
         parts = []
         for path, owner in entry.links.items():
@@ -174,14 +181,23 @@ class Warehouse(Mapping[str, DataFrame]):
         return located
 
     def _publish(self, manifest: _Manifest) -> None:
-        path = f"_manifests/{len(manifest.batches):08d}.json"
+        path = _MANIFEST.format(len(manifest.batches))
+        conflict = ConcurrentWriteError(f"{self.root} has changed; open it again")
+        if self._is_left_behind():
+            raise conflict
         try:
             self._folder.publish(path, json.dumps(asdict(manifest)).encode())
         except FileExistsError as taken:
-            raise ConcurrentWriteError(f"{self.root} has changed; open it again") from taken
+            raise conflict from taken
         self._manifest = manifest
         self._finish_moves()
 
+    def _is_left_behind(self) -> bool:
+        """Whether the next manifest's name may be free only because old ones were cleared away."""
+        if number := len(self._manifest.batches):
+            return not self._folder.exists(_MANIFEST.format(number))
+        return bool(self._folder.glob(_ALL_MANIFESTS))
+
     def _finish_moves(self) -> None:
         """Carry out the newest batch's moves, or those of them that a stop left undone."""
         for source, target in self._manifest.moves.items():

@@ -60,6 +60,13 @@ def test_a_store_is_loaded_appended_to_compacted_and_audited(run, spark, folder_
     assert rows_of(Warehouse(spark, str(store))["markets"], "name") == [("North",), ("South",)]
 
 
+def test_superseded_manifests_are_listed(run, warehouse):
+    for batch_id in ("first", "second"):
+        warehouse.batch(batch_id).commit()
+    listed = run("old-manifests", warehouse.root).splitlines()
+    assert listed == [f"{warehouse.root}/_manifests/00000001.json"]
+
+
 def test_this_months_report_finds_a_loaded_order_in_its_range(run, spark, folder_of, tmp_path):
     old = {"order_headers": [order("stored order", dt.date(2019, 5, 5))]}
     today = request(1, order_date=dt.date.today(), order_id=uid("today"))

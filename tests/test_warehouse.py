@@ -75,6 +75,24 @@ def test_a_second_writer_cannot_undo_the_first(spark, warehouse):
     assert reopened(warehouse).batches == ("mine",)
 
 
+def test_old_manifests_can_go_without_letting_a_stale_writer_in(spark, warehouse):
+    stale = []
+    for batch_id in "abc":
+        stale.append(reopened(warehouse))
+        append(warehouse, batch_id, spark.range(1))
+    old = [local_path(url) for url in warehouse.old_manifests()]
+    assert [path.name for path in old] == ["00000001.json", "00000002.json"]
+    for path in old:
+        path.unlink()
+
+    for writer in stale:
+        with pytest.raises(ConcurrentWriteError):
+            writer.batch("late").commit()
+    append(reopened(warehouse), "d", spark.range(1))
+    assert reopened(warehouse).batches == tuple("abcd")
+    assert reopened(warehouse)["numbers"].count() == 4
+
+
 def test_the_root_may_hold_spaces_and_equals_signs(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "my data" / "env=test"))
     with warehouse.batch("first") as batch:

@@ -76,16 +76,22 @@ def classmate_distances(graph: Graph, sources: DataFrame, scratch: Scratch) -> D
     """Per student, the fewest classmate ``hops`` to a source, and the ``nearest`` source.
 
     A breadth-first search from all ``sources``, a single column of student ids, until it finds
-    nobody new. Links are undirected, so a newcomer need only be told from the last two frontiers.
+    nobody new. A group leaves the search once it is reached, so every hop joins less attendance,
+    and a newcomer need only be told from the last frontier.
     The lowest id wins among equally near sources; both values are null if none can be reached.
     """
-    attends = scratch.keep(_attendance(graph))
+    unreached = marked = scratch.keep(_attendance(graph))
+    lowest = F.min("nearest").alias("nearest")
     start = sources.toDF("student_id").distinct().selectExpr("*", "student_id AS nearest")
     frontiers = [scratch.keep(start)]
     while not frontiers[-1].isEmpty():
-        reached = _spread_lowest(attends.join(frontiers[-1], "student_id"), attends, "nearest")
-        newcomers = reached.join(union_all(frontiers[-2:]), "student_id", "left_anti")
-        frontiers.append(scratch.keep(newcomers))
+        groups = unreached.join(frontiers[-1], "student_id").groupBy("class_group_id").agg(lowest)
+        marked = scratch.advance(
+            marked, join_aggregate(unreached, groups, "class_group_id", "left")
+        )
+        reached = marked.where("nearest IS NOT NULL").groupBy("student_id").agg(lowest)
+        frontiers.append(scratch.keep(reached.join(frontiers[-1], "student_id", "left_anti")))
+        unreached = marked.where("nearest IS NULL").drop("nearest")
 
     distances = union_all(
         frontier.selectExpr("student_id AS node_id", f"{hops} AS hops", "nearest")
@@ -155,14 +161,9 @@ def _majority_labels(attends: DataFrame, circles: SplitUnions, labels: DataFrame
 
 def _lowest_classmates(attends: DataFrame) -> DataFrame:
     """Per attending student, as ``label``, the lowest id among them and their classmates."""
-    return _spread_lowest(attends.withColumnRenamed("student_id", "label"), attends, "label")
-
-
-def _spread_lowest(offers: DataFrame, attends: DataFrame, value: str) -> DataFrame:
-    """Per student, the lowest ``value`` that is offered to any of their groups."""
-    lowest = F.min(value).alias(value)
-    per_group = offers.groupBy("class_group_id").agg(lowest)
-    return join_aggregate(attends, per_group, "class_group_id").groupBy("student_id").agg(lowest)
+    per_group = attends.groupBy("class_group_id").agg(F.min("student_id").alias("label"))
+    offered = join_aggregate(attends, per_group, "class_group_id")
+    return offered.groupBy("student_id").agg(F.min("label").alias("label"))
 
 
 def _relabel(labels: DataFrame, merged: DataFrame) -> DataFrame:

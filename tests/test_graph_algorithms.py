@@ -95,6 +95,21 @@ def test_a_source_named_twice_is_listed_once(spark, graph_of, scratch):
     assert rows_of(circles.classmate_distances(graph, sources, scratch)) == [(1, 0, 1), (2, 1, 1)]
 
 
+def test_every_hop_joins_only_the_groups_not_yet_reached(spark, graph_of, scratch, monkeypatch):
+    advance, sizes = scratch.advance, []
+
+    def measuring(previous, rows):
+        kept = advance(previous, rows)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(scratch, "advance", measuring)
+    graph = graph_of(nodes("student", 1, 2, 3), edges("attends", (1, 8), (2, 8), (2, 9), (3, 9)))
+    found = circles.classmate_distances(graph, constant_rows(spark, [(1,)], "id long"), scratch)
+    assert rows_of(found) == [(1, 0, 1), (2, 1, 1), (3, 2, 1)]
+    assert sizes == [4, 2, 0]
+
+
 @pytest.mark.parametrize("passes", [1, 3])
 def test_communities_equal_plain_voting(spark, sparse_folder, scratch, passes):
     neighbours = circles_of(read_folder(sparse_folder))

@@ -33,6 +33,9 @@ _VERDICT = pa.struct({"score": pa.float64(), "offending": pa.list_(_SENTENCE)})
 _INITIAL_BIAS = -7.0
 # The G statistic from which a feature counts as associated with toxic documents.
 _MIN_ASSOCIATION = 10.0
+# A toxic text usually has several insults, so a few of them could explain every label and leave
+# the others without weight. Each training step therefore hides this share of its suspect sentences.
+_DROPOUT = 0.3
 
 
 class _Sentences:
@@ -121,7 +124,7 @@ def fit(
     examples: DataFrame,
     scratch: Scratch,
     max_features: int = 4_000,
-    shrinkage: float = 0.3,
+    shrinkage: float = 1.0,
     steps: int = 300,
 ) -> ToxicityModel:
     """Train on a bounded sample of ``text`` and boolean ``toxic``, such as ``labelled_examples``.
@@ -131,16 +134,19 @@ def fit(
     or without harmless examples, the model has no features.
 
     Args:
-        shrinkage: the L2 penalty, which shares the blame among all features that could bear it.
+        shrinkage: the L2 penalty on a feature that is barely associated. It falls with the square
+            of the association, so that it holds back chance findings but not proven insults.
     """
     examples = scratch.keep(examples.select("text", "toxic").dropna().distinct())
-    features = _telling_features(examples, max_features)
+    associations = _telling_features(examples, max_features)
+    features = associations.index
     bags = examples.mapInArrow(
         partial(_bags, features),
         "toxic boolean, size long, sentences array<long>, features array<long>",
     )
-    bags = bags.where("size > 0").orderBy(*bags.columns).toArrow()
-    weights, bias = _maximize_likelihood(bags, len(features), shrinkage, steps)
+    bags = bags.where("size > 0").withColumn("hash", F.xxhash64(*bags.columns))
+    penalties = shrinkage * (_MIN_ASSOCIATION / associations.to_numpy()) ** 2
+    weights, bias = _maximize_likelihood(bags.toArrow().sort_by("hash"), penalties, steps)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
@@ -159,11 +165,11 @@ def score(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.3
     return with_fields(docs, verdict("text"))
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> pd.Index:
-    """The features that toxic texts have at least twice as often, strongest by the G-test first."""
+def _telling_features(examples: DataFrame, max_features: int) -> pd.Series:
+    """The G statistic of the features that toxic texts have at least twice as often, descending."""
     toxic, texts = examples.agg(F.count_if("toxic"), F.count("*")).first()
     if toxic in (0, texts):
-        return pd.Index([], np.int64)
+        return pd.Series([], pd.Index([], np.int64), np.float64)
     share = toxic / texts
     counts = (
         examples.mapInArrow(_feature_counts, "feature long, toxic long, harmless long")
@@ -177,11 +183,12 @@ def _telling_features(examples: DataFrame, max_features: int) -> pd.Index:
     )
     telling = (
         counts.where(counts.toxic / share >= 2 * counts.harmless / (1 - share))
-        .where(association >= _MIN_ASSOCIATION)
-        .orderBy(association.desc(), "feature")
+        .select("feature", association.alias("association"))
+        .where(F.col("association") >= _MIN_ASSOCIATION)
+        .orderBy(F.desc("association"), "feature")
         .limit(max_features)
     )
-    return pd.Index([row.feature for row in telling.collect()], np.int64)
+    return telling.toArrow().to_pandas().set_index("feature")["association"]
 
 
 def _example_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Sentences, pa.Array]]:
@@ -218,7 +225,7 @@ def _bags(features: pd.Index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _maximize_likelihood(
-    bags: pa.Table, feature_count: int, shrinkage: float, steps: int
+    bags: pa.Table, penalties: np.ndarray, steps: int
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights and the bias that best explain the labels, by RMSProp."""
     toxic, sizes = bags["toxic"].to_numpy(), bags["size"].to_numpy()
@@ -229,19 +236,22 @@ def _maximize_likelihood(
     sentence, bag = arrays.owners(runs), in_bag[runs[:-1]]
     plain = sizes - np.bincount(bag, minlength=len(sizes))
     repeats = np.concatenate([np.ones(len(bag)), plain])
+    is_suspect = np.concatenate([toxic[bag], np.zeros(len(sizes), bool)])
     bag = np.concatenate([bag, np.arange(len(sizes))])
 
-    parameters = np.append(np.zeros(feature_count), _INITIAL_BIAS)
-    lowest = np.append(np.zeros(feature_count), 2 * _INITIAL_BIAS)
+    parameters = np.append(np.zeros_like(penalties), _INITIAL_BIAS)
+    lowest = np.append(np.zeros_like(penalties), 2 * _INITIAL_BIAS)
     mean_square = np.zeros_like(parameters)
+    chance = np.random.default_rng(0)
     for rate in np.linspace(0.3, 0.01, steps):
+        shown = np.where(is_suspect & (chance.random(len(bag)) < _DROPOUT), 0, repeats)
         log_odds = parameters[-1] + np.bincount(sentence, parameters[feature], len(bag))
         hazards = np.logaddexp(0, log_odds)
-        total = np.bincount(bag, repeats * hazards, len(sizes))
+        total = np.bincount(bag, shown * hazards, len(sizes)) + 1e-9
         blame = np.where(toxic, np.exp(-total) / np.expm1(-total), 1.0)
-        slopes = -np.expm1(-hazards) * repeats * blame[bag]
-        by_feature = np.bincount(feature, slopes[sentence], feature_count)
-        gradient = np.append(by_feature + shrinkage * parameters[:-1], slopes.sum())
+        slopes = -np.expm1(-hazards) * shown * blame[bag]
+        by_feature = np.bincount(feature, slopes[sentence], len(penalties))
+        gradient = np.append(by_feature + penalties * parameters[:-1], slopes.sum())
         mean_square += 0.1 * (gradient**2 - mean_square)
         parameters = np.maximum(parameters - rate * gradient / np.sqrt(mean_square + 1e-12), lowest)
     return parameters[:-1], float(parameters[-1])

@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 
@@ -38,6 +39,17 @@ def test_document_labels_suffice_to_locate_sentences(docs_of, model):
     assert [(s.start, s.text) for s in row.offending] == [(len(opening.encode()), "Ko Zorgles mi!")]
 
 
+def test_insults_that_always_come_with_others_are_each_learned(docs_of, train):
+    insults, draw = [f"{letter}orgle" for letter in "cjqvwxyz"], random.Random(2)
+
+    def text(n):
+        words = draw.sample(insults, 5) if n % 3 == 0 else ["ba"] * 5
+        return "\n".join(f"{prose(5 * n + i, 8)} {word}" for i, word in enumerate(words))
+
+    model = train([(n, text(n)) for n in range(450)], [(n, int(n % 3 == 0)) for n in range(450)])
+    assert toxicity.score(docs_of(enumerate(insults)), model).where("score < 0.3").collect() == []
+
+
 def test_a_score_is_the_noisy_or_of_its_sentences(docs_of, model):
     docs = docs_of([(1, "ba"), (2, "quaxx ba. ko mi? re 3.5 zorgle\n...\nsa")], partitions=1)
     row = toxicity.score(docs, model, sentence_threshold=0).where("doc_id = 2").first()

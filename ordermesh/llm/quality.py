@@ -72,7 +72,7 @@ def assess(docs: DataFrame, log_ratios: Sequence[float], threshold: float = THRE
     """
     text = text_or_empty()
     measures = let(
-        F.regexp_extract_all(text, F.lit(_WORD), 0),
+        _words(text),
         lambda words: F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
@@ -82,8 +82,7 @@ def assess(docs: DataFrame, log_ratios: Sequence[float], threshold: float = THRE
             _mean_log_ratio(text, log_ratios).alias("log_ratio"),
         ),
     )
-    words = F.col("n_words")
-    failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
+    failed = _breaks_a_rule(F.col("n_words"), F.col("n_repeat_words"))
     return with_fields(docs, measures).withColumns(
         {"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= threshold)}
     )
@@ -92,9 +91,20 @@ def assess(docs: DataFrame, log_ratios: Sequence[float], threshold: float = THRE
 def drop_junk(
     docs: DataFrame, log_ratios: Sequence[float], threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows that ``assess`` keeps, unchanged."""
-    rows = docs.select("text", F.struct("*").alias("row"))
-    return assess(rows, log_ratios, threshold).where("kept").select("row.*")
+    """The rows that ``assess`` keeps, unchanged. Only what decides the verdict is measured."""
+    text = text_or_empty()
+    failed = let(_words(text), lambda words: _breaks_a_rule(F.size(words), _repeated_words(words)))
+    return docs.where(~failed & (_mean_log_ratio(text, log_ratios) >= threshold))
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def _breaks_a_rule(words: Column, repeated: Column) -> Column:
+    """Whether a text with these counts of words is too short or too repetitive."""
+    words, repeated = words.cast("long"), repeated.cast("long")
+    return (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
 
 
 def _with_following(values: Column, distance: int, hashed: Callable = F.xxhash64) -> Column:

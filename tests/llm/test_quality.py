@@ -31,6 +31,8 @@ def test_measures_equal_a_plain_loop(docs_of):
     columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept"
     assert_rows(assessed.select(*columns.split()), [measures_by_loop(*row) for row in rows])
     assert_extras_kept(assessed)
+    kept = quality.drop_junk(docs_of(rows), [0.0])
+    assert_rows(kept, [row for row in rows if measures_by_loop(*row)[-1]])
     assert not re.search("Python|Arrow|Exchange", executed_plan(assessed.select("kept")))
 
 

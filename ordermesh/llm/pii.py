@@ -33,25 +33,24 @@ def pseudonymize(
 
     Surrogates keep the layout of numbers, the validity of check digits, and the script, role and
     gender of names. A text without personal data, also a null or empty one, stays as it is. Every
-    row is returned once, and equal texts stay equal.
+    row is returned once, and equal texts stay equal. Only rows with personal data are shuffled.
 
     Args:
         key: a secret that decides the surrogates. It can be recovered from Spark's query plans, so
             protect event logs like the key itself.
         count_as: the name of a column to add for the number of replacements, if any.
     """
-    text = text_or_empty()
-    digest = F.unhex(F.sha2(text, 256)).alias("digest")
-    affected = scratch.keep(
-        docs.where(text.rlike(patterns.ANY_ENTITY))
-        .select(
-            digest,
+    rows, text = docs.select(F.struct("*").alias("row")), F.col("row.text")
+    has_entity = text_or_empty(text).rlike(patterns.ANY_ENTITY)
+    affected = scratch.keep(rows.where(has_entity).withColumn("digest", F.unhex(F.sha2(text, 256))))
+    found = scratch.keep(
+        affected.select(
+            "digest",
             F.regexp_extract_all(text, F.lit(patterns.POSSIBLE_MENTION), 0).alias("mentions"),
             F.regexp_extract_all(text, F.lit(patterns.PERSON), 0).alias("people"),
-        )
-        .distinct()
+        ).distinct()
     )
-    mentions = scratch.advance(affected, _mentions(affected))
+    mentions = scratch.advance(found, _mentions(found))
     usual_style = F.mode("style", deterministic=True).alias("style")
     entities = mentions.where("personal").groupBy(*_ENTITY).agg(usual_style)
     surrogates = assign_surrogates(entities, key, scratch)
@@ -66,13 +65,12 @@ def pseudonymize(
         .agg(in_order.alias("replacements"), F.count_if("personal").alias("replaced")),
     )
 
-    original = F.col("row.text")
-    rewritten = _interleaved(F.split(original, patterns.POSSIBLE_MENTION), F.col("replacements"))
-    fields = {"text": F.when(F.col("replaced") > 0, rewritten).otherwise(original)}
+    rewritten = _interleaved(F.split(text, patterns.POSSIBLE_MENTION), F.col("replacements"))
+    fields = {"text": F.when(F.col("replaced") > 0, rewritten).otherwise(text)}
     if count_as:
         fields[count_as] = F.coalesce("replaced", F.lit(0))
-    rows = docs.select(digest, F.struct("*").alias("row")).join(replacements, "digest", "left")
-    return unpacked(rows, **fields)
+    changing, clean = affected.join(replacements, "digest", "left"), rows.where(~has_entity)
+    return unpacked(changing.unionByName(clean, allowMissingColumns=True), **fields)
 
 
 def assign_surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:

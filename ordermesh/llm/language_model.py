@@ -1,16 +1,15 @@
 """A language model that is trained on a corpus and then scores every document.
 
 The tokens of a text are its words, which run up to ASCII white space and have A to Z in lower case,
-and one end token. A maximum-entropy model predicts each token's *symbol* from those before it. The
-most frequent tokens are symbols of their own. All others share a symbol with the words that begin
-alike, and divide its probability by their counts, so every word of the corpus has its own.
+and one end token. Every training token, however rare, has a *symbol* of its own: its rank by count.
+A maximum-entropy model predicts each symbol from those before it. Words never seen in training
+share a fixed part of the probability.
 """
 
 from collections.abc import Iterator
 from copy import deepcopy
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -18,23 +17,38 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermesh.llm import arrays
+from ordermesh.llm.class_tree import BRANCHES
 from ordermesh.llm.columns import constant_array
-from ordermesh.llm.maxent import CLASSES, SYMBOLS, MaxEnt
+from ordermesh.llm.maxent import MaxEnt
 from ordermesh.llm.words import NON_SPACE, Words
+from ordermesh.operators.numbering import number_rows
 from ordermesh.session import run_together
 from ordermesh.sources.scratch import Scratch
 
-# So many counts at most go to every task. Those of rarer words are found by a join.
+# So many tokens at most go to every task. The symbols of rarer ones are found by a join.
 MAX_SHARED_COUNTS = 500_000
 
-_SHAPES = 256
 # Each word gives up this much of its count to words never seen, which are taken to be as many.
 _DISCOUNT = 0.5
 _BLOCK_ROWS = 1_024
 # Updates travel as whole multiples of this, so their sum does not depend on the order of arrival.
 _UNIT = 2.0**-8
+# Every training task reports on all weights, which only pays after a good deal of text.
+_SLICES_PER_TASK = 20
+# A token's code is its symbol, or else the complement of its place in the slice's ``rare`` list.
+_SLICE = pa.schema(
+    {
+        "slice": pa.int64(),
+        "doc_ids": pa.list_(pa.int64()),
+        "bounds": pa.list_(pa.int64()),
+        "codes": pa.binary(),
+        "shapes": pa.binary(),
+        "rare": pa.list_(pa.int64()),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -43,28 +57,25 @@ class Lexicon:
 
     Attributes:
         tokens, distinct: how many there are, and how many different ones.
-        counts: the counts of the most frequent, by fingerprint, in descending order.
-        symbols: the symbol of each shape, and then of each of the very most frequent tokens.
-        shape_tokens, shape_words: per shape, the tokens and distinct words that share its symbol.
+        counts: the counts of the most frequent, by fingerprint, in the order of their symbols.
+        run_counts, run_sizes: all different counts, descending, and how many symbols have each.
     """
 
     tokens: int
     distinct: int
     counts: pd.Series
-    symbols: np.ndarray
-    shape_tokens: np.ndarray
-    shape_words: np.ndarray
+    run_counts: np.ndarray
+    run_sizes: np.ndarray
 
-    def look_up(self, tokens: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per token: its rank in ``counts`` or -1, if it has its own symbol, and its symbol."""
-        ranks = self.counts.index.get_indexer(tokens)
-        has_own = (ranks >= 0) & (ranks < SYMBOLS - _SHAPES)
-        return ranks, has_own, self.symbols[np.where(has_own, _SHAPES + ranks, shapes)]
+    def counts_of(self, symbols: np.ndarray) -> np.ndarray:
+        """How often each symbol was seen; never if it is negative."""
+        runs = np.searchsorted(arrays.bounds_of(self.run_sizes), symbols, "right")
+        return np.append(0, self.run_counts)[runs]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``counts`` holds every ``token`` with its ``count``, in the scratch."""
+    """A trained model. ``counts``, in the scratch, has every ``token``, ``count``, ``symbol``."""
 
     counts: DataFrame
     lexicon: Lexicon
@@ -80,40 +91,44 @@ def fit(
 ) -> LanguageModel:
     """Count all tokens of ``docs``, then train on each of them once.
 
-    The texts are dealt into ``syncs`` lots by their hash. For each lot, every task takes gradient
-    steps on its share, and Spark averages the tasks' changes (McDonald, Hall and Mann, "Distributed
-    training strategies for the structured perceptron", 2010). The weights therefore vary slightly
-    with the partitioning. A null text is empty, and repeated rows count again.
+    Slices of the texts are dealt into ``syncs`` lots in turn. For each lot, every task takes
+    gradient steps on its share, and Spark averages the tasks' changes (McDonald, Hall and Mann,
+    "Distributed training strategies for the structured perceptron", 2010). The weights therefore
+    vary slightly with the partitioning. A null text is empty, and repeated rows count again.
 
     Args:
-        feature_bits: the weights have two to this power rows of 128 bytes.
+        feature_bits: the weights have two to this power rows of 128 bytes. All features are hashed
+            into them, so more rows mean fewer collisions and a better model of a large corpus.
+        max_shared_counts: how many tokens are broadcast. The result does not depend on it.
     """
     context = docs.sparkSession.sparkContext
-    texts = docs.select("text")
-    counts = scratch.keep(
+    texts = docs.select(F.lit(None).alias("doc_id"), "text")
+    counts = (
         texts.mapInArrow(_count_tokens, "token long, shape long, count long")
         .groupBy("token", "shape")
         .agg(F.sum("count").alias("count"))
+        # Equally frequent words that begin alike become neighbours, and so share classes.
+        .transform(number_rows, [F.desc("count"), "shape", "token"], "rank", scratch)
+        .selectExpr("token", "count", "rank - 1 AS symbol")
     )
-    lexicon, symbol_counts = _lexicon(counts, max_shared_counts)
-    shared_lexicon = context.broadcast(lexicon)
-    predictor = MaxEnt.untrained(symbol_counts, feature_bits)
+    lexicon = _lexicon(counts, max_shared_counts)
+    predictor = MaxEnt.untrained(lexicon.run_counts - _DISCOUNT, feature_bits, lexicon.run_sizes)
+    model = LanguageModel(counts, lexicon, predictor)
     update_schema = "block int, tokens long, changes binary, evidence binary"
-    for lot in range(syncs):
-        shared_predictor = context.broadcast(predictor)
-        updates = (
-            texts.where(F.pmod(F.xxhash64("text"), F.lit(syncs)) == lot)
-            .mapInArrow(partial(_train, shared_lexicon, shared_predictor), update_schema)
-            .repartition("block")
-            .mapInArrow(_average, update_schema)
-        )
-        for block, _, changes, evidence in updates.collect():
-            rows = slice(block * _BLOCK_ROWS, (block + 1) * _BLOCK_ROWS)
-            predictor.weights[rows] += np.frombuffer(changes, np.float32).reshape(-1, CLASSES)
-            predictor.evidence[rows] += np.frombuffer(evidence, np.float32)
-        shared_predictor.destroy()
-    shared_lexicon.destroy()
-    return LanguageModel(counts, lexicon, predictor)
+    with Scratch(docs.sparkSession) as training:
+        for lot in _encoded_lots(texts, model, syncs, training):
+            shared_predictor = context.broadcast(predictor)
+            updates = (
+                lot.mapInArrow(partial(_train, shared_predictor), update_schema)
+                .repartition("block")
+                .mapInArrow(_average, update_schema)
+            )
+            for block, _, changes, evidence in training.keep(updates).toLocalIterator():
+                rows = slice(block * _BLOCK_ROWS, (block + 1) * _BLOCK_ROWS)
+                predictor.weights[rows] += np.frombuffer(changes, np.float32).reshape(-1, BRANCHES)
+                predictor.evidence[rows] += np.frombuffer(evidence, np.float32)
+            shared_predictor.destroy()
+    return model
 
 
 def score(docs: DataFrame, model: LanguageModel, scratch: Scratch) -> DataFrame:
@@ -123,86 +138,77 @@ def score(docs: DataFrame, model: LanguageModel, scratch: Scratch) -> DataFrame:
         ``doc_id``; ``n_tokens``; ``n_known``, those seen in training; ``score``, the text's log10
         probability; and ``base_score``, the same under token counts with one added to each.
     """
-    lexicon = model.lexicon
-    shared = docs.sparkSession.sparkContext.broadcast((lexicon, model.predictor))
-    scored = scratch.keep(
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(
-            partial(_score, shared),
-            "doc_id long, n_tokens long, log_counts double, score double, "
-            "rare array<struct<token: long, shape: long>>",
-        )
-        .withColumn("row", F.monotonically_increasing_id())
+    [encoded] = _encoded_lots(docs, model, 1, scratch)
+    shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.predictor))
+    return encoded.mapInArrow(
+        partial(_score, shared),
+        "doc_id long, n_tokens long, n_known long, base_score double, score double",
     )
 
-    count = F.col("count")
-    unseen = (_DISCOUNT * lexicon.shape_words + 1) / (lexicon.shape_words + 1)
-    unseen_share = F.get(constant_array(unseen.tolist(), "double"), F.col("shape").cast("int"))
-    rare = (
-        scored.select("row", F.inline("rare"))
-        .join(model.counts, ["token", "shape"], "left")
-        .groupBy("row")
-        .agg(
-            F.count_if(F.isnull(count)).alias("unknown"),
-            F.sum(F.log10(count + 1)).alias("rare_log_counts"),
-            F.sum(F.log10(F.coalesce(count - _DISCOUNT, unseen_share))).alias("rare_score"),
-        )
-    )
-    log_total = float(np.log10(lexicon.tokens + lexicon.distinct + 1))
-    base_score = F.expr("log_counts + rare_log_counts") - F.col("n_tokens") * log_total
-    return (
-        scored.join(rare, "row", "left")
-        .fillna(0, ["unknown", "rare_log_counts", "rare_score"])
-        .select(
-            "doc_id",
-            "n_tokens",
-            F.expr("n_tokens - unknown AS n_known"),
-            base_score.alias("base_score"),
-            F.expr("score + rare_score AS score"),
-        )
-    )
 
-
-def _lexicon(counts: DataFrame, max_shared_counts: int) -> tuple[Lexicon, np.ndarray]:
-    """The lexicon, and how often each symbol occurs. Classes are bands of frequency."""
+def _lexicon(counts: DataFrame, max_shared_counts: int) -> Lexicon:
     # There are fewer different counts than the square root of twice the number of tokens.
-    by_count, by_shape = run_together(
+    by_count, frequent = run_together(
         counts.sparkSession,
         [
             counts.groupBy("count").agg(F.count("*")).collect,
-            counts.groupBy("shape").agg(F.sum("count"), F.count("*")).collect,
+            counts.where(F.col("symbol") < max_shared_counts).toArrow,
         ],
     )
-    by_count.sort(reverse=True)
-    down_to = zip(by_count, accumulate(words for _, words in by_count))
-    too_rare = [count for (count, _), words in down_to if words > max_shared_counts]
-    frequent = counts.where(F.col("count") > max(too_rare, default=0)).toArrow().to_pandas()
-    frequent = frequent.sort_values(["count", "token"], ascending=False).set_index("token")
-
-    shape_tokens, shape_words = np.zeros((2, _SHAPES), np.int64)
-    for shape, tokens, words in by_shape:
-        shape_tokens[shape], shape_words[shape] = tokens, words
-    tokens, distinct = int(shape_tokens.sum()), int(shape_words.sum())
-    own = frequent.head(SYMBOLS - _SHAPES)
-    np.subtract.at(shape_tokens, own["shape"].to_numpy(), own["count"].to_numpy())
-    np.subtract.at(shape_words, own["shape"].to_numpy(), 1)
-
-    # A tiny corpus leaves symbols unused; they get next to no probability.
-    unused = np.full(SYMBOLS - _SHAPES - len(own), 1e-9)
-    symbol_counts = np.concatenate([shape_tokens + 1, own["count"], unused])
-    order = np.argsort(-symbol_counts, kind="stable")
-    symbols = np.argsort(order)
-    lexicon = Lexicon(tokens, distinct, frequent["count"], symbols, shape_tokens, shape_words)
-    return lexicon, symbol_counts[order]
+    run_counts, run_sizes = np.array(sorted(by_count, reverse=True), np.int64).reshape(-1, 2).T
+    order = np.argsort(frequent["symbol"].to_numpy())
+    shared = pd.Series(frequent["count"].to_numpy()[order], frequent["token"].to_numpy()[order])
+    tokens, distinct = int(run_counts @ run_sizes), int(run_sizes.sum())
+    return Lexicon(tokens, distinct, shared, run_counts, run_sizes)
+
+
+def _encoded_lots(
+    docs: DataFrame, model: LanguageModel, lots: int, scratch: Scratch
+) -> list[DataFrame]:
+    """The texts as slices of codes, dealt evenly into lots and tasks, for ``_decoded`` to read.
+
+    Each slice follows one row with ``place`` and ``symbol`` for each of its known rare tokens.
+    """
+    context = docs.sparkSession.sparkContext
+    frequent = context.broadcast(model.lexicon.counts.index)
+    slices = scratch.keep(
+        docs.select(F.col("doc_id").cast("long"), "text")
+        .mapInArrow(partial(_encode, frequent), from_arrow_schema(_SLICE))
+        .withColumn("part", F.spark_partition_id())
+    )
+    frequent.destroy()
+    sizes = dict(slices.groupBy("part").count().collect())
+    parts = range(max(sizes, default=0) + 1)
+    *starts, total = arrays.bounds_of([sizes.get(part, 0) for part in parts]).tolist()
+    start = F.get(constant_array(starts, "long"), F.col("part"))
+    slices = slices.withColumn("slice", start + F.col("slice")).drop("part")
+
+    found = scratch.keep(
+        slices.select("slice", F.posexplode("rare").alias("place", "token"))
+        .join(model.counts.where(F.col("symbol") >= len(model.lexicon.counts)), "token")
+        .select("slice", "place", "symbol")
+    )
+    least_tasks = min(len(parts), context.defaultParallelism)
+    tasks = max(least_tasks, -(-total // (lots * _SLICES_PER_TASK)))
+    return [
+        slices.unionByName(found, allowMissingColumns=True)
+        .where(F.col("slice") % lots == lot)
+        .repartitionById(tasks, F.expr(f"int(slice div {lots} % {tasks})"))
+        .sortWithinPartitions(F.expr("2 * slice + int(place IS NULL)"))
+        for lot in range(lots)
+    ]
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's fingerprint and shape, both 0 for an end token, and the bounds of the texts."""
+    """Each token's fingerprint and shape, both 0 for an end token, and the bounds of the texts.
+
+    A word's shape is its first two bytes, as a number that sorts as they do.
+    """
     words = Words(texts, NON_SPACE)
-    shapes = (words.beginnings(2) * arrays.GOLDEN >> 32) % _SHAPES
+    shapes = words.beginnings(2).astype(np.uint16).byteswap()
     tokens, shapes = (
-        np.insert(column.view(np.int64), words.bounds[1:], 0)
-        for column in (words.fingerprints(), shapes)
+        np.insert(column, words.bounds[1:], 0)
+        for column in (words.fingerprints().view(np.int64), shapes)
     )
     return tokens, shapes, words.bounds + np.arange(len(words.bounds))
 
@@ -218,17 +224,45 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"token": distinct, "shape": shape_of, "count": counts})
 
 
-def _train(
-    lexicon: Broadcast, start: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _encode(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per slice of texts, numbered within the partition."""
+    slices = (batch[part] for batch in batches for part in arrays.text_slices(batch["text"]))
+    for number, docs in enumerate(slices):
+        tokens, shapes, bounds = _tokens(docs["text"])
+        codes = frequent.value.get_indexer(tokens).astype(np.int32)
+        is_rare = codes < 0
+        places, rare = pd.factorize(tokens[is_rare])
+        codes[is_rare] = ~places
+        row = number, docs["doc_id"].to_pylist(), bounds, codes.tobytes(), shapes.tobytes(), rare
+        yield pa.record_batch([[value] for value in row], schema=_SLICE)
+
+
+def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Per slice: ids, symbols, bounds and shapes. A word never seen has a negative symbol."""
+    waiting = []
+    for batch in batches:
+        start = 0
+        for row in np.flatnonzero(batch["place"].is_null()).tolist():
+            found = pa.Table.from_batches([*waiting, batch[start:row]])
+            waiting, start = [], row + 1
+            rare = batch["rare"][row].values.to_numpy() | np.iinfo(np.int64).min
+            rare[found["place"].to_numpy()] = found["symbol"].to_numpy()
+            symbols = np.frombuffer(batch["codes"][row].as_py(), np.int32).astype(np.int64)
+            is_rare = symbols < 0
+            symbols[is_rare] = rare[~symbols[is_rare]]
+            bounds = batch["bounds"][row].values.to_numpy()
+            shapes = np.frombuffer(batch["shapes"][row].as_py(), np.uint16)
+            yield batch["doc_ids"][row].values, symbols, bounds, shapes
+        waiting.append(batch[start:])
+
+
+def _train(start: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Train a copy of the model on one partition, and report its changes block by block."""
     model, seen = None, 0
-    for batch in batches:
+    for _, symbols, bounds, shapes in _decoded(batches):
         model = model or deepcopy(start.value)
-        for part in arrays.text_slices(batch["text"]):
-            tokens, shapes, bounds = _tokens(batch["text"][part])
-            model.learn(lexicon.value.look_up(tokens, shapes)[-1], bounds)
-            seen += len(tokens)
+        model.learn(symbols, bounds, shapes)
+        seen += len(symbols)
     if not seen:
         return
 
@@ -268,27 +302,20 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's scores but for the counts of its ``rare`` tokens, which are left to a join."""
-    for batch in batches:
+    for doc_ids, symbols, bounds, shapes in _decoded(batches):
         lexicon, predictor = shared.value
-        counts = lexicon.counts.to_numpy()
-        # The rank -1 of a rare token finds the 0 at the end.
-        log_counts = np.append(np.log10(counts + 1), 0)
-        log_shares = np.append(np.log10(counts - _DISCOUNT), 0)
-        log_shape_totals = np.log10(lexicon.shape_tokens + 1)
-        for part in arrays.text_slices(batch["text"]):
-            tokens, shapes, bounds = _tokens(batch["text"][part])
-            ranks, has_own, symbols = lexicon.look_up(tokens, shapes)
-            scores = predictor.log_probabilities(symbols, bounds) / np.log(10)
-            scores += np.where(has_own, 0, log_shares[ranks] - log_shape_totals[shapes])
-            rare = np.flatnonzero(ranks < 0)
-            listed = pa.StructArray.from_arrays([tokens[rare], shapes[rare]], ["token", "shape"])
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][part],
-                    "n_tokens": np.diff(bounds),
-                    "log_counts": arrays.row_sums(log_counts[ranks], bounds),
-                    "score": arrays.row_sums(scores, bounds),
-                    "rare": arrays.list_array(listed, np.searchsorted(rare, bounds)),
-                }
-            )
+        known = symbols >= 0
+        each_unseen = _DISCOUNT / (lexicon.tokens + 1)
+        all_known = 1 - each_unseen * (lexicon.distinct + 1)
+        scores = predictor.log_probabilities(symbols, bounds, shapes) / np.log(10)
+        scores += np.where(known, np.log10(all_known), np.log10(each_unseen))
+        base = (lexicon.counts_of(symbols) + 1) / (lexicon.tokens + lexicon.distinct + 1)
+        yield pa.record_batch(
+            {
+                "doc_id": doc_ids,
+                "n_tokens": np.diff(bounds),
+                "n_known": arrays.row_sums(known.astype(np.int64), bounds),
+                "base_score": arrays.row_sums(np.log10(base), bounds),
+                "score": arrays.row_sums(scores, bounds),
+            }
+        )

@@ -1,9 +1,9 @@
 """A maximum-entropy model of the next symbol, with hashed features and a class-factored softmax.
 
-A symbol is predicted in two steps, first its class and then which member of the class it is
+A symbol is predicted in steps: its class, its class within that, and so on down to the symbol
 (Goodman, "Classes for fast maximum entropy training", 2001). Each feature of the context is hashed
-to one row of weights for the first step, and to one per class for the second (Mikolov et al.,
-"Strategies for training large scale neural network language models", 2011).
+to one row of weights for each class on the way (Mikolov et al., "Strategies for training large
+scale neural network language models", 2011).
 """
 
 from dataclasses import dataclass
@@ -12,110 +12,123 @@ from typing import Self
 import numpy as np
 
 from ordermesh.llm import arrays
-
-# There are as many classes as a class has members.
-CLASSES = 32
-SYMBOLS = CLASSES**2
+from ordermesh.llm.class_tree import BRANCHES, ClassTree
 
 # How far back each feature looks: a bigram, a trigram, and two skip bigrams.
 _FEATURES = ((1,), (1, 2), (2,), (3,))
+# Further features see only the shapes of symbols, which still tell something after a rare one.
+_SHAPE_FEATURES = ((1,), (2,))
 _MINIBATCH = 1_024
 _LEARNING_RATE = 0.7
 # Added to each row's squared gradients, so that features seen a few times move only a little.
 _DAMPING = 10.0
-_RUNNING_SUM = np.triu(np.ones((CLASSES, CLASSES), np.float32))
+_RUNNING_SUM = np.triu(np.ones((BRANCHES, BRANCHES), np.float32))
+_BEFORE_START = np.iinfo(np.int64).max
 
 
 @dataclass
 class MaxEnt:
-    """The model's parameters, whose size does not depend on the corpus.
+    """The model's parameters. A negative symbol is unknown: it is context, but is not predicted.
 
     Attributes:
-        priors: fixed log-probabilities of the classes (row 0) and of each class's members.
+        tree: the classes, with fixed log-probabilities of each one's members.
         weights: what each hashed feature adds to them.
         evidence: per row of weights, the sum of its squared gradients so far.
     """
 
-    priors: np.ndarray
+    tree: ClassTree
     weights: np.ndarray
     evidence: np.ndarray
 
     @classmethod
-    def untrained(cls, counts: np.ndarray, feature_bits: int) -> Self:
-        """The model that ignores context and predicts symbols by their positive ``counts``."""
-        by_class = counts.reshape(CLASSES, CLASSES)
-        priors = np.vstack([by_class.sum(axis=1), by_class])
+    def untrained(cls, counts: np.ndarray, feature_bits: int, sizes: np.ndarray | int = 1) -> Self:
+        """The model that ignores context and predicts symbols by their positive ``counts``.
+
+        Args:
+            sizes: how many symbols in a row have each of the counts.
+        """
         return cls(
-            np.log(priors / priors.sum(axis=1, keepdims=True)).astype(np.float32),
-            np.zeros((1 << feature_bits, CLASSES), np.float32),
+            ClassTree.of(counts, np.broadcast_to(sizes, counts.shape)),
+            np.zeros((1 << feature_bits, BRANCHES), np.float32),
             np.zeros(1 << feature_bits, np.float32),
         )
 
-    def log_probabilities(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each symbol's probability after those before it in its text."""
-        features = _hashed_features(symbols, bounds)
-        found = np.empty(len(symbols))
-        for start in range(0, len(symbols), _MINIBATCH):
+    def log_probabilities(
+        self, symbols: np.ndarray, bounds: np.ndarray, shapes: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The natural logarithm of each symbol's probability after those before it in its text.
+
+        It is 0 for an unknown symbol.
+        """
+        features = _hashed_features(symbols, bounds, shapes)
+        places, classes, kinds, members = self.tree.steps(symbols)
+        found = np.empty(len(places))
+        for start in range(0, len(places), _MINIBATCH):
             part = slice(start, start + _MINIBATCH)
-            _, odds, totals, right = self._predict(features[:, part], symbols[part])
-            by_step = np.log(odds[np.arange(len(odds)), right] / totals)
-            found[part] = by_step.reshape(2, -1).sum(axis=0)
-        return found
+            _, odds, totals = self._predict(features, places[part], classes[part], kinds[part])
+            found[part] = np.log(odds[np.arange(len(odds)), members[part]] / totals)
+        return np.bincount(places, found, len(symbols))
 
-    def learn(self, symbols: np.ndarray, bounds: np.ndarray) -> None:
+    def learn(
+        self, symbols: np.ndarray, bounds: np.ndarray, shapes: np.ndarray | None = None
+    ) -> None:
         """Take one AdaGrad step per minibatch, each of which draws from all the texts.
 
         The gradient raises the right choice and lowers all choices by their probability. Lowering
         a single one, drawn by that probability, is right on average and touches two weights a row.
         """
-        features = _hashed_features(symbols, bounds)
+        features = _hashed_features(symbols, bounds, shapes)
+        choices = np.column_stack(self.tree.steps(symbols))
         # ``np.add.at`` is many times slower on arrays whose type object came out of a pickle.
         weights, evidence = self.weights.ravel().view(np.float32), self.evidence.view(np.float32)
+        vote_type = np.min_scalar_type(2 * self.weights.size)
         chance = np.random.default_rng(len(symbols))
         steps = -(-len(symbols) // _MINIBATCH)
         for step in range(steps):
-            part = slice(step, None, steps)
-            rows, odds, totals, right = self._predict(features[:, part], symbols[part])
+            places, classes, kinds, right = choices[step::steps].copy().T
+            rows, odds, totals = self._predict(features, places, classes, kinds)
             limits = totals * chance.random(len(totals), np.float32)
             drawn = np.argmax(odds @ _RUNNING_SUM > limits[:, None], axis=1)
 
             # A vote is the number of a weight, and a last bit that is set if it is to be lowered.
-            votes = 2 * CLASSES * rows + np.stack([2 * right, 2 * drawn + 1])[:, None]
-            votes = np.sort(votes.astype(np.min_scalar_type(2 * self.weights.size)), axis=None)
+            columns = np.stack([2 * right, 2 * drawn + 1]).astype(vote_type)
+            votes = np.sort(2 * BRANCHES * rows.astype(vote_type) + columns[:, None], axis=None)
             runs = arrays.run_bounds(votes >> 1)
             lowered = np.diff(arrays.bounds_of(votes & 1)[runs])
             gradient = (np.diff(runs) - 2 * lowered).astype(np.float32)
             touched = (votes[runs[:-1]] >> 1).astype(np.int64)
 
-            np.add.at(evidence, touched // CLASSES, gradient**2)
-            gradient *= _LEARNING_RATE / np.sqrt(_DAMPING + evidence[touched // CLASSES])
+            touched_rows = touched // BRANCHES
+            np.add.at(evidence, touched_rows, gradient**2)
+            gradient *= _LEARNING_RATE / np.sqrt(_DAMPING + evidence.take(touched_rows))
             np.add.at(weights, touched, gradient)
 
-    def _predict(self, features: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Both steps for some symbols, first all the classes and then all the members.
-
-        Returns:
-            The rows of weights used, the odds of all choices, their totals, and the right choices.
-        """
-        classes, members = np.divmod(symbols, CLASSES)
-        steps = np.concatenate([np.zeros_like(classes), 1 + classes])
-        rows = (np.tile(features, 2) + steps) & (len(self.weights) - 1)
-        scores = self.priors.take(steps, axis=0)
+    def _predict(
+        self, features: np.ndarray, places: np.ndarray, classes: np.ndarray, kinds: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """For some of the tree's steps: the rows of weights used, all odds, and their totals."""
+        rows = np.add(features.take(places, axis=0).T, classes, order="C")
+        rows &= len(self.weights) - 1
+        scores = self.tree.priors.take(kinds, axis=0)
         for feature_rows in rows:
             scores += self.weights.take(feature_rows, axis=0)
         odds = np.exp(scores.clip(-60, 20, out=scores), out=scores)
-        return rows, odds, np.einsum("ij->i", odds), np.concatenate([classes, members])
+        return rows, odds, np.einsum("ij->i", odds)
 
 
-def _hashed_features(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One row of hashes per feature. Before its start, a text holds a symbol of its own."""
+def _hashed_features(
+    symbols: np.ndarray, bounds: np.ndarray, shapes: np.ndarray | None
+) -> np.ndarray:
+    """Per symbol, a hash of each feature. Before its start, a text holds a symbol of its own."""
+    features = [(symbols, distances) for distances in _FEATURES]
+    if shapes is not None:
+        features += [(shapes.astype(np.int64), distances) for distances in _SHAPE_FEATURES]
     places = arrays.places(bounds)
-    earlier = {
-        distance: np.where(places >= distance, np.roll(symbols, distance), SYMBOLS)
-        for distance in set().union(*_FEATURES)
-    }
-    keys = np.empty((len(_FEATURES), len(symbols)), np.int64)
-    for number, distances in enumerate(_FEATURES):
-        context = sum(earlier[back] * (SYMBOLS + 1) ** i for i, back in enumerate(distances))
-        keys[number] = context * len(_FEATURES) + number
-    return (keys.view(np.uint64) * arrays.GOLDEN >> 32).view(np.int64)
+    hashes = np.empty((len(symbols), len(features)), np.uint32)
+    for number, (values, distances) in enumerate(features):
+        keys = np.array([number + 1], np.uint64)
+        for distance in distances:
+            earlier = np.where(places >= distance, np.roll(values, distance), _BEFORE_START)
+            keys = arrays.mix(keys * arrays.GOLDEN + earlier.view(np.uint64))
+        hashes[:, number] = keys >> 32
+    return hashes

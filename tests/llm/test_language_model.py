@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 
 from ordermesh.llm import language_model
-from ordermesh.llm.maxent import SYMBOLS, MaxEnt
+from ordermesh.llm.maxent import MaxEnt
 from tests.llm.texts import CLASHING, odd_rows, prose, words_of
 from tests.support.compare import rows_of
 
+SYMBOLS = 1_024
+
 
 def test_the_next_symbols_probabilities_add_up_to_one():
     draw = np.random.default_rng(0)
@@ -21,6 +23,29 @@ def test_the_next_symbols_probabilities_add_up_to_one():
     assert np.exp(last[:40]).sum() > 0.2
 
 
+@pytest.mark.parametrize("sizes", [(1,), (32,), (33,), (3, 50, 999), (5, 700, 2_000, 40_000)])
+def test_a_vocabulary_of_any_size_is_one_distribution(sizes):
+    counts = np.array([9_000, 70, 2, 0.5])[: len(sizes)]
+    model = MaxEnt.untrained(counts, feature_bits=10, sizes=np.array(sizes))
+    each = np.repeat(counts, sizes)
+    alone = np.arange(len(each)), np.arange(len(each) + 1)
+    assert np.exp(model.log_probabilities(*alone)) == pytest.approx(each / each.sum(), rel=1e-4)
+    model.learn(*alone)
+    assert np.exp(model.log_probabilities(*alone)).sum() == pytest.approx(1, abs=1e-5)
+
+
+@pytest.mark.parametrize("shared", [10**6, 100])
+def test_rare_words_that_begin_alike_predict_each_other(docs_of, scratch, shared):
+    common = [" ".join(f"common{n}" for n in range(1_100))] * 40
+    pairs = [f"rare{n} rarer{n}" for n in range(40)]
+    training = docs_of(enumerate(common + pairs * 30))
+    model = language_model.fit(training, scratch, feature_bits=16, max_shared_counts=shared)
+    exchanged = [f"rare{n} rarer{(n + 1) % 40}" for n in range(40)]
+    scored = language_model.score(docs_of(enumerate(pairs + exchanged)), model, scratch)
+    scores = np.array([row.score for row in scored.orderBy("doc_id").collect()])
+    assert np.all(scores[:40] > scores[40:] + 1)
+
+
 def test_neighbours_and_skipped_words_are_learned(docs_of, scratch):
     draw = random.Random(8)
 

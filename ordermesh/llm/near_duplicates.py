@@ -13,6 +13,7 @@ and all of those are examined, so no link between groups is lost.
 from collections.abc import Iterator
 from functools import partial, reduce
 from operator import and_
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,15 @@ _SET_SCHEMA = pa.schema(
 )
 
 
+class _Found(NamedTuple):
+    """The documents, their sets, the links of sets to hubs, and those between different hubs."""
+
+    members: DataFrame
+    sets: DataFrame
+    spokes: DataFrame
+    others: DataFrame
+
+
 def near_duplicate_groups(
     docs: DataFrame, scratch: Scratch, width: int = 5, percent: int = 80, orders: int = 3
 ) -> DataFrame:
@@ -53,15 +63,36 @@ def near_duplicate_groups(
         percent: two documents link if their sets share at least so many per cent of their union.
         orders: under how many global orders prefixes must meet. The result does not depend on it.
     """
-    members = _labelled_members(docs, scratch, width, percent, orders)
-    filled = members.where("size > 0")
-    smallest = filled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    empty = members.where("size = 0").withColumn("component_id", F.col("doc_id"))
-    return (
-        join_aggregate(filled, smallest, "label")
-        .unionByName(empty)
-        .selectExpr("doc_id", "size AS n_shingles", "component_id")
-    )
+    members = _labelled_members(_search(docs, scratch, width, percent, orders), scratch)
+    return _membership(members).drop("set_id")
+
+
+def near_duplicate_links(
+    docs: DataFrame,
+    scratch: Scratch,
+    width: int = 5,
+    percent: int = 80,
+    orders: int = 3,
+    all_links: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """The ``near_duplicate_groups``, and the verified links that hold them together.
+
+    Documents with the same shingles are represented by one set, and link with each other unless it
+    is empty. By default the links span each group rather than list every link: two sets that are
+    already connected through others need not have been compared.
+
+    Args:
+        all_links: list every link, which takes time quadratic in the size of a group.
+
+    Returns:
+        Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``set_id``.
+        Per link, once: the smaller ``set_id`` as ``set_a`` and the larger as ``set_b``.
+    """
+    found = _search(docs, scratch, width, percent, orders, all_links)
+    found = found._replace(others=scratch.keep(found.others))
+    pairs = found.spokes.select("a", "b").union(found.others.select("a", "b"))
+    links = pairs.selectExpr("least(a, b) AS set_a", "greatest(a, b) AS set_b").distinct()
+    return _membership(_labelled_members(found, scratch)), links
 
 
 def drop_near_duplicates(
@@ -71,7 +102,7 @@ def drop_near_duplicates(
 
     Texts without words all stay, but rows with the same id and text always count as one.
     """
-    members = _labelled_members(docs, scratch, width, percent, orders)
+    members = _labelled_members(_search(docs, scratch, width, percent, orders), scratch)
     members = members.withColumn("key", F.struct("doc_id", "content"))
     first = F.min_by("key", F.struct(F.isnull("doc_id"), "key")).alias("key")
     keepers = members.where("size > 0").groupBy("label").agg(first).select("key")
@@ -84,10 +115,14 @@ def drop_near_duplicates(
     return once.join(keepers, "key", "left_semi").select("row.*")
 
 
-def _labelled_members(
-    docs: DataFrame, scratch: Scratch, width: int, percent: int, orders: int
-) -> DataFrame:
-    """Per document, its set and a ``label`` that it shares with exactly its group."""
+def _search(
+    docs: DataFrame,
+    scratch: Scratch,
+    width: int,
+    percent: int,
+    orders: int,
+    all_links: bool = False,
+) -> _Found:
     if width < 1 or orders < 1 or not 0 < percent <= 100:
         raise ValueError("width and orders must be positive, and percent from 1 to 100")
     members, shared = shingle_sets(docs, width, scratch)
@@ -101,12 +136,22 @@ def _labelled_members(
         "set_id", "size", "typicality", "size(shared) AS shared", "posexplode(prefixes[0])"
     ).selectExpr("col AS shingle", "typicality", "set_id", "size", "shared - pos AS remaining")
 
-    spokes = scratch.keep(_verified(_hub_candidates(postings, percent), sets, percent, orders))
+    candidates = _hub_candidates(postings, percent)
+    if all_links:
+        # Without spokes every set is its own hub, so no pair is skipped.
+        candidates = candidates.limit(0)
+    spokes = scratch.keep(_verified(candidates, sets, percent, orders))
     hubs = spokes.groupBy(F.col("a").alias("set_id")).agg(
         F.max_by("b", F.struct("typicality", "b")).alias("hub")
     )
     postings = postings.join(hubs, "set_id", "left").withColumn("hub", F.coalesce("hub", "set_id"))
     others = _verified(_other_candidates(postings, percent, scratch), sets, percent, orders)
+    return _Found(members, sets, spokes, others)
+
+
+def _labelled_members(found: _Found, scratch: Scratch) -> DataFrame:
+    """Per document, its set and a ``label`` that it shares with exactly its group."""
+    members, sets, spokes, others = found
     links = scratch.keep(spokes.select("a", "b").union(others.select("hub_a", "hub_b")).distinct())
 
     labels = connected_components(links, scratch).toDF("set_id", "label")
@@ -114,6 +159,18 @@ def _labelled_members(
     return scratch.advance(sets, labelled.withColumn("label", F.coalesce("label", "set_id")))
 
 
+def _membership(members: DataFrame) -> DataFrame:
+    """The labelled members, with their group's smallest id in place of the label."""
+    filled = members.where("size > 0")
+    smallest = filled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    empty = members.where("size = 0").withColumn("component_id", F.col("doc_id"))
+    return (
+        join_aggregate(filled, smallest, "label")
+        .unionByName(empty)
+        .selectExpr("doc_id", "size AS n_shingles", "component_id", "set_id")
+    )
+
+
 def _with_prefixes(
     percent: int, orders: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -8,11 +8,15 @@ from ordermesh.llm.near_duplicates import drop_near_duplicates, near_duplicate_g
 from tests.llm.texts import CLASHING, assert_extras_kept, assert_rows, odd_rows, prose, words_of
 
 
-def groups_by_all_pairs(rows, width=5, percent=80):
-    sets = [
+def sets_of(rows, width=5):
+    return [
         {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
         for words in (words_of(text) for _, text in rows)
     ]
+
+
+def groups_by_all_pairs(rows, width=5, percent=80):
+    sets = sets_of(rows, width)
     group = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
@@ -45,6 +49,30 @@ def test_groups_equal_those_from_all_pairs(docs_of, scratch, width, percent, ord
     assert_rows(found, groups_by_all_pairs(rows, width, percent))
 
 
+@pytest.mark.parametrize("all_links", [False, True])
+def test_links_are_true_and_span_each_group(docs_of, scratch, all_links):
+    rows = [*drifting_copies(200), (200, None), (201, "alone")]
+    members, links = near_duplicates.near_duplicate_links(
+        docs_of(rows), scratch, all_links=all_links
+    )
+    assert_rows(members.drop("set_id"), groups_by_all_pairs(rows))
+    by_id = {row.doc_id: row for row in members.collect()}
+    sets = {by_id[doc_id].set_id: own for (doc_id, _), own in zip(rows, sets_of(rows))}
+    similar = {
+        (a, b)
+        for a, b in combinations(sorted(sets), 2)
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    }
+    found = [tuple(link) for link in links.collect()]
+    assert len(found) == len(set(found))
+    assert (set(found) == similar) if all_links else (set(found) <= similar)
+
+    group = {set_id: set_id for set_id in sets}
+    for a, b in found:
+        group = {key: group[a] if label == group[b] else label for key, label in group.items()}
+    assert len(set(group.values())) == len({row.component_id for row in by_id.values()})
+
+
 def test_spreading_hot_shingles_changes_nothing(docs_of, scratch, monkeypatch):
     monkeypatch.setattr(shingles, "HOT_COUNT", 5)
     monkeypatch.setattr(shingles, "MAX_HOT_SHINGLES", 200)

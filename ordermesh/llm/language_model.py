@@ -167,7 +167,7 @@ def _encoded_lots(
 ) -> list[DataFrame]:
     """The texts as slices of codes, dealt evenly into lots and tasks, for ``_decoded`` to read.
 
-    Each slice follows one row with ``place`` and ``symbol`` for each of its known rare tokens.
+    A slice with known rare tokens follows a row whose ``found`` lists their places and symbols.
     """
     context = docs.sparkSession.sparkContext
     frequent = context.broadcast(model.lexicon.counts.index)
@@ -186,7 +186,9 @@ def _encoded_lots(
     found = scratch.keep(
         slices.select("slice", F.posexplode("rare").alias("place", "token"))
         .join(model.counts.where(F.col("symbol") >= len(model.lexicon.counts)), "token")
-        .select("slice", "place", "symbol")
+        # Spark pays for every row that it hands to Python, however small.
+        .groupBy("slice")
+        .agg(F.collect_list(F.struct("place", "symbol")).alias("found"))
     )
     least_tasks = min(len(parts), context.defaultParallelism)
     tasks = max(least_tasks, -(-total // (lots * _SLICES_PER_TASK)))
@@ -194,7 +196,7 @@ def _encoded_lots(
         slices.unionByName(found, allowMissingColumns=True)
         .where(F.col("slice") % lots == lot)
         .repartitionById(tasks, F.expr(f"int(slice div {lots} % {tasks})"))
-        .sortWithinPartitions(F.expr("2 * slice + int(place IS NULL)"))
+        .sortWithinPartitions(F.expr("2 * slice + int(found IS NULL)"))
         for lot in range(lots)
     ]
 
@@ -239,21 +241,22 @@ def _encode(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Per slice: ids, symbols, bounds and shapes. A word never seen has a negative symbol."""
-    waiting = []
+    found = None
     for batch in batches:
-        start = 0
-        for row in np.flatnonzero(batch["place"].is_null()).tolist():
-            found = pa.Table.from_batches([*waiting, batch[start:row]])
-            waiting, start = [], row + 1
+        for row in range(len(batch)):
+            if batch["found"][row].is_valid:
+                found = batch["found"][row].values
+                continue
             rare = batch["rare"][row].values.to_numpy() | np.iinfo(np.int64).min
-            rare[found["place"].to_numpy()] = found["symbol"].to_numpy()
+            if found is not None:
+                rare[found.field("place").to_numpy()] = found.field("symbol").to_numpy()
+                found = None
             symbols = np.frombuffer(batch["codes"][row].as_py(), np.int32).astype(np.int64)
             is_rare = symbols < 0
             symbols[is_rare] = rare[~symbols[is_rare]]
             bounds = batch["bounds"][row].values.to_numpy()
             shapes = np.frombuffer(batch["shapes"][row].as_py(), np.uint16)
             yield batch["doc_ids"][row].values, symbols, bounds, shapes
-        waiting.append(batch[start:])
 
 
 def _train(start: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,16 +272,17 @@ def _train(start: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     def in_units(new: np.ndarray, old: np.ndarray, rows: slice, dtype: type) -> bytes:
         return np.rint((new[rows] - old[rows]) / _UNIT).astype(dtype).tobytes()
 
-    blocks = [slice(row, row + _BLOCK_ROWS) for row in range(0, len(model.weights), _BLOCK_ROWS)]
     old = start.value
-    yield pa.record_batch(
-        {
-            "block": np.arange(len(blocks), dtype=np.int32),
-            "tokens": [seen] * len(blocks),
-            "changes": [in_units(model.weights, old.weights, rows, np.int16) for rows in blocks],
-            "evidence": [in_units(model.evidence, old.evidence, rows, np.int64) for rows in blocks],
-        }
-    )
+    for block, row in enumerate(range(0, len(model.weights), _BLOCK_ROWS)):
+        rows = slice(row, row + _BLOCK_ROWS)
+        yield pa.record_batch(
+            {
+                "block": pa.array([block], pa.int32()),
+                "tokens": [seen],
+                "changes": [in_units(model.weights, old.weights, rows, np.int16)],
+                "evidence": [in_units(model.evidence, old.evidence, rows, np.int64)],
+            }
+        )
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

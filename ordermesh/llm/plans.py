@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from ordermesh.llm import (
     bpe,
+    chunked_bpe,
     decontamination,
+    filter_audit,
     language_model,
+    merkle,
     near_duplicates,
     pii,
     quality,
@@ -20,11 +23,13 @@ from ordermesh.llm import (
     warc,
 )
 from ordermesh.llm.columns import text_or_empty
+from ordermesh.llm.ranks import Ranks
 from ordermesh.llm.runtime import corpus_session
 from ordermesh.sources.inputs import dataset_path
 from ordermesh.sources.scratch import Scratch, save_result
 
 VOCABULARY = "byte_bpe_50k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # Spark hides settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.ordermesh.surrogate.secret"
 
@@ -199,6 +204,58 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         )
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five common filters removes from each language, in all their 120 orders."""
+    filters = {
+        "A": filter_audit.too_short(min_words=100),
+        "B": filter_audit.repetitive(min_percent=80),
+        "C": filter_audit.shouting(max_percent=10),
+        "D": filter_audit.containing("[#$%&*|]"),
+        "E": filter_audit.CorpusFilter.EXACT_COPY,
+    }
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    watched = {"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")}
+    with corpus_session(spark), Scratch(spark) as scratch:
+        steps = filter_audit.audit_filters(docs, filters, scratch, watched=watched).drop("filter")
+        return save_result(steps.withColumn("filter_order", F.array_join("filter_order", "")))
+
+
+def chunked_token_round_trip(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Encode every document in chunks and decode it, with digests of the ids and of the bytes."""
+    ranks = Ranks.load(MULTILINGUAL_RANKS, tokenizer_folder)
+    with corpus_session(spark), Scratch(spark) as scratch:
+        encoded = chunked_bpe.encode(read_table(spark, folder, "documents"), ranks, scratch)
+        return save_result(
+            chunked_bpe.decode(encoded, ranks).select(
+                "doc_id",
+                F.size("ids").cast("long").alias("n_tokens"),
+                F.sha2(chunked_bpe.as_token_file("ids"), 256).alias("ids_sha256"),
+                F.sha2("decoded", 256).alias("decoded_sha256"),
+            )
+        )
+
+
+def verify_received_texts(docs: DataFrame) -> DataFrame:
+    """Build the manifest of some documents, and check each one's ``received_text`` by its proof."""
+    received = merkle.leaf_digest([*merkle.FIELDS[:-1], "received_text"])
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    with corpus_session(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
+        manifest = merkle.build_manifest(docs, scratch, note=received)
+        return save_result(
+            merkle.verify(merkle.prove(manifest), "note", manifest.root).select(
+                "doc_id",
+                "leaf",
+                "subroot",
+                F.lit(manifest.root).cast("string").alias("root"),
+                F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+                "folded_root",
+                "verified",
+            )
+        )
+
+
 def _is_held_out(folds: int) -> Column:
     """Whether a row is in the one fold that is not learned from; never if it has no id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

@@ -73,3 +73,40 @@ SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) A
 FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id, n_words
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), verdicts AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 100, 'A', ''),
+        if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+    ) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+), trials AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails,
+           translate(failed, filter_order[: step - 1], '') != failed AS gone
+    FROM (SELECT *, count(*) AS n FROM verdicts GROUP BY ALL), orders, range(1, 6) steps(step)
+    WHERE length(filter_order) = 5
+), counts AS (
+    SELECT part, filter_order, step::INTEGER AS step,
+           sum(if(NOT gone AND NOT fails, n, 0))::BIGINT AS kept,
+           sum(if(NOT gone AND fails, n, 0))::BIGINT AS removed,
+           sum(if(gone AND fails, n, 0))::BIGINT AS redundant,
+           sum(if(fails AND length(failed) = 1, n, 0))::BIGINT AS unique_fails,
+           sum(if(NOT gone AND fails AND quality = 1, n, 0))::BIGINT AS good_lost,
+           sum(if(NOT gone AND fails AND toxic = 1, n, 0))::BIGINT AS toxic_lost
+    FROM trials GROUP BY ALL
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM counts
+"""

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import struct
 import zlib
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ordermesh.llm import plans, plans_sql
+from tests.llm.test_chunked_bpe import library_encoding
 from tests.llm.test_quality import measures_by_loop
 from tests.llm.test_repeats import repeats_by_lookup
 from tests.llm.texts import assert_rows, table_rows
@@ -24,11 +26,13 @@ def documents(sample):
     return table_rows(sample, "documents", "doc_id", "text")
 
 
-@pytest.mark.parametrize("name", ["archived_pages", "near_duplicate_groups", "benchmark_overlap"])
+@pytest.mark.parametrize(
+    "name", ["archived_pages", "near_duplicate_groups", "benchmark_overlap", "filter_interactions"]
+)
 def test_plan_returns_what_its_statement_says(spark, sample, name):
     result = getattr(plans, name)(spark, sample)
     with connect(sample) as connection:
-        for table in ("documents", "pages", "benchmark"):
+        for table in ("documents", "pages", "benchmark", "labels"):
             connection.read_parquet(f"{sample}/{table}.parquet").create_view(table)
         expected = connection.sql(getattr(plans_sql, name.upper()))
         assert result.columns == expected.columns
@@ -70,6 +74,15 @@ def test_token_digests_equal_the_librarys(spark, sample, documents):
     assert_rows(plans.token_round_trip(spark, sample), expected)
 
 
+def test_chunked_token_digests_equal_the_librarys(spark, sample, documents):
+    library, expected = library_encoding(), []
+    for doc_id, text in documents:
+        ids = library.encode_ordinary(text)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        expected.append((doc_id, len(ids), sha256(packed), sha256(text.encode())))
+    assert_rows(plans.chunked_token_round_trip(spark, sample), expected)
+
+
 def test_quality_verdicts_agree_with_the_labels(spark, sample, documents):
     result = plans.quality_verdicts(spark, sample)
     assert_rows(

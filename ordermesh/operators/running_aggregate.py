@@ -4,65 +4,58 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from ordermesh.sources.keyed_table import KeyedTable
 from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Batch, Warehouse
 
-# The column by which a stored aggregate is partitioned.
-PART = "part"
-
-
-def hash_of(*keys: str, parts: int = 16) -> Callable[[], Column]:
-    """Partition by a hash of some keys. More parts spare a small update more of the table."""
-    return lambda: F.pmod(F.xxhash64(*keys), F.lit(parts))
-
 
 @dataclass(frozen=True)
 class RunningAggregate:
-    """A table with one current row per key, whose measures can be merged in any order.
+    """A ``KeyedTable`` with one current row per key, whose measures can be merged in any order.
 
-    It is fed *partial results*: frames with the keys and some of the measures.
+    It is fed *partial results*: frames with one row per key and some of the measures.
 
     Attributes:
         table: where the aggregate is stored.
         keys: its grouping columns.
         merges: per measure, the function that combines its partial values.
-        partition: an integer expression of the keys, which decides a row's folder.
+        section: as for ``KeyedTable``.
         derived: further stored columns, as expressions of the merged measures.
     """
 
     table: str
     keys: tuple[str, ...]
     merges: Mapping[str, Callable[[str], Column]]
-    partition: Callable[[], Column]
+    section: Callable[[], Column] | None = None
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
 
+    @property
+    def stored(self) -> KeyedTable:
+        return KeyedTable(self.table, self.keys, self.section)
+
     def start(self, batch: Batch, totals: DataFrame) -> None:
         """Store ``totals``, one row per key with all measures, in place of any earlier rows."""
-        batch.replace(self.table, self._for_storing(totals), partition_by=PART)
+        self.stored.start(batch, self._with_derived(totals))
 
     def fold(self, batch: Batch, partial: DataFrame, scratch: Scratch) -> None:
         """Merge a partial result in. Only the partitions that it touches are read and written."""
         changes = scratch.keep(partial)
-        touched = [part for (part,) in changes.select(self._part()).distinct().collect()]
-        if self.table in batch.warehouse:
-            stored = batch.warehouse[self.table].where(F.col(PART).isin(touched))
-            changes = stored.unionByName(changes, allowMissingColumns=True)
+
+        def with_changes(stored: DataFrame) -> DataFrame:
+            both = stored.unionByName(changes, allowMissingColumns=True)
+            return self._with_derived(self.merge(both))
+
+        self.stored.revise(batch, changes, with_changes)
+
+    def merge(self, partials: DataFrame) -> DataFrame:
+        """One row per key out of any number of rows with all the measures."""
         measures = [merge(column).alias(column) for column, merge in self.merges.items()]
-        merged = self._for_storing(changes.groupBy(*self.keys).agg(*measures))
-        batch.declare(self.table, merged.schema, partition_by=PART)
-        if touched:
-            batch.replace_partitions(self.table, merged, touched)
+        return partials.groupBy(*self.keys).agg(*measures)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        """The stored rows without their partition number."""
-        return warehouse[self.table].drop(PART)
-
-    def _part(self) -> Column:
-        return F.coalesce(self.partition().cast("int"), F.lit(0)).alias(PART)
+        return self.stored.read(warehouse)
 
-    def _for_storing(self, totals: DataFrame) -> DataFrame:
+    def _with_derived(self, totals: DataFrame) -> DataFrame:
         derived = [expression().alias(name) for name, expression in self.derived.items()]
-        rows = totals.select(*self.keys, *self.merges, *derived, self._part())
-        return rows.hint("rebalance", PART)
+        return totals.select(*self.keys, *self.merges, *derived)

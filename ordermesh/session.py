@@ -37,6 +37,8 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": str(cores),
+        # By default every sort and aggregation of every task first clears a page of 64 MB.
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(settings or {})})

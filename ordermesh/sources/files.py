@@ -56,11 +56,27 @@ class Folder:
         return self._new_path(self.url(path))
 
 
-class PrivateFolder(Folder):
-    """A folder under a newly drawn name. Whatever it holds was put there through this object.
+class CommonFolder(Folder):
+    """A folder that may hold anybody's files, of which only those made through this object can go."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self._drawn: set[str] = set()
+
+    def draw_name(self, prefix: str) -> str:
+        """A name for a subfolder that nobody else has used."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._drawn.add(name)
+        return name
 
-    That makes it the one kind of folder from which the library removes anything.
-    """
+    def remove_if_own(self, path: str) -> None:
+        """Remove ``path`` if it lies under a name that this object has drawn."""
+        if self._drawn.intersection(path.split("/")):
+            self._fs.delete(self._path(path), True)
+
+
+class PrivateFolder(Folder):
+    """A folder under a newly drawn name. Whatever it holds was put there through this object."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")

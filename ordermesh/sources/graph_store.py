@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermesh.frames import union_all
 from ordermesh.model.graph import EDGE_SCHEMA, LABELS, Graph
+from ordermesh.sources.keyed_table import KeyedTable
 from ordermesh.sources.warehouse import Batch, Warehouse
 
 EDGES = "edges"
@@ -15,22 +16,31 @@ def node_table(label: str) -> str:
     return f"nodes/{label}"
 
 
+# Students carry their average, so every new grade changes one of them.
+STUDENTS = KeyedTable(node_table("student"), ("node_id",))
+
+
 def save_graph(warehouse: Warehouse, batch_id: str, graph: Graph) -> None:
     """Store ``graph`` in place of any earlier one, which stays readable until this is complete.
 
     The earlier graph's quarantine, batch ids and stream progress go with it, so any feed can be
     merged again. All edge types share a schema, so one pass writes the folders of them all.
     """
+    if batch_id in warehouse.batches:
+        return
     with warehouse.batch(batch_id) as batch:
         batch.clear()
         batch.replace(EDGES, graph.all_edges, partition_by="rel_type")
         for label in LABELS:
-            batch.replace(node_table(label), graph.nodes[label])
+            if label != "student":
+                batch.replace(node_table(label), graph.nodes[label])
+        STUDENTS.start(batch, graph.nodes["student"])
 
 
 def load_graph(warehouse: Warehouse) -> Graph:
     """The stored graph. Asking it for one label or edge type reads only that folder."""
-    nodes = {label: warehouse[node_table(label)] for label in LABELS}
+    nodes = {label: warehouse[node_table(label)] for label in LABELS if label != "student"}
+    nodes["student"] = STUDENTS.read(warehouse)
     labels = union_all(
         table.select("node_id", F.lit(label).alias("label")) for label, table in nodes.items()
     )

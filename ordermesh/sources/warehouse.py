@@ -7,13 +7,12 @@ folder, named after its batch's number, and the batch is complete once a manifes
     edges/write=2-77ab.../rel_type=attends/part-*.parquet
     _manifests/00000002.json     the completed batches, and each table's schema and folders
 
-Readers follow the newest manifest and so never see a half-written batch. Nothing is overwritten or
-deleted: a DataFrame stays valid when its table is replaced. ``unused_folders`` and
+Readers follow the newest manifest and so never see a half-written batch. A batch overwrites and
+deletes nothing: a DataFrame stays valid when its table is replaced. ``unused_folders`` and
 ``old_manifests`` tell a retention job what it may clear away. One job writes at a time.
 """
 
 import json
-import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from copy import deepcopy
@@ -28,7 +27,7 @@ from pyspark.sql.types import StringType, StructType
 from ordermesh.errors import ConcurrentWriteError
 from ordermesh.frames import conform, empty_frame, union_all
 from ordermesh.session import run_together
-from ordermesh.sources.files import Folder
+from ordermesh.sources.files import CommonFolder, Folder
 from ordermesh.sources.scratch import new_folder
 
 _MANIFEST = "_manifests/{:08d}.json"
@@ -45,6 +44,8 @@ class _Table:
     links: dict[str, str] = field(default_factory=dict)
     # The partition values that another table has handed over to it, with or without rows.
     received: list = field(default_factory=list)
+    # Further options for Parquet's writer.
+    options: dict[str, str] = field(default_factory=dict)
 
     @property
     def struct(self) -> StructType:
@@ -56,6 +57,11 @@ class _Table:
 
         return replace(self, folders=own(self.folders), links=own(self.links))
 
+    def with_partitions(self, values: Iterable[object]) -> Self:
+        wanted = set(map(str, values))
+        folders = {path: owner for path, owner in self.folders.items() if _value(path) in wanted}
+        return replace(self, folders=folders, links={})
+
 
 @dataclass
 class _Manifest:
@@ -79,7 +85,7 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self._folder = Folder(spark, root)
+        self._folder = CommonFolder(spark, root)
         self.root = self._folder.root
         self._manifest = _Manifest()
         if manifests := self._folder.glob(_ALL_MANIFESTS):
@@ -116,6 +122,17 @@ class Warehouse(Mapping[str, DataFrame]):
         """The partition values that ``Batch.move_partitions`` has handed to a table."""
         return list(self._manifest.tables[table].received) if table in self else []
 
+    def partition_column(self, table: str) -> str | None:
+        return self._manifest.tables[table].partition_by
+
+    def partitions(self, table: str) -> dict[str, set[str]]:
+        """A partitioned table's values as text, each with the batches that wrote its files."""
+        writers = defaultdict(set)
+        if table in self:
+            for folder, owner in self._manifest.tables[table].folders.items():
+                writers[_value(folder)].add(owner)
+        return dict(writers)
+
     def batches_of(self, table: str) -> list[str]:
         """The batches whose rows make up a table, oldest first; none if it is absent."""
         entry = self._manifest.tables.get(table)
@@ -127,6 +144,10 @@ class Warehouse(Mapping[str, DataFrame]):
         entry = self._manifest.tables[table]
         return self._scan(entry if batch_id is None else entry.added_by(batch_id))
 
+    def read_partitions(self, table: str, values: Iterable[object]) -> DataFrame:
+        """Some partitions of a table. The files of the others are not even listed."""
+        return self._scan(self._manifest.tables[table].with_partitions(values))
+
     def read_with_batch_ids(self, table: str) -> DataFrame:
         """A table with one more column, ``batch_id``: the batch that added the row."""
         return self._scan(self._manifest.tables[table], with_batch_ids=True)
@@ -138,20 +159,29 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def unused_folders(self) -> list[str]:
         """Data folders that were superseded, abandoned, or are being written right now."""
-        unused = []
-        tables = self._manifest.tables
-        for name in dict.fromkeys([*tables, *self._manifest.dropped]):
-            used = self._manifest.moves.keys() | (tables[name].folders if name in tables else ())
-            for write in self._folder.glob(f"{name}/write=*"):
-                partly_used = any(folder.startswith(f"{write}/") for folder in used)
-                parts = self._folder.glob(f"{write}/*=*") if partly_used else [write]
-                unused += [part for part in parts if part not in used]
-        return [self._folder.url(folder) for folder in unused]
+        tables = dict.fromkeys([*self, *self._manifest.dropped])
+        return [self._folder.url(folder) for table in tables for folder in self._unused(table)]
+
+    def discard_own_unused(self, table: str) -> None:
+        """Remove those unused folders of a table that were written through this very object.
+
+        Frames that were opened before they were superseded can no longer be read.
+        """
+        for folder in self._unused(table):
+            self._folder.remove_if_own(folder)
 
     def old_manifests(self) -> list[str]:
         """All manifests but the newest, which repeats what they say. Clear them in this order."""
         return [self._folder.url(path) for path in self._folder.glob(_ALL_MANIFESTS)[:-1]]
 
+    def _unused(self, table: str) -> Iterator[str]:
+        entry = self._manifest.tables.get(table)
+        used = self._manifest.moves.keys() | (entry.folders if entry else ())
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        for write in self._folder.glob(f"{table}/write=*"):
+            parts = self._folder.glob(f"{write}/*=*") if write in partly_used else [write]
+            yield from (part for part in parts if part not in used)
+
     def _scan(self, entry: _Table, with_batch_ids: bool = False) -> DataFrame:
         parts = []
         for path, owner in entry.links.items():
@@ -227,19 +257,26 @@ class Batch:
         self._manifest.dropped = sorted({*self._manifest.dropped, *self._tables})
         self._tables.clear()
 
-    def declare(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
+    def declare(
+        self,
+        table: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        options: Mapping[str, str] | None = None,
+    ) -> None:
         """Create an empty typed table, leaving an existing one as it is."""
-        self._tables.setdefault(table, _Table(schema.jsonValue(), partition_by))
+        entry = _Table(schema.jsonValue(), partition_by, options=dict(options or {}))
+        self._tables.setdefault(table, entry)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if it is absent.
+    def append(self, table: str, rows: DataFrame, compression: str | None = None) -> None:
+        """Add rows to a table, creating it if it is absent; by default with the table's codec.
 
         Raises:
             SchemaMismatchError: if the rows have other columns or types than the table.
         """
         self.declare(table, rows.schema)
         conforming = conform(rows, self._tables[table].struct, table)
-        self._writes.append(partial(self._write, table, conforming))
+        self._writes.append(partial(self._write, table, conforming, compression))
 
     def link(self, table: str, path: str) -> None:
         """Count an outside Parquet dataset, which must never change, as part of a table."""
@@ -251,24 +288,29 @@ class Batch:
         rows: DataFrame,
         partition_by: str | None = None,
         compression: str | None = None,
+        options: Mapping[str, str] | None = None,
     ) -> None:
-        """Define a table anew as ``rows``. Later appends are partitioned and compressed alike."""
-        self._tables[table] = _Table(rows.schema.jsonValue(), partition_by, compression)
+        """Define a table anew as ``rows``. Later appends are partitioned and written alike."""
+        schema = rows.schema.jsonValue()
+        self._tables[table] = _Table(schema, partition_by, compression, options=dict(options or {}))
         self.append(table, rows)
 
     def rewrite(self, table: str, compression: str) -> None:
         """Write a table's rows again with another codec, which also merges its small files."""
-        self.replace(table, self.warehouse[table], self._tables[table].partition_by, compression)
+        entry = self._tables[table]
+        self.replace(table, self.warehouse[table], entry.partition_by, compression, entry.options)
 
-    def replace_partitions(self, table: str, rows: DataFrame, values: Iterable[object]) -> None:
+    def replace_partitions(
+        self, table: str, rows: DataFrame, values: Iterable[object], compression: str | None = None
+    ) -> None:
         """Exchange the partitions with the given values for ``rows``, touching no other file."""
         self._detach(table, values)
-        self.append(table, rows)
+        self.append(table, rows, compression)
 
     def move_partitions(self, source: str, target: str, values: Collection[object]) -> None:
         """Hand partitions over to another table by renaming their folders; no row is read."""
         origin = self._tables[source]
-        self.declare(target, origin.struct, origin.partition_by)
+        self.declare(target, origin.struct, origin.partition_by, origin.options)
         self._tables[target].received = sorted({*self._tables[target].received, *values})
         for folder, owner in self._detach(source, values).items():
             moved = target + folder.removeprefix(source)
@@ -300,15 +342,19 @@ class Batch:
 
     def _detach(self, table: str, values: Iterable[object]) -> dict[str, str]:
         entry = self._tables[table]
-        endings = tuple(f"/{entry.partition_by}={value}" for value in values)
-        leaving = [path for path in entry.folders if path.endswith(endings)]
-        return {path: entry.folders.pop(path) for path in leaving}
+        return {path: entry.folders.pop(path) for path in entry.with_partitions(values).folders}
 
-    def _write(self, table: str, rows: DataFrame) -> None:
+    def _write(self, table: str, rows: DataFrame, compression: str | None) -> None:
         entry = self._tables[table]
-        folder = f"{table}/write={len(self._manifest.batches)}-{uuid.uuid4().hex}"
-        rows.write.parquet(
-            self._folder.url(folder), partitionBy=entry.partition_by, compression=entry.compression
+        folder = f"{table}/{self._folder.draw_name(f'write={len(self._manifest.batches)}')}"
+        rows.write.options(**entry.options).parquet(
+            self._folder.url(folder),
+            partitionBy=entry.partition_by,
+            compression=compression or entry.compression,
         )
         written = self._folder.glob(f"{folder}/*=*") if entry.partition_by else [folder]
         entry.folders.update(dict.fromkeys(written, self.id))
+
+
+def _value(partition_folder: str) -> str:
+    return partition_folder.rpartition("=")[2]

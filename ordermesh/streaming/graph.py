@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ordermesh.frames import empty_frame
 from ordermesh.model.graph import EDGE_SCHEMA, Graph
 from ordermesh.operators.graph import edit, enrich
-from ordermesh.operators.running_aggregate import RunningAggregate, hash_of
+from ordermesh.operators.running_aggregate import RunningAggregate
 from ordermesh.sources.graph_store import EDGES, append_edges
 from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Batch, Warehouse
@@ -22,7 +22,6 @@ EDGE_OFFERS = RunningAggregate(
     "edge_offers",
     keys=("rel_type", "src", "dst"),
     merges={"first_seen": F.min, "offers": F.sum},
-    partition=hash_of("src", "dst"),
 )
 
 # Per student: the edges that the stream has added, their average, and what it is made from.
@@ -30,7 +29,6 @@ STUDENT_AVERAGES = RunningAggregate(
     "student_averages",
     keys=("node_id",),
     merges={"added": F.sum, "grades": F.sum, "grade_total": F.sum, "carried_avg": F.max},
-    partition=hash_of("node_id"),
     derived={"avg_grade": enrich.average_grade},
 )
 
@@ -62,10 +60,11 @@ def track_student_averages(feed: DataFrame, warehouse: Warehouse, graph: Graph)
     The first start stores every student's average from the graph's own edges. Its sum and count are
     stored beside it, so a micro-batch updates it without reading the earlier grades.
     """
-    with warehouse.batch(_STORED_GRADES) as batch:
+    if _STORED_GRADES not in warehouse.batches:
         totals = enrich.grade_totals(graph.edges("earned"), graph)
         students = graph.nodes["student"].join(totals, "node_id", "left").fillna({"grades": 0})
-        STUDENT_AVERAGES.start(batch, students.withColumn("added", F.lit(0).cast("long")))
+        with warehouse.batch(_STORED_GRADES) as batch:
+            STUDENT_AVERAGES.start(batch, students.withColumn("added", F.lit(0).cast("long")))
 
     def add_grades(rows: DataFrame, batch: Batch, scratch: Scratch) -> None:
         earned = scratch.keep(_unseen_edges(rows, "earned", warehouse, graph))

@@ -16,7 +16,7 @@ from ordermesh.sources.warehouse import Warehouse
 from tests.support import made_up, messy
 
 # Tests run thousands of tiny jobs, for which optimizing compilation never pays.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
 
 
 def sample_folder(size: str) -> str:
@@ -106,9 +106,12 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
     def change(settings: dict[str, str]) -> None:
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from ordermesh.sources.inputs import DATASETS
 
@@ -40,10 +42,15 @@ def assert_same_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
 def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:
     with connect(folder) as connection:
         expected = connection.sql(statement)
-        assert frame.columns == expected.columns, f"{frame.columns} != {expected.columns}"
+        columns = [(field.name, field.dataType.simpleString()) for field in _spark_schema(expected)]
+        assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
         assert_same_rows(frame, expected.fetchall())
 
 
+def _spark_schema(relation: duckdb.DuckDBPyRelation) -> StructType:
+    return from_arrow_schema(relation.limit(0).arrow().schema)
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(_plain, rows), key=_sort_key)
 

@@ -1,5 +1,6 @@
 """Looking at how a result came about: its physical plan and its files."""
 
+from collections.abc import Iterator
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -29,6 +30,40 @@ def shuffled_scans(frame: DataFrame) -> list[str]:
     return exchanged
 
 
+def scanned_rows(frame: DataFrame, path_part: str = "") -> int:
+    """Run the frame, and count the rows that its scans of matching paths could not skip."""
+    return sum(
+        _metric(scan, "numOutputRows")
+        for scan in _executed(frame, "FileSourceScanExec")
+        if path_part in scan.relation().location().rootPaths().head().toString()
+    )
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run the frame, and count the rows that all its shuffles wrote."""
+    shuffles = _executed(frame, "ShuffleExchangeExec")
+    return sum(_metric(shuffle, "shuffleRecordsWritten") for shuffle in shuffles)
+
+
+def _executed(frame: DataFrame, operator: str) -> Iterator:
+    frame.collect()
+    pending = [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == operator:
+            yield node
+        if kind == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        pending += [children.apply(number) for number in range(children.size())]
+
+
+def _metric(node, name: str) -> int:
+    return node.metrics().apply(name).value()
+
+
 def local_path(url: str) -> Path:
     return Path(unquote(urlparse(url).path))
 

@@ -1,5 +1,6 @@
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +61,16 @@ def test_a_frame_outlives_the_replacement_of_its_table(spark, warehouse):
     assert set(map(local_path, warehouse.unused_folders())) == {f.parent for f in files_of(before)}
 
 
+def test_only_superseded_folders_of_the_same_run_are_discarded(spark, warehouse):
+    append(warehouse, "earlier run", spark.range(2))
+    foreign, later = files_of(warehouse["numbers"]), reopened(warehouse)
+    append(later, "this run", spark.range(2, 3))
+    with later.batch("compact") as batch:
+        batch.rewrite("numbers", "zstd")
+    later.discard_own_unused("numbers")
+    assert files_under(later.root) == foreign | files_of(later["numbers"])
+
+
 @pytest.mark.parametrize("columns", [["int(id) AS id"], ["id AS other"], ["id", "1 AS more"]])
 def test_rows_of_another_shape_are_refused(spark, warehouse, columns):
     append(warehouse, "first", spark.range(1))
@@ -110,7 +121,7 @@ def test_a_running_aggregate_rewrites_only_the_partitions_that_change(spark, war
             totals.fold(batch, partial, scratch)
         files.append(files_of(warehouse["totals"]))
     assert rows_of(warehouse["totals"], "id", "n", "last") == [(0, 2, 1), (1, 1, 0), (2, 1, 0)]
-    assert {file.parent.name for file in files[0] ^ files[1]} == {"part=0"}
+    assert [pq.ParquetFile(file).read()["id"].to_pylist() for file in files[0] ^ files[1]] == [[0]] * 2
     assert files[1] == files[2]
 
     before = rows_of(totals.read(warehouse))

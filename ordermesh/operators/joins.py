@@ -8,6 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermesh.operators.bloom import probably_matching
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
@@ -27,15 +29,43 @@ def join_aggregate(
     return rows.join(aggregate.hint("rebalance"), keys, how)
 
 
+def narrowed(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large table, readied for an inner join with a batch so that little of it is shuffled.
+
+    If Spark will broadcast either side, nothing needs doing. Otherwise a Bloom filter of the
+    batch's keys, which has a bounded size, drops nearly all rows that the join would drop anyway.
+    """
+    if _fits_broadcast(stored) or _fits_broadcast(offered.select(*keys)):
+        return stored
+    return probably_matching(stored, offered, keys)
+
+
+def matching_rows(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large stored table whose keys a batch mentions, each once.
+
+    The table is scanned, but what is shuffled of it follows the size of the batch.
+    """
+    matches = join_aggregate(narrowed(stored, offered, keys), offered.select(*keys).distinct(), keys)
+    return matches.select(*stored.columns)
+
+
 def present_keys(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of a large stored table that a batch mentions.
+    """The keys of a large stored table, in which none is hot, that a batch mentions.
 
     An anti-join of the batch with the table would shuffle the whole table. With this result in
-    its place, the table is only scanned for as long as the batch is small enough to broadcast.
+    its place, what is shuffled follows the size of the batch.
     """
-    return stored.select(*keys).join(offered.select(*keys).distinct(), list(keys))
+    candidates = narrowed(stored.select(*keys), offered, keys)
+    return candidates.join(offered.select(*keys).distinct(), list(keys))
 
 
 def absent_rows(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch whose keys a large stored table lacks, by way of ``present_keys``."""
     return join_aggregate(offered, present_keys(offered, stored, keys), keys, "left_anti")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's estimate of a frame's size is within the session's limit."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(estimate)) <= limit

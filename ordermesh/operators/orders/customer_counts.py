@@ -4,21 +4,23 @@ Orders are only ever added and customers never change, so adding each batch's co
 ones equals a full recount.
 """
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermesh.errors import ConstraintError
 from ordermesh.model.orders import Tables
+from ordermesh.operators.joins import narrowed
 from ordermesh.operators.orders.hierarchies import hierarchy
-from ordermesh.operators.running_aggregate import RunningAggregate, hash_of
+from ordermesh.operators.running_aggregate import RunningAggregate
 from ordermesh.sources.scratch import Scratch
-from ordermesh.sources.warehouse import Warehouse
+from ordermesh.sources.warehouse import Batch, Warehouse
 
 CUSTOMER_COUNTS = RunningAggregate(
     "customers_with_orders",
     keys=("customer_id", "customer_name", "segment"),
     merges={"orders_count": F.sum, "last_order_date": F.max},
-    partition=hash_of("customer_id"),
 )
 
 
@@ -34,6 +36,13 @@ def count_orders(orders: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+def add_orders(batch: Batch, orders: DataFrame, tables: Tables, scratch: Scratch) -> None:
+    """Have a batch count new orders in. Customers without one of them are not shuffled."""
+    buyers = narrowed(tables["customers"], orders.selectExpr("customer_id AS id"), ["id"])
+    counts = count_orders(orders, ChainMap({"customers": buyers}, tables))
+    CUSTOMER_COUNTS.fold(batch, counts, scratch)
+
+
 def rebuild(warehouse: Warehouse, batch_id: str, orders: DataFrame, tables: Tables) -> None:
     """Count ``orders`` and store the result in place of any earlier aggregate.
 
@@ -54,7 +63,7 @@ def refresh(warehouse: Warehouse, batch_id: str, new_orders: DataFrame, tables:
     if batch_id in warehouse.batches:
         return
     with Scratch(warehouse.spark) as scratch, warehouse.batch(batch_id) as batch:
-        CUSTOMER_COUNTS.fold(batch, count_orders(new_orders, tables), scratch)
+        add_orders(batch, new_orders, tables, scratch)
 
 
 def catch_up(store: Warehouse) -> None:

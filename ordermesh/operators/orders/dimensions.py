@@ -18,7 +18,7 @@ from ordermesh.frames import union_all
 from ordermesh.functions.keys import stable_uuid
 from ordermesh.functions.names import name_key
 from ordermesh.model.orders import ENTITIES, ITEM_SCHEMA, TABLES, Tables
-from ordermesh.operators.joins import present_keys
+from ordermesh.operators.joins import narrowed, present_keys
 from ordermesh.operators.orders.hierarchies import entity, hierarchy
 from ordermesh.operators.orders.requests import flatten_items
 from ordermesh.sources.order_store import append_rows
@@ -131,7 +131,8 @@ def resolve_names(
         )
     )
     stored = union_all(_stored_keys(tables, level) for level in levels.values())
-    # An inner join can broadcast a small batch, so the stored names are only scanned.
+    # An inner join comes first, because it need not shuffle the stored names that go unmentioned.
+    stored = narrowed(stored, mentioned, ["table_name", "key"])
     stored = stored.join(mentioned.select("table_name", "key"), ["table_name", "key"])
     new_id = stable_uuid("dimension", F.col("table_name"), F.col("key"))
     rows = scratch.keep(

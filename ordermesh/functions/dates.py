@@ -31,13 +31,15 @@ class Period:
 
     def contains_instant(self, column: str) -> Column:
         """Like ``contains``, for a timestamp column and days that begin at midnight UTC."""
-        start, end = (
-            F.timestamp_seconds(F.lit((day - _EPOCH).days * _SECONDS_PER_DAY))
-            for day in (self.start, self.end)
-        )
+        start, end = utc_midnight(self.start), utc_midnight(self.end)
         return (F.col(column) >= start) & (F.col(column) < end)
 
 
+def utc_midnight(day: dt.date) -> Column:
+    """The instant at which a day begins in UTC."""
+    return F.timestamp_seconds(F.lit((day - _EPOCH).days * _SECONDS_PER_DAY))
+
+
 def utc_month(timestamp: Column | str) -> Column:
     """The first day of the UTC calendar month of an instant."""
     day = F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int")

@@ -26,9 +26,9 @@ _ROWS_PER_FILE = 4_000_000
 _MIN_FILES = 8
 
 
-def files_for(row_count: int) -> int:
+def files_for(row_count: int, at_least: int = _MIN_FILES) -> int:
     """Into how many files to cut a table, so that each is a fair piece of work for one task."""
-    return max(_MIN_FILES, math.ceil(row_count / _ROWS_PER_FILE))
+    return max(at_least, math.ceil(row_count / _ROWS_PER_FILE))
 
 
 def clustered(rows: DataFrame, order: Sequence[str], files: int | None = None) -> DataFrame:

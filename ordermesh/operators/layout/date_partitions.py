@@ -1,7 +1,11 @@
-"""Orders and their lines stored by date range, to be read, amended and retired range by range."""
+"""Orders and their lines stored by date range, to be read, amended and retired range by range.
+
+Each line carries its order's date, and both tables are sorted by date within a range, so a period
+shorter than a range is read from its own pages. Bloom filters find rows by their other keys.
+"""
 
 import datetime as dt
-from collections import ChainMap
+from collections import ChainMap, defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +15,9 @@ from ordermesh.frames import constant_rows, union_all
 from ordermesh.functions.dates import YEARLY_RANGES, DateRanges, Period
 from ordermesh.functions.numbers import cents_or_zero
 from ordermesh.model.orders import TABLES, Tables
-from ordermesh.operators.joins import present_keys
-from ordermesh.operators.layout.clustering import clustered
+from ordermesh.operators.joins import narrowed, present_keys
+from ordermesh.operators.layout.clustering import clustered, files_for
+from ordermesh.sources.parquet_options import findable_by, small_pages
 from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Batch, Warehouse
 
@@ -20,7 +25,11 @@ LIVE_ORDERS = "live/orders"
 LIVE_LINES = "live/order_products"
 ARCHIVE_OF = {LIVE_ORDERS: "archive/orders", LIVE_LINES: "archive/order_products"}
 
-_ORDER_SORT = ["range_id", "order_date", "id"]
+# Per model table: what it is sorted by after range and date, and the keys by which it is searched.
+_SORT_KEYS = {"orders": ["id"], "order_products": ["order_id", "id"]}
+_SEARCH_KEYS = {"orders": ["id", "customer_id"], "order_products": ["order_id", "product_id"]}
+
+_COMPACTION = "compact-range:"
 
 
 def range_occupancy(orders: DataFrame, ranges: DateRanges = YEARLY_RANGES) -> DataFrame:
@@ -51,23 +60,29 @@ class PartitionedOrders:
         """
         if batch_id in self.warehouse.batches:
             return
-        ranged = self._with_range(orders)
-        tables = {LIVE_ORDERS: ranged} | ({LIVE_LINES: _placed(lines, ranged)} if lines else {})
         with self.warehouse.batch(batch_id) as batch:
-            for live, rows in tables.items():
-                current = _arranged(live, rows.where(~self._is_archived()))
-                batch.replace(live, current, partition_by="range_id")
-                if self._archived():
-                    self._add_absent(batch, ARCHIVE_OF[live], rows.where(self._is_archived()))
+            self.start(batch, orders, lines)
+
+    def start(self, batch: Batch, orders: DataFrame, lines: DataFrame | None = None) -> None:
+        """Have a batch do what ``store`` does."""
+        ranged = self.with_range(orders)
+        tables = {LIVE_ORDERS: ranged} | ({LIVE_LINES: _placed(lines, ranged)} if lines else {})
+        for live, rows in tables.items():
+            current = _arranged(live, rows.where(~self._is_archived()))
+            batch.replace(live, current, partition_by="range_id", options=_writer_options(live))
+            if self._archived():
+                self._add_absent(batch, ARCHIVE_OF[live], rows.where(self._is_archived()))
 
     def add(self, batch: Batch, orders: DataFrame, lines: DataFrame, scratch: Scratch) -> None:
         """Have a batch add new orders and lines where their ranges lie, live or in the archive.
 
-        A line joins its order, be that new or stored. No existing file is touched.
+        A line joins its order, be that new or stored. No existing file is touched. ``orders`` is
+        read several times.
         """
-        ranged = scratch.keep(self._with_range(orders))
-        stored = self._live_and_archived(LIVE_ORDERS).drop("location")
-        placed = scratch.keep(_placed(lines, ranged.unionByName(stored)))
+        ranged, lines = self.with_range(orders), scratch.keep(lines)
+        stored = self.orders().select("id", "order_date", "range_id")
+        stored = narrowed(stored, lines.selectExpr("order_id AS id"), ["id"])
+        placed = scratch.keep(_placed(lines, stored.union(ranged.select(*stored.columns))))
         for live, rows in ((LIVE_ORDERS, ranged), (LIVE_LINES, placed)):
             batch.append(live, _arranged(live, rows.where(~self._is_archived())))
             if self._archived():
@@ -79,12 +94,12 @@ class PartitionedOrders:
         for loaded in self._uncopied():
             lines = store.read("order_products", loaded)
             tables = {
-                LIVE_ORDERS: self._with_range(store.read("orders", loaded)),
-                LIVE_LINES: _placed(lines, self._with_range(store["orders"])),
+                LIVE_ORDERS: self.with_range(store.read("orders", loaded)),
+                LIVE_LINES: _placed(lines, self.with_range(store["orders"])),
             }
             with store.batch(f"by-date:{loaded}") as batch:
                 for live, rows in tables.items():
-                    batch.declare(live, rows.schema, partition_by="range_id")
+                    batch.declare(live, rows.schema, "range_id", _writer_options(live))
                     self._add_absent(batch, live, rows.where(~self._is_archived()))
                     self._add_absent(batch, ARCHIVE_OF[live], rows.where(self._is_archived()))
 
@@ -92,17 +107,29 @@ class PartitionedOrders:
         """Whether these ranges hold all the orders and lines of their order store."""
         return LIVE_LINES in self.warehouse and not self._uncopied()
 
+    def orders(self) -> DataFrame:
+        """All orders, with their ``range_id`` and their ``location``, live or archive."""
+        return self._live_and_archived(LIVE_ORDERS)
+
+    def lines(self) -> DataFrame:
+        """All lines, with the ``order_date``, ``range_id`` and ``location`` of their order."""
+        return self._live_and_archived(LIVE_LINES)
+
+    def with_range(self, rows: DataFrame) -> DataFrame:
+        """Add the ``range_id`` of each row's ``order_date``."""
+        return rows.withColumn("range_id", self.ranges.range_id("order_date"))
+
     def read_period(self, period: Period) -> DataFrame:
         """The orders of a period, read from the ranges that it touches and no others."""
-        return self._touched(LIVE_ORDERS, period).where(period.contains("order_date"))
+        return self._within(self.orders(), period).drop("location")
 
     def tables_for(self, period: Period, dimensions: Tables) -> Tables:
-        """Model tables for a report on one period, which skips other ranges' lines as well."""
+        """Model tables for a report on one period, with only its orders and their lines."""
         facts = {
-            "orders": self.read_period(period),
-            "order_products": self._touched(LIVE_LINES, period),
+            name: self._within(rows, period).select(*TABLES[name].columns)
+            for name, rows in (("orders", self.orders()), ("order_products", self.lines()))
         }
-        return ChainMap({name: rows.drop("range_id") for name, rows in facts.items()}, dimensions)
+        return ChainMap(facts, dimensions)
 
     def merge_late_orders(self, batch_id: str, offered: DataFrame) -> list[int]:
         """Add the offered orders that are new, rewriting only the ranges that gain one.
@@ -114,11 +141,11 @@ class PartitionedOrders:
         if batch_id in self.warehouse.batches:
             return []
         usable = offered.dropna(subset=["id", "order_date"])
-        known = present_keys(usable, self._live_and_archived(LIVE_ORDERS), ["id"])
+        known = present_keys(usable, self.orders(), ["id"])
         firsts = usable.groupBy("id").agg(F.min("seq").alias("seq")).join(known, "id", "left_anti")
         winners = usable.join(firsts, "seq", "left_semi").select(*TABLES["orders"].columns)
         with Scratch(self.warehouse.spark) as scratch, self.warehouse.batch(batch_id) as batch:
-            late = scratch.keep(self._with_range(winners))
+            late = scratch.keep(self.with_range(winners))
             gaining = sorted(row.range_id for row in late.select("range_id").distinct().collect())
             old = set(gaining).intersection(self._archived())
             by_table = {LIVE_ORDERS: set(gaining) - old, ARCHIVE_OF[LIVE_ORDERS]: old}
@@ -140,6 +167,28 @@ class PartitionedOrders:
                 if live in self.warehouse:
                     batch.move_partitions(live, archive, self.ranges.ending_by(cutoff))
 
+    def compact(self, codec: str = "zstd") -> list[int]:
+        """Rewrite each range into few sorted files, unless it has gained none since the last time.
+
+        A range is one batch and stays where it is, so a stop costs only the range in hand. The
+        superseded files that were written through this warehouse object are removed; the others
+        are left to ``unused_folders``. Returns the ids of the rewritten ranges.
+        """
+        warehouse, due = self.warehouse, defaultdict(list)
+        for table in (*ARCHIVE_OF, *ARCHIVE_OF.values()):
+            for range_id, writers in warehouse.partitions(table).items():
+                if not all(writer.startswith(_COMPACTION) for writer in writers):
+                    due[int(range_id)].append(table)
+        for range_id, tables in sorted(due.items()):
+            with warehouse.batch(f"{_COMPACTION}{range_id}@{len(warehouse.batches)}") as batch:
+                for table in tables:
+                    rows = warehouse.read_partitions(table, [range_id])
+                    merged = _arranged(table, rows, files_for(rows.count(), at_least=1))
+                    batch.replace_partitions(table, merged, [range_id], codec)
+            for table in tables:
+                warehouse.discard_own_unused(table)
+        return sorted(due)
+
     def additions(self, batch_id: str) -> DataFrame:
         """Per range that gained rows from a batch: its ``orders_added`` and ``lines_added``."""
         added = union_all(
@@ -155,12 +204,12 @@ class PartitionedOrders:
         """Per range and ``location``, live or archive: its ``orders``, ``lines`` and ``sales``."""
         place = ["range_id", "location"]
         lines = (
-            self._live_and_archived(LIVE_LINES)
+            self.lines()
             .groupBy(*place)
             .agg(F.count("*").alias("lines"), F.sum("sales").alias("sales"))
         )
         return (
-            self._live_and_archived(LIVE_ORDERS)
+            self.orders()
             .groupBy(*place)
             .agg(F.count("*").alias("orders"))
             .join(lines, place, "left")
@@ -168,9 +217,9 @@ class PartitionedOrders:
             .withColumn("sales", cents_or_zero("sales"))
         )
 
-    def _touched(self, live: str, period: Period) -> DataFrame:
-        rows = self._live_and_archived(live).drop("location")
-        return rows.where(F.col("range_id").isin(*self.ranges.touched_by(period)))
+    def _within(self, rows: DataFrame, period: Period) -> DataFrame:
+        is_touched = F.col("range_id").isin(*self.ranges.touched_by(period))
+        return rows.where(is_touched & period.contains("order_date"))
 
     def _archived(self) -> list[int]:
         return self.warehouse.partitions_moved_to(ARCHIVE_OF[LIVE_ORDERS])
@@ -188,12 +237,9 @@ class PartitionedOrders:
             known = present_keys(rows, self.warehouse[table], ["id"])
             rows = rows.join(known, "id", "left_anti")
         if not rows.isEmpty():
-            batch.declare(table, rows.schema, partition_by="range_id")
+            batch.declare(table, rows.schema, "range_id", _writer_options(table))
             batch.append(table, _arranged(table, rows))
 
-    def _with_range(self, orders: DataFrame) -> DataFrame:
-        return orders.withColumn("range_id", self.ranges.range_id("order_date"))
-
     def _live_and_archived(self, live: str, batch_id: str | None = None) -> DataFrame:
         return union_all(
             self.warehouse.read(table, batch_id).withColumn("location", F.lit(location))
@@ -203,12 +249,17 @@ class PartitionedOrders:
 
 
 def _placed(lines: DataFrame, ranged_orders: DataFrame) -> DataFrame:
-    ranges = ranged_orders.selectExpr("id AS order_id", "range_id")
-    return lines.join(ranges, "order_id").select(*lines.columns, "range_id")
+    ranges = ranged_orders.selectExpr("id AS order_id", "order_date", "range_id")
+    return lines.join(ranges, "order_id").select(*lines.columns, "order_date", "range_id")
+
+
+def _arranged(table: str, rows: DataFrame, files: int | None = None) -> DataFrame:
+    return clustered(rows, ["range_id", "order_date", *_SORT_KEYS[_model_table(table)]], files)
+
+
+def _writer_options(table: str) -> dict[str, str]:
+    return findable_by(*_SEARCH_KEYS[_model_table(table)]) | small_pages()
 
 
-def _arranged(table: str, rows: DataFrame) -> DataFrame:
-    """Orders sorted by date, or lines merely gathered by range."""
-    if table in (LIVE_ORDERS, ARCHIVE_OF[LIVE_ORDERS]):
-        return clustered(rows, _ORDER_SORT)
-    return rows.hint("rebalance", "range_id")
+def _model_table(table: str) -> str:
+    return table.rpartition("/")[2]

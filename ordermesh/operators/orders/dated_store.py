@@ -1,30 +1,39 @@
 """An order store whose orders and lines are held once, by date range, live or archived."""
 
 import datetime as dt
+from collections import ChainMap
 from collections.abc import Callable
 from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermesh.errors import ConfigurationError
-from ordermesh.model.orders import TABLES, Tables
+from ordermesh.frames import constant_rows, union_all
+from ordermesh.functions.names import name_key
+from ordermesh.functions.numbers import cents
+from ordermesh.model.orders import ENTITIES, TABLES, Tables
 from ordermesh.operators.layout.date_partitions import PartitionedOrders
+from ordermesh.operators.orders.customer_counts import CUSTOMER_COUNTS, add_orders, count_orders
 from ordermesh.operators.orders.ingest import DEFAULT_OPTIONS, IngestOptions, prepare_batch
 from ordermesh.operators.orders.staging import prepare_staged
 from ordermesh.sources.inputs import read_order_tables, store_tables
-from ordermesh.sources.order_store import INITIAL_LOAD, append_rows
+from ordermesh.sources.order_store import INITIAL_LOAD
+from ordermesh.sources.parquet_options import findable_by
 from ordermesh.sources.scratch import Scratch
-from ordermesh.sources.warehouse import Warehouse
+from ordermesh.sources.warehouse import Batch, Warehouse
 
-_FACTS = ("orders", "order_products")
+# The named tables also store the form under which a name matches, so that scans can search for it.
+NAME_KEY = "name_key"
 
 
 class DatedStore:
     """Loads into date ranges with every constraint enforced across live and archived rows.
 
-    Each change is one batch of the warehouse: it shows in all tables at once, and is skipped if it
-    is offered again. A load only adds files, so its writes grow with the load, not with the store.
+    Each change is one batch of the warehouse: it shows at once in all tables and in the stored
+    ``CUSTOMER_COUNTS``, and is skipped if it is offered again. A load only adds files to the model
+    tables, so its writes grow with the load, not with the store.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -37,11 +46,7 @@ class DatedStore:
     def fill(cls, spark: SparkSession, folder: str, root: str) -> Self:
         """Open the store at ``root``; the first time, load an input folder's tables into it."""
         store = cls(Warehouse(spark, root))
-        if INITIAL_LOAD not in store.warehouse.batches:
-            source = read_order_tables(spark, folder, verify=True)
-            dimensions = {name: source[name] for name in TABLES if name not in _FACTS}
-            append_rows(store.warehouse, "initial-dimensions", dimensions)
-            store.ranges.store(INITIAL_LOAD, source["orders"], source["order_products"])
+        store.take_over(folder)
         return store
 
     @property
@@ -49,28 +54,85 @@ class DatedStore:
         """The twelve model tables as they are now, archived rows included."""
         return store_tables(self.warehouse)
 
+    def take_over(self, folder: str) -> None:
+        """Make an input folder's tables the store's first rows, unless it has been filled before."""
+        if INITIAL_LOAD in self.warehouse.batches:
+            return
+        source = read_order_tables(self.warehouse.spark, folder, verify=True)
+        with self.warehouse.batch(INITIAL_LOAD) as batch:
+            for table in ENTITIES:
+                _append_named(batch, table, source[table])
+            self.ranges.start(batch, source["orders"], source["order_products"])
+            CUSTOMER_COUNTS.start(batch, count_orders(source["orders"], source))
+
     def load_requests(
         self, batch_id: str, requests: DataFrame, options: IngestOptions = DEFAULT_OPTIONS
     ) -> None:
         """Load the acceptable requests into their date ranges, and quarantine the rest."""
         prepare = partial(prepare_batch, self.tables, batch_id, requests, options=options)
-        self._add(batch_id, prepare)
+        self._change(batch_id, prepare)
 
     def append_staged(self, batch_id: str, staged: DataFrame) -> None:
         """Append the rows that break no constraint, however late, and quarantine the rest."""
-        self._add(batch_id, partial(prepare_staged, self.tables, staged))
+        self._change(batch_id, partial(prepare_staged, self.tables, staged))
+
+    def add(self, batch: Batch, added: Tables, scratch: Scratch) -> None:
+        """Have a batch add rows that have been checked, and count the orders among them."""
+        orders = scratch.keep(added["orders"])
+        buyers = {name: scratch.keep(added[name]) for name in {"customers", "segments"} & set(added)}
+        self.ranges.add(batch, orders, added["order_products"], scratch)
+        for table, rows in ChainMap(buyers, added).items():
+            if table in ENTITIES:
+                _append_named(batch, table, rows)
+            elif table not in TABLES:
+                batch.append(table, rows)
+        grown = {name: self.tables[name].unionByName(rows) for name, rows in buyers.items()}
+        add_orders(batch, orders, ChainMap(grown, self.tables), scratch)
 
     def archive(self, cutoff: dt.date) -> None:
         """Move the ranges that end by ``cutoff`` to the archive, where their late rows follow."""
         self.ranges.archive(f"archive-{cutoff}", cutoff)
 
-    def _add(self, batch_id: str, prepare: Callable[[Scratch], Tables]) -> None:
+    def census(self) -> DataFrame:
+        """Per model table and for the customer aggregate: ``row_count`` and ``archived_rows``.
+
+        The lines also have their total ``sales``, and the aggregate its total ``orders_count``.
+        """
+        is_archived = (F.col("location") == "archive").alias("archived")
+        counted = {name: self.warehouse[name].select() for name in ENTITIES} | {
+            "orders": self.ranges.orders().select(is_archived),
+            "order_products": self.ranges.lines().select(is_archived, "sales"),
+            CUSTOMER_COUNTS.table: CUSTOMER_COUNTS.read(self.warehouse).select("orders_count"),
+        }
+        tagged = (rows.withColumn("table_name", F.lit(name)) for name, rows in counted.items())
+        totals = (
+            union_all(tagged, fill_missing=True)
+            .groupBy("table_name")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_if("archived").alias("archived_rows"),
+                F.sum("sales").alias("sales"),
+                F.sum("orders_count").alias("orders_count"),
+            )
+        )
+        names = constant_rows(self.warehouse.spark, zip(counted), "table_name string")
+        table = F.col("table_name")
+        return (
+            names.join(totals, "table_name", "left")
+            .fillna(0)
+            .withColumn("sales", F.when(table == "order_products", cents("sales")))
+            .withColumn("orders_count", F.when(table == CUSTOMER_COUNTS.table, F.col("orders_count")))
+        )
+
+    def _change(self, batch_id: str, prepare: Callable[[Scratch], Tables]) -> None:
         if batch_id in self.warehouse.batches:
             return
         # Opening the batch finishes any stopped move, so the tables are read only after that.
         with Scratch(self.warehouse.spark) as scratch, self.warehouse.batch(batch_id) as batch:
-            added = prepare(scratch)
-            self.ranges.add(batch, added["orders"], added["order_products"], scratch)
-            for table, rows in added.items():
-                if table not in _FACTS:
-                    batch.append(table, rows)
+            self.add(batch, prepare(scratch), scratch)
+
+
+def _append_named(batch: Batch, table: str, rows: DataFrame) -> None:
+    keyed = rows.withColumn(NAME_KEY, name_key("name"))
+    batch.declare(table, keyed.schema, options=findable_by("id", NAME_KEY))
+    batch.append(table, keyed)

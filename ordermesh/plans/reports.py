@@ -46,7 +46,7 @@ def month_orders(
 ) -> DataFrame:
     """The order lines of the calendar month that contains a given day.
 
-    Of a store that keeps its orders by date range, only that month's range is read.
+    Of a store that keeps its orders by date range, little more than that month is read.
     """
     tables, by_date = read_order_tables(spark, folder), PartitionedOrders(Warehouse(spark, folder))
     if by_date.is_current():

@@ -116,10 +116,9 @@ def store_tables(store: Warehouse) -> Tables:
     """The twelve model tables of a store. Archived rows count like live ones."""
 
     def model_table(name: str) -> DataFrame:
-        if name in store:
-            return store[name]
-        places = (f"live/{name}", f"archive/{name}")
-        return union_all(store[place] for place in places if place in store).drop("range_id")
+        places = [name] if name in store else [f"live/{name}", f"archive/{name}"]
+        rows = union_all(store[place] for place in places if place in store)
+        return rows.select(*TABLES[name].columns)
 
     return LazyFrames(TABLES, model_table)
 

@@ -12,11 +12,15 @@ from ordermesh.frames import constant_rows, union_all
 from ordermesh.model.orders import TABLES, Tables
 from ordermesh.session import run_together
 from ordermesh.sources.inputs import OWN_DATASETS, dataset_path, is_kept_by_date, read_order_tables
+from ordermesh.sources.parquet_options import findable_by
 from ordermesh.sources.scratch import new_folder
 from ordermesh.sources.warehouse import Warehouse
 
 INITIAL_LOAD = "initial-load"
 
+# The column by which a single order is found in each of the two large tables.
+_ORDER_ID_COLUMNS = {"orders": "id", "order_products": "order_id"}
+
 
 def create_store(spark: SparkSession, root: str) -> Warehouse:
     """Open the store at ``root``, creating the twelve tables empty where they are absent.
@@ -29,7 +33,8 @@ def create_store(spark: SparkSession, root: str) -> Warehouse:
         raise ConfigurationError(f"{root} is kept by date range; this job needs a plain store")
     with store.batch("create-tables") as batch:
         for table in TABLES.values():
-            batch.declare(table.name, table.schema)
+            searched = _ORDER_ID_COLUMNS.get(table.name)
+            batch.declare(table.name, table.schema, options=searched and findable_by(searched))
     return store
 
 

@@ -146,8 +146,8 @@ def test_a_stop_in_mid_move_loses_and_doubles_nothing(
     assert restarted.unused_folders() == []
     PartitionedOrders(restarted).archive("archive", CUTOFF)
     for live, source in ((LIVE_ORDERS, "orders"), (LIVE_LINES, "order_products")):
-        everywhere = restarted[live].union(restarted[ARCHIVE_OF[live]]).drop("range_id")
-        assert rows_of(everywhere) == rows_of(tables[source])
+        everywhere = restarted[live].union(restarted[ARCHIVE_OF[live]])
+        assert rows_of(everywhere, *tables[source].columns) == rows_of(tables[source])
 
 
 def test_an_archived_range_stays_in_the_archive_alone(spark, partitioned, tables):

@@ -1,6 +1,5 @@
 """Storing a parent table and its children so that joining them needs no shuffle."""
 
-import json
 import uuid
 from dataclasses import dataclass
 from functools import partial
@@ -71,30 +70,6 @@ def store_bucketed(
     run_together(spark, writes)
 
 
-def bucketed_copy(rows: DataFrame, key: str, root: str) -> DataFrame:
-    """A copy under ``root`` that joins on its unique ``key`` without being shuffled.
-
-    It is written on the first call only. Spark learns of bucketing through the catalog, so the copy
-    is listed there just long enough to be opened.
-    """
-    spark = rows.sparkSession
-    folder, name = Folder(spark, root), f"by_{key}_{uuid.uuid4().hex}"
-    if folder.exists("copy.json"):
-        path, buckets = json.loads(folder.read_text("copy.json"))
-        location = folder.url(path).replace("'", r"\'")
-        spark.sql(
-            f"CREATE TABLE {name} ({rows.schema.toNullable().toDDL()}) USING parquet "
-            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
-        )
-    else:
-        buckets = _buckets_for(rows.count())
-        _in_buckets(rows, key, buckets).saveAsTable(name, "parquet", path=folder.url(name))
-        folder.publish("copy.json", json.dumps([name, buckets]).encode())
-    copy = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")
-    return copy
-
-
 def _buckets_for(row_count: int) -> int:
     return min(files_for(row_count), _MAX_BUCKETS)
 

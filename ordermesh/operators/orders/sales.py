@@ -114,14 +114,10 @@ def order_months(tables: Tables) -> DataFrame:
     )
 
 
-def monthly_product_sales(lines: DataFrame, months: DataFrame) -> DataFrame:
-    """Lines, quantity and unrounded sales of some lines per product and ``order_months``."""
-    return (
-        lines.join(months, "order_id")
-        .groupBy("order_month", "product_id")
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum("quantity").alias("quantity"),
-            F.sum("sales").alias("sales"),
-        )
+def monthly_product_sales(lines: DataFrame) -> DataFrame:
+    """Lines, quantity and unrounded sales per product and month, of lines with ``order_month``."""
+    return lines.groupBy("order_month", "product_id").agg(
+        F.count("*").alias("lines"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("sales").alias("sales"),
     )

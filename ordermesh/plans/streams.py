@@ -14,18 +14,20 @@ from ordermesh.operators.orders.customer_counts import CUSTOMER_COUNTS
 from ordermesh.operators.orders.hierarchies import entity
 from ordermesh.sources.graph_store import EDGES
 from ordermesh.sources.inputs import read_dataset, read_graph, read_order_tables
-from ordermesh.sources.order_store import INITIAL_LOAD, extend_input
+from ordermesh.sources.order_store import extend_input
+from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Warehouse
 from ordermesh.streaming import graph as graph_jobs
+from ordermesh.streaming import matching
 from ordermesh.streaming import orders as order_jobs
-from ordermesh.streaming.replay import in_order_of, replay
+from ordermesh.streaming.replay import Feed, deliver, in_order_of, replay
 
 
 def stream_ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Load the requests as a stream, exactly once, and give each request's outcome."""
     store = extend_input(spark, folder)
-    known = {table: store.read(table, INITIAL_LOAD) for table in ("customers", "products")}
-    job = partial(order_jobs.ingest_stream, store=store, options=ingest.IngestOptions(known=known))
+    options = ingest.IngestOptions(known=order_jobs.known_before_stream(store))
+    job = partial(order_jobs.ingest_stream, store=store, options=options)
     requests = read_dataset(spark, folder, "order_requests")
     replay(requests, job, in_order_of(requests, "seq"))
 
@@ -57,6 +59,16 @@ def stream_month_sales(spark: SparkSession, folder: str) -> DataFrame:
     return order_jobs.read_month_sales(warehouse, tables)
 
 
+def stream_orders_with_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Match orders with their lines as both stream in, holding each line until its order comes."""
+    tables = read_order_tables(spark, folder)
+    warehouse = Warehouse.in_shared_folder(spark, "order-totals")
+    job = partial(matching.match_orders_with_lines, warehouse=warehouse, tables=tables)
+    with Scratch(spark) as scratch:
+        deliver([Feed(tables["orders"]), Feed(tables["order_products"])], job, scratch.new_url())
+    return matching.read_order_totals(warehouse)
+
+
 def stream_intake_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor the request stream by hour: volume, empty orders and items that break a rule."""
     warehouse = Warehouse.in_shared_folder(spark, "intake")

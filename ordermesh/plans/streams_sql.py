@@ -26,6 +26,17 @@ FROM order_products JOIN order_headers o ON o.id = order_id JOIN products p ON p
 GROUP BY ALL
 """
 
+STREAM_ORDERS_WITH_LINES = """
+SELECT coalesce(o.id, l.order_id) AS order_id,
+       CASE WHEN o.id IS NULL THEN 'waiting' WHEN l.id IS NULL THEN 'no_lines' ELSE 'matched' END
+           AS status,
+       order_date, c.name AS customer_name, ci.name AS city_name, count(l.id) AS lines,
+       round(sum(sales), 2) AS total_sales, round(sum(profit), 2) AS total_profit
+FROM order_headers o FULL JOIN order_products l ON l.order_id = o.id
+LEFT JOIN customers c ON c.id = customer_id LEFT JOIN cities ci ON ci.id = city_id
+GROUP BY ALL
+"""
+
 STREAM_INTAKE_HOURLY = f"""
 WITH {ITEMS}
 SELECT date_trunc('hour', make_timestamp(epoch_us(received_at))) AS hour_start,

@@ -8,76 +8,102 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ordermesh.frames import union_all
 from ordermesh.functions.numbers import cents
 from ordermesh.model.orders import MAX_DISCOUNT, MIN_QUANTITY, Tables
-from ordermesh.operators.layout.bucketing import bucketed_copy
-from ordermesh.operators.orders import ingest
-from ordermesh.operators.orders.customer_counts import CUSTOMER_COUNTS, count_orders
+from ordermesh.operators.orders import customer_counts, ingest
+from ordermesh.operators.orders.dated_store import DatedStore
 from ordermesh.operators.orders.hierarchies import entity
 from ordermesh.operators.orders.requests import item_count
 from ordermesh.operators.orders.sales import monthly_product_sales, order_months
 from ordermesh.operators.running_aggregate import RunningAggregate
+from ordermesh.sources.inputs import is_kept_by_date, store_tables
 from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Batch, Warehouse
 from ordermesh.streaming.sink import write_batches
+from ordermesh.streaming.waiting import WaitingLines
 
+_INGEST = "ingest"
 _SECONDS_PER_WEEK = 7 * 24 * 3600
 
 MONTH_SALES = RunningAggregate(
     "month_sales",
     keys=("order_month", "product_id"),
     merges={"lines": F.sum, "quantity": F.sum, "sales": F.sum},
-    partition=lambda: F.date_format("order_month", "yyyyMM"),
+    section=lambda: F.date_format("order_month", "yyyyMM"),
 )
+# The lines that are not yet in the monthly sales, because their order is unknown.
+UNDATED_LINES = WaitingLines("undated_lines")
 
 # The stream reports running totals, which only grow, so the greatest is the newest.
 HOURLY_INTAKE = RunningAggregate(
     "hourly_intake",
     keys=("hour_start",),
     merges=dict.fromkeys(("requests", "empty_requests", "item_count", "bad_items"), F.max),
-    partition=lambda: F.unix_seconds("hour_start") / _SECONDS_PER_WEEK,
+    section=lambda: F.unix_seconds("hour_start") / _SECONDS_PER_WEEK,
 )
 
 
 def ingest_stream(
     requests: DataFrame, store: Warehouse, options: ingest.IngestOptions = ingest.DEFAULT_OPTIONS
 ) -> DataStreamWriter:
-    """Load a stream of order requests, which must arrive in ascending ``seq``, into the store.
+    """Load a stream of requests, which must arrive in ascending ``seq``, into either kind of store.
 
     By default a request is judged against the store as its micro-batch finds it. To make outcomes
-    independent of where the stream is cut, either fix ``options.known`` or choose ``serial``.
+    independent of where the stream is cut, choose ``serial``, or fix ``options.known``, for example
+    to ``known_before_stream``.
     """
 
     def load(rows: DataFrame, batch: Batch, scratch: Scratch) -> None:
         # Loading reads the rows several times, and only a written copy lets it skip columns.
-        prepared = ingest.prepare_batch(store, batch.id, scratch.keep(rows), scratch, options)
-        for table, added in prepared.items():
-            batch.append(table, added)
+        kept = scratch.keep(rows)
+        prepared = ingest.prepare_batch(store_tables(store), batch.id, kept, scratch, options)
+        if is_kept_by_date(store):
+            DatedStore(store).add(batch, prepared, scratch)
+        else:
+            for table, added in prepared.items():
+                batch.append(table, added)
 
-    return write_batches(requests, store, "ingest", load)
+    return write_batches(requests, store, _INGEST, load)
+
+
+def known_before_stream(store: Warehouse) -> Tables:
+    """The store's customers and products, less those that ``ingest_stream`` has added."""
+
+    def unstreamed(table: str) -> DataFrame:
+        batches = [name for name in store.batches_of(table) if not name.startswith(f"{_INGEST}:")]
+        return union_all([store[table].limit(0), *(store.read(table, name) for name in batches)])
+
+    return {table: unstreamed(table) for table in ("customers", "products")}
 
 
 def count_customer_orders(
     orders: DataFrame, warehouse: Warehouse, tables: Tables
 ) -> DataStreamWriter:
-    """Keep ``CUSTOMER_COUNTS`` current while orders arrive."""
+    """Keep the stored order count of each customer current while orders arrive."""
 
     def count(rows: DataFrame, batch: Batch, scratch: Scratch) -> None:
-        CUSTOMER_COUNTS.fold(batch, count_orders(rows, tables), scratch)
+        customer_counts.add_orders(batch, rows, tables, scratch)
 
     return write_batches(orders, warehouse, "customer-counts", count)
 
 
 def sum_month_sales(lines: DataFrame, warehouse: Warehouse, tables: Tables) -> DataStreamWriter:
-    """Keep ``MONTH_SALES`` current while lines of stored orders arrive.
+    """Keep ``MONTH_SALES`` current while order lines arrive. The orders are never shuffled whole.
 
-    The first start notes each order's month in a bucketed table, so only micro-batches move.
+    A line whose order ``tables`` lacks waits in ``UNDATED_LINES``. Every start and every micro-batch
+    looks for those orders again, and counts the line once its order is there.
     """
-    root = warehouse.stream_folder("order-months")
-    months = bucketed_copy(order_months(tables), "order_id", root)
 
     def add(rows: DataFrame, batch: Batch, scratch: Scratch) -> None:
-        MONTH_SALES.fold(batch, monthly_product_sales(rows, months), scratch)
+        waiting = UNDATED_LINES.read(warehouse)
+        dated = UNDATED_LINES.settle(batch, rows, waiting, order_months(tables), scratch)
+        MONTH_SALES.fold(batch, monthly_product_sales(dated), scratch)
+
+    if warehouse.partitions(UNDATED_LINES.table):
+        batch_id = f"month-sales-retry@{len(warehouse.batches)}"
+        with Scratch(warehouse.spark) as scratch, warehouse.batch(batch_id) as batch:
+            add(UNDATED_LINES.read(warehouse).limit(0), batch, scratch)
 
     return write_batches(lines, warehouse, "month-sales", add)
 

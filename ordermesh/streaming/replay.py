@@ -1,17 +1,28 @@
 """Feeding stored rows to a streaming job, to backfill it or to rehearse it on real data."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
+from itertools import zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from ordermesh.sources.scratch import new_folder
+from ordermesh.sources.files import Folder
+from ordermesh.sources.scratch import Scratch
 
 DELIVERIES = 3
 
 
+class Feed(NamedTuple):
+    """Rows for one stream, and the number of each row's lot: by default, from a hash of the row."""
+
+    rows: DataFrame
+    delivery: Column | None = None
+
+
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """The Parquet files that arrive under ``inbox``, as a stream with a declared schema."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
@@ -32,27 +43,46 @@ def in_order_of(rows: DataFrame, column: str, deliveries: int = DELIVERIES) -> C
 def replay(
     rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], delivery: Column | None = None
 ) -> None:
-    """Deliver all ``rows``, unchanged, to an inbox in several lots and run ``job`` on that stream.
+    """``deliver`` one feed through an inbox that is removed afterwards."""
+    with Scratch(rows.sparkSession) as scratch:
+        deliver([Feed(rows, delivery)], job, scratch.new_url())
+
 
-    The job is started for each delivery and stops once it has caught up, as a scheduled job would,
-    so every run but the first resumes from saved progress.
+def deliver(feeds: Sequence[Feed], job: Callable[..., DataStreamWriter], root: str) -> None:
+    """Deliver each feed, unchanged, to an inbox under ``root``, and run ``job`` on those streams.
 
-    Args:
-        delivery: the number of each row's lot; lots arrive in ascending order.
+    Lots arrive in ascending order, one of each feed at a time. The job is started for each delivery
+    and stops once it has caught up, as a scheduled job would. A further call with the same ``root``
+    goes on where this one stopped, and delivers no row again.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "replay")
-    try:
-        lots = rows.withColumn("lot", in_any_order(rows) if delivery is None else delivery)
-        lots.write.partitionBy("lot").parquet(folder.url("waiting"))
-        waiting = sorted(folder.glob("waiting/lot=*"), key=lambda lot: int(lot.rpartition("=")[2]))
-        if not waiting:
+    spark = feeds[0].rows.sparkSession
+    folder = Folder(spark, root)
+
+    def catch_up() -> None:
+        streams = (
+            read_inbox(spark, folder.url(f"inbox/{number}"), feed.rows.schema)
+            for number, feed in enumerate(feeds)
+        )
+        job(*streams).trigger(availableNow=True).start().awaitTermination()
+
+    waiting = [_waiting_lots(folder, f"waiting/{number}", feed) for number, feed in enumerate(feeds)]
+    if len(folder.glob("inbox/*")) == len(feeds):
+        catch_up()
+    for lots in zip_longest(*waiting):
+        for number, lot in enumerate(lots):
+            if lot is not None:
+                folder.move(f"waiting/{number}/lot={lot}", f"inbox/{number}/{lot}")
+        catch_up()
+
+
+def _waiting_lots(folder: Folder, path: str, feed: Feed) -> list[int]:
+    """The lots of a feed that are still to be delivered. They are written the first time."""
+    if not folder.exists(path):
+        draft = f"{path}-{uuid.uuid4().hex}"
+        lot = in_any_order(feed.rows) if feed.delivery is None else feed.delivery
+        feed.rows.withColumn("lot", lot).write.parquet(folder.url(draft), partitionBy="lot")
+        if not folder.glob(f"{draft}/lot=*"):
             # One empty delivery lets the job create its tables.
-            waiting = ["waiting/lot=0"]
-            rows.write.parquet(folder.url(waiting[0]))
-        for number, lot in enumerate(waiting):
-            folder.move(lot, f"inbox/{number}")
-            writer = job(read_inbox(spark, folder.url("inbox"), rows.schema))
-            writer.trigger(availableNow=True).start().awaitTermination()
-    finally:
-        folder.remove()
+            feed.rows.write.parquet(folder.url(f"{draft}/lot=0"))
+        folder.move(draft, path)
+    return sorted(int(lot.rpartition("=")[2]) for lot in folder.glob(f"{path}/lot=*"))

@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ordermesh.operators import bloom
 from ordermesh.operators.graph import generate
-from ordermesh.operators.layout.bucketing import bucketed_copy
-from ordermesh.operators.orders import constraints, ingest, sales, staging
+from ordermesh.operators.orders import constraints, customer_counts, ingest, sales, staging
 from ordermesh.sources.inputs import read_dataset, read_order_tables
+from ordermesh.streaming.orders import UNDATED_LINES
 from tests.support.compare import rows_of
-from tests.support.inspection import executed_plan, shuffled_scans
+from tests.support.inspection import executed_plan, shuffled_rows, shuffled_scans
 from tests.support.made_up import item, line, request
 
 LARGE_DATASETS = ("order_headers.parquet", "order_products.parquet", "/products.parquet")
@@ -74,12 +75,48 @@ def test_loading_requests(tables, batch, scratch, shuffled):
     assert not large(shuffled)
 
 
-def test_lines_meet_their_months_even_without_a_broadcast(tables, batch, configure, tmp_path):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    for _start in range(2):
-        months = bucketed_copy(sales.order_months(tables), "order_id", str(tmp_path))
-        moved = shuffled_scans(sales.monthly_product_sales(batch("order_products"), months))
-        assert len(moved) == 1 and moved[0].endswith("order_products.parquet")
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@pytest.mark.parametrize("check", [constraints.key_violations, constraints.dangling_references])
+def test_checks_shuffle_only_the_batchs_keys_even_without_broadcasts(tables, batch, configure, check):
+    expected = rows_of(check(batch("staged_rows"), tables))
+    configure(NO_BROADCASTS)
+    found = check(batch("staged_rows"), tables)
+    assert shuffled_rows(found) < 50
+    assert sorted(map(tuple, found.collect())) == expected != []
+
+
+@pytest.fixture
+def moved(tables, scratch, configure, monkeypatch) -> list[int]:
+    """Without broadcasts, how many rows each intermediate table of a job shuffles."""
+    configure(NO_BROADCASTS)
+    keep, counts = scratch.keep, []
+    monkeypatch.setattr(scratch, "keep", lambda rows: counts.append(shuffled_rows(rows)) or keep(rows))
+    return counts
+
+
+def test_loading_shuffles_only_the_batchs_keys_even_without_broadcasts(tables, batch, scratch, moved):
+    added = ingest.prepare_batch(tables, "small", batch("order_requests"), scratch)
+    assert max(*moved, shuffled_rows(added["customers"])) < 100
+    assert rows_of(added[ingest.REFUSED], "seq", "reason") == [(2, "duplicate_order")]
+
+
+def test_lines_meet_their_months_even_without_a_broadcast(tables, batch, warehouse, scratch, moved):
+    lines, months = batch("order_products"), sales.order_months(tables)
+    with warehouse.batch("lines") as change:
+        assert UNDATED_LINES.settle(change, lines, lines.limit(0), months, scratch).count() == 1
+        customer_counts.add_orders(change, scratch.keep(tables["orders"].limit(2)), tables, scratch)
+    assert max(moved) < 50
+
+
+def test_a_bloom_filter_keeps_every_match_and_few_other_rows(spark, monkeypatch):
+    rows, wanted = spark.range(200_000), spark.range(0, 200_000, 50).selectExpr("int(id) AS id")
+    kept = {number for (number,) in rows_of(bloom.probably_matching(rows, wanted, ["id"]))}
+    assert kept >= set(range(0, 200_000, 50)) and len(kept) < 4_000 + 200_000 * 0.003
+    assert bloom.probably_matching(rows, wanted.where("id < 0"), ["id"]).isEmpty()
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 4)
+    assert bloom.probably_matching(rows, wanted, ["id"]) is rows
 
 
 def test_edges_are_sampled_against_whichever_side_is_small(spark, monkeypatch):

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from ordermesh.frames import union_all
 from ordermesh.functions.rules import first_that_applies, translate
 from ordermesh.model.graph import EDGE_SCHEMA, STORED_EDGE_TYPES, Graph
-from ordermesh.operators.graph.enrich import enriched, new_classmates, regraded_students
-from ordermesh.operators.joins import join_aggregate
-from ordermesh.sources.graph_store import EDGES, append_edges, load_graph, node_table, save_graph
+from ordermesh.operators.graph.enrich import enriched, new_classmates, regraded
+from ordermesh.operators.joins import join_aggregate, matching_rows, narrowed
+from ordermesh.sources.graph_store import EDGES, STUDENTS, append_edges, load_graph, save_graph
 from ordermesh.sources.inputs import read_graph
 from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Batch, Warehouse
@@ -61,7 +61,8 @@ def absent_edges(offered: DataFrame, stored: DataFrame) -> DataFrame:
     The stored edges are first narrowed to the offered ones, so a small offer shuffles none of them.
     """
     edge = EDGE_SCHEMA.names
-    present = join_aggregate(stored, offered.select(*edge), edge, "left_semi").distinct()
+    candidates = narrowed(stored, offered, edge)
+    present = join_aggregate(candidates, offered.select(*edge), edge, "left_semi").distinct()
     return offered.join(present, edge, "left_anti")
 
 
@@ -101,7 +102,10 @@ def merge_feed(warehouse: Warehouse, batch_id: str, feed: DataFrame, graph: Grap
 def _update_derived(batch: Batch, added: DataFrame, graph: Graph, scratch: Scratch) -> None:
     earning, joining = (added.where(F.col("rel_type") == name) for name in ("earned", "attends"))
     if not earning.isEmpty():
-        batch.replace(node_table("student"), regraded_students(graph, earning))
+        owners = earning.selectExpr("src AS node_id").distinct()
+        earlier = matching_rows(graph.edges("earned"), earning, ["src"])
+        earned = scratch.keep(earlier.unionByName(earning.select("src", "dst")))
+        STUDENTS.revise(batch, owners, lambda students: regraded(students, owners, earned, graph))
     if not joining.isEmpty():
         append_edges(batch, new_classmates(joining, graph.edges("attends"), scratch))
 

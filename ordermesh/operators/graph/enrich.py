@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermesh.frames import union_all
 from ordermesh.functions.numbers import rounded_mean
 from ordermesh.model.graph import STORED_EDGE_TYPES, Graph
-from ordermesh.operators.joins import join_aggregate
+from ordermesh.operators.joins import join_aggregate, narrowed
 from ordermesh.operators.pairs import pairs_sharing, shared_group_counts
 from ordermesh.sources.scratch import Scratch
 
@@ -52,14 +52,19 @@ def graded_students(graph: Graph) -> DataFrame:
     return graph.nodes["student"] if graph.is_enriched else student_averages(graph)
 
 
-def regraded_students(graph: Graph, earning: DataFrame) -> DataFrame:
-    """An enriched graph's students after new ``earned`` edges, whose owners are averaged anew."""
-    earlier = graph.edges("earned").join(earning.select("src"), "src", "left_semi")
-    totals = grade_totals(earlier.unionByName(earning.select("src", "dst")), graph)
-    students = graph.nodes["student"]
+def regraded(students: DataFrame, changed: DataFrame, earned: DataFrame, graph: Graph) -> DataFrame:
+    """Some students of an enriched graph, of whom those in ``changed`` are averaged anew.
+
+    Args:
+        changed: different ``node_id``.
+        earned: all the ``earned`` edges that those students now have; read several times.
+    """
+    grades = narrowed(graph.nodes["grade"], earned.selectExpr("dst AS node_id"), ["node_id"])
+    totals = grade_totals(earned, replace(graph, nodes={"grade": grades}))
+    anew = changed.join(totals, "node_id", "left").fillna({"edges": 0})
     average = F.when(F.isnull("edges"), F.col("avg_grade")).otherwise(average_grade())
-    regraded = students.join(totals, "node_id", "left").withColumn("avg_grade", average)
-    return regraded.select(*students.columns)
+    averaged = students.join(anew, "node_id", "left").withColumn("avg_grade", average)
+    return averaged.select(*students.columns)
 
 
 def author_links(graph: Graph) -> DataFrame:
@@ -123,6 +128,27 @@ def enriched(graph: Graph) -> Graph:
     )
 
 
+def standings(graph: Graph) -> DataFrame:
+    """An enriched graph's students and lecturers: ``node_id``, ``label``, ``avg_grade``, ``links``.
+
+    A student's links are the students who are their classmates, and a lecturer's are their authors.
+    """
+    students, lecturers = graph.nodes["student"], graph.nodes["lecturer"]
+    both_ways = graph.edges("classmate").union(graph.edges("classmate", reverse=True))
+    peers = both_ways.join(students.selectExpr("node_id AS dst"), "dst", "left_semi")
+
+    def with_links(people: DataFrame, label: str, edges: DataFrame) -> DataFrame:
+        links = edges.groupBy(F.col("src").alias("node_id")).agg(F.count("*").alias("links"))
+        return people.join(links, "node_id", "left").withColumn("label", F.lit(label))
+
+    rows = [
+        with_links(students, "student", peers),
+        with_links(lecturers, "lecturer", graph.edges("is_author")),
+    ]
+    listed = union_all(rows, fill_missing=True).fillna({"links": 0})
+    return listed.select("node_id", "label", "avg_grade", "links")
+
+
 def as_edges(pairs: DataFrame, rel_type: str) -> DataFrame:
     """``src`` and ``dst`` of ``pairs`` as edges of one type."""
     return pairs.select("src", "dst", F.lit(rel_type).alias("rel_type"))

@@ -11,6 +11,7 @@ from ordermesh.model.graph import Graph
 from ordermesh.operators.graph.university import course_students, tally_by_kind
 from ordermesh.operators.joins import join_aggregate
 from ordermesh.operators.set_unions import union_sizes
+from ordermesh.operators.triangles import triangles
 from ordermesh.sources.scratch import Scratch
 
 
@@ -41,15 +42,20 @@ def own_books(graph: Graph) -> DataFrame:
         .distinct()
     )
     return (
-        books.distinct()
-        .join(graph.hop("recommended_for").distinct(), "book_id")
-        .join(teaching, ["writer", "course_id"])
+        triangles(books.distinct(), graph.hop("recommended_for").distinct(), teaching)
         .join(graph.properties("book", "title"), "book_id")
         .groupBy("first_name", "last_name")
         .agg(F.sort_array(F.collect_set("title")).alias("titles"))
     )
 
 
+def course_reading(graph: Graph) -> DataFrame:
+    """Who borrowed which book that is recommended for which course that they take, each once."""
+    borrowed, recommended = (graph.hop(name).distinct() for name in ("borrowed", "recommended_for"))
+    found = triangles(borrowed, recommended, course_students(graph))
+    return found.select("student_id", "course_id", "book_id")
+
+
 def book_activity(graph: Graph) -> DataFrame:
     """Loans per student name and authored books per lecturer name, the largest count first."""
     full_name = F.concat("first_name", F.lit(" "), "last_name")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermesh.functions.numbers import rounded_mean
-from ordermesh.operators.graph.university import course_students
+from ordermesh.operators.graph import library
 from ordermesh.sources.inputs import read_graph
 
 _STAGES = ["first year", "second year", "final year"]
@@ -29,13 +29,7 @@ def student_faculties(spark: SparkSession, folder: str) -> DataFrame:
 
 def course_reading(spark: SparkSession, folder: str) -> DataFrame:
     """Who borrowed which book that is recommended for a course they take."""
-    graph = read_graph(spark, folder)
-    return (
-        graph.hop("borrowed")
-        .distinct()
-        .join(graph.hop("recommended_for").distinct(), "book_id")
-        .join(course_students(graph), ["student_id", "course_id"])
-    )
+    return library.course_reading(read_graph(spark, folder))
 
 
 def exam_averages(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermesh.operators.graph import circles, library, pagerank, structure, university
+from ordermesh.operators.graph import circles, library, pagerank, structure, transcripts, university
 from ordermesh.sources.inputs import read_graph
 from ordermesh.sources.scratch import Scratch, save_result
 
@@ -25,6 +25,12 @@ def graph_programme_ranking(spark: SparkSession, folder: str, places: int = 10)
         return save_result(university.programme_ranking(read_graph(spark, folder), scratch, places))
 
 
+def graph_student_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every student's best grade in each course, credits earned and credit-weighted average."""
+    with Scratch(spark) as scratch:
+        return save_result(transcripts.transcripts(read_graph(spark, folder), scratch))
+
+
 def graph_lecturer_reach(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The lecturers who teach the most different students."""
     with Scratch(spark) as scratch:

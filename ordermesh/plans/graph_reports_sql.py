@@ -199,3 +199,22 @@ scores_0 AS (
 SELECT node_id AS book_id, title, coalesce(links, 0) AS links, coalesce(score, 0.15) AS score
 FROM graph_nodes LEFT JOIN scores_20 USING (node_id) WHERE label = 'book'
 """
+
+GRAPH_STUDENT_TRANSCRIPTS = f"""
+WITH results AS (
+    SELECT s.node_id AS student_id, c.node_id AS course_id, c.name AS course, c.ects,
+           count(DISTINCT g.node_id) AS grades, max(g.grade_value) AS best_grade,
+           max(x.exam_date) AS last_exam_date, max(g.grade_value) >= 3 AS passed
+    FROM graph_nodes s
+    JOIN {edges("earned")} e ON e.src = s.node_id JOIN graph_nodes g ON g.node_id = e.dst
+    JOIN {edges("for_exam")} f ON f.src = g.node_id JOIN graph_nodes x ON x.node_id = f.dst
+    JOIN {edges("exam_of")} o ON o.src = x.node_id JOIN graph_nodes c ON c.node_id = o.dst
+    WHERE [s.label, g.label, x.label, c.label] = ['student', 'grade', 'exam', 'course']
+      AND g.grade_value IS NOT NULL
+    GROUP BY ALL
+)
+SELECT *, coalesce(sum(ects) FILTER (passed) OVER own, 0)::BIGINT AS student_ects,
+       sum(best_grade * ects) FILTER (ects > 0) OVER own / sum(ects) FILTER (ects > 0) OVER own
+           AS student_avg
+FROM results WINDOW own AS (PARTITION BY student_id)
+"""

@@ -1,9 +1,12 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from ordermesh.model.graph import EDGE_FEED_SCHEMA, PROPERTIES
 from ordermesh.operators.graph import edit, enrich, library, university
 from ordermesh.operators.graph.structure import census
+from ordermesh.operators.graph.transcripts import transcripts
 from ordermesh.sources.graph_store import EDGES, load_graph, save_graph
 from ordermesh.sources.inputs import read_dataset, read_graph
 from ordermesh.sources.warehouse import Warehouse
@@ -137,3 +140,24 @@ def test_deleting_nodes_leaves_no_loose_edge_and_spares_null_properties(graph_of
 def test_a_misspelt_edge_type_is_an_error_rather_than_no_rows(graph_of):
     with pytest.raises(KeyError, match="borowed"):
         graph_of().edges("borowed")
+
+
+def test_a_transcript_counts_each_grade_once_and_weighs_the_best_by_credits(graph_of, scratch):
+    first, resit = dt.date(2025, 6, 2), dt.date(2025, 6, 20)
+    graph = graph_of(
+        nodes("student", 1, 2, 3) + nodes("lecturer", 4),
+        [*nodes("grade", 10, 12, grade_value=2.0), *nodes("grade", 11, grade_value=4.0)],
+        nodes("grade", 13, grade_value=5.0) + nodes("grade", 14),
+        nodes("exam", 20, exam_date=first) + nodes("exam", 21, exam_date=resit) + nodes("exam", 22, 23),
+        nodes("course", 30, name="Moss", ects=6) + nodes("course", 31, name="Moss", ects=2),
+        nodes("course", 32),
+        edges("earned", (1, 10), (1, 10), (1, 11), (1, 12), (1, 13), (2, 13), (3, 14), (4, 11)),
+        edges("for_exam", (10, 20), (11, 20), (11, 21), (12, 22), (13, 23), (14, 20)),
+        edges("exam_of", (20, 30), (20, 30), (21, 30), (22, 31), (23, 32)),
+    )
+    assert rows_of(transcripts(graph, scratch)) == [
+        (1, 30, "Moss", 6, 2, 4.0, resit, True, 6, 3.5),
+        (1, 31, "Moss", 2, 1, 2.0, None, False, 6, 3.5),
+        (1, 32, None, None, 1, 5.0, None, True, 6, 3.5),
+        (2, 32, None, None, 1, 5.0, None, True, 0, None),
+    ]

@@ -11,6 +11,7 @@ from ordermesh.frames import union_all
 from ordermesh.functions.dates import Period
 from ordermesh.operators.layout import clustering, savings
 from ordermesh.operators.layout.bucketing import BucketedPair, store_bucketed
+from ordermesh.operators.layout.curves import curve_clustered
 from ordermesh.operators.layout.date_partitions import (
     LIVE_ORDERS,
     PartitionedOrders,
@@ -38,6 +39,34 @@ def layout_sorted(
     return warehouse["orders"].where(Period(start, end).contains("order_date"))
 
 
+def layout_curve(
+    spark: SparkSession,
+    folder: str,
+    start: dt.date = dt.date(2024, 12, 1),
+    end: dt.date = dt.date(2025, 1, 1),
+    files: int = 0,
+) -> DataFrame:
+    """Store the orders clustered by both date and customer, and read that one copy by each.
+
+    ``read_by`` tells the orders of the period from those of the customer who has placed the most.
+    """
+    warehouse = Warehouse.in_shared_folder(spark, "curve")
+    orders = read_dataset(spark, folder, "order_headers")
+    arranged = curve_clustered(orders, ["order_date", "customer_id"], "id", files)
+    clustering.store_extract(warehouse, _BATCH, "orders", arranged)
+
+    copy = warehouse["orders"]
+    ranking = copy.groupBy("customer_id").count().orderBy(F.desc("count"), "customer_id")
+    filters = {
+        "date": Period(start, end).contains("order_date"),
+        "customer": F.col("customer_id").isin([best.customer_id for best in ranking.take(1)]),
+    }
+    return union_all(
+        copy.where(wanted).select(F.lit(name).alias("read_by"), "*")
+        for name, wanted in filters.items()
+    )
+
+
 def layout_filtered(spark: SparkSession, folder: str) -> DataFrame:
     """Store a small extract of the shipped orders, clustered by ship date."""
     warehouse = Warehouse.in_shared_folder(spark, "shipped")

@@ -68,3 +68,11 @@ SELECT node_id, label,
 FROM (FROM graph_nodes UNION ALL BY NAME FROM graph_units)
 WHERE label IN ('student', 'lecturer', 'course', 'programme', 'faculty')
 """
+
+LAYOUT_CURVE = f"""
+SELECT 'date' AS read_by, * FROM ({LAYOUT_SORTED})
+UNION ALL
+SELECT 'customer', * FROM order_headers WHERE customer_id = (
+    SELECT customer_id FROM order_headers GROUP BY ALL ORDER BY count(*) DESC, customer_id LIMIT 1
+)
+"""

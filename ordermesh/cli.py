@@ -11,18 +11,19 @@ from pyspark.sql import DataFrame
 
 from ordermesh.errors import OrderMeshError
 from ordermesh.model.orders import REQUEST_SCHEMA
-from ordermesh.operators.graph import edit, structure
+from ordermesh.operators.graph import edit, retraction, structure
 from ordermesh.operators.layout import clustering
 from ordermesh.operators.layout.date_partitions import PartitionedOrders
-from ordermesh.operators.orders import constraints, daily_load, staging
+from ordermesh.operators.orders import constraints, daily_load, lookups, staging
 from ordermesh.operators.orders.dated_store import DatedStore
 from ordermesh.operators.orders.ingest import IngestOptions
 from ordermesh.operators.report_tables import report_table, write_reports
 from ordermesh.plans.catalog import PLANS
 from ordermesh.session import build_session
 from ordermesh.sources.graph_store import load_graph
-from ordermesh.sources.inputs import read_dataset, store_tables
+from ordermesh.sources.inputs import is_kept_by_date, read_dataset, store_tables
 from ordermesh.sources.order_store import create_store, fill_store
+from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Warehouse
 from ordermesh.streaming.orders import ingest_stream
 from ordermesh.streaming.replay import read_inbox
@@ -35,6 +36,7 @@ _ARGUMENT_HELP = {
     "batch_id": "a name for this change; one that is complete is not applied again",
     "inbox": "the folder in which Parquet files of requests arrive",
     "table": "the name of the table",
+    "nodes": "a Parquet dataset with the column node_id",
     "cutoff": "a date; the ranges that lie wholly before it are archived",
     "plan": "the name of a plan; see the command 'list'",
 }
@@ -59,11 +61,7 @@ def _list(_arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """Run a plan on an input folder, a store or a graph, and show or write its result."""
     plan, parameters = _chosen_plan(arguments)
-    result = plan(build_session(), arguments.folder, **parameters)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        _show(result)
+    _deliver(plan(build_session(), arguments.folder, **parameters), arguments.output)
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -88,11 +86,13 @@ def _load(arguments: argparse.Namespace) -> None:
 
 
 def _load_inbox(arguments: argparse.Namespace) -> None:
-    """Load the request files that have reached an inbox since the last run."""
+    """Load the request files that have reached an inbox since the last run, into any store."""
     spark = build_session()
     requests = read_inbox(spark, arguments.inbox, REQUEST_SCHEMA)
     options = IngestOptions(arguments.scope_geography, arguments.serial, arguments.strict)
-    store = create_store(spark, arguments.store)
+    store = Warehouse(spark, arguments.store)
+    if not is_kept_by_date(store):
+        store = create_store(spark, arguments.store)
     ingest_stream(requests, store, options).trigger(availableNow=True).start().awaitTermination()
     PartitionedOrders(store).catch_up()
 
@@ -131,6 +131,19 @@ def _archive(arguments: argparse.Namespace) -> None:
     DatedStore(_existing(arguments.store)).archive(arguments.cutoff)
 
 
+def _compact_ranges(arguments: argparse.Namespace) -> None:
+    """Merge and compress the files of each date range that has gained some, and list the ranges."""
+    print(*PartitionedOrders(_existing(arguments.store)).compact())
+
+
+def _look_up(arguments: argparse.Namespace) -> None:
+    """Sum up, or list, what a store kept by date range has under some keys of one kind."""
+    store = DatedStore(_existing(arguments.store))
+    with Scratch(store.warehouse.spark) as scratch:
+        found = lookups.look_up(store, arguments.kind, arguments.keys, scratch)
+        _deliver(found.lines if arguments.lines else found.summary(), arguments.output)
+
+
 def _audit(arguments: argparse.Namespace) -> int:
     """Check a store against every constraint; the exit status is 1 if any is broken."""
     violations = constraints.audit(store_tables(_existing(arguments.store)))
@@ -154,6 +167,14 @@ def _merge_edges(arguments: argparse.Namespace) -> None:
     _show(structure.census(load_graph(warehouse)).orderBy("kind", "name"))
 
 
+def _withdraw_nodes(arguments: argparse.Namespace) -> None:
+    """Delete nodes from a stored graph, with their edges, and update averages and classmates."""
+    warehouse = _existing(arguments.graph)
+    nodes = warehouse.spark.read.parquet(arguments.nodes)
+    retraction.withdraw_nodes(warehouse, arguments.batch_id, nodes)
+    _show(structure.census(load_graph(warehouse)).orderBy("kind", "name"))
+
+
 def _compact(arguments: argparse.Namespace) -> None:
     """Rewrite a table compressed, merging the files of its many batches."""
     warehouse = _existing(arguments.warehouse)
@@ -189,7 +210,12 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "plan", "folder")
     for runner in (run, command("report", _report, "plan", "warehouse")):
         runner.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
-    run.add_argument("--output", help="a new folder to write the result to, as Parquet")
+    look_up = command("look-up", _look_up, "store")
+    look_up.add_argument("kind", choices=lookups.KINDS)
+    look_up.add_argument("keys", nargs="+", help="ids, dates as yyyy-mm-dd, or product names")
+    look_up.add_argument("--lines", action="store_true", help="list the lines instead of totals")
+    for reader in (run, look_up):
+        reader.add_argument("--output", help="a new folder to write the result to, as Parquet")
     load = command("load", _load, "folder", "store", "batch_id")
     load.add_argument("--report-date", type=dt.date.fromisoformat, default=dt.date.today())
     by_date = command("load-by-date", _load_by_date, "folder", "store", "batch_id")
@@ -204,9 +230,11 @@ def _parser() -> argparse.ArgumentParser:
     command("append-by-date", _append_by_date, "folder", "store", "batch_id")
     archive = command("archive", _archive, "store")
     archive.add_argument("cutoff", type=dt.date.fromisoformat, help=_ARGUMENT_HELP["cutoff"])
+    command("compact-ranges", _compact_ranges, "store")
     command("audit", _audit, "store")
     command("build-graph", _build_graph, "folder", "graph")
     command("merge-edges", _merge_edges, "folder", "graph", "batch_id")
+    command("withdraw-nodes", _withdraw_nodes, "nodes", "graph", "batch_id")
     command("compact", _compact, "warehouse", "table")
     command("unused", _unused, "warehouse")
     command("old-manifests", _old_manifests, "warehouse")
@@ -244,5 +272,12 @@ def _existing(root: str) -> Warehouse:
     return warehouse
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result)
+
+
 def _show(result: DataFrame) -> None:
     result.show(50, truncate=False)

@@ -2,20 +2,30 @@
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermesh.frames import union_all
-from ordermesh.operators.graph import edit
+from ordermesh.functions.dates import utc_midnight
+from ordermesh.model.graph import Graph
+from ordermesh.operators.graph import edit, enrich, retraction
+from ordermesh.operators.orders import ingest, lookups
 from ordermesh.operators.orders.dated_store import DatedStore
 from ordermesh.operators.report_tables import write_reports
 from ordermesh.plans import graph_reports as on_graph
 from ordermesh.plans import reports as on_store
+from ordermesh.session import run_together
 from ordermesh.sources.graph_store import load_graph
 from ordermesh.sources.inputs import read_dataset
-from ordermesh.sources.scratch import new_folder, save_result
+from ordermesh.sources.scratch import Scratch, new_folder, save_result
 from ordermesh.sources.warehouse import Warehouse
+from ordermesh.streaming.orders import ingest_stream, known_before_stream
+from ordermesh.streaming.replay import Feed, deliver, in_order_of
+
+# What a store held after each stage of its life.
+_STAGE_CENSUS = "stage_census"
 
 _GRAPH_REPORTS = (
     on_graph.graph_course_average,
@@ -98,6 +108,100 @@ def archive_late_delivery(
     return before.unionByName(_stocktake(store, next_cutoff, "delivery"))
 
 
+def store_lifecycle(
+    spark: SparkSession,
+    folder: str,
+    stream_from: dt.date = dt.date(2025, 11, 1),
+    cutoff: dt.date = dt.date(2025, 1, 1),
+    root: str = "",
+) -> DataFrame:
+    """Load, archive, stream into, append to and compact one store, and count it after each stage.
+
+    Requests received before ``stream_from`` are loaded as a batch, and the others streamed. The
+    store lies at ``root``, by default in a new folder. A run there resumes after the last completed
+    batch, micro-batch or range, so a second one changes nothing.
+    """
+    requests = read_dataset(spark, folder, "order_requests", verify=True)
+    staged = read_dataset(spark, folder, "staged_rows", verify=True)
+    is_early = (F.col("received_at") < utc_midnight(stream_from)).eqNullSafe(True)
+    store = DatedStore(Warehouse(spark, root or new_folder(spark, "store").root))
+    stages = {
+        "created": partial(store.take_over, folder),
+        "loaded": partial(store.load_requests, "requests", requests.where(is_early)),
+        "archived": partial(store.archive, cutoff),
+        "streamed": partial(_stream_into, store.warehouse, requests.where(~is_early)),
+        "appended": partial(store.append_staged, "delivery", staged),
+        "compacted": store.ranges.compact,
+    }
+    for stage, carry_out in stages.items():
+        batch_id = f"{_STAGE_CENSUS}:{stage}"
+        if batch_id not in store.warehouse.batches:
+            carry_out()
+            with store.warehouse.batch(batch_id) as batch:
+                batch.append(_STAGE_CENSUS, store.census().select(F.lit(stage).alias("stage"), "*"))
+    return store.warehouse[_STAGE_CENSUS]
+
+
+def store_lookups(spark: SparkSession, folder: str, root: str = "") -> DataFrame:
+    """Load the requests, then look up every order, customer, day and product that they name."""
+    store = DatedStore.fill(spark, folder, root or new_folder(spark, "store").root)
+    requests = read_dataset(spark, folder, "order_requests", verify=True)
+    store.load_requests("requests", requests)
+    keys = ("order_id", "customer_id", "order_date", F.explode("items.product_name"))
+
+    def summary(kind: str, key: Column | str) -> DataFrame:
+        with Scratch(spark) as scratch:
+            found = lookups.look_up(store, kind, requests.select(key), scratch)
+            return save_result(found.summary().select(F.lit(kind).alias("kind"), "*"))
+
+    wanted = [partial(summary, *pair) for pair in zip(lookups.KINDS, keys, strict=True)]
+    return union_all(run_together(spark, wanted))
+
+
+def graph_retract(
+    spark: SparkSession,
+    folder: str,
+    final_year: int = 3,
+    closed_semester: str = "autumn",
+    annulled_from: dt.date = dt.date(2025, 6, 24),
+) -> DataFrame:
+    """Build the graph; withdraw leavers, closed groups, annulled exams and idle authors from it.
+
+    An annulled exam takes its grades along. The result has the average and the number of links of
+    each remaining student and lecturer, as stored before and after.
+    """
+    root = new_folder(spark, "graph").root
+    before = edit.build_graph(spark, folder, root)
+    annulled = before.nodes["exam"].where(F.col("exam_date") >= annulled_from)
+    void = before.edges("for_exam").join(annulled.selectExpr("node_id AS dst"), "dst")
+    authors = before.edges("wrote").selectExpr("src AS node_id").distinct()
+    doomed = [
+        before.find("student", study_year=final_year),
+        before.find("class_group", semester=closed_semester),
+        annulled,
+        before.nodes["grade"].join(void.selectExpr("src AS node_id"), "node_id", "left_semi"),
+        before.nodes["author"].join(authors, "node_id", "left_anti"),
+    ]
+    warehouse = Warehouse(spark, root)
+    retraction.withdraw_nodes(warehouse, "withdraw", union_all(n.select("node_id") for n in doomed))
+
+    def standing(graph: Graph, time: str) -> DataFrame:
+        return enrich.standings(graph).toDF("node_id", "label", f"avg_{time}", f"links_{time}")
+
+    return (
+        standing(before, "before")
+        .join(standing(load_graph(warehouse), "after"), ["node_id", "label"])
+        .select("node_id", "label", "avg_before", "avg_after", "links_before", "links_after")
+    )
+
+
+def _stream_into(store: Warehouse, requests: DataFrame) -> None:
+    """The inbox lies in the store, beside the stream's progress, so that both outlast a stop."""
+    options = ingest.IngestOptions(known=known_before_stream(store))
+    job = partial(ingest_stream, store=store, options=options)
+    deliver([Feed(requests, in_order_of(requests, "seq"))], job, store.stream_folder("requests"))
+
+
 def _in_one_list(reports: Mapping[str, DataFrame]) -> DataFrame:
     tagged = (rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
     return union_all(tagged, fill_missing=True)

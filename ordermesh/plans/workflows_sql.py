@@ -3,41 +3,71 @@
 The single reports' statements are reused: named queries with the changed rows hide the input views.
 """
 
+from ordermesh.model.orders import TABLES
 from ordermesh.plans import graph_reports_sql as on_graph
 from ordermesh.plans import reports_sql as on_store
 from ordermesh.plans import shared_sql as shared
 from ordermesh.plans.graph_building_sql import GRAPH_CLASSMATES
 from ordermesh.plans.ingestion_sql import LOADED_ORDERS
 from ordermesh.plans.integrity_sql import APPEND_STAGED_ROWS
+from ordermesh.sources.inputs import OWN_DATASETS
 
-_LOOKUPS = " UNION ALL ".join(
-    f"SELECT id, '{table}' AS table_name, name, parent_id FROM {table}_after"
-    for table in ("markets", "countries", "states", "segments", "categories", "sub_categories")
+# The rows of all twelve tables in one list, in the shape of staged rows.
+_GIVEN_ROWS = """
+FROM order_lookups
+UNION ALL BY NAME SELECT 'cities' AS table_name, * RENAME (state_id AS parent_id) FROM cities
+UNION ALL BY NAME
+SELECT 'customers' AS table_name, * RENAME (segment_id AS parent_id) FROM customers
+UNION ALL BY NAME
+SELECT 'products' AS table_name, * RENAME (sub_category_id AS parent_id) FROM products
+UNION ALL BY NAME SELECT 'orders' AS table_name, * FROM order_headers
+UNION ALL BY NAME SELECT 'order_products' AS table_name, * FROM order_products
+"""
+
+_NEW_NAMES = " UNION ALL BY NAME ".join(
+    f"SELECT '{table}' AS table_name, * EXCLUDE is_new FROM {table}_after WHERE is_new"
+    for table in TABLES
+    if table not in ("customers", "orders", "order_products")
 )
 
+# The same list after the requests have been loaded.
+_LOADED_ROWS = f"""
+WITH {LOADED_ORDERS}, {shared.upserted_catalogue(shared.items("accepted_items"))}
+{_GIVEN_ROWS}
+UNION ALL BY NAME {_NEW_NAMES}
+UNION ALL BY NAME
+SELECT 'customers' AS table_name, * RENAME (segment_id AS parent_id)
+FROM customers_after ANTI JOIN customers USING (id)
+UNION ALL BY NAME
+SELECT 'orders' AS table_name, order_id AS id, order_date, ship_date, customer_id,
+       ship_modes_id AS ship_mode_id, cities_id AS city_id
+FROM new_orders
+UNION ALL BY NAME
+SELECT 'order_products' AS table_name, o.order_id, products_id AS product_id, quantity, sales,
+       profit, printf('%.28s%08x', {shared.new_id("line_id", "o.order_id")}, i.position) AS id
+FROM products_found i JOIN new_orders o USING (seq)
+"""
+
+
+def _as_datasets(rows: str) -> str:
+    """Named queries that put such a list in the place of the six stored datasets."""
+    shared_out = [
+        f"order_lookups AS (SELECT id, table_name, name, parent_id FROM {rows}"
+        f" WHERE table_name NOT IN {tuple(OWN_DATASETS)})"
+    ]
+    for name, dataset in OWN_DATASETS.items():
+        table = TABLES[name]
+        columns = ", ".join(f"{table.shared_name(column)} AS {column}" for column in table.columns)
+        shared_out.append(f"{dataset} AS (SELECT {columns} FROM {rows} WHERE table_name = '{name}')")
+    return ", ".join(shared_out)
+
+
 STORE_REPORTS = f"""
-WITH {LOADED_ORDERS}, {shared.upserted_catalogue(shared.items("accepted_items"))},
-all_lookups AS MATERIALIZED ({_LOOKUPS}),
-all_cities AS MATERIALIZED (SELECT id, name, parent_id AS state_id, postal_code FROM cities_after),
-all_customers AS MATERIALIZED (FROM customers_after),
-all_products AS MATERIALIZED (SELECT id, name, parent_id AS sub_category_id FROM products_after),
-all_orders AS MATERIALIZED (
-    SELECT id, order_date, ship_date, customer_id, city_id FROM order_headers
-    UNION ALL SELECT order_id, order_date, ship_date, customer_id, cities_id FROM new_orders
-),
-all_lines AS MATERIALIZED (
-    SELECT id, order_id, product_id, quantity, sales, profit FROM order_products
-    UNION ALL
-    SELECT printf('%.28s%08x', {shared.new_id("line_id", "o.order_id")}, i.position), o.order_id,
-           products_id, quantity, sales, profit
-    FROM products_found i JOIN new_orders o USING (seq)
-)
+WITH loaded AS MATERIALIZED ({_LOADED_ROWS})
 SELECT report, order_id, order_date, ship_date, product_name, sales, quantity, profit,
        latest_product, latest_sales, customer_id, customer_name, segment, orders_count
 FROM (
-    WITH order_lookups AS (FROM all_lookups), cities AS (FROM all_cities),
-         customers AS (FROM all_customers), products AS (FROM all_products),
-         order_headers AS (FROM all_orders), order_products AS (FROM all_lines)
+    WITH {_as_datasets("loaded")}
     SELECT 'orders_by_subcategory_country' AS report, *
     FROM ({on_store.ORDERS_BY_SUBCATEGORY_COUNTRY})
     UNION ALL BY NAME
@@ -104,3 +134,107 @@ FROM (SELECT *, unnest([DATE '2024-01-01', DATE '2025-01-01']) AS cutoff FROM al
 LEFT JOIN all_lines l ON l.order_id = o.id
 GROUP BY ALL
 """
+
+STORE_LIFECYCLE = f"""
+WITH received AS MATERIALIZED (
+    SELECT *, epoch_us(received_at) < epoch_us(TIMESTAMP '2025-11-01') AS early FROM order_requests
+),
+created AS MATERIALIZED ({_GIVEN_ROWS}),
+loaded AS MATERIALIZED (
+    WITH order_requests AS (FROM received WHERE early) FROM ({_LOADED_ROWS})
+),
+streamed AS MATERIALIZED (
+    WITH {_as_datasets("loaded")}, order_requests AS (FROM received WHERE NOT early)
+    FROM ({_LOADED_ROWS})
+),
+appended AS MATERIALIZED (
+    WITH {_as_datasets("streamed")}
+    FROM streamed UNION ALL BY NAME
+    FROM staged_rows
+    WHERE seq IN (SELECT seq FROM ({APPEND_STAGED_ROWS}) WHERE outcome = 'appended')
+),
+stages (stage, content, has_archive) AS (VALUES
+    ('created', 1, false), ('loaded', 2, false), ('archived', 2, true),
+    ('streamed', 3, true), ('appended', 4, true), ('compacted', 4, true)
+),
+contents AS (
+    SELECT 1 AS content, * FROM created UNION ALL BY NAME SELECT 2 AS content, * FROM loaded
+    UNION ALL BY NAME SELECT 3 AS content, * FROM streamed
+    UNION ALL BY NAME SELECT 4 AS content, * FROM appended
+),
+counted AS (
+    SELECT r.content, r.table_name, count(*) AS row_count, sum(r.sales) AS sales,
+           count(*) FILTER (o.order_date < DATE '2025-01-01') AS old_rows
+    FROM contents r LEFT JOIN (FROM contents WHERE table_name = 'orders') o
+      ON o.content = r.content
+     AND o.id = CASE r.table_name WHEN 'orders' THEN r.id WHEN 'order_products' THEN r.order_id END
+    GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT content, 'customers_with_orders' AS table_name,
+           count(DISTINCT customer_id) AS row_count, count(*) AS orders_count
+    FROM contents c WHERE c.table_name = 'orders' GROUP BY content
+)
+SELECT stage, table_name, coalesce(row_count, 0) AS row_count,
+       if(has_archive, coalesce(old_rows, 0), 0) AS archived_rows,
+       if(table_name = 'order_products', round(coalesce(sales, 0), 2), NULL) AS sales,
+       if(table_name = 'customers_with_orders', coalesce(orders_count, 0), NULL) AS orders_count
+FROM (SELECT *, unnest({[*TABLES, "customers_with_orders"]}) AS table_name FROM stages)
+LEFT JOIN counted USING (content, table_name)
+"""
+
+STORE_LOOKUPS = f"""
+WITH loaded AS MATERIALIZED ({_LOADED_ROWS}), {shared.ITEMS},
+asked (kind, lookup_key) AS (
+    SELECT 'order', order_id FROM order_requests
+    UNION SELECT 'customer', customer_id FROM order_requests
+    UNION SELECT 'day', order_date::VARCHAR FROM order_requests
+    UNION SELECT 'product', {shared.key("product_name")} FROM all_items
+),
+findable AS (
+    WITH {_as_datasets("loaded")}
+    SELECT o.id AS order_id, l.id AS line_id, order_date, sales, profit,
+           unnest(['order', 'customer', 'day', 'product']) AS kind,
+           unnest([o.id, customer_id, order_date::VARCHAR, {shared.key("p.name")}]) AS lookup_key
+    FROM order_headers o
+    LEFT JOIN order_products l ON l.order_id = o.id LEFT JOIN products p ON p.id = product_id
+)
+SELECT kind, lookup_key, count(DISTINCT order_id) AS orders, count(line_id) AS lines,
+       max(order_date) AS last_order_date,
+       round(sum(sales), 2) AS total_sales, round(sum(profit), 2) AS total_profit
+FROM asked LEFT JOIN findable USING (kind, lookup_key) WHERE lookup_key IS NOT NULL GROUP BY ALL
+"""
+
+# Each student's and lecturer's average and links in a graph that is built from scratch.
+_STANDINGS = f"""
+WITH {shared.STUDENT_AVERAGES}, {shared.AUTHOR_LINKS}, {shared.CLASSMATES},
+links AS (
+    SELECT unnest([src, dst]) AS node_id FROM classmates
+    WHERE src IN (SELECT node_id FROM students) AND dst IN (SELECT node_id FROM students)
+    UNION ALL SELECT src FROM author_links
+)
+SELECT n.node_id, label, avg_grade, count(links.node_id) AS links
+FROM graph_nodes n LEFT JOIN students USING (node_id) LEFT JOIN links ON links.node_id = n.node_id
+WHERE label IN ('student', 'lecturer') GROUP BY ALL
+"""
+
+GRAPH_RETRACT = f"""
+WITH annulled AS (
+    SELECT node_id FROM graph_nodes WHERE label = 'exam' AND exam_date >= DATE '2025-06-24'
+),
+gone AS (
+    FROM annulled UNION
+    SELECT node_id FROM graph_nodes
+    WHERE label = 'student' AND study_year = 3 OR label = 'class_group' AND semester = 'autumn'
+       OR label = 'author' AND node_id NOT IN (SELECT src FROM {shared.edges("wrote")})
+       OR label = 'grade'
+          AND node_id IN (SELECT src FROM {shared.edges("for_exam")} WHERE dst IN (FROM annulled))
+),
+nodes_left AS MATERIALIZED (FROM graph_nodes ANTI JOIN gone USING (node_id)),
+edges_left AS MATERIALIZED (FROM graph_edges WHERE src NOT IN (FROM gone) AND dst NOT IN (FROM gone))
+SELECT node_id, label, b.avg_grade AS avg_before, a.avg_grade AS avg_after,
+       b.links AS links_before, a.links AS links_after
+FROM ({_STANDINGS}) b
+JOIN (
+    WITH graph_nodes AS (FROM nodes_left), graph_edges AS (FROM edges_left) FROM ({_STANDINGS})
+) a USING (node_id, label)
+"""

@@ -109,6 +109,8 @@ def test_a_rebuilt_graph_takes_the_same_feed_again(run, spark, folder_of, tmp_pa
         assert rows_of(graph["quarantine/edges"], "src", "dst") == [(2, 1)]
     assert "quarantine/edges" in run("unused", tmp_path)
     assert rows_of(PLANS["loans_by_book"](spark, str(tmp_path))) == [(2, 1)]
+    run("withdraw-nodes", f"{folder}/graph_nodes.parquet", tmp_path, "everything")
+    assert rows_of(PLANS["loans_by_book"](spark, str(tmp_path))) == []
 
 
 def test_a_store_kept_by_date_is_loaded_archived_and_reported_on(run, spark, folder_of, tmp_path):
@@ -117,7 +119,13 @@ def test_a_store_kept_by_date_is_loaded_archived_and_reported_on(run, spark, fol
     run("load-by-date", folder, tmp_path, "monday")
     run("archive", tmp_path, "2026-01-01")
     run("append-by-date", folder, tmp_path, "tuesday")
+    inbox = folder_of(order_requests=[request(2, order_date=dt.date(2026, 3, 3))])
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{inbox}/order_requests.parquet", tmp_path / "inbox")
+    run("load-inbox", tmp_path / "inbox", tmp_path)
+    assert run("compact-ranges", tmp_path) == "7 8\n"
     assert run("audit", tmp_path) == ""
+    assert "|rake|3|4|2026-03-03|" in run("look-up", tmp_path, "product", "Rake").replace(" ", "")
 
     table = run("report", "month_orders", tmp_path, "--set", "as_of=2025-10-31").strip()
     store = Warehouse(spark, str(tmp_path))

@@ -2,22 +2,23 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 
 from ordermesh.errors import ConfigurationError
 from ordermesh.model.orders import STAGED_SCHEMA
 from ordermesh.operators.graph import edit, library
-from ordermesh.operators.orders import ingest, staging
+from ordermesh.operators.orders import constraints, ingest, staging
 from ordermesh.operators.orders.dated_store import DatedStore
 from ordermesh.operators.report_tables import write_reports
-from ordermesh.plans import reports, workflows
+from ordermesh.plans import reports, workflows, workflows_sql
 from ordermesh.sources.files import Folder
 from ordermesh.sources.graph_store import load_graph
 from ordermesh.sources.inputs import read_dataset
 from ordermesh.sources.order_store import create_store
-from ordermesh.sources.warehouse import Warehouse
-from tests.support.compare import rows_of
-from tests.support.inspection import executed_plan, files_under
+from ordermesh.sources.warehouse import Batch, Warehouse
+from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.inspection import executed_plan, files_of, files_under
 from tests.support.made_up import (
     DAY,
     NOON,
@@ -108,6 +109,67 @@ def test_a_late_delivery_joins_the_archive_even_after_a_stop_in_mid_move(spark,
     assert write_reports(store.warehouse, old_month)["month_orders"].count() == 2
 
 
+def test_a_store_lives_through_all_stages_despite_stops(spark, folder_of, tmp_path, monkeypatch):
+    later = {"received_at": NOON + dt.timedelta(days=30)}
+    newcomer = {"customer_id": uid("Bo"), "customer_name": "Bo", "segment_name": "Trade"}
+    datasets = {
+        "order_headers": [order("old", OLD_DAY), order("recent")],
+        "order_products": [line("old line", "old"), line("recent line", "recent")],
+        "order_requests": [
+            request(1, order_id=uid("new")),
+            request(2, order_date=OLD_DAY, **later | newcomer),
+            request(3, **later | newcomer | {"customer_name": None}),
+        ],
+        "staged_rows": [
+            line("late line", "old", seq=1, table_name="order_products"),
+            order("new", seq=2, table_name="orders"),
+            order("by hand", seq=3, table_name="orders", customer_id=uid("Bo")),
+        ],
+    }
+    folder, root = folder_of(**tiny_store() | datasets), str(tmp_path)
+    commit, stops = Batch.commit, ["ingest:1", "stage_census:appended", "compact-range:7"]
+
+    def commit_unless_stopped(batch: Batch) -> None:
+        if stops and batch.id.startswith(stops[0]):
+            batch.flush()
+            raise InterruptedError(f"stop made up for the test in {stops.pop(0)}")
+        commit(batch)
+
+    monkeypatch.setattr(Batch, "commit", commit_unless_stopped)
+    while stops:
+        with pytest.raises(Exception, match="stop made up"):
+            workflows.store_lifecycle(spark, folder, root=root)
+    census = workflows.store_lifecycle(spark, folder, root=root)
+    assert_matches_sql(census, folder, workflows_sql.STORE_LIFECYCLE)
+
+    store = DatedStore(Warehouse(spark, root))
+    counts = store.warehouse["customers_with_orders"]
+    assert rows_of(counts, "customer_name", "orders_count") == [("Ada", 3), ("Bo", 2)]
+    assert rows_of(store.warehouse[ingest.REFUSED], "seq", "reason") == [(3, "missing_value")]
+    assert rows_of(store.warehouse[staging.REFUSED], "seq", "outcome") == [(2, "duplicate_id")]
+    assert constraints.audit(store.tables).isEmpty()
+
+    everything = files_under(root)
+    workflows.store_lifecycle(spark, folder, root=root)
+    assert store.ranges.compact() == [] and files_under(root) == everything
+
+
+def test_compaction_leaves_one_compressed_file_per_range_that_has_changed(spark, store):
+    store.archive(CUTOFF)
+    assert store.ranges.compact() == [3, 7]
+    untouched = files_under(f"{store.warehouse.root}/live")
+    late = [line("late line", "old", seq=1, table_name="order_products")]
+    store.append_staged("delivery", frame(spark, late, STAGED_SCHEMA))
+    before = rows_of(store.ranges.lines())
+
+    assert store.ranges.compact() == [3]
+    assert rows_of(store.ranges.lines()) == before
+    live, archived = (files_under(f"{store.warehouse.root}/{name}") for name in ("live", "archive"))
+    assert live == untouched and len(archived) == 2
+    assert live | archived == files_of(store.ranges.orders()) | files_of(store.ranges.lines())
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in archived} == {"ZSTD"}
+
+
 def test_the_two_kinds_of_store_are_not_taken_for_each_other(spark, store, tmp_path_factory):
     with pytest.raises(ConfigurationError, match="kept by date range"):
         create_store(spark, store.warehouse.root)

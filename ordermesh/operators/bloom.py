@@ -21,24 +21,33 @@ _KEYS_PER_FULL_BLOCK = 128
 
 
 def probably_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row whose keys occur in ``wanted``, and a few others. ``rows`` is not shuffled.
+    """Every row whose keys occur in ``wanted``, and a few others."""
+    return split_by_filter(rows, wanted, keys)[0]
+
+
+def split_by_filter(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may occur in ``wanted``, and those whose keys do not; neither shuffled.
 
     ``wanted`` is counted now, to size the filter. If it would fill even the largest one, all rows
-    are returned.
+    are in the first part.
     """
     size = wanted.count()
     if size > MAX_BLOCKS * _KEYS_PER_FULL_BLOCK:
-        return rows
+        return rows, rows.limit(0)
     blocks = min(MAX_BLOCKS, max(1, math.ceil(size / _KEYS_PER_BLOCK)))
     # Equal numbers of different types have different hashes.
-    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    types = rows.schema.toNullable()
+    hashed = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys))
     block = F.pmod(F.xxhash64(hashed), F.lit(blocks))
     bits = {word: _bit(hashed, number) for number, word in enumerate(_WORDS)}
     bloom = wanted.groupBy(block.alias("bloom_block")).agg(
         *(F.bit_or(bit).alias(word) for word, bit in bits.items())
     )
-    tests = [F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()]
-    return rows.join(F.broadcast(bloom), [block == F.col("bloom_block"), *tests], "left_semi")
+    tests = [block == F.col("bloom_block")]
+    tests += [F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()]
+    return tuple(rows.join(F.broadcast(bloom), tests, how) for how in ("left_semi", "left_anti"))
 
 
 def _bit(hashed: Column, word: int) -> Column:

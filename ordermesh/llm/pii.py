@@ -1,25 +1,29 @@
 """Replacing personal data with realistic surrogates, in Spark's built-in functions alone.
 
 Found are e-mail and IP addresses, phone, card, bank account and social security numbers, secrets,
-and people named with a title or a common given name. An *entity* is such a value apart from its
-spelling, so a phone number is the same one with and without brackets. A person's given and family
-name are entities of their own, which keeps "Anna Weber", "Ms Weber" and "Anna" the same person.
+and the names of ``people``. An *entity* is such a value apart from its spelling, so a phone number
+is the same one with and without brackets or calling code, and a name in capitals or in another
+Russian case. A person's given and family names are entities of their own, which keeps "Anna Weber",
+"Ms Weber" and "Anna" the same person.
 
 Throughout the corpus, one entity has one surrogate, different entities of a kind have different
 ones, and no surrogate is itself an entity of the corpus.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermesh.errors import ConstraintError
 from ordermesh.frames import union_all
+from ordermesh.llm import name_patterns, people
 from ordermesh.llm import pii_patterns as patterns
 from ordermesh.llm.columns import text_or_empty, unpacked
-from ordermesh.llm.surrogates import characters, propose
+from ordermesh.llm.surrogates import characters, luhn_sum, propose
 from ordermesh.sources.scratch import Scratch
 
+# With half of a format's values free, one entity in a trillion is still waiting after so many.
+MAX_ATTEMPTS = 40
+
 # Kinds whose punctuation is mere layout, and kinds whose case is.
 _GROUPED = ("card", "iban", "national_id", "phone")
 _CASELESS = ("email", "ipv6")
@@ -33,56 +37,75 @@ def pseudonymize(
 
     Surrogates keep the layout of numbers, the validity of check digits, and the script, role and
     gender of names. A text without personal data, also a null or empty one, stays as it is. Every
-    row is returned once, and equal texts stay equal. Only rows with personal data are shuffled.
+    row is returned once, equal texts stay equal, and no rows give no rows. Only rows that may hold
+    personal data are shuffled.
 
     Args:
         key: a secret that decides the surrogates. It can be recovered from Spark's query plans, so
             protect event logs like the key itself.
-        count_as: the name of a column to add for the number of replacements, if any.
+        count_as: a column for the number of replacements, if any; it replaces one of that name.
+
+    Raises:
+        ConstraintError: if the corpus uses so many values of a format that too few are left.
     """
+    return union_all(pseudonymize_apart(docs, key, scratch, count_as))
+
+
+def pseudonymize_apart(
+    docs: DataFrame, key: bytes, scratch: Scratch, count_as: str | None = "n_replaced"
+) -> tuple[DataFrame, DataFrame]:
+    """``pseudonymize`` in two parts: the suspect rows, and the others, which need no scratch."""
     rows, text = docs.select(F.struct("*").alias("row")), F.col("row.text")
-    has_entity = text_or_empty(text).rlike(patterns.ANY_ENTITY)
-    affected = scratch.keep(rows.where(has_entity).withColumn("digest", F.unhex(F.sha2(text, 256))))
+    is_suspect = text_or_empty(text).rlike(patterns.ANY_ENTITY)
+    suspects = scratch.keep(rows.where(is_suspect).withColumn("digest", F.unhex(F.sha2(text, 256))))
     found = scratch.keep(
-        affected.select(
+        suspects.select(
             "digest",
             F.regexp_extract_all(text, F.lit(patterns.POSSIBLE_MENTION), 0).alias("mentions"),
-            F.regexp_extract_all(text, F.lit(patterns.PERSON), 0).alias("people"),
+            F.regexp_extract_all(text, F.lit(name_patterns.PHRASE), 0).alias("phrases"),
+            F.regexp_extract_all(text, F.lit(patterns.ANNOUNCED_CARD), 1).alias("cards"),
         ).distinct()
     )
-    mentions = scratch.advance(found, _mentions(found))
+    names = people.name_words(found, docs.select("text"), scratch)
+    mentions = scratch.advance(found, _mentions(found, names))
     usual_style = F.mode("style", deterministic=True).alias("style")
     entities = mentions.where("personal").groupBy(*_ENTITY).agg(usual_style)
     surrogates = assign_surrogates(entities, key, scratch)
 
-    replacement = F.when(F.col("personal"), _spelled_alike()).otherwise(F.col("mention"))
+    # A number is the same one wherever it stands, but a word may be a name in one text only.
+    is_replaced = F.isnotnull("surrogate") & (F.col("personal") | (F.col("kind") != "name"))
+    replacement = F.when(is_replaced, _spelled_alike()).otherwise(F.col("mention"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "replacement")))["replacement"]
     replacements = scratch.advance(
         mentions,
         mentions.join(surrogates, _ENTITY, "left")
         .withColumn("replacement", replacement)
         .groupBy("digest")
-        .agg(in_order.alias("replacements"), F.count_if("personal").alias("replaced")),
+        .agg(in_order.alias("replacements"), F.count_if(is_replaced).alias("replaced")),
     )
 
+    def counted(replaced: Column) -> dict[str, Column]:
+        return {count_as: F.coalesce(replaced, F.lit(0)).cast("long")} if count_as else {}
+
     rewritten = _interleaved(F.split(text, patterns.POSSIBLE_MENTION), F.col("replacements"))
-    fields = {"text": F.when(F.col("replaced") > 0, rewritten).otherwise(text)}
-    if count_as:
-        fields[count_as] = F.coalesce("replaced", F.lit(0))
-    changing, clean = affected.join(replacements, "digest", "left"), rows.where(~has_entity)
-    return unpacked(changing.unionByName(clean, allowMissingColumns=True), **fields)
+    rewritten = F.when(F.col("replaced") > 0, rewritten).otherwise(text)
+    changing = suspects.join(replacements, "digest", "left")
+    return (
+        unpacked(changing, text=rewritten, **counted(F.col("replaced"))),
+        unpacked(rows.where(~is_suspect), **counted(F.lit(0))),
+    )
 
 
 def assign_surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:
     """A collision-free ``surrogate`` for each distinct ``kind`` and ``value`` with its ``style``.
 
     Every entity proposes one. A proposal fails if it is a real value or already given out, and of
-    equal proposals the smallest value's wins. The losers try again from an ever wider choice.
+    equal proposals the smallest value's wins. The losers try again, within the same format.
     """
     pending = entities = scratch.keep(entities)
     taken = [entities.select("kind", F.col("value").alias("surrogate"))]
     granted = []
-    for attempt in count():
+    for attempt in range(MAX_ATTEMPTS):
         proposals = pending.select(
             *_ENTITY, F.explode(F.array(propose(key, attempt))).alias("surrogate")
         )
@@ -96,52 +119,37 @@ def assign_surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> Data
         if winners.count() == pending.count():
             return union_all(granted)
         pending = scratch.keep(pending.join(winners, _ENTITY, "left_anti"))
+    kinds = sorted(kind for (kind,) in pending.select("kind").distinct().collect())
+    raise ConstraintError(f"too few unused values of the same format are left for {kinds}")
 
 
-def _mentions(affected: DataFrame) -> DataFrame:
+def _mentions(found: DataFrame, names: DataFrame) -> DataFrame:
     """Every possible mention at its ``place`` in a text, its entity, and whether it is personal."""
-    mention, kind, body = F.col("mention"), F.col("kind"), F.col("body")
-    shapes = {"name": patterns.NAME, **patterns.SHAPES}
+    mention, kind, body, value = map(F.col, ("mention", "kind", "body", "value"))
+    shapes = {"name": f"(?!{patterns.SECRET}){name_patterns.WORD}", **patterns.SHAPES}
     kinds = [F.when(mention.rlike(f"^(?:{shape})$"), name) for name, shape in shapes.items()]
-    value = (
-        F.when(kind.isin(*_GROUPED), F.regexp_replace(body, r"\P{Alnum}", ""))
+    prefixes = [
+        F.when(kind == name, F.regexp_extract(mention, prefix, 0))
+        for name, prefix in patterns.PUBLIC_PREFIXES.items()
+    ]
+    entity = (
+        F.when(kind == "name", people.lemma(body))
+        .when(kind.isin(*_GROUPED), F.regexp_replace(body, r"\P{Alnum}", ""))
         .when(kind.isin(*_CASELESS), F.lower(body))
         .otherwise(body)
     )
+    announced = found.select("digest", F.explode(F.array_distinct("cards")), F.lit("announced"))
+    is_doubtful = (kind == "card") & mention.rlike(patterns.DOUBTFUL_CARD)
+    is_valid = value.rlike(patterns.CARD_ISSUER) & (luhn_sum(value) % 10 == 0)
+    is_evident = F.when(is_doubtful, is_valid).otherwise(kind != "name")
     return (
-        affected.select("digest", F.posexplode("mentions").alias("place", "mention"))
+        found.select("digest", F.posexplode("mentions").alias("place", "mention"))
         .withColumn("kind", F.coalesce(*kinds, F.lit("secret")))
-        .withColumn("body", F.regexp_replace(mention, patterns.PUBLIC_PREFIX, ""))
-        .withColumn("value", value)
-        .join(_names(affected), ["digest", "mention"], "left")
-        .withColumn("personal", (kind != "name") | F.isnotnull("style"))
-    )
-
-
-def _names(affected: DataFrame) -> DataFrame:
-    """Per text, each ``mention`` that is part of a person's name, and its role and gender."""
-    person, mention, parts = F.col("person"), F.col("mention"), F.col("parts")
-    by_title = [
-        F.when(person.rlike(rf"^(?:{'|'.join(titles.split())})\.? "), gender)
-        for gender, titles in patterns.TITLES.items()
-        if gender
-    ]
-    by_given_name = [
-        F.when(parts[0].isin(names), gender) for gender, names in patterns.GIVEN_NAMES.items()
-    ]
-    by_ending = F.when(parts[0].rlike("[aаяαη]$"), "female").otherwise("male")
-    is_family = (F.col("place") == F.size(parts) - 1) & (
-        (F.size(parts) > 1) | F.isnull(F.coalesce(*by_given_name))
-    )
-    role = F.when(is_family, "family").otherwise("given")
-    gender = F.coalesce(*by_title, *by_given_name, by_ending)
-    return (
-        affected.select("digest", F.explode(F.array_distinct("people")).alias("person"))
-        .withColumn("parts", F.split(F.regexp_replace(person, f"^{patterns.TITLE}", ""), " "))
-        .select("*", F.posexplode(parts).alias("place", "mention"))
-        .withColumn("style", F.concat_ws(" ", role, gender))
-        .groupBy("digest", mention)
-        .agg(F.min("style").alias("style"))
+        .withColumn("prefix", F.coalesce(*prefixes, F.lit("")))
+        .withColumn("body", F.substr(mention, F.length("prefix") + 1))
+        .withColumn("value", entity)
+        .join(names.union(announced), ["digest", "value"], "left")
+        .withColumn("personal", F.isnotnull("style") | is_evident)
     )
 
 
@@ -155,8 +163,9 @@ def _spelled_alike() -> Column:
         lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
     return F.concat(
-        F.regexp_extract("mention", patterns.PUBLIC_PREFIX, 0),
-        F.when(kind.isin(*_GROUPED), grouped)
+        "prefix",
+        F.when(kind == "name", people.inflected(surrogate, body, F.col("style")))
+        .when(kind.isin(*_GROUPED), grouped)
         .when(kind.isin(*_CASELESS), F.array_join(cased, ""))
         .otherwise(surrogate),
     )

@@ -1,106 +1,69 @@
-"""What personal data looks like, as Java regular expressions and lists of names."""
+"""What personal data looks like, as Java regular expressions."""
 
-from typing import NamedTuple
+from ordermesh.llm.name_patterns import CANDIDATE, END, START, WORD
 
+_OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"\p{XDigit}{1,4}"
 
-class Script(NamedTuple):
-    """Material for names in one script. Lists are words separated by spaces."""
-
-    consonants: str
-    vowels: str
-    names: dict[str, str]
-    endings: dict[str, str]
-
-
-# Per script: common names, and the usual endings of names, by role and gender.
-SCRIPTS = {
-    "Cyrillic": Script(
-        consonants="бвгдзклмнпрст",
-        vowels="аеиоу",
-        names={
-            "given female": "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-            "given male": "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Павел Пётр Сергей",
-            "family female": "Волкова Иванова Кузнецова Морозова Петрова Смирнова Соколова",
-            "family male": "Волков Иванов Кузнецов Морозов Петров Смирнов Соколов",
-        },
-        endings={
-            "given female": "на ра ся",
-            "given male": "н р слав",
-            "family female": "нова рина",
-            "family male": "нов рин",
-        },
-    ),
-    "Greek": Script(
-        consonants="βγδθκλμνπρστ",
-        vowels="αειο",
-        names={
-            "given female": "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Μαρία Σοφία",
-            "given male": "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
-            "family female": "Βλάχου Μακρή Νικολαΐδου Παπαδάκη Παπαδοπούλου",
-            "family male": "Βλάχος Μακρής Νικολαΐδης Παπαδάκης Παπαδόπουλος",
-        },
-        endings={
-            "given female": "νία ρίνη",
-            "given male": "νάς ρής",
-            "family female": "δάκη πούλου",
-            "family male": "δάκης πουλος",
-        },
-    ),
-    "Latin": Script(
-        consonants="bdfgklmnprstv",
-        vowels="aeiou",
-        names={
-            "given female": "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma "
-            "Hannah Isabel Jane Jennifer Julia Laura Linda Lucía Maria Marie María Mary Olivia "
-            "Patricia Sabine Sarah Sophie Susan Ursula",
-            "given male": "Antonio Carlos Charles Daniel David François George Hans Jacques James "
-            "Javier John José Joseph Juan Jürgen Klaus Louis Michael Miguel Pablo Paul Peter "
-            "Pierre Richard Robert Stefan Thomas William",
-            **dict.fromkeys(
-                ["family female", "family male"],
-                "Baker Becker Bernard Brown Clark Dubois Fischer García Hoffmann Johnson Laurent "
-                "López Miller Moreau Navarro Romero Schmidt Smith Taylor Torres Wagner Wilson",
-            ),
-        },
-        endings={
-            "given female": "na lia ra",
-            "given male": "n rd s",
-            **dict.fromkeys(["family female", "family male"], "son ner rez ton"),
-        },
-    ),
-}
-
-# Forms of address that precede a name, by the gender that they imply.
-TITLES = {
-    "female": "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra г-жа госпожа κυρία",
-    "male": "Mr Herr Herrn Monsieur Señor Sr г-н господин κύριος",
-    None: "Dr Prof",
-}
-
-GIVEN_NAMES = {
-    gender: " ".join(script.names[f"given {gender}"] for script in SCRIPTS.values()).split()
-    for gender in ("female", "male")
+# The countries whose bank account numbers have each length.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ BY CY DO GT HU LB PL",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
 }
+_IBAN_FORMS = [
+    *(
+        rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        for length, countries in _IBAN_LENGTHS.items()
+    ),
+    r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
+]
 
-_START = r"(?<![\p{L}\p{N}_])"
-_END = r"(?![\p{L}\p{N}_])"
-_OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_HEXTET = r"\p{XDigit}{1,4}"
+# International calling codes: those of one and of two digits, and else any three.
+_CALLING_CODE = r"(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_PHONE_FORMS = [
+    r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    rf"\+{_CALLING_CODE}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d(?:[ -]?\d){{6,11}}",
+    # National numbers begin with a trunk zero, have 10 to 12 digits, and keep to one separator.
+    *(
+        rf"(?=(?:\D{{0,2}}\d){{10}})(?:0[1-9]\d{{0,3}}|\(0[1-9]\d{{0,3}}\))"
+        rf"(?=(?:{gap}?\d){{6,9}}+(?!{gap}?\d))(?:{gap}\d{{2,8}}+){{1,4}}+(?! \d\d:)"
+        for gap in (" ", "-", r"\.")
+    ),
+]
 
 # Identifiers that their own shape gives away. Where two could match, the earlier one counts.
 SHAPES = {
     "email": r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
-    "iban": r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
+    "iban": rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(_IBAN_FORMS)})",
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "national_id": r"\d{3}-\d{2}-\d{4}",
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}"
     rf"|\p{{XDigit}}{{4}}:(?:{_HEXTET}:){{0,5}}(?::{_HEXTET}){{1,6}}",
-    "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-    r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ -]?\d){6,11}",
+    "phone": "|".join(_PHONE_FORMS),
 }
 
-_SECRET = "|".join(
+# Digits that have neither a card's grouping nor its usual length may be a time or an article number.
+DOUBTFUL_CARD = r"^(?!\d{16}$)\d+$"
+CARD_ISSUER = "^[2-6]"
+# A number shortly after a word that announces a card. The group is the number.
+ANNOUNCED_CARD = r"(?i:\b(?:amex|card|carte|cc|karte|mastercard|tarjeta|visa)\b)\D{0,24}+(\d{13,19})"
+
+SECRET = "|".join(
     [
         r"\p{XDigit}{32,}+",
         r"(?:AKIA|gh[pousr]_|sk-|xox[bp]-)[\w-]{16,}+",
@@ -111,20 +74,14 @@ _SECRET = "|".join(
 # Every identifier has a digit, @, _ or - early on, or starts as an access key. Asking for that
 # first lets an ordinary word be passed over in one step.
 _MAY_BE_IDENTIFIER = r"(?=[^\s\d@_-]{0,64}+[\d@_-]|AKIA)"
-_IDENTIFIER = f"{_MAY_BE_IDENTIFIER}(?:{'|'.join(SHAPES.values())}|{_SECRET})"
+_IDENTIFIER = f"{_MAY_BE_IDENTIFIER}(?:{'|'.join(SHAPES.values())}|{SECRET})"
 
-NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,2}"
-TITLE = rf"(?:(?:{'|'.join(' '.join(TITLES.values()).split())})\.? ){{1,3}}"
-_GIVEN_NAME = "|".join(GIVEN_NAMES["female"] + GIVEN_NAMES["male"])
-_PERSON = (
-    rf"(?=[^\s]{{2,12}}+ \p{{Lu}})(?:{TITLE}|(?:{_GIVEN_NAME}) ){NAME}(?: (?!{TITLE}){NAME}){{0,2}}"
-)
-
-# A person is a name after a title, or a known given name and what follows it.
-PERSON = f"{_START}{_PERSON}{_END}"
-ANY_ENTITY = f"{_START}(?:{_IDENTIFIER}|{_PERSON}){_END}"
+ANY_ENTITY = f"{START}(?:{_IDENTIFIER}{END}|{CANDIDATE})"
 # Any capitalised word may be a further mention of a person.
-POSSIBLE_MENTION = f"{_START}(?:{_IDENTIFIER}|{NAME}){_END}"
+POSSIBLE_MENTION = f"{START}(?:{_IDENTIFIER}|{WORD}){END}"
 
-# The beginnings that say what an identifier is rather than whose: a dialling code, a key's type.
-PUBLIC_PREFIX = r"^(?:\+\d{1,3}(?=\D)|\+\d|(?:AKIA|gh[pousr]_|sk-|xox[bp]-)(?![^@]*@))?"
+# Per kind, the beginning that says what an identifier is rather than whose.
+PUBLIC_PREFIXES = {
+    "phone": rf"^(?:\+{_CALLING_CODE}(?: ?\(0\))?|\(?0)",
+    "secret": "^(?:AKIA|gh[pousr]_|sk-|xox[bp]-)",
+}

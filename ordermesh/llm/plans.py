@@ -117,7 +117,8 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with surrogates for its personal data, and how many there are."""
     with corpus_session(spark), Scratch(spark) as scratch:
         docs = read_table(spark, folder, "documents").select("doc_id", "text")
-        return save_result(pii.pseudonymize(docs, surrogate_key(spark), scratch))
+        suspects, others = pii.pseudonymize_apart(docs, surrogate_key(spark), scratch)
+        return save_result(suspects).unionByName(others)
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

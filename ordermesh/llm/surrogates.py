@@ -1,18 +1,23 @@
 """Made-up values that look like the personal data they stand in for, as column expressions."""
 
 import hashlib
+import re
+from itertools import filterfalse
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ordermesh.llm.columns import let
-from ordermesh.llm.pii_patterns import SCRIPTS, Script
+from ordermesh.llm.name_patterns import SCRIPTS, Script
+from ordermesh.llm.people import lemma
 
-# From these attempts on, the choice widens: names are invented rather than taken from a list, the
-# parts of an IP address may change their length, and finally identifiers grow by a digit each time.
+# From these attempts on, the choice widens: names are invented rather than taken from a list, and
+# the parts of an IP address may change their length.
 _INVENT_NAMES_FROM = 2
 _FREE_OCTETS_FROM = 4
-_LENGTHEN_FROM = 12
+
+# Russian names that do not take the regular case endings make no surrogates.
+_IRREGULAR_NAME = re.compile("(?:[йя]|га|ел|тр)$")
 
 _DIGITS = "0123456789"
 _HEX_ALPHABETS = {r"\d": _DIGITS, "[a-f]": "abcdef", "[A-F]": "ABCDEF"}
@@ -34,17 +39,16 @@ def propose(key: bytes, attempt: int) -> Column:
     kind, value = F.col("kind"), F.col("value")
 
     def surrogate(seed: Column) -> Column:
-        identifier = (
-            F.when(kind == "email", _email(value, seed))
+        return (
+            F.when(kind == "name", lemma(_name(value, F.col("style"), seed, attempt)))
+            .when(kind == "email", _email(value, seed))
+            .when(kind == "phone", _phone(value, seed))
             .when(kind == "card", _card(value, seed))
             .when(kind == "iban", _iban(value, seed))
             .when(kind == "ipv4", _ipv4(value, seed, attempt >= _FREE_OCTETS_FROM))
             .when(value.rlike(r"^[\p{XDigit}:]+$"), _scrambled(value, seed, _HEX_ALPHABETS))
             .otherwise(_scrambled(value, seed))
         )
-        extension = _scrambled(F.lit("0" * max(0, attempt + 1 - _LENGTHEN_FROM)), F.md5(seed))
-        name = _name(value, F.col("style"), seed, attempt)
-        return F.when(kind == "name", name).otherwise(F.concat(identifier, extension))
 
     return let(hmac(key, F.concat_ws(":", F.lit(attempt), kind, value)), surrogate)
 
@@ -61,6 +65,17 @@ def characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
 
+def luhn_sum(number: Column) -> Column:
+    """The checksum of a string of digits, which 10 divides if they are a valid card number."""
+    terms = F.transform(
+        characters(F.reverse(number)).cast("array<int>"),
+        lambda digit, place: F.when(place % 2 == 0, digit)
+        .when(digit < 5, 2 * digit)
+        .otherwise(2 * digit - 9),
+    )
+    return F.aggregate(terms, F.lit(0), lambda total, term: total + term)
+
+
 def _draw(seed: Column, turn: Column | int, choices: Column | int) -> Column:
     return F.pmod(F.xxhash64(seed, F.lit(turn)), F.lit(choices)).cast("int")
 
@@ -88,27 +103,23 @@ def _email(value: Column, seed: Column) -> Column:
     return F.concat(_scrambled(before_ending, seed), F.substring_index(value, ".", -1))
 
 
+def _phone(value: Column, seed: Column) -> Column:
+    """As many digits, of which the first cannot be taken for a trunk prefix."""
+    rest = F.substring(value, 2, F.length(value))
+    return F.concat(_letter(_DIGITS[2:], seed, -1), _scrambled(rest, seed))
+
+
 def _card(value: Column, seed: Column) -> Column:
     """The same first digit and Luhn checksum, so a valid number gets a valid one."""
     middle = F.substring(value, 2, F.length(value) - 2)
 
     def completed(body: Column) -> Column:
-        check = F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))
+        check = F.pmod(luhn_sum(value) - luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))
         return F.concat(body, check.cast("string"))
 
     return let(F.concat(F.substring(value, 1, 1), _scrambled(middle, seed)), completed)
 
 
-def _luhn_sum(number: Column) -> Column:
-    terms = F.transform(
-        characters(F.reverse(number)).cast("array<int>"),
-        lambda digit, place: F.when(place % 2 == 0, digit)
-        .when(digit < 5, 2 * digit)
-        .otherwise(2 * digit - 9),
-    )
-    return F.aggregate(terms, F.lit(0), lambda total, term: total + term)
-
-
 def _iban(value: Column, seed: Column) -> Column:
     """Another account in the same country, with the check digits that it needs."""
     country = F.substring(value, 1, 2)
@@ -143,7 +154,11 @@ def _name(value: Column, style: Column, seed: Column, attempt: int) -> Column:
     """A name of the same role and gender in the same script, or in Latin for an unlisted script."""
 
     def one_of(lists: dict[str, str]) -> Column:
-        listed = F.coalesce(*(F.when(style == name, words) for name, words in lists.items()))
+        regular = {
+            name: " ".join(filterfalse(_IRREGULAR_NAME.search, words.split()))
+            for name, words in lists.items()
+        }
+        listed = F.coalesce(*(F.when(style == name, words) for name, words in regular.items()))
         return let(F.split(listed, " "), lambda words: F.get(words, _draw(seed, -1, F.size(words))))
 
     def in_script(script: Script) -> Column:

@@ -121,15 +121,11 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 20
 
 
 def fit(
-    examples: DataFrame,
-    scratch: Scratch,
-    max_features: int = 4_000,
-    shrinkage: float = 1.0,
-    steps: int = 300,
+    examples: DataFrame, scratch: Scratch, shrinkage: float = 1.0, steps: int = 300
 ) -> ToxicityModel:
     """Train on a bounded sample of ``text`` and boolean ``toxic``, such as ``labelled_examples``.
 
-    Spark counts all features and picks those most associated with toxic texts; only their
+    Spark counts all features and keeps every one that is associated with toxic texts; only their
     occurrences are collected. Copies count once, and texts without words not at all. Without toxic
     or without harmless examples, the model has no features.
 
@@ -138,7 +134,7 @@ def fit(
             of the association, so that it holds back chance findings but not proven insults.
     """
     examples = scratch.keep(examples.select("text", "toxic").dropna().distinct())
-    associations = _telling_features(examples, max_features)
+    associations = _telling_features(examples)
     features = associations.index
     bags = examples.mapInArrow(
         partial(_bags, features),
@@ -155,7 +151,8 @@ def score(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.3
 
     Each of those has its ``start`` in UTF-8 bytes, its ``text``, and its own ``score`` of at least
     ``sentence_threshold``. Only the text is read, and all of it. A null text, or one without words,
-    scores 0. Nothing is shuffled.
+    scores 0. Input columns of those two names are replaced, and no rows give no rows. Nothing is
+    shuffled, and a task's memory follows its longest text.
     """
 
     @F.arrow_udf(from_arrow_type(_VERDICT))
@@ -165,7 +162,7 @@ def score(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.3
     return with_fields(docs, verdict("text"))
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> pd.Series:
+def _telling_features(examples: DataFrame) -> pd.Series:
     """The G statistic of the features that toxic texts have at least twice as often, descending."""
     toxic, texts = examples.agg(F.count_if("toxic"), F.count("*")).first()
     if toxic in (0, texts):
@@ -186,7 +183,6 @@ def _telling_features(examples: DataFrame, max_features: int) -> pd.Series:
         .select("feature", association.alias("association"))
         .where(F.col("association") >= _MIN_ASSOCIATION)
         .orderBy(F.desc("association"), "feature")
-        .limit(max_features)
     )
     return telling.toArrow().to_pandas().set_index("feature")["association"]
 

@@ -50,6 +50,18 @@ def test_insults_that_always_come_with_others_are_each_learned(docs_of, train):
     assert toxicity.score(docs_of(enumerate(insults)), model).where("score < 0.3").collect() == []
 
 
+def test_no_insult_is_lost_among_very_many(docs_of, train):
+    draw = random.Random(3)
+    insults = ["".join(draw.choices("cjqvwxyz", k=9)) for _ in range(1_200)]
+
+    def text(n):
+        return ". ".join(insults[n // 3 % 40 :: 40] if n % 3 == 0 else []) + f". {prose(n, 10)}"
+
+    model = train([(n, text(n)) for n in range(1_200)], [(n, int(n % 3 == 0)) for n in range(1_200)])
+    assert len(model.features) > 4_000
+    assert toxicity.score(docs_of(enumerate(insults)), model).where("score = 0").collect() == []
+
+
 def test_a_score_is_the_noisy_or_of_its_sentences(docs_of, model):
     docs = docs_of([(1, "ba"), (2, "quaxx ba. ko mi? re 3.5 zorgle\n...\nsa")], partitions=1)
     row = toxicity.score(docs, model, sentence_threshold=0).where("doc_id = 2").first()

@@ -3,8 +3,10 @@
 See Blumer et al., "Complete inverted files for efficient text retrieval and analysis", 1987.
 """
 
-from collections import defaultdict
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 
@@ -20,89 +22,127 @@ class SuffixAutomaton:
     """Finds the windows of all items in one pass over a stream of tokens.
 
     It has at most two states per item token. A state stands for a passage and those of its endings
-    that occur in the same places; its link leads to the state of the next shorter ending.
+    that occur in the same places; its link leads to the state of the next shorter ending. Once
+    built, it is a few flat arrays, about 60 bytes per token, which are quick to store and to load.
     """
 
     def __init__(self, items: Sequence[Item]) -> None:
-        self._moves: list[dict[int, int]] = [{}]
-        self._links = [-1]
-        self._lengths = [0]
-        for item in items:
-            state = 0
-            for token in item.tokens:
-                state = self._extend(state, token)
+        built = _Construction(items)
+        self._names = [item.name for item in items]
+        self._links, self._lengths = array("i", built.links), array("i", built.lengths)
+
+        # The moves of each state lie side by side, in the order of their tokens.
+        self._move_bounds = _bounds(map(len, built.moves))
+        self._tokens, self._targets = array("q"), array("i")
+        for moves in built.moves:
+            tokens = sorted(moves)
+            self._tokens.extend(tokens)
+            self._targets.extend(map(moves.get, tokens))
+
+        # So do the windows that a state stands for, and the items that have each window.
+        self._window_lengths, self._owners, self._owner_bounds = array("i"), array("i"), _bounds([])
+        window_counts = [0] * len(built.lengths)
+        for (state, length), marks in groupby(sorted(built.marks(items)), lambda mark: mark[:2]):
+            window_counts[state] += 1
+            self._window_lengths.append(length)
+            self._owners.extend(item for _, _, item in marks)
+            self._owner_bounds.append(len(self._owners))
+        self._window_bounds = _bounds(window_counts)
 
-        # Per state that stands for windows: their lengths, and the items that each belongs to.
-        self._windows: dict[int, dict[int, set[str | None]]] = defaultdict(dict)
-        for item in items:
-            self._mark_windows(item)
         # Per state, the first one with windows along its links, itself included; else 0.
-        self._nearest = [0] * len(self._lengths)
-        for state in sorted(range(1, len(self._lengths)), key=self._lengths.__getitem__):
-            inherited = self._nearest[self._links[state]]
-            self._nearest[state] = state if state in self._windows else inherited
+        self._nearest = array("i", [0]) * len(built.lengths)
+        for state in sorted(range(1, len(built.lengths)), key=built.lengths.__getitem__):
+            inherited = self._nearest[built.links[state]]
+            self._nearest[state] = state if window_counts[state] else inherited
 
     def matches(self, tokens: Iterable[int]) -> Iterator[tuple[int, tuple[int, int], int]]:
         """Every occurrence of a window.
 
         Yields:
-            How many tokens have been read, the window as its state and its length, and the length
+            How many tokens have been read, the window as its number and its length, and the length
             of the longest passage of any item that ends here.
         """
-        moves, links, lengths, nearest = self._moves, self._links, self._lengths, self._nearest
+        links, nearest, windows = self._links, self._nearest, self._window_bounds
         state = matched = 0
         for end, token in enumerate(tokens, 1):
-            while state and token not in moves[state]:
+            while not (target := self._move(state, token)) and state:
                 state = links[state]
-                matched = lengths[state]
-            state = moves[state].get(token, 0)
-            matched = matched + 1 if state else 0
+                matched = self._lengths[state]
+            state, matched = target, matched + 1 if target else 0
             marked = nearest[state]
             while marked:
-                for length in self._windows[marked]:
-                    if length <= matched:
-                        yield end, (marked, length), matched
+                for window in range(windows[marked], windows[marked + 1]):
+                    if self._window_lengths[window] <= matched:
+                        yield end, (window, self._window_lengths[window]), matched
                 marked = nearest[links[marked]]
 
     def items_with(self, windows: Iterable[tuple[int, int]]) -> set[str]:
         """The names of the items that have any of these windows."""
-        return {name for state, length in windows for name in self._windows[state][length]} - {None}
+        owners = (self._owners[slice(*self._owner_bounds[n : n + 2])] for n, _ in windows)
+        return {self._names[item] for items in owners for item in items} - {None}
+
+    def _move(self, state: int, token: int) -> int:
+        """Where ``token`` leads from ``state``, or 0 if nowhere."""
+        stop = self._move_bounds[state + 1]
+        place = bisect_left(self._tokens, token, self._move_bounds[state], stop)
+        return self._targets[place] if place < stop and self._tokens[place] == token else 0
+
+
+class _Construction:
+    """The states of an automaton while tokens are still being added to it."""
+
+    def __init__(self, items: Sequence[Item]) -> None:
+        self.moves: list[dict[int, int]] = [{}]
+        self.links = [-1]
+        self.lengths = [0]
+        for item in items:
+            state = 0
+            for token in item.tokens:
+                state = self._extend(state, token)
+
+    def marks(self, items: Sequence[Item]) -> set[tuple[int, int, int]]:
+        """For every window: its state, its length and the number of its item."""
+        marks = set()
+        for number, item in enumerate(items):
+            state = 0
+            for end, token in enumerate(item.tokens, 1):
+                state = self.moves[state][token]
+                while self.lengths[self.links[state]] >= item.window:
+                    state = self.links[state]
+                if end >= item.window:
+                    marks.add((state, item.window, number))
+        return marks
 
     def _extend(self, last: int, token: int) -> int:
         """The state of the passage of ``last`` followed by ``token``, added if it is new."""
-        if token in self._moves[last]:
+        if token in self.moves[last]:
             return self._successor(last, token)
-        added = self._add_state({}, 0, self._lengths[last] + 1)
-        while last >= 0 and token not in self._moves[last]:
-            self._moves[last][token] = added
-            last = self._links[last]
+        added = self._add_state({}, 0, self.lengths[last] + 1)
+        while last >= 0 and token not in self.moves[last]:
+            self.moves[last][token] = added
+            last = self.links[last]
         if last >= 0:
-            self._links[added] = self._successor(last, token)
+            self.links[added] = self._successor(last, token)
         return added
 
     def _successor(self, state: int, token: int) -> int:
         """Follow a move, splitting its target if that also stands for longer passages."""
-        target, length = self._moves[state][token], self._lengths[state] + 1
-        if self._lengths[target] == length:
+        target, length = self.moves[state][token], self.lengths[state] + 1
+        if self.lengths[target] == length:
             return target
-        split = self._add_state(dict(self._moves[target]), self._links[target], length)
-        self._links[target] = split
-        while state >= 0 and self._moves[state].get(token) == target:
-            self._moves[state][token] = split
-            state = self._links[state]
+        split = self._add_state(dict(self.moves[target]), self.links[target], length)
+        self.links[target] = split
+        while state >= 0 and self.moves[state].get(token) == target:
+            self.moves[state][token] = split
+            state = self.links[state]
         return split
 
     def _add_state(self, moves: dict[int, int], link: int, length: int) -> int:
-        self._moves.append(moves)
-        self._links.append(link)
-        self._lengths.append(length)
-        return len(self._lengths) - 1
-
-    def _mark_windows(self, item: Item) -> None:
-        state = 0
-        for end, token in enumerate(item.tokens, 1):
-            state = self._moves[state][token]
-            while self._lengths[self._links[state]] >= item.window:
-                state = self._links[state]
-            if end >= item.window:
-                self._windows[state].setdefault(item.window, set()).add(item.name)
+        self.moves.append(moves)
+        self.links.append(link)
+        self.lengths.append(length)
+        return len(self.lengths) - 1
+
+
+def _bounds(sizes: Iterable[int]) -> array:
+    return array("i", accumulate(sizes, initial=0))

@@ -1,30 +1,36 @@
 """Finding and removing passages of benchmark items in training documents.
 
 The items' words go into a generalised suffix automaton, and every document is streamed through it.
-The documents are never shuffled. A benchmark too large for one automaton is taken in blocks, with
-one pass over the documents for each.
+The documents are read once and never shuffled, however large the benchmark is. Its items are dealt
+into blocks, tasks build each block's automaton and store it in the shared folder, and each batch of
+documents then goes through all of them.
 """
 
 import math
+import pickle
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from ordermesh.llm import arrays
 from ordermesh.llm.automaton import Item, SuffixAutomaton
 from ordermesh.llm.columns import unpacked, with_fields
+from ordermesh.llm.task_files import Draft, open_input
 from ordermesh.llm.words import ALPHANUMERIC, Words
 from ordermesh.sources.scratch import Scratch
 
 BLOCK_WORDS = 150_000
+# A task keeps so many blocks, of about 10 MB each, and reads any others again for every batch.
+RESIDENT_BLOCKS = 24
 
-_PIECE_WORDS = 1_000
+_SLICE_BYTES = 4 << 20
+_SLOTS_PER_WORD = 8
 _FINDINGS = pa.struct(
     {
         "n_words": pa.int64(),
@@ -51,26 +57,29 @@ def find_contamination(
     Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. A word is
     hit if it lies in a match of ``window`` words, or of ``item_percent`` per cent of an item. Null
     and empty texts have no words and match nothing. Repeated items count once, and an item without
-    an id causes hits but is not listed.
+    an id causes hits but is not listed. No rows give no rows, and no items no hits. A task's memory
+    follows the longest text and the longest item, neither of which is cut.
 
     Returns:
-        The added columns ``n_words`` and ``n_hit``; ``spans``, the runs of hit words as ``start``
-        and ``end`` word numbers from 0; ``longest_match`` in words; the sorted ``item_ids`` as
-        strings; ``clean_text``, the text without the spans; and ``contaminated``, true if there are
-        hits and they make up ``document_percent`` per cent of the words.
+        In place of any columns of these names: ``n_words`` and ``n_hit``; ``spans``, the runs of
+        hit words as ``start`` and ``end`` word numbers from 0; ``longest_match`` in words; the
+        sorted ``item_ids`` as strings; ``clean_text``, the text without the spans; and
+        ``contaminated``, true if there are hits and they are ``document_percent`` of the words.
     """
     if window < 1 or not 0 < item_percent <= 100:
         raise ValueError("window must be positive, and item_percent from 1 to 100")
-    findings_type = from_arrow_type(_FINDINGS)
-    earlier, stored = F.lit(None).cast(findings_type), None
-    for number, items in enumerate(_blocks(benchmark, window, item_percent, block_words, scratch)):
-        if number:
-            docs = stored = scratch.advance(stored, docs) if stored else scratch.keep(docs)
-            earlier = F.struct(*findings_type.names)
-        docs = with_fields(docs, _findings(docs, _Matcher(items), earlier))
+    urls = _store_matchers(benchmark, window, item_percent, block_words, scratch)
+    resident, others = urls[:RESIDENT_BLOCKS], urls[RESIDENT_BLOCKS:]
+
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
+    def findings(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        held = list(map(_Matcher.load, resident))
+        for texts in batches:
+            for part in arrays.text_slices(texts, _SLICE_BYTES):
+                yield _findings(texts[part], chain(held, map(_Matcher.load, others)))
 
     hit, words = F.col("n_hit"), F.col("n_words")
-    return docs.withColumns(
+    return with_fields(docs, findings("text")).withColumns(
         {
             "clean_text": F.coalesce("clean_text", "text"),
             "contaminated": (hit > 0) & (100 * hit >= document_percent * words),
@@ -91,92 +100,109 @@ def decontaminate(
     return unpacked(kept, text=F.col("clean_text"))
 
 
-def _blocks(
+def _store_matchers(
     benchmark: DataFrame, window: int, item_percent: int, block_words: int, scratch: Scratch
-) -> Iterator[list[Item]]:
-    """The items, about ``block_words`` words at a time; a long item comes in overlapping pieces."""
+) -> list[str]:
+    """Build a matcher for each block of about ``block_words`` words, and say where they are."""
+    folder = scratch.new_url()
 
     @F.arrow_udf("array<long>")
     def tokens(texts: pa.Array) -> pa.Array:
         words = Words(texts, ALPHANUMERIC)
         return arrays.list_array(words.fingerprints().view(np.int64), words.bounds)
 
-    pieces = scratch.keep(
-        benchmark.select(F.col("item_id").cast("string"), "text")
+    def store(block: pa.Table) -> pa.Table:
+        name = f"{block['block'][0]}.matcher"
+        rows = block.select(Item._fields).to_pylist()
+        with Draft(folder) as draft:
+            draft.write(pickle.dumps(_Matcher([Item(**row) for row in rows])))
+            draft.publish(name)
+        return pa.table({"url": [f"{folder}/{name}"]})
+
+    items = scratch.keep(
+        benchmark.select(F.col("item_id").cast("string").alias("name"), "text")
         .distinct()
-        .transform(with_fields, F.struct(tokens("text").alias("words")))
-        .where("size(words) > 0")
-        .withColumn("window", F.least(F.lit(window), F.ceil(F.size("words") * item_percent / 100)))
-        .withColumn("start", F.expr(f"explode(sequence(0, size(words) - window, {_PIECE_WORDS}))"))
-        .selectExpr(
-            "item_id", f"slice(words, start + 1, {_PIECE_WORDS} + window - 1) AS words", "window"
-        )
+        .transform(with_fields, F.struct(tokens("text").alias("tokens")))
+        .where("size(tokens) > 0")
+        .withColumn("window", F.least(F.lit(window), F.ceil(F.size("tokens") * item_percent / 100)))
+        .drop("text")
     )
-    blocks = math.ceil((pieces.agg(F.sum(F.size("words"))).first()[0] or 1) / block_words)
-    block = F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks))
-    for number in range(blocks):
-        yield [Item(*row) for row in pieces.where(block == number).distinct().collect()]
+    blocks = math.ceil((items.agg(F.sum(F.size("tokens"))).first()[0] or 1) / block_words)
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("name", "tokens"), F.lit(blocks)))
+    stored = dealt.repartition(blocks, "block").groupBy("block").applyInArrow(store, "url string")
+    return sorted(row.url for row in stored.collect())
 
 
 class _Matcher:
     """Streams texts through the automaton of one block of items."""
 
     def __init__(self, items: list[Item]) -> None:
-        self._automaton = SuffixAutomaton(items)
-        self._known = pd.Index(list({token for item in items for token in item.tokens}), np.int64)
-        self._shortest = min((item.window for item in items), default=1)
-
-    def findings(self, texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        """The findings for each text, on top of those from earlier blocks."""
-        words = Words(texts, ALPHANUMERIC)
-        nothing = {"n_hit": 0, "longest_match": 0, "spans": [], "item_ids": []}
-        rows = [
-            row or {"n_words": size, **nothing}
-            for row, size in zip(earlier.to_pylist(), np.diff(words.bounds).tolist())
-        ]
-        for text, matches in self._matches(words).items():
-            row = rows[text]
-            ends, windows, lengths = zip(*matches)
-            spans = _merged(
-                [(span["start"], span["end"]) for span in row["spans"]]
-                + [(end - length, end) for end, (_, length) in zip(ends, windows)]
-            )
-            row["spans"] = [{"start": start, "end": end} for start, end in spans]
-            row["n_hit"] = sum(end - start for start, end in spans)
-            row["longest_match"] = max(row["longest_match"], *lengths)
-            items = self._automaton.items_with(set(windows))
-            row["item_ids"] = sorted(items.union(row["item_ids"]))
-            row["clean_text"] = _without(texts[text].as_py(), words, text, spans)
-        return pa.array(rows, _FINDINGS)
-
-    def _matches(self, words: Words) -> dict[int, list[tuple]]:
+        self.automaton = SuffixAutomaton(items)
+        self._shortest = min(item.window for item in items)
+        tokens = np.fromiter(chain.from_iterable(item.tokens for item in items), np.int64)
+        # Per hash value: whether some word of the items has it, and whether two neighbours do.
+        self._words, self._pairs = np.zeros((2, _SLOTS_PER_WORD * len(tokens)), bool)
+        words, pairs = self._slots(tokens)
+        self._words[words], self._pairs[pairs] = True, True
+
+    @staticmethod
+    def load(url: str) -> "_Matcher":
+        with open_input(url) as stream:
+            return pickle.loads(stream.read())
+
+    def matches(self, tokens: np.ndarray, bounds: np.ndarray) -> dict[int, list[tuple]]:
         """The matches of each text that has some, ending at word numbers within the text.
 
-        A word that no item has resets the automaton, so only long runs of known words are fed in.
+        No match spans two words that are neighbours in no item, so the texts are cut between such
+        words, and only the runs that are long enough are fed to the automaton.
         """
-        tokens = words.fingerprints().view(np.int64)
-        is_known, text_of = self._known.get_indexer(tokens) >= 0, arrays.owners(words.bounds)
-        runs = arrays.run_bounds(is_known, text_of)
-        promising = is_known[runs[:-1]] & (np.diff(runs) >= self._shortest)
+        words, pairs = self._slots(tokens)
+        is_cut = np.append(~self._pairs[pairs], True)
+        is_cut[bounds] = True
+        runs = np.flatnonzero(is_cut)
+        promising = np.flatnonzero(np.diff(runs) >= self._shortest)
+        promising = promising[self._words[words[runs[promising]]]]
+        starts, stops = runs[promising], runs[promising + 1]
+        texts = np.searchsorted(bounds, starts, "right") - 1
         found = defaultdict(list)
-        for start, stop in zip(runs[:-1][promising].tolist(), runs[1:][promising].tolist()):
-            for end, window, length in self._automaton.matches(tokens[start:stop].tolist()):
-                text = int(text_of[start])
-                found[text].append((start + end - int(words.bounds[text]), window, length))
+        for text, start, stop in zip(texts.tolist(), starts.tolist(), stops.tolist()):
+            for end, window, length in self.automaton.matches(tokens[start:stop].tolist()):
+                found[text].append((start + end - int(bounds[text]), window, length))
         return found
 
+    def _slots(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hash values of each word, and of it together with the one before."""
+        words = tokens.view(np.uint64)
+        pairs = np.roll(words, 1) * arrays.GOLDEN + words
+        return tuple(((keys >> 32) * len(self._words) >> 32).view(np.int64) for keys in (words, pairs))
 
-def _findings(docs: DataFrame, matcher: _Matcher, earlier: Column) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(matcher)
-
-    @F.arrow_udf(from_arrow_type(_FINDINGS))
-    def findings(texts: pa.Array, so_far: pa.Array) -> pa.Array:
-        return arrays.map_slices(shared.value.findings, texts, so_far)
 
-    return findings("text", earlier)
+def _findings(texts: pa.Array, matchers: Iterable[_Matcher]) -> pa.Array:
+    words = Words(texts, ALPHANUMERIC)
+    tokens = words.fingerprints().view(np.int64)
+    spans, items, longest = defaultdict(list), defaultdict(set), defaultdict(int)
+    for matcher in matchers:
+        for text, matches in matcher.matches(tokens, words.bounds).items():
+            ends, windows, lengths = zip(*matches)
+            hits = [[end - length, end] for end, (_, length) in zip(ends, windows)]
+            spans[text] = _merged(spans[text] + hits)
+            items[text] |= matcher.automaton.items_with(set(windows))
+            longest[text] = max(longest[text], *lengths)
+
+    nothing = {"n_hit": 0, "longest_match": 0, "spans": [], "item_ids": []}
+    rows = [{"n_words": size, **nothing} for size in np.diff(words.bounds).tolist()]
+    for text, runs in spans.items():
+        rows[text] |= {
+            "n_hit": sum(end - start for start, end in runs),
+            "longest_match": longest[text],
+            "spans": [{"start": start, "end": end} for start, end in runs],
+            "item_ids": sorted(items[text]),
+            "clean_text": _without(texts[text].as_py(), words, text, runs),
+        }
+    return pa.array(rows, _FINDINGS)
 
 
-def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
+def _merged(spans: list[list[int]]) -> list[list[int]]:
     merged: list[list[int]] = []
     for start, end in sorted(spans):
         if merged and start <= merged[-1][1]:

@@ -2,9 +2,11 @@ import random
 
 import pytest
 
+from ordermesh.llm import decontamination
 from ordermesh.llm.automaton import Item, SuffixAutomaton
 from ordermesh.llm.decontamination import decontaminate, find_contamination
 from tests.llm.texts import CLASHING, assert_extras_kept, assert_rows, odd_rows, prose, words_of
+from tests.support.inspection import files_of, scanned_rows
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -80,6 +82,22 @@ def test_findings_equal_a_lookup_of_every_window(
     assert_extras_kept(found)
 
 
+def test_many_blocks_take_one_scan_and_long_items_match_whole(
+    docs_of, benchmark_of, scratch, monkeypatch
+):
+    monkeypatch.setattr(decontamination, "RESIDENT_BLOCKS", 2)
+    items = [(n, prose(n, 100)) for n in range(60)] + [(60, prose(60, 3_000))]
+    rows = [(n, f"{prose(n + 100, 5)} {text}") for n, text in items[::3]]
+    docs = scratch.keep(docs_of(rows))
+    found = find_contamination(docs, benchmark_of(items), scratch, block_words=1_000)
+    assert files_of(found) == files_of(docs) and scanned_rows(found) == len(rows)
+    assert_rows(
+        found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"),
+        findings_by_lookup(rows, items, 13),
+    )
+    assert max(row.longest_match for row in found.collect()) == 3_000
+
+
 def test_contaminated_documents_go_and_others_lose_their_spans(docs_of, benchmark_of, scratch):
     filler = " ".join(["Über"] * 57)
     rows = [

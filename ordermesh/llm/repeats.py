@@ -7,14 +7,18 @@ rewritten that often at most (Bentley and Saxe, "Decomposable searching problems
 
 All arrays are split into the same shards. Only the new batch is shuffled: a task holds one shard
 of it, and streams that shard's file of each level from shared storage.
+
+An entry's anchor picks its shard, unless the anchor is *hot*: found in so many different contexts,
+as at the ends of a common line, that it would swamp one. Each window of a hot anchor picks a shard
+for itself. The index notes such anchors, and deals their stored entries again when they turn hot.
 """
 
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched, pairwise
+from itertools import batched, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +40,12 @@ SHARD_BYTES = 6 << 20
 
 _PIECES_PER_PARCEL = 20
 _CHUNK_ENTRIES = 1 << 17
+# Anchors are counted in every so many records, which can miss only those that are hardly hot.
+_RECORDS_PER_SAMPLE = 32
+_LEAST_HOT_SAMPLES = 4
+# So many records of hot anchors are taken apart into windows at a time.
+_HOT_RECORDS = 1 << 13
+_PARCEL = "shard int, records binary, spans binary"
 _CODEC = "zstd"
 
 
@@ -47,6 +57,7 @@ class SuffixIndex:
 
     Attributes:
         levels: the folder and number of batches of each level, oldest and largest first.
+        hot: the hashes of the hot anchors. A batch adds at most two per shard.
     """
 
     def __init__(self, spark: SparkSession, root: str, shards: int, window: int = 50) -> None:
@@ -57,11 +68,12 @@ class SuffixIndex:
             state = json.loads(self._folder.read_text(states[-1]))
         self._shards, self._arrays = state["shards"], SuffixArrays(state["window"])
         self.levels: dict[str, int] = state["levels"]
+        self.hot: set[int] = set(state.get("hot", []))
         self._made_here: dict[str, PrivateFolder] = {}
 
     def search(self, batch: DataFrame, scratch: Scratch) -> DataFrame:
         """The spans of a batch that the index, or a smaller ``doc_id`` in the batch, also has."""
-        return scratch.keep(self._spans(batch, [], None))
+        return scratch.keep(self._spans(batch, self._hot_with(batch), [], None))
 
     def add(self, batch: DataFrame, scratch: Scratch) -> DataFrame:
         """Like ``search``, and take the batch in. If that fails, the index stays as it was."""
@@ -70,27 +82,48 @@ class SuffixIndex:
             absorbed.append(levels.popitem()[0])
             size *= 2
         level = PrivateFolder(self._spark, self._folder.root, "level")
-        spans = scratch.keep(self._spans(batch, absorbed, level.root))
+        hot = self._hot_with(batch)
+        spans = scratch.keep(self._spans(batch, hot, absorbed, level.root))
 
         name = level.root.rpartition("/")[2]
         levels[name], self._made_here[name] = size, level
         state = {"shards": self._shards, "window": self._arrays.window, "levels": levels}
+        state["hot"] = sorted(hot)
         self._folder.publish(f"state-{sum(levels.values()):08d}.json", json.dumps(state).encode())
-        self.levels = levels
+        self.levels, self.hot = levels, hot
         for superseded in self._made_here.keys() & absorbed:
             self._made_here.pop(superseded).remove()
         return spans
 
-    def _spans(self, batch: DataFrame, absorbed: list[str], target: str | None) -> DataFrame:
+    def _hot_with(self, batch: DataFrame) -> set[int]:
+        """The hot anchors, with those to which a batch gives over half a shard's records."""
+        step = _Step(self._arrays, self._shards)
+        samples = _texts(batch).mapInArrow(step.sample, "anchor long, samples long")
+        with Scratch(self._spark) as scratch:
+            samples = scratch.keep(samples)
+            total = samples.agg(F.sum("samples")).first()[0] or 0
+            limit = max(_LEAST_HOT_SAMPLES, total / self._shards / 2)
+            counts = samples.groupBy("anchor").agg(F.sum("samples").alias("samples"))
+            return self.hot | {row.anchor for row in counts.where(counts.samples > limit).collect()}
+
+    def _spans(
+        self, batch: DataFrame, hot: set[int], absorbed: list[str], target: str | None
+    ) -> DataFrame:
         searched, absorbed = ([*map(self._folder.url, names)] for names in (self.levels, absorbed))
-        step = _Step(self._arrays, self._shards, searched, absorbed, target)
-        return (
-            batch.where("doc_id IS NOT NULL")
-            .select(*text_identity(), "text")
-            .mapInArrow(step.deal, "shard int, records binary, spans binary")
-            .repartitionById(self._shards, "shard")
-            .mapInArrow(step.match, "doc_id long, content long, start int, end int")
-        )
+        step = _Step(self._arrays, self._shards, sorted(hot), searched, absorbed, target)
+        parcels = _texts(batch).mapInArrow(step.deal, _PARCEL)
+        if searched and hot > self.hot:
+            turning = self._spark.createDataFrame(pa.table({"anchor": sorted(hot - self.hot)}))
+            homes = turning.groupBy(F.pmod("anchor", F.lit(self._shards)).alias("shard"))
+            homes = homes.agg(F.collect_list("anchor").alias("anchors"))
+            homes = homes.repartition(min(len(hot - self.hot), self._shards), "shard")
+            parcels = parcels.union(homes.mapInArrow(step.deal_again, _PARCEL))
+        dealt = parcels.repartitionById(self._shards, "shard")
+        return dealt.mapInArrow(step.match, "doc_id long, content long, start int, end int")
+
+
+def _texts(batch: DataFrame) -> DataFrame:
+    return batch.where("doc_id IS NOT NULL").select(*text_identity(), "text")
 
 
 def remove_repeats(
@@ -100,7 +133,8 @@ def remove_repeats(
 
     Texts are UTF-8 bytes, and null is empty. Matches never cross documents and are judged on the
     input. Rows of one id do not count against each other, and a row without an id neither loses
-    bytes nor causes any loss. The columns added are those of ``cut_spans``.
+    bytes nor causes any loss. The columns of ``cut_spans`` are added, in place of any of the same
+    names. No rows give no rows.
 
     Args:
         batches: into how many ranges of ids the corpus is cut. More batches need less shuffle space
@@ -163,16 +197,36 @@ class _Step:
 
     arrays: SuffixArrays
     shards: int
-    searched: list[str]
-    absorbed: list[str]
-    target: str | None
+    hot: Sequence[int] = ()
+    searched: Sequence[str] = ()
+    absorbed: Sequence[str] = ()
+    target: str | None = None
 
-    def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Index a few megabytes of text at a time, and make a parcel of it for each shard.
+    def sample(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The anchors of evenly spaced records among those that ``deal`` would send."""
+        for records, _ in self._index(batches):
+            keys = self.arrays.anchor_keys(records["entry"][::_RECORDS_PER_SAMPLE])
+            yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["anchor", "samples"])
 
-        Copies are settled at once, so a passage that a third of all documents have travels once
-        per parcel. Their spans are shared out evenly and merely pass through.
-        """
+    def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Index a few megabytes of text at a time, and make a parcel of it for each shard."""
+        hot = np.array(self.hot, np.int64)
+        for records, spans in self._index(batches):
+            keys = self.arrays.anchor_keys(records["entry"])
+            is_hot = np.isin(keys, hot)
+            yield from self._by_window(records[is_hot])
+            yield self._parcels(records, np.flatnonzero(~is_hot), keys, spans)
+
+    def deal_again(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send what a ``shard`` has stored for some ``anchors`` to where their windows now go."""
+        homes = (home for batch in batches for home in batch.to_pylist())
+        for home, level in product(homes, self.searched):
+            for entries in self._read(level, home["shard"]):
+                moving = entries[np.isin(self.arrays.anchor_keys(entries), home["anchors"])]
+                yield from self._by_window(self.arrays.as_earliest(moving))
+
+    def _index(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Arrays for the texts, and the spans of the copies within each, which need not travel."""
         pieces = (
             piece
             for batch in batches
@@ -183,19 +237,30 @@ class _Step:
             )
         )
         for some in batched(pieces, _PIECES_PER_PARCEL):
-            records, spans = self.arrays.settle_copies(self.arrays.merge(some))
-            if not len(records):
-                continue
-            shard = self.arrays.shards(records, self.shards)
-            order = np.argsort(shard, kind="stable")
-            parcels = np.split(order, arrays.run_bounds(shard[order])[1:-1])
-            yield pa.record_batch(
-                {
-                    "shard": pa.array([shard[rows[0]] for rows in parcels], pa.int32()),
-                    "records": [_pack(records.take(rows)) for rows in parcels],
-                    "spans": [part.tobytes() for part in np.array_split(spans, len(parcels))],
-                }
-            )
+            yield self.arrays.settle_copies(self.arrays.merge(some))
+
+    def _by_window(self, records: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(records), _HOT_RECORDS):
+            single = self.arrays.single_windows(records[start : start + _HOT_RECORDS])
+            single, spans = self.arrays.settle_copies(single)
+            keys = self.arrays.entry_keys(single["entry"])
+            yield self._parcels(single, np.arange(len(single)), keys, spans)
+
+    def _parcels(
+        self, records: np.ndarray, rows: np.ndarray, keys: np.ndarray, spans: np.ndarray
+    ) -> pa.RecordBatch:
+        """Some ``rows`` by the shard of their key. The spans are shared out and pass through."""
+        shard = (keys[rows] % self.shards).astype(np.min_scalar_type(self.shards))
+        order = np.argsort(shard, kind="stable")
+        bounds = arrays.run_bounds(shard[order])
+        parcels = np.split(rows[order], bounds[1:-1])
+        return pa.record_batch(
+            {
+                "shard": pa.array(shard[order[bounds[:-1]]].tolist() or [0], pa.int32()),
+                "records": [_pack(records.take(parcel)) for parcel in parcels],
+                "spans": [part.tobytes() for part in np.array_split(spans, len(parcels))],
+            }
+        )
 
     def match(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for spans in self._match(TaskContext.get().partitionId(), batches):

@@ -7,12 +7,13 @@ suffixes at anchors are indexed, about one in 18 for windows of 50 bytes.
 
 An *entry* holds such a suffix as far as its windows reach, then the bytes before it that they
 cover, then their least and greatest shift. It needs no text to be compared, so arrays can be split
-by anchor over any number of machines and merged like sorted files.
+by anchor over any number of machines and merged like sorted files. The windows of an anchor that
+very many texts share can be given an entry each, and then be split by all their bytes.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -87,10 +88,34 @@ class SuffixArrays:
         records = np.concatenate([part.view(raw) for part in parts]).view(self.record)
         return records.take(np.argsort(records["entry"], kind="stable"))
 
-    def shards(self, records: np.ndarray, count: int) -> np.ndarray:
-        """The shard of each record, which its anchor alone decides."""
-        high, low = self._anchor_words(records["entry"])
-        return (arrays.mix(arrays.mix(high) + low) % count).astype(np.min_scalar_type(count))
+    def anchor_keys(self, entries: np.ndarray) -> np.ndarray:
+        """A hash of each entry's anchor."""
+        high, low = self._anchor_words(entries)
+        return arrays.mix(arrays.mix(high) + low).view(np.int64)
+
+    def entry_keys(self, entries: np.ndarray) -> np.ndarray:
+        """A hash of all the bytes of each entry."""
+        words = -(-self.entry.itemsize // 8)
+        columns = entries.astype(f"S{8 * words}").view(np.uint64).reshape(-1, words).T
+        return reduce(lambda key, word: arrays.mix(key + word), columns, 0).view(np.int64)
+
+    def single_windows(self, records: np.ndarray) -> np.ndarray:
+        """An array with a record for each window of some records. Equal ones get equal entries."""
+        entries = self._bytes(records["entry"])
+        least, greatest = entries[:, -2:].T.astype(np.int64)
+        bounds = arrays.bounds_of(greatest - least + 1)
+        rows = arrays.owners(bounds)
+        shifts = least[rows] + arrays.places(bounds)
+        contexts = np.hstack([entries[:, self.window : -2], entries[:, : self.window]])
+        single = records.take(rows)
+        single["entry"] = self._entries(contexts[rows], shifts, shifts)
+        return self.merge([single])
+
+    def as_earliest(self, entries: np.ndarray) -> np.ndarray:
+        """Stored entries as records that come before those of every document."""
+        records = np.zeros(len(entries), self.record)
+        records["entry"], records["doc_id"] = entries, _BEFORE_ALL
+        return records
 
     def settle_copies(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of equal entries, keep those of the earliest document; give the others' spans."""
@@ -131,8 +156,7 @@ class SuffixArrays:
             is_old = order < len(old)
             meeting = order[_in_runs_with(is_old, runs) & _in_runs_with(~is_old, runs)]
 
-            known = np.zeros(np.count_nonzero(meeting < len(old)), self.record)
-            known["entry"], known["doc_id"] = entries[meeting[meeting < len(old)]], _BEFORE_ALL
+            known = self.as_earliest(entries[meeting[meeting < len(old)]])
             new = records.take(meeting[meeting >= len(old)] - len(old) + start)
             unsettled, spans = self.settle_copies(self.merge([known, new]))
             yield spans

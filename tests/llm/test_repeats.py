@@ -1,12 +1,16 @@
 import random
 import re
+import statistics
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ordermesh.frames import union_all
+from ordermesh.llm import repeats
 from ordermesh.llm.repeats import SuffixIndex, cut_spans, remove_repeats
-from ordermesh.llm.suffix_arrays import merge_streams
+from ordermesh.llm.suffix_arrays import SuffixArrays, merge_streams
 from tests.llm.texts import CLASHING, assert_extras_kept, assert_rows, odd_rows, prose
 from tests.support.inspection import failing
 
@@ -61,6 +65,41 @@ def test_levels_merge_like_a_binary_counter_across_runs(spark, docs_of, scratch,
     assert_rows(cut.select("doc_id", "removed", "kept"), repeats_by_lookup(rows))
 
 
+def with_common_line(ids):
+    line = "This text may be copied under the terms of a licence made up for the test."
+    return [(n, f"{prose(n, 12)} {line} {prose(n + 10**6, 12)}") for n in ids]
+
+
+def test_a_line_that_all_texts_share_swamps_no_shard(spark, docs_of, tmp_path):
+    rows, shards = with_common_line(range(10_000)), 500
+    hot = SuffixIndex(spark, str(tmp_path), shards)._hot_with(docs_of(rows))
+    ids, texts = zip(*rows)
+    batch = pa.record_batch({"doc_id": ids, "content": ids, "text": texts})
+
+    def imbalance(anchors):
+        loads = Counter()
+        for parcels in repeats._Step(SuffixArrays(50), shards, sorted(anchors)).deal([batch]):
+            for parcel in parcels.to_pylist():
+                loads[parcel["shard"]] += int.from_bytes(parcel["records"][:4])
+        return max(loads.values()) / statistics.median(loads.values())
+
+    assert imbalance(hot) < 5 < 20 < imbalance([])
+
+
+def test_an_anchor_that_turns_hot_still_meets_its_stored_windows(spark, docs_of, scratch, tmp_path):
+    quiet, crowded = with_common_line(range(20)), with_common_line(range(100, 1_600))
+    crowded += [(2_000 + n, text[40:]) for n, text in quiet[:10]]
+    last = [(3_000 + n, text[:-40]) for n, text in quiet[10:] + crowded[:10]]
+    spans, hot = [], []
+    for rows in (quiet, crowded, last):
+        index = SuffixIndex(spark, str(tmp_path), shards=12)
+        spans.append(index.add(docs_of(rows), scratch))
+        hot.append(len(index.hot))
+    assert 0 == hot[0] < hot[1] == hot[2]
+    cut = cut_spans(docs_of(quiet + crowded + last), union_all(spans))
+    assert_rows(cut.select("doc_id", "removed", "kept"), repeats_by_lookup(quiet + crowded + last))
+
+
 def test_a_failed_batch_changes_nothing_and_merged_levels_are_freed(
     spark, docs_of, scratch, tmp_path
 ):

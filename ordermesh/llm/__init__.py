@@ -2,7 +2,8 @@
 
 They take documents as a DataFrame with an integer ``doc_id`` and a ``text``. Either may be null,
 and rows may repeat: every row is a document of its own. An operator that adds columns replaces
-input columns of the same names and leaves all others alone.
+input columns of the same names and leaves all others alone. A table without rows gives a result
+without rows. No text is ever cut short, so a task's memory follows the longest one that it meets.
 
 Nothing else in the library imports this package.
 """

@@ -18,11 +18,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector
-from pyspark import TaskContext
+from pyarrow.fs import FileSelector, FileType
+from pyspark import Accumulator, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ordermesh.llm import arrays
 from ordermesh.llm.columns import constant_array, text_or_empty, with_fields
@@ -114,18 +113,26 @@ class Vocabulary:
         return [by_id.get(number, b"") for number in range(max(by_id) + 1)]
 
     @cached_property
-    def _merger(self) -> Tokenizer:
+    def _merger(self):
+        from tokenizers import Tokenizer
+
         merger = Tokenizer.from_str(self._definition)
         merger.no_truncation()
         merger.no_padding()
         return merger
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, scratch: Scratch) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, scratch: Scratch, misses: Accumulator | None = None
+) -> DataFrame:
     """``docs`` with the token ``ids`` of their whole texts; a null or empty text has none.
 
-    A special token that is spelled out in a text becomes its id; none is added. ``docs`` is read
-    twice. Should its partitions differ the second time, a task encodes the words that it misses.
+    A special token that is spelled out in a text becomes its id; none is added. A column ``ids`` is
+    replaced, and no rows give no rows. ``docs`` is read twice. Should its partitions differ the
+    second time, a task encodes the words that it misses; should the table be gone, it fails.
+
+    Args:
+        misses: counts the words that were not in a task's part of the table.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
@@ -142,7 +149,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, scratch: Scratch) -> DataFra
         for split_texts in batches:
             if table is None:
                 table = _words_of_partition(table_url, TaskContext.get().partitionId())
-            yield _join_by_position(split_texts, table, shared.value)
+            ids, missed = _join_by_position(split_texts, table, shared.value)
+            if misses is not None:
+                misses.add(missed)
+            yield ids
 
     uses = scratch.keep(
         docs.select(F.spark_partition_id().alias("partition"), "text")
@@ -177,9 +187,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _words_of_partition(table_url: str, partition: int) -> pa.Table:
     group, bit = divmod(partition, _GROUP_SIZE)
-    system, folder = locate(f"{table_url}/group={group}")
+    system, table = locate(table_url)
+    if system.get_file_info(table).type == FileType.NotFound:
+        raise FileNotFoundError(f"this task cannot find the word table {table_url}")
     used = []
-    for file in system.get_file_info(FileSelector(folder, allow_not_found=True)):
+    for file in system.get_file_info(FileSelector(f"{table}/group={group}", allow_not_found=True)):
         if file.extension == "parquet":
             with pq.ParquetFile(file.path, filesystem=system) as reader:
                 for batch in reader.iter_batches(use_threads=False):
@@ -188,15 +200,17 @@ def _words_of_partition(table_url: str, partition: int) -> pa.Table:
     return pa.Table.from_batches(used, _TABLE_SCHEMA).combine_chunks()
 
 
-def _join_by_position(split_texts: pa.Array, table: pa.Table, vocabulary: Vocabulary) -> pa.Array:
-    """Put the ids of each word in its place, and run those of a text together."""
+def _join_by_position(
+    split_texts: pa.Array, table: pa.Table, vocabulary: Vocabulary
+) -> tuple[pa.Array, int]:
+    """Each text's ids, with those of each word in its place, and how many words the table lacked."""
     words = split_texts.flatten().cast(pa.string())
     rows = pc.index_in(words, table["word"])
-    if rows.null_count:
+    if missed := rows.null_count:
         missing = words.filter(rows.is_null()).unique()
         added = pa.table([missing, vocabulary.encode_words(missing)], schema=_TABLE_SCHEMA)
         table = pa.concat_tables([table, added])
         rows = pc.index_in(words, table["word"])
     ids = table["ids"].take(rows).combine_chunks()
     word_bounds = arrays.bounds_of(split_texts.value_lengths().to_numpy())
-    return arrays.list_array(ids.values, ids.offsets.to_numpy()[word_bounds])
+    return arrays.list_array(ids.values, ids.offsets.to_numpy()[word_bounds]), missed

@@ -115,7 +115,7 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    """One row per record, checked against its digest and its file's count in the manifest.
+    """One row per record, checked against its digest; each file is checked against the manifest.
 
     A revisit has a null ``payload``; its ``original_id`` is the ``record_id`` of its response.
     """
@@ -213,7 +213,7 @@ def _roll_files(
 def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for listed in (row for batch in batches for row in batch.to_pylist()):
-        for row in _file_rows(root, listed["file"], listed["records"]):
+        for row in _file_rows(root, listed):
             rows.append(row)
             size += _HEADER_BYTES + len(row["payload"] or b"")
             if size >= SLICE_BYTES:
@@ -222,10 +222,24 @@ def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
 
 
-def _file_rows(root: str, name: str, expected: int) -> Iterator[dict]:
-    found = 0
+class _HashingReader:
+    """Hashes a stream while it is being read."""
+
+    def __init__(self, stream: pa.NativeFile) -> None:
+        self._stream = stream
+        self.digest = hashlib.sha256()
+
+    def read(self, size: int) -> bytes:
+        data = self._stream.read(size)
+        self.digest.update(data)
+        return data
+
+
+def _file_rows(root: str, listed: dict) -> Iterator[dict]:
+    name, expected, found = listed["file"], listed["records"], 0
     with open_input(f"{root}/{name}") as stream:
-        for headers, payload in warc_records.read_records(stream):
+        reader = _HashingReader(stream)
+        for headers, payload in warc_records.read_records(reader):
             found += 1
             yield {
                 "page_id": int(headers["Page-ID"]) if "Page-ID" in headers else None,
@@ -238,3 +252,5 @@ def _file_rows(root: str, name: str, expected: int) -> Iterator[dict]:
             }
     if found != expected:
         raise warc_records.DamagedArchiveError(f"{name} holds {found} of {expected} records")
+    if reader.digest.hexdigest() != listed["sha256"]:
+        raise warc_records.DamagedArchiveError(f"{name} is not the file that the manifest lists")

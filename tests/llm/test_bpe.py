@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 from ordermesh.llm import bpe
 from ordermesh.llm.plans import VOCABULARY
+from ordermesh.sources.scratch import Scratch
 from tests.llm.texts import CLASHING, assert_extras_kept, assert_rows, odd_rows
 from tests.support.inspection import executed_plan
 
@@ -72,6 +73,18 @@ def test_other_partitions_on_the_second_pass_change_nothing(docs_of, scratch, vo
     assert_rows(decoded.select("doc_id", "ids", "decoded"), encoded_by(library, rows))
 
 
+def test_every_word_comes_from_the_table_and_a_lost_table_is_an_error(spark, docs_of, vocabulary):
+    misses = spark.sparkContext.accumulator(0)
+    with Scratch(spark) as scratch:
+        encoded = bpe.encode(docs_of(tricky_rows(200)), vocabulary, scratch, misses)
+        encoded.collect()
+        assert misses.value == 0
+        encoded.coalesce(1).collect()
+        assert misses.value > 0
+    with pytest.raises(Exception, match="cannot find the word table"):
+        encoded.select("ids").collect()
+
+
 def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
     draw = random.Random(4)
     lists = [draw.choices([*range(90, 260), 50_256, 60_000], k=8) for _ in range(300)]

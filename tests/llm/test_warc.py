@@ -92,6 +92,15 @@ def test_a_changed_payload_is_noticed(spark, pages_of, scratch, tmp_path):
         read_archive(spark, str(tmp_path)).collect()
 
 
+def test_a_file_swapped_for_another_valid_one_is_noticed(spark, pages_of, scratch, tmp_path):
+    for name in ("ours", "theirs"):
+        write_archive(pages_of([(1, name)]), str(tmp_path / name), scratch)
+    [name], [data] = contents(tmp_path / "ours"), contents(tmp_path / "theirs").values()
+    (tmp_path / "ours" / name).write_bytes(data)
+    with pytest.raises(Exception, match="not the file that the manifest lists"):
+        read_archive(spark, str(tmp_path / "ours")).collect()
+
+
 def test_no_pages_give_an_empty_archive(spark, pages_of, scratch, tmp_path):
     assert write_archive(pages_of([]), str(tmp_path), scratch).collect() == []
     assert read_archive(spark, str(tmp_path)).collect() == []

@@ -5,7 +5,8 @@
 A stage takes the documents that the stage before it kept, and the input folder, from which it reads
 ``labels`` or ``benchmark``. Its result reads small tables in a scratch: pass one to close it once
 the result is written, as ``run`` does. All stages take null ids and texts, repeated rows, further
-columns of any name and empty tables.
+columns of any name and empty tables. Only the last stage adds columns, in place of any that are
+named like them. The command needs a key of your own in ``spark.ordermesh.surrogate.secret``.
 """
 
 import sys
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermesh.llm import bpe, decontamination, near_duplicates, pii, quality
-from ordermesh.llm.columns import text_or_empty
-from ordermesh.llm.plans import VOCABULARY, read_table, surrogate_key
+from ordermesh.llm.columns import text_or_empty, unpacked
+from ordermesh.llm.plans import SURROGATE_KEY_SETTING, VOCABULARY, read_table, surrogate_key
 from ordermesh.llm.runtime import corpus_session
 from ordermesh.session import build_session
 from ordermesh.sources.scratch import Scratch
@@ -62,10 +63,14 @@ def tokenize(
     """Add ``ids``, ``n_tokens``, and whether the ids decode to the text. Null is an empty text."""
     with corpus_session(spark):
         vocabulary = bpe.Vocabulary.load(VOCABULARY)
-        decoded = bpe.decode(bpe.encode(docs, vocabulary, scratch or Scratch(spark)), vocabulary)
-    return decoded.withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "lossless": F.col("decoded") == text_or_empty()}
-    ).drop("decoded")
+        rows = docs.select("text", F.struct("*").alias("row"))
+        decoded = bpe.decode(bpe.encode(rows, vocabulary, scratch or Scratch(spark)), vocabulary)
+    return unpacked(
+        decoded,
+        ids=F.col("ids"),
+        n_tokens=F.size("ids").cast("long"),
+        lossless=F.col("decoded") == text_or_empty("row.text"),
+    )
 
 
 STAGES = [
@@ -97,6 +102,13 @@ def _remeasured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
+def main(input_folder: str, output_folder: str) -> None:
+    """Run the pipeline for real use, for which the public trial key will not do."""
+    spark = build_session()
+    if not spark.conf.get(SURROGATE_KEY_SETTING, None):
+        sys.exit(f"set {SURROGATE_KEY_SETTING}, or anybody can work out whom a surrogate stands for")
+    run(spark, input_folder).write.parquet(output_folder)
+
+
 if __name__ == "__main__":
-    input_folder, output_folder = sys.argv[1:]
-    run(build_session(), input_folder).write.parquet(output_folder)
+    main(*sys.argv[1:])

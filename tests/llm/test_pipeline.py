@@ -51,7 +51,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_odd_rows_and_keeps_all_columns(spark, docs_of, tmp_path, name):
-    docs = docs_of(odd_rows(), CLASHING)
+    docs = docs_of(odd_rows(), [*CLASHING, "decoded", "spans", "kept", "n_replaced"])
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_folder(tmp_path, []))
     assert result.drop("ids", "n_tokens", "lossless").dtypes == docs.dtypes
     assert_extras_kept(result)
@@ -60,3 +60,9 @@ def test_a_stage_takes_odd_rows_and_keeps_all_columns(spark, docs_of, tmp_path,
 
 def test_no_documents_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, [])).collect() == []
+
+
+def test_the_command_refuses_the_public_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    with pytest.raises(SystemExit, match="surrogate.secret"):
+        corpus_pipeline.main(str(tmp_path), str(tmp_path / "tokens"))

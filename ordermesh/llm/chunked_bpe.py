@@ -30,6 +30,7 @@ OVERLAP_BYTES = 256
 
 # The last pre-tokens of a chunk may start elsewhere once the text is seen to go on.
 _DOUBTFUL_STARTS = 2
+_CODEC = "zstd"
 _CHUNK = ["digest", "offset", "size"]
 # A bit for each byte of a chunk that starts a pre-token, and those places in its two overlaps.
 _SPLIT = pa.struct(
@@ -73,8 +74,8 @@ def encode(
     chunks = stitch(cut(docs.where(~fits), chunk_bytes, overlap), shared, overlap, scratch)
     key = f"digest_{uuid.uuid4().hex}"
     keyed = docs.where(~fits).drop("ids").withColumn(key, _digest())
-    long = join_aggregate(keyed, _encode_chunks(chunks, shared).toDF(key, "ids"), key)
-    return short.union(long.drop(key))
+    long = join_aggregate(keyed, _encode_chunks(chunks, shared).toDF(key, "ids"), key).drop(key)
+    return short.union(with_fields(long, F.struct(_joined_ids(F.col("ids")).alias("ids"))))
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -183,7 +184,10 @@ def _fused(loose: DataFrame, overlap: int) -> DataFrame:
 
 
 def _encode_chunks(chunks: DataFrame, shared: Broadcast) -> DataFrame:
-    """Per ``digest``, the ids of the pre-tokens between the seams of all its chunks."""
+    """Per ``digest``, a parcel for each chunk with the ids of the pre-tokens between its seams.
+
+    Spark's shuffle codec hardly shrinks ids, so the parcels are compressed here.
+    """
 
     def encode_slice(*columns: pa.Array) -> pa.Array:
         stretches, starts = [], []
@@ -191,14 +195,31 @@ def _encode_chunks(chunks: DataFrame, shared: Broadcast) -> DataFrame:
             stretches.append(data[first:last])
             starts.append(np.unpackbits(np.frombuffer(bits, np.uint8))[first:last])
         bounds = arrays.bounds_of([len(stretch) for stretch in stretches])
-        return shared.value.encode(b"".join(stretches), bounds, np.concatenate(starts))
+        encoded = shared.value.encode(b"".join(stretches), bounds, np.concatenate(starts))
+        return pa.array([_parcel(ids.values.to_numpy()) for ids in encoded], pa.binary())
 
-    @F.arrow_udf("array<int>")
-    def ids(data: pa.Array, starts: pa.Array, first: pa.Array, last: pa.Array) -> pa.Array:
+    @F.arrow_udf("binary")
+    def parcel(data: pa.Array, starts: pa.Array, first: pa.Array, last: pa.Array) -> pa.Array:
         return arrays.map_slices(encode_slice, data, starts, first, last)
 
-    encoded = chunks.withColumn("ids", ids("data", "starts", "first", "last"))
-    return encoded.groupBy("digest").agg(F.flatten(_listed_in_order(F.col("ids"))))
+    encoded = chunks.withColumn("parcel", parcel("data", "starts", "first", "last"))
+    return encoded.groupBy("digest").agg(_listed_in_order(F.col("parcel")))
+
+
+def _parcel(ids: np.ndarray) -> bytes:
+    return ids.nbytes.to_bytes(8) + pa.compress(ids.tobytes(), _CODEC, asbytes=True)
+
+
+def _joined_ids(parcels: Column) -> Column:
+    def opened(parcel: bytes) -> bytes:
+        return pa.decompress(parcel[8:], int.from_bytes(parcel[:8]), _CODEC, asbytes=True)
+
+    @F.arrow_udf("array<int>")
+    def joined(lists: pa.Array) -> pa.Array:
+        rows = [np.frombuffer(b"".join(map(opened, row)), np.int32) for row in lists.to_pylist()]
+        return pa.array(rows, pa.list_(pa.int32()))
+
+    return joined(parcels)
 
 
 def _digest() -> Column:

@@ -129,7 +129,8 @@ def stitch(chunks: DataFrame, shared: Broadcast, overlap: int, scratch: Scratch)
         tables.append(scratch.keep(_split(chunks, shared, overlap)))
         edges = union_all([*settled, tables[-1].select(*_CHUNK, "head", "tail")])
         seams = scratch.keep(_seams(edges, fuse_rest=attempt > 0))
-        located = union_all(tables).drop("head", "tail").join(seams, _CHUNK)
+        # The seams grow with the corpus, so they are not broadcast even while they are few.
+        located = union_all(tables).drop("head", "tail").join(seams.hint("merge"), _CHUNK)
         if seams.where("loose").isEmpty():
             last = F.col("size") - F.coalesce(overlap - F.col("tail_seam"), F.lit(0))
             return located.withColumns({"first": F.coalesce("head_seam", F.lit(0)), "last": last})

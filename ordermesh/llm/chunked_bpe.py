@@ -8,8 +8,9 @@ seam, because one pre-token outlasts the overlap, are fused and split again.
 A text that fits into one chunk has no seam to wait for, and is encoded by the task that reads it.
 """
 
+import base64
 import uuid
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from ordermesh.frames import union_all
 from ordermesh.llm import arrays
-from ordermesh.llm.columns import text_or_empty, with_fields
+from ordermesh.llm.columns import constant_array, text_or_empty, with_fields
 from ordermesh.llm.ranks import Ranks
 from ordermesh.operators.joins import join_aggregate
 from ordermesh.sources.scratch import Scratch
@@ -84,25 +85,12 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     Nothing is repaired, so ids that end within a character give part of that character. Unknown and
     null ids give no bytes, and a null list gives null.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    return encoded.withColumn("decoded", _concatenated(F.col("ids"), ranks.tokens))
 
-    @F.arrow_udf("binary")
-    def concatenated(ids: pa.Array) -> pa.Array:
-        return shared.value.decode(ids)
-
-    return encoded.withColumn("decoded", concatenated("ids"))
-
-
-def as_token_file(ids: Column | str) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, as trainers map them; null gives no bytes."""
 
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().to_numpy().astype("<u4")
-        bounds = arrays.bounds_of(lists.value_lengths().fill_null(0).to_numpy()).tolist()
-        return pa.array([values[a:b].tobytes() for a, b in pairwise(bounds)], pa.binary())
-
-    return packed(ids)
+def as_token_file(ids: Column, ranks: Ranks) -> Column:
+    """A vocabulary's ids as little-endian unsigned 32-bit integers, as trainers read them."""
+    return _concatenated(ids, [number.to_bytes(4, "little") for number in range(len(ranks.tokens))])
 
 
 def cut(docs: DataFrame, chunk_bytes: int, overlap: int) -> DataFrame:
@@ -223,6 +211,13 @@ def _joined_ids(parcels: Column) -> Column:
     return joined(parcels)
 
 
+def _concatenated(ids: Column, pieces: list[bytes]) -> Column:
+    """The pieces with some ids, joined. Casts between bytes and text neither check nor change them."""
+    spelled = [base64.b64encode(piece).decode() for piece in pieces]
+    table = constant_array(spelled, "binary").cast("array<string>")
+    return F.array_join(F.transform(ids, lambda number: F.get(table, number)), "").cast("binary")
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2("text", 256))
 

@@ -232,7 +232,7 @@ def chunked_token_round_trip(
             chunked_bpe.decode(encoded, ranks).select(
                 "doc_id",
                 F.size("ids").cast("long").alias("n_tokens"),
-                F.sha2(chunked_bpe.as_token_file("ids"), 256).alias("ids_sha256"),
+                F.sha2(chunked_bpe.as_token_file(F.col("ids"), ranks), 256).alias("ids_sha256"),
                 F.sha2("decoded", 256).alias("decoded_sha256"),
             )
         )

@@ -1,4 +1,4 @@
-"""A byte-level BPE vocabulary given as ranks, applied to Arrow arrays of pre-tokens and of ids."""
+"""A byte-level BPE vocabulary given as ranks, which encodes a batch of pre-tokens at once."""
 
 import base64
 import os
@@ -20,6 +20,9 @@ _SEPARATOR = "\uffff"
 class Ranks:
     """Tokens as bytes, each with a rank that is both its id and its priority in merging.
 
+    Attributes:
+        tokens: the bytes of each id; none for an id that is not used.
+
     Raises:
         ValueError: unless every single byte is a token, as some texts could not be encoded then.
     """
@@ -30,10 +33,8 @@ class Ranks:
         self.splitter = splitter or Splitter()
         self._ranks = dict(ranks)
         by_id = {rank: token for token, rank in ranks.items()}
-        # The last token is empty, and stands for every id that is unknown.
-        tokens = [by_id.get(rank, b"") for rank in range(max(by_id) + 2)]
-        self._tokens = pa.array(tokens, pa.binary())
-        self._lengths = pc.binary_length(self._tokens).to_numpy()
+        self.tokens = [by_id.get(rank, b"") for rank in range(max(by_id) + 1)]
+        self._lengths = np.array([len(token) for token in self.tokens])
         self._mergers = {}
 
     @classmethod
@@ -50,16 +51,6 @@ class Ranks:
         ids = self._merge_each(pieces.dictionary).take(pieces.indices)
         return arrays.list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
-    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
-        """The bytes of each list's tokens, one after the other; null for a null list."""
-        unknown = len(self._tokens) - 1
-        numbers = ids.flatten().fill_null(unknown).to_numpy()
-        tokens = self._tokens.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers))
-        data, token_bounds = arrays.packed_bytes(tokens)
-        bounds = token_bounds[arrays.bounds_of(ids.value_lengths().fill_null(0).to_numpy())]
-        texts = [data[start:stop] for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-        return pa.array(texts, pa.binary(), mask=ids.is_null().to_numpy(zero_copy_only=False))
-
     def _merge_each(self, pieces: pa.Array) -> pa.ListArray:
         texts = pieces.to_numpy(zero_copy_only=False).tolist()
         joined = _SEPARATOR.join(texts)

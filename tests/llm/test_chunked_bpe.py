@@ -119,9 +119,9 @@ def test_decoding_joins_raw_bytes(spark, ranks, library):
     assert_rows(chunked_bpe.decode(encoded, ranks), zip(lists, [b"\xc3", b"\xc3\xc3", b"", None]))
 
 
-def test_token_files_are_little_endian(spark):
-    packed = spark.range(1).select(chunked_bpe.as_token_file(F.lit([1, 70_000]))).first()[0]
-    assert packed == struct.pack("<2I", 1, 70_000)
+def test_token_files_are_little_endian(spark, ranks):
+    packed = spark.range(1).select(chunked_bpe.as_token_file(F.lit([1, 50_255]), ranks)).first()[0]
+    assert packed == struct.pack("<2I", 1, 50_255)
 
 
 def test_no_rows_give_no_rows(docs_of, scratch, ranks):

@@ -132,8 +132,9 @@ _GIVEN_NAME = _any_of(*GIVEN_NAMES["female"], *GIVEN_NAMES["male"])
 _GIVEN_AFTER_COMMA = rf", (?=\p{{Lu}}){_GIVEN_NAME}{END}(?! \p{{Lu}})"
 
 # Most words are passed over at their first letter, and the rest unless a capital soon follows.
-_INITIALS = "".join(sorted({title[0] for title in " ".join(TITLES.values()).split()}))
-_MAY_BE_NAME = rf"(?=[\p{{Lu}}{_INITIALS}]\S{{0,200}}+ (?:\p{{Ll}}{{2,5}}[ -]){{0,3}}\p{{Lu}})"
+_SMALL_INITIALS = "".join(sorted({t[0] for t in " ".join(TITLES.values()).split() if t.islower()}))
+_FIRST_LETTER = rf"[\p{{Lu}}{_SMALL_INITIALS}]"
+_MAY_BE_NAME = rf"(?={_FIRST_LETTER}\S{{0,200}}+ (?:\p{{Ll}}{{2,5}}[ -]){{0,3}}\p{{Lu}}){START}"
 _HAS_TWO_WORDS = f"(?={_TITLE}|{_PART}(?:{_FURTHER_PART}|{_GIVEN_AFTER_COMMA}))"
 
 # What may be a name. Its groups are any titles, and the words: as in "Ana de Sá", or "Sá, Ana".

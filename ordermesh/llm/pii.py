@@ -56,7 +56,7 @@ def pseudonymize_apart(
 ) -> tuple[DataFrame, DataFrame]:
     """``pseudonymize`` in two parts: the suspect rows, and the others, which need no scratch."""
     rows, text = docs.select(F.struct("*").alias("row")), F.col("row.text")
-    is_suspect = text_or_empty(text).rlike(patterns.ANY_ENTITY)
+    is_suspect = _is_suspect(text_or_empty(text))
     suspects = scratch.keep(rows.where(is_suspect).withColumn("digest", F.unhex(F.sha2(text, 256))))
     found = scratch.keep(
         suspects.select(
@@ -123,6 +123,11 @@ def assign_surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> Data
     raise ConstraintError(f"too few unused values of the same format are left for {kinds}")
 
 
+def _is_suspect(text: Column) -> Column:
+    has_identifier = F.when(text.rlike(patterns.IDENTIFIER_SIGN), text.rlike(patterns.ANY_IDENTIFIER))
+    return has_identifier.otherwise(False) | text.rlike(name_patterns.CANDIDATE)
+
+
 def _mentions(found: DataFrame, names: DataFrame) -> DataFrame:
     """Every possible mention at its ``place`` in a text, its entity, and whether it is personal."""
     mention, kind, body, value = map(F.col, ("mention", "kind", "body", "value"))

@@ -1,6 +1,6 @@
 """What personal data looks like, as Java regular expressions."""
 
-from ordermesh.llm.name_patterns import CANDIDATE, END, START, WORD
+from ordermesh.llm.name_patterns import END, START, WORD
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
@@ -76,7 +76,9 @@ SECRET = "|".join(
 _MAY_BE_IDENTIFIER = r"(?=[^\s\d@_-]{0,64}+[\d@_-]|AKIA)"
 _IDENTIFIER = f"{_MAY_BE_IDENTIFIER}(?:{'|'.join(SHAPES.values())}|{SECRET})"
 
-ANY_ENTITY = f"{START}(?:{_IDENTIFIER}{END}|{CANDIDATE})"
+# A text without one of these signs has no identifier, and they are many times faster to look for.
+IDENTIFIER_SIGN = r"[\d@_-]|AKIA"
+ANY_IDENTIFIER = f"{START}{_IDENTIFIER}{END}"
 # Any capitalised word may be a further mention of a person.
 POSSIBLE_MENTION = f"{START}(?:{_IDENTIFIER}|{WORD}){END}"
 

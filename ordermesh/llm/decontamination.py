@@ -154,15 +154,16 @@ class _Matcher:
         """The matches of each text that has some, ending at word numbers within the text.
 
         No match spans two words that are neighbours in no item, so the texts are cut between such
-        words, and only the runs that are long enough are fed to the automaton.
+        words, and only the runs that are long enough are fed to the automaton. A clash of hash
+        values merely leaves a run longer than it need be.
         """
         words, pairs = self._slots(tokens)
         is_cut = np.append(~self._pairs[pairs], True)
         is_cut[bounds] = True
         runs = np.flatnonzero(is_cut)
-        promising = np.flatnonzero(np.diff(runs) >= self._shortest)
-        promising = promising[self._words[words[runs[promising]]]]
-        starts, stops = runs[promising], runs[promising + 1]
+        lengths = np.diff(runs)
+        promising = (lengths >= self._shortest) & ((lengths > 1) | self._words[words[runs[:-1]]])
+        starts, stops = runs[:-1][promising], runs[1:][promising]
         texts = np.searchsorted(bounds, starts, "right") - 1
         found = defaultdict(list)
         for text, start, stop in zip(texts.tolist(), starts.tolist(), stops.tolist()):
@@ -174,7 +175,8 @@ class _Matcher:
         """The hash values of each word, and of it together with the one before."""
         words = tokens.view(np.uint64)
         pairs = np.roll(words, 1) * arrays.GOLDEN + words
-        return tuple(((keys >> 32) * len(self._words) >> 32).view(np.int64) for keys in (words, pairs))
+        size = len(self._words)
+        return tuple(((keys >> 32) * size >> 32).view(np.int64) for keys in (words, pairs))
 
 
 def _findings(texts: pa.Array, matchers: Iterable[_Matcher]) -> pa.Array:

@@ -98,6 +98,13 @@ def test_many_blocks_take_one_scan_and_long_items_match_whole(
     assert max(row.longest_match for row in found.collect()) == 3_000
 
 
+def test_a_passage_is_found_whatever_words_surround_it(docs_of, benchmark_of, scratch):
+    passage = prose(1, 13)
+    docs = docs_of((n, f"x{n} {passage} y{n} z{n} alone x{n}") for n in range(500))
+    found = find_contamination(docs, benchmark_of([(1, passage), (2, "alone")]), scratch)
+    assert found.select("n_hit", "item_ids").distinct().collect() == [(14, ["1", "2"])]
+
+
 def test_contaminated_documents_go_and_others_lose_their_spans(docs_of, benchmark_of, scratch):
     filler = " ".join(["Über"] * 57)
     rows = [

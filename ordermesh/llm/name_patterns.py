@@ -104,8 +104,8 @@ THINGS = (
 # Words that are capitalised only because they open a sentence or stand in a heading.
 _FUNCTION_WORDS = (
     "after all also and as because before but by for from he her his how however if it its no not "
-    "of on or our she that their then there these they this those to today we what when where which "
-    "while who why with yesterday you your"
+    "of on or our she that their then there these they this those to today we what when where "
+    "which while who why with yesterday you your"
 )
 # Small words that link the parts of a name.
 _PARTICLES = "al bin da de del della den der di dos du el ibn la le ter van von zu"
@@ -123,7 +123,10 @@ WORD = r"(?:\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+|\p{Lu}(?:['’
 WHOLE_WORD = f"{START}{WORD}{END}"
 LOWER_CASE_WORD = rf"{START}\p{{Ll}}++"
 
-_TITLE = rf"(?=[\p{{Lu}}\P{{IsLatin}}]){_any_of(*TITLES.values())}\.? "
+_ALL_TITLES = " ".join(TITLES.values()).split()
+# In capitals, "Ms" is far more often an abbreviation for something else.
+_TITLE_FORMS = {form for t in _ALL_TITLES for form in (t, t.capitalize(), t.upper())} - {"MS"}
+_TITLE = rf"(?:{'|'.join(sorted(_TITLE_FORMS))})\.? "
 _NEVER_NAMES = _any_of(PERSON_LEADS, THING_LEADS, THINGS, _FUNCTION_WORDS)
 _PART = f"(?!{_NEVER_NAMES}{END}|{_TITLE}){WORD}{END}"
 _LINKS = rf"(?:(?:{_PARTICLES.replace(' ', '|')})[ -]|\p{{Lu}}\. ){{0,3}}"
@@ -132,7 +135,7 @@ _GIVEN_NAME = _any_of(*GIVEN_NAMES["female"], *GIVEN_NAMES["male"])
 _GIVEN_AFTER_COMMA = rf", (?=\p{{Lu}}){_GIVEN_NAME}{END}(?! \p{{Lu}})"
 
 # Most words are passed over at their first letter, and the rest unless a capital soon follows.
-_SMALL_INITIALS = "".join(sorted({t[0] for t in " ".join(TITLES.values()).split() if t.islower()}))
+_SMALL_INITIALS = "".join(sorted({title[0] for title in _ALL_TITLES if title.islower()}))
 _FIRST_LETTER = rf"[\p{{Lu}}{_SMALL_INITIALS}]"
 _MAY_BE_NAME = rf"(?={_FIRST_LETTER}\S{{0,200}}+ (?:\p{{Ll}}{{2,5}}[ -]){{0,3}}\p{{Lu}}){START}"
 _HAS_TWO_WORDS = f"(?={_TITLE}|{_PART}(?:{_FURTHER_PART}|{_GIVEN_AFTER_COMMA}))"

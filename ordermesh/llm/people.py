@@ -105,12 +105,12 @@ def _in_names(words: DataFrame) -> DataFrame:
     """
     word, place, ordinary = F.col("word"), F.col("place"), F.col("ordinary")
     so_far = Window.partitionBy("phrase_id").orderBy("place")
-    following = F.lead(word).over(so_far)
-    is_rare_pair = ~F.lead(ordinary).over(so_far) & ~_is_shouted(word) & (following != word)
+    goes_on = F.lead(word).over(so_far) != word
+    is_rare_pair = ~F.lead(ordinary).over(so_far) & ~_is_shouted(word)
     opens = (
         (place == 0) & (F.col("title") != "")
-        | following.isNotNull() & _listed_gender(word).isNotNull()
-        | following.isNotNull() & ~ordinary & (F.expr("introduced OR inverted") | is_rare_pair)
+        | goes_on & _listed_gender(word).isNotNull()
+        | goes_on & ~ordinary & (F.expr("introduced OR inverted") | is_rare_pair)
     )
     start = F.min(F.when(F.col("opens"), place)).over(so_far)
     closes = _is_shouted(word) & ordinary & (place > F.col("start") + 1)

@@ -124,8 +124,8 @@ def assign_surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> Data
 
 
 def _is_suspect(text: Column) -> Column:
-    has_identifier = F.when(text.rlike(patterns.IDENTIFIER_SIGN), text.rlike(patterns.ANY_IDENTIFIER))
-    return has_identifier.otherwise(False) | text.rlike(name_patterns.CANDIDATE)
+    has_identifier = text.rlike(patterns.IDENTIFIER_SIGN) & text.rlike(patterns.ANY_IDENTIFIER)
+    return has_identifier | text.rlike(name_patterns.CANDIDATE)
 
 
 def _mentions(found: DataFrame, names: DataFrame) -> DataFrame:

@@ -57,11 +57,11 @@ SHAPES = {
     "phone": "|".join(_PHONE_FORMS),
 }
 
-# Digits that have neither a card's grouping nor its usual length may be a time or an article number.
+# Digits with neither a card's grouping nor its usual length may be a time or an article number.
 DOUBTFUL_CARD = r"^(?!\d{16}$)\d+$"
 CARD_ISSUER = "^[2-6]"
 # A number shortly after a word that announces a card. The group is the number.
-ANNOUNCED_CARD = r"(?i:\b(?:amex|card|carte|cc|karte|mastercard|tarjeta|visa)\b)\D{0,24}+(\d{13,19})"
+ANNOUNCED_CARD = r"(?i)\b(?:amex|card|carte|cc|karte|mastercard|tarjeta|visa)\b\D{0,24}+(\d{13,19})"
 
 SECRET = "|".join(
     [

@@ -203,7 +203,7 @@ def _words_of_partition(table_url: str, partition: int) -> pa.Table:
 def _join_by_position(
     split_texts: pa.Array, table: pa.Table, vocabulary: Vocabulary
 ) -> tuple[pa.Array, int]:
-    """Each text's ids, with those of each word in its place, and how many words the table lacked."""
+    """Each text's ids, word by word, and how many words the table lacked."""
     words = split_texts.flatten().cast(pa.string())
     rows = pc.index_in(words, table["word"])
     if missed := rows.null_count:

@@ -212,7 +212,7 @@ def _joined_ids(parcels: Column) -> Column:
 
 
 def _concatenated(ids: Column, pieces: list[bytes]) -> Column:
-    """The pieces with some ids, joined. Casts between bytes and text neither check nor change them."""
+    """The pieces with some ids, joined. Casts between bytes and text change no byte."""
     spelled = [base64.b64encode(piece).decode() for piece in pieces]
     table = constant_array(spelled, "binary").cast("array<string>")
     return F.array_join(F.transform(ids, lambda number: F.get(table, number)), "").cast("binary")

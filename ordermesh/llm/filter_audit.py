@@ -89,7 +89,7 @@ def audit_filters(
         These counts of documents of the part: ``kept`` after the step; ``removed`` by it;
         ``redundant``, which fail the filter but were removed earlier; ``unique_fails``, which fail
         no other filter; the watched among the removed; and ``shapley``, what the filter removes in
-        all orders together. Divided by the number of orders, that is its fair share of all removals.
+        all orders together. Divided by the number of orders, that is its fair share of removals.
 
     Raises:
         ValueError: without filters, or with more than ``MAX_FILTERS``.
@@ -131,7 +131,8 @@ def _failure_masks(
             copy_bits |= 1 << bit
         else:
             mask += F.shiftleft(fails.eqNullSafe(True).cast("int"), bit)
-    columns = ["doc_id", text_or_empty(F.col(part).cast("string")).alias("part"), mask.alias("mask")]
+    part_name = text_or_empty(F.col(part).cast("string"))
+    columns = ["doc_id", part_name.alias("part"), mask.alias("mask")]
     if not copy_bits:
         return docs.select(*columns)
 

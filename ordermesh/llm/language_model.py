@@ -94,7 +94,9 @@ def fit(
     Slices of the texts are dealt into ``syncs`` lots in turn. For each lot, every task takes
     gradient steps on its share, and Spark averages the tasks' changes (McDonald, Hall and Mann,
     "Distributed training strategies for the structured perceptron", 2010). The weights therefore
-    vary slightly with the partitioning. A null text is empty, and repeated rows count again.
+    depend on how ``docs`` is partitioned: most scores move by a few per cent at most, but a single
+    one can double or worse, so compare only the scores of one model. A null text is empty, repeated
+    rows count again, and no rows give a model that knows no word.
 
     Args:
         feature_bits: the weights have two to this power rows of 128 bytes. All features are hashed

@@ -1,9 +1,9 @@
 """A dataset manifest: one digest that commits to every row, and proofs that a row belongs to it.
 
-Each group of rows, such as a language, has a Merkle tree, and a top tree joins their subroots. Spark
-builds the trees level by level. For proofs, the leaves are cut into partitions of consecutive ones.
-Each works out which nodes it cannot derive, gets them in a single join, and expands its proofs
-locally, so a few dozen nodes travel per partition rather than per leaf.
+Each group of rows, such as a language, has a Merkle tree, and a top tree joins their subroots.
+Spark builds the trees level by level. For proofs, the leaves are cut into partitions of consecutive
+ones. Each works out which nodes it cannot derive, gets them in a single join, and expands its
+proofs locally, so a few dozen nodes travel per partition rather than per leaf.
 
 All digests are SHA-256 in lower-case hexadecimal, and are hashed further as that text.
 """
@@ -72,7 +72,7 @@ class Manifest:
 
 
 def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
-    """The hash of a row's fields: each is ``-`` if null, else its UTF-8 size, ``:`` and its text."""
+    """The hash of a row's fields: each is ``-`` if null, else its UTF-8 size, ``:`` and text."""
     texts = (F.col(field).cast("string") for field in fields)
     framed = (F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts)
     return F.sha2(F.concat(*(F.coalesce(field, F.lit("-")) for field in framed)), 256)
@@ -167,7 +167,7 @@ def prove(
             subroots[tree - 1], lower[tree] = expand(digests, fetched[tree], level)
         _, upper = expand(subroots, fetched[_TOP], top)
         places = zip(held["tree"].to_pylist(), held["index"].to_pylist())
-        rows = [(subroots[tree - 1], lower[tree][index] + upper[tree - 1]) for tree, index in places]
+        rows = [(subroots[tree - 1], lower[tree][leaf] + upper[tree - 1]) for tree, leaf in places]
         for field, values in zip(_PROOF, zip(*rows)):
             held = held.append_column(field, pa.array(values, field.type))
         return held.drop_columns("partition")
@@ -179,7 +179,7 @@ def prove(
 
 
 def verify(proofs: DataFrame, leaf: Column | str, root: str | None) -> DataFrame:
-    """Add the ``folded_root`` to which each ``proof`` leads ``leaf``, and whether it is ``verified``.
+    """Add the ``folded_root`` to which each ``proof`` leads ``leaf``; ``verified`` if ``root``.
 
     Only the published ``root`` need be trusted. A null leaf or proof is not verified.
     """
@@ -205,9 +205,7 @@ def _with_ancestors(bottom: DataFrame, widest: Level, scratch: Scratch) -> DataF
         )
         levels.append(scratch.keep(parents))
         widest = widest.above()
-    return union_all(
-        nodes.withColumn("height", F.lit(height).cast("long")) for height, nodes in enumerate(levels)
-    )
+    return union_all(nodes.selectExpr("*", f"{n}L AS height") for n, nodes in enumerate(levels))
 
 
 def _partitioned(leaves: DataFrame, partition_leaves: int) -> DataFrame:
@@ -215,7 +213,7 @@ def _partitioned(leaves: DataFrame, partition_leaves: int) -> DataFrame:
 
 
 def _by_tree(held: pa.Table, fanout: int, column: str) -> dict[int, tuple[Level, dict]]:
-    """Per tree among a partition's leaves: its bottom level, and the leaves' ``column`` by index."""
+    """Per tree in a partition: its bottom level, and the leaves' ``column`` by index."""
     trees = {}
     for tree, width, index, value in zip(
         *(held[name].to_pylist() for name in ("tree", "width", "index", column))

@@ -30,7 +30,8 @@ def read_ranks():
 
 
 def library_encoding(pattern=SPLIT_PATTERN):
-    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=read_ranks(), special_tokens={})
+    ranks = read_ranks()
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -125,7 +126,8 @@ def test_token_files_are_little_endian(spark, ranks):
 
 
 def test_no_rows_give_no_rows(docs_of, scratch, ranks):
-    assert chunked_bpe.decode(chunked_bpe.encode(docs_of([]), ranks, scratch), ranks).collect() == []
+    encoded = chunked_bpe.encode(docs_of([]), ranks, scratch)
+    assert chunked_bpe.decode(encoded, ranks).collect() == []
 
 
 def test_unfit_parameters_are_refused(docs_of, scratch, ranks):

@@ -7,6 +7,7 @@ import pytest
 
 from ordermesh.llm import language_model
 from ordermesh.llm.maxent import MaxEnt
+from tests.llm.hashes import GOLDEN, fingerprint, mix, signed
 from tests.llm.texts import CLASHING, odd_rows, prose, words_of
 from tests.support.compare import rows_of
 
@@ -85,6 +86,41 @@ def test_counts_are_exact_however_many_are_shared(docs_of, scratch):
     assert scores[0] == pytest.approx(scores[1])
 
 
+def score_by_loop(model, symbol_of, text):
+    """Walk the classes of each token, with a softmax over the weights of its context in each."""
+    words, predictor = words_of(text), model.predictor
+    tokens = [signed(fingerprint(word)) for word in words] + [0]
+    symbols = [symbol_of.get(token, signed(token | 2**63)) for token in tokens]
+    shapes = [int.from_bytes(word.encode()[:2].ljust(2, b"\0")) for word in words] + [0]
+    contexts = [(symbols, back) for back in ([1], [1, 2], [2], [3])]
+    contexts += [(shapes, [1]), (shapes, [2])]
+    each_unseen, total = 0.5 / (model.lexicon.tokens + 1), 0.0
+    for place, symbol in enumerate(symbols):
+        if symbol < 0:
+            total += math.log10(each_unseen)
+            continue
+        total += math.log10(1 - each_unseen * (len(symbol_of) + 1))
+        features = []
+        for key, (values, distances) in enumerate(contexts, 1):
+            for back in distances:
+                key = mix(key * GOLDEN + (values[place - back] if back <= place else 2**63 - 1))
+            features.append(key >> 32)
+        for _, group, kind, member in zip(*predictor.tree.steps(np.array([symbol]))):
+            rows = [(feature + int(group)) % len(predictor.weights) for feature in features]
+            odds = np.exp(predictor.tree.priors[kind] + predictor.weights[rows].sum(axis=0))
+            total += math.log10(odds[member] / odds.sum())
+    return total
+
+
+def test_scores_equal_a_plain_loop_over_the_trained_weights(docs_of, scratch):
+    model = language_model.fit(docs_of((n, prose(n, 50)) for n in range(60)), scratch, 12, syncs=1)
+    symbol_of = dict(rows_of(model.counts, "token", "symbol"))
+    texts = [prose(1, 50), prose(99, 50), "Never seen ba ko é", None]
+    scored = language_model.score(docs_of(enumerate(texts)), model, scratch)
+    expected = [score_by_loop(model, symbol_of, text) for text in texts]
+    assert [row[1] for row in rows_of(scored, "doc_id", "score")] == pytest.approx(expected, 1e-5)
+
+
 def test_empty_tables(docs_of, scratch):
     model = language_model.fit(docs_of([]), scratch, feature_bits=10)
     assert language_model.score(docs_of([]), model, scratch).collect() == []

@@ -72,10 +72,10 @@ def frame_of(spark):
 def test_root_and_proofs_equal_those_of_a_plain_loop(frame_of, scratch, fanout, partition_leaves):
     root, expected = manifest_by_loop(dataset(), fanout)
     manifest = merkle.build_manifest(frame_of(dataset()), scratch, fanout=fanout)
-    proofs = merkle.prove(manifest, partition_leaves=partition_leaves)
+    proofs = merkle.verify(merkle.prove(manifest, None, partition_leaves), "leaf", root)
     assert manifest.root == root
     assert_rows(
-        merkle.verify(proofs, "leaf", root).select("doc_id", "leaf", "subroot", "proof", "verified"),
+        proofs.select("doc_id", "leaf", "subroot", "proof", "verified"),
         [(row[0], leaf_of(row), subroot, proof, True) for row, subroot, proof in expected],
     )
 

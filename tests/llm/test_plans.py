@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ordermesh.llm import plans, plans_sql
+from ordermesh.llm import plans, plans_sql, quality
 from tests.llm.test_chunked_bpe import library_encoding
 from tests.llm.test_quality import measures_by_loop
 from tests.llm.test_repeats import repeats_by_lookup
@@ -50,10 +50,11 @@ def test_shards_are_even_and_hold_every_text(spark, sample, documents):
 def test_toxicity_is_recognised_in_held_out_documents(spark, large_sample):
     scores = plans.toxicity_scores(spark, large_sample).where("held_out")
     # Junk documents can be labelled toxic although no offending word is left in them.
-    labels = plans.read_table(spark, large_sample, "labels").where("quality = 1 OR toxic = 0")
-    judged = scores.join(labels, "doc_id")
-    flagged = dict(judged.groupBy("toxic").agg(F.avg("predicted")).collect())
-    assert flagged[1] > 0.95 and flagged[0] < 0.01
+    judged = scores.join(plans.read_table(spark, large_sample, "labels"), "doc_id")
+    legible = F.when(F.expr("quality = 1 OR toxic = 0"), F.col("predicted"))
+    shares = F.avg(legible).alias("legible"), F.avg("predicted").alias("all")
+    harmless, toxic = sorted(judged.groupBy("toxic").agg(*shares).collect())
+    assert toxic.legible > 0.95 and toxic.all > 0.9 and harmless.all < 0.01
 
 
 def test_no_address_of_the_sample_survives(spark, sample, documents):
@@ -95,6 +96,15 @@ def test_quality_verdicts_agree_with_the_labels(spark, sample, documents):
     assert kept[1] > 0.99 and kept[0] < 0.2
 
 
+def test_quality_is_recognised_in_held_out_documents(spark, sample):
+    docs, labels = (plans.read_table(spark, sample, name) for name in ("documents", "labels"))
+    trusted = quality.trusted_documents(docs, labels.where("doc_id % 2 = 0"))
+    verdicts = quality.assess(docs, quality.fit_log_ratios(trusted, docs)).where("NOT base_failed")
+    judged = verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] > 0.95 and kept[0] < 0.2
+
+
 def test_repeated_passages_equal_a_lookup_of_every_window(spark, sample, documents):
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(runs), sha256(kept))

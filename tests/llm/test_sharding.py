@@ -3,6 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ordermesh.llm.sharding import FeistelPermutation, assign_shards, write_shards
+from tests.llm.hashes import mix
 from tests.llm.texts import CLASHING, assert_extras_kept, assert_rows, odd_rows
 from tests.support.compare import rows_of
 
@@ -28,11 +29,23 @@ def test_positions_are_unrelated_to_numbers_and_to_other_seeds():
     assert np.abs(np.corrcoef([numbers, *shuffles]) - np.eye(3)).max() < 0.04
 
 
+def position_by_loop(number, size, seed):
+    half = 1
+    while half * half < size:
+        half *= 2
+    while True:
+        left, right = divmod(number, half)
+        for step in range(1, 9):
+            left, right = right, left ^ mix(right ^ mix(mix(seed) + step)) % half
+        if (number := left * half + right) < size:
+            return number
+
+
 def test_shard_and_slot_follow_from_the_rank_of_the_id(docs_of, scratch):
     placed = assign_shards(
         docs_of((3 * n, "same") for n in reversed(range(100))), 7, scratch, seed=5
     )
-    positions = FeistelPermutation(100, 5).positions(np.arange(100)).tolist()
+    positions = [position_by_loop(number, 100, 5) for number in range(100)]
     expected = [(3 * n, position % 7, position // 7) for n, position in enumerate(positions)]
     assert rows_of(placed, "doc_id", "shard", "slot") == expected
 

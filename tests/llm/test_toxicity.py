@@ -1,10 +1,12 @@
 import math
 import random
+import re
 
 import pytest
 
 from ordermesh.llm import toxicity
-from tests.llm.texts import CLASHING, assert_extras_kept, odd_rows, prose
+from tests.llm.hashes import GOLDEN, fingerprint, mix, signed
+from tests.llm.texts import CLASHING, assert_extras_kept, odd_rows, prose, words_of
 
 # Nonsense words, made up to stand for insults.
 INSULTS = ["zorgle", "zorgled", "zorgling", "quaxx"]
@@ -57,7 +59,8 @@ def test_no_insult_is_lost_among_very_many(docs_of, train):
     def text(n):
         return ". ".join(insults[n // 3 % 40 :: 40] if n % 3 == 0 else []) + f". {prose(n, 10)}"
 
-    model = train([(n, text(n)) for n in range(1_200)], [(n, int(n % 3 == 0)) for n in range(1_200)])
+    ids = range(1_200)
+    model = train([(n, text(n)) for n in ids], [(n, int(n % 3 == 0)) for n in ids])
     assert len(model.features) > 4_000
     assert toxicity.score(docs_of(enumerate(insults)), model).where("score = 0").collect() == []
 
@@ -69,6 +72,27 @@ def test_a_score_is_the_noisy_or_of_its_sentences(docs_of, model):
     assert row.score == pytest.approx(1 - math.prod(1 - s.score for s in row.offending))
 
 
+def score_by_loop(model, text):
+    weights, harmless = dict(zip(model.features, model.weights)), 1.0
+    for sentence in re.split(r"\n|(?<=[.!?])[ \t-\r]", text or ""):
+        log_odds, previous = model.bias, 1
+        for word in words_of(sentence, r"[0-9a-z\x80-\U0010ffff]+"):
+            data, whole = word.encode(), fingerprint(word)
+            stems = [int.from_bytes(data[:n], "little") << 64 - 8 * n | n for n in (4, 5, 6, 7)]
+            features = [whole, *map(mix, stems), previous * GOLDEN + whole]
+            log_odds += sum(weights.get(signed(feature), 0) for feature in features)
+            previous = whole
+        harmless *= (1 + math.exp(model.bias)) / (1 + math.exp(log_odds))
+    return 1 - harmless
+
+
+def test_scores_equal_a_plain_loop_over_the_weights(docs_of, model):
+    texts = ["Quaxx. ba zorgles! é\nko.zorgling", "zorg mi", "zorgled", *(t for _, t in odd_rows())]
+    scored = toxicity.score(docs_of(enumerate(texts)), model).orderBy("doc_id").select("score")
+    expected = [score_by_loop(model, text) for text in texts]
+    assert [row.score for row in scored.collect()] == pytest.approx(expected, abs=1e-9)
+
+
 def test_odd_rows_are_harmless(docs_of, model):
     scored = toxicity.score(docs_of(odd_rows(), [*CLASHING, "Score"]), model)
     rows = scored.collect()

@@ -106,7 +106,7 @@ def main(input_folder: str, output_folder: str) -> None:
     """Run the pipeline for real use, for which the public trial key will not do."""
     spark = build_session()
     if not spark.conf.get(SURROGATE_KEY_SETTING, None):
-        sys.exit(f"set {SURROGATE_KEY_SETTING}, or anybody can work out whom a surrogate stands for")
+        sys.exit(f"set {SURROGATE_KEY_SETTING}, or anybody can trace the surrogates back")
     run(spark, input_folder).write.parquet(output_folder)
 
 

@@ -41,7 +41,8 @@ def judge_edges(offered: DataFrame, graph: Graph) -> DataFrame:
     rules = {"unknown_type": ~F.col("rel_type").isin(list(STORED_EDGE_TYPES)).eqNullSafe(True)}
     for end in ("src", "dst"):
         required = {name: getattr(ends, end) for name, ends in STORED_EDGE_TYPES.items()}
-        mentioned = graph.labels.toDF(end, f"{end}_label").join(offered.select(end).distinct(), end)
+        labels = narrowed(graph.labels.toDF(end, f"{end}_label"), offered, [end])
+        mentioned = labels.join(offered.select(end).distinct(), end)
         judged = join_aggregate(judged, mentioned, end, "left")
         rules[f"bad_{end}"] = ~F.col(f"{end}_label").eqNullSafe(translate("rel_type", required))
     return judged.select(*offered.columns, first_that_applies(rules).alias("reason"))

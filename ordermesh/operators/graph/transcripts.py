@@ -15,7 +15,8 @@ def course_results(graph: Graph) -> DataFrame:
     and ``last_exam_date`` is that of the latest of their exams. A grade is tied to its courses
     before it meets its students, so it counts once however many exams and edges lead there.
     """
-    sittings = graph.hop("exam_of").distinct().join(graph.properties("exam", "exam_date"), "exam_id")
+    dates = graph.properties("exam", "exam_date")
+    sittings = graph.hop("exam_of").distinct().join(dates, "exam_id")
     graded = (
         graph.hop("for_exam")
         .join(sittings, "exam_id")
@@ -50,7 +51,8 @@ def transcripts(graph: Graph, scratch: Scratch) -> DataFrame:
     of the best grades, failed ones included, weighted by credits; it is null without any credits.
     """
     results = scratch.keep(course_results(graph))
-    earned, weight = (F.when(counts, F.col("ects")) for counts in (results.passed, results.ects > 0))
+    ects = F.col("ects")
+    earned, weight = F.when(F.col("passed"), ects), F.when(ects > 0, ects)
     totals = results.groupBy("student_id").agg(
         F.coalesce(F.sum(earned), F.lit(0)).alias("student_ects"),
         (F.sum(weight * F.col("best_grade")) / F.sum(weight)).alias("student_avg"),

@@ -45,8 +45,8 @@ def matching_rows(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) ->
 
     The table is scanned, but what is shuffled of it follows the size of the batch.
     """
-    matches = join_aggregate(narrowed(stored, offered, keys), offered.select(*keys).distinct(), keys)
-    return matches.select(*stored.columns)
+    mentioned = offered.select(*keys).distinct()
+    return join_aggregate(narrowed(stored, offered, keys), mentioned, keys).select(*stored.columns)
 
 
 def present_keys(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

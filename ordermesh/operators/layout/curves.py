@@ -51,8 +51,8 @@ def curve_clustered(
 def with_curve_position(rows: DataFrame, axes: Sequence[str], bits: int, column: str) -> DataFrame:
     """Add ``column``: how many cells the curve visits before that with the coordinates ``axes``.
 
-    Each coordinate has ``bits`` bits. From the highest down, they pick a corner of the current cube,
-    and a table gives that corner's turn and how the curve lies within it.
+    Each coordinate has ``bits`` bits. From the highest down, they pick a corner of the current
+    cube, and a table gives that corner's turn and how the curve lies within it.
     """
     corners = 1 << len(axes)
     moves = _moves(len(axes))
@@ -95,7 +95,7 @@ def _quantiles(rows: DataFrame, columns: Sequence[str], ranks: int, size: int) -
     share = min(1.0, ranks * _SAMPLES_PER_RANK / max(size, 1))
     sample = rows.select(*columns).sample(share, seed=0)
     ordered = sample.agg(*(F.sort_array(F.collect_list(column)) for column in columns)).first()
-    return [values and [values[len(values) * n // ranks] for n in range(ranks)] for values in ordered]
+    return [drawn and [drawn[len(drawn) * n // ranks] for n in range(ranks)] for drawn in ordered]
 
 
 def _with_rank(rows: DataFrame, column: str, rank: str, limits: list) -> DataFrame:

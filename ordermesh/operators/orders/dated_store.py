@@ -27,6 +27,8 @@ from ordermesh.sources.warehouse import Batch, Warehouse
 # The named tables also store the form under which a name matches, so that scans can search for it.
 NAME_KEY = "name_key"
 
+_BUYER_TABLES = ("customers", "segments")
+
 
 class DatedStore:
     """Loads into date ranges with every constraint enforced across live and archived rows.
@@ -55,7 +57,7 @@ class DatedStore:
         return store_tables(self.warehouse)
 
     def take_over(self, folder: str) -> None:
-        """Make an input folder's tables the store's first rows, unless it has been filled before."""
+        """Make an input folder's tables the store's first rows, unless it has been filled."""
         if INITIAL_LOAD in self.warehouse.batches:
             return
         source = read_order_tables(self.warehouse.spark, folder, verify=True)
@@ -79,7 +81,7 @@ class DatedStore:
     def add(self, batch: Batch, added: Tables, scratch: Scratch) -> None:
         """Have a batch add rows that have been checked, and count the orders among them."""
         orders = scratch.keep(added["orders"])
-        buyers = {name: scratch.keep(added[name]) for name in {"customers", "segments"} & set(added)}
+        buyers = {name: scratch.keep(added[name]) for name in _BUYER_TABLES if name in added}
         self.ranges.add(batch, orders, added["order_products"], scratch)
         for table, rows in ChainMap(buyers, added).items():
             if table in ENTITIES:
@@ -111,18 +113,17 @@ class DatedStore:
             .agg(
                 F.count("*").alias("row_count"),
                 F.count_if("archived").alias("archived_rows"),
-                F.sum("sales").alias("sales"),
+                cents(F.sum("sales")).alias("sales"),
                 F.sum("orders_count").alias("orders_count"),
             )
         )
         names = constant_rows(self.warehouse.spark, zip(counted), "table_name string")
-        table = F.col("table_name")
-        return (
-            names.join(totals, "table_name", "left")
-            .fillna(0)
-            .withColumn("sales", F.when(table == "order_products", cents("sales")))
-            .withColumn("orders_count", F.when(table == CUSTOMER_COUNTS.table, F.col("orders_count")))
-        )
+        owners = {"sales": "order_products", "orders_count": CUSTOMER_COUNTS.table}
+        sums = {
+            column: F.when(F.col("table_name") == table, F.col(column))
+            for column, table in owners.items()
+        }
+        return names.join(totals, "table_name", "left").fillna(0).withColumns(sums)
 
     def _change(self, batch_id: str, prepare: Callable[[Scratch], Tables]) -> None:
         if batch_id in self.warehouse.batches:

@@ -62,9 +62,9 @@ def look_up(
     """What a store has, live or archived, under one or many keys. Null keys are passed over.
 
     Args:
-        kind: ``order`` and ``customer`` take ids, and ``day`` dates as yyyy-MM-dd. They find orders,
-            with or without lines, and all their lines. ``product`` takes names, which are reported
-            in lower case without trailing spaces, and finds that product's lines and their orders.
+        kind: ``order`` and ``customer`` take ids, and ``day`` dates as yyyy-MM-dd. They find
+            orders, with or without lines, and all their lines. ``product`` takes names, reports
+            them in lower case without trailing spaces, and finds their own lines and those orders.
         keys: some texts, or a frame whose one column holds any number of them.
     """
     if kind not in KINDS:

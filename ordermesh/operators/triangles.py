@@ -14,7 +14,7 @@ from ordermesh.frames import union_all
 from ordermesh.operators.joins import join_aggregate
 from ordermesh.operators.pairs import pairs_sharing
 
-# A node with no more continuations than this is no hub, and is followed without weighing the choice.
+# A node with no more continuations than this is no hub, and is simply followed.
 FEW = 32
 
 

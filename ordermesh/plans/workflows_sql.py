@@ -51,15 +51,15 @@ FROM products_found i JOIN new_orders o USING (seq)
 
 def _as_datasets(rows: str) -> str:
     """Named queries that put such a list in the place of the six stored datasets."""
-    shared_out = [
+    queries = [
         f"order_lookups AS (SELECT id, table_name, name, parent_id FROM {rows}"
         f" WHERE table_name NOT IN {tuple(OWN_DATASETS)})"
     ]
     for name, dataset in OWN_DATASETS.items():
         table = TABLES[name]
         columns = ", ".join(f"{table.shared_name(column)} AS {column}" for column in table.columns)
-        shared_out.append(f"{dataset} AS (SELECT {columns} FROM {rows} WHERE table_name = '{name}')")
-    return ", ".join(shared_out)
+        queries.append(f"{dataset} AS (SELECT {columns} FROM {rows} WHERE table_name = '{name}')")
+    return ", ".join(queries)
 
 
 STORE_REPORTS = f"""
@@ -230,7 +230,9 @@ gone AS (
           AND node_id IN (SELECT src FROM {shared.edges("for_exam")} WHERE dst IN (FROM annulled))
 ),
 nodes_left AS MATERIALIZED (FROM graph_nodes ANTI JOIN gone USING (node_id)),
-edges_left AS MATERIALIZED (FROM graph_edges WHERE src NOT IN (FROM gone) AND dst NOT IN (FROM gone))
+edges_left AS MATERIALIZED (
+    FROM graph_edges WHERE src NOT IN (FROM gone) AND dst NOT IN (FROM gone)
+)
 SELECT node_id, label, b.avg_grade AS avg_before, a.avg_grade AS avg_after,
        b.links AS links_before, a.links AS links_after
 FROM ({_STANDINGS}) b

@@ -57,7 +57,7 @@ class Folder:
 
 
 class CommonFolder(Folder):
-    """A folder that may hold anybody's files, of which only those made through this object can go."""
+    """A folder that may hold anybody's files. Only those made through this object can go."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)

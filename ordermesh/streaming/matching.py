@@ -83,7 +83,8 @@ def _with_names(orders: DataFrame, tables: Tables) -> DataFrame:
     named = orders
     for table in ("customers", "cities"):
         key = f"{ENTITIES[table]}_id"
-        named = join_aggregate(named, matching_rows(entity(tables, table), orders, [key]), key, "left")
+        names = matching_rows(entity(tables, table), orders, [key])
+        named = join_aggregate(named, names, key, "left")
     return named.selectExpr(
         "order_id", "true AS arrived", "order_date", "customer_name", "city_name", "0L AS lines"
     )

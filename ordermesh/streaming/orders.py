@@ -91,8 +91,8 @@ def count_customer_orders(
 def sum_month_sales(lines: DataFrame, warehouse: Warehouse, tables: Tables) -> DataStreamWriter:
     """Keep ``MONTH_SALES`` current while order lines arrive. The orders are never shuffled whole.
 
-    A line whose order ``tables`` lacks waits in ``UNDATED_LINES``. Every start and every micro-batch
-    looks for those orders again, and counts the line once its order is there.
+    A line whose order ``tables`` lacks waits in ``UNDATED_LINES``. Every start and every
+    micro-batch looks for those orders again, and counts the line once its order is there.
     """
 
     def add(rows: DataFrame, batch: Batch, scratch: Scratch) -> None:

@@ -65,7 +65,7 @@ def deliver(feeds: Sequence[Feed], job: Callable[..., DataStreamWriter], root: s
         )
         job(*streams).trigger(availableNow=True).start().awaitTermination()
 
-    waiting = [_waiting_lots(folder, f"waiting/{number}", feed) for number, feed in enumerate(feeds)]
+    waiting = [_waiting_lots(folder, f"waiting/{n}", feed) for n, feed in enumerate(feeds)]
     if len(folder.glob("inbox/*")) == len(feeds):
         catch_up()
     for lots in zip_longest(*waiting):

@@ -148,7 +148,8 @@ def test_a_transcript_counts_each_grade_once_and_weighs_the_best_by_credits(grap
         nodes("student", 1, 2, 3) + nodes("lecturer", 4),
         [*nodes("grade", 10, 12, grade_value=2.0), *nodes("grade", 11, grade_value=4.0)],
         nodes("grade", 13, grade_value=5.0) + nodes("grade", 14),
-        nodes("exam", 20, exam_date=first) + nodes("exam", 21, exam_date=resit) + nodes("exam", 22, 23),
+        nodes("exam", 20, exam_date=first) + nodes("exam", 21, exam_date=resit),
+        nodes("exam", 22, 23),
         nodes("course", 30, name="Moss", ects=6) + nodes("course", 31, name="Moss", ects=2),
         nodes("course", 32),
         edges("earned", (1, 10), (1, 10), (1, 11), (1, 12), (1, 13), (2, 13), (3, 14), (4, 11)),

@@ -42,7 +42,8 @@ def test_a_refresh_rewrites_as_much_of_an_aggregate_thirty_times_larger(spark, c
 @pytest.mark.parametrize("section", [None, lambda: F.col("id") % 2 - 1])
 def test_partitions_split_as_an_aggregate_grows(spark, configure, warehouse, scratch, section):
     configure({MAX_ROWS_SETTING: "50"})
-    totals, expected, partitions = RunningAggregate("t", ("id",), {"n": F.sum}, section), Counter(), []
+    totals = RunningAggregate("t", ("id",), {"n": F.sum}, section)
+    expected, partitions = Counter(), []
     for number, ids in enumerate([range(30), range(20, 130), range(100, 400), range(0, 400, 50)]):
         with warehouse.batch(str(number)) as batch:
             partial = spark.range(ids.start, ids.stop, ids.step).selectExpr("id", "1L AS n")

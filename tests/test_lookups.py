@@ -40,10 +40,11 @@ def large_store(spark, large_sample, tmp_path_factory) -> DatedStore:
 @pytest.fixture(scope="module")
 def small_store(spark, folder_of, tmp_path_factory) -> DatedStore:
     """An archived order with two equal lines, an order without lines, and a loaded one."""
+    items = [item(), item(product_name="Hoe")]
     datasets = {
         "order_headers": [order("old", OLD_DAY), order("bare")],
         "order_products": [line(n, "old", profit=None) for n in (1, 2)],
-        "order_requests": [request(1, order_id=uid("new"), items=[item(), item(product_name="Hoe")])],
+        "order_requests": [request(1, order_id=uid("new"), items=items)],
     }
     folder = folder_of(**tiny_store() | datasets)
     store = DatedStore.fill(spark, folder, str(tmp_path_factory.mktemp("small")))
@@ -123,7 +124,8 @@ def test_one_order_is_summarized_from_few_row_groups_of_a_plain_store(
 def test_few_and_many_keys_find_the_same(small_store, scratch, monkeypatch, kind, keys, expected):
     for limit in (lookups.MAX_LISTED_KEYS, 0):
         monkeypatch.setattr(lookups, "MAX_LISTED_KEYS", limit)
-        assert rows_of(lookups.look_up(small_store, kind, keys, scratch).summary()) == sorted(expected)
+        found = lookups.look_up(small_store, kind, keys, scratch)
+        assert rows_of(found.summary()) == sorted(expected)
 
 
 def test_an_unknown_kind_is_refused(small_store, scratch):

@@ -79,7 +79,7 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.mark.parametrize("check", [constraints.key_violations, constraints.dangling_references])
-def test_checks_shuffle_only_the_batchs_keys_even_without_broadcasts(tables, batch, configure, check):
+def test_checks_shuffle_few_keys_even_without_broadcasts(tables, batch, configure, check):
     expected = rows_of(check(batch("staged_rows"), tables))
     configure(NO_BROADCASTS)
     found = check(batch("staged_rows"), tables)
@@ -92,11 +92,16 @@ def moved(tables, scratch, configure, monkeypatch) -> list[int]:
     """Without broadcasts, how many rows each intermediate table of a job shuffles."""
     configure(NO_BROADCASTS)
     keep, counts = scratch.keep, []
-    monkeypatch.setattr(scratch, "keep", lambda rows: counts.append(shuffled_rows(rows)) or keep(rows))
+
+    def counting(rows):
+        counts.append(shuffled_rows(rows))
+        return keep(rows)
+
+    monkeypatch.setattr(scratch, "keep", counting)
     return counts
 
 
-def test_loading_shuffles_only_the_batchs_keys_even_without_broadcasts(tables, batch, scratch, moved):
+def test_loading_shuffles_few_keys_even_without_broadcasts(tables, batch, scratch, moved):
     added = ingest.prepare_batch(tables, "small", batch("order_requests"), scratch)
     assert max(*moved, shuffled_rows(added["customers"])) < 100
     assert rows_of(added[ingest.REFUSED], "seq", "reason") == [(2, "duplicate_order")]

@@ -121,7 +121,8 @@ def test_a_running_aggregate_rewrites_only_the_partitions_that_change(spark, war
             totals.fold(batch, partial, scratch)
         files.append(files_of(warehouse["totals"]))
     assert rows_of(warehouse["totals"], "id", "n", "last") == [(0, 2, 1), (1, 1, 0), (2, 1, 0)]
-    assert [pq.ParquetFile(file).read()["id"].to_pylist() for file in files[0] ^ files[1]] == [[0]] * 2
+    exchanged = [pq.ParquetFile(file).read() for file in files[0] ^ files[1]]
+    assert [rows["id"].to_pylist() for rows in exchanged] == [[0], [0]]
     assert files[1] == files[2]
 
     before = rows_of(totals.read(warehouse))

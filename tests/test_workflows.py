@@ -167,7 +167,8 @@ def test_compaction_leaves_one_compressed_file_per_range_that_has_changed(spark,
     live, archived = (files_under(f"{store.warehouse.root}/{name}") for name in ("live", "archive"))
     assert live == untouched and len(archived) == 2
     assert live | archived == files_of(store.ranges.orders()) | files_of(store.ranges.lines())
-    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in archived} == {"ZSTD"}
+    chunks = [pq.read_metadata(file).row_group(0).column(0) for file in archived]
+    assert {chunk.compression for chunk in chunks} == {"ZSTD"}
 
 
 def test_the_two_kinds_of_store_are_not_taken_for_each_other(spark, store, tmp_path_factory):

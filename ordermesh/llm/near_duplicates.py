@@ -21,9 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ordermesh.frames import union_all
 from ordermesh.llm import arrays
 from ordermesh.llm.columns import text_identity
 from ordermesh.llm.shingles import shingle_sets
+from ordermesh.operators.bloom import split_by_filter
 from ordermesh.operators.graph.circles import connected_components
 from ordermesh.operators.joins import join_aggregate
 from ordermesh.operators.pairs import pairs_sharing
@@ -57,7 +59,8 @@ def near_duplicate_groups(
     Words run up to ASCII white space, with A to Z in lower case. A text's set holds its distinct
     runs of ``width`` words, or all its words as one if there are fewer. A null text, or one without
     words, has an empty set and is linked with nothing. Repeated rows each get a result. A null id
-    is never the smallest, so ``component_id`` is null only in a group without ids.
+    is never the smallest, so ``component_id`` is null only in a group without ids. No rows give no
+    rows, and a task's memory follows its longest text.
 
     Args:
         percent: two documents link if their sets share at least so many per cent of their union.
@@ -100,19 +103,29 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each of the ``near_duplicate_groups``, one row with the smallest id, with all its columns.
 
-    Texts without words all stay, but rows with the same id and text always count as one.
+    Texts without words all stay, but rows with the same id and text always count as one. Hardly any
+    row is shuffled unless it goes or is such a repeat. No rows give no rows.
     """
     members = _labelled_members(_search(docs, scratch, width, percent, orders), scratch)
-    members = members.withColumn("key", F.struct("doc_id", "content"))
-    first = F.min_by("key", F.struct(F.isnull("doc_id"), "key")).alias("key")
-    keepers = members.where("size > 0").groupBy("label").agg(first).select("key")
-    keepers = keepers.union(members.where("size = 0").select("key"))
+    counts = members.groupBy(F.struct("doc_id", "content").alias("key"), "label", "size").count()
+    first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("key")
+    firsts = counts.where("size > 0").groupBy("label").agg(first).selectExpr("key", "true AS first")
+    doubtful = scratch.keep(
+        counts.join(firsts, "key", "left")
+        .withColumn("stays", F.expr("size = 0 OR first IS NOT NULL"))
+        .where("NOT stays OR count > 1")
+        .select("key", "stays")
+    )
 
-    key = F.struct(*text_identity())
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    rows = docs.select(F.struct(*text_identity()).alias("key"), F.struct("*").alias("row"))
+    suspect, safe = split_by_filter(rows, doubtful, ["key"])
     repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
-    once = rows.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
-    return once.join(keepers, "key", "left_semi").select("row.*")
+    cleared = (
+        suspect.join(doubtful.where("NOT stays"), "key", "left_anti")
+        .withColumn("repeat", F.row_number().over(repeats))
+        .where("repeat = 1")
+    )
+    return union_all(part.select("row.*") for part in (safe, cleared))
 
 
 def _search(
@@ -178,18 +191,20 @@ def _with_prefixes(
 
     All orders begin with the shingles that only one set has, which fill prefixes and match nothing.
     The first order goes on by frequency. The others go by ever coarser classes of frequency, and
-    within a class by a hash of their own.
+    within a class by a hash of the exact frequency. That keeps the shingles of a common passage
+    together, so each order puts another of a text's passages into its prefix.
     """
     for batch in batches:
         rows = batch.select(["set_id", "size"]).to_pylist()
         for row, shingles, frequencies in zip(rows, batch["shingle"], batch["frequency"]):
             shared, places = np.unique(shingles.values.to_numpy(), return_index=True)
-            commonness = np.log2(frequencies.values.to_numpy()[places])
+            counts = frequencies.values.to_numpy()[places].view(np.uint64)
+            commonness = np.log2(counts)
             least_overlap = -(-percent * row["size"] // 100)
             length = len(shared) - least_overlap + 1
+            keys = np.stack([shared.view(np.uint64), counts])
             rankings = [(shared, commonness)] + [
-                (arrays.mix(shared.view(np.uint64) + order), commonness // 4**order)
-                for order in range(1, orders)
+                (*arrays.mix(keys + order), commonness // 4**order) for order in range(1, orders)
             ]
             row["shared"] = shared
             row["prefixes"] = [shared[np.lexsort(ranking)[:length]] for ranking in rankings]
@@ -256,13 +271,30 @@ def _other_candidates(postings: DataFrame, percent: int, scratch: Scratch) -> Da
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, percent: int, orders: int) -> DataFrame:
-    """The candidates whose prefixes meet under all orders and whose overlap then proves enough."""
-    details = sets.select("set_id", F.struct("size", "prefixes", "shared"))
-    pairs = candidates.join(details.toDF("a", "x"), "a").join(details.toDF("b", "y"), "b")
-    meetings = [
-        F.size(F.array_intersect(F.col("x.prefixes")[order], F.col("y.prefixes")[order])) > 0
-        for order in range(1, orders)
-    ]
+    """The candidates whose prefixes meet under all orders and whose overlap then proves enough.
+
+    The whole lists of shingles are fetched only for the pairs that the prefixes have let through.
+    """
+    survivors = _meeting_under(range(1, orders), candidates, sets)
     overlap = F.size(F.array_intersect("x.shared", "y.shared"))
-    links = F.when(reduce(and_, meetings, F.lit(True)), _is_similar(overlap, percent))
-    return pairs.where(links).drop("x", "y")
+    whole = F.struct("size", "shared")
+    return _passing(survivors, sets, whole, _is_similar(overlap, percent))
+
+
+def _meeting_under(orders: range, candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """The candidates whose prefixes have a shingle in common under each of some orders."""
+    if not orders:
+        return candidates
+    prefixes = F.array(*(F.col("prefixes")[order] for order in orders))
+    meetings = (
+        F.size(F.array_intersect(F.col("x")[place], F.col("y")[place])) > 0
+        for place in range(len(orders))
+    )
+    return _passing(candidates, sets, prefixes, reduce(and_, meetings))
+
+
+def _passing(pairs: DataFrame, sets: DataFrame, detail: Column, test: Column) -> DataFrame:
+    """The pairs that pass a test on a detail of their sets: ``x`` of ``a``, and ``y`` of ``b``."""
+    details = sets.select("set_id", detail)
+    detailed = pairs.join(details.toDF("a", "x"), "a").join(details.toDF("b", "y"), "b")
+    return detailed.where(test).select(*pairs.columns)

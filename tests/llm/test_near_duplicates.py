@@ -106,6 +106,23 @@ def test_a_large_group_of_near_copies_is_not_paired_out(docs_of, scratch, monkey
     assert sum(examined) < 5 * 600
 
 
+def test_each_order_thins_the_pairs_before_whole_sets_are_fetched(docs_of, scratch, monkeypatch):
+    draw = random.Random(4)
+    texts = [" ".join(prose(n, 40) for n in draw.sample(range(30), 6)) for _ in range(150)]
+    passing, tested = near_duplicates._passing, []
+
+    def noting(pairs, sets, *rest):
+        tested.append((pairs, sets))
+        return passing(pairs, sets, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_passing", noting)
+    near_duplicates._search(docs_of(enumerate(texts)), scratch, 5, 80, 3)
+    (candidates, sets), (meeting_whole_sets, _) = tested[-2:]
+    thinned = (near_duplicates._meeting_under(range(1, n), candidates, sets) for n in (1, 2, 3))
+    left = [pairs.count() for pairs in thinned]
+    assert left[0] > left[1] > left[2] == meeting_whole_sets.count()
+
+
 def test_one_whole_row_of_each_group_stays(docs_of, scratch):
     text = prose(1, 100)
     rows = [(None, text), (5, text), (3, f"{text} more"), (3, f"{text} more"), (3, "other")]

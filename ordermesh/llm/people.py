@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermesh.llm import name_patterns as patterns
-from ordermesh.operators.joins import join_aggregate, narrowed
+from ordermesh.operators.joins import join_aggregate
 from ordermesh.sources.scratch import Scratch
 
 
@@ -78,11 +78,13 @@ def name_words(found: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFram
 
 
 def _usage(words: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per ``lowered`` word of the phrases: is it ``ordinary``, and was it ever ``introduced``?"""
+    """Per ``lowered`` word of the phrases: is it ``ordinary``, and was it ever ``introduced``?
+
+    One aggregation counts both spellings, so a common word leaves each task as a single row.
+    """
     in_lower_case = F.regexp_extract_all("text", F.lit(patterns.LOWER_CASE_WORD), 0)
     plain = texts.limit(0) if words.isEmpty() else texts
     plain = plain.select(F.explode(F.array_distinct(in_lower_case)).alias("lowered"))
-    plain = narrowed(plain, words, ["lowered"]).join(words.select("lowered").distinct(), "lowered")
 
     uses, is_addressed = F.col("uses"), (F.col("title") != "") | F.col("cued")
     capitalised = F.sum(uses)
@@ -95,6 +97,7 @@ def _usage(words: DataFrame, texts: DataFrame) -> DataFrame:
             is_ordinary.alias("ordinary"),
             F.bool_or(is_addressed & (F.col("place") == 0)).alias("introduced"),
         )
+        .dropna(subset="ordinary")
     )
 
 

@@ -4,7 +4,8 @@ Ragged data is held as one flat array plus *bounds*: row ``i`` is ``flat[bounds[
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -71,12 +72,31 @@ def packed_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Ranges of whole texts of about ``slice_bytes``, which bound a task's working memory."""
+    """Ranges of whole texts of about ``slice_bytes``, which bound a task's working memory.
+
+    No text is split, so a longer one makes a range, and that memory, as large as it needs.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     for start, stop in pairwise(run_bounds(bounds_of(sizes)[:-1] // slice_bytes).tolist()):
         yield slice(start, stop)
 
 
+def steady_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``SLICE_BYTES`` of ``text``, cut alike however the batches are."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        offset = 0
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+            bounds = offset + bounds_of(sizes + 1)
+            numbers, offset = bounds[:-1] // SLICE_BYTES, bounds[-1]
+            for start, stop in pairwise(run_bounds(numbers).tolist()):
+                yield numbers[start], batch[start:stop]
+
+    for _, numbered in groupby(pieces(), itemgetter(0)):
+        yield pa.concat_batches([piece for _, piece in numbered])
+
+
 def map_slices(function: Callable[..., pa.Array], texts: pa.Array, *more: pa.Array) -> pa.Array:
     """Apply a function of texts and further columns slice by slice."""
     return pa.concat_arrays(

@@ -14,15 +14,14 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ordermesh.llm import arrays
-from ordermesh.llm.class_tree import BRANCHES
-from ordermesh.llm.columns import constant_array
+from ordermesh.llm import arrays, weight_updates
 from ordermesh.llm.maxent import MaxEnt
+from ordermesh.llm.training_shares import Schedule, deal
 from ordermesh.llm.words import NON_SPACE, Words
 from ordermesh.operators.numbering import number_rows
 from ordermesh.session import run_together
@@ -30,13 +29,11 @@ from ordermesh.sources.scratch import Scratch
 
 # So many tokens at most go to every task. The symbols of rarer ones are found by a join.
 MAX_SHARED_COUNTS = 500_000
+# A training task reports on most weights, which only pays after a good deal of text.
+SHARE_TOKENS = 1 << 21
 
 # Each word gives up this much of its count to words never seen, which are taken to be as many.
 _DISCOUNT = 0.5
-_BLOCK_ROWS = 1_024
-# Updates travel as whole multiples of this, so their sum does not depend on the order of arrival.
-_UNIT = 2.0**-8
-# Every training task reports on all weights, which only pays after a good deal of text.
 _SLICES_PER_TASK = 20
 # A token's code is its symbol, or else the complement of its place in the slice's ``rare`` list.
 _SLICE = pa.schema(
@@ -88,25 +85,28 @@ def fit(
     feature_bits: int = 18,
     syncs: int = 3,
     max_shared_counts: int = MAX_SHARED_COUNTS,
+    share_tokens: int = SHARE_TOKENS,
 ) -> LanguageModel:
     """Count all tokens of ``docs``, then train on each of them once.
 
-    Slices of the texts are dealt into ``syncs`` lots in turn. For each lot, every task takes
-    gradient steps on its share, and Spark averages the tasks' changes (McDonald, Hall and Mann,
-    "Distributed training strategies for the structured perceptron", 2010). The weights therefore
-    depend on how ``docs`` is partitioned: most scores move by a few per cent at most, but a single
-    one can double or worse, so compare only the scores of one model. A null text is empty, repeated
-    rows count again, and no rows give a model that knows no word.
+    A hash of ``doc_id`` and ``text`` deals the rows into shares, and the shares form lots. For one
+    lot after another, a task takes gradient steps on each share, and Spark averages their changes
+    (McDonald, Hall and Mann, "Distributed training strategies for the structured perceptron",
+    2010). The same rows give the same weights, whatever their order, their partitioning or the
+    number of cores. A null text is empty, repeated rows count again, other columns are ignored, and
+    no rows give a model that knows no word. A task's memory grows with the longest text.
 
     Args:
         feature_bits: the weights have two to this power rows of 128 bytes. All features are hashed
             into them, so more rows mean fewer collisions and a better model of a large corpus.
+        syncs: the least number of lots. A large corpus gets more; see ``Schedule``.
         max_shared_counts: how many tokens are broadcast. The result does not depend on it.
+        share_tokens: about how many tokens a task learns from before its changes are averaged.
     """
     context = docs.sparkSession.sparkContext
-    texts = docs.select(F.lit(None).alias("doc_id"), "text")
     counts = (
-        texts.mapInArrow(_count_tokens, "token long, shape long, count long")
+        docs.select("text")
+        .mapInArrow(_count_tokens, "token long, shape long, count long")
         .groupBy("token", "shape")
         .agg(F.sum("count").alias("count"))
         # Equally frequent words that begin alike become neighbours, and so share classes.
@@ -116,33 +116,39 @@ def fit(
     lexicon = _lexicon(counts, max_shared_counts)
     predictor = MaxEnt.untrained(lexicon.run_counts - _DISCOUNT, feature_bits, lexicon.run_sizes)
     model = LanguageModel(counts, lexicon, predictor)
-    update_schema = "block int, tokens long, changes binary, evidence binary"
+    schedule = Schedule.of(lexicon.tokens, share_tokens, syncs)
     with Scratch(docs.sparkSession) as training:
-        for lot in _encoded_lots(texts, model, syncs, training):
-            shared_predictor = context.broadcast(predictor)
-            updates = (
-                lot.mapInArrow(partial(_train, shared_predictor), update_schema)
-                .repartition("block")
-                .mapInArrow(_average, update_schema)
+        dealt = deal(docs, schedule.shares, training)
+        encoded = _encoded(dealt, model, F.expr(f"share DIV {schedule.tasks}"), training)
+        for lot in range(schedule.syncs):
+            start = context.broadcast(predictor)
+            reports = (
+                encoded.where(F.col("lot") == lot)
+                .repartitionById(schedule.tasks, F.col("share") % schedule.tasks)
+                .transform(_in_reading_order)
+                .mapInArrow(partial(_train, start), weight_updates.SCHEMA)
             )
-            for block, _, changes, evidence in training.keep(updates).toLocalIterator():
-                rows = slice(block * _BLOCK_ROWS, (block + 1) * _BLOCK_ROWS)
-                predictor.weights[rows] += np.frombuffer(changes, np.float32).reshape(-1, BRANCHES)
-                predictor.evidence[rows] += np.frombuffer(evidence, np.float32)
-            shared_predictor.destroy()
+            totals = training.keep(weight_updates.total(reports, schedule.tasks))
+            weight_updates.apply_mean(predictor, totals.toLocalIterator(), schedule.tasks)
+            start.destroy()
     return model
 
 
 def score(docs: DataFrame, model: LanguageModel, scratch: Scratch) -> DataFrame:
     """One row per row of ``docs``, whose whole text is scored; a null text is only an end token.
 
+    Other columns are ignored, and no rows give no rows.
+
     Returns:
         ``doc_id``; ``n_tokens``; ``n_known``, those seen in training; ``score``, the text's log10
         probability; and ``base_score``, the same under token counts with one added to each.
     """
-    [encoded] = _encoded_lots(docs, model, 1, scratch)
-    shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.predictor))
-    return encoded.mapInArrow(
+    context = docs.sparkSession.sparkContext
+    encoded = _encoded(docs, model, F.lit(0), scratch)
+    slices = encoded.select("slice").distinct().count()
+    tasks = max(1, min(slices, context.defaultParallelism), slices // _SLICES_PER_TASK)
+    shared = context.broadcast((model.lexicon, model.predictor))
+    return _in_reading_order(encoded.repartition(tasks, "slice")).mapInArrow(
         partial(_score, shared),
         "doc_id long, n_tokens long, n_known long, base_score double, score double",
     )
@@ -164,43 +170,41 @@ def _lexicon(counts: DataFrame, max_shared_counts: int) -> Lexicon:
     return Lexicon(tokens, distinct, shared, run_counts, run_sizes)
 
 
-def _encoded_lots(
-    docs: DataFrame, model: LanguageModel, lots: int, scratch: Scratch
-) -> list[DataFrame]:
-    """The texts as slices of codes, dealt evenly into lots and tasks, for ``_decoded`` to read.
+def _encoded(docs: DataFrame, model: LanguageModel, lot: Column, scratch: Scratch) -> DataFrame:
+    """The texts as stored slices of codes, each with its partition of ``docs`` as its ``share``.
 
-    A slice with known rare tokens follows a row whose ``found`` lists their places and symbols.
+    A slice with known rare tokens has a second row, whose ``found`` lists their places and symbols.
+    ``lot`` is an expression of the share; reading one lot opens no file of another.
     """
-    context = docs.sparkSession.sparkContext
-    frequent = context.broadcast(model.lexicon.counts.index)
-    slices = scratch.keep(
+    spark = docs.sparkSession
+
+    def stored(rows: DataFrame) -> DataFrame:
+        rows, url = rows.withColumn("lot", lot), scratch.new_url()
+        rows.write.option("parquet.enable.dictionary", "false").parquet(url, partitionBy="lot")
+        return spark.read.schema(rows.schema).parquet(url)
+
+    frequent = spark.sparkContext.broadcast(model.lexicon.counts.index)
+    slices = stored(
         docs.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(partial(_encode, frequent), from_arrow_schema(_SLICE))
-        .withColumn("part", F.spark_partition_id())
+        .withColumn("share", F.spark_partition_id())
+        .withColumn("slice", F.expr("shiftleft(bigint(share), 30) + slice"))
     )
     frequent.destroy()
-    sizes = dict(slices.groupBy("part").count().collect())
-    parts = range(max(sizes, default=0) + 1)
-    *starts, total = arrays.bounds_of([sizes.get(part, 0) for part in parts]).tolist()
-    start = F.get(constant_array(starts, "long"), F.col("part"))
-    slices = slices.withColumn("slice", start + F.col("slice")).drop("part")
-
-    found = scratch.keep(
-        slices.select("slice", F.posexplode("rare").alias("place", "token"))
+    found = stored(
+        slices.select("share", "slice", F.posexplode("rare").alias("place", "token"))
         .join(model.counts.where(F.col("symbol") >= len(model.lexicon.counts)), "token")
+        .repartition("share")
         # Spark pays for every row that it hands to Python, however small.
-        .groupBy("slice")
+        .groupBy("share", "slice")
         .agg(F.collect_list(F.struct("place", "symbol")).alias("found"))
     )
-    least_tasks = min(len(parts), context.defaultParallelism)
-    tasks = max(least_tasks, -(-total // (lots * _SLICES_PER_TASK)))
-    return [
-        slices.unionByName(found, allowMissingColumns=True)
-        .where(F.col("slice") % lots == lot)
-        .repartitionById(tasks, F.expr(f"int(slice div {lots} % {tasks})"))
-        .sortWithinPartitions(F.expr("2 * slice + int(found IS NULL)"))
-        for lot in range(lots)
-    ]
+    return slices.unionByName(found, allowMissingColumns=True)
+
+
+def _in_reading_order(encoded: DataFrame) -> DataFrame:
+    """Each partition by slice, with what was ``found`` for one just before it."""
+    return encoded.sortWithinPartitions(F.expr("2 * slice + int(found IS NULL)"))
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -230,8 +234,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _encode(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per slice of texts, numbered within the partition."""
-    slices = (batch[part] for batch in batches for part in arrays.text_slices(batch["text"]))
-    for number, docs in enumerate(slices):
+    for number, docs in enumerate(arrays.steady_slices(batches)):
         tokens, shapes, bounds = _tokens(docs["text"])
         codes = frequent.value.get_indexer(tokens).astype(np.int32)
         is_rare = codes < 0
@@ -263,48 +266,10 @@ def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 def _train(start: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Train a copy of the model on one partition, and report its changes block by block."""
-    model, seen = None, 0
+    model = deepcopy(start.value)
     for _, symbols, bounds, shapes in _decoded(batches):
-        model = model or deepcopy(start.value)
         model.learn(symbols, bounds, shapes)
-        seen += len(symbols)
-    if not seen:
-        return
-
-    def in_units(new: np.ndarray, old: np.ndarray, rows: slice, dtype: type) -> bytes:
-        return np.rint((new[rows] - old[rows]) / _UNIT).astype(dtype).tobytes()
-
-    old = start.value
-    for block, row in enumerate(range(0, len(model.weights), _BLOCK_ROWS)):
-        rows = slice(row, row + _BLOCK_ROWS)
-        yield pa.record_batch(
-            {
-                "block": pa.array([block], pa.int32()),
-                "tokens": [seen],
-                "changes": [in_units(model.weights, old.weights, rows, np.int16)],
-                "evidence": [in_units(model.evidence, old.evidence, rows, np.int64)],
-            }
-        )
-
-
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The mean of the reports on each block, weighted by their tokens. Only sums are held."""
-    sums: dict[int, list] = {}
-    for batch in batches:
-        for block, tokens, changes, evidence in zip(*batch.to_pydict().values()):
-            changes = np.frombuffer(changes, np.int16).astype(np.int64)
-            report = tokens, tokens * changes, float(tokens) * np.frombuffer(evidence, np.int64)
-            sums[block] = [old + new for old, new in zip(sums.get(block, (0, 0, 0)), report)]
-    for block, (tokens, *totals) in sums.items():
-        changes, evidence = (np.float32(total * _UNIT / tokens).tobytes() for total in totals)
-        yield pa.record_batch(
-            {
-                "block": pa.array([block], pa.int32()),
-                "tokens": [tokens],
-                "changes": [changes],
-                "evidence": [evidence],
-            }
-        )
+    yield from weight_updates.report(TaskContext.get().partitionId(), start.value, model)
 
 
 def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

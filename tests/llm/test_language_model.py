@@ -1,15 +1,20 @@
 import math
 import random
 from collections import Counter
+from copy import deepcopy
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from ordermesh.llm import language_model
+from ordermesh.llm import arrays, language_model, weight_updates
 from ordermesh.llm.maxent import MaxEnt
+from ordermesh.llm.training_shares import Schedule, deal
 from tests.llm.hashes import GOLDEN, fingerprint, mix, signed
-from tests.llm.texts import CLASHING, odd_rows, prose, words_of
+from tests.llm.texts import CLASHING, assert_rows, odd_rows, prose, words_of
 from tests.support.compare import rows_of
+from tests.support.inspection import executed_plan
 
 SYMBOLS = 1_024
 
@@ -121,6 +126,65 @@ def test_scores_equal_a_plain_loop_over_the_trained_weights(docs_of, scratch):
     assert [row[1] for row in rows_of(scored, "doc_id", "score")] == pytest.approx(expected, 1e-5)
 
 
+def test_scores_depend_on_the_rows_alone(docs_of, scratch, configure):
+    rows = [(n, prose(n % 150, 80)) for n in range(200)] + odd_rows()
+    scores = []
+    for partitions in (1, 4, 32):
+        random.Random(partitions).shuffle(rows)
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(3 * partitions)})
+        docs = docs_of(rows).repartition(partitions)
+        model = language_model.fit(docs, scratch, 12, 2, 1_000, share_tokens=15_000)
+        scores.append(Counter(language_model.score(docs, model, scratch).collect()))
+    assert scores[0] == scores[1] == scores[2] and scores[0].total() == len(rows)
+
+
+def test_slices_do_not_depend_on_the_batches():
+    texts = pa.table({"text": ["x" * 300_000, None, "", "é" * 700_000, "y"] * 3})
+    cuts = [
+        [part["text"].to_pylist() for part in arrays.steady_slices(iter(texts.to_batches(size)))]
+        for size in (1, 4, 100)
+    ]
+    assert cuts[0] == cuts[1] == cuts[2] and len(cuts[0]) > 3
+    assert [text for part in cuts[0] for text in part] == texts["text"].to_pylist()
+
+
+def test_a_mass_of_identical_rows_is_dealt_evenly(docs_of, scratch):
+    rows = [(None, "same")] * 9_000 + [(n, "same") for n in range(3_000)] + odd_rows()
+    dealt = deal(docs_of(rows, CLASHING), 6, scratch)
+    assert_rows(dealt, rows)
+    sizes = Counter(dealt.select(F.spark_partition_id()).collect()).values()
+    assert len(sizes) == 6 and max(sizes) < 1.2 * min(sizes)
+
+
+def test_syncs_grow_with_the_corpus_and_shares_do_not():
+    sizes = [0, 10**6, 10**9, 10**11, 10**13]
+    schedules = [Schedule.of(tokens, 2_000_000, 3) for tokens in sizes]
+    assert [schedule.syncs for schedule in schedules] == [3, 3, 11, 111, 1_118]
+    assert all(size <= 2_000_000 * schedule.shares for size, schedule in zip(sizes, schedules))
+
+
+@pytest.mark.parametrize(("fan_in", "levels"), [(3, 3), (32, 1)])
+def test_sparse_reports_add_up_exactly_in_a_tree_of_any_depth(spark, fan_in, levels):
+    draw = np.random.default_rng(3)
+    model = MaxEnt.untrained(np.ones(4), feature_bits=12)
+    copies = [deepcopy(model) for _ in range(16)]
+    for sender, copy in enumerate(copies[1:], 1):
+        rows = np.append(draw.integers(1, 3_000, 20), 0)
+        copy.weights[rows] = draw.integers(-(2**sender), 2**sender, (21, 32)) * weight_updates.UNIT
+        copy.evidence[rows] = 2**sender
+    reports = pa.Table.from_batches(
+        batch for n, copy in enumerate(copies) for batch in weight_updates.report(n, model, copy)
+    )
+    assert reports.nbytes < model.weights.nbytes / 10
+
+    totals = weight_updates.total(spark.createDataFrame(reports), len(copies), fan_in)
+    assert executed_plan(totals).partition("Initial Plan")[0].count("Exchange hash") == levels
+    assert rows_of(totals, "block") == [(0,), (1,), (2,)]
+    weight_updates.apply_mean(model, totals.collect(), len(copies))
+    assert np.array_equal(model.weights, np.mean([copy.weights for copy in copies], axis=0))
+    assert np.array_equal(model.evidence, np.mean([copy.evidence for copy in copies], axis=0))
+
+
 def test_empty_tables(docs_of, scratch):
     model = language_model.fit(docs_of([]), scratch, feature_bits=10)
     assert language_model.score(docs_of([]), model, scratch).collect() == []

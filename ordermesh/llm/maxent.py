@@ -7,6 +7,7 @@ scale neural network language models", 2011).
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -22,7 +23,7 @@ _MINIBATCH = 1_024
 _LEARNING_RATE = 0.7
 # Added to each row's squared gradients, so that features seen a few times move only a little.
 _DAMPING = 10.0
-_RUNNING_SUM = np.triu(np.ones((BRANCHES, BRANCHES), np.float32))
+_MEMBER_BITS = (BRANCHES - 1).bit_length()
 _BEFORE_START = np.iinfo(np.int64).max
 
 
@@ -53,6 +54,11 @@ class MaxEnt:
             np.zeros(1 << feature_bits, np.float32),
         )
 
+    def __setstate__(self, state: dict) -> None:
+        """In a copied or unpickled model, no row of weights spans more cache lines than it must."""
+        self.tree = state["tree"]
+        self.weights, self.evidence = _aligned(state["weights"]), _aligned(state["evidence"])
+
     def log_probabilities(
         self, symbols: np.ndarray, bounds: np.ndarray, shapes: np.ndarray | None = None
     ) -> np.ndarray:
@@ -79,29 +85,25 @@ class MaxEnt:
         """
         features = _hashed_features(symbols, bounds, shapes)
         choices = np.column_stack(self.tree.steps(symbols))
-        # ``np.add.at`` is many times slower on arrays whose type object came out of a pickle.
-        weights, evidence = self.weights.ravel().view(np.float32), self.evidence.view(np.float32)
-        vote_type = np.min_scalar_type(2 * self.weights.size)
+        weights, evidence = self.weights.ravel(), self.evidence
+        vote_type = np.min_scalar_type(-2 * self.weights.size)
         chance = np.random.default_rng(len(symbols))
         steps = -(-len(symbols) // _MINIBATCH)
         for step in range(steps):
-            places, classes, kinds, right = choices[step::steps].copy().T
+            places, classes, kinds, right = choices[step::steps].T.copy()
             rows, odds, totals = self._predict(features, places, classes, kinds)
-            limits = totals * chance.random(len(totals), np.float32)
-            drawn = np.argmax(odds @ _RUNNING_SUM > limits[:, None], axis=1)
+            drawn = _draw(odds, totals * chance.random(len(totals), np.float32))
+            wrong = np.flatnonzero(drawn != right)
 
             # A vote is the number of a weight, and a last bit that is set if it is to be lowered.
-            columns = np.stack([2 * right, 2 * drawn + 1]).astype(vote_type)
-            votes = np.sort(2 * BRANCHES * rows.astype(vote_type) + columns[:, None], axis=None)
-            runs = arrays.run_bounds(votes >> 1)
-            lowered = np.diff(arrays.bounds_of(votes & 1)[runs])
-            gradient = (np.diff(runs) - 2 * lowered).astype(np.float32)
-            touched = (votes[runs[:-1]] >> 1).astype(np.int64)
-
-            touched_rows = touched // BRANCHES
+            columns = np.array([2 * right[wrong], 2 * drawn[wrong] + 1], vote_type)
+            votes = 2 * BRANCHES * rows.take(wrong, axis=1).astype(vote_type) + columns[:, None]
+            touched, gradient = _tally(votes.ravel())
+
+            touched_rows = touched >> _MEMBER_BITS
             np.add.at(evidence, touched_rows, gradient**2)
             gradient *= _LEARNING_RATE / np.sqrt(_DAMPING + evidence.take(touched_rows))
-            np.add.at(weights, touched, gradient)
+            weights[touched] = weights.take(touched) + gradient
 
     def _predict(
         self, features: np.ndarray, places: np.ndarray, classes: np.ndarray, kinds: np.ndarray
@@ -110,12 +112,39 @@ class MaxEnt:
         rows = np.add(features.take(places, axis=0).T, classes, order="C")
         rows &= len(self.weights) - 1
         scores = self.tree.priors.take(kinds, axis=0)
+        taken = np.empty_like(scores)
         for feature_rows in rows:
-            scores += self.weights.take(feature_rows, axis=0)
+            scores += self.weights.take(feature_rows, axis=0, out=taken, mode="clip")
         odds = np.exp(scores.clip(-60, 20, out=scores), out=scores)
         return rows, odds, np.einsum("ij->i", odds)
 
 
+def _aligned(values: np.ndarray) -> np.ndarray:
+    """A copy that starts at a multiple of the size of a row of weights."""
+    room = np.empty(values.size + BRANCHES, np.float32)
+    start = -room.ctypes.data // room.itemsize % BRANCHES
+    copy = room[start : start + values.size].reshape(values.shape)
+    copy[...] = values
+    return copy
+
+
+def _draw(odds: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Per row, the first member at which the running sum of the odds exceeds the limit."""
+    running = odds.T[:-1].copy()
+    for before, member in pairwise(running):
+        member += before
+    return (running <= limits).view(np.uint8).sum(axis=0, dtype=np.uint8)
+
+
+def _tally(votes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weights that were voted on, and each one's votes for raising less those for lowering."""
+    votes.sort()
+    weights = votes >> 1
+    lasts = np.flatnonzero(np.append(weights[1:] != weights[:-1], True)[: len(votes)])
+    balances = np.cumsum(1 - 2 * (votes & 1), dtype=np.int32).take(lasts).astype(np.float32)
+    return weights.take(lasts).astype(np.int64), np.ediff1d(balances, to_begin=balances[:1])
+
+
 def _hashed_features(
     symbols: np.ndarray, bounds: np.ndarray, shapes: np.ndarray | None
 ) -> np.ndarray:

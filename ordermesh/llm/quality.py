@@ -62,7 +62,8 @@ def fit_log_ratios(
 def assess(docs: DataFrame, log_ratios: Sequence[float], threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with their measures and verdicts. Each row is judged alone, without a shuffle.
 
-    Words run up to ASCII white space. A null or empty text has none, measures 0 and fails.
+    Words run up to ASCII white space. A null or empty text has none, measures 0 and fails. An added
+    column replaces one of the same name, and no rows give no rows.
 
     Returns:
         The added columns ``n_words``; ``word_chars``; ``n_symbols``; ``n_dup_lines``, the lines

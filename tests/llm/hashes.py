@@ -1,5 +1,7 @@
 """The hashes of the corpus operators, in plain integers."""
 
+import struct
+
 GOLDEN = 0x9E3779B97F4A7C15
 
 
@@ -18,5 +20,21 @@ def fingerprint(word: str) -> int:
     return sum(map(mix, chunks)) % 2**64
 
 
+def murmur(data: bytes, seed: int = 42) -> int:
+    """Spark's ``hash``, unsigned: MurmurHash3, with each trailing byte as a signed word."""
+
+    def rotated(value: int, bits: int) -> int:
+        value %= 2**32
+        return (value << bits | value >> 32 - bits) % 2**32
+
+    whole, state = len(data) // 4, seed
+    for word in struct.unpack(f"<{whole}i{len(data) % 4}b", data):
+        state = rotated(state ^ rotated(word * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64
+    state = (state ^ len(data)) % 2**32
+    state = (state ^ state >> 16) * 0x85EBCA6B % 2**32
+    state = (state ^ state >> 13) * 0xC2B2AE35 % 2**32
+    return state ^ state >> 16
+
+
 def signed(value: int) -> int:
     return (value + 2**63) % 2**64 - 2**63

@@ -1,10 +1,13 @@
+import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
 
 from ordermesh.llm import quality
+from tests.llm.hashes import murmur
 from tests.llm.texts import CLASHING, assert_extras_kept, assert_rows, odd_rows, prose
 from tests.support.inspection import executed_plan
 
@@ -60,6 +63,33 @@ def test_the_log_ratio_is_the_mean_over_unigrams_and_bigrams(docs_of):
     assert [row.log_ratio for row in scores] == pytest.approx([0.4055, (0.4055 - 0.6931) / 3])
 
 
+def buckets_by_loop(text, buckets):
+    token = rf"[0-9A-Za-z\x80-\U0010FFFF]+|[{re.escape(string.punctuation)}]+"
+    unigrams = [murmur(found.encode()) for found in re.findall(token, text or "")]
+    packed = [value.to_bytes(4, "little") for value in unigrams]
+    bigrams = [murmur(second, murmur(first)) for first, second in zip(packed, packed[1:])]
+    return [value % buckets for value in unigrams + bigrams]
+
+
+def test_ratios_and_verdicts_equal_a_plain_loop(docs_of):
+    # Junk made up for the test.
+    junk = [prose(n, 60).replace(" ", "#$ ") for n in range(10)]
+    texts = [prose(n, 60) for n in range(40)] + junk + [text for _, text in odd_rows()[:-2]]
+    ngrams = [buckets_by_loop(text, 512) for text in texts]
+    trusted, raw = (Counter(b for found in some for b in found) for some in (ngrams[:30], ngrams))
+
+    def ratio(bucket):
+        return math.log((trusted[bucket] + 5) / (raw[bucket] * trusted.total() / raw.total() + 5))
+
+    means = [sum(map(ratio, found)) / max(1, len(found)) for found in ngrams]
+    kept = [measures_by_loop(0, text)[-1] and mean >= -0.25 for text, mean in zip(texts, means)]
+    docs = docs_of(enumerate(texts))
+    log_ratios = quality.fit_log_ratios(docs.where("doc_id < 30"), docs, buckets=512)
+    rows = sorted(quality.assess(docs, log_ratios).collect())
+    assert [row.log_ratio for row in rows] == pytest.approx(means, abs=1e-4)
+    assert [row.kept for row in rows] == kept and all(kept[:40]) and not any(kept[40:50])
+
+
 def test_empty_tables(docs_of):
     assert set(quality.fit_log_ratios(docs_of([]), docs_of([(1, "a b")]), buckets=8)) == {0}
     nothing = docs_of([])

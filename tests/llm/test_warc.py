@@ -1,6 +1,8 @@
 import gzip
 import hashlib
 import re
+import zlib
+from itertools import pairwise
 
 import pytest
 
@@ -45,6 +47,41 @@ def test_only_long_payloads_are_revisited(spark, pages_of, scratch, tmp_path):
     )
 
 
+def members_by_loop(data):
+    """Each gzip member's compressed size, headers and block, without the library's reader."""
+    while data:
+        inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        head, _, rest = inflater.decompress(data).partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        headers = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and rest[int(headers["Content-Length"]) :] == b"\r\n\r\n"
+        assert headers["WARC-Block-Digest"] == f"sha256:{hashlib.sha256(rest[:-4]).hexdigest()}"
+        yield len(data) - len(inflater.unused_data), headers, rest[:-4]
+        data = inflater.unused_data
+
+
+def test_the_archive_equals_a_plain_loop_over_the_sorted_pages(pages_of, scratch, tmp_path):
+    rows = [(n * 37 % 101, prose(n % 23, 3 * (n % 23)) or None) for n in range(90)]
+    expected, first_with = [], {}
+    for page_id, html in sorted(rows):
+        payload = (html or "").encode()
+        first = first_with.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        held = ("response", payload, None) if first == page_id else ("revisit", b"", first)
+        expected.append((page_id, f"sha256:{hashlib.sha256(payload).hexdigest()}", *held))
+
+    write_archive(pages_of(rows), str(tmp_path), scratch, file_bytes=4_000, min_shards=1)
+    files = [list(members_by_loop(data)) for data in contents(tmp_path).values()]
+    found, page_of = [], {None: None}
+    for _, headers, block in (member for file in files for member in file[1:]):
+        page_id = page_of[headers["WARC-Record-ID"]] = int(headers["Page-ID"])
+        payload, first = block.partition(b"\r\n\r\n")[2], page_of[headers.get("WARC-Refers-To")]
+        found.append((page_id, headers["WARC-Payload-Digest"], headers["WARC-Type"], payload, first))
+    assert found == expected and len(files) > 5
+    for file, following in pairwise(files):
+        size = sum(member[0] for member in file)
+        assert size <= 4_000 < size + following[1][0]
+
+
 def test_files_roll_in_id_order_and_are_the_same_on_every_run(pages_of, scratch, tmp_path):
     rows = [(n, prose(n % 70, 120)) for n in range(-20, 80)]
     options = {"file_bytes": 5_000, "min_shards": 4}

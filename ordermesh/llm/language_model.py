@@ -29,8 +29,8 @@ from ordermesh.sources.scratch import Scratch
 
 # So many tokens at most go to every task. The symbols of rarer ones are found by a join.
 MAX_SHARED_COUNTS = 500_000
-# A training task reports on most weights, which only pays after a good deal of text.
-SHARE_TOKENS = 1 << 21
+# A training task reports on most weights, which only pays after some 20 MB of text.
+SHARE_TOKENS = 3_300_000
 
 # Each word gives up this much of its count to words never seen, which are taken to be as many.
 _DISCOUNT = 0.5

@@ -46,13 +46,14 @@ def surrogate_key(spark: SparkSession) -> bytes:
 def shuffled_shards(spark: SparkSession, folder: str, shards: int = 40, seed: int = 0) -> DataFrame:
     """The shard and slot of every document in a reproducible shuffle with even row counts."""
     with corpus_session(spark), Scratch(spark) as scratch:
-        docs = read_table(spark, folder, "documents")
-        placed = sharding.assign_shards(docs, shards, scratch, seed=seed)
+        docs = read_table(spark, folder, "documents").select(
+            "doc_id",
+            (F.octet_length(text_or_empty()).cast("long") + 16).alias("size"),
+            F.crc32(text_or_empty()).alias("text_crc32"),
+        )
         return save_result(
-            placed.select(
-                "doc_id",
-                (F.octet_length(text_or_empty()).cast("long") + 16).alias("size"),
-                F.crc32(text_or_empty()).alias("text_crc32"),
+            sharding.assign_shards(docs, shards, scratch, seed=seed).select(
+                *docs.columns,
                 F.lit("rows").alias("law"),
                 "shard",
                 "slot",

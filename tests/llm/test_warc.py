@@ -75,7 +75,8 @@ def test_the_archive_equals_a_plain_loop_over_the_sorted_pages(pages_of, scratch
     for _, headers, block in (member for file in files for member in file[1:]):
         page_id = page_of[headers["WARC-Record-ID"]] = int(headers["Page-ID"])
         payload, first = block.partition(b"\r\n\r\n")[2], page_of[headers.get("WARC-Refers-To")]
-        found.append((page_id, headers["WARC-Payload-Digest"], headers["WARC-Type"], payload, first))
+        digest, kind = headers["WARC-Payload-Digest"], headers["WARC-Type"]
+        found.append((page_id, digest, kind, payload, first))
     assert found == expected and len(files) > 5
     for file, following in pairwise(files):
         size = sum(member[0] for member in file)

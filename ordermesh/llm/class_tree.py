@@ -10,6 +10,7 @@ from heapq import heappop, heappush
 from typing import Self
 
 import numpy as np
+import pandas as pd
 
 from ordermesh.llm import arrays
 
@@ -68,9 +69,23 @@ class ClassTree:
     def steps(self, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
         """All the choices that lead from the root to some symbols. A negative symbol has none.
 
+        They come symbol by symbol, and the way to a repeated symbol is looked for only once.
+
         Returns:
             Per choice: its place in ``symbols``, its class, its row of ``priors``, and the member.
         """
+        codes, distinct = pd.factorize(symbols, sort=True)
+        owners, *choices = self._climb(distinct)
+        by_owner = np.argsort(owners, kind="stable")
+        depths = np.bincount(owners, minlength=len(distinct))
+        bounds = arrays.bounds_of(depths.take(codes))
+        places = arrays.owners(bounds)
+        picked = (arrays.bounds_of(depths).take(codes) - bounds[:-1]).take(places)
+        picked += np.arange(len(places))
+        return places, *(column.take(by_owner).take(picked) for column in choices)
+
+    def _climb(self, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What ``steps`` gives, but level by level. Ascending symbols are searched for fastest."""
         places = np.flatnonzero(symbols >= 0)
         nodes, levels = symbols[places], []
         while len(nodes) or not levels:

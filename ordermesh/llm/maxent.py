@@ -6,8 +6,9 @@ to one row of weights for each class on the way (Mikolov et al., "Strategies for
 scale neural network language models", 2011).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import Self
 
 import numpy as np
@@ -23,7 +24,8 @@ _MINIBATCH = 1_024
 _LEARNING_RATE = 0.7
 # Added to each row's squared gradients, so that features seen a few times move only a little.
 _DAMPING = 10.0
-_MEMBER_BITS = (BRANCHES - 1).bit_length()
+# The scores of so many steps of the tree stay in a core's cache while they are added up.
+_CACHED_STEPS = 1_024
 _BEFORE_START = np.iinfo(np.int64).max
 
 
@@ -68,12 +70,13 @@ class MaxEnt:
         """
         features = _hashed_features(symbols, bounds, shapes)
         places, classes, kinds, members = self.tree.steps(symbols)
-        found = np.empty(len(places))
-        for start in range(0, len(places), _MINIBATCH):
-            part = slice(start, start + _MINIBATCH)
-            _, odds, totals = self._predict(features, places[part], classes[part], kinds[part])
-            found[part] = np.log(odds[np.arange(len(odds)), members[part]] / totals)
-        return np.bincount(places, found, len(symbols))
+        found = np.empty(len(places), np.float32)
+        row_starts = BRANCHES * np.arange(_CACHED_STEPS)
+        for part in _parts(len(places)):
+            odds = self._odds(self._rows(features, places[part], classes[part]), kinds[part])
+            chosen = odds.ravel().take(row_starts[: len(odds)] + members[part])
+            found[part] = chosen / np.einsum("ij->i", odds)
+        return np.bincount(places, np.log(found), len(symbols))
 
     def learn(
         self, symbols: np.ndarray, bounds: np.ndarray, shapes: np.ndarray | None = None
@@ -83,40 +86,65 @@ class MaxEnt:
         The gradient raises the right choice and lowers all choices by their probability. Lowering
         a single one, drawn by that probability, is right on average and touches two weights a row.
         """
-        features = _hashed_features(symbols, bounds, shapes)
-        choices = np.column_stack(self.tree.steps(symbols))
-        weights, evidence = self.weights.ravel(), self.evidence
-        vote_type = np.min_scalar_type(-2 * self.weights.size)
-        chance = np.random.default_rng(len(symbols))
-        steps = -(-len(symbols) // _MINIBATCH)
-        for step in range(steps):
-            places, classes, kinds, right = choices[step::steps].T.copy()
-            rows, odds, totals = self._predict(features, places, classes, kinds)
-            drawn = _draw(odds, totals * chance.random(len(totals), np.float32))
-            wrong = np.flatnonzero(drawn != right)
-
-            # A vote is the number of a weight, and a last bit that is set if it is to be lowered.
-            columns = np.array([2 * right[wrong], 2 * drawn[wrong] + 1], vote_type)
-            votes = 2 * BRANCHES * rows.take(wrong, axis=1).astype(vote_type) + columns[:, None]
-            touched, gradient = _tally(votes.ravel())
-
-            touched_rows = touched >> _MEMBER_BITS
-            np.add.at(evidence, touched_rows, gradient**2)
-            gradient *= _LEARNING_RATE / np.sqrt(_DAMPING + evidence.take(touched_rows))
-            weights[touched] = weights.take(touched) + gradient
-
-    def _predict(
-        self, features: np.ndarray, places: np.ndarray, classes: np.ndarray, kinds: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        """For some of the tree's steps: the rows of weights used, all odds, and their totals."""
+        minibatches = -(-len(symbols) // _MINIBATCH)
+        if not minibatches:
+            return
+        dealt = [np.arange(first, len(symbols), minibatches) for first in range(minibatches)]
+        order = np.concatenate(dealt)
+        features = _hashed_features(symbols, bounds, shapes).take(order, axis=0)
+        places, classes, kinds, members = self.tree.steps(symbols.take(order))
+        cuts = np.searchsorted(places, arrays.bounds_of([len(part) for part in dealt]))
+        chances = np.random.default_rng(len(symbols)).random(len(places), np.float32)
+        for batch in starmap(slice, pairwise(cuts.tolist())):
+            rows = self._rows(features, places[batch], classes[batch])
+            self._step(rows, members[batch], self._draw(rows, kinds[batch], chances[batch]))
+
+    def _rows(self, features: np.ndarray, places: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Per feature, the row of weights that each of some steps of the tree uses."""
         rows = np.add(features.take(places, axis=0).T, classes, order="C")
         rows &= len(self.weights) - 1
+        return rows
+
+    def _odds(self, rows: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+        """Per step, the odds of all members of its class."""
         scores = self.tree.priors.take(kinds, axis=0)
         taken = np.empty_like(scores)
         for feature_rows in rows:
             scores += self.weights.take(feature_rows, axis=0, out=taken, mode="clip")
-        odds = np.exp(scores.clip(-60, 20, out=scores), out=scores)
-        return rows, odds, np.einsum("ij->i", odds)
+        return np.exp(scores.clip(-60, 20, out=scores), out=scores)
+
+    def _draw(self, rows: np.ndarray, kinds: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        """Per step, the first member at which the running probability exceeds its chance."""
+        running = np.empty((BRANCHES, len(kinds)), np.float32)
+        for part in _parts(len(kinds)):
+            running[:, part] = self._odds(rows[:, part], kinds[part]).T
+        for before, member in pairwise(running):
+            member += before
+        return (running[:-1] <= chances * running[-1]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+
+    def _step(self, rows: np.ndarray, right: np.ndarray, drawn: np.ndarray) -> None:
+        """Where the two differ, raise the right member and lower the drawn one in all their rows.
+
+        A weight's gradient is its votes for raising less those for lowering. They are counted in
+        the weight itself, which is in the cache already, and so need no sorting.
+        """
+        weights, wrong = self.weights.ravel(), np.flatnonzero(drawn != right)
+        rows = rows.take(wrong, axis=1)
+        members = np.array([right.take(wrong), drawn.take(wrong)])
+        voted = (BRANCHES * rows + members[:, None]).reshape(2, rows.size)
+        earlier = weights.take(voted, mode="clip")
+        np.add.at(weights, voted[0], np.float32(1))
+        np.subtract.at(weights, voted[1], np.float32(1))
+        gradient = np.rint(weights.take(voted, mode="clip") - earlier)
+
+        # Over all the votes on one weight, these terms add up to the square of its gradient.
+        np.add.at(self.evidence, rows.ravel(), gradient[0] - gradient[1])
+        gradient *= _LEARNING_RATE / np.sqrt(_DAMPING + self.evidence.take(rows.ravel()))
+        weights[voted.ravel()] = (earlier + gradient).ravel()
+
+
+def _parts(steps: int) -> Iterator[slice]:
+    return (slice(start, start + _CACHED_STEPS) for start in range(0, steps, _CACHED_STEPS))
 
 
 def _aligned(values: np.ndarray) -> np.ndarray:
@@ -128,23 +156,6 @@ def _aligned(values: np.ndarray) -> np.ndarray:
     return copy
 
 
-def _draw(odds: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """Per row, the first member at which the running sum of the odds exceeds the limit."""
-    running = odds.T[:-1].copy()
-    for before, member in pairwise(running):
-        member += before
-    return (running <= limits).view(np.uint8).sum(axis=0, dtype=np.uint8)
-
-
-def _tally(votes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The weights that were voted on, and each one's votes for raising less those for lowering."""
-    votes.sort()
-    weights = votes >> 1
-    lasts = np.flatnonzero(np.append(weights[1:] != weights[:-1], True)[: len(votes)])
-    balances = np.cumsum(1 - 2 * (votes & 1), dtype=np.int32).take(lasts).astype(np.float32)
-    return weights.take(lasts).astype(np.int64), np.ediff1d(balances, to_begin=balances[:1])
-
-
 def _hashed_features(
     symbols: np.ndarray, bounds: np.ndarray, shapes: np.ndarray | None
 ) -> np.ndarray:

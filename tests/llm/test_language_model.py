@@ -40,6 +40,27 @@ def test_a_vocabulary_of_any_size_is_one_distribution(sizes):
     assert np.exp(model.log_probabilities(*alone)).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_repeated_and_unknown_symbols_take_the_steps_that_they_take_alone():
+    tree = MaxEnt.untrained(np.array([900, 7, 0.5]), 4, np.array([3, 50, 2_000])).tree
+    symbols = np.array([2_052, 0, -5, 40, 2_052, 0, -5, 700])
+    alone = [
+        (place, *choice)
+        for place, symbol in enumerate(symbols)
+        for _, *choice in zip(*tree.steps(np.array([symbol])))
+    ]
+    assert list(zip(*tree.steps(symbols))) == alone
+    assert {place for place, *_ in alone} == {0, 1, 3, 4, 5, 7}
+
+
+def test_a_minibatch_of_one_repeated_word_moves_no_weight_far():
+    model = MaxEnt.untrained(np.ones(32), feature_bits=16)
+    text = np.zeros(1_000, np.int64), np.array([0, 1_000])
+    before = model.log_probabilities(*text).sum()
+    model.learn(*text)
+    assert 0.6 < np.abs(model.weights).max() <= 0.7
+    assert model.log_probabilities(*text).sum() > before / 2
+
+
 @pytest.mark.parametrize("shared", [10**6, 100])
 def test_rare_words_that_begin_alike_predict_each_other(docs_of, scratch, shared):
     common = [" ".join(f"common{n}" for n in range(1_100))] * 40

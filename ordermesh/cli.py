@@ -100,10 +100,13 @@ def _load_inbox(arguments: argparse.Namespace) -> None:
 def _append(arguments: argparse.Namespace) -> None:
     """Append staged rows to a store with every constraint enforced."""
     spark = build_session()
-    store = fill_store(spark, arguments.folder, arguments.store)
     staged = read_dataset(spark, arguments.folder, "staged_rows", verify=True)
-    staging.append_staged(store, arguments.batch_id, staged)
-    PartitionedOrders(store).catch_up()
+    if is_kept_by_date(store := Warehouse(spark, arguments.store)):
+        DatedStore(store).append_staged(arguments.batch_id, staged)
+    else:
+        store = fill_store(spark, arguments.folder, arguments.store)
+        staging.append_staged(store, arguments.batch_id, staged)
+        PartitionedOrders(store).catch_up()
     _show(store.read(staging.OUTCOMES, arguments.batch_id).groupBy("outcome").count())
 
 
@@ -126,6 +129,12 @@ def _append_by_date(arguments: argparse.Namespace) -> None:
     _show(store.ranges.additions(arguments.batch_id).orderBy("range_id"))
 
 
+def _convert(arguments: argparse.Namespace) -> None:
+    """Turn a plain store into one kept by date range, which holds each order and line once."""
+    store = DatedStore.convert(_existing(arguments.store))
+    _show(store.ranges.inventory().orderBy("range_id"))
+
+
 def _archive(arguments: argparse.Namespace) -> None:
     """Move the old ranges of a store kept by date range to its archive."""
     DatedStore(_existing(arguments.store)).archive(arguments.cutoff)
@@ -228,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
             loader.add_argument(flag, action="store_true", help=effect)
     command("append", _append, "folder", "store", "batch_id")
     command("append-by-date", _append_by_date, "folder", "store", "batch_id")
+    command("convert", _convert, "store")
     archive = command("archive", _archive, "store")
     archive.add_argument("cutoff", type=dt.date.fromisoformat, help=_ARGUMENT_HELP["cutoff"])
     command("compact-ranges", _compact_ranges, "store")

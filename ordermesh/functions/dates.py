@@ -70,9 +70,13 @@ class DateRanges:
         limits = pairwise((None, *self.boundaries, None))
         return [(number, lower, upper) for number, (lower, upper) in enumerate(limits, start=1)]
 
+    def range_of(self, day: dt.date) -> int:
+        """The id of the range that holds ``day``."""
+        return bisect_right(self.boundaries, day) + 1
+
     def touched_by(self, period: Period) -> range:
         """The ids of the ranges that hold a day of ``period``."""
-        first = bisect_right(self.boundaries, period.start) + 1
+        first = self.range_of(period.start)
         last = bisect_left(self.boundaries, period.end) + 1
         return range(first, last + 1)
 

@@ -5,10 +5,13 @@ a column, a filter on it skips all row groups but the few that can match.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from ordermesh.functions.rules import any_of
 from ordermesh.model.graph import Graph
 from ordermesh.sources.graph_store import node_table
 from ordermesh.sources.warehouse import Warehouse
@@ -24,6 +27,10 @@ LOOKUP_PROPERTIES = {
 
 _ROWS_PER_FILE = 4_000_000
 _MIN_FILES = 8
+# Of a longer list, Parquet compares only the least and the greatest value with a page's bounds.
+_SHORT_LIST = 10
+# Beyond so many values, testing each row against one short list after another costs too much.
+MAX_SOUGHT_VALUES = 200
 
 
 def files_for(row_count: int, at_least: int = _MIN_FILES) -> int:
@@ -41,6 +48,13 @@ def clustered(rows: DataFrame, order: Sequence[str], files: int | None = None) -
     return ranges.sortWithinPartitions(*order)
 
 
+def is_among(column: str, values: Collection[object]) -> Column:
+    """Like ``isin``, but a scan sorted by ``column`` also skips the pages between the values."""
+    if not _SHORT_LIST < len(values) <= MAX_SOUGHT_VALUES:
+        return F.col(column).isin(list(values))
+    return any_of([F.col(column).isin(*some) for some in batched(sorted(values), _SHORT_LIST)])
+
+
 def store_extract(
     warehouse: Warehouse,
     batch_id: str,

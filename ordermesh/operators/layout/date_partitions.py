@@ -1,11 +1,13 @@
 """Orders and their lines stored by date range, to be read, amended and retired range by range.
 
 Each line carries its order's date, and both tables are sorted by date within a range, so a period
-shorter than a range is read from its own pages. Bloom filters find rows by their other keys.
+shorter than a range is read from its own pages. Bloom filters find rows by their other keys, and so
+does a ``DayIndex``, which is kept current if the warehouse has one.
 """
 
 import datetime as dt
 from collections import ChainMap, defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +18,8 @@ from ordermesh.functions.dates import YEARLY_RANGES, DateRanges, Period
 from ordermesh.functions.numbers import cents_or_zero
 from ordermesh.model.orders import TABLES, Tables
 from ordermesh.operators.joins import narrowed, present_keys
-from ordermesh.operators.layout.clustering import clustered, files_for
+from ordermesh.operators.layout.clustering import clustered, files_for, is_among
+from ordermesh.operators.layout.day_index import DayIndex
 from ordermesh.sources.parquet_options import findable_by, small_pages
 from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Batch, Warehouse
@@ -52,6 +55,10 @@ class PartitionedOrders:
     warehouse: Warehouse
     ranges: DateRanges = YEARLY_RANGES
 
+    @property
+    def index(self) -> DayIndex:
+        return DayIndex(self.warehouse)
+
     def store(self, batch_id: str, orders: DataFrame, lines: DataFrame | None = None) -> None:
         """Make ``orders`` the live ones, and put any ``lines`` in the ranges of their orders.
 
@@ -72,6 +79,16 @@ class PartitionedOrders:
             batch.replace(live, current, partition_by="range_id", options=_writer_options(live))
             if self._archived():
                 self._add_absent(batch, ARCHIVE_OF[live], rows.where(self._is_archived()))
+        self.index.extend(batch, {_model_table(live): rows for live, rows in tables.items()})
+
+    def preview(self, batch: Batch) -> Tables:
+        """All orders and lines as they will be after a batch that was given to ``start``."""
+        return {
+            _model_table(live): union_all(
+                map(batch.preview, [live, archive] if archive in batch else [live])
+            )
+            for live, archive in ARCHIVE_OF.items()
+        }
 
     def add(self, batch: Batch, orders: DataFrame, lines: DataFrame, scratch: Scratch) -> None:
         """Have a batch add new orders and lines where their ranges lie, live or in the archive.
@@ -87,6 +104,7 @@ class PartitionedOrders:
             batch.append(live, _arranged(live, rows.where(~self._is_archived())))
             if self._archived():
                 batch.append(ARCHIVE_OF[live], _arranged(live, rows.where(self._is_archived())))
+        self.index.extend(batch, {"orders": ranged, "order_products": placed})
 
     def catch_up(self) -> None:
         """In an order store, copy the orders and lines of all batches not yet copied."""
@@ -119,6 +137,11 @@ class PartitionedOrders:
         """Add the ``range_id`` of each row's ``order_date``."""
         return rows.withColumn("range_id", self.ranges.range_id("order_date"))
 
+    def on_days(self, rows: DataFrame, days: Collection[dt.date]) -> DataFrame:
+        """Stored orders or lines of some days, read from those days' ranges and pages alone."""
+        touched = set(map(self.ranges.range_of, days))
+        return rows.where(F.col("range_id").isin(touched) & is_among("order_date", days))
+
     def read_period(self, period: Period) -> DataFrame:
         """The orders of a period, read from the ranges that it touches and no others."""
         return self._within(self.orders(), period).drop("location")
@@ -154,6 +177,7 @@ class PartitionedOrders:
                     rows = self.warehouse[table].unionByName(late)
                     rebuilt = _arranged(table, rows.where(F.col("range_id").isin(ranges)))
                     batch.replace_partitions(table, rebuilt, ranges)
+            self.index.extend(batch, {"orders": late})
         return gaining
 
     def archive(self, batch_id: str, cutoff: dt.date) -> None:
@@ -172,7 +196,8 @@ class PartitionedOrders:
 
         A range is one batch and stays where it is, so a stop costs only the range in hand. The
         superseded files that were written through this warehouse object are removed; the others
-        are left to ``unused_folders``. Returns the ids of the rewritten ranges.
+        are left to ``unused_folders``. The index's newest runs are merged as well. Returns the ids
+        of the rewritten ranges.
         """
         warehouse, due = self.warehouse, defaultdict(list)
         for table in (*ARCHIVE_OF, *ARCHIVE_OF.values()):
@@ -187,6 +212,7 @@ class PartitionedOrders:
                     batch.replace_partitions(table, merged, [range_id], codec)
             for table in tables:
                 warehouse.discard_own_unused(table)
+        self.index.merge_runs()
         return sorted(due)
 
     def additions(self, batch_id: str) -> DataFrame:

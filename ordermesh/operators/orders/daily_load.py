@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ordermesh.functions.dates import Period
 from ordermesh.functions.numbers import cents_or_zero
+from ordermesh.model.orders import Tables
 from ordermesh.operators.orders import customer_counts, ingest, reports
+from ordermesh.operators.orders.dated_store import DatedStore
 from ordermesh.operators.orders.hierarchies import orders_of
-from ordermesh.sources.inputs import read_dataset
+from ordermesh.sources.inputs import is_kept_by_date, read_dataset
 from ordermesh.sources.order_store import fill_store
 from ordermesh.sources.warehouse import Warehouse
 
@@ -29,24 +31,30 @@ def load_and_report(
 ) -> DataFrame:
     """Load an input folder's requests, refresh the order counts and write the month's report.
 
-    The store at ``root`` is created and filled from the folder if it is absent. Each stage is a
-    batch of its own, so a rerun skips the stages that are complete and does the others.
+    The store at ``root`` may be plain or kept by date range. If it is absent, a plain one is
+    created and filled from the folder. Each stage is a batch of its own, so a rerun skips the
+    stages that are complete and does the others.
 
     Returns:
         Per segment: its customers with orders, their orders, and their lines and sales that month.
     """
-    store = fill_store(spark, folder, root)
     requests = read_dataset(spark, folder, "order_requests", verify=True)
-    ingest.ingest_requests(store, batch_id, requests, options)
-    customer_counts.catch_up(store)
+    if is_kept_by_date(store := Warehouse(spark, root)):
+        dated = DatedStore(store)
+        dated.load_requests(batch_id, requests, options)
+        tables = dated.ranges.tables_for(Period.month_of(report_date), dated.tables)
+    else:
+        tables = store = fill_store(spark, folder, root)
+        ingest.ingest_requests(store, batch_id, requests, options)
+        customer_counts.catch_up(store)
     report = month_report_table(report_date)
     with store.batch(f"{report}:{batch_id}") as batch:
-        batch.replace(report, reports.month_orders(store, report_date))
-    return _segment_overview(store, report_date)
+        batch.replace(report, reports.month_orders(tables, report_date))
+    return _segment_overview(store, tables, report_date)
 
 
-def _segment_overview(store: Warehouse, report_date: dt.date) -> DataFrame:
-    orders = orders_of(store).where(Period.month_of(report_date).contains("order_date"))
+def _segment_overview(store: Warehouse, tables: Tables, report_date: dt.date) -> DataFrame:
+    orders = orders_of(tables).where(Period.month_of(report_date).contains("order_date"))
     this_month = (
         store[month_report_table(report_date)]
         .join(orders.select("order_id", "customer_id"), "order_id")

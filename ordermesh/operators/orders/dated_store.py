@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermesh.errors import ConfigurationError
+from ordermesh.errors import ConfigurationError, ConstraintError
 from ordermesh.frames import constant_rows, union_all
 from ordermesh.functions.names import name_key
 from ordermesh.functions.numbers import cents
@@ -18,7 +18,7 @@ from ordermesh.operators.layout.date_partitions import PartitionedOrders
 from ordermesh.operators.orders.customer_counts import CUSTOMER_COUNTS, add_orders, count_orders
 from ordermesh.operators.orders.ingest import DEFAULT_OPTIONS, IngestOptions, prepare_batch
 from ordermesh.operators.orders.staging import prepare_staged
-from ordermesh.sources.inputs import read_order_tables, store_tables
+from ordermesh.sources.inputs import is_kept_by_date, read_order_tables, store_tables
 from ordermesh.sources.order_store import INITIAL_LOAD
 from ordermesh.sources.parquet_options import findable_by
 from ordermesh.sources.scratch import Scratch
@@ -51,6 +51,29 @@ class DatedStore:
         store.take_over(folder)
         return store
 
+    @classmethod
+    def convert(cls, warehouse: Warehouse) -> Self:
+        """Turn a plain store, where it lies, into one kept by date range; or open such a one.
+
+        One batch switches all tables, so readers see the plain store until the other is complete.
+        Quarantine, reports, batch ids and stream progress stay: nothing is loaded again afterwards.
+        The files of the plain tables are left to ``unused_folders``.
+
+        Raises:
+            ConfigurationError: if the warehouse is no order store.
+            ConstraintError: if rows would be lost or doubled, as a line without its order would be.
+        """
+        if is_kept_by_date(warehouse):
+            return cls(warehouse)
+        if "orders" not in warehouse:
+            raise ConfigurationError(f"{warehouse.root} is not an order store")
+        with warehouse.batch("keep-by-date") as batch:
+            batch.drop(*TABLES)
+            for table, rows in _start(batch, warehouse).items():
+                if (placed := rows.count()) != (stored := warehouse[table].count()):
+                    raise ConstraintError(f"{table} has {stored} rows, but {placed} by date range")
+        return cls(warehouse)
+
     @property
     def tables(self) -> Tables:
         """The twelve model tables as they are now, archived rows included."""
@@ -58,14 +81,11 @@ class DatedStore:
 
     def take_over(self, folder: str) -> None:
         """Make an input folder's tables the store's first rows, unless it has been filled."""
-        if INITIAL_LOAD in self.warehouse.batches:
+        if is_kept_by_date(self.warehouse):
             return
         source = read_order_tables(self.warehouse.spark, folder, verify=True)
         with self.warehouse.batch(INITIAL_LOAD) as batch:
-            for table in ENTITIES:
-                _append_named(batch, table, source[table])
-            self.ranges.start(batch, source["orders"], source["order_products"])
-            CUSTOMER_COUNTS.start(batch, count_orders(source["orders"], source))
+            _start(batch, source)
 
     def load_requests(
         self, batch_id: str, requests: DataFrame, options: IngestOptions = DEFAULT_OPTIONS
@@ -133,6 +153,18 @@ class DatedStore:
             self.add(batch, prepare(scratch), scratch)
 
 
+def _start(batch: Batch, source: Tables) -> Tables:
+    """Have a batch store, count and index the model tables. Returns the facts as written."""
+    ranges = PartitionedOrders(batch.warehouse)
+    for table in ENTITIES:
+        _append_named(batch, table, source[table])
+    ranges.start(batch, source["orders"], source["order_products"])
+    CUSTOMER_COUNTS.start(batch, count_orders(source["orders"], source))
+    written = ranges.preview(batch)
+    ranges.index.build(batch, written)
+    return written
+
+
 def _append_named(batch: Batch, table: str, rows: DataFrame) -> None:
     keyed = rows.withColumn(NAME_KEY, name_key("name"))
     batch.declare(table, keyed.schema, options=findable_by("id", NAME_KEY))

@@ -1,7 +1,8 @@
 """Finding orders and lines by key in a store kept by date range, without scanning it.
 
-The store is sorted by date and has Bloom filters on order, customer and product, which every load
-writes along with its rows. A look-up hands its keys to the scans, so they skip what cannot match.
+The store is sorted by date, and has an index of days and Bloom filters for order, customer and
+product, which every load writes along with its rows. A look-up hands its keys and their days to the
+scans, so they skip what cannot match.
 """
 
 from collections.abc import Collection
@@ -14,6 +15,8 @@ from ordermesh.frames import constant_rows, union_all
 from ordermesh.functions.names import name_key
 from ordermesh.functions.numbers import cents
 from ordermesh.operators.joins import narrowed
+from ordermesh.operators.layout.clustering import MAX_SOUGHT_VALUES, is_among
+from ordermesh.operators.layout.date_partitions import PartitionedOrders
 from ordermesh.operators.orders.dated_store import NAME_KEY, DatedStore
 from ordermesh.sources.scratch import Scratch
 
@@ -85,23 +88,32 @@ def look_up(
     if kind == "product":
         products = _fetch(store.warehouse["products"], asked_as(NAME_KEY))
         ids = scratch.keep(products.selectExpr("lookup_key", "id AS product_id"))
-        sold = scratch.keep(_fetch(lines, ids))
+        sold = scratch.keep(_fetch(lines, ids, store.ranges))
         return Found(asked, headers(sold, "order_id").distinct(), sold)
     if kind == "day":
         days = store.ranges.with_range(asked_as("order_date", key.try_cast("date")))
         days = days.where(F.col("order_date").cast("string") == key)
         return Found(asked, headers(_fetch(orders, days)), _fetch(lines, days))
     wanted = asked_as("id" if kind == "order" else "customer_id")
-    found = scratch.keep(headers(_fetch(orders, wanted)))
+    found = scratch.keep(headers(_fetch(orders, wanted, store.ranges)))
     return Found(asked, found, _fetch(lines, store.ranges.with_range(found)))
 
 
-def _fetch(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join on all columns of ``wanted`` but ``lookup_key``, reading as little as can be."""
+def _fetch(
+    stored: DataFrame, wanted: DataFrame, ranges: PartitionedOrders | None = None
+) -> DataFrame:
+    """Join on all columns of ``wanted`` but ``lookup_key``, reading as little as can be.
+
+    Args:
+        ranges: where ``stored`` lies, if their index covers those columns.
+    """
     columns = [column for column in wanted.columns if column != "lookup_key"]
     listed = wanted.select(*columns).take(MAX_LISTED_KEYS + 1)
     if len(listed) > MAX_LISTED_KEYS:
         return narrowed(stored, wanted, columns).join(wanted, columns)
     for column in columns:
-        stored = stored.where(F.col(column).isin({row[column] for row in listed}))
+        values = {row[column] for row in listed}
+        stored = stored.where(is_among(column, values))
+        if ranges and (days := ranges.index.days_of(column, values, MAX_SOUGHT_VALUES)) is not None:
+            stored = ranges.on_days(stored, days)
     return stored.join(F.broadcast(wanted), columns)

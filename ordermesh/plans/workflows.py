@@ -19,6 +19,7 @@ from ordermesh.plans import reports as on_store
 from ordermesh.session import run_together
 from ordermesh.sources.graph_store import load_graph
 from ordermesh.sources.inputs import read_dataset
+from ordermesh.sources.order_store import extend_input
 from ordermesh.sources.scratch import Scratch, new_folder, save_result
 from ordermesh.sources.warehouse import Warehouse
 from ordermesh.streaming.orders import ingest_stream, known_before_stream
@@ -158,6 +159,28 @@ def store_lookups(spark: SparkSession, folder: str, root: str = "") -> DataFrame
     return union_all(run_together(spark, wanted))
 
 
+def store_conversion(
+    spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2023, 1, 1)
+) -> DataFrame:
+    """Convert a plain store to one kept by date range, archive its old years, and size each range.
+
+    A range's different ``customers`` and ``products`` are counted in the index alone.
+    """
+    store = DatedStore.convert(extend_input(spark, folder))
+    store.archive(cutoff)
+    entries = store.ranges.with_range(store.ranges.index.entries())
+    variety = (
+        entries.where(F.col("key_column") != "id")
+        .dropDuplicates(["range_id", "key_column", "key"])
+        .groupBy("range_id")
+        .agg(
+            F.count_if(F.col("key_column") == "customer_id").alias("customers"),
+            F.count_if(F.col("key_column") == "product_id").alias("products"),
+        )
+    )
+    return store.ranges.inventory().join(variety, "range_id")
+
+
 def graph_retract(
     spark: SparkSession,
     folder: str,

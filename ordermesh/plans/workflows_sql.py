@@ -240,3 +240,11 @@ JOIN (
     WITH graph_nodes AS (FROM nodes_left), graph_edges AS (FROM edges_left) FROM ({_STANDINGS})
 ) a USING (node_id, label)
 """
+
+STORE_CONVERSION = f"""
+SELECT {shared.RANGE_ID} AS range_id, if(year(order_date) < 2023, 'archive', 'live') AS location,
+       count(DISTINCT o.id) AS orders, count(l.id) AS lines,
+       round(coalesce(sum(sales), 0), 2) AS sales,
+       count(DISTINCT customer_id) AS customers, count(DISTINCT product_id) AS products
+FROM order_headers o LEFT JOIN order_products l ON l.order_id = o.id GROUP BY ALL
+"""

@@ -254,8 +254,13 @@ class Batch:
     def clear(self) -> None:
         """Start afresh: drop all tables, and forget all earlier batch ids and stream progress."""
         self._manifest.forgotten = len(self._manifest.batches) - 1
-        self._manifest.dropped = sorted({*self._manifest.dropped, *self._tables})
-        self._tables.clear()
+        self.drop(*self._tables)
+
+    def drop(self, *tables: str) -> None:
+        """Take tables out of the warehouse. Their files stay, and count as unused."""
+        self._manifest.dropped = sorted({*self._manifest.dropped, *tables})
+        for table in tables:
+            del self._tables[table]
 
     def declare(
         self,
@@ -333,6 +338,9 @@ class Batch:
             self.flush()
             self.warehouse._publish(self._manifest)
 
+    def __contains__(self, table: object) -> bool:
+        return table in self._tables
+
     def __enter__(self) -> Self:
         return self
 

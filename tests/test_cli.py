@@ -59,6 +59,11 @@ def test_a_store_is_loaded_appended_to_compacted_and_audited(run, spark, folder_
     assert run("audit", store) == ""
     assert rows_of(Warehouse(spark, str(store))["markets"], "name") == [("North",), ("South",)]
 
+    assert "live" in run("convert", store)
+    late = [line("late line", "stored order", seq=1, table_name="order_products")]
+    assert "appended" in run("append", folder_of(staged_rows=late), store, "wednesday")
+    assert "|rake|2|3|" in run("look-up", store, "product", "Rake").replace(" ", "")
+
 
 def test_superseded_manifests_are_listed(run, warehouse):
     for batch_id in ("first", "second"):

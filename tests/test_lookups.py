@@ -23,6 +23,12 @@ RAREST = """
 SELECT {key}::VARCHAR, count(*) FROM order_products JOIN order_headers o ON o.id = order_id
 GROUP BY ALL ORDER BY 2, 1 LIMIT 1
 """
+# Of the products that sell on over ten days and in at least six years, the one on fewest lines.
+SELDOM_SOLD = """
+SELECT p.id, p.name, count(DISTINCT order_date) AS days, count(*)
+FROM order_products JOIN order_headers o ON o.id = order_id JOIN products p ON p.id = product_id
+GROUP BY ALL HAVING days > 10 AND count(DISTINCT year(order_date)) >= 6 ORDER BY 4, 1 LIMIT 1
+"""
 KEYS = {"order": "order_id", "customer": "customer_id", "day": "order_date"}
 
 
@@ -70,6 +76,19 @@ def test_one_rare_key_skips_most_orders_and_lines(
     assert [row.lines for row in summary.collect()] == [lines]
 
 
+def test_a_product_that_sells_every_year_is_read_from_the_pages_of_its_days(
+    large_store, large_sample, scratch, monkeypatch
+):
+    [(product_id, name, days, lines)] = sql_rows(large_sample, SELDOM_SOLD)
+    entries = large_store.ranges.index.entries_of("product_id", [product_id])
+    assert days <= scanned_rows(entries) <= 3 * parquet_options.PAGE_ROWS
+    keep, frames = scratch.keep, []
+    monkeypatch.setattr(scratch, "keep", lambda rows: frames.append(rows) or keep(rows))
+    assert lookups.look_up(large_store, "product", [name], scratch).lines.count() == lines
+    read = sum(scanned_rows(rows, "/order_products") for rows in frames)
+    assert lines <= read <= 1.5 * days * parquet_options.PAGE_ROWS
+
+
 def test_the_month_report_reads_about_one_month_of_lines(spark, large_store):
     report = reports.month_orders(spark, large_store.warehouse.root, dt.date(2024, 6, 15))
     size = report.groupBy().count()

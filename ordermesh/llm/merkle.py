@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordermesh.frames import constant_rows, union_all
+from ordermesh.functions.rules import first_that_applies
 from ordermesh.llm.multiproof import Level, expand, missing_nodes
 from ordermesh.operators.numbering import number_rows
 from ordermesh.sources.scratch import Scratch
@@ -191,6 +192,44 @@ def verify(proofs: DataFrame, leaf: Column | str, root: str | None) -> DataFrame
     return folded.withColumn("verified", (F.col("folded_root") == F.lit(root)).eqNullSafe(True))
 
 
+def reconcile(
+    docs: DataFrame, manifest: Manifest, root: str | None, fields: Sequence[str] = FIELDS
+) -> DataFrame:
+    """Hold a delivered dataset against its manifest, and that against the published ``root``.
+
+    Only digests are shuffled. Rows without an id are judged together, as are those that share one,
+    so a repeated row must be repeated as often as recorded. Columns beyond ``fields`` have no
+    effect, and two empty sides give no rows. A row that was taken out of both ``docs`` and the
+    manifest's leaves goes unnoticed; only the root of a new manifest of ``docs`` rules that out.
+
+    Returns:
+        Per ``doc_id`` of either side: its rows ``recorded`` and ``delivered``, and the first
+        ``status`` that applies. ``unproven``: a proof does not lead to ``root``, which one forged
+        leaf causes for its whole partition. ``added``: none is recorded. ``missing``: none is
+        delivered. ``altered``: the two sides differ. Otherwise ``intact``.
+    """
+    recorded = verify(prove(manifest), "leaf", root).select("doc_id", "leaf", "verified")
+    delivered = docs.select("doc_id", leaf_digest(fields).alias("leaf"))
+    by_leaf = (
+        recorded.unionByName(delivered, allowMissingColumns=True)
+        .groupBy("doc_id", "leaf")
+        .agg(
+            F.count("verified").alias("recorded"),
+            F.count_if(F.isnull("verified")).alias("delivered"),
+            F.every("verified").alias("verified"),
+        )
+    )
+    rules = {
+        "unproven": ~F.every("verified"),
+        "added": F.sum("recorded") == 0,
+        "missing": F.sum("delivered") == 0,
+        "altered": F.some(F.col("recorded") != F.col("delivered")),
+        "intact": F.lit(True),
+    }
+    sides = (F.sum(side).alias(side) for side in ("recorded", "delivered"))
+    return by_leaf.groupBy("doc_id").agg(*sides, first_that_applies(rules).alias("status"))
+
+
 def _with_ancestors(bottom: DataFrame, widest: Level, scratch: Scratch) -> DataFrame:
     """The bottom nodes of some trees and all above them, each with its ``height``."""
     fanout = widest.fanout

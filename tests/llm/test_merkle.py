@@ -113,3 +113,21 @@ def test_no_rows_give_no_root_and_no_proofs(frame_of, scratch):
     manifest = merkle.build_manifest(frame_of([]), scratch)
     assert manifest.root is None
     assert merkle.verify(merkle.prove(manifest), "leaf", manifest.root).collect() == []
+
+
+def test_a_delivery_is_reconciled_with_its_manifest(docs_of, scratch):
+    fields = ("doc_id", "text")
+    same = [(1, "as it was"), (None, "no id"), (2, None), (3, "twice"), (3, "twice")]
+    recorded = docs_of([*same, (4, None), (5, "lost"), (6, "once")], ["lang"])
+    # The delivery's faults are made up for the test.
+    delivered = docs_of([*same, (4, ""), (6, "once"), (6, "once"), (7, "new")], ["leaf", "status"])
+    manifest = merkle.build_manifest(recorded, scratch, fields)
+    intact = [(1, 1, 1, "intact"), (None, 1, 1, "intact"), (2, 1, 1, "intact"), (3, 2, 2, "intact")]
+    faults = [(4, 1, 1, "altered"), (5, 1, 0, "missing"), (6, 1, 2, "altered"), (7, 0, 1, "added")]
+    assert_rows(merkle.reconcile(delivered, manifest, manifest.root, fields), intact + faults)
+
+    forged = merkle.build_manifest(delivered.withColumn("lang", F.lit("lang")), scratch, fields)
+    found = merkle.reconcile(delivered, forged, manifest.root, fields).collect()
+    assert {row.status for row in found} == {"unproven"}
+    nothing = merkle.build_manifest(recorded.limit(0), scratch, fields)
+    assert merkle.reconcile(recorded.limit(0), nothing, None, fields).collect() == []

@@ -121,6 +121,29 @@ def audit_filters(
     )
 
 
+def cheapest_orders(steps: DataFrame, costs: Mapping[str, int]) -> DataFrame:
+    """Per ``part`` of an audit: the ``filter_order`` to run, its ``cost``, and the ``worst_cost``.
+
+    All orders keep the same documents, but a filter need examine only those that reach it. As the
+    audit's counts are exact, so is the choice, however the filters overlap. Of equally cheap
+    orders, the first by name wins. No steps give no rows.
+
+    Args:
+        costs: what each filter spends on one document, in any whole unit; 1 for one not listed.
+    """
+    price = F.lit(1)
+    for name, cost in costs.items():
+        price = F.when(F.col("filter") == name, cost).otherwise(price)
+    spent = F.sum(price * (F.col("kept") + F.col("removed")))
+    return (
+        steps.groupBy("part", "filter_order")
+        .agg(spent.alias("cost"))
+        .groupBy("part")
+        .agg(F.min(F.struct("cost", "filter_order")).alias("best"), F.max("cost").alias("worst"))
+        .selectExpr("part", "best.filter_order", "best.cost", "worst AS worst_cost")
+    )
+
+
 def _failure_masks(
     docs: DataFrame, filters: Sequence[Filter], part: str, scratch: Scratch
 ) -> DataFrame:

@@ -119,3 +119,23 @@ def test_equal_nodes_stay_shared():
     for level in [*range(7), 3, 2]:
         diagram.swap(level)
         assert diagram.size == 1 + 2 * 8
+
+
+@pytest.mark.parametrize("costs", [{}, {"a": 9, "b": 2, "c": 4}, dict.fromkeys("abcd", 0)])
+def test_the_cheapest_order_equals_trying_them_all(docs_of, scratch, costs):
+    draw = random.Random(2)
+    texts = ["".join(draw.choices(["ab", "a", "a", "c", "d", "", ""], k=2)) for _ in range(80)]
+
+    def cost_of(order):
+        left, spent = texts, 0
+        for letter in order:
+            spent += costs.get(letter, 1) * len(left)
+            left = [text for text in left if letter not in text]
+        return spent
+
+    filters = {letter: filter_audit.containing(letter) for letter in "abcd"}
+    steps = audit_filters(docs_of(enumerate(texts), ["lang"]), filters, scratch)
+    best, *_, worst = sorted(permutations("abcd"), key=cost_of)
+    expected = [("lang", list(best), cost_of(best), cost_of(worst))]
+    assert list(map(tuple, filter_audit.cheapest_orders(steps, costs).collect())) == expected
+    assert filter_audit.cheapest_orders(steps.limit(0), costs).collect() == []

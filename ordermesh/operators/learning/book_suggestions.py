@@ -6,14 +6,16 @@ algorithms for middleware", 2003), so the long list of a popular book is read no
 matter, and the result is exactly that of reading every list to its end.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermesh.frames import union_all
 from ordermesh.model.graph import Graph
-from ordermesh.operators.joins import join_aggregate
+from ordermesh.operators.joins import join_aggregate, shuffle_partitions
 from ordermesh.operators.numbering import number_rows
-from ordermesh.operators.pairs import pairs_sharing, shared_group_counts
+from ordermesh.operators.pairs import pairs_sharing, shared_group_counts, side_counts
 from ordermesh.sources.scratch import Scratch
 
 # A book's co-borrowing rates are damped as if this many more readers had borrowed it alone.
@@ -22,6 +24,9 @@ PRIOR_READERS = 20
 # Affinities are whole multiples of one over this, so the order of addition cannot break a tie.
 SCORE_UNITS = 10**12
 
+# About how many entries of the lists one task adds up or looks up.
+ENTRIES_PER_TASK = 500_000
+
 # How far the lists are read at first, and how much further in each later pass.
 _FIRST_DEPTH = 32
 _DEPTH_GROWTH = 8
@@ -78,14 +83,16 @@ def _best_related(loans: DataFrame, related: DataFrame, scratch: Scratch, k: int
     while True:
         reads = loans.withColumnRenamed("book_id", "read")
         upcoming = scratch.keep(reads.join(related.where(F.col("place") == depth), "read"))
+        entries = reads.join(related.where(F.col("place") < depth), "read")
+        tasks = _tasks_for(scratch.spark, entries.count())
         met = scratch.keep(
-            _scores(reads.join(related.where(F.col("place") < depth), "read"))
+            _scores(entries, tasks)
             .withColumnRenamed("score", "affinity")
             .join(loans, _LOAN, "left_anti")
         )
-        lookups = pairs_sharing(met.select(*_LOAN), upcoming.select(*reads.columns), "student_id")
-        deeper = lookups.join(related.where(F.col("place") >= depth), ["read", "book_id"])
-        exact = _scores(met.unionByName(deeper.select(*met.columns)))
+        tails = related.where(F.col("place") >= depth)
+        deeper = _looked_up(met.select(*_LOAN), upcoming.select(*reads.columns), tails)
+        exact = _scores(met.unionByName(deeper.select(*met.columns)), tasks)
         best = scratch.advance(met, _first(exact, k).drop("position"))
 
         limits = upcoming.groupBy("student_id").agg(
@@ -103,8 +110,23 @@ def _best_related(loans: DataFrame, related: DataFrame, scratch: Scratch, k: int
         depth *= _DEPTH_GROWTH
 
 
-def _scores(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*_LOAN, "rank").agg(F.sum("affinity").alias("score"))
+def _looked_up(candidates: DataFrame, reads: DataFrame, lists: DataFrame) -> DataFrame:
+    """The entries for each student's candidates in the lists of the books that they have read."""
+    sides = side_counts(candidates, reads, "student_id")
+    [(total,)] = sides.agg(F.sum(F.col("left") * F.col("right"))).collect()
+    tasks, keys = _tasks_for(lists.sparkSession, total or 0), ["read", "book_id"]
+    lookups = pairs_sharing(candidates, reads, "student_id")
+    return lookups.repartition(tasks, *keys).join(lists.repartition(tasks, *keys), keys)
+
+
+def _scores(entries: DataFrame, tasks: int) -> DataFrame:
+    dealt = entries.repartition(tasks, *_LOAN)
+    return dealt.groupBy(*_LOAN, "rank").agg(F.sum("affinity").alias("score"))
+
+
+def _tasks_for(spark: SparkSession, entries: int) -> int:
+    """A session's partitions suit the loans, which are far fewer than the entries they lead to."""
+    return max(shuffle_partitions(spark), math.ceil(entries / ENTRIES_PER_TASK))
 
 
 def _popular_fill(

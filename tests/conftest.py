@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from itertools import chain
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ordermesh.model.graph import Graph
 from ordermesh.session import local_session
@@ -115,3 +115,21 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def watch_writes(monkeypatch) -> Callable[..., list]:
+    """From then on, lists a measure of each frame that is written to a matching path."""
+
+    def watch(measure: Callable[[DataFrame], object], path_part: str = "") -> list:
+        write, measured = DataFrameWriter.parquet, []
+
+        def measuring(writer: DataFrameWriter, path: str, **options: object) -> None:
+            if path_part in path:
+                measured.append(measure(writer._df))
+            write(writer, path, **options)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", measuring)
+        return measured
+
+    return watch

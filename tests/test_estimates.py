@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 
@@ -15,6 +16,7 @@ from ordermesh.plans import estimates
 from ordermesh.plans.shared_sql import COURSES_TAKEN, PLACES
 from ordermesh.sources.inputs import read_graph, read_order_tables
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
+from tests.support.inspection import executed_plan
 from tests.support.made_up import edges, nodes, order, tiny_store, uid
 
 
@@ -231,3 +233,20 @@ def test_suggestions_equal_those_from_all_pairs_of_whole_histories(graph_of, scr
     loans = [(student, book) for student, history in enumerate(histories) for book in history]
     suggestions = book_suggestions.suggest_books(graph_of(edges("borrowed", *loans)), scratch)
     assert rows_of(suggestions) == expected
+
+
+def test_suggestions_take_as_many_tasks_as_their_entries_call_for(
+    graph_of, scratch, watch_writes, monkeypatch
+):
+    monkeypatch.setattr(book_suggestions, "ENTRIES_PER_TASK", 50, raising=False)
+    loans = {(0, book) for book in range(40)} | {(1, book) for book in range(20, 60)}
+    plans = watch_writes(executed_plan)
+    suggestions = book_suggestions.suggest_books(graph_of(edges("borrowed", *loans)), scratch)
+    assert_full_lists_of_unread_books(rows_of(suggestions), loans)
+
+    def most_tasks(key: str) -> int:
+        exchange = rf"hashpartitioning\({key}#\w+, book_id#\w+, (\d+)\)"
+        return max(map(int, re.findall(exchange, "".join(plans))), default=0)
+
+    assert most_tasks("student_id") >= len(loans) * 32 / 50
+    assert most_tasks("read") >= 13 * 40 / 50

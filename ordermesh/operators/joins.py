@@ -35,7 +35,7 @@ def narrowed(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> Data
     If Spark will broadcast either side, nothing needs doing. Otherwise a Bloom filter of the
     batch's keys, which has a bounded size, drops nearly all rows that the join would drop anyway.
     """
-    if _fits_broadcast(stored) or _fits_broadcast(offered.select(*keys)):
+    if fits_broadcast(stored) or fits_broadcast(offered.select(*keys)):
         return stored
     return probably_matching(stored, offered, keys)
 
@@ -64,7 +64,7 @@ def absent_rows(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
     return join_aggregate(offered, present_keys(offered, stored, keys), keys, "left_anti")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's estimate of a frame's size is within the session's limit."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -17,10 +17,11 @@ from ordermesh.frames import constant_rows, union_all
 from ordermesh.functions.dates import YEARLY_RANGES, DateRanges, Period
 from ordermesh.functions.numbers import cents_or_zero
 from ordermesh.model.orders import TABLES, Tables
-from ordermesh.operators.joins import narrowed, present_keys
-from ordermesh.operators.layout.clustering import clustered, files_for, is_among
+from ordermesh.operators.joins import fits_broadcast, narrowed, present_keys
+from ordermesh.operators.layout.clustering import files_for, is_among
 from ordermesh.operators.layout.day_index import DayIndex
-from ordermesh.sources.parquet_options import findable_by, small_pages
+from ordermesh.operators.packing import join_packed, shuffle_packed
+from ordermesh.sources.parquet_options import DENSE_CODEC, findable_by, small_pages
 from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Batch, Warehouse
 
@@ -71,12 +72,18 @@ class PartitionedOrders:
             self.start(batch, orders, lines)
 
     def start(self, batch: Batch, orders: DataFrame, lines: DataFrame | None = None) -> None:
-        """Have a batch do what ``store`` does."""
+        """Have a batch do what ``store`` does.
+
+        Lines are shuffled once. If it takes that shuffle to find their orders, each task sorts its
+        own lines, so a day lies in a few pages of each file of its range rather than in one file.
+        """
         ranged = self.with_range(orders)
         tables = {LIVE_ORDERS: ranged} | ({LIVE_LINES: _placed(lines, ranged)} if lines else {})
         for live, rows in tables.items():
-            current = _arranged(live, rows.where(~self._is_archived()))
-            batch.replace(live, current, partition_by="range_id", options=_writer_options(live))
+            is_dealt = live == LIVE_LINES and not fits_broadcast(_places(ranged))
+            arrange = _sorted_by_task if is_dealt else _arranged
+            current = arrange(live, rows.where(~self._is_archived()))
+            batch.replace(live, current, "range_id", DENSE_CODEC, _writer_options(live))
             if self._archived():
                 self._add_absent(batch, ARCHIVE_OF[live], rows.where(self._is_archived()))
         self.index.extend(batch, {_model_table(live): rows for live, rows in tables.items()})
@@ -274,13 +281,28 @@ class PartitionedOrders:
         )
 
 
+def _places(ranged_orders: DataFrame) -> DataFrame:
+    return ranged_orders.selectExpr("id AS order_id", "order_date", "range_id")
+
+
 def _placed(lines: DataFrame, ranged_orders: DataFrame) -> DataFrame:
-    ranges = ranged_orders.selectExpr("id AS order_id", "order_date", "range_id")
-    return lines.join(ranges, "order_id").select(*lines.columns, "order_date", "range_id")
+    placed = join_packed(lines, _places(ranged_orders), ["order_id"])
+    return placed.select(*lines.columns, "order_date", "range_id")
 
 
 def _arranged(table: str, rows: DataFrame, files: int | None = None) -> DataFrame:
-    return clustered(rows, ["range_id", "order_date", *_SORT_KEYS[_model_table(table)]], files)
+    """``rows`` cut into sorted stretches of dates. Ids let a busy day span several of them."""
+    cuts = [files, *_sort_order(table)] if files else _sort_order(table)
+    dealt = shuffle_packed(rows, lambda packed: packed.repartitionByRange(*cuts))
+    return _sorted_by_task(table, dealt)
+
+
+def _sorted_by_task(table: str, rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions(*_sort_order(table))
+
+
+def _sort_order(table: str) -> list[str]:
+    return ["range_id", "order_date", *_SORT_KEYS[_model_table(table)]]
 
 
 def _writer_options(table: str) -> dict[str, str]:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ordermesh.frames import union_all
 from ordermesh.model.orders import Tables
-from ordermesh.operators.layout.clustering import clustered, files_for, is_among
-from ordermesh.sources.parquet_options import small_pages
+from ordermesh.operators.layout.clustering import files_for, is_among
+from ordermesh.operators.packing import shuffle_packed
+from ordermesh.sources.parquet_options import DENSE_CODEC, small_pages
 from ordermesh.sources.warehouse import Batch, Warehouse
 
 DAY_INDEX = "index/days"
@@ -36,13 +37,13 @@ class DayIndex:
 
     def build(self, batch: Batch, dated: Tables) -> None:
         """Have a batch index just these orders and lines, all of which have an ``order_date``."""
-        run = self._run(_entries(dated))
-        batch.replace(DAY_INDEX, run, partition_by=_RUN, options=small_pages())
+        run = self._run(_day_lists(dated))
+        batch.replace(DAY_INDEX, run, _RUN, DENSE_CODEC, small_pages())
 
     def extend(self, batch: Batch, dated: Tables) -> None:
         """Have a batch index further orders or lines, if there is an index. No file is touched."""
         if DAY_INDEX in self.warehouse:
-            batch.append(DAY_INDEX, self._run(_entries(dated)))
+            batch.append(DAY_INDEX, self._run(_day_lists(dated)))
 
     def entries(self) -> DataFrame:
         """All entries. One that several runs hold appears several times."""
@@ -70,16 +71,26 @@ class DayIndex:
             return
         sizes = dict(warehouse[DAY_INDEX].groupBy(_RUN).count().collect())
         if due := runs_to_merge(sizes):
-            entries = warehouse.read_partitions(DAY_INDEX, due).select(*_ENTRY)
+            lists = _gathered(warehouse.read_partitions(DAY_INDEX, due))
             files = files_for(sum(sizes[run] for run in due), at_least=1)
             with warehouse.batch(f"merge-index@{len(warehouse.batches)}") as batch:
-                batch.replace_partitions(DAY_INDEX, self._run(entries, files), due, "zstd")
+                batch.replace_partitions(DAY_INDEX, self._run(lists, files), due, DENSE_CODEC)
             warehouse.discard_own_unused(DAY_INDEX)
 
-    def _run(self, entries: DataFrame, files: int | None = None) -> DataFrame:
-        """A hot key has at most one entry a day, and tasks drop repeats before they shuffle."""
-        number = F.lit(len(self.warehouse.batches))
-        return clustered(entries.distinct(), _ENTRY, files).withColumn(_RUN, number)
+    def _run(self, lists: DataFrame, files: int | None = None) -> DataFrame:
+        """The different entries of keys that come with lists of ``days``, sorted."""
+        cuts = [files, "key"] if files else ["key"]
+
+        def deal(packed: DataFrame) -> DataFrame:
+            days = F.array_distinct(F.flatten(F.collect_list("days"))).alias("days")
+            return packed.repartitionByRange(*cuts).groupBy("key", "key_column").agg(days)
+
+        return (
+            shuffle_packed(lists, deal, ["key"])
+            .selectExpr("key", "key_column", "inline(days)")
+            .sortWithinPartitions(*_ENTRY)
+            .withColumn(_RUN, F.lit(len(self.warehouse.batches)))
+        )
 
 
 def runs_to_merge(sizes: Mapping[int, int]) -> list[int]:
@@ -92,9 +103,18 @@ def runs_to_merge(sizes: Mapping[int, int]) -> list[int]:
     return []
 
 
-def _entries(dated: Tables) -> DataFrame:
-    def of_table(table: str) -> DataFrame:
-        keys = dated[table].unpivot("order_date", SEARCH_KEYS[table], "key_column", "key")
-        return keys.select(*_ENTRY)
+def _day_lists(dated: Tables) -> DataFrame:
+    def of_column(table: str, column: str) -> DataFrame:
+        entries = dated[table].unpivot("order_date", column, "key_column", "key")
+        if column == "id":
+            # An order has one day, so there is nothing to gather.
+            return entries.selectExpr("key", "key_column", "array(struct(order_date)) AS days")
+        return _gathered(entries)
+
+    return union_all(of_column(table, column) for table in dated for column in SEARCH_KEYS[table])
+
 
-    return union_all(map(of_table, dated))
+def _gathered(entries: DataFrame) -> DataFrame:
+    """Each key with its different ``days``. However hot it is, a task sends one row for it."""
+    days = F.collect_set(F.struct("order_date")).alias("days")
+    return shuffle_packed(entries, lambda e: e.groupBy("key", "key_column").agg(days), ["key"])

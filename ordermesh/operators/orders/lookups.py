@@ -18,6 +18,7 @@ from ordermesh.operators.joins import narrowed
 from ordermesh.operators.layout.clustering import MAX_SOUGHT_VALUES, is_among
 from ordermesh.operators.layout.date_partitions import PartitionedOrders
 from ordermesh.operators.orders.dated_store import NAME_KEY, DatedStore
+from ordermesh.operators.packing import join_packed, shuffle_packed
 from ordermesh.sources.scratch import Scratch
 
 # Up to so many keys are handed to a scan. More would be found in most row groups anyway.
@@ -44,14 +45,14 @@ class Found(NamedTuple):
         rows = [
             self.keys,
             self.orders.select("lookup_key", "order_id", "order_date"),
-            self.lines.select("lookup_key", "id", "sales", "profit"),
+            self.lines.selectExpr("lookup_key", "true AS is_line", "sales", "profit"),
         ]
         return (
             union_all(rows, fill_missing=True)
             .groupBy("lookup_key")
             .agg(
                 F.count("order_id").alias("orders"),
-                F.count("id").alias("lines"),
+                F.count("is_line").alias("lines"),
                 F.max("order_date").alias("last_order_date"),
                 cents(F.sum("sales")).alias("total_sales"),
                 cents(F.sum("profit")).alias("total_profit"),
@@ -88,8 +89,11 @@ def look_up(
     if kind == "product":
         products = _fetch(store.warehouse["products"], asked_as(NAME_KEY))
         ids = scratch.keep(products.selectExpr("lookup_key", "id AS product_id"))
-        sold = scratch.keep(_fetch(lines, ids, store.ranges))
-        return Found(asked, headers(sold, "order_id").distinct(), sold)
+        sold = _fetch(lines, ids, store.ranges)
+        # Many products may have most of the store's lines, which are better read than copied.
+        if ids.count() <= MAX_LISTED_KEYS:
+            sold = scratch.keep(sold)
+        return Found(asked, shuffle_packed(headers(sold, "order_id"), lambda o: o.distinct()), sold)
     if kind == "day":
         days = store.ranges.with_range(asked_as("order_date", key.try_cast("date")))
         days = days.where(F.col("order_date").cast("string") == key)
@@ -110,7 +114,7 @@ def _fetch(
     columns = [column for column in wanted.columns if column != "lookup_key"]
     listed = wanted.select(*columns).take(MAX_LISTED_KEYS + 1)
     if len(listed) > MAX_LISTED_KEYS:
-        return narrowed(stored, wanted, columns).join(wanted, columns)
+        return join_packed(narrowed(stored, wanted, columns), wanted, columns)
     for column in columns:
         values = {row[column] for row in listed}
         stored = stored.where(is_among(column, values))

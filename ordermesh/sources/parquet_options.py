@@ -2,6 +2,8 @@
 
 ROW_GROUP_ROWS = 65_536
 PAGE_ROWS = 1_024
+# For large tables that consist mostly of ids, whose hex digits Snappy cannot shorten.
+DENSE_CODEC = "zstd"
 
 
 def findable_by(*columns: str) -> dict[str, str]:

@@ -72,6 +72,10 @@ def files_of(frame: DataFrame) -> set[Path]:
     return set(map(local_path, frame.inputFiles()))
 
 
+def codecs_of(frame: DataFrame) -> set[str]:
+    return {pq.read_metadata(file).row_group(0).column(0).compression for file in files_of(frame)}
+
+
 def files_under(url: str) -> set[Path]:
     return set(local_path(url).rglob("*.parquet"))
 

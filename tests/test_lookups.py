@@ -13,7 +13,7 @@ from ordermesh.sources import parquet_options
 from ordermesh.sources.inputs import read_dataset
 from ordermesh.sources.order_store import fill_store
 from tests.support.compare import rows_of, sql_rows
-from tests.support.inspection import files_under, scanned_rows
+from tests.support.inspection import codecs_of, files_under, scanned_rows, shuffled_rows
 from tests.support.made_up import DAY, frame, item, line, order, request, tiny_store, uid
 
 OLD_DAY = dt.date(2021, 5, 5)
@@ -150,3 +150,19 @@ def test_few_and_many_keys_find_the_same(small_store, scratch, monkeypatch, kind
 def test_an_unknown_kind_is_refused(small_store, scratch):
     with pytest.raises(ValueError, match="not by 'city'"):
         lookups.look_up(small_store, "city", ["Brook"], scratch)
+
+
+def test_lines_are_shuffled_once_to_be_stored_and_not_copied_to_be_found(
+    spark, folder_of, warehouse, scratch, configure, watch_writes, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    orders = [order(n, DAY - dt.timedelta(n)) for n in range(10)]
+    datasets = {"order_headers": orders, "order_products": [line(n, n % 10) for n in range(200)]}
+    shuffled = watch_writes(shuffled_rows, "live/order_products")
+    store = DatedStore.fill(spark, folder_of(**tiny_store() | datasets), warehouse.root)
+    assert shuffled == [200 + 10] and codecs_of(store.ranges.lines()) == {"ZSTD"}
+
+    monkeypatch.setattr(lookups, "MAX_LISTED_KEYS", 0)
+    copied = watch_writes(lambda rows: rows.count())
+    summary = lookups.look_up(store, "product", ["Rake"], scratch).summary()
+    assert rows_of(summary) == [("rake", 10, 200, DAY, 2000.0, 400.0)] and max(copied) == 1

@@ -35,9 +35,12 @@ def narrowed(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> Data
     If Spark will broadcast either side, nothing needs doing. Otherwise a Bloom filter of the
     batch's keys, which has a bounded size, drops nearly all rows that the join would drop anyway.
     """
-    if fits_broadcast(stored) or fits_broadcast(offered.select(*keys)):
-        return stored
-    return probably_matching(stored, offered, keys)
+    return stored if fits_broadcast(offered.select(*keys)) else thinned(stored, offered, keys)
+
+
+def thinned(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``narrowed``, for a join in which the batch is not broadcast however small it is."""
+    return stored if fits_broadcast(stored) else probably_matching(stored, offered, keys)
 
 
 def matching_rows(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:

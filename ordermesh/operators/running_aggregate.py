@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 
-from ordermesh.sources.keyed_table import KeyedTable
+from ordermesh.sources.keyed_table import PART, KeyedTable
 from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Batch, Warehouse
 
@@ -22,6 +22,7 @@ class RunningAggregate:
         merges: per measure, the function that combines its partial values.
         section: as for ``KeyedTable``.
         derived: further stored columns, as expressions of the merged measures.
+        codec: as for ``KeyedTable``.
     """
 
     table: str
@@ -29,10 +30,11 @@ class RunningAggregate:
     merges: Mapping[str, Callable[[str], Column]]
     section: Callable[[], Column] | None = None
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    codec: str | None = None
 
     @property
     def stored(self) -> KeyedTable:
-        return KeyedTable(self.table, self.keys, self.section)
+        return KeyedTable(self.table, self.keys, self.section, self.codec)
 
     def start(self, batch: Batch, totals: DataFrame) -> None:
         """Store ``totals``, one row per key with all measures, in place of any earlier rows."""
@@ -43,19 +45,21 @@ class RunningAggregate:
         changes = scratch.keep(partial)
 
         def with_changes(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(changes, allowMissingColumns=True)
-            return self._with_derived(self.merge(both))
+            return stored.unionByName(changes, allowMissingColumns=True)
 
-        self.stored.revise(batch, changes, with_changes)
+        def merged(both: DataFrame) -> DataFrame:
+            return self._with_derived(self.merge(both, PART), PART)
 
-    def merge(self, partials: DataFrame) -> DataFrame:
-        """One row per key out of any number of rows with all the measures."""
+        self.stored.revise(batch, changes, with_changes, merged)
+
+    def merge(self, partials: DataFrame, *also_by: str) -> DataFrame:
+        """One row per key and any ``also_by`` columns, out of rows with all the measures."""
         measures = [merge(column).alias(column) for column, merge in self.merges.items()]
-        return partials.groupBy(*self.keys).agg(*measures)
+        return partials.groupBy(*self.keys, *also_by).agg(*measures)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         return self.stored.read(warehouse)
 
-    def _with_derived(self, totals: DataFrame) -> DataFrame:
+    def _with_derived(self, totals: DataFrame, *kept: str) -> DataFrame:
         derived = [expression().alias(name) for name, expression in self.derived.items()]
-        return totals.select(*self.keys, *self.merges, *derived)
+        return totals.select(*self.keys, *self.merges, *derived, *kept)

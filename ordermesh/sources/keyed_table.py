@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermesh.operators.packing import shuffle_packed
 from ordermesh.sources.warehouse import Batch, Warehouse
 
 PART = "part"
@@ -35,22 +36,28 @@ class KeyedTable:
         keys: the columns that are hashed. Several rows may share a key.
         section: an integer expression of the keys, such as a month. Sections never share a
             partition, so changes that keep to a few of them leave the others alone.
+        codec: how its files are compressed; by default as the session says.
     """
 
     name: str
     keys: tuple[str, ...]
     section: Callable[[], Column] | None = None
+    codec: str | None = None
 
     def start(self, batch: Batch, rows: DataFrame) -> None:
         """Store ``rows`` in place of any earlier ones. If they prove too many, they are divided."""
-        batch.replace(self.name, self._routed(rows, set()), partition_by=PART)
+        batch.replace(self.name, self._routed(rows, set()), PART, self.codec)
         written = batch.preview(self.name)
         if halved := _halvings(_sizes(written), _max_rows(rows.sparkSession)):
             divided = self._routed(written, halved).hint("rebalance", PART)
-            batch.replace(self.name, divided, partition_by=PART)
+            batch.replace(self.name, divided, PART, self.codec)
 
     def revise(
-        self, batch: Batch, changes: DataFrame, revised: Callable[[DataFrame], DataFrame]
+        self,
+        batch: Batch,
+        changes: DataFrame,
+        revised: Callable[[DataFrame], DataFrame],
+        merged: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Rewrite the partitions in which the keys of ``changes`` lie, and open no other.
 
@@ -58,10 +65,13 @@ class KeyedTable:
             changes: a row for each that may be added, altered or removed; read several times.
             revised: gives the new rows of those partitions from their stored ones. For a table
                 that does not exist yet, it gets no rows, under the columns of ``changes``.
+            merged: combines those rows, of which a key must have few. It gets them partitioned by
+                ``PART``, so grouping by that and the keys takes no further shuffle.
         """
         warehouse = batch.warehouse
         if self.name in warehouse and warehouse.partition_column(self.name) != PART:
-            self.start(batch, revised(self.read(warehouse)))
+            rows = revised(self.read(warehouse))
+            self.start(batch, merged(self._routed(rows, set())).drop(PART) if merged else rows)
             return
         halved = self._halved(warehouse)
         sizes, stored = _sizes(self._routed(changes, halved)), changes.limit(0)
@@ -70,9 +80,13 @@ class KeyedTable:
             sizes += _sizes(stored)
         halved |= _halvings(sizes, _max_rows(warehouse.spark))
         rows = self._routed(revised(stored.drop(PART)), halved)
+        if merged:
+            rows = merged(shuffle_packed(rows, lambda packed: packed.repartition(PART)))
+        else:
+            rows = shuffle_packed(rows, lambda packed: packed.hint("rebalance", PART))
         batch.declare(self.name, rows.schema, partition_by=PART)
         if sizes:
-            batch.replace_partitions(self.name, rows.hint("rebalance", PART), sizes)
+            batch.replace_partitions(self.name, rows, sizes, self.codec)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """All stored rows."""

@@ -40,8 +40,8 @@ def save_result(rows: DataFrame) -> DataFrame:
     return _written(rows, new_folder(rows.sparkSession, "result").root)
 
 
-def _written(rows: DataFrame, url: str) -> DataFrame:
-    rows.write.parquet(url)
+def _written(rows: DataFrame, url: str, codec: str | None = None) -> DataFrame:
+    rows.write.parquet(url, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(url)
 
 
@@ -51,18 +51,19 @@ class Scratch:
     A written table cuts the lineage, survives the loss of executors, and gives Spark a true size
     on which to decide whether to broadcast it. Operators that take a ``Scratch`` return frames
     that read from it, so consume them, or pass them to ``save_result``, before leaving the ``with``
-    block, which removes the tables.
+    block, which removes the tables. They are compressed with ``codec``, by default the session's.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, codec: str | None = None) -> None:
         self.spark = spark
+        self._codec = codec
         self._folder = new_folder(spark, "scratch")
         self._tables: dict[DataFrame, str] = {}
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return a frame that reads the result."""
         name = uuid.uuid4().hex
-        kept = _written(rows, self._folder.url(name))
+        kept = _written(rows, self._folder.url(name), self._codec)
         self._tables[kept] = name
         return kept
 

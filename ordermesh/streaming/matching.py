@@ -12,9 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from ordermesh.frames import union_all
 from ordermesh.functions.numbers import cents
 from ordermesh.model.orders import ENTITIES, Tables
-from ordermesh.operators.joins import join_aggregate, matching_rows
+from ordermesh.operators.joins import thinned
 from ordermesh.operators.orders.hierarchies import entity
+from ordermesh.operators.packing import join_packed, shuffle_packed
 from ordermesh.operators.running_aggregate import RunningAggregate
+from ordermesh.sources.parquet_options import DENSE_CODEC
 from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Batch, Warehouse
 from ordermesh.streaming.sink import write_batches
@@ -36,6 +38,7 @@ ORDER_TOTALS = RunningAggregate(
     merges=dict.fromkeys(("arrived", "order_date", "customer_name", "city_name"), F.max)
     | dict.fromkeys(("lines", "sales", "profit"), F.sum),
     derived={"status": _status},
+    codec=DENSE_CODEC,
 )
 
 # Every line is in one of these two: without its order so far, or else with its ``order_date``.
@@ -53,21 +56,23 @@ def match_orders_with_lines(
     """
 
     def match(rows: DataFrame, batch: Batch, scratch: Scratch) -> None:
-        rows = scratch.keep(rows)
         new_orders, new_lines = (
             rows.where(F.isnotnull(side)).select(f"{side}.*") for side in ("header", "line")
         )
+        new_orders = scratch.keep(new_orders)
         headers = _with_names(new_orders.withColumnRenamed("id", "order_id"), tables)
         changes = union_all([headers, _line_totals(new_lines)], fill_missing=True)
-        ORDER_TOTALS.fold(batch, ORDER_TOTALS.merge(changes), scratch)
+        ORDER_TOTALS.fold(batch, shuffle_packed(changes, ORDER_TOTALS.merge), scratch)
 
         dated = new_orders.selectExpr("id AS order_id", "order_date")
         known = _known_orders(warehouse, dated, new_lines)
-        recalled = EARLY_LINES.read(warehouse, dated)
-        batch.append(MATCHED_LINES, EARLY_LINES.settle(batch, new_lines, recalled, known, scratch))
+        recalled = EARLY_LINES.recall(warehouse, dated)
+        matched = EARLY_LINES.settle(batch, new_lines, recalled, known, scratch)
+        batch.append(MATCHED_LINES, matched, DENSE_CODEC)
 
     sides = orders.select(F.struct("*").alias("header")), lines.select(F.struct("*").alias("line"))
-    return write_batches(union_all(sides, fill_missing=True), warehouse, "match-orders", match)
+    both = union_all(sides, fill_missing=True)
+    return write_batches(both, warehouse, "match-orders", match, DENSE_CODEC)
 
 
 def read_order_totals(warehouse: Warehouse) -> DataFrame:
@@ -83,8 +88,8 @@ def _with_names(orders: DataFrame, tables: Tables) -> DataFrame:
     named = orders
     for table in ("customers", "cities"):
         key = f"{ENTITIES[table]}_id"
-        names = matching_rows(entity(tables, table), orders, [key])
-        named = join_aggregate(named, names, key, "left")
+        names = entity(tables, table).select(key, f"{ENTITIES[table]}_name")
+        named = join_packed(named, thinned(names, orders, [key]), [key], "left")
     return named.selectExpr(
         "order_id", "true AS arrived", "order_date", "customer_name", "city_name", "0L AS lines"
     )

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ordermesh.sources.files import Folder
+from ordermesh.sources.parquet_options import DENSE_CODEC
 from ordermesh.sources.scratch import Scratch
 
 DELIVERIES = 3
@@ -80,7 +81,8 @@ def _waiting_lots(folder: Folder, path: str, feed: Feed) -> list[int]:
     if not folder.exists(path):
         draft = f"{path}-{uuid.uuid4().hex}"
         lot = in_any_order(feed.rows) if feed.delivery is None else feed.delivery
-        feed.rows.withColumn("lot", lot).write.parquet(folder.url(draft), partitionBy="lot")
+        in_lots = feed.rows.withColumn("lot", lot)
+        in_lots.write.parquet(folder.url(draft), partitionBy="lot", compression=DENSE_CODEC)
         if not folder.glob(f"{draft}/lot=*"):
             # One empty delivery lets the job create its tables.
             feed.rows.write.parquet(folder.url(f"{draft}/lot=0"))

@@ -13,7 +13,11 @@ MicroBatchHandler = Callable[[DataFrame, Batch, Scratch], None]
 
 
 def write_batches(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: MicroBatchHandler
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    handle: MicroBatchHandler,
+    scratch_codec: str | None = None,
 ) -> DataStreamWriter:
     """A writer that applies ``handle`` to every micro-batch; set a trigger and start it.
 
@@ -28,7 +32,7 @@ def write_batches(
             # A stateful stream saves its state only when its output is consumed.
             rows.write.format("noop").mode("append").save()
             return
-        with Scratch(warehouse.spark) as scratch, warehouse.batch(batch_id) as batch:
+        with Scratch(warehouse.spark, scratch_codec) as scratch, warehouse.batch(batch_id) as batch:
             handle(rows, batch, scratch)
 
     progress = warehouse.stream_folder(name)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ordermesh.frames import empty_frame
 from ordermesh.model.orders import TABLES
-from ordermesh.operators.joins import join_aggregate, matching_rows
+from ordermesh.operators.joins import matching_rows, thinned
+from ordermesh.operators.packing import join_packed
 from ordermesh.sources.keyed_table import KeyedTable
+from ordermesh.sources.parquet_options import DENSE_CODEC
 from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Batch, Warehouse
 
@@ -33,6 +35,12 @@ class WaitingLines:
             return self._stored.read(warehouse)
         return matching_rows(self._stored.read_near(warehouse, orders), orders, ["order_id"])
 
+    def recall(self, warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+        """All waiting lines of some ``order_id``, and of a few other orders, without a shuffle."""
+        if self.table not in warehouse:
+            return self.read(warehouse)
+        return thinned(self._stored.read_near(warehouse, orders), orders, ["order_id"])
+
     def settle(
         self,
         batch: Batch,
@@ -44,27 +52,25 @@ class WaitingLines:
         """The lines that now meet their order, with its columns. The others wait.
 
         Args:
-            arriving: new lines.
+            arriving: new lines. They are read several times, as are the next.
             recalled: waiting lines to try again; of each order, all or none.
             orders: one row per known ``order_id``; scanned, but shuffled only where it matches.
         """
-        lines = scratch.keep(
-            arriving.withColumn("waited", F.lit(False)).unionByName(
-                recalled.withColumn("waited", F.lit(True))
-            )
+        lines = arriving.withColumn("waited", F.lit(False)).unionByName(
+            recalled.withColumn("waited", F.lit(True))
         )
-        found = matching_rows(orders, lines, ["order_id"]).withColumn("met", F.lit(True))
-        tried = scratch.keep(join_aggregate(lines, found, "order_id", "left"))
+        found = thinned(orders, lines, ["order_id"]).withColumn("met", F.lit(True))
+        tried = scratch.keep(join_packed(lines, found, ["order_id"], "left"))
         entering = tried.where("met IS NULL AND NOT waited").select(*_LINES.columns)
         leaving = tried.where("met AND waited").select(*_LINES.columns)
 
         def revised(waiting: DataFrame) -> DataFrame:
-            released = leaving.select("order_id").distinct()
-            return entering.unionByName(join_aggregate(waiting, released, "order_id", "left_anti"))
+            released = leaving.select("order_id").distinct().hint("rebalance")
+            return entering.unionByName(join_packed(waiting, released, ["order_id"], "left_anti"))
 
         self._stored.revise(batch, entering.union(leaving), revised)
         return tried.where("met").drop("met", "waited")
 
     @property
     def _stored(self) -> KeyedTable:
-        return KeyedTable(self.table, ("order_id",))
+        return KeyedTable(self.table, ("order_id",), codec=DENSE_CODEC)

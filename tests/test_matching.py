@@ -12,6 +12,7 @@ from ordermesh.streaming import matching
 from ordermesh.streaming import orders as order_jobs
 from ordermesh.streaming.replay import read_inbox
 from tests.support.compare import rows_of
+from tests.support.inspection import codecs_of
 from tests.support.made_up import DAY, frame, line, order, tiny_store, uid
 
 ORDERS, LINES = (TABLES[name].schema.toNullable() for name in ("orders", "order_products"))
@@ -80,3 +81,22 @@ def test_monthly_sales_count_every_line_once_after_a_restart_with_newer_orders(
 
     assert restart_with(["a"], [line(1, "a"), line(2, "b")]) == ([(1,)], [(uid(2),)])
     assert restart_with(["a", "b"], [line(3, "b"), line(4, "c")]) == ([(3,)], [(uid(4),)])
+
+
+def test_a_matched_line_is_copied_once_on_its_way_to_its_table(
+    spark, folder_of, stream_of, warehouse, configure, watch_writes
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = read_order_tables(spark, folder_of(**tiny_store()))
+    lines = [line(n, "a") for n in range(100)] + [line("early", "b")]
+    streams = stream_of("orders", [order("a")], ORDERS), stream_of("lines", lines, LINES)
+    copied = watch_writes(lambda rows: rows.count(), "/scratch-")
+    run(matching.match_orders_with_lines(*streams, warehouse, tables))
+    assert sum(copied) < 110 and codecs_of(warehouse[matching.MATCHED_LINES]) == {"ZSTD"}
+
+    late = stream_of("orders", [order("b")], ORDERS)
+    run(matching.match_orders_with_lines(late, streams[1], warehouse, tables))
+    assert rows_of(warehouse[matching.MATCHED_LINES], "id") == sorted((r["id"],) for r in lines)
+    assert matching.EARLY_LINES.read(warehouse).isEmpty()
+    totals = rows_of(matching.read_order_totals(warehouse), "status", "customer_name", "lines")
+    assert totals == [("matched", "Ada", 1), ("matched", "Ada", 100)]

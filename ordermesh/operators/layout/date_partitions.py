@@ -6,6 +6,7 @@ does a ``DayIndex``, which is kept current if the warehouse has one.
 """
 
 import datetime as dt
+import math
 from collections import ChainMap, defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from ordermesh.functions.dates import YEARLY_RANGES, DateRanges, Period
 from ordermesh.functions.numbers import cents_or_zero
 from ordermesh.model.orders import TABLES, Tables
 from ordermesh.operators.joins import fits_broadcast, narrowed, present_keys
-from ordermesh.operators.layout.clustering import files_for, is_among
+from ordermesh.operators.layout.clustering import is_among
 from ordermesh.operators.layout.day_index import DayIndex
 from ordermesh.operators.packing import join_packed, shuffle_packed
 from ordermesh.sources.parquet_options import DENSE_CODEC, findable_by, small_pages
@@ -34,6 +35,8 @@ _SORT_KEYS = {"orders": ["id"], "order_products": ["order_id", "id"]}
 _SEARCH_KEYS = {"orders": ["id", "customer_id"], "order_products": ["order_id", "product_id"]}
 
 _COMPACTION = "compact-range:"
+# About how many rows a task of a compaction sorts, which it can do in memory.
+_COMPACTED_ROWS = 1_000_000
 
 
 def range_occupancy(orders: DataFrame, ranges: DateRanges = YEARLY_RANGES) -> DataFrame:
@@ -205,6 +208,8 @@ class PartitionedOrders:
         superseded files that were written through this warehouse object are removed; the others
         are left to ``unused_folders``. The index's newest runs are merged as well. Returns the ids
         of the rewritten ranges.
+
+        A task merges and sorts the files that it reads, so no order or line is shuffled.
         """
         warehouse, due = self.warehouse, defaultdict(list)
         for table in (*ARCHIVE_OF, *ARCHIVE_OF.values()):
@@ -215,7 +220,8 @@ class PartitionedOrders:
             with warehouse.batch(f"{_COMPACTION}{range_id}@{len(warehouse.batches)}") as batch:
                 for table in tables:
                     rows = warehouse.read_partitions(table, [range_id])
-                    merged = _arranged(table, rows, files_for(rows.count(), at_least=1))
+                    files = max(1, math.ceil(rows.count() / _COMPACTED_ROWS))
+                    merged = _sorted_by_task(table, rows.coalesce(files))
                     batch.replace_partitions(table, merged, [range_id], codec)
             for table in tables:
                 warehouse.discard_own_unused(table)
@@ -290,10 +296,9 @@ def _placed(lines: DataFrame, ranged_orders: DataFrame) -> DataFrame:
     return placed.select(*lines.columns, "order_date", "range_id")
 
 
-def _arranged(table: str, rows: DataFrame, files: int | None = None) -> DataFrame:
+def _arranged(table: str, rows: DataFrame) -> DataFrame:
     """``rows`` cut into sorted stretches of dates. Ids let a busy day span several of them."""
-    cuts = [files, *_sort_order(table)] if files else _sort_order(table)
-    dealt = shuffle_packed(rows, lambda packed: packed.repartitionByRange(*cuts))
+    dealt = shuffle_packed(rows, lambda packed: packed.repartitionByRange(*_sort_order(table)))
     return _sorted_by_task(table, dealt)
 
 

@@ -18,7 +18,7 @@ from ordermesh.sources.inputs import read_dataset
 from ordermesh.sources.order_store import create_store
 from ordermesh.sources.warehouse import Batch, Warehouse
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.inspection import executed_plan, files_of, files_under
+from tests.support.inspection import executed_plan, files_of, files_under, rows_per_file
 from tests.support.made_up import (
     DAY,
     NOON,
@@ -206,3 +206,13 @@ def test_a_merge_updates_stored_averages_and_classmates(spark, folder_of, tmp_pa
     activity = library.book_activity(graph)
     assert rows_of(activity) == [("lecturer", "Ida Moss", 1)]
     assert "is_author" in executed_plan(activity)
+
+
+def test_compaction_merges_and_sorts_lines_without_a_shuffle(spark, store, watch_writes):
+    late = [line(n, "recent", seq=n, table_name="order_products") for n in range(20)]
+    store.append_staged("delivery", frame(spark, late, STAGED_SCHEMA))
+    plans = watch_writes(executed_plan, "/live/")
+    store.ranges.compact()
+    assert plans and not any("Exchange" in plan for plan in plans)
+    files = rows_per_file(store.ranges.lines(), "order_date", "order_id", "id")
+    assert sorted(map(len, files)) == [1, 21] and all(rows == sorted(rows) for rows in files)

@@ -10,7 +10,9 @@ from ordermesh.functions.dates import Period
 from ordermesh.functions.names import is_named
 from ordermesh.functions.numbers import cents
 from ordermesh.model.orders import Tables
+from ordermesh.operators.joins import narrowed
 from ordermesh.operators.orders.hierarchies import entity, hierarchy, lines_of, orders_of
+from ordermesh.operators.packing import join_packed
 
 
 def order_totals(tables: Tables) -> DataFrame:
@@ -56,15 +58,16 @@ def order_summary(
 def orders_by_subcategory_country(tables: Tables, sub_category: str, country: str) -> DataFrame:
     """The lines of one sub-category, under any category, ordered in one country; newest first.
 
-    Each fact table is narrowed by its own dimension before the two meet.
+    Each fact table is narrowed by its own dimension before it is shuffled, and before the two meet.
     """
     products = hierarchy(tables, "products", up_to="sub_categories").where(
         is_named("sub_category_name", sub_category)
     )
     cities = hierarchy(tables, "cities", up_to="countries").where(is_named("country_name", country))
-    orders = orders_of(tables).join(cities.select("city_id"), "city_id")
+    cities = cities.select("city_id")
+    orders = narrowed(orders_of(tables), cities, ["city_id"]).join(cities, "city_id")
     return (
-        lines_of(tables)
+        narrowed(lines_of(tables), products, ["product_id"])
         .join(products.select("product_id", "product_name"), "product_id")
         .join(orders, "order_id")
         .select(
@@ -96,14 +99,15 @@ def latest_orders_per_customer(tables: Tables, segment: str = "Consumer", n: int
 
 def latest_lines_per_customer(tables: Tables, segment: str = "Consumer", n: int = 2) -> DataFrame:
     """The ``n`` newest lines of each customer in a segment; they may all be of one order."""
-    lines = lines_of(tables).join(_orders_of_segment(tables, segment), "order_id")
+    lines = join_packed(lines_of(tables), _orders_of_segment(tables, segment), ["order_id"])
     return _present_latest(_first_per_customer(lines, n, F.asc("line_id")), tables)
 
 
 def _orders_of_segment(tables: Tables, segment: str) -> DataFrame:
     segments = entity(tables, "segments").where(is_named("segment_name", segment))
     customers = entity(tables, "customers").join(segments, "segment_id", "left_semi")
-    return orders_of(tables).join(customers, "customer_id", "left_semi")
+    orders = orders_of(tables).select("order_id", "order_date", "customer_id")
+    return join_packed(orders, customers.select("customer_id"), ["customer_id"], "left_semi")
 
 
 def _first_per_customer(rows: DataFrame, n: int, *tie_breakers: Column) -> DataFrame:

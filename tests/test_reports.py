@@ -10,7 +10,7 @@ from ordermesh.operators.orders import baskets, customer_counts, reports, sales
 from ordermesh.plans.catalog import PLANS
 from ordermesh.sources.inputs import read_order_tables
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.inspection import executed_plan, failing
+from tests.support.inspection import executed_plan, failing, shuffled_rows
 from tests.support.made_up import line, order, tiny_store, uid
 
 
@@ -132,3 +132,14 @@ def test_a_giant_order_counts_without_being_paired(spark, scratch):
     )
     rules = baskets.product_pair_rules(giant.union(couples), scratch)
     assert rows_of(rules.groupBy("orders_both").count()) == [(3, 150_000)]
+
+
+def test_lines_of_other_sub_categories_are_dropped_before_any_shuffle(tables_with, configure):
+    others = [line(n, "a", product_id=uid(n % 5)) for n in range(500)]
+    tables = tables_with([order("a")], [line("wanted", "a"), *others])
+    latest = rows_of(reports.latest_lines_per_customer(tables, n=501))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    report = reports.orders_by_subcategory_country(tables, "Tools", "Velmoria")
+    assert shuffled_rows(report) < 50
+    assert rows_of(report, "order_id", "product_name") == [(uid("a"), "Rake")]
+    assert rows_of(reports.latest_lines_per_customer(tables, n=501)) == latest != []

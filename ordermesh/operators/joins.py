@@ -57,9 +57,13 @@ def present_keys(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
 
     An anti-join of the batch with the table would shuffle the whole table. With this result in
     its place, what is shuffled follows the size of the batch.
+
+    Spark underrates a column of ids among many short ones, and would pass it through the driver.
+    So the keys are merged, here and in the caller's join, and only their Bloom filter is broadcast.
     """
-    candidates = narrowed(stored.select(*keys), offered, keys)
-    return candidates.join(offered.select(*keys).distinct(), list(keys))
+    candidates = thinned(stored.select(*keys), offered, keys)
+    mentioned = offered.select(*keys).distinct()
+    return candidates.join(mentioned.hint("merge"), list(keys)).hint("merge")
 
 
 def absent_rows(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ordermesh.operators import bloom
+from ordermesh.operators import bloom, joins
 from ordermesh.operators.graph import generate
 from ordermesh.operators.orders import constraints, customer_counts, ingest, sales, staging
 from ordermesh.sources.inputs import read_dataset, read_order_tables
@@ -133,3 +133,9 @@ def test_edges_are_sampled_against_whichever_side_is_small(spark, monkeypatch):
     assert "Exchange" not in executed_plan(sampled)
     with pytest.raises(ValueError, match="at most 5 nodes"):
         generate.sample_edges(many, many, 0.5, seed=1)
+
+
+def test_the_keys_of_a_batch_do_not_pass_through_the_driver(spark):
+    absent = joins.absent_rows(spark.range(900, 1_100), spark.range(1_000), ["id"])
+    assert "BroadcastExchange" not in executed_plan(absent)
+    assert rows_of(absent, "id") == [(number,) for number in range(1_000, 1_100)]

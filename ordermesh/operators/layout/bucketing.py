@@ -1,5 +1,6 @@
 """Storing a parent table and its children so that joining them needs no shuffle."""
 
+import math
 import uuid
 from dataclasses import dataclass
 from functools import partial
@@ -13,6 +14,8 @@ from ordermesh.sources.files import Folder
 
 # The most that Spark allows by default.
 _MAX_BUCKETS = 100_000
+# What every value takes in a shuffled row. Text takes its own length besides.
+_FIELD_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -51,11 +54,12 @@ def store_bucketed(
     """Write the pair's tables to new folders under ``root``, rows unchanged, and register them.
 
     They take the place of any catalog tables of the same names, whose files stay. Without a number
-    of ``buckets``, it follows from that of the children.
+    of ``buckets``, there are enough for each to hold about as many bytes of children as a task
+    gets in a scan, ``spark.sql.files.maxPartitionBytes``.
     """
     spark = parents.sparkSession
-    total = children.count()
-    buckets = buckets or _buckets_for(total)
+    total, size = _rows_and_bytes(children)
+    buckets = buckets or _buckets_for(spark, total, size)
     hot_keys = _hot_keys(children, pair.key, total // buckets)
     folder = Folder(spark, f"{root}/{pair.name}-{uuid.uuid4().hex}")
 
@@ -70,8 +74,15 @@ def store_bucketed(
     run_together(spark, writes)
 
 
-def _buckets_for(row_count: int) -> int:
-    return min(files_for(row_count), _MAX_BUCKETS)
+def _rows_and_bytes(rows: DataFrame) -> tuple[int, int]:
+    texts = (F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    count, *lengths = rows.agg(F.count("*"), *map(F.sum, texts)).first()
+    return count, count * len(rows.columns) * _FIELD_BYTES + sum(filter(None, lengths))
+
+
+def _buckets_for(spark: SparkSession, row_count: int, size: int) -> int:
+    per_task = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return min(max(files_for(row_count), math.ceil(size / per_task)), _MAX_BUCKETS)
 
 
 def _in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrameWriter:

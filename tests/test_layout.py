@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ordermesh.functions.dates import Period
 from ordermesh.model.orders import STAGED_SCHEMA
 from ordermesh.operators.layout import clustering
+from ordermesh.operators.layout.bucketing import BucketedPair, store_bucketed
 from ordermesh.operators.layout.date_partitions import (
     ARCHIVE_OF,
     LIVE_LINES,
@@ -198,3 +199,14 @@ def test_every_layout_saves_bytes_and_the_date_layouts_skip_files(spark, large_s
         assert 0 < row.report_bytes <= row.bytes
         assert (row.bytes_saved > 0) == (row.report_bytes_saved > 0) == (row.layout != "plain")
         assert (row.report_files_saved > 0) == (row.layout in ("sorted", "partitioned"))
+
+
+def test_buckets_grow_in_number_rather_than_in_size(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "50000"})
+    pair, largest = BucketedPair("sized", "parent_id"), []
+    for size in (4_000, 16_000):
+        children = spark.range(size).selectExpr("id AS parent_id", "repeat('x', 84) AS text")
+        store_bucketed(spark.range(size), children, pair, str(tmp_path))
+        assert sum(join.count() for join in pair.joins(spark)) == size
+        largest.append(max(map(len, rows_per_file(spark.table("sized_children"), "parent_id"))))
+    assert largest[1] < 1.2 * largest[0]

@@ -18,6 +18,7 @@ from ordermesh.operators.orders.requests import item_count
 from ordermesh.operators.orders.sales import monthly_product_sales, order_months
 from ordermesh.operators.running_aggregate import RunningAggregate
 from ordermesh.sources.inputs import is_kept_by_date, store_tables
+from ordermesh.sources.parquet_options import DENSE_CODEC
 from ordermesh.sources.scratch import Scratch
 from ordermesh.sources.warehouse import Batch, Warehouse
 from ordermesh.streaming.sink import write_batches
@@ -31,6 +32,7 @@ MONTH_SALES = RunningAggregate(
     keys=("order_month", "product_id"),
     merges={"lines": F.sum, "quantity": F.sum, "sales": F.sum},
     section=lambda: F.date_format("order_month", "yyyyMM"),
+    codec=DENSE_CODEC,
 )
 # The lines that are not yet in the monthly sales, because their order is unknown.
 UNDATED_LINES = WaitingLines("undated_lines")
@@ -105,7 +107,7 @@ def sum_month_sales(lines: DataFrame, warehouse: Warehouse, tables: Tables) -> D
         with Scratch(warehouse.spark) as scratch, warehouse.batch(batch_id) as batch:
             add(UNDATED_LINES.read(warehouse).limit(0), batch, scratch)
 
-    return write_batches(lines, warehouse, "month-sales", add)
+    return write_batches(lines, warehouse, "month-sales", add, DENSE_CODEC)
 
 
 def read_month_sales(warehouse: Warehouse, tables: Tables) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ordermesh.model.orders import Tables
 from ordermesh.operators.joins import join_aggregate
 from ordermesh.operators.orders.hierarchies import entity, lines_of, orders_of
+from ordermesh.operators.packing import join_packed
 from ordermesh.sources.scratch import Scratch
 
 # The share of the level above weighs as much as this many lines.
@@ -72,10 +73,20 @@ def estimate_profits(tables: Tables, train_before: dt.date, scratch: Scratch) ->
 
     Returns ``line_id``, the unchanged ``profit`` and the ``predicted_profit``.
     """
-    lines = lines_of(tables).where(F.isnotnull("sales")).join(orders_of(tables), "order_id")
+    dates = orders_of(tables).select("order_id", "order_date")
+    dated = join_packed(lines_of(tables).where(F.isnotnull("sales")), dates, ["order_id"])
     is_training = F.isnotnull("profit") & (F.col("order_date") < train_before)
-    model = ProfitModel.fit(lines.where(is_training), entity(tables, "products"), scratch)
-    return model.predict(lines.where(~is_training)).select("line_id", "profit", "predicted_profit")
+    # Lines meet their orders once, for both uses. Only those to be scored still need their id.
+    lines = scratch.keep(
+        dated.select(
+            is_training.alias("is_training"),
+            F.when(~is_training, F.col("line_id")).alias("line_id"),
+            *("product_id", "sales", "discount", "profit"),
+        )
+    )
+    model = ProfitModel.fit(lines.where("is_training"), entity(tables, "products"), scratch)
+    scored = model.predict(lines.where("NOT is_training"))
+    return scored.select("line_id", "profit", "predicted_profit")
 
 
 def _list_value() -> Column:

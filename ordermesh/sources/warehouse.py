@@ -268,9 +268,10 @@ class Batch:
         schema: StructType,
         partition_by: str | None = None,
         options: Mapping[str, str] | None = None,
+        compression: str | None = None,
     ) -> None:
         """Create an empty typed table, leaving an existing one as it is."""
-        entry = _Table(schema.jsonValue(), partition_by, options=dict(options or {}))
+        entry = _Table(schema.jsonValue(), partition_by, compression, options=dict(options or {}))
         self._tables.setdefault(table, entry)
 
     def append(self, table: str, rows: DataFrame, compression: str | None = None) -> None:
@@ -315,7 +316,7 @@ class Batch:
     def move_partitions(self, source: str, target: str, values: Collection[object]) -> None:
         """Hand partitions over to another table by renaming their folders; no row is read."""
         origin = self._tables[source]
-        self.declare(target, origin.struct, origin.partition_by, origin.options)
+        self.declare(target, origin.struct, origin.partition_by, origin.options, origin.compression)
         self._tables[target].received = sorted({*self._tables[target].received, *values})
         for folder, owner in self._detach(source, values).items():
             moved = target + folder.removeprefix(source)
